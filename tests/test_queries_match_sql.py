@@ -1,0 +1,24 @@
+"""Every query that has SQL gives that SQL's columns, types and rows."""
+
+from importlib import import_module
+
+import pytest
+
+from tests.compare import assert_same_rows, run_sql
+
+MODULES = ("loading", "trends", "profiling", "cleaning", "modelling", "vectors", "retrieval", "chat", "streams")
+
+
+def stated_queries():
+    for name in MODULES:
+        queries, statements = (import_module(f"tablelens.queries.{name}{suffix}") for suffix in ("", "_sql"))
+        for query_name, query in vars(queries).items():
+            if getattr(query, "__module__", None) == queries.__name__ and hasattr(statements, query_name.upper()):
+                yield pytest.param(query, getattr(statements, query_name.upper()), id=query_name)
+
+
+@pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
+def test_query_matches_sql(spark, data_dir, query, sql):
+    expected, actual = run_sql(data_dir, sql), query(spark, data_dir).toArrow()
+    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert_same_rows(actual, expected)
