@@ -23,10 +23,14 @@ def read_records(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
-def run_sql(data_dir, sql):
+def run_sql(data_dir, sql, **replacements):
+    """Run SQL over the folder's tables, some of which may be replaced by Arrow tables."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
-            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
+            if path.stem in replacements:
+                connection.register(path.stem, replacements[path.stem])
+            else:
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return connection.sql(sql).to_arrow_table()
 
 
