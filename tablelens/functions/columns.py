@@ -2,6 +2,7 @@
 
 import json
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,15 @@ def constant(value: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def let(value: Column, result: Callable[[Column], Column]) -> Column:
+    """``result(value)``, with ``value`` computed once however often ``result`` uses it.
+
+    Spark repeats a shared expression inside conditions and filters. A long chain of string functions
+    also makes a stage's generated method too large for the JVM to compile; this keeps it out of there.
+    """
+    return F.transform(F.array(value), result)[0]
+
+
 def column_types(table: DataFrame) -> ColumnTypes:
     """Types by name, in table order. Unlike Spark's own lookup, this one minds case."""
     return {field.name: field.dataType for field in table.schema}

@@ -6,6 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tablelens.functions.columns import let
+
 # A cell that contains a match looks like a phone number, or like an email address.
 PHONE_PATTERN = r"(?U)\d[-. ]?\(?\d{1,3}\)?[-. ]?\d{1,4}[-. ]?\d"
 EMAIL_PATTERN = r"(?U)\b[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}\b"
@@ -59,8 +61,8 @@ def standardize_date(text: Column, spellings: Sequence[str] = DATE_SPELLINGS) ->
     A spelling is a regular expression with the placeholders of ``DATE_SPELLINGS``. Times and zones
     are dropped without converting, so the result depends on no session setting.
     """
-    trimmed = F.trim(text)
-    return F.coalesce(*(_parse_date(trimmed, spelling) for spelling in spellings)).cast("string")
+    date = let(F.trim(text), lambda trimmed: F.coalesce(*(_parse_date(trimmed, each) for each in spellings)))
+    return date.cast("string")
 
 
 def _parse_date(text: Column, spelling: str) -> Column:

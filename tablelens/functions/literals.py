@@ -13,9 +13,6 @@ INTEGER_PATTERN = r"[+-]?[0-9]+"
 DECIMAL_PATTERN = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 BOOLEAN_PATTERN = r"(?i:true|false)"
 
-# The types that inference tries before it settles for string, narrowest first.
-INFERRED_TYPES = (LongType(), DoubleType(), BooleanType())
-
 
 def missing_as_null(text: Column) -> Column:
     return F.when(~text.isin(*MISSING_TOKENS), text)
@@ -39,8 +36,14 @@ def parse_as(text: Column, data_type: DataType) -> Column:
 
 
 def inferred_type(text: Column) -> Column:
-    """Aggregate to the name of the narrowest type that fits all non-null texts; double without any."""
-    name = F.when(F.count(text) == 0, "double")
-    for data_type in INFERRED_TYPES:
-        name = name.when(F.count(parse_as(text, data_type)) == F.count(text), data_type.simpleString())
-    return name.otherwise("string")
+    """Aggregate to the first of bigint, double, boolean and string that fits all non-null texts; double if none."""
+    narrowest = F.when(text.isNull(), F.lit(None))
+    for place, data_type in enumerate((LongType(), DoubleType(), BooleanType())):
+        narrowest = narrowest.when(parse_as(text, data_type).isNotNull(), place)
+    lowest, highest = F.min(narrowest.otherwise(3)), F.max(narrowest.otherwise(3))
+    return (
+        F.when(highest == 0, "bigint")
+        .when(highest.isNull() | (highest == 1), "double")
+        .when((lowest == 2) & (highest == 2), "boolean")
+        .otherwise("string")
+    )

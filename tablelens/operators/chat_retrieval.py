@@ -64,7 +64,7 @@ def search_full_chunks(
     shared, rest = profile[: shared_chunks * size], profile[shared_chunks * size :]
 
     entries = said.unionByName(questions.select(*TURN_KEY, "question"), allowMissingColumns=True)
-    placed = with_offset(entries, "history_chars", F.length("text"), ["conv_id"], F.col("turn"))
+    placed = with_offset(entries, "history_chars", F.length("text"), ["conv_id"], "turn")
     start = F.col("history_chars") + len(profile)
     placed = placed.withColumns({"chunk_no": F.floor(start / size).cast("int"), "filled": (start % size).cast("int")})
     placed = materialize(embed(placed, "question", encoder))

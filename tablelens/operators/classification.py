@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from tablelens.functions.columns import column, column_types, constant, finite, number
 from tablelens.operators.features import check_model_columns, is_usable
+from tablelens.operators.filters import select_columns
 from tablelens.sources.tables import small_table
+from tablelens.workspace import cached
 
 # A target with more distinct values is an id or a measurement, and gets no model.
 MAX_CLASSES = 20_000
@@ -80,10 +82,15 @@ def fit_logistic(rows: DataFrame, target: str, features: Sequence[str], multinom
     Intercepts aren't penalized. Two classes give a binary model unless ``multinomial`` is set, and
     fewer give an unfitted one. Unusable rows are skipped.
     """
-    types = column_types(rows)
-    check_model_columns(types, features, labels=[target])
-    rows = rows.where(is_usable(rows, [target, *features]))
-    class_type = types[target].simpleString()
+    check_model_columns(column_types(rows), features, labels=[target])
+    needed = [target, *features]
+    # The rows are read three times before MLlib has cached them in its own form.
+    with cached(select_columns(rows, needed).where(is_usable(rows, needed))) as usable:
+        return _fit(usable, target, features, multinomial)
+
+
+def _fit(rows: DataFrame, target: str, features: Sequence[str], multinomial: bool) -> LogisticModel:
+    class_type = rows.schema[target].dataType.simpleString()
     sizes = rows.groupBy(column(target).alias("label")).count().orderBy("label")
     sizes = dict(sizes.select(F.col("label").cast("string"), "count").take(MAX_CLASSES + 1))
     if not 2 <= len(sizes) <= MAX_CLASSES:

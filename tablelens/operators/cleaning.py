@@ -67,13 +67,15 @@ def detect_formats(table: DataFrame) -> DataFrame:
 
 
 def confirmed_formats(table: DataFrame, formats: Mapping[str, str | None]) -> dict[str, str]:
-    """The entries of ``{column: label}`` that name a string column in which some cell has that format."""
+    """The entries of ``{column: label}`` that name a string column in which some cell has that format.
+
+    Each search reads one column and ends at its first match, which usually lies in the first rows.
+    """
     strings = string_columns(table)
     known = {name: label for name, label in formats.items() if name in strings and label in FORMATS}
-    if not known:
-        return {}
-    passed = table.agg(*(F.bool_or(FORMATS[label].recognizes(column(name))) for name, label in known.items())).first()
-    return {name: label for (name, label), confirmed in zip(known.items(), passed) if confirmed}
+    searches = [table.where(FORMATS[label].recognizes(column(name))).isEmpty for name, label in known.items()]
+    in_vain = run_together(table.sparkSession, searches)
+    return {name: label for (name, label), failed in zip(known.items(), in_vain) if not failed}
 
 
 def apply_formats(table: DataFrame, formats: Mapping[str, str]) -> DataFrame:

@@ -166,6 +166,7 @@ def _tally_block(block: np.ndarray, k: int, centers: np.ndarray) -> Iterator[dic
         members = np.flatnonzero(labels == cluster)
         if len(members):
             reach = distances[members].max()
+            farthest = block[members[distances[members] == reach]]
             yield {
                 "k": k,
                 "cluster": cluster,
@@ -173,7 +174,7 @@ def _tally_block(block: np.ndarray, k: int, centers: np.ndarray) -> Iterator[dic
                 "pull": (block[members] - center).sum(axis=0).tolist(),
                 "cost": distances[members].sum(),
                 "reach": reach,
-                "outlier": max(block[members[distances[members] == reach]].tolist()),
+                "outlier": farthest[np.lexsort(farthest.T[::-1])[-1]].tolist(),
             }
 
 

@@ -110,8 +110,12 @@ def drop_all_missing(table: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def head_rows(table: DataFrame, order_by: Sequence[str] = (), count: int = 5) -> DataFrame:
     """The first ``count`` rows. Without ``order_by``, which rows those are depends on the storage."""
-    ordered = table.orderBy([column(name) for name in order_by]) if order_by else table
-    return ordered.limit(count)
+    if not order_by:
+        return table.limit(count)
+    # Only the leading column is scanned in full. Its cutoff lets the scan of all columns skip row groups.
+    lead, *others = (column(name) for name in order_by)
+    cutoff = table.select(lead).orderBy(lead).limit(count).agg(F.max(lead)).scalar()
+    return table.where(lead.isNull() | (lead <= cutoff)).orderBy(lead, *others).limit(count)
 
 
 def sample_rows(table: DataFrame, key: Sequence[str], count: int, seed: int = 42) -> DataFrame:

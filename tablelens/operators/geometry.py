@@ -6,6 +6,8 @@ import pyarrow.compute as pc
 
 # The most entries of a distance matrix that are held at a time.
 MATRIX_ENTRIES = 1 << 20
+# A matrix of this many entries stays in the processor's cache.
+_CACHED_ENTRIES = 1 << 15
 # Up to this many dimensions, plain differences are as fast as a matrix product, and more accurate.
 _FEW_DIMENSIONS = 16
 
@@ -33,19 +35,23 @@ def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     """The matrix of squared Euclidean distances, with a row per point."""
     if points.shape[1] > _FEW_DIMENSIONS:
         return np.maximum(squared_norms(points)[:, None] + squared_norms(others) - 2 * points @ others.T, 0)
-    return sum((points[:, [axis]] - others[:, axis]) ** 2 for axis in range(points.shape[1]))
+    distances = np.zeros((len(points), len(others)))
+    for own, other in zip(points.T, others.T.copy()):
+        gaps = np.subtract.outer(own, other)
+        distances += np.square(gaps, out=gaps)
+    return distances
 
 
-def row_slices(rows: int, columns: int) -> list[slice]:
-    """Cut ``rows`` so that each part's matrix with ``columns`` columns stays within ``MATRIX_ENTRIES``."""
-    step = max(1, MATRIX_ENTRIES // max(1, columns))
+def row_slices(rows: int, columns: int, entries: int = MATRIX_ENTRIES) -> list[slice]:
+    """Cut ``rows`` so that each part's matrix with ``columns`` columns stays within ``entries``."""
+    step = max(1, entries // max(1, columns))
     return [slice(start, start + step) for start in range(0, rows, step)]
 
 
 def nearest_center(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each point's nearest center, the first if several tie, and its squared distance from it."""
     nearest = np.empty(len(points), dtype=np.int64)
-    for part in row_slices(len(points), len(centers)):
+    for part in row_slices(len(points), len(centers), _CACHED_ENTRIES):
         nearest[part] = squared_distances(points[part], centers).argmin(axis=1)
     return nearest, squared_norms(points - centers[nearest])
 

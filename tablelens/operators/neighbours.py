@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
+from tablelens.functions.columns import column
 from tablelens.operators.block_search import RANK, VECTOR, Block, Search, search_block
 from tablelens.operators.joins import as_lookup, fits_broadcast
 from tablelens.operators.ordering import first_per_group
@@ -108,12 +109,11 @@ def _search_tiles(
         hits = search_block(Block(asking, search, tile), Block(offered, search, tile, search.item_key), search)
         return hits.select(schema.names)
 
-    return (
-        bundled(sides[0], search.query_key, *_BLOCKS)
-        .groupBy("_bundle")
-        .cogroup(bundled(sides[1], search.item_key, *reversed(_BLOCKS)).groupBy("_bundle"))
-        .applyInArrow(search_bundle, schema)
-    )
+    left = bundled(sides[0], search.query_key, *_BLOCKS)
+    right = bundled(sides[1], search.item_key, *reversed(_BLOCKS))
+    # Both sides may stem from one table; naming the columns anew lets Spark tell them apart.
+    left, right = (side.select([column(name).alias(name) for name in side.columns]) for side in (left, right))
+    return left.groupBy("_bundle").cogroup(right.groupBy("_bundle")).applyInArrow(search_bundle, schema)
 
 
 def _tilings(queries: DataFrame, items: DataFrame, group: Sequence[str], block_rows: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """Order-dependent steps that never sort a whole group in one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,43 +25,24 @@ def best_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return first_per_group(rows, keys, order, 1, "_rank").drop("_rank")
 
 
-def with_preceding(
-    rows: DataFrame,
-    name: str,
-    aggregate: Callable[[Column], Column],
-    combine: Callable[[Column, Column], Column],
-    *,
-    value: Column,
-    keys: Sequence[str],
-    position: Column,
-    block_positions: int = BLOCK_POSITIONS,
+def with_offset(
+    rows: DataFrame, name: str, size: Column, keys: Sequence[str], position: str, block_positions: int = BLOCK_POSITIONS
 ) -> DataFrame:
-    """Add the ``aggregate`` of ``value`` over the group's rows at a lower integer ``position``.
+    """Add the summed ``size`` of the group's rows at a lower integer ``position``. Keys must not be null.
 
-    Groups are cut into blocks of neighbouring positions. One window runs inside each block and
-    another over one total per block; ``combine`` merges the two, either of which may be null.
-    The keys must not be null, and the aggregate must be its own merge, as sum, min and max are.
+    Groups are cut into blocks of neighbouring positions. One window runs inside each block, and
+    another over one total per block.
     """
-    placed = rows.withColumns({"_position": position, "_block": F.floor(position / block_positions)})
-    block = [*keys, "_block"]
+    placed, block = rows.withColumn("_block", F.floor(F.col(position) / block_positions)), [*keys, "_block"]
     earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy(*block).orderBy("_position").rangeBetween(Window.unboundedPreceding, -1)
+    earlier_rows = Window.partitionBy(*block).orderBy(position).rangeBetween(Window.unboundedPreceding, -1)
     carried = (
         placed.groupBy(block)
-        .agg(aggregate(value).alias("_total"))
-        .select(*block, aggregate(F.col("_total")).over(earlier_blocks).alias("_carried"))
+        .agg(F.sum(size).alias("_total"))
+        .select(*block, F.sum("_total").over(earlier_blocks).alias("_carried"))
     )
     return (
         placed.join(carried, block)
-        .withColumn(name, combine(F.col("_carried"), aggregate(value).over(earlier_rows)))
-        .drop("_position", "_block", "_carried")
+        .withColumn(name, F.zeroifnull("_carried") + F.zeroifnull(F.sum(size).over(earlier_rows)))
+        .drop("_block", "_carried")
     )
-
-
-def with_offset(rows: DataFrame, name: str, size: Column, keys: Sequence[str], position: Column) -> DataFrame:
-    """Add the summed ``size`` of the group's rows at a lower ``position``; 0 if there are none."""
-
-    def add(carried: Column, local: Column) -> Column:
-        return F.zeroifnull(carried) + F.zeroifnull(local)
-
-    return with_preceding(rows, name, F.sum, add, value=size, keys=keys, position=position)

@@ -10,20 +10,22 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, DataType, NumericType, StringType
+from pyspark.sql.types import AtomicType, DataType, DoubleType, NumericType, StringType
 
 from tablelens.functions.columns import (
     as_text,
     column,
     column_types,
     finite,
+    is_floating,
     nan_as_null,
     non_numeric_columns,
     numeric_columns,
     string_columns,
 )
-from tablelens.operators.quantiles import STATISTICS, summarize_values
+from tablelens.operators.quantiles import STATISTICS, summarize_counted_values, summarize_values
 from tablelens.sources.tables import small_table
+from tablelens.workspace import materialize
 
 # A column with fewer distinct values than this is categorical, whatever its type.
 CATEGORY_LIMIT = 10
@@ -47,16 +49,17 @@ def for_every_column(figures: DataFrame, names: Sequence[str], counts: Sequence[
     return listed.join(figures, "column_name", "left").fillna(0, list(counts))
 
 
-def value_counts(table: DataFrame, names: Sequence[str], key: str | None = None) -> DataFrame:
-    """The distinct values of the named columns; null and NaN together are one value.
+def value_counts(table: DataFrame, names: Sequence[str] | None = None, key: str | None = None) -> DataFrame:
+    """The distinct values of the named columns, or of all. Null and NaN together are one value.
 
-    Returns ``column_name``, ``is_missing``, ``value_text``, ``value_number`` (to sort numbers by),
-    ``row_count`` and ``first_row_id``, the lowest ``key`` among the value's rows.
+    Returns ``column_name``, ``is_missing``, ``value_text`` (except for floats), ``value_number`` (for
+    numbers), ``row_count`` and ``first_row_id``, the lowest ``key`` among the value's rows.
     """
     by_type: dict[DataType, dict[str, Column]] = defaultdict(dict)
-    for name, (value, data_type) in _comparable(table, names).items():
+    for name, (value, data_type) in _comparable(table, table.columns if names is None else names).items():
         by_type[data_type][name] = value
-    row_id = column(key) if key else F.lit(None).cast("long")
+    nothing = F.lit(None)
+    row_id = column(key) if key else nothing.cast("long")
 
     def count(data_type: DataType, values: Mapping[str, Column]) -> DataFrame:
         value = F.col("value")
@@ -67,16 +70,21 @@ def value_counts(table: DataFrame, names: Sequence[str], key: str | None = None)
             .select(
                 "column_name",
                 value.isNull().alias("is_missing"),
-                as_text(value, data_type).alias("value_text"),
-                (value if isinstance(data_type, NumericType) else F.lit(None)).cast("double").alias("value_number"),
+                (nothing if is_floating(data_type) else value).cast("string").alias("value_text"),
+                (value if isinstance(data_type, NumericType) else nothing).cast("double").alias("value_number"),
                 "row_count",
-                "first_row_id",
+                *(["first_row_id"] if key else []),
             )
         )
 
     return reduce(DataFrame.union, (count(*group) for group in (by_type or {StringType(): {}}).items()))
 
 
+def printed_value() -> Column:
+    """The value in a row of ``value_counts``, as profiles print it."""
+    return F.coalesce("value_text", as_text(F.col("value_number"), DoubleType()))
+
+
 def text_value_counts(table: DataFrame, key: str) -> DataFrame:
     """The frequency and first row of each non-null value of the non-numeric columns. Works on streams too."""
     texts = {name: column(name).cast("string") for name in non_numeric_columns(table)}
@@ -90,75 +98,88 @@ def text_value_counts(table: DataFrame, key: str) -> DataFrame:
 
 def column_cardinality(table: DataFrame) -> DataFrame:
     """Each column's place, type, missing and distinct counts, and whether it is categorical."""
-    return _column_facts(table).select(
-        "column_name", "column_no", "data_type", "missing", "distinct_count", "categorical"
-    )
+    facts = column_facts(table, value_counts(table))
+    return facts.select("column_name", "column_no", "data_type", "missing", "distinct_count", "categorical")
 
 
-def categorical_value_counts(table: DataFrame, names: Sequence[str], key: str | None = None) -> DataFrame:
-    """``value_counts`` of those of the named columns that are categorical."""
-    strings = set(string_columns(table))
-    few = _maybe_few_values(table, [name for name in names if name not in strings])
+def categorical_values(table: DataFrame, key: str | None = None) -> DataFrame:
+    """Every value of every categorical column, the missing one included, with its frequency and first ``key``."""
+    strings = string_columns(table)
     distinct_count = F.count_if(~F.col("is_missing")).over(Window.partitionBy("column_name"))
     coded = (
-        value_counts(table, few, key)
+        value_counts(table, _maybe_few_values(table, [name for name in table.columns if name not in strings]), key)
         .withColumn("distinct_count", distinct_count)
         .where(F.col("distinct_count") < CATEGORY_LIMIT)
         .drop("distinct_count")
     )
-    return value_counts(table, [name for name in names if name in strings], key).union(coded)
-
-
-def categorical_values(table: DataFrame, key: str | None = None) -> DataFrame:
-    """Every value of every categorical column, the missing value included, with frequency and first row."""
-    counts = categorical_value_counts(table, table.columns, key)
-    return counts.select("column_name", "value_text", "row_count", *(["first_row_id"] if key else []))
+    counts = value_counts(table, strings, key).union(coded)
+    return counts.withColumn("value_text", printed_value()).drop("is_missing", "value_number")
 
 
 def describe_numeric(table: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, range and exact quartiles of each numeric column's finite values."""
-    names = numeric_columns(table)
-    summary = summarize_values(unpivot(table, {name: finite(name) for name in names}), ["column_name"])
-    return for_every_column(summary, names, ["present"]).select("column_name", "present", *STATISTICS)
+    counts = value_counts(table, numeric_columns(table)).select("column_name", "value_number", "row_count")
+    return numeric_statistics(table, materialize(counts))
 
 
 def describe_numeric_by(table: DataFrame, group: str, names: Sequence[str]) -> DataFrame:
     """``describe_numeric`` of the named columns for each value of ``group``, null included."""
     values = unpivot(table, {name: finite(name) for name in names}, segment=column(group))
-    return summarize_values(values, ["segment", "column_name"]).select(
-        F.col("segment").alias(group), "column_name", "present", *STATISTICS
-    )
+    summary = summarize_values(values, ["segment", "column_name"])
+    return summary.select(F.col("segment").alias(group), "column_name", "present", *STATISTICS)
 
 
 def describe_categorical(table: DataFrame) -> DataFrame:
     """Count, distinct count and most frequent value (ties: the smallest) of each non-numeric column."""
-    names = non_numeric_columns(table)
-    return summarize_counts(value_counts(table, names), names).drop("missing")
+    texts = table.select([column(name) for name in non_numeric_columns(table)])
+    facts = column_facts(texts, value_counts(texts))
+    return facts.select("column_name", "present", "distinct_count", "top_value", "top_count")
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
-    """One row per column with its cardinality and whichever statistics apply to its type."""
-    statistics = describe_numeric(table).drop("present").withColumn("numeric", F.lit(True))
-    top = [F.when(F.col("numeric").isNull(), F.col(name)).alias(name) for name in ("top_value", "top_count")]
+    """One row per column with its cardinality and whichever statistics apply to its type, from one scan."""
+    counts = materialize(value_counts(table))
     return (
-        _column_facts(table)
-        .join(statistics, "column_name", "left")
-        .select("column_name", "data_type", "present", "missing", "distinct_count", "categorical", *STATISTICS, *top)
+        column_facts(table, counts)
+        .join(numeric_statistics(table, counts).drop("present"), "column_name", "left")
+        .select(
+            *("column_name", "data_type", "present", "missing", "distinct_count", "categorical"),
+            *(*STATISTICS, "top_value", "top_count"),
+        )
     )
 
 
-def summarize_counts(counts: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Reduce ``value_counts`` to one row for each named column."""
+def column_facts(table: DataFrame, counts: DataFrame) -> DataFrame:
+    """Reduce a table's ``value_counts`` to one row per column. Only non-numeric columns get a top value."""
     missing, rows = F.col("is_missing"), F.col("row_count")
-    top = F.min(F.when(~missing, F.struct((-rows).alias("rarity"), "value_text")))
-    summary = counts.groupBy("column_name").agg(
+    top = F.min(F.when(~missing & F.isnull("value_number"), F.struct((-rows).alias("rarity"), "value_text")))
+    totals = counts.groupBy("column_name").agg(
         F.sum(F.when(~missing, rows)).alias("present"),
         F.sum(F.when(missing, rows)).alias("missing"),
         F.count_if(~missing).alias("distinct_count"),
         top["value_text"].alias("top_value"),
         (-top["rarity"]).alias("top_count"),
     )
-    return for_every_column(summary, names, ["present", "missing", "distinct_count"])
+    layout = small_table(
+        table.sparkSession,
+        [(name, place, data_type) for place, (name, data_type) in enumerate(table.dtypes)],
+        "column_name string, column_no int, data_type string",
+    )
+    return (
+        layout.join(totals, "column_name", "left")
+        .fillna(0, ["present", "missing", "distinct_count"])
+        .withColumn("categorical", (F.col("data_type") == "string") | (F.col("distinct_count") < CATEGORY_LIMIT))
+    )
+
+
+def numeric_statistics(table: DataFrame, counts: DataFrame) -> DataFrame:
+    """``describe_numeric`` from a table's stored ``value_counts``."""
+    names = numeric_columns(table)
+    numbers = counts.where(F.col("column_name").isin(names)).select(
+        "column_name", finite("value_number").alias("value"), F.col("row_count").alias("size")
+    )
+    summary = summarize_counted_values(numbers, ["column_name"])
+    return for_every_column(summary, names, ["present"]).select("column_name", "present", *STATISTICS)
 
 
 def value_hashes(table: DataFrame, names: Sequence[str]) -> dict[str, Column]:
@@ -179,26 +200,11 @@ def _comparable(table: DataFrame, names: Sequence[str]) -> dict[str, tuple[Colum
     }
 
 
-def _column_facts(table: DataFrame) -> DataFrame:
-    layout = small_table(
-        table.sparkSession,
-        [(field.name, place, field.dataType.simpleString()) for place, field in enumerate(table.schema)],
-        "column_name string, column_no int, data_type string",
-    )
-    categorical = (F.col("data_type") == "string") | (F.col("distinct_count") < CATEGORY_LIMIT)
-    summary = summarize_counts(value_counts(table, table.columns), table.columns)
-    return layout.join(summary, "column_name").withColumn("categorical", categorical)
-
-
 def _maybe_few_values(table: DataFrame, names: Sequence[str]) -> list[str]:
     """Rule out ids and measurements without shuffling their values.
 
     Nine values fill at most nine registers of a sketch, so no categorical column is ever ruled out.
     """
-    estimates = (
-        unpivot(table, value_hashes(table, names))
-        .groupBy("column_name")
-        .agg(F.approx_count_distinct("value", rsd=0.15).alias("estimate"))
-    )
-    few = {row.column_name for row in estimates.where(F.col("estimate") < 3 * CATEGORY_LIMIT).collect()}
-    return [name for name in names if name in few]
+    estimates = [F.approx_count_distinct(value, rsd=0.15) for value, _ in _comparable(table, names).values()]
+    found = table.agg(*estimates).first() if names else ()
+    return [name for name, estimate in zip(names, found) if estimate < 3 * CATEGORY_LIMIT]

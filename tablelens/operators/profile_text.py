@@ -1,20 +1,19 @@
 """A table's profile as one text, which tells a language model what the table holds.
 
-The text grows with the number of columns, not with the number of rows.
+Spark computes and prints every figure. What is collected grows with the columns, not with the rows.
 """
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.functions.columns import as_text, column, non_numeric_columns
+from tablelens.functions.columns import as_text, column
 from tablelens.functions.text import joined_in_order
 from tablelens.operators.filters import head_rows, select_columns
 from tablelens.operators.ordering import first_per_group
-from tablelens.operators.profile import categorical_value_counts, describe_categorical, describe_numeric
-from tablelens.workspace import run_together
+from tablelens.operators.profile import column_facts, numeric_statistics, printed_value, value_counts
+from tablelens.workspace import materialize, run_together
 
 LISTED_VALUES = 50
 ENTRY_SEPARATOR = " | "
@@ -23,64 +22,60 @@ ITEM_SEPARATOR = ", "
 
 def profile_text(
     table: DataFrame, order_by: Sequence[str] = (), hidden: Sequence[str] = (), listed: int = LISTED_VALUES
-) -> DataFrame:
-    """One row whose ``text`` has five labelled lines: columns, values, head, types and summary.
+) -> str:
+    """Five labelled lines: columns, values, head, types and summary.
 
-    ``order_by`` decides which rows are the head. ``hidden`` columns, such as ids, are left out.
+    ``order_by`` decides which rows are the head. ``hidden`` columns, such as ids, are left out. Of a
+    categorical column, the ``listed`` smallest values are shown and the others counted.
     """
     spark = table.sparkSession
     shown = select_columns(table, [name for name in table.columns if name not in hidden])
-    values, summary = run_together(spark, [lambda: listed_values(shown, listed), lambda: _summary(shown)])
+    counts, head = run_together(
+        spark,
+        [
+            lambda: materialize(value_counts(shown)),
+            lambda: [cells for [cells] in head_rows(table, order_by).select(_cells(shown)).collect()],
+        ],
+    )
+    (values, frequencies), statistics = run_together(
+        spark, [lambda: _categories(shown, counts, listed), lambda: _by_column(numeric_statistics(shown, counts))]
+    )
+
+    def labelled(items: Mapping[str, str]) -> list[str]:
+        return [f"{name}: {items[name]}" for name in shown.columns if name in items]
+
     sections = {
-        "columns": spark.range(1).select(F.lit(ITEM_SEPARATOR.join(shown.columns))),
-        "values": values,
-        "head": _head(table, shown, order_by),
-        "types": spark.range(1).select(F.lit(ITEM_SEPARATOR.join(kind for _, kind in shown.dtypes))),
-        "summary": summary,
+        "columns": [ITEM_SEPARATOR.join(shown.columns)],
+        "values": labelled(values),
+        "head": head,
+        "types": [ITEM_SEPARATOR.join(data_type for _, data_type in shown.dtypes)],
+        "summary": labelled(frequencies | statistics),
     }
-    lines = (
-        section.toDF("body").select(F.lit(line_no).alias("line_no"), F.concat(F.lit(f"{label}: "), "body").alias("line"))
-        for line_no, (label, section) in enumerate(sections.items())
-    )
-    return reduce(DataFrame.union, lines).agg(joined_in_order("line", "line_no", "\n").alias("text"))
+    return "\n".join(f"{label}: {ENTRY_SEPARATOR.join(entries)}" for label, entries in sections.items())
 
 
-def listed_values(table: DataFrame, listed: int = LISTED_VALUES) -> DataFrame:
-    """One row whose ``text`` lists the smallest values of each categorical column, and counts the rest."""
-    values = categorical_value_counts(table, table.columns).select("column_name", "value_number", "value_text")
-    totals = values.groupBy("column_name").agg(F.count("value_text").alias("total"))
-    ascending = [F.asc_nulls_last("value_number"), F.asc_nulls_last("value_text")]
-    smallest = (
-        first_per_group(values, ["column_name"], ascending, listed, "place")
+def _categories(table: DataFrame, counts: DataFrame, listed: int) -> tuple[dict[str, str], dict[str, str]]:
+    """The listed values of each categorical column, and the counts and top value of every column."""
+    facts = column_facts(table, counts)
+    printed = _cells(facts.select("present", "distinct_count", "top_value", "top_count"))
+    facts = facts.withColumn("printed", printed).collect()
+    unlisted = {fact.column_name: fact.distinct_count - listed for fact in facts if fact.categorical}
+
+    categories = counts.where(F.col("column_name").isin(list(unlisted)) & ~F.col("is_missing"))
+    smallest = dict(
+        first_per_group(categories, ["column_name"], ["value_number", "value_text"], listed, "place")
         .groupBy("column_name")
-        .agg(joined_in_order("value_text", "place", ITEM_SEPARATOR).alias("items"))
+        .agg(joined_in_order(printed_value(), "place", ITEM_SEPARATOR))
+        .collect()
     )
-    rest = F.when(F.col("total") > listed, F.format_string(" (+%d more)", F.col("total") - listed))
-    entries = smallest.join(totals, "column_name").select("column_name", F.concat_ws("", "items", rest).alias("items"))
-    if table.isEmpty():
-        names = F.explode(F.lit(table.columns)).alias("column_name")
-        entries = table.sparkSession.range(1).select(names, F.lit("").alias("items"))
-    return _in_table_order(entries, table)
-
-
-def _summary(table: DataFrame) -> DataFrame:
-    descriptions = [describe_numeric(table)] + ([describe_categorical(table)] if non_numeric_columns(table) else [])
-    entries = (figures.select("column_name", _cells(figures.drop("column_name")).alias("items")) for figures in descriptions)
-    return _in_table_order(reduce(DataFrame.union, entries), table)
+    values = {name: smallest.get(name, "") + (f" (+{rest} more)" if rest > 0 else "") for name, rest in unlisted.items()}
+    return values, {fact.column_name: fact.printed for fact in facts}
 
 
-def _head(table: DataFrame, shown: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    order = F.struct(*(column(name) for name in order_by)) if order_by else F.monotonically_increasing_id()
-    rows = head_rows(table, order_by).select(order.alias("place"), _cells(shown).alias("cells"))
-    return rows.agg(joined_in_order("cells", "place", ENTRY_SEPARATOR))
+def _by_column(figures: DataFrame) -> dict[str, str]:
+    return dict(figures.select("column_name", _cells(figures.drop("column_name"))).collect())
 
 
 def _cells(table: DataFrame) -> Column:
     texts = [as_text(column(field.name), field.dataType) for field in table.schema]
     return F.array_join(F.array(texts), ITEM_SEPARATOR, "nan")
-
-
-def _in_table_order(entries: DataFrame, table: DataFrame) -> DataFrame:
-    entry = F.concat("column_name", F.lit(": "), "items")
-    place = F.array_position(F.lit(table.columns), F.col("column_name"))
-    return entries.agg(joined_in_order(entry, place, ENTRY_SEPARATOR).alias("text"))

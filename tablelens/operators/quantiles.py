@@ -1,12 +1,12 @@
 """Exact summary statistics and quartiles per group, however large a group is.
 
-Spark's ``percentile`` holds all of a group's values in one task. Here no task sorts more than
-``MAX_SORTED`` values of a group. A larger group is narrowed down first: a histogram shows which
-value ranges hold the wanted positions, and only those ranges are looked at again. A histogram
-shuffles one row per cell, and each makes the ranges about ``HISTOGRAM_CELLS`` times smaller.
+Spark's ``percentile`` holds all of a group's values in one task. Here the input is scanned once into
+counts per distinct value, and no task sorts more than ``MAX_SORTED`` of a group's values. A group with
+more is narrowed down first: a histogram shows which value ranges hold the wanted positions, and only
+those ranges are looked at again. Each histogram makes them about ``HISTOGRAM_CELLS`` times smaller.
 
-A *range* is a row ``(group, low, high, below, size, present)``: of the group's ``present`` values,
-``size`` lie from ``low`` to ``high``, and ``below`` are smaller.
+A *range* is a row ``(group, low, high, below, present)``: it spans the values from ``low`` to
+``high``, and ``below`` of the group's ``present`` values are smaller.
 """
 
 from collections.abc import Sequence
@@ -21,7 +21,7 @@ QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 STATISTICS = ("mean", "std", "min_value", *QUARTILES, "max_value")
 
 MAX_SORTED = 200_000
-HISTOGRAM_CELLS = 2048
+HISTOGRAM_CELLS = 4096
 
 
 def summarize_values(values: DataFrame, keys: Sequence[str], max_sorted: int = MAX_SORTED) -> DataFrame:
@@ -30,64 +30,72 @@ def summarize_values(values: DataFrame, keys: Sequence[str], max_sorted: int = M
     ``value`` is a finite double or null. Quartiles are interpolated linearly at the zero-based
     position ``p * (present - 1)`` of the sorted values.
     """
-    summary = materialize(
-        values.groupBy(*keys).agg(
-            F.count("*").alias("row_count"),
-            F.count("value").alias("present"),
-            F.avg("value").alias("mean"),
-            F.stddev_samp("value").alias("std"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-        )
-    )
-    values = values.where(F.col("value").isNotNull())
-    large = summary.where(F.col("present") > max_sorted)
+    counts = materialize(values.groupBy(*keys, "value").agg(F.count("*").alias("size")))
+    return summarize_counted_values(counts, keys, max_sorted)
+
+
+def summarize_counted_values(counts: DataFrame, keys: Sequence[str], max_sorted: int = MAX_SORTED) -> DataFrame:
+    """``summarize_values`` for stored rows that each stand for ``size`` equal values."""
+    summary = _moments(counts, keys)
+    large = summary.where(F.col("distinct") > max_sorted)
+    counts = counts.where(F.isnotnull("value"))
     if large.isEmpty():
-        located = values.withColumns({name: F.lit(None).cast("long") for name in ("below", "present")})
+        located = counts.withColumns({name: F.lit(None).cast("long") for name in ("below", "present")})
     else:
-        located = _locate(values, keys, _narrow_ranges(values, keys, large, max_sorted), "left")
+        located = _locate(counts, keys, _narrow_ranges(counts, keys, large, max_sorted), "left")
 
-    counts = located.groupBy(*keys, "below", "present", "value").agg(F.count("*").alias("size"))
     quartiles = (
-        _wanted_cells(counts, keys, "value")
+        _wanted_cells(located, keys, "value")
         .groupBy(F.struct(*keys).alias("group"))
         .agg(*(_interpolate(share).alias(name) for name, share in QUARTILES.items()))
     )
-    return summary.join(quartiles, F.struct(*keys) == F.col("group"), "left").select(
-        *keys, "row_count", "present", *STATISTICS
+    described = summary.join(quartiles, F.struct(*keys) == F.col("group"), "left")
+    return described.select(*keys, "row_count", "present", *STATISTICS)
+
+
+def _moments(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    value, size = F.col("value"), F.col("size")
+    distinct, present = F.count(value), F.sum(F.when(value.isNotNull(), size).otherwise(0))
+    mean = F.when(distinct == 1, F.min(value)).otherwise(F.try_divide(F.sum(value * size), present))
+    # The sum of size * (value - mean)**2, from covariances because a sum of raw squares would cancel.
+    squares = F.abs(distinct * (F.covar_pop(value * size, value) - mean * F.covar_pop(size, value)))
+    return counts.groupBy(*keys).agg(
+        F.sum(size).alias("row_count"),
+        present.alias("present"),
+        distinct.alias("distinct"),
+        mean.alias("mean"),
+        F.sqrt(F.try_divide(squares, present - 1)).alias("std"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
     )
 
 
-def _narrow_ranges(values: DataFrame, keys: Sequence[str], large: DataFrame, max_sorted: int) -> DataFrame:
-    """Ranges that cover the wanted positions of the large groups, each small or of one value only."""
-    ranges = large.select(
-        *keys,
-        F.col("min_value").alias("low"),
-        F.col("max_value").alias("high"),
-        F.lit(0).cast("long").alias("below"),
-        "present",
-    )
+def _narrow_ranges(counts: DataFrame, keys: Sequence[str], large: DataFrame, max_sorted: int) -> DataFrame:
+    """Ranges of at most ``max_sorted`` distinct values that cover the wanted positions of the large groups."""
+    bounds = F.col("min_value").alias("low"), F.col("max_value").alias("high")
+    ranges = materialize(large.select(*keys, *bounds, F.lit(0).cast("long").alias("below"), "present"))
     # Halving keeps the width of the widest ranges finite. The top value always gets a cell of its own.
     share = F.try_divide(F.col("value") / 2 - F.col("low") / 2, F.col("high") / 2 - F.col("low") / 2)
     cell = F.when(F.col("value") < F.col("high"), F.floor(F.zeroifnull(share) * HISTOGRAM_CELLS))
+    figures = {"size": F.sum("size"), "distinct": F.count("*"), "low": F.min("value"), "high": F.max("value")}
     while True:
         histogram = (
-            _locate(values, keys, ranges, "inner")
+            _locate(counts, keys, ranges, "inner")
             .groupBy(*keys, "below", "present", cell.alias("cell"))
-            .agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
+            .agg(*(figure.alias(name) for name, figure in figures.items()))
         )
         ranges = materialize(_wanted_cells(histogram, keys, "low"))
-        if ranges.where((F.col("size") > max_sorted) & (F.col("low") < F.col("high"))).isEmpty():
+        if ranges.where(F.col("distinct") > max_sorted).isEmpty():
             return ranges
 
 
-def _locate(values: DataFrame, keys: Sequence[str], ranges: DataFrame, how: str) -> DataFrame:
+def _locate(counts: DataFrame, keys: Sequence[str], ranges: DataFrame, how: str) -> DataFrame:
     """Give values their range, and drop those outside all ranges of a group that has some."""
     renamed = [F.col(key).alias(f"_range_{key}") for key in keys]
     lookup = as_lookup(ranges.select(*renamed, "low", "high", "below", "present"))
     same_group = [F.col(key).eqNullSafe(F.col(f"_range_{key}")) for key in keys]
-    inside = F.col("low").isNull() | F.col("value").between(F.col("low"), F.col("high"))
-    return values.join(lookup, same_group, how).where(inside)
+    inside = F.isnull("low") | F.col("value").between(F.col("low"), F.col("high"))
+    return counts.join(lookup, same_group, how).where(inside)
 
 
 def _wanted_cells(cells: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -110,7 +118,8 @@ def _position(share: float) -> Column:
 
 def _borders(share: float) -> Column:
     """Whether a cell holds the value just below or just above a quantile's position."""
-    return (_position(share) > F.col("below") - 1) & (_position(share) < F.col("below") + F.col("size"))
+    position, below = _position(share), F.col("below")
+    return (position > below - 1) & (position < below + F.col("size"))
 
 
 def _interpolate(share: float) -> Column:

@@ -4,22 +4,23 @@ Rules apply one after another, so they chain: a-to-b followed by b-to-c sends a
 pass over the data per rule, the chains are flattened once and the data is joined to the result.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.functions.columns import column, string_columns
 from tablelens.operators.joins import as_lookup, fits_broadcast
-from tablelens.operators.ordering import with_preceding
 from tablelens.sources.tables import small_table
-from tablelens.workspace import materialize
+from tablelens.workspace import materialize, run_together, ship_package
 
 RULE_SCHEMA = "rule_order long, column_name string, target string, variant string"
-# How many links of a chain each pass follows, so its reach grows by this factor plus one.
-LINKS_PER_PASS = 3
+BLOCK_RULES = 200_000
+
+_MAPPING_SCHEMA = "block long, column_name string, variant string, final_value string, changes long"
 
 
 def variant_rules(spark: SparkSession, spellings: Mapping[str, Mapping[str, Sequence[str]]]) -> DataFrame:
@@ -33,56 +34,50 @@ def variant_rules(spark: SparkSession, spellings: Mapping[str, Mapping[str, Sequ
     return small_table(spark, [(order, *rule) for order, rule in enumerate(rules)], RULE_SCHEMA)
 
 
-def resolve_variant_rules(rules: DataFrame) -> DataFrame:
-    """For each column and variant, its ``final_value`` after all rules and how many ``changes`` it took."""
-    rules = rules.where(F.col("variant").isNotNull())
-    chains = _follow_chains(_link_rules(rules.where(F.col("variant") != F.col("target"))))
-    idle = rules.where(F.col("variant") == F.col("target")).select("column_name", "variant")
-    first = F.min_by(F.struct("target", "changes"), "rule_order")
-    return (
-        chains.unionByName(idle, allowMissingColumns=True)
-        .groupBy("column_name", "variant")
-        .agg(
-            F.coalesce(first["target"], F.col("variant")).alias("final_value"),
-            F.zeroifnull(first["changes"]).alias("changes"),
-        )
-    )
-
-
-def _link_rules(rules: DataFrame) -> DataFrame:
-    """Point each rule at ``next_rule``, the first later one that rewrites its target.
+def resolve_variant_rules(rules: DataFrame, block_rules: int = BLOCK_RULES) -> DataFrame:
+    """For each column and variant, its ``final_value`` after all rules and how many ``changes`` it took.
 
-    A rule is listed under the spelling it reads and under the one it writes, so that a running minimum
-    per spelling finds the link, where a join would pair all writers with all readers.
+    Each task flattens one block of consecutive rules. Neighbouring blocks are then composed by joins,
+    which halves their number each time, so neither the rules nor their chains are limited in length.
     """
-    roles = F.stack(F.lit(2), F.col("variant"), F.lit(True), F.col("target"), F.lit(False))
-    linked = with_preceding(
-        rules.select("rule_order", "column_name", "variant", "target", roles.alias("spelling", "reads")),
-        "next_rule",
-        F.min,
-        F.least,
-        value=F.when(F.col("reads"), F.col("rule_order")),
-        keys=["column_name", "spelling"],
-        position=F.bitwise_not("rule_order"),
+    ship_package(rules.sparkSession)
+    rules = rules.where(F.isnotnull("variant"))
+    blocks = rules.count() // block_rules + 1
+    mappings = (
+        rules.repartitionByRange(blocks, "rule_order")
+        .sortWithinPartitions(F.desc("rule_order"))
+        .select(F.spark_partition_id().alias("block"), "column_name", "variant", "target")
+        .mapInArrow(_flatten_block, _MAPPING_SCHEMA)
     )
-    return linked.where(~F.col("reads")).drop("spelling", "reads").withColumn("changes", F.lit(1))
-
-
-def _follow_chains(linked: DataFrame) -> DataFrame:
-    """Jump along ``next_rule`` until every rule holds the last target of its chain."""
-    chains = materialize(linked)
-    while not chains.where(F.col("next_rule").isNotNull()).isEmpty():
-        onward = chains.select(
-            F.col("rule_order").alias("next_rule"), F.struct("target", "changes", "next_rule").alias("onward")
-        )
-        for _ in range(LINKS_PER_PASS):
-            chains = chains.join(onward, "next_rule", "left").select(
-                *("rule_order", "column_name", "variant", "onward.next_rule"),
-                F.coalesce("onward.target", "target").alias("target"),
-                (F.col("changes") + F.zeroifnull("onward.changes")).alias("changes"),
-            )
-        chains = materialize(chains)
-    return chains
+    for _ in range((blocks - 1).bit_length()):
+        mappings = _compose_neighbours(materialize(mappings))
+    return mappings.select("column_name", "variant", "final_value", F.col("changes").cast("int"))
+
+
+def _flatten_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Going from the last rule to the first, where each rule's target ends up is known already."""
+    outcomes = {}
+    for batch in batches:
+        for block, name, variant, target in zip(*batch.to_pydict().values()):
+            final_value, changes = outcomes.get((block, name, target), (target, 0))
+            outcomes[block, name, variant] = final_value, changes + (variant != target)
+    if outcomes:
+        columns = zip(*(key + outcome for key, outcome in outcomes.items()))
+        yield pa.record_batch(list(map(pa.array, columns)), ["block", "column_name", "variant", "final_value", "changes"])
+
+
+def _compose_neighbours(mappings: DataFrame) -> DataFrame:
+    """Send the results of each even block through the odd block after it."""
+    earlier, later = (
+        mappings.where(F.col("block") % 2 == side).withColumn("block", F.shiftright("block", 1)) for side in (0, 1)
+    )
+    onward = later.toDF("block", "column_name", "final_value", "onward_value", "onward_changes")
+    continued = earlier.join(onward, ["block", "column_name", "final_value"], "left").select(
+        *("block", "column_name", "variant"),
+        F.coalesce("onward_value", "final_value").alias("final_value"),
+        (F.col("changes") + F.zeroifnull("onward_changes")).alias("changes"),
+    )
+    return continued.union(later.join(earlier, ["block", "column_name", "variant"], "left_anti"))
 
 
 @dataclass(frozen=True)
@@ -98,8 +93,9 @@ class Spellings:
         """Flatten the rules of the named columns; the rules of other columns are ignored."""
         resolved = resolve_variant_rules(rules.where(F.col("column_name").isin(list(names))))
         mapping = materialize(resolved.where(F.col("variant") != F.col("final_value")).drop("changes"))
-        columns = mapping.agg(F.collect_set("column_name")).first()[0]
-        return cls(mapping, frozenset(columns), fits_broadcast(mapping))
+        measures = [mapping.agg(F.collect_set("column_name")).first, lambda: fits_broadcast(mapping)]
+        [columns], small = run_together(rules.sparkSession, measures)
+        return cls(mapping, frozenset(columns), small)
 
     def apply(self, table: DataFrame) -> DataFrame:
         """Rewrite whole cells that equal a variant exactly. Works on streams too."""

@@ -24,7 +24,7 @@ from tablelens.workspace import materialize, run_together
 
 
 def explain_answers(
-    profile: Callable[[], DataFrame],
+    profile: Callable[[], str],
     turns: DataFrame,
     output: str,
     model: Loader[ChatModel],
@@ -43,7 +43,7 @@ def explain_answers(
 
 
 def replay_conversations(
-    profile: Callable[[], DataFrame],
+    profile: Callable[[], str],
     turns: DataFrame,
     output: str,
     model: Loader[ChatModel],
@@ -64,10 +64,12 @@ def replay_conversations(
     return tables
 
 
-def _prepare(profile: Callable[[], DataFrame], turns: DataFrame, tables: OutputFolder) -> tuple[str, DataFrame]:
+def _prepare(profile: Callable[[], str], turns: DataFrame, tables: OutputFolder) -> tuple[str, DataFrame]:
     def profile_text() -> str:
         stored = tables.table("profile")
-        return (stored.read() if stored.exists() else stored.replace(profile())).first().text
+        if not stored.exists():
+            stored.replace(small_table(tables.spark, [(profile(),)], "text string"))
+        return stored.read().first().text
 
     def exchanges() -> DataFrame:
         questions = materialize(with_answers(turns))

@@ -10,6 +10,8 @@ from tablelens.sources.files import Folder, unfinished_claims
 from tablelens.sources.stored import OutputFolder
 from tablelens.workspace import cached, run_together
 
+LEDGER_SCHEMA = "source_file string, accepted long, rejected long"
+
 
 def load_csv_folder(spark: SparkSession, folder: str, schema: StructType, output: str) -> OutputFolder:
     """Load the files that no earlier run has loaded.

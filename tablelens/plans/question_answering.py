@@ -12,7 +12,7 @@ from tablelens.operators.generation import generate_text
 from tablelens.operators.retrieval import retrieve_chunks, search_library
 from tablelens.plans.indexing import current_chunks, index_documents, require_dimension
 from tablelens.plans.resumable import complete_table
-from tablelens.sources.files import unfinished_claims
+from tablelens.sources.files import packed, unfinished_claims
 from tablelens.sources.pdf import extract_text, pdf_files
 from tablelens.sources.stored import OutputFolder, StoredTable, not_yet_in
 
@@ -36,7 +36,8 @@ def index_pdfs(
     tables = OutputFolder(spark, output)
     vectors = tables.table("vectors")
     identity = doc_id(F.col("source_file")) if doc_id else F.col("source_file")
-    for batch, files in unfinished_claims(pdf_files(spark, folder), tables.table("claims"), done=vectors):
+    for batch, claimed in unfinished_claims(pdf_files(spark, folder), tables.table("claims"), done=vectors):
+        files, _ = packed(claimed)
         extracted = extract_text(files.select(identity.alias("doc_id"), "source_file", "content"), extractor)
         documents = tables.table("documents").append(extracted, batch)
         unreadable = documents.where(~F.col("readable")).select("doc_id", "source_file", "error")

@@ -9,8 +9,7 @@ from tablelens.models.standins import EchoLanguageModel, OverlapReader
 from tablelens.operators import generation
 from tablelens.plans.indexing import index_documents
 from tablelens.plans.question_answering import Answering, answer_from_pdfs, answer_questions, complete_prompts
-from tablelens.queries.lender import pdf_folder
-from tablelens.queries.retrieval import open_questions, report_hits
+from tablelens.queries.lender import open_questions, pdf_folder, report_hits
 from tablelens.sources.files import number_in_name
 from tablelens.sources.tables import read_table
 from tablelens.workspace import scratch_folder

@@ -9,8 +9,7 @@ from tablelens.models.keyword_router import KeywordRouter
 from tablelens.models.standins import TemplateChatModel
 from tablelens.operators import chat_retrieval, conversations, generation, routing
 from tablelens.plans.chat import explain_answers, replay_conversations
-from tablelens.queries.lender import ID_COLUMNS
-from tablelens.queries.profiling import profile_text
+from tablelens.queries.lender import ID_COLUMNS, applicant_profile
 from tablelens.sources.tables import read_table
 from tablelens.workspace import scratch_folder
 
@@ -22,7 +21,7 @@ def running_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every question, the five nearest chunks of the profile followed by its conversation so far."""
-    turns, profile = read_table(spark, data_dir, "chat_turns"), profile_text(spark, data_dir).first().text
+    turns, profile = read_table(spark, data_dir, "chat_turns"), applicant_profile(spark, data_dir)
     return chat_retrieval.profile_retrieval(conversations.questions_of(turns), turns, profile)
 
 
@@ -34,13 +33,13 @@ def narrate_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_chat_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain every computed answer, with the nearest passages of the profile and the logged conversation."""
-    profile, turns = partial(profile_text, spark, data_dir), read_table(spark, data_dir, "chat_turns")
+    profile, turns = partial(applicant_profile, spark, data_dir), read_table(spark, data_dir, "chat_turns")
     return explain_answers(profile, turns, scratch_folder(spark, "chat"), TemplateChatModel).read("replies")
 
 
 def chat_feedback_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the conversations so that each generated reply is context for the following questions."""
-    profile, turns = partial(profile_text, spark, data_dir), read_table(spark, data_dir, "chat_turns")
+    profile, turns = partial(applicant_profile, spark, data_dir), read_table(spark, data_dir, "chat_turns")
     return replay_conversations(profile, turns, scratch_folder(spark, "chat"), TemplateChatModel).read("replies")
 
 

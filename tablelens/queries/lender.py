@@ -1,9 +1,12 @@
-"""What the queries know about the lender's tables."""
+"""What the queries know about the lender's tables, and the steps that several of them share."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablelens.functions.vectors import nonzero_count
+from tablelens.operators.profile_text import profile_text
+from tablelens.operators.retrieval import build_index, retrieve_chunks
 from tablelens.sources.files import number_in_name, unpack_files
 from tablelens.sources.tables import read_table
 from tablelens.workspace import scratch_folder
@@ -29,6 +32,10 @@ def export_schema() -> StructType:
     return StructType.fromDDL(EXPORT_COLUMNS)
 
 
+def applicant_profile(spark: SparkSession, data_dir: str) -> str:
+    return profile_text(read_table(spark, data_dir, "applicants"), order_by=[ROW_KEY], hidden=ID_COLUMNS)
+
+
 def cleaning_rules(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "format_rules"), read_table(spark, data_dir, "variant_rules")
 
@@ -49,6 +56,22 @@ def file_id(rows: DataFrame) -> DataFrame:
     return rows.select(number_in_name(F.col("source_file")).alias("file_id"), "*").drop("source_file")
 
 
+def report_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    index = build_index(read_table(spark, data_dir, "reports", spread=True))
+    return retrieve_chunks(read_table(spark, data_dir, "questions"), index)
+
+
+def open_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "questions").where(F.isnull("doc_id"))
+
+
+def describe_vectors(index: DataFrame) -> DataFrame:
+    vector = F.col("embedding")
+    return index.withColumns(
+        {"dimension": F.size(vector), "nonzero": nonzero_count(vector), "peak": F.array_max(vector)}
+    )
+
+
 def _unpacked(uploads: DataFrame, name: Column) -> str:
     folder = scratch_folder(uploads.sparkSession, "uploads")
     unpack_files(uploads.select(name.alias("source_file"), "content"), folder)

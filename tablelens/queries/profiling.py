@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.operators import profile, sketches
-from tablelens.operators.profile_text import profile_text as render_profile
 from tablelens.plans.profiling import refresh_profile
-from tablelens.queries.lender import ID_COLUMNS, ROW_KEY
-from tablelens.sources.tables import read_table
+from tablelens.queries.lender import ROW_KEY, applicant_profile
+from tablelens.sources.tables import read_table, small_table
 from tablelens.workspace import scratch_folder
 
 # The stored profile is refreshed when these months begin, and once more at the end.
@@ -48,7 +47,7 @@ def describe_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole profile, without the id columns, as one text for a language model."""
-    return render_profile(read_table(spark, data_dir, "applicants"), order_by=[ROW_KEY], hidden=ID_COLUMNS)
+    return small_table(spark, [(applicant_profile(spark, data_dir),)], "text string")
 
 
 def profile_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

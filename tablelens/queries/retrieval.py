@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.functions.text import qa_prompt
-from tablelens.functions.vectors import nonzero_count
 from tablelens.models.pretrained import OnnxSentenceEncoder
 from tablelens.operators import retrieval
 from tablelens.operators.embedding import WORD_COUNTS, Encoder, embed
 from tablelens.plans.indexing import current_chunks, index_documents, upsert_documents
+from tablelens.queries.lender import describe_vectors, open_questions, report_hits
 from tablelens.sources.tables import read_table
 from tablelens.workspace import scratch_folder
 
@@ -96,19 +96,3 @@ def qa_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One model prompt per question and retrieved chunk."""
     prompt = qa_prompt(F.col("chunk"), F.col("question"))
     return report_hits(spark, data_dir).select("question_id", "hit_rank", prompt.alias("prompt"))
-
-
-def report_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    index = retrieval.build_index(read_table(spark, data_dir, "reports", spread=True))
-    return retrieval.retrieve_chunks(read_table(spark, data_dir, "questions"), index)
-
-
-def open_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "questions").where(F.isnull("doc_id"))
-
-
-def describe_vectors(index: DataFrame) -> DataFrame:
-    vector = F.col("embedding")
-    return index.withColumns(
-        {"dimension": F.size(vector), "nonzero": nonzero_count(vector), "peak": F.array_max(vector)}
-    )

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tablelens.functions.columns import column_types, finite
 from tablelens.operators.requests import valid_trends
 from tablelens.plans.indexing import index_documents
+from tablelens.plans.loading import LEDGER_SCHEMA
 from tablelens.plans.modelling import train_regression
 from tablelens.queries import lender
 from tablelens.queries.lender import CONTACT_FORMATS, CREDIT_FEATURES, CREDIT_TERMS, ROW_KEY
-from tablelens.queries.retrieval import describe_vectors
 from tablelens.sources.stored import OutputFolder
 from tablelens.sources.tables import read_table, small_table
 from tablelens.streaming import documents, tables
@@ -24,6 +24,7 @@ def stream_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     uploads, output = read_table(spark, data_dir, "csv_files").select("file_id", "path"), _output(spark)
     folder, files_per_batch = lender.csv_folder(spark, data_dir), batch_size(uploads.count(), BATCHES)
     tables.load_arriving_csv(spark, folder, lender.export_schema(), output.path, files_per_batch).awaitTermination()
+    output.table("ledger").create_if_absent(LEDGER_SCHEMA)
     ledger = lender.file_id(output.read("ledger"))
     return uploads.join(ledger, "file_id", "left").fillna(0, ["accepted", "rejected"])
 
@@ -71,7 +72,7 @@ def stream_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chunk, embed and index the reports as they are uploaded."""
     output = _output(spark)
     documents.index_arriving_documents(_arriving(spark, data_dir, "reports"), output.path).awaitTermination()
-    return describe_vectors(output.read("vectors")).select("doc_id", "chunk_no", "chunk", "nonzero", "peak")
+    return lender.describe_vectors(output.read("vectors")).select("doc_id", "chunk_no", "chunk", "nonzero", "peak")
 
 
 def stream_retrieve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even when the step after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only interprets methods above 8,000 bytes, which whole-stage code for wide tables exceeds.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Jobs of many steps, and streams, would otherwise compile the same code again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every Column makes plans for wide tables several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -13,7 +13,7 @@ from codecs import BOM_UTF8
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablelens.sources.files import read_lines
+from tablelens.sources.files import packed, read_lines
 from tablelens.workspace import materialize
 
 PIECE_BYTES = 16 << 20
@@ -21,7 +21,8 @@ PIECE_BYTES = 16 << 20
 _BYTE_ORDER_MARK = r"\x{FEFF}"
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_IN_QUOTES}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?=[^\r\n]|\r(?!\n)){_FIELD}(?:,{_FIELD})*+"
+_PLAIN_LINE = r'[^"\r\n]++(?=\r?\n)'
+_RECORD = rf"{_PLAIN_LINE}|(?=[^\r\n]|\r(?!\n)){_FIELD}(?:,{_FIELD})*+"
 _CLOSED_FIELD = rf'(?:"{_IN_QUOTES}"|(?!"))[^,\n]*+'
 _ALL_QUOTES_CLOSED = rf"\A{_CLOSED_FIELD}(?:[,\n]{_CLOSED_FIELD})*+\z"
 
@@ -40,11 +41,12 @@ def whole_files(files: DataFrame) -> DataFrame:
 
 def read_pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """The pieces of a folder's files, with ``source_file``. The ``content`` of large files is never touched."""
+    files, largest = packed(files)
     is_large = F.col("length") > piece_bytes
     pieces = whole_files(files.where(~is_large).select("source_file", "content"))
-    large = files.where(is_large).select("source_file", "uri", "length")
-    large_bytes = large.agg(F.sum("length")).first()[0]
-    return pieces.unionByName(_cut(large, piece_bytes, large_bytes // piece_bytes)) if large_bytes else pieces
+    if largest <= piece_bytes:
+        return pieces
+    return pieces.unionByName(_cut(files.where(is_large).select("source_file", "uri", "length"), piece_bytes))
 
 
 def without_large_content(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
@@ -76,46 +78,30 @@ def _fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(raw_fields, unquoted)).otherwise(F.split(record, ","))
 
 
-def _cut(files: DataFrame, piece_bytes: int, piece_count: int) -> DataFrame:
-    """Cut large files at record boundaries. They are read twice, and only a row per block is shuffled.
-
-    Whether a block of lines starts inside a quoted field depends on all blocks before it. So each block
-    is measured under both assumptions, and a window over a file's blocks settles which one holds.
-    """
+def _cut(files: DataFrame, piece_bytes: int) -> DataFrame:
+    """Cut large files at record boundaries. They are read twice, and only a row per block is shuffled."""
+    piece_count = files.agg(F.sum("length")).first()[0] // piece_bytes
     tasks = max(piece_count // 8, min(piece_count, files.sparkSession.sparkContext.defaultParallelism))
     starts = F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(piece_bytes))
     blocks = files.withColumn("start", F.explode(starts)).withColumn("end", F.col("start") + piece_bytes)
-    measured = materialize(_measure(read_lines(blocks.repartition(tasks))))
+    ranges = materialize(_record_ranges(_measure(read_lines(blocks.repartition(tasks)))))
 
-    in_order = Window.partitionBy("uri").orderBy("end")
-    # A block that ends the same way under both assumptions is a fresh start; others keep or flip the state.
-    fresh_starts = F.count_if(F.col("plain.ends_quoted") == F.col("quoted.ends_quoted")).over(in_order)
-    flips = F.count_if("plain.ends_quoted").over(Window.partitionBy("uri", "stretch").orderBy("end"))
-    starts_quoted = F.lag(F.col("flips") % 2 == 1, default=False).over(in_order)
-    ranges = (
-        measured.withColumn("stretch", fresh_starts)
-        .withColumn("flips", flips)
-        .withColumn("actual", F.when(starts_quoted, F.col("quoted")).otherwise(F.col("plain")))
-        .where(F.col("actual.records") > 0)
-        .withColumn("start", F.col("start") + F.col("actual.skipped_bytes"))
-        .select(
-            "source_file",
-            "uri",
-            "start",
-            F.coalesce(F.lead("start").over(in_order), "length").alias("end"),
-            _fields(F.first("first_record").over(in_order)).alias("header"),
-            (F.sum("actual.records").over(in_order) - F.col("actual.records")).alias("records_before"),
-        )
-    )
-    text = F.col("content").cast("string").alias("text")
-    return read_lines(ranges.repartition(tasks)).select("source_file", text, "header", "records_before")
+    headers = whole_files(read_lines(ranges.where(F.col("records_before") == 0))).select("uri", "header")
+    pieces = read_lines(ranges.join(headers, "uri").repartition(tasks))
+    return pieces.select("source_file", _unmarked_content().cast("string").alias("text"), "header", "records_before")
+
+
+def _unmarked_content() -> Column:
+    is_marked = (F.col("start") == 0) & F.startswith("content", F.lit(BOM_UTF8))
+    return F.when(is_marked, F.substr("content", F.lit(len(BOM_UTF8) + 1))).otherwise(F.col("content"))
 
 
 def _measure(blocks: DataFrame) -> DataFrame:
-    """Where and how many records begin in each block, if it starts outside (plain) or inside quotes (quoted)."""
-    # In Latin-1 every byte is one character, so lengths are byte offsets.
-    bytes_as_text = F.decode("content", "ISO-8859-1")
-    mark = F.when((F.col("start") == 0) & F.startswith("content", F.lit(BOM_UTF8)), len(BOM_UTF8)).otherwise(0)
+    """Where and how many records begin in each block of lines.
+
+    Whether a block starts inside a quoted field depends on all blocks before it, so it is measured
+    under both assumptions: ``plain`` and ``quoted``.
+    """
     plain, quoted = F.col("text"), F.concat(F.lit('"'), "text")
 
     def outcome(text: Column, continued_records: int, skipped_bytes: Column) -> Column:
@@ -125,9 +111,30 @@ def _measure(blocks: DataFrame) -> DataFrame:
             skipped_bytes.alias("skipped_bytes"),
         )
 
-    return blocks.withColumn("text", F.substr(bytes_as_text, mark + 1)).select(
+    # In Latin-1 every byte is one character, so lengths are byte offsets.
+    return blocks.withColumn("text", F.decode(_unmarked_content(), "ISO-8859-1")).select(
         *("source_file", "uri", "length", "start", "end"),
-        outcome(plain, 0, mark).alias("plain"),
+        outcome(plain, 0, F.lit(0)).alias("plain"),
         outcome(quoted, 1, F.length(F.regexp_extract(quoted, _RECORD, 0)) - 1).alias("quoted"),
-        F.encode(F.regexp_extract(plain, _RECORD, 0), "ISO-8859-1").cast("string").alias("first_record"),
+    )
+
+
+def _record_ranges(measured: DataFrame) -> DataFrame:
+    """Settle which assumption holds for each block, and let ranges run from one record's start to the next."""
+    in_order = Window.partitionBy("uri").orderBy("end")
+    # A block that ends the same way under both assumptions is a fresh start; others keep or flip the state.
+    fresh_starts = F.count_if(F.col("plain.ends_quoted") == F.col("quoted.ends_quoted")).over(in_order)
+    flips = F.count_if("plain.ends_quoted").over(Window.partitionBy("uri", "stretch").orderBy("end"))
+    starts_quoted = F.lag(F.col("flips") % 2 == 1, default=False).over(in_order)
+    return (
+        measured.withColumn("stretch", fresh_starts)
+        .withColumn("flips", flips)
+        .withColumn("actual", F.when(starts_quoted, F.col("quoted")).otherwise(F.col("plain")))
+        .where(F.col("actual.records") > 0)
+        .withColumn("start", F.col("start") + F.col("actual.skipped_bytes"))
+        .select(
+            *("source_file", "uri", "start"),
+            F.coalesce(F.lead("start").over(in_order), "length").alias("end"),
+            (F.sum("actual.records").over(in_order) - F.col("actual.records")).alias("records_before"),
+        )
     )

@@ -23,6 +23,8 @@ from tablelens.workspace import ship_package
 _SCAN_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 # By default a stream ignores files that are a week older than the newest it has seen.
 _ANY_AGE = "36500d"
+_TASK_BYTES = 64 << 20
+_OPENING_BYTES = 32 << 10
 
 
 @dataclass(frozen=True)
@@ -70,13 +72,24 @@ def stream_options(files_per_batch: int | None) -> dict[str, object]:
     return {"maxFileAge": _ANY_AGE} | ({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
 
 
+def packed(files: DataFrame) -> tuple[DataFrame, int]:
+    """The files in tasks sized by their real bytes, and the length of the largest.
+
+    Spark plans 4 MB for opening any file, which would give a folder of small uploads a task, and then
+    an output file, for every 32 of them.
+    """
+    count, total, largest = files.agg(F.count("*"), F.sum("length"), F.max("length")).first()
+    tasks = ((total or 0) + count * _OPENING_BYTES) // _TASK_BYTES
+    return files.coalesce(max(tasks, files.sparkSession.sparkContext.defaultParallelism)), largest or 0
+
+
 def unfinished_claims(files: DataFrame, claims: StoredTable, done: StoredTable) -> Iterator[tuple[str, DataFrame]]:
     """Claim the files not seen before as a new batch, then yield each claimed batch that ``done`` lacks.
 
     A batch's files are fixed before any of them is processed, so a job that writes several tables
     under the batch's name can stop between two of them and still handle each file exactly once.
     """
-    unseen = not_yet_in(claims, files.select("source_file", "modified_at"), ["source_file"])
+    unseen = not_yet_in(claims, files.select("source_file", "modified_at"), ["source_file"]).hint("rebalance")
     if not claims.exists():
         claims.append(unseen, "first")
         yield "first", files

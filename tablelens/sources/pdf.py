@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablelens.models.interfaces import Loader, PdfExtractor
 from tablelens.models.simple_pdf import SimplePdfExtractor
 from tablelens.operators.model_calls import call_model
-from tablelens.sources.files import Folder
+from tablelens.sources.files import Folder, packed
 
 # A complete file has its end marker within this many bytes of its end.
 _TRAILER_BYTES = 1024
@@ -14,7 +14,8 @@ _TRAILER_BYTES = 1024
 
 def scan_pdfs(spark: SparkSession, folder: str, extractor: Loader[PdfExtractor] = SimplePdfExtractor) -> DataFrame:
     """``source_file`` and the columns of ``extract_text`` for every ``.pdf`` below a folder."""
-    return extract_text(pdf_files(spark, folder).select("source_file", "content"), extractor)
+    files, _ = packed(pdf_files(spark, folder))
+    return extract_text(files.select("source_file", "content"), extractor)
 
 
 def pdf_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,6 +35,14 @@ class FileFormat(NamedTuple):
 PARQUET = FileFormat("parquet", {}, {})
 
 
+class _Layout(NamedTuple):
+    """How a batch was written. It is kept beside the data, so readers need nothing but the table's path."""
+
+    schema: StructType
+    key: list[str]
+    file_format: FileFormat
+
+
 class Batch(NamedTuple):
     """One finished write. Its folder is called ``stored_batch=<number>.<mode>.<name>.<attempt>``."""
 
@@ -119,6 +127,11 @@ class StoredTable:
             if batch.name == name:
                 return self._load([batch])
 
+        if earlier and mode == "append":
+            columns = self._layout(earlier[-1]).schema.simpleString()
+            if rows.schema.simpleString() != columns:
+                raise ValueError(f"{self.path} has the columns {columns}, not {rows.schema.simpleString()}")
+
         number = earlier[-1].number + 1 if earlier else 0
         folder = f"{self.path}/{_BATCH_COLUMN}={number:010d}.{mode}.{name}.{attempt}"
         layout = {"schema": rows.schema.jsonValue(), "key": list(self.key), "format": self.file_format}
@@ -131,22 +144,23 @@ class StoredTable:
         )
         return self._load([Batch(number, mode, name, folder)])
 
+    def _layout(self, batch: Batch) -> _Layout:
+        layout = json.loads(FileSystem(self.spark, self.path).read_bytes(f"{batch.folder}/{_LAYOUT_FILE}"))
+        return _Layout(StructType.fromJson(layout["schema"]), layout["key"], FileFormat(*layout["format"]))
+
     def _load(self, batches: Sequence[Batch]) -> DataFrame:
-        layout = json.loads(FileSystem(self.spark, self.path).read_bytes(f"{batches[-1].folder}/{_LAYOUT_FILE}"))
-        schema, key, file_format = StructType.fromJson(layout["schema"]), layout["key"], FileFormat(*layout["format"])
+        schema, key, (format_name, _, options) = self._layout(batches[-1])
 
         def scan(part: Sequence[Batch]) -> DataFrame:
             folders = [batch.folder for batch in part]
-            return self.spark.read.load(
-                folders, file_format.name, schema, basePath=self.path, **file_format.read_options
-            )
+            return self.spark.read.load(folders, format_name, schema, basePath=self.path, **options)
 
         rows = scan(batches)
         if key and len(batches) > 1:
             # Only keys that changed since the first batch are looked up, so a large base needs no shuffle.
-            changed = scan(batches[1:]).groupBy(key).agg(F.max(_BATCH_COLUMN).alias("_newest"))
-            is_newest = F.col("_newest").isNull() | (F.col("_newest") == F.col(_BATCH_COLUMN))
-            rows = rows.join(changed, key, "left").where(is_newest)
+            changed = scan(batches[1:]).groupBy(F.struct(*key).alias("_key")).agg(F.max(_BATCH_COLUMN).alias("_newest"))
+            is_newest = F.isnull("_newest") | (F.col("_newest") == F.col(_BATCH_COLUMN))
+            rows = rows.join(changed, F.struct(*key) == F.col("_key"), "left").where(is_newest)
         return rows.select([column(name) for name in schema.names])
 
 

@@ -11,8 +11,8 @@ from tablelens.functions.columns import column
 from tablelens.sources.filesystem import FileSystem
 from tablelens.sources.stored import StoredTable
 
-# Below this size a Parquet table is usually a single row group, which only one task can read.
-ROW_GROUP_BYTES = 128 << 20
+# A Parquet table below this size usually has too few row groups to be read in parallel.
+SMALL_TABLE_BYTES = 32 << 20
 
 
 def open_table(spark: SparkSession, path: str) -> DataFrame:
@@ -29,7 +29,7 @@ def read_table(spark: SparkSession, folder: str, name: str, *, spread: bool = Fa
     """
     path = f"{folder}/{name}.parquet"
     table = spark.read.parquet(path)
-    if spread and FileSystem(spark, path).size(path) < ROW_GROUP_BYTES:
+    if spread and FileSystem(spark, path).size(path) < SMALL_TABLE_BYTES:
         return table.repartition(spark.sparkContext.defaultParallelism)
     return table
 

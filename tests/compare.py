@@ -1,6 +1,8 @@
 """Comparing results as bags of rows."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -19,6 +21,13 @@ def records_of(result):
     return result.toArrow().to_pylist()
 
 
+def plan_of(result):
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def read_records(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

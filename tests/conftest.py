@@ -1,10 +1,12 @@
 import os
 from contextlib import contextmanager
+from itertools import count
 
 import pytest
 
 from tablelens.operators.joins import BROADCAST_SETTING
 from tablelens.session import start_session
+from tablelens.sources.stored import StoredTable
 from tablelens.sources.tables import small_table
 
 
@@ -14,8 +16,8 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
-    session = start_session("local[*]", settings)
+    local = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"}
+    session = start_session("local[*]", local)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -36,6 +38,26 @@ def output(tmp_path):
     return str(tmp_path / "output")
 
 
+@pytest.fixture
+def stop_at(monkeypatch):
+    """Expect a job to be stopped just before it writes to the named table, after ``skip`` such writes."""
+
+    @contextmanager
+    def stopping(name, skip=0):
+        write, writes = StoredTable._write, count()
+
+        def interrupted(stored, *arguments):
+            if stored.path.endswith(name) and next(writes) >= skip:
+                raise InterruptedError("stopped by the test")
+            return write(stored, *arguments)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(StoredTable, "_write", interrupted)
+            yield
+
+    return stopping
+
+
 @contextmanager
 def settings(spark, **values):
     for name, value in values.items():
