@@ -51,11 +51,11 @@ _OPTION_KINDS = {
     Callable: ("MODULE:LOADER", resolve_name),
     Encoder: ("MODULE:ENCODER", resolve_name),
 }
-_COMMANDS: dict[str, Callable] = {}
+COMMANDS: dict[str, Callable] = {}
 
 
 def _command(function: Callable) -> Callable:
-    _COMMANDS[function.__name__.replace("_", "-")] = function
+    COMMANDS[function.__name__.replace("_", "-")] = function
     return function
 
 
@@ -246,7 +246,7 @@ def _answering(model: Callable, generate: bool) -> question_answering.Answering:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tablelens", description="Profile, clean, model and question your data.")
     jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, command in _COMMANDS.items():
+    for name, command in COMMANDS.items():
         job = jobs.add_parser(name, help=command.__doc__, description=command.__doc__)
         for parameter in inspect.signature(command).parameters.values():
             option = f"--{parameter.name.replace('_', '-')}"
@@ -261,7 +261,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = {name: given for name, given in vars(parser.parse_args(arguments)).items() if given is not None}
-    command = _COMMANDS[options.pop("job")]
+    command = COMMANDS[options.pop("job")]
     logging.basicConfig()
     start_session()
     for name, kind in inspect.get_annotations(command).items():

@@ -14,9 +14,13 @@ _FIELD_BYTES = 16
 
 def fits_broadcast(rows: DataFrame, extra_row_bytes: int = 0) -> bool:
     """Measure ``rows`` uncompressed, and say whether every executor can be given a copy."""
-    row_bytes = sum((_variable_bytes(field) for field in rows.schema), F.lit(extra_row_bytes).cast("long"))
-    total = rows.agg(F.sum(row_bytes + _FIELD_BYTES * len(rows.columns))).first()[0] or 0
-    return total <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    budget = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    fixed_bytes = extra_row_bytes + _FIELD_BYTES * len(rows.columns)
+    row_bytes = sum((_variable_bytes(field) for field in rows.schema), F.lit(fixed_bytes).cast("long"))
+    # This many rows exceed the budget whatever they hold, so a large table isn't read to its end.
+    too_many = max(budget, 0) // fixed_bytes + 1
+    [total] = rows.select(row_bytes.alias("bytes")).limit(too_many).agg(F.sum("bytes")).first()
+    return (total or 0) <= budget
 
 
 def as_lookup(rows: DataFrame, small: bool | None = None) -> DataFrame:

@@ -60,7 +60,11 @@ def _collected(side: DataFrame, search: Search) -> pa.Table:
 
 
 def _broadcast_queries(queries: DataFrame, items: DataFrame, search: Search, schema: StructType) -> DataFrame:
-    shared = queries.sparkSession.sparkContext.broadcast(_collected(queries, search))
+    spark, collected = queries.sparkSession, _collected(queries, search)
+    shared = spark.sparkContext.broadcast(collected)
+    if search.within:
+        asked = spark.createDataFrame(collected.select(search.within), queries.select(*search.within).schema)
+        items = items.join(as_lookup(asked, small=True), list(search.within), "left_semi")
 
     def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asking = Block(shared.value, search, search.within)

@@ -37,16 +37,21 @@ def build_index(documents: DataFrame, encoder: Encoder = WORD_COUNTS, size: int
 
 def retrieve_chunks(questions: DataFrame, index: DataFrame, encoder: Encoder = WORD_COUNTS, k: int = HITS) -> DataFrame:
     """For each question, the ``k`` nearest chunks of the document it names, with ``distance`` and ``hit_rank``."""
-    asked = questions.select("question_id", "doc_id", "question").dropna()
-    # Spark moves this join ahead of chunking, so documents that nobody asks about are never embedded.
-    relevant = index.select(*_INDEX_COLUMNS).join(asked.select("doc_id").distinct(), "doc_id", "left_semi")
     search = Search(k, ["question_id"], ["chunk_no"], ["doc_id"], encoder.dimension, decimals=DISTANCE_DECIMALS)
-    return nearest(embed(asked, "question", encoder), relevant, search)
+    return nearest(embed(_about_documents(questions), "question", encoder), index.select(*_INDEX_COLUMNS), search)
+
+
+def retrieve_from_documents(
+    questions: DataFrame, documents: DataFrame, encoder: Encoder = WORD_COUNTS, k: int = HITS, size: int = CHUNK_SIZE
+) -> DataFrame:
+    """``retrieve_chunks`` without a stored index. Documents that nobody asks about aren't embedded."""
+    relevant = documents.join(_about_documents(questions).select("doc_id").distinct(), "doc_id", "left_semi")
+    return retrieve_chunks(questions, build_index(relevant, encoder, size), encoder, k)
 
 
 def search_library(questions: DataFrame, index: DataFrame, encoder: Encoder = WORD_COUNTS, k: int = HITS) -> DataFrame:
     """For each question, the ``k`` nearest chunks of all documents, with ``distance`` and ``hit_rank``."""
-    asked = questions.select("question_id", "question").dropna()
+    asked = questions.select("question_id", "question").where(F.isnotnull("question"))
     search = Search(k, ["question_id"], ["doc_id", "chunk_no"], (), encoder.dimension, decimals=DISTANCE_DECIMALS)
     return nearest(embed(asked, "question", encoder), index.select(*_INDEX_COLUMNS), search)
 
@@ -57,3 +62,7 @@ def assemble_context(questions: DataFrame, hits: DataFrame, key: Sequence[str] =
         F.count("*").cast("int").alias("chunks"), joined_in_order("chunk", "hit_rank", ",").alias("context")
     )
     return questions.join(contexts, list(key), "left").fillna({"chunks": 0, "context": ""})
+
+
+def _about_documents(questions: DataFrame) -> DataFrame:
+    return questions.select("question_id", "doc_id", "question").where(F.isnotnull("doc_id") & F.isnotnull("question"))

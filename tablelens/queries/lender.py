@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from tablelens.functions.vectors import nonzero_count
 from tablelens.operators.profile_text import profile_text
-from tablelens.operators.retrieval import build_index, retrieve_chunks
+from tablelens.operators.retrieval import retrieve_from_documents
 from tablelens.sources.files import number_in_name, unpack_files
 from tablelens.sources.tables import read_table
 from tablelens.workspace import scratch_folder
@@ -57,8 +57,8 @@ def file_id(rows: DataFrame) -> DataFrame:
 
 
 def report_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    index = build_index(read_table(spark, data_dir, "reports", spread=True))
-    return retrieve_chunks(read_table(spark, data_dir, "questions"), index)
+    reports = read_table(spark, data_dir, "reports", spread=True)
+    return retrieve_from_documents(read_table(spark, data_dir, "questions"), reports)
 
 
 def open_questions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,16 +11,15 @@ from tablelens.operators.embedding import WORD_COUNTS, Encoder
 from tablelens.operators.retrieval import build_index, retrieve_chunks
 from tablelens.plans.indexing import current_chunks, require_dimension
 from tablelens.sources.stored import OutputFolder, StoredTable
-from tablelens.streaming.sinks import start_batches
+from tablelens.streaming.sinks import start_batches, start_table
 
 
 def index_arriving_documents(
     stream: DataFrame, output: str, encoder: Encoder = WORD_COUNTS, every: str | None = None
 ) -> StreamingQuery:
     """Chunk and embed ``(doc_id, text)`` rows and append them to ``vectors``."""
-    vectors = OutputFolder(stream.sparkSession, output).table("vectors")
-    require_dimension(vectors, encoder.dimension)
-    return start_batches(build_index(stream, encoder), output, vectors.append, every)
+    require_dimension(OutputFolder(stream.sparkSession, output).table("vectors"), encoder.dimension)
+    return start_table(build_index(stream, encoder), output, "vectors", every)
 
 
 def retrieve_for_arriving_questions(

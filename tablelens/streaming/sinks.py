@@ -1,10 +1,12 @@
 """Running a stream into stored tables, exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tablelens.sources.stored import OutputFolder
+
 
 def start_batches(
     stream: DataFrame, output: str, store: Callable[[DataFrame, str], object], every: str | None, mode: str = "append"
@@ -23,3 +25,17 @@ def start_batches(
         .trigger(**trigger)
         .start()
     )
+
+
+def start_table(stream: DataFrame, output: str, name: str, every: str | None, key: Sequence[str] = ()) -> StreamingQuery:
+    """Append a stream to the table ``name``. With a ``key``, the stream's updates replace the stored rows."""
+    table = OutputFolder(stream.sparkSession, output).table(name, key)
+
+    def store(rows: DataFrame, batch: str) -> None:
+        if table.has(batch):
+            # The rows were stored before the stop, but the stream's state only advances if they are computed.
+            rows.write.format("noop").mode("append").save()
+        else:
+            table.append(rows, batch)
+
+    return start_batches(stream, output, store, every, "update" if key else "append")

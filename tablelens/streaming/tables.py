@@ -22,7 +22,7 @@ from tablelens.sources.csv_records import without_large_content
 from tablelens.sources.files import Folder
 from tablelens.sources.saved_models import load_model
 from tablelens.sources.stored import OutputFolder, StoredTable
-from tablelens.streaming.sinks import start_batches
+from tablelens.streaming.sinks import start_batches, start_table
 
 # JSON would otherwise cut times to milliseconds, and so give different rows the same digest.
 _EXACT_TIMES = {
@@ -55,21 +55,20 @@ def clean_arriving_rows(
     digest = F.unhex(F.sha2(F.to_json(F.struct("*"), _EXACT_TIMES), 256))
     distinct = stream.withColumn("_digest", digest).dropDuplicates(["_digest"]).drop("_digest")
     cleaned = Spellings.resolve(variant_rules, string_columns(stream)).apply(apply_formats(distinct, formats))
-    return start_batches(cleaned, output, OutputFolder(stream.sparkSession, output).table("cleaned").append, every)
+    return start_table(cleaned, output, "cleaned", every)
 
 
 def count_arriving_values(stream: DataFrame, key: str, output: str, every: str | None = None) -> StreamingQuery:
     """Keep ``value_counts`` of the non-numeric columns current. A batch writes only the counts it changes."""
-    counts = OutputFolder(stream.sparkSession, output).table("value_counts", key=["column_name", "value_text"])
-    return start_batches(text_value_counts(stream, key), output, counts.append, every, mode="update")
+    counts = text_value_counts(stream, key)
+    return start_table(counts, output, "value_counts", every, key=["column_name", "value_text"])
 
 
 def plot_arriving_rows(
     stream: DataFrame, trends: Mapping[int, Trend], key: str, output: str, every: str | None = None
 ) -> StreamingQuery:
     """Append the ``points`` of standing trends, given by request id."""
-    points = OutputFolder(stream.sparkSession, output).table("points")
-    return start_batches(points_by_request(stream, trends, key), output, points.append, every)
+    return start_table(points_by_request(stream, trends, key), output, "points", every)
 
 
 def score_arriving_rows(
@@ -78,5 +77,4 @@ def score_arriving_rows(
     """Append to ``scores`` the actual and predicted value of each target of a saved regression."""
     regression = load_model(LinearModel, model)
     check_model_columns(column_types(stream), regression.features)
-    scores = OutputFolder(stream.sparkSession, output).table("scores")
-    return start_batches(regression.actual_vs_predicted(stream, key), output, scores.append, every)
+    return start_table(regression.actual_vs_predicted(stream, key), output, "scores", every)

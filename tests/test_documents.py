@@ -12,7 +12,7 @@ from tablelens.models.simple_pdf import SimplePdfExtractor
 from tablelens.models.standins import EchoLanguageModel, OverlapReader
 from tablelens.operators.embedding import Encoder, embed
 from tablelens.operators.generation import extract_answers, generate_answers, generate_text, truncate_tokens
-from tablelens.operators.retrieval import build_index, chunk_text, retrieve_chunks
+from tablelens.operators.retrieval import chunk_text, retrieve_from_documents
 from tablelens.plans.indexing import append_vectors, current_chunks, index_documents, upsert_documents
 from tablelens.plans.question_answering import answer_from_pdfs
 from tablelens.plans.resumable import complete_table
@@ -75,8 +75,8 @@ def test_retrieval_without_broadcasts_embeds_only_the_documents_asked_about(tabl
 
     texts = {1: " ".join(f"word{number % 23}" for number in range(300)), 2: "short", 3: "unasked", 4: None}
     asked = [(number, doc_id, f"word{number}") for number, doc_id in enumerate([1] * 20 + [2, 4, 9, None])]
-    index = build_index(table(DOCUMENTS, texts.items()), Encoder(load), size=50)
-    hits = retrieve_chunks(table("question_id long, doc_id long, question string", asked), index)
+    questions = table("question_id long, doc_id long, question string", asked)
+    hits = retrieve_from_documents(questions, table(DOCUMENTS, texts.items()), Encoder(load), size=50)
     expected = [
         (number, rank, *hit)
         for number, doc_id, question in asked
