@@ -1,5 +1,7 @@
 """Checks and measures of vectors stored as ``array<float>``."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,7 +12,8 @@ DIMENSION = 384
 
 def vector_defect(vector: Column, dimension: int = DIMENSION) -> Column:
     """Why a vector can't be searched: no_vector, wrong_dimension or bad_element. Null if it can."""
-    complete = F.size(F.array_compact(vector)) == dimension
+    # The search is true if it finds NaN, and otherwise null if it passes a null.
+    complete = F.array_contains(vector, F.lit(math.nan).cast("float")).eqNullSafe(False)
     bounded = is_finite(F.array_min(vector)) & is_finite(F.array_max(vector))
     return (
         F.when(vector.isNull(), "no_vector")

@@ -1,6 +1,6 @@
 """What one task of a nearest-neighbour search does: find the best items of a block for a block of queries."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +28,7 @@ class Search:
             ascending squared Euclidean ``distance``.
         decimals: Round scores to this many decimals before ranking.
         below: A query column; the query sees only items whose first key column is lower.
+        unlike: A query column; the query sees only items whose key differs from it.
     """
 
     k: int
@@ -38,6 +39,11 @@ class Search:
     cosine: bool = False
     decimals: int | None = None
     below: str | None = None
+    unlike: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.k < 1 or (self.below and self.unlike):
+            raise ValueError("a search needs a k of at least 1, and takes only one of below and unlike")
 
     @property
     def score(self) -> str:
@@ -65,19 +71,15 @@ class Block:
 
 def search_block(queries: Block, items: Block, search: Search) -> pa.Table:
     """Each query's best items: the columns of both, the score and the rank. Items must be in key order."""
-    limits, keys = None, None
-    if search.below:
-        limits, keys = queries.rows[search.below].to_numpy(), items.rows[search.item_key[0]].to_numpy()
-
     none = np.empty(0, dtype=np.int64)
     found = [(none, none, np.empty(0), none)]
-    for label in min(queries.members, items.members, key=len):
-        if label not in queries.members or label not in items.members:
-            continue
-        asking = np.array(queries.members[label])
-        offered = _without_surplus_copies(items.vectors, np.array(items.members[label]), search.k)
-        visible = np.searchsorted(keys[offered], limits[asking]) if search.below else None
-        for query, item, score, rank in _best(queries.vectors[asking], items.vectors[offered], visible, search):
+    for label in queries.members.keys() & items.members.keys():
+        offered = _without_surplus_copies(items.vectors, np.array(items.members[label]), search.k + 1)
+        candidates, all_asking = _Candidates(items.vectors[offered], search), np.array(queries.members[label])
+        for part in row_slices(len(all_asking), len(offered)):
+            asking = all_asking[part]
+            hidden = _hidden(queries.rows, asking, items.rows, offered, search)
+            query, item, score, rank = candidates.best(queries.vectors[asking], hidden)
             found.append((asking[query], offered[item], score, rank))
 
     query, item, score, rank = map(np.concatenate, zip(*found))
@@ -86,46 +88,63 @@ def search_block(queries: Block, items: Block, search: Search) -> pa.Table:
     return pa.table(columns | {search.score: score, RANK: rank.astype(np.int32)})
 
 
-def _without_surplus_copies(vectors: np.ndarray, positions: np.ndarray, k: int) -> np.ndarray:
-    """Copies of a vector tie, so only the first k can be hits. Dropping the rest keeps shortlists short."""
-    if len(positions) <= 64 * k:
+def _hidden(
+    queries: pa.Table, asking: np.ndarray, items: pa.Table, offered: np.ndarray, search: Search
+) -> np.ndarray | None:
+    """Which pairs the search rules out, if it rules out any."""
+    if not (search.below or search.unlike):
+        return None
+    keys = items[search.item_key[0]].take(offered).to_numpy()
+    values = queries[search.below or search.unlike].take(asking).to_numpy()[:, None]
+    return keys >= values if search.below else keys == values
+
+
+def _without_surplus_copies(vectors: np.ndarray, positions: np.ndarray, kept: int) -> np.ndarray:
+    """Copies of a vector tie, so only the first few can be hits. Dropping the rest keeps shortlists short."""
+    if len(positions) <= 64 * kept:
         return positions
     copies = pd.Series([vectors[position].tobytes() for position in positions])
-    return positions[copies.groupby(copies, sort=False).cumcount().to_numpy() < k]
+    return positions[copies.groupby(copies, sort=False).cumcount().to_numpy() < kept]
 
 
-def _best(
-    queries: np.ndarray, items: np.ndarray, visible: np.ndarray | None, search: Search
-) -> Iterator[tuple[np.ndarray, ...]]:
-    """Yield ``(query, item, score, rank)`` arrays.
+class _Candidates:
+    """The item vectors of one group.
 
-    A matrix product finds the candidates quickly, but its rounding depends on the shape of the block.
-    So everything within its error bound of the k-th best is scored again, pair by pair.
+    A matrix product finds a query's best ones quickly, but its rounding depends on the shape of the
+    block. So everything within its error bound of the k-th best is scored again, pair by pair.
     """
-    left, right = (_unit(side) if search.cosine else side for side in (queries, items))
-    left_norms, right_norms = squared_norms(left), squared_norms(right)
-    relative_error = 8 * (search.dimension + 1) * np.finfo(np.float64).eps
-    rounding = 0 if search.decimals is None else 2 * 10.0**-search.decimals
-    last = min(search.k, len(items)) - 1
 
-    for part in row_slices(len(queries), len(items)):
-        # Upper bounds of the squared distances, less the query's own length, which doesn't affect the order.
-        bounds = (-2 * left[part]) @ right.T
-        bounds += right_norms * (1 + relative_error)
-        if visible is not None:
-            bounds[np.arange(len(items)) >= visible[part, None]] = np.inf
-        cutoff = np.partition(bounds, last, axis=1)[:, last] + 2 * relative_error * left_norms[part] + rounding
-        bounds -= 2 * relative_error * right_norms
-        query, item = np.nonzero(bounds <= np.minimum(cutoff, np.finfo(np.float64).max)[:, None])
-        query += part.start
+    def __init__(self, vectors: np.ndarray, search: Search):
+        self.vectors, self.search = vectors, search
+        self.compared = _unit(vectors) if search.cosine else vectors
+        self.norms = squared_norms(self.compared)
 
+    def best(self, queries: np.ndarray, hidden: np.ndarray | None) -> tuple[np.ndarray, ...]:
+        """The arrays ``(query, item, score, rank)``, with one entry per hit."""
+        search = self.search
+        query, item = self._shortlist(_unit(queries) if search.cosine else queries, hidden)
         score = np.empty(len(query))
         for pairs in row_slices(len(query), search.dimension):
-            score[pairs] = _score(queries[query[pairs]], items[item[pairs]], search)
+            score[pairs] = _score(queries[query[pairs]], self.vectors[item[pairs]], search)
+
         order = np.lexsort((item, -score if search.cosine else score, query))
         rank = np.arange(1, len(query) + 1) - np.searchsorted(query, query)
         kept = order[rank <= search.k]
-        yield query[kept], item[kept], score[kept], rank[rank <= search.k]
+        return query[kept], item[kept], score[kept], rank[rank <= search.k]
+
+    def _shortlist(self, queries: np.ndarray, hidden: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        error = 8 * (self.search.dimension + 1) * np.finfo(np.float64).eps
+        rounding = 0 if self.search.decimals is None else 2 * 10.0**-self.search.decimals
+        last = min(self.search.k, len(self.vectors)) - 1
+
+        # Upper bounds of the squared distances, less the query's own length, which doesn't affect the order.
+        bounds = (-2 * queries) @ self.compared.T
+        bounds += self.norms * (1 + error)
+        if hidden is not None:
+            bounds[hidden] = np.inf
+        cutoff = np.partition(bounds, last, axis=1)[:, last] + 2 * error * squared_norms(queries) + rounding
+        bounds -= 2 * error * self.norms
+        return np.nonzero(bounds <= np.minimum(cutoff, np.finfo(np.float64).max)[:, None])
 
 
 def _score(queries: np.ndarray, items: np.ndarray, search: Search) -> np.ndarray:

@@ -2,11 +2,11 @@
 
 This is an inverted-file index (Jégou, Douze and Schmid, 2011). How many cells a query has to probe
 depends on the data, so that number is measured for the wanted recall instead of being fixed.
-Sorting costs one comparison per vector and cell; store the result to share it between searches.
+Sorting costs one comparison per vector and cell, so it pays once more queries than cells share it.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import ClassVar, Self
 
@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.functions.vectors import vector_defect
 from tablelens.operators.block_search import VECTOR, Search
 from tablelens.operators.filters import sample_rows
 from tablelens.operators.geometry import as_matrix, as_vectors, nearest_center, row_slices, settle_centers, squared_distances
@@ -44,15 +43,15 @@ class CellIndex:
         if search.cosine or search.within or search.below:
             raise ValueError("the cell index serves plain Euclidean searches; scale vectors to unit length for cosine")
 
-        def sample(side: DataFrame, key: tuple[str, ...], count: int) -> np.ndarray:
-            drawn = sample_rows(_searchable(side, search).select(*key, VECTOR), key, count)
+        def sample(side: DataFrame, key: Sequence[str], count: int) -> np.ndarray:
+            drawn = sample_rows(side.select(*key, VECTOR), key, count).where(F.size(VECTOR) == search.dimension)
             return as_matrix(drawn.toArrow()[VECTOR], search.dimension)[1]
 
         asked, known, size = run_together(
             items.sparkSession,
             [
-                lambda: sample(queries, tuple(search.query_key), QUERY_SAMPLE),
-                lambda: sample(items, tuple(search.item_key), ITEM_SAMPLE),
+                lambda: sample(queries, search.query_key, QUERY_SAMPLE),
+                lambda: sample(items, search.item_key, ITEM_SAMPLE),
                 items.count,
             ],
         )
@@ -62,45 +61,35 @@ class CellIndex:
         centers = settle_centers(known, np.unique(known[: min(MAX_CELLS, math.isqrt(size))], axis=0), SETTLING_STEPS)
         # Cells that can't fill a result are dissolved, so even one probe finds k hits.
         occupants = np.bincount(nearest_center(known, centers)[0], minlength=len(centers))
-        centers = centers[occupants >= min(search.k, occupants.max())]
+        centers = centers[occupants >= search.k] if occupants.max() >= search.k else centers[:1]
 
         neighbours = np.argsort(squared_distances(asked, known), axis=1, kind="stable")[:, : search.k]
         probe_no = np.argsort(np.argsort(squared_distances(asked, centers), axis=1), axis=1) + 1
         needed = np.take_along_axis(probe_no, nearest_center(known, centers)[0][neighbours], axis=1)
         return cls(centers.tolist(), int(np.quantile(needed, recall, method="higher")))
 
-    def sort_items(self, items: DataFrame, search: Search) -> DataFrame:
-        """The searchable items, each with its ``cell``."""
-        return self._with_cells(items, search, 1)
+    def sort_items(self, items: DataFrame) -> DataFrame:
+        """The searchable items, each with its ``cell``, laid out so that a stored copy can be read by cell."""
+        return self._with_cells(items, 1).hint("rebalance", "cell").sortWithinPartitions("cell")
 
     def nearest(self, queries: DataFrame, sorted_items: DataFrame, search: Search) -> DataFrame:
-        """Search the result of ``sort_items``. Distances are true ones; only candidates can be missed."""
-        probing = materialize(self._with_cells(queries, search, self.probes))
-        probed = probing.agg(F.collect_set("cell")).first()[0]
-        return nearest(probing, sorted_items.where(F.col("cell").isin(probed)), replace(search, within=("cell",))).drop("cell")
-
-    def _with_cells(self, side: DataFrame, search: Search, count: int) -> DataFrame:
+        """Search the stored result of ``sort_items``. Distances are true ones; only candidates can be missed."""
+        probing = materialize(self._with_cells(queries, self.probes))
+        [probed] = probing.agg(F.collect_set("cell")).first()
+        nearby = sorted_items.where(F.col("cell").isin(probed))
+        return nearest(probing, nearby, replace(search, within=["cell"])).drop("cell")
+
+    def _with_cells(self, side: DataFrame, count: int) -> DataFrame:
+        """One row for each of a searchable vector's ``count`` nearest cells."""
         ship_package(side.sparkSession)
-        centers = side.sparkSession.sparkContext.broadcast(np.array(self.centers))
-
-        @F.arrow_udf("array<int>")
-        def nearest_cells(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for vectors in batches:
-                positions, block = as_matrix(vectors, search.dimension)
-                cells = np.zeros((len(vectors), count), dtype=np.int32)
-                for part in row_slices(len(block), len(centers.value)):
-                    distances = squared_distances(block[part], centers.value)
-                    cells[positions[part]] = np.argpartition(distances, count - 1, axis=1)[:, :count]
-                yield as_vectors(cells)
-
-        return _searchable(side, search).withColumn("cell", F.explode_outer(nearest_cells(VECTOR)))
-
-
-def nearest_approx(queries: DataFrame, items: DataFrame, search: Search, recall: float = 0.97) -> DataFrame:
-    """Build a cell index and search it once."""
-    index = CellIndex.fit(queries, items, search, recall)
-    return index.nearest(queries, materialize(index.sort_items(items, search)), search)
+        shared = side.sparkSession.sparkContext.broadcast(np.array(self.centers))
 
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            centers = shared.value
+            for batch in batches:
+                positions, block = as_matrix(batch[VECTOR], centers.shape[1])
+                for part in row_slices(len(block), len(centers) * count):
+                    cells = np.argpartition(squared_distances(block[part], centers), count - 1, axis=1)[:, :count]
+                    yield batch.take(positions[part].repeat(count)).append_column("cell", pa.array(cells.ravel()))
 
-def _searchable(side: DataFrame, search: Search) -> DataFrame:
-    return side.where(vector_defect(F.col(VECTOR), search.dimension).isNull())
+        return side.mapInArrow(place, side.withColumn("cell", F.lit(0).cast("long")).schema)

@@ -81,7 +81,7 @@ def search_full_chunks(
     search = _search(encoder, k)
 
     def among(full_chunks: DataFrame, how: Search) -> DataFrame:
-        return nearest(queries, embed(full_chunks, "chunk", encoder), how).select(*_HIT_COLUMNS)
+        return nearest(queries, embed(full_chunks, "chunk", encoder), how, few_items=True).select(*_HIT_COLUMNS)
 
     own_chunks = chunks.withColumn("chunk", whole).where(F.length("chunk") == size)
     from_profile, from_history = run_together(

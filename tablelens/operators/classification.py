@@ -1,5 +1,6 @@
 """Logistic regression: fitted by MLlib, and applied as a plain column expression."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
@@ -15,6 +16,8 @@ from tablelens.operators.filters import select_columns
 from tablelens.sources.tables import small_table
 from tablelens.workspace import cached
 
+log = logging.getLogger(__name__)
+
 # A target with more distinct values is an id or a measurement, and gets no model.
 MAX_CLASSES = 20_000
 # Tight enough that the optimizer stops at the optimum itself, whatever the partitioning.
@@ -94,6 +97,7 @@ def _fit(rows: DataFrame, target: str, features: Sequence[str], multinomial: boo
     sizes = rows.groupBy(column(target).alias("label")).count().orderBy("label")
     sizes = dict(sizes.select(F.col("label").cast("string"), "count").take(MAX_CLASSES + 1))
     if not 2 <= len(sizes) <= MAX_CLASSES:
+        log.warning("no model of %r is fitted: it needs from 2 to %d classes", target, MAX_CLASSES)
         return LogisticModel(list(features), class_type, [], [], [], rows.count())
 
     classes, fit_rows = list(sizes), sum(sizes.values())

@@ -1,6 +1,7 @@
 """Choosing columns, choosing rows by one comparison, and previews."""
 
 import logging
+import math
 import operator
 import re
 from collections.abc import Sequence
@@ -119,6 +120,10 @@ def head_rows(table: DataFrame, order_by: Sequence[str] = (), count: int = 5) ->
 
 
 def sample_rows(table: DataFrame, key: Sequence[str], count: int, seed: int = 42) -> DataFrame:
-    """A uniform sample of exactly ``count`` rows that depends on their keys and the seed alone."""
+    """A uniform sample of ``count`` rows that depends on their unique keys and the seed alone."""
     keys = [column(name) for name in key]
-    return table.orderBy(F.xxhash64(F.lit(seed), *keys), *keys).limit(count)
+    ticket = F.xxhash64(F.lit(seed), *keys)
+    # Without this filter every task would send ``count`` rows to the final sort. The surplus of ten
+    # standard deviations makes the chance of too few less than 1e-20.
+    share = F.try_divide(F.lit(count + 10 * math.sqrt(count) + 50), table.agg(F.count("*")).scalar())
+    return table.where(ticket / 2.0**64 + 0.5 <= share).orderBy(ticket, *keys).limit(count)

@@ -28,8 +28,10 @@ def confusion_matrix(predictions: DataFrame, actual: str = "actual", predicted:
     classes = counts.select(F.explode(F.array("actual", "predicted")).alias("label")).agg(
         F.collect_set("label").alias("classes")
     )
-    empty_cells = classes.select(F.explode("classes").alias("actual"), "classes").select(
-        "actual", F.explode("classes").alias("predicted"), F.lit(0).cast("long")
+    empty_cells = (
+        classes.select(F.explode("classes").alias("actual"), "classes")
+        .repartition("actual")
+        .select("actual", F.explode("classes").alias("predicted"), F.lit(0).cast("long"))
     )
     return counts.union(empty_cells).groupBy("actual", "predicted").agg(F.sum("row_count").alias("row_count"))
 

@@ -5,10 +5,10 @@ Otherwise both sides are cut into blocks, and each task gets one block of each:
 any size thus turns into many bounded tasks, and only each task's best k per query are shuffled.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
@@ -23,17 +23,20 @@ BLOCK_ROWS = 8192
 _BLOCKS = ("_query_block", "_item_block")
 
 
-def nearest(queries: DataFrame, items: DataFrame, search: Search, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def nearest(
+    queries: DataFrame, items: DataFrame, search: Search, few_items: bool = False, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """One row per query and hit: all columns of both sides but the vectors, the score, and ``hit_rank``.
 
-    Apart from ``embedding`` and ``search.within``, the two sides must not share column names.
+    Apart from ``embedding`` and ``search.within``, the two sides must not share column names. The
+    queries are measured first, unless ``few_items`` says that the items are more likely to be small.
     """
     ship_package(queries.sparkSession)
     schema = _hit_schema(queries, items, search)
-    if _is_small(queries, search):
-        return top_hits(_broadcast_queries(queries, items, search, schema), search)
-    if _is_small(items, search):
-        return _broadcast_items(queries, items, search, schema)
+    ways = [(queries, _broadcast_queries), (items, _broadcast_items)]
+    for side, broadcast in reversed(ways) if few_items else ways:
+        if _is_small(side, search):
+            return broadcast(queries, items, search, schema)
     return top_hits(_search_tiles(queries, items, search, schema, block_rows), search)
 
 
@@ -72,7 +75,7 @@ def _broadcast_queries(queries: DataFrame, items: DataFrame, search: Search, sch
             offered = Block(pa.table(batch), search, search.within, search.item_key)
             yield from search_block(asking, offered, search).select(schema.names).to_batches()
 
-    return items.mapInArrow(search_partition, schema)
+    return top_hits(items.mapInArrow(search_partition, schema), search)
 
 
 def _broadcast_items(queries: DataFrame, items: DataFrame, search: Search, schema: StructType) -> DataFrame:
@@ -90,44 +93,52 @@ def _broadcast_items(queries: DataFrame, items: DataFrame, search: Search, schem
 def _search_tiles(
     queries: DataFrame, items: DataFrame, search: Search, schema: StructType, block_rows: int
 ) -> DataFrame:
-    # Without groups, all rows form one.
-    group = list(search.within) or ["_everything"]
-    sides = [side.withColumn("_everything", F.lit(True)).dropna(subset=group) for side in (queries, items)]
-    tilings = materialize(_tilings(*sides, group, block_rows))
-    split_groups = as_lookup(tilings.where(F.col(_BLOCKS[0]) * F.col(_BLOCKS[1]) > 1).select(*group, *_BLOCKS))
-    # Small tiles share a bundle, so that a Python call has about a block's worth of work.
-    bundles = (tilings.agg(F.sum("copies")).first()[0] or 0) // block_rows + 1
+    group = list(search.within)
     tile = [*group, *_BLOCKS]
+    queries, items = (side.dropna(subset=group) for side in (queries, items))
+    with_block_counts, copies = _tiling(queries, items, group, block_rows)
+    # Small tiles share a bundle, so that a Python call has about a block's worth of work.
+    bundle = F.pmod(F.xxhash64(*(F.col(name).cast("string") for name in tile)), F.lit(copies // block_rows + 1))
 
-    def bundled(side: DataFrame, key: Sequence[str], own: str, other: str) -> DataFrame:
+    def bundled(side: DataFrame, key: Sequence[str], own: str, other: str) -> GroupedData:
         """Put each row into one block of its own side, and copy it for every block of the other side."""
-        return (
-            side.join(split_groups, group, "left")
-            .fillna(1, list(_BLOCKS))
+        rows = (
+            with_block_counts(side)
             .withColumn(own, F.pmod(F.xxhash64(*key), F.col(own)))
             .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)))
-            .withColumn("_bundle", F.pmod(F.xxhash64(*(F.col(name).cast("string") for name in tile)), F.lit(bundles)))
+            .withColumn("_bundle", bundle)
         )
+        # Both sides may stem from one table; naming the columns anew lets Spark tell them apart.
+        return rows.select([column(name).alias(name) for name in rows.columns]).groupBy("_bundle")
 
     def search_bundle(asking: pa.Table, offered: pa.Table) -> pa.Table:
         hits = search_block(Block(asking, search, tile), Block(offered, search, tile, search.item_key), search)
         return hits.select(schema.names)
 
-    left = bundled(sides[0], search.query_key, *_BLOCKS)
-    right = bundled(sides[1], search.item_key, *reversed(_BLOCKS))
-    # Both sides may stem from one table; naming the columns anew lets Spark tell them apart.
-    left, right = (side.select([column(name).alias(name) for name in side.columns]) for side in (left, right))
-    return left.groupBy("_bundle").cogroup(right.groupBy("_bundle")).applyInArrow(search_bundle, schema)
+    query_bundles = bundled(queries, search.query_key, *_BLOCKS)
+    item_bundles = bundled(items, search.item_key, *reversed(_BLOCKS))
+    return query_bundles.cogroup(item_bundles).applyInArrow(search_bundle, schema)
 
 
-def _tilings(queries: DataFrame, items: DataFrame, group: Sequence[str], block_rows: int) -> DataFrame:
-    """Per group: the number of blocks on either side, and the row ``copies`` that all its tiles hold."""
+def _tiling(
+    queries: DataFrame, items: DataFrame, group: list[str], block_rows: int
+) -> tuple[Callable[[DataFrame], DataFrame], int]:
+    """A step that gives each row its group's number of blocks on either side, and the rows in all tiles."""
     is_query = F.col("_is_query")
     rows = queries.select(*group, F.lit(True).alias("_is_query")).union(items.select(*group, F.lit(False)))
     query_rows, item_rows = F.count_if(is_query), F.count_if(~is_query)
     query_blocks, item_blocks = (F.greatest(F.ceil(count / block_rows), F.lit(1)) for count in (query_rows, item_rows))
-    return rows.groupBy(*group).agg(
+    tilings = rows.groupBy(*group).agg(
         query_blocks.alias(_BLOCKS[0]),
         item_blocks.alias(_BLOCKS[1]),
         (query_rows * item_blocks + item_rows * query_blocks).alias("copies"),
     )
+    if not group:
+        only = tilings.first()
+        return lambda side: side.withColumns({name: F.lit(only[name]) for name in _BLOCKS}), only.copies
+
+    # Only groups that outgrow a block are looked up, so there is at most one for every block of rows.
+    tilings = materialize(tilings)
+    split = as_lookup(tilings.where(F.greatest(*_BLOCKS) > 1).select(*group, *_BLOCKS))
+    [copies] = tilings.agg(F.sum("copies")).first()
+    return lambda side: side.join(split, group, "left").fillna(1, list(_BLOCKS)), copies or 0

@@ -182,11 +182,9 @@ def numeric_statistics(table: DataFrame, counts: DataFrame) -> DataFrame:
     return for_every_column(summary, names, ["present"]).select("column_name", "present", *STATISTICS)
 
 
-def value_hashes(table: DataFrame, names: Sequence[str]) -> dict[str, Column]:
-    """A 64-bit hash of each named column's value, for distinct-count sketches. Missing gives null."""
-    return {
-        name: F.when(value.isNotNull(), F.xxhash64(value)) for name, (value, _) in _comparable(table, names).items()
-    }
+def value_hashes(table: DataFrame) -> list[Column]:
+    """A 64-bit hash of each column's value, for distinct-count sketches. Missing gives null."""
+    return [F.when(value.isNotNull(), F.xxhash64(value)) for value, _ in _comparable(table, table.columns).values()]
 
 
 def _comparable(table: DataFrame, names: Sequence[str]) -> dict[str, tuple[Column, DataType]]:

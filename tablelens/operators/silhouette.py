@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.functions.columns import column, column_types, number
+from tablelens.functions.vectors import squared_distance
+from tablelens.operators.block_search import Search
 from tablelens.operators.clustering import Clusters, fit_kmeans_for_each, sample_points, usable_points
 from tablelens.operators.features import check_model_columns, is_usable
 from tablelens.operators.geometry import (
@@ -25,7 +27,7 @@ from tablelens.operators.geometry import (
     sums_by_label,
 )
 from tablelens.operators.joins import as_lookup
-from tablelens.operators.neighbours import Search, nearest
+from tablelens.operators.neighbours import nearest
 from tablelens.workspace import materialize, ship_package
 
 LANDMARKS = 512
@@ -116,42 +118,37 @@ def _cell_silhouette(cluster: np.ndarray, sizes: np.ndarray, means: np.ndarray,
     return float(np.average(np.where(others > 0, (b - a) / np.maximum(a, b), 0), weights=sizes))
 
 
-def silhouette_by_group(table: DataFrame, columns: Sequence[str], group: str) -> DataFrame:
+def silhouette_by_group(table: DataFrame, columns: Sequence[str], group: str, key: str) -> DataFrame:
     """The exact silhouette on squared distances: ``size`` and ``silhouette`` per group, and ``overall``.
 
     A point's mean squared distance to a group is its squared distance to the group's mean plus the
     group's scatter. With the root of the scatter as one more coordinate, finding the nearest other
-    group is a nearest-neighbour search, which works for any number of groups.
+    group is a nearest-neighbour search: one scan for few groups, and still feasible for very many.
     """
     check_model_columns(column_types(table), columns, labels=[group])
-    axes = [f"x{axis}" for axis in range(len(columns))]
-    rows = table.where(is_usable(table, [group, *columns])).select(
-        column(group).alias("own"), *(number(name).alias(axis) for name, axis in zip(columns, axes))
-    )
-    groups = materialize(
-        rows.groupBy("own").agg(
-            F.count("*").alias("size"),
-            F.array(*map(F.avg, axes), F.sqrt(sum(map(F.var_pop, axes), F.lit(0.0)))).alias("center"),
-        )
-    )
-    points = rows.groupBy("own", *axes).agg(F.count("*").alias("copies"))
+    values = [number(name) for name in columns]
+    rows = table.where(is_usable(table, [group, *columns]))
+    center = F.array(*map(F.avg, values), F.sqrt(sum(map(F.var_pop, values), F.lit(0.0))))
+    groups = rows.groupBy(column(group).alias("own")).agg(F.count("*").alias("size"), center.alias("center"))
+    groups = materialize(groups)
+
+    point = F.array(*values, F.lit(0.0))
+    points = rows.select(column(key).alias("key"), column(group).alias("own"), point.alias("point"))
     closest = nearest(
-        points.withColumn("embedding", F.array(*axes, F.lit(0.0))),
+        points.withColumn("embedding", F.col("point")),
         groups.select(F.col("own").alias("other"), F.col("center").alias("embedding")),
-        Search(k=2, query_key=("own", *axes), item_key=("other",), dimension=len(axes) + 1),
+        Search(k=1, query_key=["key"], item_key=["other"], dimension=len(columns) + 1, unlike="own"),
+        few_items=True,
     )
 
-    gaps = [value - F.col("center")[place] for place, value in enumerate([*map(F.col, axes), F.lit(0.0)])]
-    a = F.try_divide(sum((gap * gap for gap in gaps), F.lit(0.0)) * F.col("size"), F.col("size") - 1)
-    b = F.col("b")
-    score = F.when(b.isNotNull(), F.zeroifnull(F.try_divide(b - a, F.greatest(a, b))))
-    totals = materialize(
-        closest.groupBy("own", *axes, "copies")
-        .agg(F.min(F.when(F.col("other") != F.col("own"), F.col("distance"))).alias("b"))
-        .join(as_lookup(groups), "own")
-        .groupBy("own", "size")
-        .agg(F.sum(score * F.col("copies")).alias("total"))
+    a = F.try_divide(squared_distance(F.col("point"), F.col("center")) * F.col("size"), F.col("size") - 1)
+    b = F.col("distance")
+    score = F.zeroifnull(F.try_divide(b - a, F.greatest(a, b)))
+    totals = materialize(closest.join(as_lookup(groups), "own").groupBy("own").agg(F.sum(score).alias("total")))
+    scored = groups.join(totals, "own", "left")
+    return scored.select(
+        F.col("own").alias(group),
+        "size",
+        (F.col("total") / F.col("size")).alias("silhouette"),
+        scored.agg(F.sum("total") / F.sum("size")).scalar().alias("overall"),
     )
-    overall = totals.agg(F.sum("total") / F.sum("size")).scalar()
-    silhouette = F.col("total") / F.col("size")
-    return totals.select(F.col("own").alias(group), "size", silhouette.alias("silhouette"), overall.alias("overall"))

@@ -15,15 +15,16 @@ MERGE_PARTS = 64
 
 def approx_cardinality(table: DataFrame) -> DataFrame:
     """Each column's exact count of values, an estimate of the distinct ones, and whether it is categorical."""
+    sketches = [
+        F.struct(F.count(value).alias("present"), F.theta_sketch_agg(value, DISTINCT_SKETCH_BITS).alias("sketch"))
+        for value in value_hashes(table)
+    ]
+    parts = table.groupBy(F.spark_partition_id() % MERGE_PARTS).agg(F.array(sketches).alias("sketches"))
+    merged = F.theta_union_agg("value.sketch", DISTINCT_SKETCH_BITS)
     estimates = (
-        unpivot(table, value_hashes(table, table.columns), part=F.spark_partition_id() % MERGE_PARTS)
-        .groupBy("column_name", "part")
-        .agg(F.count("value").alias("present"), F.theta_sketch_agg("value", DISTINCT_SKETCH_BITS).alias("sketch"))
+        unpivot(parts, {name: F.col("sketches")[place] for place, name in enumerate(table.columns)})
         .groupBy("column_name")
-        .agg(
-            F.sum("present").alias("present"),
-            F.theta_sketch_estimate(F.theta_union_agg("sketch", DISTINCT_SKETCH_BITS)).alias("distinct_estimate"),
-        )
+        .agg(F.sum("value.present").alias("present"), F.theta_sketch_estimate(merged).alias("distinct_estimate"))
     )
     categorical = F.col("column_name").isin(string_columns(table)) | (F.col("distinct_estimate") < CATEGORY_LIMIT)
     return for_every_column(estimates, table.columns, ["present", "distinct_estimate"]).withColumn(

@@ -65,16 +65,16 @@ def as_rule_tables(suggestions: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _column_formats(values: DataFrame) -> DataFrame:
-    """At most one row per column: the ``label`` that most cells fit, their ``share``, and the cells ``changed``."""
+    """Per column, the ``label`` that most cells fit, if any: their ``share``, and how many would be ``changed``."""
     value, rows = F.col("value"), F.col("rows")
     trials = []
     for label, kind in FORMATS.items():
-        trials += [F.lit(label), kind.fits(value), ~value.eqNullSafe(kind.standardize(value))]
+        trials += [F.lit(label), F.when(kind.fits(value), value != kind.standardize(value))]
     shares = (
-        values.select("column_name", "rows", F.stack(F.lit(len(FORMATS)), *trials).alias("label", "fits", "changes"))
+        values.select("column_name", "rows", F.stack(F.lit(len(FORMATS)), *trials).alias("label", "changes"))
         .groupBy("column_name", "label")
         .agg(
-            (F.sum(F.when(F.col("fits"), rows)) / F.sum(rows)).alias("share"),
+            (F.sum(F.when(F.isnotnull("changes"), rows)) / F.sum(rows)).alias("share"),
             F.sum(F.when(F.col("changes"), rows)).alias("changed"),
         )
     )

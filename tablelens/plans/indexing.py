@@ -1,12 +1,17 @@
 """Building and maintaining stored, searchable tables of vectors."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.functions.vectors import DIMENSION, vector_defect
+from tablelens.operators.block_search import Search
+from tablelens.operators.cell_index import CellIndex
 from tablelens.operators.embedding import WORD_COUNTS, Encoder, embed
 from tablelens.operators.retrieval import build_index, chunk_text
 from tablelens.plans.merging import newer_versions
+from tablelens.sources.saved_models import save_model
 from tablelens.sources.stored import OutputFolder, StoredTable
 from tablelens.workspace import run_together
 
@@ -50,6 +55,24 @@ def append_vectors(vectors: DataFrame, output: str, batch: str, dimension: int =
     return tables
 
 
+def store_cell_index(items: DataFrame, typical_queries: DataFrame, search: Search, output: str) -> OutputFolder:
+    """Prepare vectors for approximate searches. Tables: the ``index``, and the ``vectors`` sorted by cell."""
+    tables, index = OutputFolder(items.sparkSession, output), CellIndex.fit(typical_queries, items, search)
+    # Both get one name, so a search that overlaps a rebuild can't pair new cells with old centers.
+    build = uuid.uuid4().hex
+    tables.table("vectors").replace(index.sort_items(items), build)
+    save_model(index, tables.table("index"), build)
+    return tables
+
+
+def search_cell_index(tables: OutputFolder, queries: DataFrame, search: Search) -> DataFrame:
+    """Nearly all of each query's nearest stored vectors, reading only the cells that the queries probe."""
+    newest, vectors = tables.table("index").batches()[-1], tables.table("vectors")
+    index = CellIndex(*tables.table("index").read_batch(newest).first())
+    [matching] = (batch for batch in vectors.batches() if batch.name == newest.name)
+    return index.nearest(queries, vectors.read_batch(matching), search)
+
+
 def require_dimension(index: StoredTable, dimension: int) -> None:
     """Refuse to mix vectors of different lengths in one table, or to search it with another length."""
     stored = current_chunks(index).select(F.size("embedding")).first() if index.exists() else None

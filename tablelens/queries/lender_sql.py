@@ -19,7 +19,7 @@ IS_TEST_ROW = "('0x' || md5('42:' || row_id)[1:8])::BIGINT % 100 < 20"
 
 # The statistics of the column v.
 STATISTICS = """
-    avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min_value, quantile_cont(v, 0.25) AS q25,
+    favg(v) AS mean, stddev_samp(v) AS std, min(v) AS min_value, quantile_cont(v, 0.25) AS q25,
     quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75, max(v) AS max_value
 """
 

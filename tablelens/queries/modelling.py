@@ -134,7 +134,7 @@ def silhouette_select_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silhouette_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well savings and debt separate the risk grades."""
-    return silhouette.silhouette_by_group(_applicants(spark, data_dir), BALANCES, "risk_grade")
+    return silhouette.silhouette_by_group(_applicants(spark, data_dir), BALANCES, "risk_grade", ROW_KEY)
 
 
 def model_job(spark: SparkSession, data_dir: str) -> DataFrame:

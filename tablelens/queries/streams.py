@@ -10,6 +10,7 @@ from tablelens.plans.loading import LEDGER_SCHEMA
 from tablelens.plans.modelling import train_regression
 from tablelens.queries import lender
 from tablelens.queries.lender import CONTACT_FORMATS, CREDIT_FEATURES, CREDIT_TERMS, ROW_KEY
+from tablelens.sources.files import Folder
 from tablelens.sources.stored import OutputFolder
 from tablelens.sources.tables import read_table, small_table
 from tablelens.streaming import documents, tables
@@ -22,7 +23,8 @@ BATCHES = 3
 def stream_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the exports as they arrive; gives each file's accepted and rejected records."""
     uploads, output = read_table(spark, data_dir, "csv_files").select("file_id", "path"), _output(spark)
-    folder, files_per_batch = lender.csv_folder(spark, data_dir), batch_size(uploads.count(), BATCHES)
+    folder = lender.csv_folder(spark, data_dir)
+    files_per_batch = batch_size(Folder(spark, folder, "csv").files().count(), BATCHES)
     tables.load_arriving_csv(spark, folder, lender.export_schema(), output.path, files_per_batch).awaitTermination()
     output.table("ledger").create_if_absent(LEDGER_SCHEMA)
     ledger = lender.file_id(output.read("ledger"))

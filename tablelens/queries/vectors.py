@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from tablelens.functions.vectors import squared_length
 from tablelens.operators.block_search import Search
-from tablelens.operators.cell_index import nearest_approx
 from tablelens.operators.neighbours import nearest
-from tablelens.plans.indexing import append_vectors
+from tablelens.plans.indexing import append_vectors, search_cell_index, store_cell_index
 from tablelens.sources.tables import read_table
 from tablelens.workspace import scratch_folder
 
@@ -38,7 +37,9 @@ def knn_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knn_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all of the five nearest passages, from the nearby cells of an index only."""
-    return nearest_approx(*_sides(spark, data_dir), FIVE_NEAREST).select(*_HIT, "distance")
+    queries, passages = _sides(spark, data_dir)
+    index = store_cell_index(passages, queries, FIVE_NEAREST, scratch_folder(spark, "cells"))
+    return search_cell_index(index, queries, FIVE_NEAREST).select(*_HIT, "distance")
 
 
 def vector_table_append(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from urllib.parse import quote, unquote
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.sources.filesystem import FileSystem
@@ -123,16 +123,18 @@ def unpack_files(files: DataFrame, folder: str) -> None:
     hadoop.make_folder(folder)
     uri = hadoop.qualified(folder)
 
-    def write(rows: Iterator[Row]) -> None:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = _arrow_file_system(uri)
-        for name, content in rows:
-            if {"", ".", ".."} & set(name.split("/")):
-                raise ValueError(f"not a path below the folder: {name!r}")
-            file_system.create_dir(posixpath.dirname(f"{root}/{name}"))
-            with file_system.open_output_stream(f"{root}/{name}", compression=None) as stream:
-                stream.write(content or b"")
-
-    files.select("source_file", F.col("content").cast("binary")).foreachPartition(write)
+        for batch in batches:
+            for name, content in zip(*batch.to_pydict().values()):
+                if {"", ".", ".."} & set(name.split("/")):
+                    raise ValueError(f"not a path below the folder: {name!r}")
+                file_system.create_dir(posixpath.dirname(f"{root}/{name}"))
+                with file_system.open_output_stream(f"{root}/{name}", compression=None) as stream:
+                    stream.write(content or b"")
+            yield batch.select(["source_file"])
+
+    files.select("source_file", F.col("content").cast("binary")).mapInArrow(write, "source_file string").count()
 
 
 def read_lines(ranges: DataFrame) -> DataFrame:

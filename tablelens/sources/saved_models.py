@@ -6,9 +6,9 @@ from tablelens.sources.stored import StoredTable
 from tablelens.sources.tables import small_table
 
 
-def save_model(model, table: StoredTable) -> None:
+def save_model(model, table: StoredTable, batch: str | None = None) -> None:
     """Store a dataclass whose ``SCHEMA`` describes its fields."""
-    table.replace(small_table(table.spark, [astuple(model)], model.SCHEMA))
+    table.replace(small_table(table.spark, [astuple(model)], model.SCHEMA), batch)
 
 
 def load_model[Model](kind: type[Model], table: StoredTable) -> Model:

@@ -88,7 +88,8 @@ def test_proposed_rules_agree_with_the_analysts_own(spark, data_dir):
     proposed = {(row["column_name"], row["variant"]): row["target"] for row in found if row["kind"] == "variant"}
     in_use = {(name, value) for row in read_records(data_dir, "contacts") for name, value in row.items()}
     rewritten = {variant for variant in in_use & set(known) if known[variant] != variant[1]}
-    agreed = [known.get((key[0], proposed[key]), proposed[key]) == known[key] for key in rewritten & set(proposed)]
+    # A proposal agrees if its target is the analysts' own, or a spelling that they send there too.
+    agreed = [known[key] in (proposed[key], known.get((key[0], proposed[key]))) for key in rewritten & set(proposed)]
     assert np.mean(agreed) >= 0.8
     assert sum(agreed) >= 0.5 * len(rewritten)
 

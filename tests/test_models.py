@@ -130,10 +130,10 @@ def test_squared_silhouette_matches_all_pairs(table, request, mode):
     if mode:
         request.getfixturevalue(mode)
     points, labels = np.vstack([CLOUD[:200], CLOUD[:50]]), np.array([5, *(key % 5 for key in range(1, 250))])
-    data = table("x double, y double, grade long", [(*point, label) for point, label in zip(points.tolist(), labels.tolist())])
+    data = table("id long, x double, y double, grade long", zip(range(250), *points.T.tolist(), labels.tolist()))
     [scores] = brute_force.silhouettes(points, [labels], squared=True)
     expected = [(label, int((labels == label).sum()), scores[labels == label].mean(), scores.mean()) for label in range(6)]
-    assert_same_rows(silhouette_by_group(data, ["x", "y"], "grade"), expected)
+    assert_same_rows(silhouette_by_group(data, ["x", "y"], "grade", "id"), expected)
 
 
 @pytest.mark.parametrize(

@@ -73,7 +73,7 @@ def test_the_cell_index_reaches_its_recall_from_a_few_cells(table):
 
     index = CellIndex.fit(asking.where("query < 200"), offered, search)
     held_out = asking.where("query >= 200")
-    found = set(rows_of(index.nearest(held_out, index.sort_items(offered, search), search), "query", "item"))
+    found = set(rows_of(index.nearest(held_out, index.sort_items(offered), search), "query", "item"))
     exact = set(rows_of(nearest(held_out, offered, search), "query", "item"))
     assert index.probes <= len(index.centers) / 10
     assert len(found) == len(exact) and len(found & exact) >= 0.93 * len(exact)
