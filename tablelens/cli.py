@@ -141,7 +141,9 @@ def cluster(table: DataFrame, key: str, columns: list, output: str, k: int = 2)
 
 
 @_command
-def model(table: DataFrame, key: str, task: str, targets: list, output: str, features: list = ()) -> modelling.ModelReport:
+def model(
+    table: DataFrame, key: str, task: str, targets: list, output: str, features: list = ()
+) -> modelling.ModelReport:
     """Classify, regress or cluster, as a model request with this task would."""
     return model_requests.run_model(table, task, targets, features, output, key)
 

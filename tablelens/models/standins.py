@@ -51,7 +51,8 @@ class EchoLanguageModel:
         drawn: list[int] = []
         while logits and len(drawn) < request.max_new_tokens and (not drawn or dice.random() > self.STOP_CHANCE):
             best = sorted(logits, key=logits.get, reverse=True)[: sampling.top_k]
-            mass = list(accumulate(math.exp((logits[token] - logits[best[0]]) / sampling.temperature) for token in best))
+            odds = (math.exp((logits[token] - logits[best[0]]) / sampling.temperature) for token in best)
+            mass = list(accumulate(odds))
             nucleus = sum(share < sampling.top_p * mass[-1] for share in mass) + 1
             token = dice.choices(best[:nucleus], cum_weights=mass[:nucleus])[0]
             if token not in drawn:

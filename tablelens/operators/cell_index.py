@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tablelens.operators.block_search import VECTOR, Search
 from tablelens.operators.filters import sample_rows
-from tablelens.operators.geometry import as_matrix, as_vectors, nearest_center, row_slices, settle_centers, squared_distances
+from tablelens.operators.geometry import as_matrix, nearest_center, row_slices, settle_centers, squared_distances
 from tablelens.operators.neighbours import nearest
 from tablelens.workspace import materialize, run_together, ship_package
 

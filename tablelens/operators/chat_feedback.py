@@ -6,6 +6,7 @@ exchanges. Spark searches everything said before the wave; a task only adds what
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -85,16 +86,13 @@ class _Talker:
                 return
             context = self._context(exchange, first["chunk_no"], chunks, vectors)
             prompt = NARRATION_PROMPT % (context, exchange["answer"])
-            [(reply, error)] = call_isolated(self.model(), self._narrate, [(prompt,)], 1)
-            yield exchange | {"history_chars": first["history_chars"] + added, "prompt": prompt, "reply": reply, "error": error}
+            [(reply, error)] = call_isolated(self.model(), partial(replies, NARRATION_INSTRUCTIONS), [(prompt,)], 1)
+            history_chars = first["history_chars"] + added
+            yield exchange | {"history_chars": history_chars, "prompt": prompt, "reply": reply, "error": error}
             said = exchange["answer"] + (reply or "")
             added += len(said)
             self._remember(said, chunks, vectors)
 
-    @staticmethod
-    def _narrate(model: ChatModel, prompts: list[str]) -> list[tuple[str]]:
-        return replies(model, NARRATION_INSTRUCTIONS, prompts)
-
     def _remember(self, text: str, chunks: list[str], vectors: list[np.ndarray]) -> None:
         """Continue the last chunk with ``text``, and embed the chunks that this changes or adds."""
         if text:

@@ -50,8 +50,9 @@ def profile_retrieval(
     """For each ``(conv_id, turn, question)``, the ``k`` nearest chunks of the profile and its logged history."""
     candidates, tails = search_full_chunks(questions, messages(turns, *REMEMBERED_ROLES), profile, encoder, k, size)
     distance = F.round(squared_distance(F.col("embedding"), F.col("tail_embedding")), DISTANCE_DECIMALS)
-    tail_hits = embed(tails.where(F.col("chunk") != ""), "chunk", encoder, "tail_embedding").withColumn("distance", distance)
-    hits = top_hits(candidates.union(tail_hits.select(*_HIT_COLUMNS)), _search(encoder, k))
+    tails = embed(tails.where(F.col("chunk") != ""), "chunk", encoder, "tail_embedding")
+    tail_hits = tails.withColumn("distance", distance).select(*_HIT_COLUMNS)
+    hits = top_hits(candidates.union(tail_hits), _search(encoder, k))
     return hits.select(*TURN_KEY, "hit_rank", "chunk_no", "distance", "chunk")
 
 

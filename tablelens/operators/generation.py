@@ -4,6 +4,7 @@ Where a model fails on a row, that row's results are null and ``error`` says why
 """
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -113,14 +114,14 @@ def generate_text(
             "_seed": F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1 << 32)),
         }
     )
-    return _continue(requests, model, tokenizer, sampling).select(
-        key, F.col("token_count").alias("prompt_tokens"), "new_tokens", F.concat(prompt, "continuation").alias("text"), "error"
-    )
+    completed = _continue(requests, model, tokenizer, sampling)
+    text = F.concat(prompt, "continuation").alias("text")
+    return completed.select(key, F.col("token_count").alias("prompt_tokens"), "new_tokens", text, "error")
 
 
 def chat(rows: DataFrame, instructions: str, model: Loader[ChatModel]) -> DataFrame:
     """Add the chat model's ``reply`` to each ``prompt``."""
-    return call_model(rows, model, lambda loaded, prompts: replies(loaded, instructions, prompts), ["prompt"], "reply string")
+    return call_model(rows, model, partial(replies, instructions), ["prompt"], "reply string")
 
 
 def narrate_answers(rows: DataFrame, model: Loader[ChatModel]) -> DataFrame:
@@ -129,7 +130,7 @@ def narrate_answers(rows: DataFrame, model: Loader[ChatModel]) -> DataFrame:
     return chat(prompts, NARRATION_INSTRUCTIONS, model)
 
 
-def replies(model: ChatModel, instructions: str, prompts: Sequence[str]) -> list[tuple[str]]:
+def replies(instructions: str, model: ChatModel, prompts: Sequence[str]) -> list[tuple[str]]:
     """Call a chat model, and treat a reply without text as a failure."""
     texts = model(instructions, prompts)
     if not all(isinstance(text, str) and text for text in texts):
@@ -137,7 +138,9 @@ def replies(model: ChatModel, instructions: str, prompts: Sequence[str]) -> list
     return [(text,) for text in texts]
 
 
-def _continue(requests: DataFrame, model: Loader[LanguageModel], tokenizer: Loader, sampling: Sampling | None) -> DataFrame:
+def _continue(
+    requests: DataFrame, model: Loader[LanguageModel], tokenizer: Loader, sampling: Sampling | None
+) -> DataFrame:
     load_vocabulary = once_per_worker(tokenizer)
 
     def generate(loaded: LanguageModel, prompts: list[list[int]], budgets: list[int], seeds: list[int]) -> list[tuple]:

@@ -47,7 +47,9 @@ def call_model[Model](
     return rows.mapInArrow(call_partition, StructType([*rows.drop(*consumed).schema, *added]))
 
 
-def call_isolated(model: object, call: Callable[..., Sequence[tuple]], rows: Sequence[tuple], width: int) -> list[tuple]:
+def call_isolated(
+    model: object, call: Callable[..., Sequence[tuple]], rows: Sequence[tuple], width: int
+) -> list[tuple]:
     """Each row's ``width`` results and its error. A batch that fails is tried again row by row."""
     try:
         results = call(model, *map(list, zip(*rows)))

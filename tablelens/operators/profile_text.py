@@ -68,7 +68,9 @@ def _categories(table: DataFrame, counts: DataFrame, listed: int) -> tuple[dict[
         .agg(joined_in_order(printed_value(), "place", ITEM_SEPARATOR))
         .collect()
     )
-    values = {name: smallest.get(name, "") + (f" (+{rest} more)" if rest > 0 else "") for name, rest in unlisted.items()}
+    values = {
+        name: smallest.get(name, "") + (f" (+{rest} more)" if rest > 0 else "") for name, rest in unlisted.items()
+    }
     return values, {fact.column_name: fact.printed for fact in facts}
 
 

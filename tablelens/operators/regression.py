@@ -56,7 +56,8 @@ class LinearModel:
         for target in self.targets:
             actual = F.nanvl(number(target), F.lit(None)) if target in table.columns else F.lit(None)
             pairs += [F.lit(target), actual.cast("double"), self.value(target)]
-        return table.select(column(key), F.stack(F.lit(len(self.targets)), *pairs).alias("target", "actual", "predicted"))
+        per_target = F.stack(F.lit(len(self.targets)), *pairs)
+        return table.select(column(key), per_target.alias("target", "actual", "predicted"))
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """One row per ``target`` and ``term``: each feature, in its own units, and "intercept"."""

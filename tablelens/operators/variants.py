@@ -62,8 +62,8 @@ def _flatten_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             final_value, changes = outcomes.get((block, name, target), (target, 0))
             outcomes[block, name, variant] = final_value, changes + (variant != target)
     if outcomes:
-        columns = zip(*(key + outcome for key, outcome in outcomes.items()))
-        yield pa.record_batch(list(map(pa.array, columns)), ["block", "column_name", "variant", "final_value", "changes"])
+        columns = [pa.array(values) for values in zip(*(key + outcome for key, outcome in outcomes.items()))]
+        yield pa.record_batch(columns, ["block", "column_name", "variant", "final_value", "changes"])
 
 
 def _compose_neighbours(mappings: DataFrame) -> DataFrame:

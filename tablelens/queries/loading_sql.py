@@ -11,7 +11,8 @@ _FIELD = r'(?:"(?:[^"]|"")*"|[^,\r\n]*)'
 _CELLS = rf"""
 WITH split AS (
     SELECT file_id, path,
-        list_filter(regexp_extract_all(ltrim(content, chr(65279)), '{_FIELD}(?:,{_FIELD})*'), lambda r: r <> '') AS found
+        list_filter(regexp_extract_all(ltrim(content, chr(65279)), '{_FIELD}(?:,{_FIELD})*'), lambda r: r <> '')
+            AS found
     FROM csv_files
 ), records AS (
     SELECT file_id, path, generate_subscripts(found, 1) - 1 AS record_no,
@@ -24,7 +25,8 @@ WITH split AS (
     SELECT records.file_id, records.path, records.record_no::BIGINT AS record_no,
         len(records.fields) > len(header.fields) AS overlong, column_no::INT AS column_no,
         header.fields[column_no + 1] AS column_name,
-        CASE WHEN records.record_no > 0 AND records.fields[column_no + 1] NOT IN ('', 'NA', 'N/A', 'NaN', 'NULL', 'null')
+        CASE WHEN records.record_no > 0
+            AND records.fields[column_no + 1] NOT IN ('', 'NA', 'N/A', 'NaN', 'NULL', 'null')
             THEN records.fields[column_no + 1] END AS text
     FROM records JOIN (
         SELECT file_id, fields, unnest(range(len(fields))) AS column_no FROM records WHERE record_no = 0
@@ -48,7 +50,9 @@ CASE WHEN count(text) = 0 THEN 'double'
 
 _FITS = " ".join(f"WHEN '{name}' THEN is_{kind}" for name, kind in _EXPORT_TYPES.items())
 _VALUES = ", ".join(
-    f"try_cast(any_value(text) FILTER (column_name = '{name}') AS {kind}) AS {name}" for name, kind in _EXPORT_TYPES.items()
+    f"try_cast(any_value(text) FILTER (column_name = '{name}') AS {kind}) AS {name}" for name, kind in _EXPORT_TYPES.items(
+        
+    )
 )
 VALIDATED_RECORDS = f"""
 SELECT file_id, path, record_no, {_VALUES},

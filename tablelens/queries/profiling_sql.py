@@ -30,7 +30,10 @@ SELECT * EXCLUDE (place) FROM ({_VALUE_COUNTS}) SEMI JOIN ({CATEGORICAL_COLUMNS}
 """
 
 DESCRIBE_NUMERIC = union(
-    f"SELECT '{name}' AS column_name, count(v) AS present, {STATISTICS} FROM (SELECT {finite(name)} AS v FROM applicants)"
+    f"""
+    SELECT '{name}' AS column_name, count(v) AS present, {STATISTICS}
+    FROM (SELECT {finite(name)} AS v FROM applicants)
+    """
     for name in _NUMBERS
 )
 
@@ -52,7 +55,10 @@ DESCRIBE_BY_BRANCH = union(
 )
 
 _MONTHLY = union(
-    f"SELECT coalesce(submitted_on[1:7], 'unknown') AS month, '{name}' AS column_name, {finite(name)} AS v FROM applicants"
+    f"""
+    SELECT coalesce(submitted_on[1:7], 'unknown') AS month, '{name}' AS column_name, {finite(name)} AS v
+    FROM applicants
+    """
     for name in _NUMBERS
 )
 PROFILE_REFRESH = f"""

@@ -60,9 +60,8 @@ JOIN ({VECTOR_INDEX_JOB}) USING (doc_id)
 
 _ASKED = "FROM questions WHERE question IS NOT NULL"
 _REPORT_HITS = ranked(f"FROM ({_ASKED}) JOIN ({CHUNK_TEXT}) USING (doc_id)", "question_id", "chunk_no")
-_LIBRARY_HITS = ranked(
-    f"FROM (SELECT question_id, question {_ASKED} AND doc_id IS NULL), ({CHUNK_TEXT})", "question_id", "doc_id, chunk_no"
-)
+_OPEN_QUESTIONS = f"SELECT question_id, question {_ASKED} AND doc_id IS NULL"
+_LIBRARY_HITS = ranked(f"FROM ({_OPEN_QUESTIONS}), ({CHUNK_TEXT})", "question_id", "doc_id, chunk_no")
 
 RETRIEVE_CHUNKS = f"SELECT question_id, hit_rank, doc_id, chunk_no, distance, chunk FROM ({_REPORT_HITS})"
 LIBRARY_SEARCH = f"SELECT question_id, hit_rank, doc_id, chunk_no, distance, chunk FROM ({_LIBRARY_HITS})"

@@ -38,7 +38,8 @@ WITH cells AS MATERIALIZED ({_CELLS})
 SELECT request_id, x.row_id, x.applicant_id, filter_column, filter_op,
     CASE WHEN x.kind <> 'boolean' THEN x.number END AS x_number, x.text AS x_text, y.number AS y
 FROM (
-    SELECT *, CASE WHEN regexp_full_match(filter_value, '{DECIMAL}') THEN try_cast(filter_value AS DOUBLE) END AS literal
+    SELECT *,
+        CASE WHEN regexp_full_match(filter_value, '{DECIMAL}') THEN try_cast(filter_value AS DOUBLE) END AS literal
     FROM ({VALID_TRENDS})
 )
 JOIN cells x ON x.name = x_column

@@ -32,6 +32,7 @@ VECTOR_TABLE_APPEND = f"""
 SELECT vec_id, collection_id,
     CASE WHEN embedding IS NULL THEN 'no_vector' WHEN len(embedding) <> 384 THEN 'wrong_dimension'
         WHEN {_IS_SOUND} THEN 'stored' ELSE 'bad_element' END AS status,
-    CASE WHEN status = 'stored' THEN list_sum(list_transform(embedding::DOUBLE[], lambda x: x * x)) END AS squared_length
+    CASE WHEN status = 'stored' THEN list_sum(list_transform(embedding::DOUBLE[], lambda x: x * x)) END
+        AS squared_length
 FROM passage_vectors
 """

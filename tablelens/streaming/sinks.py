@@ -27,7 +27,9 @@ def start_batches(
     )
 
 
-def start_table(stream: DataFrame, output: str, name: str, every: str | None, key: Sequence[str] = ()) -> StreamingQuery:
+def start_table(
+    stream: DataFrame, output: str, name: str, every: str | None, key: Sequence[str] = ()
+) -> StreamingQuery:
     """Append a stream to the table ``name``. With a ``key``, the stream's updates replace the stored rows."""
     table = OutputFolder(stream.sparkSession, output).table(name, key)
 

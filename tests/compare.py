@@ -45,7 +45,9 @@ def run_sql(data_dir, sql, **replacements):
 
 def assert_same_rows(actual, expected, rel=1e-9):
     """Equal apart from order, with floats within ``rel``. Null and NaN differ."""
-    actual, expected = (sorted(rows if isinstance(rows, list) else rows_of(rows), key=_order) for rows in (actual, expected))
+    actual, expected = (
+        sorted(rows if isinstance(rows, list) else rows_of(rows), key=_order) for rows in (actual, expected)
+    )
     assert len(actual) == len(expected)
     for found, wanted in zip(actual, expected):
         if found != wanted:

@@ -68,12 +68,17 @@ _APPLICANTS = _cycled(
 
 ODD_TABLES = {
     "applicants": {"row_id": list(range(194, -4, -3))}
-    | {name: values + [None if value != value else value for value in values[:6]] for name, values in _APPLICANTS.items()},
+    | {
+        name: values + [None if value != value else value for value in values[:6]]
+        for name, values in _APPLICANTS.items()
+    },
     "contacts": _cycled(
         70,
         applicant_id=[1, 1, 2, 3, 4, 5, 6],
         phone=["555.0100 EXTN. 7", None, "", "５５５-0100, 12", "1,2,3", "next day", "+1 (555) 010-0199"],
-        email=["ann AT example.org", "cy\N{NO-BREAK SPACE}at\texample", "ed@", "a@b@c", None, "a at at b", "Di@Example.org"],
+        email=[
+            "ann AT example.org", "cy\N{NO-BREAK SPACE}at\texample", "ed@", "a@b@c", None, "a at at b", "Di@Example.org"
+        ],
         birth_date=["3-4-69", "13/04/2021", " 20210304 ", "2021-02-30", "MAY 4, 2021", None, "2021-3-4T1:2:3Z"],
         company=["a", "b", None, "c", "A"],
         country=["x", "y"],
@@ -87,7 +92,8 @@ ODD_TABLES = {
         path=[f"../in box/_{number}.csv" for number in range(8)],
         arrived_at=_TIMES,
         content=[
-            '\N{ZERO WIDTH NO-BREAK SPACE}"note",income,extra\r\n"a,""b""\r\nc",5,x\r\n\r\n back\\slash ,5.00\r\n"NA",1e3',
+            '\N{ZERO WIDTH NO-BREAK SPACE}"note",income,extra\r\n'
+            '"a,""b""\r\nc",5,x\r\n\r\n back\\slash ,5.00\r\n"NA",1e3',
             "income,applicant_id,has_email\n1.,+7,TRUE\n.5,9223372036854775808,no\n1e999,1.0,\n 1,2,false\n1,2,true,\n",
             "applicant_id,only_here\n",
             None,
@@ -151,7 +157,16 @@ ODD_TABLES = {
         doc_id=range(1, 9),
         path=["p", "q", "r", "r", "P", "p", "s", "q"],
         uploaded_at=_TIMES,
-        text=["red fox. " * 700, "", "😀" * 1001, "%s {} <|endoftext|> Fox", None, " ", "x" * 1000, "older than the empty one"],
+        text=[
+            "red fox. " * 700,
+            "",
+            "😀" * 1001,
+            "%s {} <|endoftext|> Fox",
+            None,
+            " ",
+            "x" * 1000,
+            "older than the empty one",
+        ],
     ),
     "questions": _cycled(
         24,
@@ -188,7 +203,9 @@ ODD_TABLES = {
         ],
     ),
     "query_vectors": _cycled(
-        7, query_id=range(7), collection_id=[1, 2, None, 9], embedding=[vector(2.0), vector(), vector(0.5, 0.5), None, vector(NAN)]
+        7, query_id=range(7), collection_id=[1, 2, None, 9], embedding=[
+            vector(2.0), vector(), vector(0.5, 0.5), None, vector(NAN)
+        ]
     ),
 }
 
@@ -197,5 +214,7 @@ def write_tables(folder, like, tables):
     """Write ``{table: {column: values}}`` with the schemas of the tables in the folder ``like``."""
     for name, columns in tables.items():
         schema = pq.read_schema(f"{like}/{name}.parquet")
-        pq.write_table(pa.Table.from_pydict(columns, schema) if columns else schema.empty_table(), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.Table.from_pydict(columns, schema) if columns else schema.empty_table(), folder / f"{name}.parquet"
+        )
     return str(folder)

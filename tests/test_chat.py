@@ -34,13 +34,17 @@ def made_up_log(lengths, words):
 
 
 def history(log, conversation, turn):
-    return "".join(text or "" for other, earlier, role, text in log if other == conversation and earlier < turn and role != "user")
+    return "".join(
+        text or "" for other, earlier, role, text in log if other == conversation and earlier < turn and role != "user"
+    )
 
 
 def test_histories_and_memories_carry_across_blocks(table):
     log = made_up_log([90, 1, 7], words=5)
     turns = table(TURNS, log[::-1] + log[::4])
-    expected = [(conversation, turn, history(log, conversation, turn)) for conversation, turn, role, _ in log if role == "user"]
+    expected = [
+        (conversation, turn, history(log, conversation, turn)) for conversation, turn, role, _ in log if role == "user"
+    ]
     assert_same_rows(running_context(turns, block_turns=4), expected)
     memories = dict(rows_of(conversation_memory(turns, block_turns=4), "conv_id", "memory"))
     assert memories == {conversation: history(log, conversation, 999) for conversation, *_ in log}
@@ -82,13 +86,19 @@ def test_replies_feed_back_across_waves_failures_and_a_restart(table, output, st
     said = {row[:2]: row[3] for row in log}
     with stop_at("replies", skip=1):
         replay_conversations(lambda: profile, table(TURNS, log), output, moody_model(), wave_exchanges=5)
-    tables = replay_conversations(lambda: "not profiled again", table(TURNS, log), output, moody_model(), wave_exchanges=5)
+    tables = replay_conversations(
+        lambda: "not profiled again", table(TURNS, log), output, moody_model(), wave_exchanges=5
+    )
 
     found, histories = sorted(rows_of(tables.read("replies"))), defaultdict(str)
-    answered = [key for key, text in said.items() if key[1] % 3 == 0 and None not in (text, said.get((key[0], key[1] + 1)))]
+    answered = [
+        key for key, text in said.items() if key[1] % 3 == 0 and None not in (text, said.get((key[0], key[1] + 1)))
+    ]
     assert [row[:2] for row in found] == answered
     for conversation, turn, answer, history_chars, prompt, reply, error in found:
-        assert prompt == brute_force.narration_prompt(said[conversation, turn], profile + histories[conversation], answer)
+        assert prompt == brute_force.narration_prompt(
+            said[conversation, turn], profile + histories[conversation], answer
+        )
         assert history_chars == len(histories[conversation]) and (reply is None) == (error is not None)
         histories[conversation] += answer + (reply or "")
     assert {row[-1] for row in found} == {None, "TimeoutError: no reply"}
@@ -104,7 +114,9 @@ def test_late_exchanges_see_the_stored_ones_between_them(table, output):
 
 def test_a_question_is_reported_until_its_answer_arrives(table, output):
     log = [(1, 0, "user", "mean?"), (1, 1, "agent", "5"), (1, 3, "user", "debt?"), (1, 4, "agent", "7")]
-    tables = explain_answers(lambda: "profile ", table(TURNS, log[:3]), output, lambda: lambda _, prompts: ["first"] * len(prompts))
+    tables = explain_answers(
+        lambda: "profile ", table(TURNS, log[:3]), output, lambda: lambda _, prompts: ["first"] * len(prompts)
+    )
     assert rows_of(tables.read("unanswered")) == [(1, 3, "debt?")]
 
     explain_answers(lambda: "other ", table(TURNS, log), output, lambda: lambda _, prompts: prompts)
@@ -115,7 +127,9 @@ def test_a_question_is_reported_until_its_answer_arrives(table, output):
 
 @pytest.fixture
 def people(table):
-    return table("job string, income double, debt double", [("cook", float(number), 2.0 * number) for number in range(12)])
+    return table(
+        "job string, income double, debt double", [("cook", float(number), 2.0 * number) for number in range(12)]
+    )
 
 
 def test_the_stand_in_router_fills_in_every_kind_of_request(table, people):
@@ -130,7 +144,9 @@ def test_the_stand_in_router_fills_in_every_kind_of_request(table, people):
             **{"targets": ["job"], "features": ["income"]},
         },
         "Find clusters of debt": {"analysis": "Machine Learning tasks", "task": "Cluster Model", "targets": ["debt"]},
-        "And for a COOK?": {"analysis": "GPT Analysis", "filter_column": "job", "filter_op": "=", "filter_value": "cook"},
+        "And for a COOK?": {
+            "analysis": "GPT Analysis", "filter_column": "job", "filter_op": "=", "filter_value": "cook"
+        },
     }
     routed = records_of(route_questions(table("question string", zip(expected)), people, KeywordRouter))
     assert {row.pop("question"): {name: value for name, value in row.items() if value} for row in routed} == expected
@@ -141,9 +157,13 @@ def test_unusable_replies_are_flagged_and_repeats_keep_their_rows(table, people,
         'Sure! ```json\n{"analysis": "Data Cleaning"}\n```': None,
         "no JSON here": "the reply names no known analysis",
         json.dumps({"analysis": "Trend Analysis", "x_column": "Job", "y_column": "debt"}): "unknown columns: Job",
-        json.dumps({"analysis": "Trend Analysis", "x_column": "debt", "y_column": "job"}): "a trend needs an X and a numeric Y",
+        json.dumps(
+            {"analysis": "Trend Analysis", "x_column": "debt", "y_column": "job"}
+        ): "a trend needs an X and a numeric Y",
         json.dumps({"analysis": "Machine Learning tasks", "task": "Magic"}): "the reply names no known task",
         "": "ValueError: the chat model gave no text",
     }
-    routed = route_questions(table("question string", zip([*errors, *errors])), people, lambda: lambda _, prompts: prompts)
+    routed = route_questions(
+        table("question string", zip([*errors, *errors])), people, lambda: lambda _, prompts: prompts
+    )
     assert_same_rows(routed.select("question", "error"), [*errors.items()] * 2)

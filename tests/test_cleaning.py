@@ -24,7 +24,9 @@ def test_fill_uses_each_types_own_zero(table):
 
 
 def test_the_kept_row_is_unchanged_and_nan_equals_null(table):
-    rows = table("id long, x double, y double", [(4, None, 0.0), (2, NAN, -0.0), (3, 0.0, 0.0), (9, None, None), (8, None, NAN)])
+    rows = table(
+        "id long, x double, y double", [(4, None, 0.0), (2, NAN, -0.0), (3, 0.0, 0.0), (9, None, None), (8, None, NAN)]
+    )
     assert repr(sorted(rows_of(drop_duplicates(rows, "id")))) == "[(2, nan, -0.0), (3, 0.0, 0.0), (8, None, nan)]"
     assert drop_duplicates(rows.drop("id")).count() == 3
     assert rows_of(clean_table(clean_table(rows, "id"), "id")) == [(2, 0.0, 0.0)]
@@ -50,9 +52,13 @@ def test_one_matching_cell_decides_for_the_whole_column(table, cells, label, exp
 @pytest.mark.parametrize("block_rules", [10_000, 70])
 def test_resolved_rules_equal_applying_them_one_by_one(table, block_rules):
     dice = random.Random(1)
-    tangle = [(dice.choice("xy"), str(dice.randrange(12)), dice.choice([None, *map(str, range(12))])) for _ in range(200)]
+    tangle = [
+        (dice.choice("xy"), str(dice.randrange(12)), dice.choice([None, *map(str, range(12))])) for _ in range(200)
+    ]
     chain = [("x", f"step {number + 1}", f"step {number}") for number in range(100)]
-    rules = [(3 * place, *rule) for place, rule in enumerate(tangle)] + [(6 * place + 1, *rule) for place, rule in enumerate(chain)]
+    rules = [(3 * place, *rule) for place, rule in enumerate(tangle)] + [
+        (6 * place + 1, *rule) for place, rule in enumerate(chain)
+    ]
 
     expected = []
     for name, start in {(name, variant) for _, name, _, variant in rules if variant}:
@@ -89,23 +95,31 @@ def test_a_stopped_or_repeated_job_leaves_one_complete_result(spark, table, outp
 
     clean_by_rules(table(schema, [(2, "555-0101", None)]), formats, rules, output)
     assert rows_of(tables.read("cleaned")) == [(2, "+5550101", None)]
-    skipped = [("firm", "format_not_found"), ("id", "not_a_string_column"), ("fax", "unknown_column"), ("firm", "null_variant")]
+    skipped = [
+        ("firm", "format_not_found"), ("id", "not_a_string_column"), ("fax", "unknown_column"), ("firm", "null_variant")
+    ]
     assert_same_rows(tables.read("skipped_rules").select("column_name", "reason"), skipped)
 
 
 def test_merging_is_independent_of_order_and_repeats(table, tmp_path):
-    batches = [[(1, 5, "b 1"), (2, None, "7")], [(1, 5, "a 2"), (1, 4, "z 3"), (2, 1, None)], [(1, None, "4"), (3, None, None)]]
+    batches = [
+        [(1, 5, "b 1"), (2, None, "7")], [(1, 5, "a 2"), (1, 4, "z 3"), (2, 1, None)], [(1, None, "4"), (3, None, None)]
+    ]
     for order in ([0, 1, 2], [2, 1, 0, 1]):
         for place in order:
             changes = table("id long, saved long, phone string", batches[place])
-            merged = merge_latest(changes, f"{tmp_path}/{len(order)}", ["id"], ["saved", "phone"], {"phone": "phone number format"})
+            merged = merge_latest(
+                changes, f"{tmp_path}/{len(order)}", ["id"], ["saved", "phone"], {"phone": "phone number format"}
+            )
         assert_same_rows(merged.read().drop("version"), [(1, 5, "+1"), (2, 1, None), (3, None, None)])
 
 
 def test_proposals_merge_slips_but_keep_different_things_apart(table, output):
     slips = dict.fromkeys(["CAFÉ NORTH", "Cafe North, Ltd.", "Café Norrth", "Café Nroth"], "Café North")
     slips |= dict.fromkeys(["Republic of Freedonia", "FRE"], "Freedonia")
-    distinct = {"Café North": 30, "Freedonia": 30, "Iran": 9, "Iraq": 7, "Unit 101": 20, "Unit 102": 1, "1.5": 9, "1,5": 1}
+    distinct = {
+        "Café North": 30, "Freedonia": 30, "Iran": 9, "Iraq": 7, "Unit 101": 20, "Unit 102": 1, "1.5": 9, "1,5": 1
+    }
     counts = dict.fromkeys(slips, 1) | distinct | {"A+": 9, "A-": 1, "": 1, None: 1}
     rows = [(name, "555-0100", "2024-01-31", "123456789") for name, count in counts.items() for _ in range(count)]
     data = table("name string, phone string, standard_day string, code string", rows)

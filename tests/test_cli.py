@@ -10,10 +10,15 @@ from tablelens.sources.tables import open_table
 from tests.samples import ODD_TABLES, pdf, write_tables
 
 PEOPLE = "--table {data}/applicants.parquet --key row_id"
-RULES = "--format-rules {data}/format_rules.parquet --variant-rules {data}/variant_rules.parquet"
+FORMATS = "--format-rules {data}/format_rules.parquet"
+RULES = FORMATS + " --variant-rules {data}/variant_rules.parquet"
 REQUESTS = "--requests {data}/analysis_requests.parquet"
 QUESTIONS = "--questions {data}/questions.parquet"
-READER, WRITER, CHAT = (f"--model tablelens.models.standins:{name}" for name in ("OverlapReader", "EchoLanguageModel", "TemplateChatModel"))
+ENCODER = "--encoder tablelens.operators.embedding:WORD_COUNTS"
+ROUTER = "--model tablelens.models.keyword_router:KeywordRouter"
+READER, WRITER, CHAT = (
+    f"--model tablelens.models.standins:{name}" for name in ("OverlapReader", "EchoLanguageModel", "TemplateChatModel")
+)
 
 # Chains of command lines, each with a table that it must fill.
 CHAINS = [
@@ -28,7 +33,7 @@ CHAINS = [
         f"score {PEOPLE} --model {{out}}/classify/model": "",
     },
     {
-        "index --documents {data}/reports.parquet --batch first --encoder tablelens.operators.embedding:WORD_COUNTS": "",
+        f"index --documents {{data}}/reports.parquet --batch first {ENCODER}": "",
         f"ask-library --index {{out}}/index {QUESTIONS} {WRITER} --generate": "answers",
     },
     {"profile-csv --folder {data}": "profile"},
@@ -36,13 +41,13 @@ CHAINS = [
     {"refresh-profile --table {data}/applicants.parquet --batch 2024-01": ""},
     {f"trend {PEOPLE} --x branch --y income --column days_birth --op '<' --value -3000": "points"},
     {f"trend-requests {PEOPLE} {REQUESTS}": "points"},
-    {"merge --changes {data}/contacts.parquet --key applicant_id --precedence updated_at --format-rules {data}/format_rules.parquet": ""},
+    {f"merge --changes {{data}}/contacts.parquet --key applicant_id --precedence updated_at {FORMATS}": ""},
     {f"regress {PEOPLE} --targets debt,savings --features children": "predictions"},
     {f"cluster {PEOPLE} --columns debt,savings --k 3": "labels"},
     {f"model {PEOPLE} --task 'Cluster Model' --targets debt": "centers"},
     {f"run-models {PEOPLE} {REQUESTS}": "results"},
     {f"run-sessions {PEOPLE} {REQUESTS} {RULES}": "status"},
-    {f"route --table {{data}}/applicants.parquet {QUESTIONS} --model tablelens.models.keyword_router:KeywordRouter": ""},
+    {f"route --table {{data}}/applicants.parquet {QUESTIONS} {ROUTER}": ""},
     {"reindex --uploads {data}/reports.parquet": ""},
     {"append-vectors --vectors {data}/passage_vectors.parquet --batch first": "quarantine"},
     {f"ask-pdfs --folder {{data}} --questions {{data}}/by_path {READER}": "answers"},
@@ -57,7 +62,9 @@ def data(table, data_dir, tmp_path_factory):
     # The phone number and the document are made up.
     (folder / "a.csv").write_text("n,phone\n1,555-0100\n")
     (folder / "a.pdf").write_bytes(pdf(b"(Foxes are red.) Tj"))
-    table("question_id long, doc_id string, question string", [(1, "a.pdf", "Foxes?")]).write.parquet(f"{folder}/by_path")
+    table(
+        "question_id long, doc_id string, question string", [(1, "a.pdf", "Foxes?")]
+    ).write.parquet(f"{folder}/by_path")
     return write_tables(folder, data_dir, ODD_TABLES)
 
 

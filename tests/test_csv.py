@@ -56,12 +56,18 @@ def test_very_long_fields_and_records_dont_exhaust_the_stack(table):
 
 def test_values_must_fit_their_type_strictly(table):
     fit = ["+7,1.,TRUE", "-0,.5e-1,fAlSe", "NA,NaN,null", '"",N/A', "9223372036854775807"]
-    unfit = {"9223372036854775808": "n", "1.0,x": "n", " 1": "n", "1,1e999": "x", "1,1d": "x", "1,inf": "x", "1,1,yes": "b"}
+    unfit = {
+        "9223372036854775808": "n", "1.0,x": "n", " 1": "n", "1,1e999": "x", "1,1d": "x", "1,inf": "x", "1,1,yes": "b"
+    }
     files = table("content string", [("\n".join(["n,x,b", *fit, *unfit, "1,1,true,"]),)])
     validated = validate_records(whole_files(files), StructType.fromDDL("b boolean, x double, n long, absent string"))
-    assert rows_of(accepted(validated), "n", "x", "b") == [(7, 1.0, True), (0, 0.05, False), *[(None,) * 3] * 2, (2**63 - 1, None, None)]
+    assert rows_of(accepted(validated), "n", "x", "b") == [
+        (7, 1.0, True), (0, 0.05, False), *[(None,) * 3] * 2, (2**63 - 1, None, None)
+    ]
     expected = [(number, "bad_value", name) for number, name in enumerate(unfit.values(), len(fit) + 1)]
-    assert rows_of(rejected(validated), "record_no", "reason", "column_name") == [*expected, (13, "too_many_fields", None)]
+    assert rows_of(
+        rejected(validated), "record_no", "reason", "column_name"
+    ) == [*expected, (13, "too_many_fields", None)]
 
 
 def test_a_single_file_is_read_with_inferred_types(spark, tmp_path):
@@ -81,9 +87,30 @@ def test_the_profile_keeps_header_names_that_spark_would_confuse(spark, tmp_path
 
 
 def test_exported_text_reads_back_unchanged_in_spark_and_elsewhere(spark, table, output):
-    texts = [None, "", " ", " a ", "+1", "#x", "NA", "null", 'say "hi"', '"', '""', "a,b", "\\", '\\"', "a\nb", "a\r\nb", "\r", "\té😀\t"]
+    texts = [
+        None,
+        "",
+        " ",
+        " a ",
+        "+1",
+        "#x",
+        "NA",
+        "null",
+        'say "hi"',
+        '"',
+        '""',
+        "a,b",
+        "\\",
+        '\\"',
+        "a\nb",
+        "a\r\nb",
+        "\r",
+        "\té😀\t",
+    ]
     rows = [(text, number / 7, text) for number, text in enumerate(texts)] + [(None, None, None)]
-    stored = StoredTable(spark, output, file_format=CSV_FILES).replace(table("a string, x double, b string", rows).coalesce(1))
+    stored = StoredTable(spark, output, file_format=CSV_FILES).replace(
+        table("a string, x double, b string", rows).coalesce(1)
+    )
     assert rows_of(stored) == rows
     [[content]] = spark.read.text(stored.inputFiles(), wholetext=True).collect()
     assert [row["b"] for row in csv.DictReader(io.StringIO(content, newline=""))] == [text or "" for *_, text in rows]

@@ -127,7 +127,10 @@ def test_a_reader_that_fails_on_one_row_costs_only_that_row(table):
         spans = {"fine": Span(1, 3, 0.5), "too long": Span(0, 9, 0.5), "too sure": Span(0, 1, 2.0)}
         return lambda questions, chunks: [spans[question] for question in questions]
 
-    hits = table("question string, chunk string", [(name, "😀abc") for name in ("fine", "unknown", "too long", "too sure", "fine")])
+    hits = table(
+        "question string, chunk string",
+        [(name, "😀abc") for name in ("fine", "unknown", "too long", "too sure", "fine")],
+    )
     found = rows_of(extract_answers(hits.coalesce(1), load), "answer", "span_start", "span_end", "score", "error")
     assert found[0] == found[4] == ("ab", 1, 3, 0.5, None)
     assert found[1] == (None, None, None, None, "KeyError: 'unknown'")
@@ -158,7 +161,9 @@ def test_the_language_model_gets_a_prompt_that_leaves_room_for_its_answer(table)
 
 
 def test_sampling_depends_on_the_seed_and_the_key_alone(table):
-    prompts = table("id long, prompt string", [(key, "one two three four five") for key in range(20)] + [(99, "long " * 300)])
+    prompts = table(
+        "id long, prompt string", [(key, "one two three four five") for key in range(20)] + [(99, "long " * 300)]
+    )
 
     def texts(rows, **options):
         return dict(rows_of(generate_text(rows, "prompt", "id", EchoLanguageModel, **options), "id", "text"))
@@ -185,7 +190,9 @@ def test_a_rerun_indexes_new_pdfs_and_answers_only_open_questions(table, tmp_pat
     folder.mkdir()
     (folder / "a.pdf").write_bytes(pdf(b"(Cats purr. Foxes are red.) Tj"))
     (folder / "empty.pdf").write_bytes(b"")
-    questions = table("question_id long, doc_id string, question string", [(1, "a.pdf", "Red foxes?"), (2, "b.pdf", "What?")])
+    questions = table(
+        "question_id long, doc_id string, question string", [(1, "a.pdf", "Red foxes?"), (2, "b.pdf", "What?")]
+    )
     ask = partial(answer_from_pdfs, str(folder), questions, output)
 
     with stop_at("vectors"):

@@ -70,10 +70,14 @@ def test_every_day_of_a_leap_year_survives_every_unambiguous_spelling(spark, tab
     spellings = ("%Y/%m/%d", "%m/%d/%Y", "%m-%d-%y", "%B %d, %Y", "%d %b %Y", "%Y%m%d")
     expected = {day.strftime(spelling): day.isoformat() for day in days for spelling in spellings}
     # Samoa skipped 30 December 2011, and the strict policy raises on what the legacy parser would take.
-    with settings(spark, **{"spark.sql.session.timeZone": "Pacific/Apia", "spark.sql.legacy.timeParserPolicy": "EXCEPTION"}):
+    with settings(
+        spark, **{"spark.sql.session.timeZone": "Pacific/Apia", "spark.sql.legacy.timeParserPolicy": "EXCEPTION"}
+    ):
         assert rewritten(table, expected, standardize_date) == expected
 
 
 def test_callers_can_name_their_own_spellings(table):
-    found = rewritten(table, ["4.3.2021", "2021-03-04"], lambda text: standardize_date(text, [r"{day}\.{month}\.{year}"]))
+    found = rewritten(
+        table, ["4.3.2021", "2021-03-04"], lambda text: standardize_date(text, [r"{day}\.{month}\.{year}"])
+    )
     assert found == {"4.3.2021": "2021-03-04", "2021-03-04": None}

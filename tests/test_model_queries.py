@@ -115,7 +115,9 @@ def test_clustering_labels_every_usable_row_with_its_nearest_center(spark, data_
     rows = usable(applicants, BALANCES)
     centers = np.array(sorted(rows_of(modelling.kmeans_cluster(spark, data_dir))))[:, 1:3]
     labels = brute_force.assert_settled(matrix(rows, BALANCES), centers, 2).tolist()
-    expected = [(row["row_id"], row["savings"], row["debt"], label, *centers[label]) for row, label in zip(rows, labels)]
+    expected = [
+        (row["row_id"], row["savings"], row["debt"], label, *centers[label]) for row, label in zip(rows, labels)
+    ]
     assert_same_rows(modelling.clustering_job(spark, data_dir), expected)
 
 
@@ -162,7 +164,9 @@ def expected_model_result(records, request):
 
 
 def test_model_requests(spark, data_dir, applicants):
-    requests = [row for row in read_records(data_dir, "analysis_requests") if row["analysis"] == "Machine Learning tasks"]
+    requests = [
+        row for row in read_records(data_dir, "analysis_requests") if row["analysis"] == "Machine Learning tasks"
+    ]
     expected = [(request["request_id"], *expected_model_result(applicants, request)) for request in requests]
     assert_same_rows(modelling.model_requests_job(spark, data_dir), expected)
 

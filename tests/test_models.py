@@ -49,12 +49,21 @@ def test_weights_are_penalized_and_the_intercept_is_not(table):
 def test_constant_and_very_unequal_features_still_reach_the_optimum(table):
     dice = np.random.default_rng(0)
     records = [
-        {"big": 1e6 * z, "small": dice.normal(z) / 100, "same": 5.0, "y": "abc"[int(np.clip(z + dice.normal(1.5), 0, 2))]}
+        {
+            "big": 1e6 * z,
+            "small": dice.normal(z) / 100,
+            "same": 5.0,
+            "y": "abc"[int(np.clip(z + dice.normal(1.5), 0, 2))],
+        }
         for z in dice.normal(size=300).tolist()
     ]
-    data, features = table("big double, small double, same double, y string", map(dict.values, records)), ["big", "small", "same"]
+    data, features = table(
+        "big double, small double, same double, y string", map(dict.values, records)
+    ), ["big", "small", "same"]
     found = [row.probability for row in fit_logistic(data, "y", features).predict(data).collect()]
-    assert found == pytest.approx(brute_force.Logistic(records, "y", features).probabilities(records).max(axis=1), abs=1e-5)
+    assert found == pytest.approx(
+        brute_force.Logistic(records, "y", features).probabilities(records).max(axis=1), abs=1e-5
+    )
 
 
 def test_a_saved_classifier_predicts_as_the_job_did(spark, examples, output):
@@ -64,7 +73,9 @@ def test_a_saved_classifier_predicts_as_the_job_did(spark, examples, output):
     assert tables.read("confusion_matrix").agg(F.sum("row_count"), F.count("*")).first() == (report.scored_rows, 4)
 
     scored = load_model(LogisticModel, tables.table("model")).predict(examples)
-    assert set(rows_of(tables.read("predictions"))) <= set(rows_of(scored, "row_id", "high", "predicted", "probability"))
+    assert set(rows_of(tables.read("predictions"))) <= set(
+        rows_of(scored, "row_id", "high", "predicted", "probability")
+    )
     assert [row.row_id for row in scored.where("predicted IS NULL").collect()] == [100, 101]
 
 
@@ -132,7 +143,9 @@ def test_squared_silhouette_matches_all_pairs(table, request, mode):
     points, labels = np.vstack([CLOUD[:200], CLOUD[:50]]), np.array([5, *(key % 5 for key in range(1, 250))])
     data = table("id long, x double, y double, grade long", zip(range(250), *points.T.tolist(), labels.tolist()))
     [scores] = brute_force.silhouettes(points, [labels], squared=True)
-    expected = [(label, int((labels == label).sum()), scores[labels == label].mean(), scores.mean()) for label in range(6)]
+    expected = [
+        (label, int((labels == label).sum()), scores[labels == label].mean(), scores.mean()) for label in range(6)
+    ]
     assert_same_rows(silhouette_by_group(data, ["x", "y"], "grade", "id"), expected)
 
 
@@ -182,4 +195,6 @@ def test_a_restarted_session_finds_its_table_as_it_was(spark, table, output, sto
     tables = replay_sessions(data, requests.union(table(REQUEST_SCHEMA, [(4, 2, *cooks)])), *rules, output, "row_id")
     found = sorted(rows_of(tables.read("status"), "request_id", "input_rows", "output_rows"))
     assert found == [(1, 3, 1), (2, 3, 2), (3, 2, 2), (4, 3, 1)]
-    assert len(tables.table("session-1/cleaned").batches()) == len(tables.table("session-1/trends-1/points").batches()) == 1
+    assert len(tables.table("session-1/cleaned").batches()) == len(
+        tables.table("session-1/trends-1/points").batches()
+    ) == 1

@@ -35,13 +35,16 @@ def all_pairs(queries, items, search):
         return complete and (any(vector) or not search.cosine)
 
     def score(a, b):
-        exact = np.dot(a, b) / np.linalg.norm(a) / np.linalg.norm(b) if search.cosine else np.square(np.subtract(a, b)).sum()
+        lengths = np.linalg.norm(a) * np.linalg.norm(b)
+        exact = np.dot(a, b) / lengths if search.cosine else np.square(np.subtract(a, b)).sum()
         return exact if search.decimals is None else np.floor(exact * 10**search.decimals + 0.5) / 10**search.decimals
 
     hits = []
     for query, shelf, asked in (row for row in queries if sound(row[2])):
         visible = [row for row in items if sound(row[2]) and (not search.below or row[0] < 3 * query)]
-        scored = [(item, score(asked, vector)) for item, home, vector in visible if not search.within or shelf == home != None]
+        if search.within:
+            visible = [row for row in visible if shelf is not None and row[1] == shelf]
+        scored = [(item, score(asked, vector)) for item, _, vector in visible]
         scored.sort(key=lambda hit: (-hit[1] if search.cosine else hit[1], hit[0]))
         hits += [(query, rank, *hit) for rank, hit in enumerate(scored[: search.k], 1)]
     return hits
@@ -53,7 +56,9 @@ def all_pairs(queries, items, search):
     [(20, 500, 1 << 20, "WindowGroupLimit"), (200, 10, 5000, "MapInArrow"), (60, 200, -1, "FlatMapCoGroupsInArrow")],
     ids=["few queries", "few items", "tiles"],
 )
-def test_every_strategy_finds_what_comparing_all_pairs_finds(spark, table, name, query_count, item_count, broadcast_bytes, operator):
+def test_every_strategy_finds_what_comparing_all_pairs_finds(
+    spark, table, name, query_count, item_count, broadcast_bytes, operator
+):
     search, queries, items = SEARCHES[name], made_up_rows(query_count, 0), made_up_rows(item_count, 1)
     asking = table("query long, shelf long, embedding array<float>", queries).selectExpr("*", "3 * query AS limit")
     offered = table("item long, shelf long, embedding array<float>", items).select("item", *search.within, "embedding")
@@ -66,7 +71,9 @@ def test_every_strategy_finds_what_comparing_all_pairs_finds(spark, table, name,
 def test_the_cell_index_reaches_its_recall_from_a_few_cells(table):
     dice = np.random.default_rng(4)
     topics = dice.normal(size=(60, 24))
-    items, queries = (topics[dice.integers(60, size=count)] + dice.normal(0, 0.4, (count, 24)) for count in (20_000, 600))
+    items, queries = (
+        topics[dice.integers(60, size=count)] + dice.normal(0, 0.4, (count, 24)) for count in (20_000, 600)
+    )
     offered = table("item long, embedding array<float>", enumerate(items.tolist()))
     asking = table("query long, embedding array<float>", enumerate(queries.tolist()))
     search = replace(PLAIN, dimension=24)

@@ -53,7 +53,13 @@ def test_top_k_is_cut_before_the_shuffle(spark, data_dir, query):
 
 @pytest.mark.parametrize(
     "query",
-    [vectors.knn_l2, retrieval.library_search, modelling.confusion_matrix, profiling.describe_by_branch, chat.running_context],
+    [
+        vectors.knn_l2,
+        retrieval.library_search,
+        modelling.confusion_matrix,
+        profiling.describe_by_branch,
+        chat.running_context,
+    ],
 )
 def test_large_inputs_need_neither_a_broadcast_nor_a_cross_join(spark, data_dir, no_broadcast, query):
     assert not [step for step in operators(plan_of(query(spark, data_dir))) if re.search("Broadcast|Cartesian", step)]

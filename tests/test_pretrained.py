@@ -25,10 +25,12 @@ def message(*fields):
     def varint(number):
         return bytes([number]) if number < 128 else bytes([number % 128 + 128]) + varint(number // 128)
 
-    return b"".join(
-        varint(8 * field) + varint(value) if isinstance(value, int) else varint(8 * field + 2) + varint(len(value)) + value
-        for field, value in fields
-    )
+    def encoded(field, value):
+        if isinstance(value, int):
+            return varint(8 * field) + varint(value)
+        return varint(8 * field + 2) + varint(len(value)) + value
+
+    return b"".join(encoded(*field) for field in fields)
 
 
 @pytest.fixture
@@ -41,7 +43,9 @@ def sentence_model(tmp_path):
 
     weights = message((1, len(VOCABULARY)), (1, 384), (2, float32), (8, b"vectors"), (9, TOKEN_VECTORS.tobytes()))
     look_up = message((1, b"vectors"), (1, b"input_ids"), (2, b"tokens"), (4, b"Gather"))
-    graph = message((1, look_up), (2, b"tiny"), (5, weights), (11, port(b"input_ids", int64)), (12, port(b"tokens", float32)))
+    graph = message(
+        (1, look_up), (2, b"tiny"), (5, weights), (11, port(b"input_ids", int64)), (12, port(b"tokens", float32))
+    )
     (tmp_path / "model.onnx").write_bytes(message((1, 8), (7, graph), (8, message((2, 13)))))
     tokenizer = Tokenizer(models.WordLevel(VOCABULARY, unk_token="?"))
     tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
@@ -99,7 +103,9 @@ def test_the_hosted_model_gets_instructions_and_prompt(library):
     create = library.OpenAI().chat.completions.create
     create().choices = [SimpleNamespace(message=SimpleNamespace(content="reply"))]
     assert pretrained.HostedChatModel("model")("be brief", ["hello"]) == ["reply"]
-    assert [tuple(sent.values()) for sent in create.call_args.kwargs["messages"]] == [("system", "be brief"), ("user", "hello")]
+    assert [
+        tuple(sent.values()) for sent in create.call_args.kwargs["messages"]
+    ] == [("system", "be brief"), ("user", "hello")]
 
 
 def test_the_full_pdf_extractor_gives_one_text_per_page(library):

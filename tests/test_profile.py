@@ -72,10 +72,14 @@ def test_sketches_hold_their_bounds_beyond_their_capacity(spark):
     number = F.col("id")
     text = F.when(number % 3 == 0, "hot").when(number % 99 == 1, "edge").when(number % 201 == 2, "rare")
     data = spark.range(0, 300_000, 1, 7).select("id", text.otherwise(number.cast("string")).alias("text"))
-    assert dict(rows_of(sketches.approx_cardinality(data), "column_name", "distinct_estimate"))["id"] == pytest.approx(300_000, rel=0.05)
+    assert dict(
+        rows_of(sketches.approx_cardinality(data), "column_name", "distinct_estimate")
+    )["id"] == pytest.approx(300_000, rel=0.05)
     found = dict(rows_of(sketches.approx_top_values(data), "value_text", "count_estimate"))
     assert found == pytest.approx({"hot": 100_000, "edge": 3031}, abs=1500)
-    assert rows_of(sketches.approx_quartiles(data), "q25", "q50", "q75")[0] == pytest.approx((75_000, 150_000, 225_000), abs=300)
+    assert rows_of(
+        sketches.approx_quartiles(data), "q25", "q50", "q75"
+    )[0] == pytest.approx((75_000, 150_000, 225_000), abs=300)
 
 
 def test_a_refresh_needs_only_the_new_batch_and_ignores_a_repeated_one(table, output):
@@ -89,7 +93,11 @@ def test_a_refresh_needs_only_the_new_batch_and_ignores_a_repeated_one(table, ou
 
 
 def test_offsets_carry_across_blocks(table):
-    rows = [(group, position, None if position == 2 else position % 5) for group in "ab" for position in range(-7, 30, 3)]
-    found = with_offset(table("g string, p long, size long", rows), "offset", F.col("size"), ["g"], "p", block_positions=8)
+    rows = [
+        (group, position, None if position == 2 else position % 5) for group in "ab" for position in range(-7, 30, 3)
+    ]
+    found = with_offset(
+        table("g string, p long, size long", rows), "offset", F.col("size"), ["g"], "p", block_positions=8
+    )
     expected = [(*row, sum(size or 0 for g, p, size in rows if g == row[0] and p < row[1])) for row in rows]
     assert_same_rows(found, expected)

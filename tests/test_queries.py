@@ -13,7 +13,9 @@ from tests.samples import ODD_TABLES, write_tables
 
 
 def cases():
-    modules = {info.name: import_module(f"tablelens.queries.{info.name}") for info in iter_modules(tablelens.queries.__path__)}
+    modules = {
+        info.name: import_module(f"tablelens.queries.{info.name}") for info in iter_modules(tablelens.queries.__path__)
+    }
     for module_name, module in modules.items():
         if module_name == "lender" or module_name.endswith("_sql"):
             continue

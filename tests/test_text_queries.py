@@ -61,7 +61,9 @@ def expected_hits(questions, texts):
     return {
         (row["question_id"], rank, row["doc_id"], number): (row["question"], chunk)
         for row in questions
-        for rank, (_, number, chunk) in enumerate(brute_force.nearest_chunks(row["question"], texts.get(row["doc_id"])), 1)
+        for rank, (_, number, chunk) in enumerate(
+            brute_force.nearest_chunks(row["question"], texts.get(row["doc_id"])), 1
+        )
     }
 
 
@@ -86,8 +88,12 @@ def test_scan_reads_what_pythons_csv_reader_reads(spark, data_dir):
     for file in read_records(data_dir, "csv_files"):
         header, *records = brute_force.csv_records(file["content"]) or [[]]
         for record in (record for record in records if len(record) <= len(header)):
-            texts = {name: text for name, text in zip(header, record) if text not in ("", "NA", "N/A", "NaN", "NULL", "null")}
-            expected.append(tuple(parsers[kind](texts[name]) if name in texts else None for name, kind in result.dtypes))
+            texts = {
+                name: text for name, text in zip(header, record) if text not in ("", "NA", "N/A", "NaN", "NULL", "null")
+            }
+            expected.append(
+                tuple(parsers[kind](texts[name]) if name in texts else None for name, kind in result.dtypes)
+            )
     assert_same_rows(result, expected)
 
 
@@ -132,7 +138,9 @@ def test_prompts_leave_room_for_the_answer(spark, data_dir, questions, tokens, r
 
 def test_truncation_counts_whole_texts(spark, data_dir, report_texts, tokens):
     ids = {doc_id: tokens(text) for doc_id, text in report_texts.items() if text is not None}
-    expected = [(key, len(row), len(row[:1024]), len(row) > 1024, ",".join(map(str, row[:1024]))) for key, row in ids.items()]
+    expected = [
+        (key, len(row), len(row[:1024]), len(row) > 1024, ",".join(map(str, row[:1024]))) for key, row in ids.items()
+    ]
     assert_same_rows(answering.truncate_tokens(spark, data_dir), expected)
 
 

@@ -13,7 +13,12 @@ from tests.samples import NAN
 
 @pytest.fixture
 def people(table):
-    rows = [(1, 1000.0, 2**62, "Y", True), (2, NAN, 2**62 + 1, "y", False), (3, None, -3000, None, None), (4, 6.0, None, "", True)]
+    rows = [
+        (1, 1000.0, 2**62, "Y", True),
+        (2, NAN, 2**62 + 1, "y", False),
+        (3, None, -3000, None, None),
+        (4, 6.0, None, "", True),
+    ]
     return table("id long, income double, days long, owner string, flag boolean", rows)
 
 
@@ -65,23 +70,32 @@ def test_head_follows_all_ordering_columns_with_nulls_first(people):
 def test_a_sample_depends_on_the_seed_and_not_on_the_storage(spark):
     rows = spark.range(1000)
     sample = rows_of(sample_rows(rows, ["id"], 20))
-    assert sample == rows_of(sample_rows(rows.repartition(5), ["id"], 20)) != rows_of(sample_rows(rows, ["id"], 20, seed=1))
+    assert sample == rows_of(
+        sample_rows(rows.repartition(5), ["id"], 20)
+    ) != rows_of(sample_rows(rows, ["id"], 20, seed=1))
 
 
 def test_a_grid_has_one_bin_on_a_constant_axis(table):
     points = table("x long, y double", [(0, 5.0), (49, 5.0), (99, 5.0), (100, 5.0), (7, NAN)])
-    assert_same_rows(density_grid(points, "x", "y"), [(0, 0, 1, 0.0, 5.0), (24, 0, 1, 49.0, 5.0), (49, 0, 2, 99.5, 5.0)])
+    assert_same_rows(
+        density_grid(points, "x", "y"), [(0, 0, 1, 0.0, 5.0), (24, 0, 1, 49.0, 5.0), (49, 0, 2, 99.5, 5.0)]
+    )
 
 
 def test_the_job_reports_on_every_request_across_pages_and_reruns(people, table, output, monkeypatch):
     monkeypatch.setattr(requests, "PAGE_REQUESTS", 2)
     conditions = [("owner", "=", "Y"), ("owner", "=", "?"), ("age", "=", "1"), ("income", ">", "high")]
-    rows = [(number, 1, "Trend Analysis", "flag", "income", *condition, None, None, None) for number, condition in enumerate(conditions)]
+    rows = [
+        (number, 1, "Trend Analysis", "flag", "income", *condition, None, None, None)
+        for number, condition in enumerate(conditions)
+    ]
     for _ in range(2):
         tables = answer_trend_requests(people, table(requests.REQUEST_SCHEMA, rows), output, "id")
 
     report = sorted(rows_of(tables.read("report")))
-    assert [row[1:4] for row in report] == [("ok", 1, None), ("no_points", 0, None), ("invalid", None, "unknown column 'age'"), ("ok", 4, None)]
+    assert [row[1:4] for row in report] == [
+        ("ok", 1, None), ("no_points", 0, None), ("invalid", None, "unknown column 'age'"), ("ok", 4, None)
+    ]
     assert [bool(row[4]) for row in report] == [False, False, False, True]
     assert tables.read("points").count() == 5
     assert {Path(file).parent.name for file in tables.read("points").inputFiles()} == {"request_id=0", "request_id=3"}
