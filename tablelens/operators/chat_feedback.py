@@ -25,10 +25,13 @@ from tablelens.operators.generation import NARRATION_INSTRUCTIONS, replies
 from tablelens.operators.model_calls import call_isolated
 from tablelens.operators.ordering import first_per_group
 from tablelens.operators.retrieval import DISTANCE_DECIMALS, HITS
+from tablelens.workspace import task_count
 
 WAVE_EXCHANGES = 1000
 REPLY_SCHEMA = "conv_id long, turn long, answer string, history_chars long, prompt string, reply string, error string"
 
+_EXCHANGES_PER_BATCH = 256
+
 
 def next_wave(
     pending: DataFrame,
@@ -56,10 +59,12 @@ def next_wave(
     def reply_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         conversations = groupby(_exchanges(batches), itemgetter("conv_id"))
         results = (result for _, conversation in conversations for result in talker.talk(conversation))
-        for part in batched(results, 256):
+        for part in batched(results, _EXCHANGES_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(part), schema)
 
-    return prepared.repartition("conv_id").sortWithinPartitions(*TURN_KEY).mapInArrow(reply_in_order, REPLY_SCHEMA)
+    tasks = task_count(pending.sparkSession, pending.count(), _EXCHANGES_PER_BATCH)
+    in_order = prepared.repartition(tasks, "conv_id").sortWithinPartitions(*TURN_KEY)
+    return in_order.mapInArrow(reply_in_order, REPLY_SCHEMA)
 
 
 def _exchanges(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

@@ -67,10 +67,10 @@ def store_cell_index(items: DataFrame, typical_queries: DataFrame, search: Searc
 
 def search_cell_index(tables: OutputFolder, queries: DataFrame, search: Search) -> DataFrame:
     """Nearly all of each query's nearest stored vectors, reading only the cells that the queries probe."""
-    newest, vectors = tables.table("index").batches()[-1], tables.table("vectors")
-    index = CellIndex(*tables.table("index").read_batch(newest).first())
-    [matching] = (batch for batch in vectors.batches() if batch.name == newest.name)
-    return index.nearest(queries, vectors.read_batch(matching), search)
+    indexes, vectors = tables.table("index"), tables.table("vectors")
+    build = indexes.newest()
+    index = CellIndex(*indexes.read_batch(build).first())
+    return index.nearest(queries, vectors.read_batch(vectors.newest(build.name)), search)
 
 
 def require_dimension(index: StoredTable, dimension: int) -> None:

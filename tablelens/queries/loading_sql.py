@@ -50,9 +50,8 @@ CASE WHEN count(text) = 0 THEN 'double'
 
 _FITS = " ".join(f"WHEN '{name}' THEN is_{kind}" for name, kind in _EXPORT_TYPES.items())
 _VALUES = ", ".join(
-    f"try_cast(any_value(text) FILTER (column_name = '{name}') AS {kind}) AS {name}" for name, kind in _EXPORT_TYPES.items(
-        
-    )
+    f"try_cast(any_value(text) FILTER (column_name = '{name}') AS {kind}) AS {name}"
+    for name, kind in _EXPORT_TYPES.items()
 )
 VALIDATED_RECORDS = f"""
 SELECT file_id, path, record_no, {_VALUES},

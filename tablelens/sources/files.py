@@ -79,8 +79,9 @@ def packed(files: DataFrame) -> tuple[DataFrame, int]:
     an output file, for every 32 of them.
     """
     count, total, largest = files.agg(F.count("*"), F.sum("length"), F.max("length")).first()
-    tasks = ((total or 0) + count * _OPENING_BYTES) // _TASK_BYTES
-    return files.coalesce(max(tasks, files.sparkSession.sparkContext.defaultParallelism)), largest or 0
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    tasks_per_core = ((total or 0) + count * _OPENING_BYTES) // (_TASK_BYTES * cores) + 1
+    return files.coalesce(cores * tasks_per_core), largest or 0
 
 
 def unfinished_claims(files: DataFrame, claims: StoredTable, done: StoredTable) -> Iterator[tuple[str, DataFrame]]:

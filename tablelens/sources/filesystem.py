@@ -1,5 +1,7 @@
 """Small-file and listing calls on whichever file system Spark resolves a path to."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -15,8 +17,10 @@ class FileSystem:
         """The absolute form of ``path``, with its scheme."""
         return self._fs.makeQualified(self._path(path)).toString()
 
-    def glob(self, pattern: str) -> list[str]:
-        return [status.getPath().toString() for status in self._fs.globStatus(self._path(pattern)) or []]
+    def glob_descending(self, pattern: str) -> Iterator[str]:
+        """The matching paths, greatest first. Each is fetched from the JVM only when it is asked for."""
+        found = self._fs.globStatus(self._path(pattern)) or []
+        return (found[place].getPath().toString() for place in reversed(range(len(found))))
 
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""

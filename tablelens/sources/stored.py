@@ -7,7 +7,7 @@ Each write is an ordinary Spark write into a folder of its own. It counts once S
 import json
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -66,18 +66,17 @@ class StoredTable:
 
     def batches(self) -> list[Batch]:
         """All finished writes, oldest first."""
-        found = []
-        for marker in FileSystem(self.spark, self.path).glob(f"{self.path}/{_BATCH_COLUMN}=*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
-            number, mode, name, _ = folder.rpartition("=")[2].split(".")
-            found.append(Batch(int(number), mode, name, folder))
-        return sorted(found)
+        return list(self._newest_first())[::-1]
+
+    def newest(self, name: str = "*") -> Batch | None:
+        """The last finished write, or the one with the given name."""
+        return next(self._newest_first(name), None)
 
     def exists(self) -> bool:
-        return bool(self.batches())
+        return self.newest() is not None
 
     def has(self, batch: str) -> bool:
-        return any(stored.name == batch for stored in self.batches())
+        return self.newest(batch) is not None
 
     def append(self, rows: DataFrame, batch: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add ``rows`` and return them as stored. A named batch is stored once, however often it is given."""
@@ -113,26 +112,38 @@ class StoredTable:
         current = self._current()
         return [batch.folder for batch in self.batches() if batch.number < current[0].number]
 
+    def _newest_first(self, name: str = "*") -> Iterator[Batch]:
+        markers = f"{self.path}/{_BATCH_COLUMN}=*.*.{name}.*/_SUCCESS"
+        for marker in FileSystem(self.spark, self.path).glob_descending(markers):
+            folder = marker.removesuffix("/_SUCCESS")
+            number, mode, found_name, _ = folder.rpartition("=")[2].split(".")
+            yield Batch(int(number), mode, found_name, folder)
+
     def _current(self) -> list[Batch]:
-        batches = self.batches()
-        return batches[max((i for i, batch in enumerate(batches) if batch.mode == "replace"), default=0) :]
+        """The last replacement and all batches after it, oldest first."""
+        current = []
+        for batch in self._newest_first():
+            current.append(batch)
+            if batch.mode == "replace":
+                break
+        return current[::-1]
 
     def _write(self, rows: DataFrame, mode: str, name: str | None, partition_by: Sequence[str]) -> DataFrame:
         attempt = uuid.uuid4().hex[:12]
-        name = attempt if name is None else name
-        if not _BATCH_NAME.fullmatch(name):
+        if name is None:
+            name = attempt
+        elif not _BATCH_NAME.fullmatch(name):
             raise ValueError(f"a batch name may hold only letters, digits, '_' and '-': {name!r}")
-        earlier = self.batches()
-        for batch in earlier:
-            if batch.name == name:
-                return self._load([batch])
+        elif stored := self.newest(name):
+            return self._load([stored])
 
-        if earlier and mode == "append":
-            columns = self._layout(earlier[-1]).schema.simpleString()
+        previous = self.newest()
+        if previous and mode == "append":
+            columns = self._layout(previous).schema.simpleString()
             if rows.schema.simpleString() != columns:
                 raise ValueError(f"{self.path} has the columns {columns}, not {rows.schema.simpleString()}")
 
-        number = earlier[-1].number + 1 if earlier else 0
+        number = previous.number + 1 if previous else 0
         folder = f"{self.path}/{_BATCH_COLUMN}={number:010d}.{mode}.{name}.{attempt}"
         layout = {"schema": rows.schema.jsonValue(), "key": list(self.key), "format": self.file_format}
         FileSystem(self.spark, folder).write_new(f"{folder}/{_LAYOUT_FILE}", json.dumps(layout).encode())

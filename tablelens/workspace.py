@@ -58,6 +58,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """How many tasks to give rows that are small but costly, which Spark would pack into one by their bytes."""
+    most = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return min(rows // rows_per_task + 1, most)
+
+
 def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions concurrently. A failure is raised only after the others have finished."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
