@@ -118,15 +118,14 @@ def _links(names: DataFrame) -> DataFrame:
     without_letter = F.transform(F.sequence(F.lit(1), length + 1), lambda place: F.overlay(name, F.lit(""), place, 1))
     slips = F.when(length >= SHORTEST_NAME, without_letter)
     last_words = F.transform(words, lambda _, place: F.array_join(F.slice(words, place + 2, F.size(words)), " "))
-    beginnings = F.array([F.when(length > size + 1, F.left(name, F.lit(size))) for size in ABBREVIATION_LENGTHS])
+    initials = F.when(F.size(words) > 1, F.regexp_replace(name, r"(?:of|and|the|&) |(\S)\S* ?", "$1"))
+    beginnings = [F.when(length > size + 1, F.left(name, F.lit(size))) for size in ABBREVIATION_LENGTHS]
     is_abbreviated = F.col("usual").rlike(r"\A(?:\p{Lu}+|\p{L}+\.)\z")
 
     # Numbers that differ in one digit are different numbers.
     names = names.where((length <= LONGEST_NAME) & ~name.rlike(r"\p{N}"))
-    offers = _signatures(names, {"one letter": slips, "leading words": F.array(name), "abbreviation": beginnings})
-    searches = _signatures(
-        names, {"one letter": slips, "leading words": last_words, "abbreviation": F.when(is_abbreviated, F.array(name))}
-    )
+    offers = _signatures(names, slips, whole_names=F.array(name), abbreviations=F.array(initials, *beginnings))
+    searches = _signatures(names, slips, whole_names=last_words, abbreviations=F.when(is_abbreviated, F.array(name)))
 
     signature = ["column_name", "evidence", "signature"]
     parents = offers.groupBy(signature).agg(F.max(F.struct("weight", "name", "usual")).alias("parent"))
@@ -137,7 +136,9 @@ def _links(names: DataFrame) -> DataFrame:
     return direct.select("column_name", "name", "parent", "evidence")
 
 
-def _signatures(names: DataFrame, by_evidence: dict[str, Column]) -> DataFrame:
+def _signatures(names: DataFrame, slips: Column, whole_names: Column, abbreviations: Column) -> DataFrame:
+    """One row per name and signature, labelled with the evidence that a match would be."""
+    by_evidence = {"one letter": slips, "leading words": whole_names, "abbreviation": abbreviations}
     entries = [part for evidence, signatures in by_evidence.items() for part in (F.lit(evidence), signatures)]
     return (
         names.select("*", F.stack(F.lit(len(by_evidence)), *entries).alias("evidence", "signature"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tablelens.operators.cleaning import Cleaner, skipped_rules
-from tablelens.sources.csv import CSV_FILES, accepted, rejected, validate_records
+from tablelens.sources.csv import CSV_FILES, ROW_KEY, accepted, rejected, validate_records
 from tablelens.sources.csv_records import read_pieces
 from tablelens.sources.files import Folder
 from tablelens.sources.stored import PARQUET, FileFormat, OutputFolder
@@ -45,5 +45,5 @@ def export_clean_csv(
     """
     validated = materialize(validate_records(read_pieces(Folder(spark, folder, "csv").files()), schema))
     OutputFolder(spark, output).table("rejected").replace(rejected(validated))
-    records = accepted(validated).drop("source_file")
+    records = accepted(validated).drop(ROW_KEY)
     return clean_by_rules(records, format_rules, variant_rules, output, file_format=CSV_FILES)

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablelens.sources.csv import accepted, rejected, validate_records
+from tablelens.sources.csv import ROW_KEY, accepted, rejected, source_file_of, validate_records
 from tablelens.sources.csv_records import read_pieces
 from tablelens.sources.files import Folder, unfinished_claims
 from tablelens.sources.stored import OutputFolder
-from tablelens.workspace import cached, run_together
+from tablelens.workspace import cached
 
 LEDGER_SCHEMA = "source_file string, accepted long, rejected long"
 
@@ -16,7 +16,7 @@ LEDGER_SCHEMA = "source_file string, accepted long, rejected long"
 def load_csv_folder(spark: SparkSession, folder: str, schema: StructType, output: str) -> OutputFolder:
     """Load the files that no earlier run has loaded.
 
-    Tables: ``records`` (with ``source_file``), ``rejected`` (with place and reason), ``ledger`` (both
+    Tables: ``records`` (with ``row_key``), ``rejected`` (with place and reason), ``ledger`` (both
     counts per file) and ``claims`` (the files of each run).
     """
     tables = OutputFolder(spark, output)
@@ -29,16 +29,11 @@ def load_csv_folder(spark: SparkSession, folder: str, schema: StructType, output
 def store_csv_batch(files: DataFrame, schema: StructType, tables: OutputFolder, batch: str) -> None:
     """Append one batch of files. The ledger counts what was stored, so a batch that it lists is complete."""
     with cached(validate_records(read_pieces(files), schema)) as validated:
-        fit, unfit = run_together(
-            tables.spark,
-            [
-                lambda: tables.table("records").append(accepted(validated), batch),
-                lambda: tables.table("rejected").append(rejected(validated), batch),
-            ],
-        )
+        fit = tables.table("records").append(accepted(validated), batch)
+        unfit = tables.table("rejected").append(rejected(validated), batch)
     outcomes = (
         files.select("source_file", F.lit(None).cast("boolean").alias("is_fit"))
-        .union(fit.select("source_file", F.lit(True)))
+        .union(fit.select(source_file_of(F.col(ROW_KEY)), F.lit(True)))
         .union(unfit.select("source_file", F.lit(False)))
     )
     counts = F.count_if("is_fit").alias("accepted"), F.count_if(~F.col("is_fit")).alias("rejected")

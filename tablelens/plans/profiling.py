@@ -1,12 +1,11 @@
 """Storing profiles: of CSV files that have no schema yet, and of a table that grows in batches."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablelens.operators.filters import head_rows
 from tablelens.operators.moments import accumulate_moments, batch_moments
 from tablelens.operators.profile import categorical_values, profile_columns
-from tablelens.sources.csv import infer_schema, validate_records
+from tablelens.sources.csv import ROW_KEY, accepted, infer_schema, validate_records
 from tablelens.sources.csv_records import read_pieces
 from tablelens.sources.files import Folder
 from tablelens.sources.stored import OutputFolder, StoredTable, not_yet_in
@@ -16,18 +15,15 @@ from tablelens.workspace import materialize, run_together
 def profile_csv_folder(spark: SparkSession, folder: str, output: str) -> OutputFolder:
     """Infer the files' column types from all their records, and profile every column.
 
-    Tables: ``records`` (typed, with ``source_file`` and ``record_no``), ``profile``,
-    ``categorical_values`` and ``head``. Only records with too many fields are left out.
+    Tables: ``records`` (typed, with ``row_key``), ``profile``, ``categorical_values`` and ``head``.
+    Only records with too many fields are left out.
     """
     tables = OutputFolder(spark, output)
     pieces = read_pieces(Folder(spark, folder, "csv").files())
     schema = infer_schema(pieces)
-    place = ["source_file", "record_no"]
-    typed = validate_records(pieces, schema).where(F.isnull("rejection")).select(*place, "record.*")
-    records = tables.table("records").replace(typed)
-    table = records.drop(*place)
-
-    headers = {field.name: field.metadata["header"] for field in schema if field.name != field.metadata["header"]}
+    records = tables.table("records").replace(accepted(validate_records(pieces, schema)))
+    table = records.drop(ROW_KEY)
+    headers = {field.name: field.metadata["header"] for field in schema}
 
     def store(name: str, figures: DataFrame) -> None:
         tables.table(name).replace(figures.replace(headers, subset="column_name"))
@@ -37,7 +33,7 @@ def profile_csv_folder(spark: SparkSession, folder: str, output: str) -> OutputF
         [
             lambda: store("profile", profile_columns(table)),
             lambda: store("categorical_values", categorical_values(table)),
-            lambda: tables.table("head").replace(head_rows(records, place)),
+            lambda: tables.table("head").replace(head_rows(records, [ROW_KEY])),
         ],
     )
     return tables

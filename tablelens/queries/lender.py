@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from tablelens.functions.vectors import nonzero_count
 from tablelens.operators.profile_text import profile_text
 from tablelens.operators.retrieval import retrieve_from_documents
-from tablelens.sources.files import number_in_name, unpack_files
+from tablelens.sources.files import unpack_files
 from tablelens.sources.tables import read_table
 from tablelens.workspace import scratch_folder
 
@@ -51,11 +51,6 @@ def pdf_folder(spark: SparkSession, data_dir: str) -> str:
     return _unpacked(read_table(spark, data_dir, "pdf_files"), F.format_string("%d%s", "doc_id", ending))
 
 
-def file_id(rows: DataFrame) -> DataFrame:
-    """Replace the name of an unpacked CSV file by the id that it stands for."""
-    return rows.select(number_in_name(F.col("source_file")).alias("file_id"), "*").drop("source_file")
-
-
 def report_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = read_table(spark, data_dir, "reports", spread=True)
     return retrieve_from_documents(read_table(spark, data_dir, "questions"), reports)

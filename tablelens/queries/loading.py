@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablelens.plans.cleaning import export_clean_csv
 from tablelens.plans.loading import load_csv_folder
 from tablelens.plans.profiling import profile_csv_folder
-from tablelens.queries.lender import cleaning_rules, csv_folder, export_schema, file_id, pdf_folder
+from tablelens.queries.lender import cleaning_rules, csv_folder, export_schema, pdf_folder
 from tablelens.sources import csv
 from tablelens.sources.csv_records import whole_files
 from tablelens.sources.files import number_in_name
@@ -17,13 +17,14 @@ from tablelens.workspace import scratch_folder
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """All well-formed records of the exports, with every column they name and inferred types."""
-    return csv.read_csv(spark, csv_folder(spark, data_dir))
+    return csv.read_csv(spark, csv_folder(spark, data_dir)).drop(csv.ROW_KEY)
 
 
 def csv_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the exports into one typed table, setting malformed records aside."""
     tables = load_csv_folder(spark, csv_folder(spark, data_dir), export_schema(), scratch_folder(spark, "load"))
-    return file_id(tables.read("records"))
+    file_id = number_in_name(csv.source_file_of(F.col(csv.ROW_KEY))).alias("file_id")
+    return tables.read("records").select(file_id, *export_schema().names)
 
 
 def csv_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:

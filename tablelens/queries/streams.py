@@ -3,46 +3,49 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens.functions.columns import column_types, finite
+from tablelens.functions.columns import column_types, finite, non_numeric_columns
 from tablelens.operators.requests import valid_trends
 from tablelens.plans.indexing import index_documents
 from tablelens.plans.loading import LEDGER_SCHEMA
 from tablelens.plans.modelling import train_regression
 from tablelens.queries import lender
 from tablelens.queries.lender import CONTACT_FORMATS, CREDIT_FEATURES, CREDIT_TERMS, ROW_KEY
-from tablelens.sources.files import Folder
+from tablelens.sources.files import number_in_name
 from tablelens.sources.stored import OutputFolder
 from tablelens.sources.tables import read_table, small_table
 from tablelens.streaming import documents, tables
 from tablelens.streaming.sources import batch_size, replay
-from tablelens.workspace import scratch_folder
+from tablelens.workspace import scratch_folder, task_count
 
 BATCHES = 3
+ROWS_PER_STATE_PARTITION = 100_000
 
 
 def stream_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the exports as they arrive; gives each file's accepted and rejected records."""
     uploads, output = read_table(spark, data_dir, "csv_files").select("file_id", "path"), _output(spark)
-    folder = lender.csv_folder(spark, data_dir)
-    files_per_batch = batch_size(Folder(spark, folder, "csv").files().count(), BATCHES)
+    folder, files_per_batch = lender.csv_folder(spark, data_dir), batch_size(uploads.count(), BATCHES)
     tables.load_arriving_csv(spark, folder, lender.export_schema(), output.path, files_per_batch).awaitTermination()
     output.table("ledger").create_if_absent(LEDGER_SCHEMA)
-    ledger = lender.file_id(output.read("ledger"))
+    file_id = number_in_name(F.col("source_file")).alias("file_id")
+    ledger = output.read("ledger").select(file_id, "accepted", "rejected")
     return uploads.join(ledger, "file_id", "left").fillna(0, ["accepted", "rejected"])
 
 
 def stream_clean_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicate and standardize the contacts as they arrive."""
-    contacts, output = _arriving(spark, data_dir, "contacts"), _output(spark)
-    rules = read_table(spark, data_dir, "variant_rules")
-    tables.clean_arriving_rows(contacts, CONTACT_FORMATS, rules, output.path).awaitTermination()
+    contacts, rules = read_table(spark, data_dir, "contacts"), read_table(spark, data_dir, "variant_rules")
+    arriving, partitions, output = replay(contacts, BATCHES), _state_partitions(contacts), _output(spark)
+    tables.clean_arriving_rows(arriving, CONTACT_FORMATS, rules, output.path, partitions=partitions).awaitTermination()
     return output.read("cleaned")
 
 
 def stream_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the value counts of the string and boolean columns current as applications arrive."""
-    applicants, output = _arriving(spark, data_dir, "applicants"), _output(spark)
-    tables.count_arriving_values(applicants, ROW_KEY, output.path).awaitTermination()
+    applicants, output = read_table(spark, data_dir, "applicants"), _output(spark)
+    texts = applicants.select(ROW_KEY, *non_numeric_columns(applicants))
+    arriving, partitions = replay(texts, BATCHES), _state_partitions(texts)
+    tables.count_arriving_values(arriving, ROW_KEY, output.path, partitions=partitions).awaitTermination()
     return output.read("value_counts")
 
 
@@ -97,5 +100,9 @@ def _arriving(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return replay(read_table(spark, data_dir, name), BATCHES)
 
 
+def _state_partitions(table: DataFrame) -> int:
+    return task_count(table.sparkSession, table.count(), ROWS_PER_STATE_PARTITION)
+
+
 def _output(spark: SparkSession) -> OutputFolder:
     return OutputFolder(spark, scratch_folder(spark, "stream"))

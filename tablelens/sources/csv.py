@@ -9,9 +9,11 @@ from tablelens.sources.csv_records import read_pieces, records
 from tablelens.sources.files import Folder
 from tablelens.sources.stored import FileFormat
 
+ROW_KEY = "row_key"
 # More header names than this mean that the files have no headers.
 MAX_COLUMNS = 10_000
 
+_NUMBER_DIGITS = 13
 _DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
 # With these options Spark reads back exactly what it wrote: null is an empty field, and "" is empty text.
 CSV_FILES = FileFormat(
@@ -22,9 +24,9 @@ CSV_FILES = FileFormat(
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """The well-formed records of a CSV file or folder. Without a schema, types are inferred from all records."""
+    """The ``accepted`` records of a CSV file or folder. Without a schema, types are inferred from all records."""
     pieces = read_pieces(Folder(spark, path, "csv").files())
-    return accepted(validate_records(pieces, schema or infer_schema(pieces))).drop("source_file")
+    return accepted(validate_records(pieces, schema or infer_schema(pieces)))
 
 
 def validate_records(pieces: DataFrame, schema: StructType) -> DataFrame:
@@ -57,9 +59,17 @@ def validate_records(pieces: DataFrame, schema: StructType) -> DataFrame:
 
 
 def accepted(validated: DataFrame) -> DataFrame:
-    """The fit records: the file's columns, then those of the schema."""
-    file_columns = validated.drop("record_no", "record", "rejection").columns
-    return validated.where(F.isnull("rejection")).select(*file_columns, "record.*")
+    """The fit records of a folder's files: ``row_key``, then the columns of the schema.
+
+    The key names a record's file and number. It is unique, sorts in reading order, and stays the same
+    when more files arrive, so it serves wherever a job asks for a key.
+    """
+    key = F.concat("source_file", F.lit("#"), F.lpad(F.col("record_no").cast("string"), _NUMBER_DIGITS, "0"))
+    return validated.where(F.isnull("rejection")).select(key.alias(ROW_KEY), "record.*")
+
+
+def source_file_of(row_key: Column) -> Column:
+    return F.left(row_key, F.length(row_key) - _NUMBER_DIGITS - 1)
 
 
 def rejected(validated: DataFrame) -> DataFrame:
@@ -88,7 +98,7 @@ def infer_schema(pieces: DataFrame) -> StructType:
     fields: dict[str, StructField] = {}
     for header, type_name, _ in found:
         name = header or "unnamed"
-        while name.lower() in fields or name.lower() in (*_file_columns(pieces), "record_no"):
+        while name.lower() in fields or name.lower() == ROW_KEY:
             name += "_"
         fields[name.lower()] = StructField(name, DataType.fromDDL(type_name), metadata={"header": header})
     return StructType(list(fields.values()))

@@ -10,7 +10,7 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, root: str):
         context = spark.sparkContext
-        self._path = context._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(root).getFileSystem(context._jsc.hadoopConfiguration())
 
     def qualified(self, path: str) -> str:

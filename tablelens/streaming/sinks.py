@@ -1,11 +1,16 @@
 """Running a stream into stored tables, exactly once."""
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tablelens.sources.stored import OutputFolder
+from tablelens.workspace import PARTITIONS_SETTING
+
+_starting = threading.Lock()
 
 
 def start_batches(
@@ -41,3 +46,19 @@ def start_table(
             table.append(rows, batch)
 
     return start_batches(stream, output, store, every, "update" if key else "append")
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """Have a stream that first starts inside this block keep its state in ``count`` partitions.
+
+    Spark takes that number from the session once and for all, and every partition costs several files
+    per batch however little it holds, so it should follow the stream's size and not the session's.
+    """
+    with _starting:
+        usual = spark.conf.get(PARTITIONS_SETTING)
+        spark.conf.set(PARTITIONS_SETTING, count or usual)
+        try:
+            yield
+        finally:
+            spark.conf.set(PARTITIONS_SETTING, usual)

@@ -1,6 +1,7 @@
 """Loading, cleaning, counting, plotting and scoring rows as they arrive.
 
-``every`` is the pause between batches, as in ``start_batches``.
+``every`` is the pause between batches, as in ``start_batches``, and ``partitions`` divides a stream's
+state, as in ``state_partitions``.
 """
 
 from collections.abc import Mapping
@@ -22,7 +23,8 @@ from tablelens.sources.csv_records import without_large_content
 from tablelens.sources.files import Folder
 from tablelens.sources.saved_models import load_model
 from tablelens.sources.stored import OutputFolder, StoredTable
-from tablelens.streaming.sinks import start_batches, start_table
+from tablelens.streaming.sinks import start_batches, start_table, state_partitions
+from tablelens.workspace import cached
 
 # JSON would otherwise cut times to milliseconds, and so give different rows the same digest.
 _EXACT_TIMES = {
@@ -40,13 +42,23 @@ def load_arriving_csv(
     every: str | None = None,
 ) -> StreamingQuery:
     """Load CSV files as they arrive into ``records``, ``rejected`` and ``ledger``, as the batch load does."""
-    tables = OutputFolder(spark, output)
+
+    def store(arrived: DataFrame, batch: str) -> None:
+        # Columns can't be pruned from a micro-batch, so each use of it would read the files again.
+        with cached(arrived):
+            store_csv_batch(arrived, schema, OutputFolder(spark, output), batch)
+
     files = without_large_content(Folder(spark, folder, "csv").stream(files_per_batch))
-    return start_batches(files, output, lambda arrived, batch: store_csv_batch(arrived, schema, tables, batch), every)
+    return start_batches(files, output, store, every)
 
 
 def clean_arriving_rows(
-    stream: DataFrame, formats: Mapping[str, str], variant_rules: DataFrame, output: str, every: str | None = None
+    stream: DataFrame,
+    formats: Mapping[str, str],
+    variant_rules: DataFrame,
+    output: str,
+    every: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Append each distinct row to ``cleaned``, rewritten by the ``{column: label}`` formats and variant rules.
 
@@ -55,13 +67,17 @@ def clean_arriving_rows(
     digest = F.unhex(F.sha2(F.to_json(F.struct("*"), _EXACT_TIMES), 256))
     distinct = stream.withColumn("_digest", digest).dropDuplicates(["_digest"]).drop("_digest")
     cleaned = Spellings.resolve(variant_rules, string_columns(stream)).apply(apply_formats(distinct, formats))
-    return start_table(cleaned, output, "cleaned", every)
+    with state_partitions(stream.sparkSession, partitions):
+        return start_table(cleaned, output, "cleaned", every)
 
 
-def count_arriving_values(stream: DataFrame, key: str, output: str, every: str | None = None) -> StreamingQuery:
+def count_arriving_values(
+    stream: DataFrame, key: str, output: str, every: str | None = None, partitions: int | None = None
+) -> StreamingQuery:
     """Keep ``value_counts`` of the non-numeric columns current. A batch writes only the counts it changes."""
     counts = text_value_counts(stream, key)
-    return start_table(counts, output, "value_counts", every, key=["column_name", "value_text"])
+    with state_partitions(stream.sparkSession, partitions):
+        return start_table(counts, output, "value_counts", every, key=["column_name", "value_text"])
 
 
 def plot_arriving_rows(

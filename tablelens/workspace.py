@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablelens.sources.filesystem import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 CONCURRENT_ACTIONS = 6
 
 _shipped_to: WeakSet[SparkContext] = WeakSet()
@@ -59,8 +60,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
-    """How many tasks to give rows that are small but costly, which Spark would pack into one by their bytes."""
-    most = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """Tasks in proportion to the rows, up to the session's parallelism; for work that Spark can't size by bytes."""
+    most = max(int(spark.conf.get(PARTITIONS_SETTING)), spark.sparkContext.defaultParallelism)
     return min(rows // rows_per_task + 1, most)
 
 

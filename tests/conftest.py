@@ -9,6 +9,15 @@ from tablelens.session import start_session
 from tablelens.sources.stored import StoredTable
 from tablelens.sources.tables import small_table
 
+SMALL_DATA_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.default.parallelism": "3",
+    "spark.driver.memory": "4g",
+    # Test plans run once each, so the JVM's optimizing compiler costs more than it saves.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.01", help="the folder below TEST_DATA_DIR that the queries read")
@@ -16,8 +25,7 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark():
-    local = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"}
-    session = start_session("local[*]", local)
+    session = start_session("local[*]", SMALL_DATA_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -116,11 +116,11 @@ def test_merging_is_independent_of_order_and_repeats(table, tmp_path):
 
 def test_proposals_merge_slips_but_keep_different_things_apart(table, output):
     slips = dict.fromkeys(["CAFÉ NORTH", "Cafe North, Ltd.", "Café Norrth", "Café Nroth"], "Café North")
-    slips |= dict.fromkeys(["Republic of Freedonia", "FRE"], "Freedonia")
+    slips |= dict.fromkeys(["Republic of Freedonia", "FRE"], "Freedonia") | {"USA": "United States of America"}
     distinct = {
         "Café North": 30, "Freedonia": 30, "Iran": 9, "Iraq": 7, "Unit 101": 20, "Unit 102": 1, "1.5": 9, "1,5": 1
     }
-    counts = dict.fromkeys(slips, 1) | distinct | {"A+": 9, "A-": 1, "": 1, None: 1}
+    counts = dict.fromkeys(slips, 1) | distinct | {"United States of America": 9, "A+": 9, "A-": 1, "": 1, None: 1}
     rows = [(name, "555-0100", "2024-01-31", "123456789") for name, count in counts.items() for _ in range(count)]
     data = table("name string, phone string, standard_day string, code string", rows)
 

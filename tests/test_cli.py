@@ -80,6 +80,29 @@ def test_every_command_fills_its_table(spark, data, output):
         list(pool.map(run, CHAINS))
 
 
+def test_a_csv_file_and_typed_questions_lead_to_results(spark, table, tmp_path, output):
+    jobs = ["cook"] * 8 + ["Cook", "pilot"]
+    lines = [f"{jobs[number % 10]},{number},{3 * number + 1}" for number in [*range(50), 0]]
+    (tmp_path / "people.csv").write_text("\n".join(["job,income,debt", *lines]))
+    questions = ["Plot debt against income for a cook", "Clean up", "Plot debt against income for a cook"]
+    asked = [(number, 1, text) for number, text in enumerate([*questions, "Predict debt from income"])]
+    table("request_id long, session_id long, question string", asked).write.parquet(f"{tmp_path}/asked")
+
+    people = f"--table {output}/profile-csv/records"
+    for line in (
+        f"profile-csv --folder {tmp_path}/people.csv",
+        f"suggest-rules {people}",
+        f"route {people} --questions {tmp_path}/asked {ROUTER}",
+        f"run-sessions {people} --key row_key --requests {output}/route"
+        f" --format-rules {output}/suggest-rules/format_rules --variant-rules {output}/suggest-rules/variant_rules",
+    ):
+        cli.main([*line.split(), "--output", f"{output}/{line.split()[0]}"])
+
+    status = open_table(spark, f"{output}/run-sessions/status").orderBy("request_id").collect()
+    assert [(row.input_rows, row.output_rows) for row in status[:3]] == [(51, 41), (51, 50), (50, 45)]
+    assert open_table(spark, f"{output}/run-sessions/session-1/request-3/report").first().metric < 1e-12
+
+
 def test_a_refused_request_ends_with_its_reason(spark, data, output, capsys):
     with pytest.raises(SystemExit, match="2"):
         cli.main(shlex.split(f"trend {PEOPLE} --x branch --y occupation --output {output}".format(data=data)))

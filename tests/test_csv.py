@@ -59,7 +59,7 @@ def test_values_must_fit_their_type_strictly(table):
     unfit = {
         "9223372036854775808": "n", "1.0,x": "n", " 1": "n", "1,1e999": "x", "1,1d": "x", "1,inf": "x", "1,1,yes": "b"
     }
-    files = table("content string", [("\n".join(["n,x,b", *fit, *unfit, "1,1,true,"]),)])
+    files = table("source_file string, content string", [("a.csv", "\n".join(["n,x,b", *fit, *unfit, "1,1,true,"]))])
     validated = validate_records(whole_files(files), StructType.fromDDL("b boolean, x double, n long, absent string"))
     assert rows_of(accepted(validated), "n", "x", "b") == [
         (7, 1.0, True), (0, 0.05, False), *[(None,) * 3] * 2, (2**63 - 1, None, None)
@@ -72,18 +72,19 @@ def test_values_must_fit_their_type_strictly(table):
 
 def test_a_single_file_is_read_with_inferred_types(spark, tmp_path):
     (tmp_path / "one.csv").write_text("n,x,b,mixed,none,day\n1,1,true,1,NA,2024-01-01\nNA,2.5,FALSE,true,,\n")
-    result = read_csv(spark, str(tmp_path / "one.csv"))
+    result = read_csv(spark, str(tmp_path / "one.csv")).orderBy("row_key").drop("row_key")
     assert [kind for _, kind in result.dtypes] == ["bigint", "double", "boolean", "string", "double", "string"]
     assert rows_of(result) == [(1, 1.0, True, "1", None, "2024-01-01"), (None, 2.5, False, "true", None, None)]
 
 
 def test_the_profile_keeps_header_names_that_spark_would_confuse(spark, tmp_path, output):
-    (tmp_path / "one.csv").write_text("Income,income,,record_no,a.b\n1,x,2,3,4\n1,2,3,4,5,6\n")
+    (tmp_path / "one.csv").write_text("Income,income,,row_key,a.b\n1,x,2,3,4\n1,2,3,4,5,6\n")
     tables = profile_csv_folder(spark, str(tmp_path / "one.csv"), output)
     found = dict(rows_of(tables.read("profile"), "column_name", "max_value"))
-    assert found == {"Income": 1.0, "income": None, "": 2.0, "record_no": 3.0, "a.b": 4.0}
+    assert found == {"Income": 1.0, "income": None, "": 2.0, "row_key": 3.0, "a.b": 4.0}
     assert tables.read("categorical_values").count() == 5
-    assert rows_of(tables.read("head")) == rows_of(tables.read("records")) == [("one.csv", 1, 1, "x", 2, 3, 4)]
+    first = ("one.csv#0000000000001", 1, "x", 2, 3, 4)
+    assert rows_of(tables.read("head")) == rows_of(tables.read("records")) == [first]
 
 
 def test_exported_text_reads_back_unchanged_in_spark_and_elsewhere(spark, table, output):
@@ -129,7 +130,7 @@ def test_no_file_is_loaded_twice_across_stops_and_reruns(spark, tmp_path, output
     (folder / "header.csv").write_text("n\n")
     for _ in range(2):
         tables = load_csv_folder(spark, str(folder), schema, output)
-    assert_same_rows(tables.read("records"), [("a.csv", 1), ("late.csv", 2)])
+    assert_same_rows(tables.read("records"), [("a.csv#0000000000001", 1), ("late.csv#0000000000001", 2)])
     assert rows_of(tables.read("rejected")) == [("a.csv", 2, "bad_value", "n", "x")]
     assert_same_rows(tables.read("ledger"), [("a.csv", 1, 1), ("late.csv", 1, 0), ("header.csv", 0, 0)])
 
