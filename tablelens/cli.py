@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from tablelens.errors import InvalidRequest
 from tablelens.models.simple_pdf import SimplePdfExtractor
-from tablelens.operators import generation, routing, suggestions
+from tablelens.operators import generation, routing, suggestions, table_answers
 from tablelens.operators.cleaning import formats_for
 from tablelens.operators.embedding import WORD_COUNTS, Encoder
 from tablelens.operators.filters import Condition
@@ -174,6 +174,12 @@ def route(table: DataFrame, questions: DataFrame, model: Callable, output: str)
     StoredTable(table.sparkSession, output).replace(routing.route_questions(questions, table, model))
 
 
+@_command
+def ask_table(table: DataFrame, questions: DataFrame, model: Callable, output: str) -> None:
+    """Compute the figures that questions about a table ask for."""
+    StoredTable(table.sparkSession, output).replace(table_answers.compute_answers(questions, table, model))
+
+
 @_command
 def index(documents: DataFrame, batch: str, output: str, encoder: Encoder = WORD_COUNTS) -> None:
     """Chunk and embed one named batch of documents, and append it to a vector table."""

@@ -49,11 +49,13 @@ def for_every_column(figures: DataFrame, names: Sequence[str], counts: Sequence[
     return listed.join(figures, "column_name", "left").fillna(0, list(counts))
 
 
-def value_counts(table: DataFrame, names: Sequence[str] | None = None, key: str | None = None) -> DataFrame:
-    """The distinct values of the named columns, or of all. Null and NaN together are one value.
+def value_counts(
+    table: DataFrame, names: Sequence[str] | None = None, key: str | None = None, **groups: Column
+) -> DataFrame:
+    """The distinct values of the named columns, or of all, within ``groups``. Null and NaN are one value.
 
-    Returns ``column_name``, ``is_missing``, ``value_text`` (except for floats), ``value_number`` (for
-    numbers), ``row_count`` and ``first_row_id``, the lowest ``key`` among the value's rows.
+    Returns the groups, ``column_name``, ``is_missing``, ``value_text`` (except for floats),
+    ``value_number`` (for numbers), ``row_count`` and, with a ``key``, its lowest as ``first_row_id``.
     """
     by_type: dict[DataType, dict[str, Column]] = defaultdict(dict)
     for name, (value, data_type) in _comparable(table, table.columns if names is None else names).items():
@@ -64,10 +66,11 @@ def value_counts(table: DataFrame, names: Sequence[str] | None = None, key: str
     def count(data_type: DataType, values: Mapping[str, Column]) -> DataFrame:
         value = F.col("value")
         return (
-            unpivot(table, values, row_id=row_id)
-            .groupBy("column_name", "value")
+            unpivot(table, values, row_id=row_id, **groups)
+            .groupBy(*groups, "column_name", "value")
             .agg(F.count("*").alias("row_count"), F.min("row_id").alias("first_row_id"))
             .select(
+                *groups,
                 "column_name",
                 value.isNull().alias("is_missing"),
                 (nothing if is_floating(data_type) else value).cast("string").alias("value_text"),
@@ -149,24 +152,28 @@ def profile_columns(table: DataFrame) -> DataFrame:
     )
 
 
-def column_facts(table: DataFrame, counts: DataFrame) -> DataFrame:
-    """Reduce a table's ``value_counts`` to one row per column. Only non-numeric columns get a top value."""
+def total_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Reduce ``value_counts`` to counts of present, missing and distinct values, and a non-numeric top value."""
     missing, rows = F.col("is_missing"), F.col("row_count")
     top = F.min(F.when(~missing & F.isnull("value_number"), F.struct((-rows).alias("rarity"), "value_text")))
-    totals = counts.groupBy("column_name").agg(
+    return counts.groupBy(*keys).agg(
         F.sum(F.when(~missing, rows)).alias("present"),
         F.sum(F.when(missing, rows)).alias("missing"),
         F.count_if(~missing).alias("distinct_count"),
         top["value_text"].alias("top_value"),
         (-top["rarity"]).alias("top_count"),
     )
+
+
+def column_facts(table: DataFrame, counts: DataFrame) -> DataFrame:
+    """From a table's ``value_counts``: each column's place, type, ``total_counts``, and if it is categorical."""
     layout = small_table(
         table.sparkSession,
         [(name, place, data_type) for place, (name, data_type) in enumerate(table.dtypes)],
         "column_name string, column_no int, data_type string",
     )
     return (
-        layout.join(totals, "column_name", "left")
+        layout.join(total_counts(counts, ["column_name"]), "column_name", "left")
         .fillna(0, ["present", "missing", "distinct_count"])
         .withColumn("categorical", (F.col("data_type") == "string") | (F.col("distinct_count") < CATEGORY_LIMIT))
     )

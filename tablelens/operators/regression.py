@@ -50,14 +50,13 @@ class LinearModel:
         products = (finite(name) * weight for name, weight in zip(self.features, self.weights[place]))
         return sum(products, F.lit(self.intercepts[place]))
 
-    def actual_vs_predicted(self, table: DataFrame, key: str) -> DataFrame:
-        """One row per input row and ``target``. Works on streams too, and on rows that lack the targets."""
-        pairs = []
-        for target in self.targets:
+    def actual_vs_predicted(self, table: DataFrame, key: str, targets: Sequence[str] = ()) -> DataFrame:
+        """One row per input row and ``target``, by default each. Works on streams, and without actual values."""
+        targets, pairs = targets or self.targets, []
+        for target in targets:
             actual = F.nanvl(number(target), F.lit(None)) if target in table.columns else F.lit(None)
             pairs += [F.lit(target), actual.cast("double"), self.value(target)]
-        per_target = F.stack(F.lit(len(self.targets)), *pairs)
-        return table.select(column(key), per_target.alias("target", "actual", "predicted"))
+        return table.select(column(key), F.stack(F.lit(len(targets)), *pairs).alias("target", "actual", "predicted"))
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """One row per ``target`` and ``term``: each feature, in its own units, and "intercept"."""

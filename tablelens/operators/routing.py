@@ -1,6 +1,7 @@
 """Having a chat model turn questions about a table into analysis requests."""
 
 import json
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,43 +34,65 @@ Table: {table}"""
 def route_questions(questions: DataFrame, table: DataFrame, model: Loader[ChatModel]) -> DataFrame:
     """Add to each ``question`` the arguments of an analysis request, and an ``error`` if they can't be used.
 
-    The model is asked once per distinct question. Its replies are only ever read as data.
+    If the questions have a ``request_id`` and a ``session_id``, the result is a table of requests.
     """
-    distinct = questions.select(F.col("question").alias("prompt")).dropna().distinct()
-    # Models like to wrap their JSON in prose or code fences.
-    arguments = F.from_json(F.regexp_extract("reply", r"(?s)\{.*\}", 0), ARGUMENT_SCHEMA)
-    routes = materialize(
-        chat(distinct, routing_instructions(table), model)
-        .select(F.col("prompt").alias("question"), F.inline_outer(F.array(arguments)), "error")
-        .withColumn("error", F.coalesce("error", _flaw(table)))
-    )
-    routed = questions.join(as_lookup(routes), "question", "left")
-    return routed.select(*questions.columns, *routes.drop("question").columns)
+    choices = {"analyses": ANALYSES, "comparisons": list(COMPARISONS), "tasks": TASKS}
+    listed = {name: json.dumps(values) for name, values in choices.items()}
+    instructions = INSTRUCTIONS.format(table=describe_columns(table), **listed)
+    return with_arguments(questions, ask_for_arguments(questions, instructions, model, ARGUMENT_SCHEMA, _flaw(table)))
 
 
-def routing_instructions(table: DataFrame) -> str:
-    """The system message: what to reply, and the table's columns with their types and usual values."""
+def describe_columns(table: DataFrame) -> str:
+    """The table's columns with their types and usual values, as JSON for a model's instructions."""
     values = categorical_values(table).where(F.length("value_text").between(1, LONGEST_EXAMPLE))
     usual = first_per_group(values, ["column_name"], [F.desc("row_count"), "value_text"], EXAMPLE_VALUES, "place")
     columns = {name: {"type": data_type} for name, data_type in table.dtypes}
     for _, name, value in sorted(usual.select("place", "column_name", "value_text").collect()):
         columns[name].setdefault("values", []).append(value)
-    choices = {"analyses": ANALYSES, "comparisons": list(COMPARISONS), "tasks": TASKS, "table": columns}
-    return INSTRUCTIONS.format(**{name: json.dumps(value, ensure_ascii=False) for name, value in choices.items()})
+    return json.dumps(columns, ensure_ascii=False)
+
+
+def ask_for_arguments(
+    questions: DataFrame, instructions: str, model: Loader[ChatModel], schema: str, flaw: Column
+) -> DataFrame:
+    """Ask the model once per distinct ``question``, and store the fields of its JSON reply with an ``error``.
+
+    Replies are only ever read as data. ``flaw`` says why a reply's fields are unusable, if they are.
+    """
+    distinct = questions.select(F.col("question").alias("prompt")).dropna().distinct()
+    # Models like to wrap their JSON in prose or code fences.
+    reply = F.regexp_extract("reply", r"(?s)\{.*\}", 0)
+    error = F.coalesce("error", F.when(F.isnull(F.json_object_keys(reply)), "the reply holds no JSON object"))
+    fields = F.inline_outer(F.array(F.from_json(reply, schema)))
+    return materialize(
+        chat(distinct, instructions, model)
+        .select(F.col("prompt").alias("question"), fields, error.alias("error"))
+        .withColumn("error", F.coalesce("error", flaw))
+    )
+
+
+def with_arguments(questions: DataFrame, arguments: DataFrame) -> DataFrame:
+    """Give every asking of a question the row that was stored for its text."""
+    joined = questions.join(as_lookup(arguments), "question", "left")
+    return joined.select(*questions.columns, *arguments.drop("question").columns)
+
+
+def unknown_columns(names: Column, table: DataFrame) -> Column:
+    """A complaint about those of an array's names that the table lacks; null if it has them all."""
+    unknown = F.array_except(F.array_compact(names), F.lit(table.columns))
+    return F.when(F.size(unknown) > 0, F.concat(F.lit("unknown columns: "), F.array_join(unknown, ", ")))
 
 
 def _flaw(table: DataFrame) -> Column:
-    def lacks(name: str, allowed: list[str]) -> Column:
-        return F.isnull(name) | ~F.col(name).isin(allowed)
+    def lacks(name: str, allowed: Iterable[str]) -> Column:
+        return F.isnull(name) | ~F.col(name).isin(list(allowed))
 
     lists = [F.coalesce(name, F.array()) for name in ("targets", "features")]
-    named = F.array_compact(F.concat(F.array("x_column", "y_column", "filter_column"), *lists))
-    unknown = F.array_except(named, F.lit(table.columns))
     bad_axes = F.isnull("x_column") | lacks("y_column", numeric_columns(table))
-    return (
-        F.when(lacks("analysis", list(ANALYSES)), "the reply names no known analysis")
-        .when(F.size(unknown) > 0, F.concat(F.lit("unknown columns: "), F.array_join(unknown, ", ")))
-        .when(F.isnotnull("filter_column") & lacks("filter_op", list(COMPARISONS)), "unknown comparison")
-        .when((F.col("analysis") == TREND_ANALYSIS) & bad_axes, "a trend needs an X and a numeric Y")
-        .when((F.col("analysis") == MACHINE_LEARNING) & lacks("task", list(TASKS)), "the reply names no known task")
+    return F.coalesce(
+        F.when(lacks("analysis", ANALYSES), "the reply names no known analysis"),
+        unknown_columns(F.concat(F.array("x_column", "y_column", "filter_column"), *lists), table),
+        F.when(F.isnotnull("filter_column") & lacks("filter_op", COMPARISONS), "unknown comparison"),
+        F.when((F.col("analysis") == TREND_ANALYSIS) & bad_axes, "a trend needs an X and a numeric Y"),
+        F.when((F.col("analysis") == MACHINE_LEARNING) & lacks("task", TASKS), "the reply names no known task"),
     )

@@ -14,14 +14,13 @@ def newer_versions(changes: DataFrame, table: StoredTable, precedence: Sequence[
     """For each key of ``table``, the change that beats all others and what is stored, if there is one.
 
     The greatest values of the ``precedence`` columns win, null being lowest. They are added as
-    ``version``, which has to be stored with the row.
+    ``version``, which has to be stored with the row. Keys must not be null.
     """
     key = list(table.key)
     winners = best_per_group(changes.withColumn("version", F.struct(*precedence)), key, [F.desc("version")])
     if not table.exists():
         return winners
-    touched = table.read().join(changes.select(key).distinct(), key, "left_semi")
-    stored = touched.select(*key, F.col("version").alias("_stored")).distinct()
+    stored = table.read_matching(changes.select(key)).select(*key, F.col("version").alias("_stored")).distinct()
     is_newer = F.isnull("_stored") | (F.col("version") > F.col("_stored"))
     return winners.join(stored, key, "left").where(is_newer).drop("_stored")
 

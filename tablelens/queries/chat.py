@@ -5,9 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens.models.keyword_router import KeywordRouter
+from tablelens.models.keyword_router import KeywordFigures, KeywordRouter
 from tablelens.models.standins import TemplateChatModel
-from tablelens.operators import chat_retrieval, conversations, generation, routing
+from tablelens.operators import chat_retrieval, conversations, generation, routing, table_answers
 from tablelens.plans.chat import explain_answers, replay_conversations
 from tablelens.queries.lender import ID_COLUMNS, applicant_profile
 from tablelens.sources.tables import read_table
@@ -48,3 +48,10 @@ def route_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     questions = conversations.questions_of(read_table(spark, data_dir, "chat_turns"))
     applicants = read_table(spark, data_dir, "applicants").drop(*ID_COLUMNS)
     return routing.route_questions(questions, applicants, KeywordRouter)
+
+
+def compute_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every logged question that asks for one figure of the applications, that figure's true value."""
+    questions = conversations.questions_of(read_table(spark, data_dir, "chat_turns"))
+    applicants = read_table(spark, data_dir, "applicants").drop(*ID_COLUMNS)
+    return table_answers.compute_answers(questions, applicants, KeywordFigures)

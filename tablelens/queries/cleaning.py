@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tablelens.functions import formats
 from tablelens.operators import cleaning, variants
-from tablelens.operators.suggestions import suggest_rules
+from tablelens.operators.suggestions import as_rule_tables, suggest_rules
 from tablelens.plans.cleaning import clean_by_rules
 from tablelens.plans.merging import merge_latest
 from tablelens.queries.lender import CONTACT_FORMATS, ROW_KEY, cleaning_rules
 from tablelens.sources.tables import read_table
-from tablelens.workspace import scratch_folder
+from tablelens.workspace import materialize, scratch_folder
 
 CONTACT_DETAILS = ("phone", "email", "birth_date", "company", "country")
 # Of an applicant's versions the latest wins; the raw details break ties.
@@ -90,6 +90,13 @@ def suggest_cleaning_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggest_rules(read_table(spark, data_dir, "contacts"))
 
 
+def clean_by_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the contacts without any hand-written rules, by accepting all that are proposed."""
+    contacts = read_table(spark, data_dir, "contacts")
+    rules = as_rule_tables(materialize(suggest_rules(contacts)))
+    return clean_by_rules(contacts, *rules, scratch_folder(spark, "cleaning")).read("cleaned")
+
+
 def contacts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each applicant's latest, standardized details, merged into a stored table season by season."""
     contacts = read_table(spark, data_dir, "contacts").select("applicant_id", *CONTACT_DETAILS, "updated_at")

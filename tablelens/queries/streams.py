@@ -68,9 +68,9 @@ def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
     model, output = _output(spark), _output(spark)
     applicants = read_table(spark, data_dir, "applicants").select(ROW_KEY, *CREDIT_FEATURES, *CREDIT_TERMS)
     train_regression(applicants, CREDIT_TERMS, CREDIT_FEATURES, model.path, ROW_KEY)
-    arriving = replay(applicants, BATCHES)
-    tables.score_arriving_rows(arriving, model.table("model"), ROW_KEY, output.path).awaitTermination()
-    return output.read("scores").where(F.col("target") == "credit_limit").drop("target")
+    arriving, saved = replay(applicants, BATCHES), model.table("model")
+    tables.score_arriving_rows(arriving, saved, ROW_KEY, output.path, targets=["credit_limit"]).awaitTermination()
+    return output.read("scores").drop("target")
 
 
 def stream_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,6 +104,12 @@ class StoredTable:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
         return self._load(current)
 
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that have one of the ``keys``. Row groups outside the keys' range are skipped."""
+        lead = column(keys.columns[0])
+        in_range = lead.between(keys.agg(F.min(lead)).scalar(), keys.agg(F.max(lead)).scalar())
+        return self.read().where(in_range).join(keys.distinct(), keys.columns, "left_semi")
+
     def read_batch(self, batch: Batch) -> DataFrame:
         return self._load([batch])
 

@@ -54,7 +54,7 @@ def remember_arriving_turns(stream: DataFrame, output: str, every: str | None =
     log, memories = tables.table("turns"), tables.table("memories", key=["conv_id"])
 
     def remember(turns: DataFrame, batch: str) -> None:
-        touched = log.append(turns, batch).select("conv_id").distinct()
-        memories.append(conversation_memory(log.read().join(touched, "conv_id", "left_semi")), batch)
+        touched = log.append(turns.sortWithinPartitions("conv_id"), batch).select("conv_id")
+        memories.append(conversation_memory(log.read_matching(touched)), batch)
 
     return start_batches(stream.select("conv_id", "turn", "role", "text"), output, remember, every)

@@ -4,7 +4,7 @@
 state, as in ``state_partitions``.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,9 +88,9 @@ def plot_arriving_rows(
 
 
 def score_arriving_rows(
-    stream: DataFrame, model: StoredTable, key: str, output: str, every: str | None = None
+    stream: DataFrame, model: StoredTable, key: str, output: str, targets: Sequence[str] = (), every: str | None = None
 ) -> StreamingQuery:
-    """Append to ``scores`` the actual and predicted value of each target of a saved regression."""
+    """Append to ``scores`` the actual and predicted value of a saved regression's ``targets``, or of all."""
     regression = load_model(LinearModel, model)
     check_model_columns(column_types(stream), regression.features)
-    return start_table(regression.actual_vs_predicted(stream, key), output, "scores", every)
+    return start_table(regression.actual_vs_predicted(stream, key, targets), output, "scores", every)

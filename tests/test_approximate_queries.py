@@ -1,14 +1,16 @@
 """The queries that estimate, sample or propose, against the exact answers on the whole tables."""
 
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
 
+from tablelens.operators.suggestions import as_rule_tables
 from tablelens.queries import chat, cleaning, cleaning_sql, profiling, profiling_sql, trends, vectors, vectors_sql
-from tablelens.queries.lender_sql import applicant_columns
+from tablelens.queries.lender_sql import APPLICANT_TYPES, applicant_columns
 from tests.brute_force import matrix, usable
-from tests.compare import read_records, records_of, rows_of, run_sql
+from tests.compare import assert_same_rows, read_records, records_of, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -105,3 +107,32 @@ def test_every_logged_question_gets_a_usable_request(spark, data_dir):
             assert row["question"] == f"How does {row['y_column']} differ by {row['x_column']}?"
         is_plot = row["question"].startswith(("How does", "Show the"))
         assert row["analysis"] == ("Trend Analysis" if is_plot else "GPT Analysis")
+
+
+def test_computed_answers_are_the_tables_true_figures(spark, data_dir, applicants):
+    @cache
+    def figure(name, column, filter_column, filter_value):
+        rows = [row for row in applicants if filter_column is None or row[filter_column] == filter_value]
+        values = [row[column] for row in usable(rows, [column])]
+        if name == "frequent_values":
+            counts = Counter(str(value).lower() if isinstance(value, bool) else value for value in values)
+            return ", ".join(sorted(counts, key=lambda value: (-counts[value], value))[:10])
+        if name in ("data_type", "missing"):
+            return APPLICANT_TYPES[column] if name == "data_type" else str(len(rows) - len(values))
+        return {"mean": np.mean, "q50": np.median, "min_value": min, "max_value": max}[name](values)
+
+    for row in records_of(chat.compute_answers(spark, data_dir)):
+        asks_for_a_figure = row["question"].startswith(("How many", "Which values", "is ", "What is"))
+        assert (row["figure"] is not None, row["error"]) == (asks_for_a_figure, None)
+        if asks_for_a_figure:
+            expected = figure(row["figure"], row["column_name"], row["filter_column"], row["filter_value"])
+            assert row["answer"] == expected or float(row["answer"]) == pytest.approx(expected, abs=1e-4)
+        if row["question"].startswith("What is"):
+            assert row["question"].endswith(f"{row['column_name']} of a {row['filter_value']}?")
+
+
+def test_cleaning_by_proposals_equals_cleaning_by_the_same_rules_in_sql(spark, data_dir):
+    formats, variants = as_rule_tables(cleaning.suggest_cleaning_rules(spark, data_dir))
+    rules = {"format_rules": formats.toArrow(), "variant_rules": variants.toArrow()}
+    expected = run_sql(data_dir, cleaning_sql.CLEANING_JOB, **rules)
+    assert_same_rows(cleaning.clean_by_suggestions(spark, data_dir), expected)

@@ -11,6 +11,7 @@ from tablelens.models.standins import TemplateChatModel
 from tablelens.operators.chat_retrieval import profile_retrieval
 from tablelens.operators.conversations import conversation_memory, questions_of, running_context
 from tablelens.operators.routing import route_questions
+from tablelens.operators.table_answers import compute_answers
 from tablelens.plans.chat import explain_answers, replay_conversations
 from tests import brute_force
 from tests.compare import assert_same_rows, records_of, rows_of
@@ -155,7 +156,8 @@ def test_the_stand_in_router_fills_in_every_kind_of_request(table, people):
 def test_unusable_replies_are_flagged_and_repeats_keep_their_rows(table, people, no_broadcast):
     errors = {
         'Sure! ```json\n{"analysis": "Data Cleaning"}\n```': None,
-        "no JSON here": "the reply names no known analysis",
+        "no JSON here": "the reply holds no JSON object",
+        "{}": "the reply names no known analysis",
         json.dumps({"analysis": "Trend Analysis", "x_column": "Job", "y_column": "debt"}): "unknown columns: Job",
         json.dumps(
             {"analysis": "Trend Analysis", "x_column": "debt", "y_column": "job"}
@@ -167,3 +169,23 @@ def test_unusable_replies_are_flagged_and_repeats_keep_their_rows(table, people,
         table("question string", zip([*errors, *errors])), people, lambda: lambda _, prompts: prompts
     )
     assert_same_rows(routed.select("question", "error"), [*errors.items()] * 2)
+
+
+def test_figures_cover_filters_without_rows_and_unusable_replies(table, people):
+    def reply(figure, name, **condition):
+        return json.dumps({"figure": figure, "column_name": name, **condition})
+
+    expected = {
+        reply("q25", "income"): ("2.7500", None),
+        reply("mean", "debt", filter_column="income", filter_value="3.0"): ("6.0000", None),
+        reply("present", "job", filter_value="ignored without a column"): ("12", None),
+        reply("present", "debt", filter_column="job", filter_value="pilot"): ("0", None),
+        reply("mean", "debt", filter_column="job"): (None, None),
+        "{}": (None, None),
+        reply("mean", "job"): (None, "the figure needs a numeric column"),
+        reply("mode", "job"): (None, "the reply names no known figure"),
+        reply("present", None): (None, "the reply names no column"),
+        reply("present", "job", filter_column="`; DROP"): (None, "unknown columns: `; DROP"),
+    }
+    found = compute_answers(table("question string", zip(expected)), people, lambda: lambda _, prompts: prompts)
+    assert {row["question"]: (row["answer"], row["error"]) for row in records_of(found)} == expected

@@ -48,6 +48,7 @@ CHAINS = [
     {f"run-models {PEOPLE} {REQUESTS}": "results"},
     {f"run-sessions {PEOPLE} {REQUESTS} {RULES}": "status"},
     {f"route --table {{data}}/applicants.parquet {QUESTIONS} {ROUTER}": ""},
+    {f"ask-table --table {{data}}/applicants.parquet {QUESTIONS} {ROUTER.replace('Router', 'Figures')}": ""},
     {"reindex --uploads {data}/reports.parquet": ""},
     {"append-vectors --vectors {data}/passage_vectors.parquet --batch first": "quarantine"},
     {f"ask-pdfs --folder {{data}} --questions {{data}}/by_path {READER}": "answers"},
