@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablelens.errors import InvalidRequest
+from tablelens.functions.literals import MISSING_TOKENS
 from tablelens.models.simple_pdf import SimplePdfExtractor
 from tablelens.operators import generation, routing, suggestions, table_answers
 from tablelens.operators.cleaning import formats_for
@@ -60,15 +61,15 @@ def _command(function: Callable) -> Callable:
 
 
 @_command
-def load_csv(folder: str, schema: StructType, output: str) -> None:
+def load_csv(folder: str, schema: StructType, output: str, missing: list = MISSING_TOKENS) -> None:
     """Load new CSV files into one typed table, setting malformed records aside."""
-    loading.load_csv_folder(SparkSession.active(), folder, schema, output)
+    loading.load_csv_folder(SparkSession.active(), folder, schema, output, missing)
 
 
 @_command
-def profile_csv(folder: str, output: str) -> None:
+def profile_csv(folder: str, output: str, missing: list = MISSING_TOKENS) -> None:
     """Infer the column types of CSV files and store the profile of every column."""
-    profiling.profile_csv_folder(SparkSession.active(), folder, output)
+    profiling.profile_csv_folder(SparkSession.active(), folder, output, missing)
 
 
 @_command
@@ -111,9 +112,16 @@ def clean(table: DataFrame, format_rules: DataFrame, variant_rules: DataFrame, o
 
 
 @_command
-def clean_csv(folder: str, schema: StructType, format_rules: DataFrame, variant_rules: DataFrame, output: str) -> None:
+def clean_csv(
+    folder: str,
+    schema: StructType,
+    format_rules: DataFrame,
+    variant_rules: DataFrame,
+    output: str,
+    missing: list = MISSING_TOKENS,
+) -> None:
     """Turn a folder of dirty CSV files into cleaned ones."""
-    cleaning.export_clean_csv(SparkSession.active(), folder, schema, format_rules, variant_rules, output)
+    cleaning.export_clean_csv(SparkSession.active(), folder, schema, format_rules, variant_rules, output, missing)
 
 
 @_command

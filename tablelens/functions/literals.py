@@ -1,12 +1,14 @@
 """What text counts as a missing value, an integer, a decimal number or a boolean."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DoubleType, FractionalType, IntegralType, LongType, StringType
 
 from tablelens.functions.columns import is_finite
 
-# The field texts that mean "no value".
+# The field texts that mean "no value", unless a caller names its own as ``missing``.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "NULL", "null")
 
 INTEGER_PATTERN = r"[+-]?[0-9]+"
@@ -14,8 +16,8 @@ DECIMAL_PATTERN = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 BOOLEAN_PATTERN = r"(?i:true|false)"
 
 
-def missing_as_null(text: Column) -> Column:
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+def missing_as_null(text: Column, missing: Sequence[str] = MISSING_TOKENS) -> Column:
+    return F.when(~text.isin(*missing), text)
 
 
 def parse_as(text: Column, data_type: DataType) -> Column:

@@ -1,8 +1,11 @@
 """Cleaning a table, or a folder of CSV files, by rules."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tablelens.functions.literals import MISSING_TOKENS
 from tablelens.operators.cleaning import Cleaner, skipped_rules
 from tablelens.sources.csv import CSV_FILES, ROW_KEY, accepted, rejected, validate_records
 from tablelens.sources.csv_records import read_pieces
@@ -37,13 +40,20 @@ def clean_by_rules(
 
 
 def export_clean_csv(
-    spark: SparkSession, folder: str, schema: StructType, format_rules: DataFrame, variant_rules: DataFrame, output: str
+    spark: SparkSession,
+    folder: str,
+    schema: StructType,
+    format_rules: DataFrame,
+    variant_rules: DataFrame,
+    output: str,
+    missing: Sequence[str] = MISSING_TOKENS,
 ) -> OutputFolder:
     """Clean the fit records of all files as one table, and write ``cleaned`` as UTF-8 CSV files with headers.
 
     The other tables are ``rejected`` and ``skipped_rules``.
     """
-    validated = materialize(validate_records(read_pieces(Folder(spark, folder, "csv").files()), schema))
+    pieces = read_pieces(Folder(spark, folder, "csv").files())
+    validated = materialize(validate_records(pieces, schema, missing))
     OutputFolder(spark, output).table("rejected").replace(rejected(validated))
     records = accepted(validated).drop(ROW_KEY)
     return clean_by_rules(records, format_rules, variant_rules, output, file_format=CSV_FILES)

@@ -1,9 +1,12 @@
 """Loading a folder of CSV files into one typed table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablelens.functions.literals import MISSING_TOKENS
 from tablelens.sources.csv import ROW_KEY, accepted, rejected, source_file_of, validate_records
 from tablelens.sources.csv_records import read_pieces
 from tablelens.sources.files import Folder, unfinished_claims
@@ -13,7 +16,9 @@ from tablelens.workspace import cached
 LEDGER_SCHEMA = "source_file string, accepted long, rejected long"
 
 
-def load_csv_folder(spark: SparkSession, folder: str, schema: StructType, output: str) -> OutputFolder:
+def load_csv_folder(
+    spark: SparkSession, folder: str, schema: StructType, output: str, missing: Sequence[str] = MISSING_TOKENS
+) -> OutputFolder:
     """Load the files that no earlier run has loaded.
 
     Tables: ``records`` (with ``row_key``), ``rejected`` (with place and reason), ``ledger`` (both
@@ -22,13 +27,15 @@ def load_csv_folder(spark: SparkSession, folder: str, schema: StructType, output
     tables = OutputFolder(spark, output)
     files = Folder(spark, folder, "csv").files()
     for batch, claimed in unfinished_claims(files, tables.table("claims"), done=tables.table("ledger")):
-        store_csv_batch(claimed, schema, tables, batch)
+        store_csv_batch(claimed, schema, missing, tables, batch)
     return tables
 
 
-def store_csv_batch(files: DataFrame, schema: StructType, tables: OutputFolder, batch: str) -> None:
+def store_csv_batch(
+    files: DataFrame, schema: StructType, missing: Sequence[str], tables: OutputFolder, batch: str
+) -> None:
     """Append one batch of files. The ledger counts what was stored, so a batch that it lists is complete."""
-    with cached(validate_records(read_pieces(files), schema)) as validated:
+    with cached(validate_records(read_pieces(files), schema, missing)) as validated:
         fit = tables.table("records").append(accepted(validated), batch)
         unfit = tables.table("rejected").append(rejected(validated), batch)
     outcomes = (

@@ -1,7 +1,10 @@
 """Storing profiles: of CSV files that have no schema yet, and of a table that grows in batches."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from tablelens.functions.literals import MISSING_TOKENS
 from tablelens.operators.filters import head_rows
 from tablelens.operators.moments import accumulate_moments, batch_moments
 from tablelens.operators.profile import categorical_values, profile_columns
@@ -12,7 +15,9 @@ from tablelens.sources.stored import OutputFolder, StoredTable, not_yet_in
 from tablelens.workspace import materialize, run_together
 
 
-def profile_csv_folder(spark: SparkSession, folder: str, output: str) -> OutputFolder:
+def profile_csv_folder(
+    spark: SparkSession, folder: str, output: str, missing: Sequence[str] = MISSING_TOKENS
+) -> OutputFolder:
     """Infer the files' column types from all their records, and profile every column.
 
     Tables: ``records`` (typed, with ``row_key``), ``profile``, ``categorical_values`` and ``head``.
@@ -20,8 +25,8 @@ def profile_csv_folder(spark: SparkSession, folder: str, output: str) -> OutputF
     """
     tables = OutputFolder(spark, output)
     pieces = read_pieces(Folder(spark, folder, "csv").files())
-    schema = infer_schema(pieces)
-    records = tables.table("records").replace(accepted(validate_records(pieces, schema)))
+    schema = infer_schema(pieces, missing)
+    records = tables.table("records").replace(accepted(validate_records(pieces, schema, missing)))
     table = records.drop(ROW_KEY)
     headers = {field.name: field.metadata["header"] for field in schema}
 

@@ -1,10 +1,12 @@
 """Typed tables from CSV files whose columns are matched by name, file by file."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
-from tablelens.functions.literals import inferred_type, missing_as_null, parse_as
+from tablelens.functions.literals import MISSING_TOKENS, inferred_type, missing_as_null, parse_as
 from tablelens.sources.csv_records import read_pieces, records
 from tablelens.sources.files import Folder
 from tablelens.sources.stored import FileFormat
@@ -23,13 +25,15 @@ CSV_FILES = FileFormat(
 )
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, missing: Sequence[str] = MISSING_TOKENS
+) -> DataFrame:
     """The ``accepted`` records of a CSV file or folder. Without a schema, types are inferred from all records."""
     pieces = read_pieces(Folder(spark, path, "csv").files())
-    return accepted(validate_records(pieces, schema or infer_schema(pieces)))
+    return accepted(validate_records(pieces, schema or infer_schema(pieces, missing), missing))
 
 
-def validate_records(pieces: DataFrame, schema: StructType) -> DataFrame:
+def validate_records(pieces: DataFrame, schema: StructType, missing: Sequence[str] = MISSING_TOKENS) -> DataFrame:
     """One row per data record: ``record_no``, its typed ``record`` and, if it is unfit, its ``rejection``.
 
     Columns that a file lacks and fields that a short record lacks are null. A record is unfit if it
@@ -39,7 +43,7 @@ def validate_records(pieces: DataFrame, schema: StructType) -> DataFrame:
     for number, field in enumerate(schema):
         place, text, value = (f"_{step}_{number}" for step in ("place", "text", "value"))
         places[place] = F.array_position("header", field.metadata.get("header", field.name)).cast("int") - 1
-        texts[text] = missing_as_null(F.get("fields", F.col(place)))
+        texts[text] = missing_as_null(F.get("fields", F.col(place)), missing)
         values[value] = parse_as(F.col(text), field.dataType)
         if not isinstance(field.dataType, StringType):
             misfits.append(F.when(F.isnotnull(text) & F.isnull(value), F.col(place)))
@@ -77,7 +81,7 @@ def rejected(validated: DataFrame) -> DataFrame:
     return validated.where(F.isnotnull("rejection")).select("*", "rejection.*").drop("record", "rejection")
 
 
-def infer_schema(pieces: DataFrame) -> StructType:
+def infer_schema(pieces: DataFrame, missing: Sequence[str] = MISSING_TOKENS) -> StructType:
     """A column for every name in any header, with the narrowest type that fits all its values.
 
     Spark can't tell names apart by case, so a later one gets a suffix. A field's metadata holds the
@@ -85,7 +89,7 @@ def infer_schema(pieces: DataFrame) -> StructType:
     """
     is_first_use = F.array_position("header", F.col("column_name")) == F.col("column_no") + 1
     found = (
-        _cells(pieces)
+        _cells(pieces, missing)
         .where(is_first_use)
         .groupBy("column_name")
         .agg(inferred_type(F.col("value")), F.avg("column_no").alias("usual_place"))
@@ -104,10 +108,10 @@ def infer_schema(pieces: DataFrame) -> StructType:
     return StructType(list(fields.values()))
 
 
-def infer_file_schemas(pieces: DataFrame) -> DataFrame:
+def infer_file_schemas(pieces: DataFrame, missing: Sequence[str] = MISSING_TOKENS) -> DataFrame:
     """For each file and header field: its ``data_type`` in that file, and how often it is present and missing."""
     return (
-        _cells(pieces)
+        _cells(pieces, missing)
         .groupBy(*_file_columns(pieces), "column_no", "column_name")
         .agg(
             inferred_type(F.col("value")).alias("data_type"),
@@ -117,14 +121,14 @@ def infer_file_schemas(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _cells(pieces: DataFrame) -> DataFrame:
+def _cells(pieces: DataFrame, missing: Sequence[str]) -> DataFrame:
     """A row per header field and record that isn't too long; and one without a record, so no column is lost."""
     rows = records(pieces).where(~_is_overlong())
     headers = pieces.select(*_file_columns(pieces), "header")
     return (
         rows.unionByName(headers, allowMissingColumns=True)
         .select("*", F.posexplode_outer("header").alias("column_no", "column_name"))
-        .withColumn("value", missing_as_null(F.get("fields", F.col("column_no"))))
+        .withColumn("value", missing_as_null(F.get("fields", F.col("column_no")), missing))
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tablelens.functions.columns import column_types, string_columns
+from tablelens.functions.literals import MISSING_TOKENS
 from tablelens.operators.cleaning import apply_formats
 from tablelens.operators.features import check_model_columns
 from tablelens.operators.profile import text_value_counts
@@ -40,13 +41,14 @@ def load_arriving_csv(
     output: str,
     files_per_batch: int | None = None,
     every: str | None = None,
+    missing: Sequence[str] = MISSING_TOKENS,
 ) -> StreamingQuery:
     """Load CSV files as they arrive into ``records``, ``rejected`` and ``ledger``, as the batch load does."""
 
     def store(arrived: DataFrame, batch: str) -> None:
         # Columns can't be pruned from a micro-batch, so each use of it would read the files again.
         with cached(arrived):
-            store_csv_batch(arrived, schema, OutputFolder(spark, output), batch)
+            store_csv_batch(arrived, schema, missing, OutputFolder(spark, output), batch)
 
     files = without_large_content(Folder(spark, folder, "csv").stream(files_per_batch))
     return start_batches(files, output, store, every)

@@ -25,7 +25,7 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark():
-    session = start_session("local[*]", SMALL_DATA_SETTINGS)
+    session = start_session("local[*, 2]", SMALL_DATA_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

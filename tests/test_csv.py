@@ -77,6 +77,11 @@ def test_a_single_file_is_read_with_inferred_types(spark, tmp_path):
     assert rows_of(result) == [(1, 1.0, True, "1", None, "2024-01-01"), (None, 2.5, False, "true", None, None)]
 
 
+def test_callers_can_name_their_own_missing_values(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("x,country\n1.5,NA\nnan,\n")
+    assert rows_of(read_csv(spark, str(tmp_path), missing=["nan"]), "x", "country") == [(1.5, "NA"), (None, "")]
+
+
 def test_the_profile_keeps_header_names_that_spark_would_confuse(spark, tmp_path, output):
     (tmp_path / "one.csv").write_text("Income,income,,row_key,a.b\n1,x,2,3,4\n1,2,3,4,5,6\n")
     tables = profile_csv_folder(spark, str(tmp_path / "one.csv"), output)

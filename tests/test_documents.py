@@ -1,11 +1,14 @@
 """PDFs, chunks, vector tables and answers. All documents, also the corrupt ones, are made up for the tests."""
 
+import os
+import signal
 from functools import partial
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from tablelens.models.interfaces import Sampling, Span
 from tablelens.models.simple_pdf import SimplePdfExtractor
@@ -14,7 +17,7 @@ from tablelens.operators.embedding import Encoder, embed
 from tablelens.operators.generation import extract_answers, generate_answers, generate_text, truncate_tokens
 from tablelens.operators.retrieval import chunk_text, retrieve_from_documents
 from tablelens.plans.indexing import append_vectors, current_chunks, index_documents, upsert_documents
-from tablelens.plans.question_answering import answer_from_pdfs
+from tablelens.plans.question_answering import answer_from_pdfs, complete_prompts
 from tablelens.plans.resumable import complete_table
 from tablelens.sources.pdf import scan_pdfs
 from tablelens.sources.stored import StoredTable
@@ -175,6 +178,20 @@ def test_sampling_depends_on_the_seed_and_the_key_alone(table):
     assert set(greedy.values()) == {"one two three four fiveone", "long " * 300}
 
 
+def test_workers_that_die_midway_change_no_completion(table, output):
+    def load():
+        def generate(requests):
+            if TaskContext.get().attemptNumber() == 0:
+                os.kill(os.getpid(), signal.SIGKILL)
+            return EchoLanguageModel()(requests)
+
+        return generate
+
+    prompts = table("id long, prompt string", [(key, "one two three") for key in range(50)])
+    stored = complete_prompts(prompts, "prompt", "id", output, load).read()
+    assert_same_rows(stored, generate_text(prompts, "prompt", "id", EchoLanguageModel))
+
+
 def test_stored_work_is_not_done_again_after_a_stop(spark, output, stop_at):
     results, work = StoredTable(spark, output), spark.range(100)
     with stop_at("output", skip=2):
