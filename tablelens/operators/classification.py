@@ -20,8 +20,8 @@ log = logging.getLogger(__name__)
 
 # A target with more distinct values is an id or a measurement, and gets no model.
 MAX_CLASSES = 20_000
-# Tight enough to reach the optimum itself. Any tighter, and the last passes only chase rounding noise.
-TOLERANCE = 1e-9
+# Tight enough that slow progress, as with a rare or separable class, isn't taken for the optimum.
+TOLERANCE = 1e-12
 MAX_ITERATIONS = 1000
 
 

@@ -1,6 +1,6 @@
 """What the queries know about the lender's tables, and the steps that several of them share."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -9,7 +9,6 @@ from tablelens.operators.profile_text import profile_text
 from tablelens.operators.retrieval import retrieve_from_documents
 from tablelens.sources.files import unpack_files
 from tablelens.sources.tables import read_table
-from tablelens.workspace import scratch_folder
 
 ROW_KEY = "row_id"
 ID_COLUMNS = (ROW_KEY, "applicant_id")
@@ -42,13 +41,14 @@ def cleaning_rules(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 
 def csv_folder(spark: SparkSession, data_dir: str) -> str:
     """Unpack the archived CSV uploads into a new folder, as ``<file_id>.csv``."""
-    return _unpacked(read_table(spark, data_dir, "csv_files"), F.format_string("%d.csv", "file_id"))
+    name = F.format_string("%d.csv", "file_id")
+    return unpack_files(read_table(spark, data_dir, "csv_files").withColumn("source_file", name))
 
 
 def pdf_folder(spark: SparkSession, data_dir: str) -> str:
     """Unpack the archived document uploads into a new folder, as ``<doc_id>`` with their own endings."""
-    ending = F.regexp_extract("path", r"\.[A-Za-z0-9]{1,16}\z", 0)
-    return _unpacked(read_table(spark, data_dir, "pdf_files"), F.format_string("%d%s", "doc_id", ending))
+    name = F.format_string("%d%s", "doc_id", F.regexp_extract("path", r"\.[A-Za-z0-9]{1,16}\z", 0))
+    return unpack_files(read_table(spark, data_dir, "pdf_files").withColumn("source_file", name))
 
 
 def report_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,9 +65,3 @@ def describe_vectors(index: DataFrame) -> DataFrame:
     return index.withColumns(
         {"dimension": F.size(vector), "nonzero": nonzero_count(vector), "peak": F.array_max(vector)}
     )
-
-
-def _unpacked(uploads: DataFrame, name: Column) -> str:
-    folder = scratch_folder(uploads.sparkSession, "uploads")
-    unpack_files(uploads.select(name.alias("source_file"), "content"), folder)
-    return folder

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tablelens.sources.filesystem import FileSystem
 from tablelens.sources.stored import StoredTable, not_yet_in
 from tablelens.sources.tables import small_table
-from tablelens.workspace import ship_package
+from tablelens.workspace import scratch_folder, ship_package
 
 _SCAN_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 # By default a stream ignores files that are a week older than the newest it has seen.
@@ -29,7 +29,10 @@ _OPENING_BYTES = 32 << 10
 
 @dataclass(frozen=True)
 class Folder:
-    """The files at or below ``path`` whose names end in ``.<extension>``, in any case."""
+    """The files at or below ``path`` whose names end in ``.<extension>``, in any case.
+
+    As everywhere in Spark, names that start with ``_`` or ``.`` count as hidden, which suits unfinished uploads.
+    """
 
     spark: SparkSession
     path: str
@@ -116,10 +119,11 @@ def number_in_name(source_file: Column) -> Column:
     return F.regexp_extract(source_file, r"((?:\A-)?\d+)\.[^./]*\z", 1).try_cast("long")
 
 
-def unpack_files(files: DataFrame, folder: str) -> None:
-    """Have the executors write rows ``(source_file, content)`` as files below a shared folder."""
+def unpack_files(files: DataFrame) -> str:
+    """Have the executors write rows ``(source_file, content)`` as files below a new scratch folder."""
     spark = files.sparkSession
     ship_package(spark)
+    folder = scratch_folder(spark, "files")
     hadoop = FileSystem(spark, folder)
     hadoop.make_folder(folder)
     uri = hadoop.qualified(folder)
@@ -136,6 +140,7 @@ def unpack_files(files: DataFrame, folder: str) -> None:
             yield batch.select(["source_file"])
 
     files.select("source_file", F.col("content").cast("binary")).mapInArrow(write, "source_file string").count()
+    return folder
 
 
 def read_lines(ranges: DataFrame) -> DataFrame:

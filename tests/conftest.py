@@ -8,6 +8,7 @@ from tablelens.operators.joins import BROADCAST_SETTING
 from tablelens.session import start_session
 from tablelens.sources.stored import StoredTable
 from tablelens.sources.tables import small_table
+from tests.sessions import settings
 
 SMALL_DATA_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
@@ -66,17 +67,6 @@ def stop_at(monkeypatch):
     return stopping
 
 
-@contextmanager
-def settings(spark, **values):
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in values:
-            spark.conf.unset(name)
-
-
 @pytest.fixture
 def no_broadcast(spark):
     """Make every operator take the way that it takes when no side is small."""

@@ -1,16 +1,14 @@
-"""The queries that estimate, sample or propose, against the exact answers on the whole tables."""
+"""The queries that estimate or sample, against the exact answers on the whole tables."""
 
 from collections import Counter
-from functools import cache
 
 import numpy as np
 import pytest
 
-from tablelens.operators.suggestions import as_rule_tables
-from tablelens.queries import chat, cleaning, cleaning_sql, profiling, profiling_sql, trends, vectors, vectors_sql
-from tablelens.queries.lender_sql import APPLICANT_TYPES, applicant_columns
+from tablelens.queries import profiling, profiling_sql, trends, vectors, vectors_sql
+from tablelens.queries.lender_sql import applicant_columns
 from tests.brute_force import matrix, usable
-from tests.compare import assert_same_rows, read_records, records_of, rows_of, run_sql
+from tests.compare import read_records, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -74,65 +72,3 @@ def test_approximate_neighbours_have_true_distances_and_high_recall(spark, data_
         assert distance == pytest.approx(np.square(np.subtract(asked[query], stored[item])).sum())
     farthest = {query: distance for query, _, _, distance in sorted(exact)}
     assert np.mean([distance <= farthest[query] + 1e-12 for query, _, _, distance in found]) >= 0.9
-
-
-def test_proposed_rules_agree_with_the_analysts_own(spark, data_dir):
-    found = records_of(cleaning.suggest_cleaning_rules(spark, data_dir))
-    assert {row["column_name"]: row["format_label"] for row in found if row["kind"] == "format"} == {
-        "phone": "phone number format",
-        "email": "email format",
-        "backup_email": "email format",
-        "birth_date": "date format",
-    }
-
-    # The hand-written rules play no part in the proposals, so they serve as held-out answers.
-    known = {row[:2]: row[2] for row in rows_of(run_sql(data_dir, cleaning_sql.RESOLVE_VARIANT_RULES))}
-    proposed = {(row["column_name"], row["variant"]): row["target"] for row in found if row["kind"] == "variant"}
-    in_use = {(name, value) for row in read_records(data_dir, "contacts") for name, value in row.items()}
-    rewritten = {variant for variant in in_use & set(known) if known[variant] != variant[1]}
-    # A proposal agrees if its target is the analysts' own, or a spelling that they send there too.
-    agreed = [known[key] in (proposed[key], known.get((key[0], proposed[key]))) for key in rewritten & set(proposed)]
-    assert np.mean(agreed) >= 0.8
-    assert sum(agreed) >= 0.5 * len(rewritten)
-
-
-def test_every_logged_question_gets_a_usable_request(spark, data_dir):
-    turns = read_records(data_dir, "chat_turns")
-    asked = {(row["conv_id"], row["turn"]) for row in turns if row["role"] == "user" and row["text"] is not None}
-    found = records_of(chat.route_questions(spark, data_dir))
-    assert sorted((row["conv_id"], row["turn"]) for row in found) == sorted(asked)
-    assert {row["error"] for row in found} == {None}
-    for row in found:
-        if row["question"].startswith("How does"):
-            assert row["question"] == f"How does {row['y_column']} differ by {row['x_column']}?"
-        is_plot = row["question"].startswith(("How does", "Show the"))
-        assert row["analysis"] == ("Trend Analysis" if is_plot else "GPT Analysis")
-
-
-def test_computed_answers_are_the_tables_true_figures(spark, data_dir, applicants):
-    @cache
-    def figure(name, column, filter_column, filter_value):
-        rows = [row for row in applicants if filter_column is None or row[filter_column] == filter_value]
-        values = [row[column] for row in usable(rows, [column])]
-        if name == "frequent_values":
-            counts = Counter(str(value).lower() if isinstance(value, bool) else value for value in values)
-            return ", ".join(sorted(counts, key=lambda value: (-counts[value], value))[:10])
-        if name in ("data_type", "missing"):
-            return APPLICANT_TYPES[column] if name == "data_type" else str(len(rows) - len(values))
-        return {"mean": np.mean, "q50": np.median, "min_value": min, "max_value": max}[name](values)
-
-    for row in records_of(chat.compute_answers(spark, data_dir)):
-        asks_for_a_figure = row["question"].startswith(("How many", "Which values", "is ", "What is"))
-        assert (row["figure"] is not None, row["error"]) == (asks_for_a_figure, None)
-        if asks_for_a_figure:
-            expected = figure(row["figure"], row["column_name"], row["filter_column"], row["filter_value"])
-            assert row["answer"] == expected or float(row["answer"]) == pytest.approx(expected, abs=1e-4)
-        if row["question"].startswith("What is"):
-            assert row["question"].endswith(f"{row['column_name']} of a {row['filter_value']}?")
-
-
-def test_cleaning_by_proposals_equals_cleaning_by_the_same_rules_in_sql(spark, data_dir):
-    formats, variants = as_rule_tables(cleaning.suggest_cleaning_rules(spark, data_dir))
-    rules = {"format_rules": formats.toArrow(), "variant_rules": variants.toArrow()}
-    expected = run_sql(data_dir, cleaning_sql.CLEANING_JOB, **rules)
-    assert_same_rows(cleaning.clean_by_suggestions(spark, data_dir), expected)

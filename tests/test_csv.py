@@ -140,6 +140,6 @@ def test_no_file_is_loaded_twice_across_stops_and_reruns(spark, tmp_path, output
     assert_same_rows(tables.read("ledger"), [("a.csv", 1, 1), ("late.csv", 1, 0), ("header.csv", 0, 0)])
 
 
-def test_unpacking_stays_inside_its_folder(table, output):
+def test_unpacking_stays_inside_its_folder(table):
     with pytest.raises(Exception, match="not a path below the folder"):
-        unpack_files(table("source_file string, content string", [("../escaped.csv", "")]), output)
+        unpack_files(table("source_file string, content string", [("../escaped.csv", "")]))

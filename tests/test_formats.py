@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablelens.functions.formats import standardize_date, standardize_email, standardize_phone
 from tests.compare import rows_of
-from tests.conftest import settings
+from tests.sessions import settings
 
 PHONES = {
     "(91) 9876543210, 2362": "+919876543210 Ext 2362",

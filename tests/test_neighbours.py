@@ -8,8 +8,8 @@ from tablelens.operators.cell_index import CellIndex
 from tablelens.operators.joins import BROADCAST_SETTING
 from tablelens.operators.neighbours import nearest
 from tests.compare import assert_same_rows, plan_of, rows_of
-from tests.conftest import settings
 from tests.samples import INF, NAN
+from tests.sessions import settings
 
 PLAIN = Search(k=3, query_key=["query"], item_key=["item"], dimension=3)
 SEARCHES = {

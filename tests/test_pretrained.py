@@ -12,8 +12,8 @@ from tablelens.models import pretrained
 from tablelens.models.interfaces import Continuation, Sampling, Span
 from tablelens.queries.retrieval import SENTENCE_MODEL_SETTING, embed_text_pretrained
 from tests.compare import rows_of
-from tests.conftest import settings
 from tests.samples import ODD_TABLES, write_tables
+from tests.sessions import settings
 
 VOCABULARY = {"?": 0, "red": 1, "fox": 2}
 TOKEN_VECTORS = np.random.default_rng(0).normal(size=(len(VOCABULARY), 384)).astype(np.float32)

@@ -10,7 +10,7 @@ from tablelens.sources import stored
 from tablelens.sources.stored import StoredTable
 from tablelens.sources.tables import open_table
 from tests.compare import assert_same_rows, rows_of
-from tests.conftest import settings
+from tests.sessions import settings
 
 
 def test_a_named_batch_is_stored_once(spark, output):
