@@ -2,7 +2,7 @@
 
 This is an inverted-file index (Jégou, Douze and Schmid, 2011). How many cells a query has to probe
 depends on the data, so that number is measured for the wanted recall instead of being fixed.
-Sorting costs one comparison per vector and cell, so it pays once more queries than cells share it.
+Sorting costs one comparison per vector and cell, so it pays when it serves more queries than it has cells.
 """
 
 import math
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tablelens.operators.block_search import VECTOR, Search
 from tablelens.operators.filters import sample_rows
 from tablelens.operators.geometry import as_matrix, nearest_center, row_slices, settle_centers, squared_distances
-from tablelens.operators.neighbours import nearest
+from tablelens.operators.neighbours import nearest, top_hits
 from tablelens.workspace import materialize, run_together, ship_package
 
 MAX_CELLS = 1024
@@ -40,7 +40,7 @@ class CellIndex:
     @classmethod
     def fit(cls, queries: DataFrame, items: DataFrame, search: Search, recall: float = 0.97) -> Self:
         """Place cells among ``items``, and probe enough of them for typical ``queries`` to reach ``recall``."""
-        if search.cosine or search.within or search.below:
+        if search.cosine or search.within or search.below or search.unlike:
             raise ValueError("the cell index serves plain Euclidean searches; scale vectors to unit length for cosine")
 
         def sample(side: DataFrame, key: Sequence[str], count: int) -> np.ndarray:
@@ -77,7 +77,8 @@ class CellIndex:
         probing = materialize(self._with_cells(queries, self.probes))
         [probed] = probing.agg(F.collect_set("cell")).first()
         nearby = sorted_items.where(F.col("cell").isin(probed))
-        return nearest(probing, nearby, replace(search, within=["cell"])).drop("cell")
+        hits_by_cell = nearest(probing, nearby, replace(search, within=["cell"]))
+        return top_hits(hits_by_cell.drop("cell"), search)
 
     def _with_cells(self, side: DataFrame, count: int) -> DataFrame:
         """One row for each of a searchable vector's ``count`` nearest cells."""

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablelens.errors import InvalidRequest
 from tablelens.functions.columns import column, column_types, number
 from tablelens.functions.vectors import squared_distance
 from tablelens.operators.block_search import Search
@@ -42,6 +43,8 @@ def select_k(
 
     Returns one row per ``k`` and cluster: its summary, the ``silhouette`` of that k, and ``chosen``.
     """
+    if min(ks) < 2:
+        raise InvalidRequest("a silhouette needs at least two clusters")
     spark = table.sparkSession
     fitted = fit_kmeans_for_each(table, columns, key, ks, seed)
     complete = {k: clusters for k, clusters in fitted.items() if len(clusters.centers) == k}

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from tablelens.functions.literals import MISSING_TOKENS
 from tablelens.sources.csv import ROW_KEY, accepted, rejected, source_file_of, validate_records
 from tablelens.sources.csv_records import read_pieces
-from tablelens.sources.files import Folder, unfinished_claims
+from tablelens.sources.files import Folder, listing, unfinished_claims
 from tablelens.sources.stored import OutputFolder
 from tablelens.workspace import cached
 
@@ -39,7 +39,8 @@ def store_csv_batch(
         fit = tables.table("records").append(accepted(validated), batch)
         unfit = tables.table("rejected").append(rejected(validated), batch)
     outcomes = (
-        files.select("source_file", F.lit(None).cast("boolean").alias("is_fit"))
+        listing(files)
+        .select("source_file", F.lit(None).cast("boolean").alias("is_fit"))
         .union(fit.select(source_file_of(F.col(ROW_KEY)), F.lit(True)))
         .union(unfit.select("source_file", F.lit(False)))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
+from tablelens.functions.columns import constant, let
 from tablelens.functions.literals import MISSING_TOKENS, inferred_type, missing_as_null, parse_as
 from tablelens.sources.csv_records import read_pieces, records
 from tablelens.sources.files import Folder
@@ -39,27 +40,17 @@ def validate_records(pieces: DataFrame, schema: StructType, missing: Sequence[st
     Columns that a file lacks and fields that a short record lacks are null. A record is unfit if it
     has more fields than its header, or else by its leftmost value that isn't of its column's type.
     """
-    places, texts, values, misfits = {}, {}, {}, []
-    for number, field in enumerate(schema):
-        place, text, value = (f"_{step}_{number}" for step in ("place", "text", "value"))
-        places[place] = F.array_position("header", field.metadata.get("header", field.name)).cast("int") - 1
-        texts[text] = missing_as_null(F.get("fields", F.col(place)), missing)
-        values[value] = parse_as(F.col(text), field.dataType)
-        if not isinstance(field.dataType, StringType):
-            misfits.append(F.when(F.isnotnull(text) & F.isnull(value), F.col(place)))
-
-    misfit = F.array_min(F.array(misfits).cast("array<int>"))
-    nothing = F.lit(None).cast("string")
-    rejection = F.when(_is_overlong(), _rejection("too_many_fields", nothing, nothing)).when(
-        misfit.isNotNull(), _rejection("bad_value", F.get("header", misfit), F.get("fields", misfit))
-    )
-    record = F.struct([F.col(value).alias(field.name) for value, field in zip(values, schema)])
-    return (
-        records(pieces.withColumns(places))
-        .withColumns(texts)
-        .withColumns(values)
-        .select(*_file_columns(pieces), "record_no", record.alias("record"), rejection.alias("rejection"))
-    )
+    headers = constant([field.metadata.get("header", field.name) for field in schema], "array<string>")
+    places = F.transform(headers, lambda name: F.array_position("header", name).cast("int") - 1)
+    texts = F.transform("places", lambda place: missing_as_null(F.get("fields", place), missing))
+
+    def validated(texts: Column) -> Column:
+        values = [parse_as(texts[number], field.dataType).alias(field.name) for number, field in enumerate(schema)]
+        return let(F.struct(values), lambda record: F.struct(record, _rejection(record, texts, schema)))
+
+    # As a generator's output, a record is parsed once and not again for each filter on the result.
+    outcome = F.inline(F.array(let(texts, validated))).alias("record", "rejection")
+    return records(pieces.withColumn("places", places)).select(*_file_columns(pieces), "record_no", outcome)
 
 
 def accepted(validated: DataFrame) -> DataFrame:
@@ -116,19 +107,19 @@ def infer_file_schemas(pieces: DataFrame, missing: Sequence[str] = MISSING_TOKEN
         .agg(
             inferred_type(F.col("value")).alias("data_type"),
             F.count("value").alias("present"),
-            (F.count("record_no") - F.count("value")).alias("missing"),
+            (F.count_if(F.col("record_no") > 0) - F.count("value")).alias("missing"),
         )
     )
 
 
 def _cells(pieces: DataFrame, missing: Sequence[str]) -> DataFrame:
-    """A row per header field and record that isn't too long; and one without a record, so no column is lost."""
-    rows = records(pieces).where(~_is_overlong())
-    headers = pieces.select(*_file_columns(pieces), "header")
+    """A row per header field and record that isn't too long. The header's own rows keep empty columns in view."""
+    text = F.when(F.col("record_no") > 0, F.get("fields", F.col("column_no")))
     return (
-        rows.unionByName(headers, allowMissingColumns=True)
+        records(pieces, with_header=True)
+        .where(~_is_overlong())
         .select("*", F.posexplode_outer("header").alias("column_no", "column_name"))
-        .withColumn("value", missing_as_null(F.get("fields", F.col("column_no")), missing))
+        .withColumn("value", missing_as_null(text, missing))
     )
 
 
@@ -140,5 +131,13 @@ def _is_overlong() -> Column:
     return F.size("fields") > F.size("header")
 
 
-def _rejection(reason: str, column_name: Column, raw_value: Column) -> Column:
-    return F.struct(F.lit(reason).alias("reason"), column_name.alias("column_name"), raw_value.alias("raw_value"))
+def _rejection(record: Column, texts: Column, schema: StructType) -> Column:
+    misfits = [
+        F.when(texts[number].isNotNull() & record[field.name].isNull(), F.col("places")[number])
+        for number, field in enumerate(schema)
+        if not isinstance(field.dataType, StringType)
+    ]
+    leftmost = F.when(~_is_overlong(), F.array_min(F.array(misfits).cast("array<int>")))
+    reason = F.when(_is_overlong(), "too_many_fields").when(leftmost.isNotNull(), "bad_value")
+    details = F.get("header", leftmost).alias("column_name"), F.get("fields", leftmost).alias("raw_value")
+    return F.when(reason.isNotNull(), F.struct(reason.alias("reason"), *details))

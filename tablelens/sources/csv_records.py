@@ -55,13 +55,13 @@ def without_large_content(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> D
     return files.where(~is_large).unionByName(files.where(is_large).drop("content"), allowMissingColumns=True)
 
 
-def records(pieces: DataFrame) -> DataFrame:
-    """One row per data record, with its ``record_no`` in the file, from 1, and its unquoted ``fields``."""
+def records(pieces: DataFrame, with_header: bool = False) -> DataFrame:
+    """One row per record, with its unquoted ``fields`` and its ``record_no`` in the file; the header has 0."""
     found = F.posexplode(F.regexp_extract_all("text", F.lit(_RECORD), 0)).alias("_place", "_record")
     return (
         pieces.select("*", found)
         .withColumn("record_no", F.col("records_before") + F.col("_place"))
-        .where(F.col("record_no") > 0)
+        .where(F.col("record_no") >= (0 if with_header else 1))
         # As a generator's output the fields are split once, however many later filters use them.
         .withColumn("fields", F.explode(F.array(_fields(F.col("_record")))))
         .drop("text", "records_before", "_place", "_record")

@@ -44,7 +44,7 @@ class Folder:
         if include_empty:
             # Spark has listed these names already in order to plan the scan.
             listed = small_table(self.spark, [(_hadoop_path(uri),) for uri in scan.inputFiles()], "path string")
-            empty = listed.join(scan.select("path"), "path", "left_anti")
+            empty = listed.join(listing(scan), "path", "left_anti")
             scan = scan.union(empty.select("path", F.lit(None), F.lit(0), F.lit(b"")))
         return self._named(scan)
 
@@ -75,13 +75,18 @@ def stream_options(files_per_batch: int | None) -> dict[str, object]:
     return {"maxFileAge": _ANY_AGE} | ({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
 
 
+def listing(files: DataFrame) -> DataFrame:
+    """The files without their content. No file is opened for this, so a task per core is plenty."""
+    return files.drop("content").coalesce(files.sparkSession.sparkContext.defaultParallelism)
+
+
 def packed(files: DataFrame) -> tuple[DataFrame, int]:
     """The files in tasks sized by their real bytes, and the length of the largest.
 
     Spark plans 4 MB for opening any file, which would give a folder of small uploads a task, and then
     an output file, for every 32 of them.
     """
-    count, total, largest = files.agg(F.count("*"), F.sum("length"), F.max("length")).first()
+    count, total, largest = listing(files).agg(F.count("*"), F.sum("length"), F.max("length")).first()
     cores = files.sparkSession.sparkContext.defaultParallelism
     tasks_per_core = ((total or 0) + count * _OPENING_BYTES) // (_TASK_BYTES * cores) + 1
     return files.coalesce(cores * tasks_per_core), largest or 0
@@ -93,7 +98,7 @@ def unfinished_claims(files: DataFrame, claims: StoredTable, done: StoredTable)
     A batch's files are fixed before any of them is processed, so a job that writes several tables
     under the batch's name can stop between two of them and still handle each file exactly once.
     """
-    unseen = not_yet_in(claims, files.select("source_file", "modified_at"), ["source_file"]).hint("rebalance")
+    unseen = not_yet_in(claims, listing(files).select("source_file", "modified_at"), ["source_file"])
     if not claims.exists():
         claims.append(unseen, "first")
         yield "first", files
@@ -110,7 +115,7 @@ def _claimed(files: DataFrame, claim: DataFrame) -> DataFrame:
     oldest = claim.agg(F.unix_micros(F.min("modified_at"))).first()[0]
     modified = F.col("modified_at")
     recent = files.where(modified.isNull() | (modified >= F.timestamp_micros(F.lit(oldest).cast("long"))))
-    others = recent.select("source_file").join(claim, "source_file", "left_anti")
+    others = listing(recent).join(claim, "source_file", "left_anti")
     return recent if others.isEmpty() else recent.join(claim, "source_file", "left_semi")
 
 

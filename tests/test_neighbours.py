@@ -85,3 +85,13 @@ def test_the_cell_index_reaches_its_recall_from_a_few_cells(table):
     assert index.probes <= len(index.centers) / 10
     assert len(found) == len(exact) and len(found & exact) >= 0.93 * len(exact)
     assert index == CellIndex.fit(asking.where("query < 200"), offered.repartition(3), search)
+
+
+def test_probing_all_cells_is_exact_also_when_the_items_are_the_small_side(spark, table):
+    queries, items = made_up_rows(200, 0), made_up_rows(10, 1)
+    asking = table("query long, shelf long, embedding array<float>", queries)
+    offered = table("item long, shelf long, embedding array<float>", items).drop("shelf")
+    index = CellIndex([[-1.0, 0.0, 0.0], [1.0, 0.0, 0.0]], probes=2)
+    with settings(spark, **{BROADCAST_SETTING: "5000"}):
+        hits = index.nearest(asking, index.sort_items(offered), PLAIN)
+    assert_same_rows(rows_of(hits, "query", "hit_rank", "item", "distance"), all_pairs(queries, items, PLAIN))
