@@ -23,6 +23,8 @@ from tablelens.workspace import scratch_folder, ship_package
 _SCAN_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 # By default a stream ignores files that are a week older than the newest it has seen.
 _ANY_AGE = "36500d"
+# Empty files are known by name only. They count as the newest, so that no filter on age loses them.
+_UNKNOWN_AGE = "9000-01-01"
 _TASK_BYTES = 64 << 20
 _OPENING_BYTES = 32 << 10
 
@@ -45,7 +47,7 @@ class Folder:
             # Spark has listed these names already in order to plan the scan.
             listed = small_table(self.spark, [(_hadoop_path(uri),) for uri in scan.inputFiles()], "path string")
             empty = listed.join(listing(scan), "path", "left_anti")
-            scan = scan.union(empty.select("path", F.lit(None), F.lit(0), F.lit(b"")))
+            scan = scan.union(empty.select("path", F.to_timestamp(F.lit(_UNKNOWN_AGE)), F.lit(0), F.lit(b"")))
         return self._named(scan)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
@@ -113,8 +115,7 @@ def unfinished_claims(files: DataFrame, claims: StoredTable, done: StoredTable)
 def _claimed(files: DataFrame, claim: DataFrame) -> DataFrame:
     """Select the claimed files by age if that suffices, since a join may have to shuffle their contents."""
     oldest = claim.agg(F.unix_micros(F.min("modified_at"))).first()[0]
-    modified = F.col("modified_at")
-    recent = files.where(modified.isNull() | (modified >= F.timestamp_micros(F.lit(oldest).cast("long"))))
+    recent = files.where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest).cast("long")))
     others = listing(recent).join(claim, "source_file", "left_anti")
     return recent if others.isEmpty() else recent.join(claim, "source_file", "left_semi")
 

@@ -16,6 +16,7 @@ from tablelens.sources.csv import CSV_FILES, accepted, read_csv, rejected, valid
 from tablelens.sources.csv_records import read_pieces, records, whole_files
 from tablelens.sources.files import Folder, unpack_files
 from tablelens.sources.stored import StoredTable
+from tests import sessions
 from tests.brute_force import csv_records
 from tests.compare import assert_same_rows, rows_of
 
@@ -140,6 +141,17 @@ def test_no_file_is_loaded_twice_across_stops_and_reruns(spark, tmp_path, output
     assert_same_rows(tables.read("ledger"), [("a.csv", 1, 1), ("late.csv", 1, 0), ("header.csv", 0, 0)])
 
 
+def test_a_rerun_does_not_open_the_files_it_has_loaded(spark, tmp_path, output):
+    folder, schema = tmp_path / "inbox", StructType.fromDDL("n long")
+    folder.mkdir()
+    (folder / "old.csv").write_text("n\n" + "1\n" * 50)
+    load_csv_folder(spark, str(folder), schema, output)
+    (folder / "new.csv").write_text("n\n2\n")
+    # Opening a file longer than this fails.
+    with sessions.settings(spark, **{"spark.sql.sources.binaryFile.maxLength": "10"}):
+        assert load_csv_folder(spark, str(folder), schema, output).read("records").count() == 51
+
+
 def test_unpacking_stays_inside_its_folder(table):
     with pytest.raises(Exception, match="not a path below the folder"):
         unpack_files(table("source_file string, content string", [("../escaped.csv", "")]))
