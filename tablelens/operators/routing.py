@@ -14,11 +14,12 @@ from tablelens.operators.joins import as_lookup
 from tablelens.operators.ordering import first_per_group
 from tablelens.operators.profile import categorical_values
 from tablelens.operators.requests import ANALYSES, ARGUMENT_SCHEMA, MACHINE_LEARNING, TASKS, TREND_ANALYSIS
-from tablelens.workspace import materialize
+from tablelens.workspace import materialize, task_count
 
 # The model is shown each categorical column's most frequent values, apart from free text.
 EXAMPLE_VALUES = 30
 LONGEST_EXAMPLE = 60
+QUESTIONS_PER_TASK = 1000
 
 INSTRUCTIONS = """\
 Decide how a question about the table below should be answered. Reply with one JSON object and nothing \
@@ -60,6 +61,7 @@ def ask_for_arguments(
     Replies are only ever read as data. ``flaw`` says why a reply's fields are unusable, if they are.
     """
     distinct = questions.select(F.col("question").alias("prompt")).dropna().distinct()
+    distinct = distinct.repartition(task_count(questions.sparkSession, questions.count(), QUESTIONS_PER_TASK))
     # Models like to wrap their JSON in prose or code fences.
     reply = F.regexp_extract("reply", r"(?s)\{.*\}", 0)
     error = F.coalesce("error", F.when(F.isnull(F.json_object_keys(reply)), "the reply holds no JSON object"))

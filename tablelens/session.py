@@ -4,14 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from tablelens.workspace import LISTING_TASKS_SETTING
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    LISTING_TASKS_SETTING: "64",
     # Split a hot join key even when the step after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Each batch of a file stream is listed with one task per file, up to this many.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # The JVM only interprets methods above 8,000 bytes, which whole-stage code for wide tables exceeds.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Jobs of many steps, and streams, would otherwise compile the same code again and again.

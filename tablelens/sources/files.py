@@ -25,7 +25,7 @@ _SCAN_SCHEMA = "path string, modificationTime timestamp, length long, content bi
 _ANY_AGE = "36500d"
 # Empty files are known by name only. They count as the newest, so that no filter on age loses them.
 _UNKNOWN_AGE = "9000-01-01"
-_TASK_BYTES = 64 << 20
+_TASK_BYTES = 32 << 20
 _OPENING_BYTES = 32 << 10
 
 
@@ -83,15 +83,15 @@ def listing(files: DataFrame) -> DataFrame:
 
 
 def packed(files: DataFrame) -> tuple[DataFrame, int]:
-    """The files in tasks sized by their real bytes, and the length of the largest.
+    """The files in fewer tasks if they are all small, and the length of the largest.
 
     Spark plans 4 MB for opening any file, which would give a folder of small uploads a task, and then
-    an output file, for every 32 of them.
+    an output file, for every 32 of them. It also lines files up by size, so tasks are sized for the largest.
     """
-    count, total, largest = listing(files).agg(F.count("*"), F.sum("length"), F.max("length")).first()
+    count, largest = listing(files).agg(F.count("*"), F.zeroifnull(F.max("length"))).first()
     cores = files.sparkSession.sparkContext.defaultParallelism
-    tasks_per_core = ((total or 0) + count * _OPENING_BYTES) // (_TASK_BYTES * cores) + 1
-    return files.coalesce(cores * tasks_per_core), largest or 0
+    tasks = max(cores, min(count, count * (largest + _OPENING_BYTES) // _TASK_BYTES))
+    return files.coalesce(tasks), largest
 
 
 def unfinished_claims(files: DataFrame, claims: StoredTable, done: StoredTable) -> Iterator[tuple[str, DataFrame]]:

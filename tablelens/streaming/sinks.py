@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tablelens.sources.stored import OutputFolder
-from tablelens.workspace import PARTITIONS_SETTING
+from tablelens.workspace import PARTITIONS_SETTING, session_setting
 
 _starting = threading.Lock()
 
@@ -55,10 +55,5 @@ def state_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
     Spark takes that number from the session once and for all, and every partition costs several files
     per batch however little it holds, so it should follow the stream's size and not the session's.
     """
-    with _starting:
-        usual = spark.conf.get(PARTITIONS_SETTING)
-        spark.conf.set(PARTITIONS_SETTING, count or usual)
-        try:
-            yield
-        finally:
-            spark.conf.set(PARTITIONS_SETTING, usual)
+    with _starting, session_setting(spark, PARTITIONS_SETTING, count):
+        yield

@@ -19,6 +19,8 @@ from tablelens.sources.filesystem import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+# Each batch of a file stream is listed with one task per file, up to this setting's value.
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 CONCURRENT_ACTIONS = 6
 
 _shipped_to: WeakSet[SparkContext] = WeakSet()
@@ -59,6 +61,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: int | None) -> Iterator[None]:
+    """Give one of Spark's own settings another value inside the block. None leaves it as it is."""
+    usual = spark.conf.get(name)
+    spark.conf.set(name, usual if value is None else value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, usual)
+
+
 def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
     """Tasks in proportion to the rows, up to the session's parallelism; for work that Spark can't size by bytes."""
     most = max(int(spark.conf.get(PARTITIONS_SETTING)), spark.sparkContext.defaultParallelism)
