@@ -131,7 +131,8 @@ def _merged_parts(turns: DataFrame, trained_role: str, part_turns: int) -> DataF
 
 def _stretch(first_role: Column, last_role: Column, body: Column, spans: Column) -> Column:
     """Consecutive turns, rendered but for the opening of the first block and the end of the last."""
-    return F.struct(first_role.alias("first_role"), last_role.alias("last_role"), body.alias("body"), spans.alias("spans"))
+    roles = first_role.alias("first_role"), last_role.alias("last_role")
+    return F.struct(*roles, body.alias("body"), spans.alias("spans"))
 
 
 def _span(start: Column, length: Column) -> Column:

@@ -14,8 +14,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     one, and moves on to that one's parent. Chains halve until only stars are left. No node's neighbours are ever
     gathered, and every pass is stored, so that a lost executor costs one pass at most.
     """
-    edges = links.where(F.col("left") != F.col("right"))
-    edges = materialize(edges.select(F.greatest("left", "right").alias("node"), F.least("left", "right").alias("parent")))
+    edges = links.select(F.greatest("left", "right").alias("node"), F.least("left", "right").alias("parent"))
+    edges = materialize(edges.where(F.col("node") != F.col("parent")))
     while True:
         smallest = materialize(edges.groupBy("node").agg(F.min("parent").alias("smallest")))
         small = fits_broadcast(smallest)

@@ -45,10 +45,10 @@ def find_benchmark_items(
     shingle_words: int = SHINGLE_WORDS,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """``(doc_id, digest, item_id, containment)`` wherever an item of ``benchmark (item_id, text)`` reaches ``threshold``.
+    """``(doc_id, digest, item_id, containment)`` wherever an item's containment reaches ``threshold``.
 
-    Case and ASCII punctuation are ignored. An item shorter than a shingle must occur as a whole. Null and wordless
-    texts match nothing, on either side. Repeated rows give one pair.
+    ``benchmark`` has ``(item_id, text)``. Case and ASCII punctuation are ignored. An item shorter than a shingle must
+    occur as a whole. Null and wordless texts match nothing, on either side. Repeated rows give one pair.
 
     The benchmark is indexed in blocks measured to stay within ``block_bytes``; each takes one scan of the corpus.
     """

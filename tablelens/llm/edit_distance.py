@@ -1,7 +1,5 @@
 """Levenshtein distance up to a bound, as a banded bit-parallel column expression (Myers 1999; Hyyrö 2003)."""
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,8 +51,8 @@ def _scan_band(rows: Column, columns: Column, max_edits: int) -> Column:
         return F.bitwise_not(first.bitwiseOR(second)).bitwiseAND(band)
 
     def equal_rows(character: Column, place: Column) -> Column:
-        bits = (F.when(F.get(rows, place + (bit - max_edits)) == character, 1 << bit).otherwise(0) for bit in range(width))
-        return reduce(lambda low, high: low + high.cast("long"), bits).cast("long")
+        equal = (F.get(rows, place + (bit - max_edits)).eqNullSafe(character) for bit in range(width))
+        return sum(flag.cast("long") * (1 << bit) for bit, flag in enumerate(equal))
 
     def step(state: Column, equal: Column) -> Column:
         up, down = state["up"], state["down"]

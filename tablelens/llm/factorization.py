@@ -30,7 +30,8 @@ class FactorizationMachine:
         """All pairs in linear time: their sum is half of the squared sum minus the sum of squares."""
         features, values = row
         terms = self.factors[features] * values[:, None]
-        return float(self.weights[features] @ values + (np.square(terms.sum(axis=0)).sum() - np.square(terms).sum()) / 2)
+        interactions = (np.square(terms.sum(axis=0)).sum() - np.square(terms).sum()) / 2
+        return float(self.weights[features] @ values + interactions)
 
     def probability(self, row: SparseRow) -> float:
         return (1 + math.tanh(self.log_odds(row) / 2)) / 2

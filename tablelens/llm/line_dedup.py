@@ -106,7 +106,8 @@ class _SegmentJoin:
         of look-alikes in linear time. Only those left over are compared with the rest.
         """
         earliest = F.min(F.struct("first", "line_id", "bigrams")).alias("earliest")
-        leaders = materialize(self.entries.groupBy("key", "indexed").agg(earliest).select("key", "indexed", "earliest.*"))
+        leaders = self.entries.groupBy("key", "indexed").agg(earliest)
+        leaders = materialize(leaders.select("key", "indexed", "earliest.*"))
         settled = materialize(self.links(self.entries, leaders).select("line_id").distinct())
         left_over = materialize(self.entries.join(settled, "line_id", "left_anti"))
         return settled.union(self.links(left_over, self.entries).select("line_id").distinct())

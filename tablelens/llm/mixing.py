@@ -78,8 +78,9 @@ def mix_sources(
     tasks = int(documents.sparkSession.conf.get(PARTITIONS_SETTING))
     law, identity, copies, batch, copy = spare_names(documents, 5)
     drawn = F.col(law)["fewest"] + let(uniform(identity), lambda chance: count_at_most(F.col(law)["cdf"], chance))
+    laws = as_lookup(rates).select(F.struct("*").alias(law))
     batches = (
-        documents.join(as_lookup(rates).select(F.struct("*").alias(law)), column(source).eqNullSafe(F.col(law)["source"]))
+        documents.join(laws, column(source).eqNullSafe(F.col(law)["source"]))
         .withColumn(identity, F.xxhash64(F.lit(seed), "doc_id", "text"))
         .withColumn(copies, drawn)
         .where(F.col(copies) > 0)
@@ -113,9 +114,8 @@ def _with_distribution(rates: DataFrame) -> DataFrame:
     """
     rate, fewest = F.col("rate"), F.col("fewest")
     reach = 9 * F.sqrt(rate) + 15
-    log_ratios = F.transform(
-        F.sequence(fewest, F.ceil(rate + reach)), lambda count: F.when(count > fewest, F.log(rate / count)).otherwise(0.0)
-    )
+    counts = F.sequence(fewest, F.ceil(rate + reach))
+    log_ratios = F.transform(counts, lambda count: F.when(count > fewest, F.log(rate / count)).otherwise(0.0))
     chances = F.transform(let(log_ratios, running_sums), lambda logarithm: F.exp(logarithm))
     cdf = let(let(chances, running_sums), lambda sums: F.transform(sums, lambda part: part / F.element_at(sums, -1)))
     return rates.withColumn("fewest", F.greatest(F.floor(rate - reach), F.lit(0))).withColumn("cdf", cdf)

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import NumericType
 
 from tablelens.functions.columns import column, finite
@@ -41,6 +42,9 @@ _FIRST_METADATA = 1 + STATISTICS
 _FIRST_WORD = _FIRST_METADATA + METADATA_BUCKETS
 # Statistics are cut off this many deviations from their mean, so that an extreme text stays on known ground.
 _MOST_DEVIATIONS = 4
+_DESCRIPTION = pa.struct(
+    {"statistics": pa.list_(pa.float64()), "words": pa.list_(pa.int32()), "counts": pa.list_(pa.int32())}
+)
 
 
 @dataclass(frozen=True)
@@ -99,10 +103,9 @@ def fit_quality_model(
     rows = documents.select("doc_id", text_digest(), "text", _metadata_buckets(documents, metadata).alias("metadata"))
     sample = best_per_group(rows.join(F.broadcast(chosen), "doc_id"), ["doc_id"], ["digest", "metadata"])
 
-    @F.arrow_udf("struct<statistics: array<double>, words: array<int>, counts: array<int>>")
+    @F.arrow_udf(from_arrow_type(_DESCRIPTION))
     def descriptions(texts: pa.Array) -> pa.Array:
-        fields = pa.struct({"statistics": pa.list_(pa.float64()), "words": pa.list_(pa.int32()), "counts": pa.list_(pa.int32())})
-        return pa.array(map(describe, raw_texts(texts)), fields)
+        return pa.array(map(describe, raw_texts(texts)), _DESCRIPTION)
 
     described = sample.select("doc_id", "label", "metadata", descriptions("text").alias("text"))
     table = described.select("doc_id", "label", "metadata", "text.*").toArrow().sort_by("doc_id")

@@ -26,7 +26,7 @@ SHARDS = 8
 
 
 def line_frequency_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's basic counts, and whether it passes them and keeps enough once its source's boilerplate is gone."""
+    """Each document's basic counts, and whether it passes them and keeps enough without its source's boilerplate."""
     documents = read_table(spark, sf_dir, "documents", spread=True).select("doc_id", "text", "source")
     cleaned = remove_frequent_lines(documents.withColumn("counts", text_statistics(F.col("text"))), host="source")
     words, repeated = F.col("counts.n_words"), F.col("counts.n_repeat_words")

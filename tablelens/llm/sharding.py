@@ -118,7 +118,9 @@ def _order(position: Sequence) -> tuple:
 
 def _range_of(table: DataFrame, position: str, splitters: Sequence[Splitter]) -> Column:
     listed = [{"key": key, "tie": tie} for key, tie in splitters]
-    return count_at_most(constant(listed, f"array<{table.schema[position].dataType.simpleString()}>"), F.col(position))
+    ascending = constant(listed, f"array<{table.schema[position].dataType.simpleString()}>")
+    # Over an in-memory table Spark evaluates plain columns before it folds constants, but not a generator's output.
+    return F.explode(F.array(count_at_most(ascending, F.col(position))))
 
 
 def _pack(sizes: Sequence[int], rows: Sequence[int], shards: int) -> tuple[list[int], list[int]]:

@@ -39,7 +39,7 @@ class TrigramQuery:
 
     def holds(self, present: Column) -> Column:
         """Whether an array of trigrams satisfies the query."""
-        tests = (F.array_contains(present, term) if isinstance(term, str) else term.holds(present) for term in self.terms)
+        tests = (F.array_contains(present, one) if isinstance(one, str) else one.holds(present) for one in self.terms)
         return reduce(and_ if self.needs_all else or_, tests, F.lit(self.needs_all))
 
 

@@ -73,7 +73,8 @@ def http_payload(block: Column) -> Column:
 
 
 def _head(message: Column) -> Column:
-    return F.substring_index(message, BLANK_LINE, 1)
+    """The text before the first blank line, whose line feed a piece lacks if its block starts with the version mark."""
+    return F.substring_index(message, BLANK_LINE.removesuffix("\n"), 1)
 
 
 def _content_length(head: Column) -> Column:

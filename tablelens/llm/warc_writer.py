@@ -49,9 +49,8 @@ def write_warc(
 
 def _record(date: str) -> Column:
     revisit = F.col("original").isNotNull() & ~F.col("original").eqNullSafe(F.col("page_id"))
-    http_head = _head(
-        "HTTP/1.1 200 OK", {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.octet_length("payload")}
-    )
+    http_fields = {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.octet_length("payload")}
+    http_head = _head("HTTP/1.1 200 OK", http_fields)
     body = F.when(revisit, "").otherwise(F.col("payload"))
     fields = {
         "WARC-Type": F.when(revisit, "revisit").otherwise("response"),
