@@ -50,9 +50,10 @@ def export_clean_csv(
 ) -> OutputFolder:
     """Clean the fit records of all files as one table, and write ``cleaned`` as UTF-8 CSV files with headers.
 
-    The other tables are ``rejected`` and ``skipped_rules``.
+    ``table("cleaned").folder()`` of the result holds just these files, for any CSV reader; a rerun
+    writes another. The other tables are ``rejected`` and ``skipped_rules``.
     """
-    pieces = read_pieces(Folder(spark, folder, "csv").files())
+    pieces = read_pieces(Folder(spark, folder, "csv"))
     validated = materialize(validate_records(pieces, schema, missing))
     OutputFolder(spark, output).table("rejected").replace(rejected(validated))
     records = accepted(validated).drop(ROW_KEY)

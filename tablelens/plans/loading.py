@@ -22,20 +22,21 @@ def load_csv_folder(
     """Load the files that no earlier run has loaded.
 
     Tables: ``records`` (with ``row_key``), ``rejected`` (with place and reason), ``ledger`` (both
-    counts per file) and ``claims`` (the files of each run).
+    counts per file, empty ones included) and ``claims`` (the files of each run).
     """
     tables = OutputFolder(spark, output)
-    files = Folder(spark, folder, "csv").files()
+    inbox = Folder(spark, folder, "csv")
+    files = inbox.files(include_empty=True)
     for batch, claimed in unfinished_claims(files, tables.table("claims"), done=tables.table("ledger")):
-        store_csv_batch(claimed, schema, missing, tables, batch)
+        store_csv_batch(inbox, claimed, schema, missing, tables, batch)
     return tables
 
 
 def store_csv_batch(
-    files: DataFrame, schema: StructType, missing: Sequence[str], tables: OutputFolder, batch: str
+    folder: Folder, files: DataFrame, schema: StructType, missing: Sequence[str], tables: OutputFolder, batch: str
 ) -> None:
     """Append one batch of files. The ledger counts what was stored, so a batch that it lists is complete."""
-    with cached(validate_records(read_pieces(files), schema, missing)) as validated:
+    with cached(validate_records(read_pieces(folder, files), schema, missing)) as validated:
         fit = tables.table("records").append(accepted(validated), batch)
         unfit = tables.table("rejected").append(rejected(validated), batch)
     outcomes = (

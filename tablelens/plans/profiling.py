@@ -24,7 +24,7 @@ def profile_csv_folder(
     Only records with too many fields are left out.
     """
     tables = OutputFolder(spark, output)
-    pieces = read_pieces(Folder(spark, folder, "csv").files())
+    pieces = read_pieces(Folder(spark, folder, "csv"))
     schema = infer_schema(pieces, missing)
     records = tables.table("records").replace(accepted(validate_records(pieces, schema, missing)))
     table = records.drop(ROW_KEY)

@@ -13,8 +13,6 @@ from tablelens.sources.files import Folder
 from tablelens.sources.stored import FileFormat
 
 ROW_KEY = "row_key"
-# More header names than this mean that the files have no headers.
-MAX_COLUMNS = 10_000
 
 _NUMBER_DIGITS = 13
 _DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
@@ -30,7 +28,7 @@ def read_csv(
     spark: SparkSession, path: str, schema: StructType | None = None, missing: Sequence[str] = MISSING_TOKENS
 ) -> DataFrame:
     """The ``accepted`` records of a CSV file or folder. Without a schema, types are inferred from all records."""
-    pieces = read_pieces(Folder(spark, path, "csv").files())
+    pieces = read_pieces(Folder(spark, path, "csv"))
     return accepted(validate_records(pieces, schema or infer_schema(pieces, missing), missing))
 
 
@@ -85,11 +83,8 @@ def infer_schema(pieces: DataFrame, missing: Sequence[str] = MISSING_TOKENS) ->
         .groupBy("column_name")
         .agg(inferred_type(F.col("value")), F.avg("column_no").alias("usual_place"))
         .orderBy("usual_place", "column_name")
-        .take(MAX_COLUMNS + 1)
+        .collect()
     )
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"the files have more than {MAX_COLUMNS} different column names")
-
     fields: dict[str, StructField] = {}
     for header, type_name, _ in found:
         name = header or "unnamed"

@@ -2,21 +2,22 @@
 
 Spark's CSV reader applies one header to all files, can't number records, and reads a file with quoted
 line breaks in a single task. Here files become *pieces* ``(header, text, records_before)`` that hold
-whole records. A small file is one piece; a large one is cut into many, which are read in parallel.
+whole records. A small file is one piece; Spark's text source splits a large one into many.
 
 Lines end with LF or CRLF. A field that starts with a double quote may hold commas, line breaks and
 doubled quotes; any other quote, and every backslash, is plain text. Empty lines are skipped.
 """
 
-from codecs import BOM_UTF8
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablelens.sources.files import packed, read_lines
+from tablelens.functions.text import joined_in_order
+from tablelens.operators.joins import as_lookup
+from tablelens.sources.files import Folder, packed
 from tablelens.workspace import materialize
 
 PIECE_BYTES = 16 << 20
+BLOCK_LINES = 4096
 
 _BYTE_ORDER_MARK = r"\x{FEFF}"
 _IN_QUOTES = r'(?:[^"]++|"")*+'
@@ -39,18 +40,20 @@ def whole_files(files: DataFrame) -> DataFrame:
     )
 
 
-def read_pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """The pieces of a folder's files, with ``source_file``. The ``content`` of large files is never touched."""
-    files, largest = packed(files)
+def read_pieces(
+    folder: Folder, files: DataFrame | None = None, piece_bytes: int = PIECE_BYTES, block_lines: int = BLOCK_LINES
+) -> DataFrame:
+    """The pieces of some or all of a folder's files, with ``source_file``. Sizes change the plan, never the records."""
+    files, largest = packed(folder.files() if files is None else files)
     is_large = F.col("length") > piece_bytes
     pieces = whole_files(files.where(~is_large).select("source_file", "content"))
     if largest <= piece_bytes:
         return pieces
-    return pieces.unionByName(_cut(files.where(is_large).select("source_file", "uri", "length"), piece_bytes))
+    return pieces.unionByName(_whole_records(materialize(folder.blocks(files.where(is_large), block_lines))))
 
 
 def without_large_content(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """Keep a stream from loading the files that ``read_pieces`` will cut."""
+    """Keep a stream from loading the files that ``read_pieces`` will split."""
     is_large = F.col("length") > piece_bytes
     return files.where(~is_large).unionByName(files.where(is_large).drop("content"), allowMissingColumns=True)
 
@@ -78,63 +81,67 @@ def _fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(raw_fields, unquoted)).otherwise(F.split(record, ","))
 
 
-def _cut(files: DataFrame, piece_bytes: int) -> DataFrame:
-    """Cut large files at record boundaries. They are read twice, and only a row per block is shuffled."""
-    piece_count = files.agg(F.sum("length")).first()[0] // piece_bytes
-    tasks = max(piece_count // 8, min(piece_count, files.sparkSession.sparkContext.defaultParallelism))
-    starts = F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(piece_bytes))
-    blocks = files.withColumn("start", F.explode(starts)).withColumn("end", F.col("start") + piece_bytes)
-    ranges = materialize(_record_ranges(_measure(read_lines(blocks.repartition(tasks)))))
-
-    headers = whole_files(read_lines(ranges.where(F.col("records_before") == 0))).select("uri", "header")
-    pieces = read_lines(ranges.join(headers, "uri").repartition(tasks))
-    return pieces.select("source_file", _unmarked_content().cast("string").alias("text"), "header", "records_before")
-
-
-def _unmarked_content() -> Column:
-    is_marked = (F.col("start") == 0) & F.startswith("content", F.lit(BOM_UTF8))
-    return F.when(is_marked, F.substr("content", F.lit(len(BOM_UTF8) + 1))).otherwise(F.col("content"))
+def _whole_records(blocks: DataFrame) -> DataFrame:
+    """Make pieces of stored blocks of lines, by giving the rest of each unfinished record to the block it began in."""
+    block_key, text = ["source_file", "position"], F.col("text")
+    continued = F.length(F.regexp_extract(F.concat(F.lit('"'), text), _RECORD, 0)) - 1
+    placed = (
+        blocks.join(as_lookup(materialize(_settle(_measure(blocks)))), block_key)
+        .withColumn("text", F.when(F.col("added_line_feed"), F.left(text, F.length(text) - 1)).otherwise(text))
+        .withColumn("continued", F.when(F.col("starts_quoted"), continued).otherwise(0))
+    )
+    endings = (
+        placed.where("starts_quoted")
+        .groupBy("source_file", "began_in")
+        .agg(joined_in_order(F.left(text, "continued"), "position"))
+    )
+    pieces = (
+        placed.where(F.col("records") > 0)
+        .join(as_lookup(materialize(endings.toDF(*block_key, "ending"))), block_key, "left")
+        .withColumn("text", F.concat_ws("", F.substr(text, F.col("continued") + 1), "ending"))
+    )
+    header = _fields(F.regexp_extract(text, _RECORD, 0)).alias("header")
+    headers = materialize(pieces.where(F.col("records_before") == 0).select("source_file", header))
+    return pieces.join(as_lookup(headers), "source_file").select("source_file", "text", "header", "records_before")
 
 
 def _measure(blocks: DataFrame) -> DataFrame:
-    """Where and how many records begin in each block of lines.
+    """How many records begin in each block, and whether it ends inside a quoted field.
 
-    Whether a block starts inside a quoted field depends on all blocks before it, so it is measured
-    under both assumptions: ``plain`` and ``quoted``.
+    Whether it starts inside one depends on all blocks before it, so it is measured under both
+    assumptions: ``plain`` and ``quoted``.
     """
-    plain, quoted = F.col("text"), F.concat(F.lit('"'), "text")
 
-    def outcome(text: Column, continued_records: int, skipped_bytes: Column) -> Column:
-        return F.struct(
-            (~text.rlike(_ALL_QUOTES_CLOSED)).alias("ends_quoted"),
-            (F.regexp_count(text, F.lit(_RECORD)) - continued_records).alias("records"),
-            skipped_bytes.alias("skipped_bytes"),
-        )
+    def outcome(text: Column, continued_records: int) -> Column:
+        records = F.regexp_count(text, F.lit(_RECORD)) - continued_records
+        return F.struct((~text.rlike(_ALL_QUOTES_CLOSED)).alias("ends_quoted"), records.alias("records"))
 
-    # In Latin-1 every byte is one character, so lengths are byte offsets.
-    return blocks.withColumn("text", F.decode(_unmarked_content(), "ISO-8859-1")).select(
-        *("source_file", "uri", "length", "start", "end"),
-        outcome(plain, 0, F.lit(0)).alias("plain"),
-        outcome(quoted, 1, F.length(F.regexp_extract(quoted, _RECORD, 0)) - 1).alias("quoted"),
+    return blocks.select(
+        *("source_file", "length", "position"),
+        F.octet_length("text").alias("bytes"),
+        outcome(F.col("text"), 0).alias("plain"),
+        outcome(F.concat(F.lit('"'), "text"), 1).alias("quoted"),
     )
 
 
-def _record_ranges(measured: DataFrame) -> DataFrame:
-    """Settle which assumption holds for each block, and let ranges run from one record's start to the next."""
-    in_order = Window.partitionBy("uri").orderBy("end")
+def _settle(measured: DataFrame) -> DataFrame:
+    """Which assumption holds for each block, and what follows from that. A file has one short row per block here."""
+    in_order = Window.partitionBy("source_file").orderBy("position")
     # A block that ends the same way under both assumptions is a fresh start; others keep or flip the state.
     fresh_starts = F.count_if(F.col("plain.ends_quoted") == F.col("quoted.ends_quoted")).over(in_order)
-    flips = F.count_if("plain.ends_quoted").over(Window.partitionBy("uri", "stretch").orderBy("end"))
-    starts_quoted = F.lag(F.col("flips") % 2 == 1, default=False).over(in_order)
+    flips = F.count_if("plain.ends_quoted").over(Window.partitionBy("source_file", "stretch").orderBy("position"))
+    records, earlier = F.col("records"), in_order.rowsBetween(Window.unboundedPreceding, -1)
+    # The blocks lack the three bytes of a byte-order mark, and have one more if the file's last line had no end.
+    has_surplus = F.pmod(F.sum("bytes").over(in_order) - F.col("length"), F.lit(3)) == 1
     return (
         measured.withColumn("stretch", fresh_starts)
         .withColumn("flips", flips)
-        .withColumn("actual", F.when(starts_quoted, F.col("quoted")).otherwise(F.col("plain")))
-        .where(F.col("actual.records") > 0)
-        .withColumn("start", F.col("start") + F.col("actual.skipped_bytes"))
+        .withColumn("starts_quoted", F.lag(F.col("flips") % 2 == 1, default=False).over(in_order))
+        .withColumn("records", F.when(F.col("starts_quoted"), F.col("quoted")).otherwise(F.col("plain"))["records"])
         .select(
-            *("source_file", "uri", "start"),
-            F.coalesce(F.lead("start").over(in_order), "length").alias("end"),
-            (F.sum("actual.records").over(in_order) - F.col("actual.records")).alias("records_before"),
+            *("source_file", "position", "starts_quoted", "records"),
+            F.zeroifnull(F.sum(records).over(earlier)).alias("records_before"),
+            F.max(F.when(records > 0, F.col("position"))).over(earlier).alias("began_in"),
+            (F.lead("position").over(in_order).isNull() & has_surplus).alias("added_line_feed"),
         )
     )

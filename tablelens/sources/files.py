@@ -8,17 +8,18 @@ import posixpath
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens.sources.filesystem import FileSystem
+from tablelens.functions.text import joined_in_order
+from tablelens.operators.joins import as_lookup
+from tablelens.sources.filesystem import FileSystem, input_files
 from tablelens.sources.stored import StoredTable, not_yet_in
-from tablelens.sources.tables import small_table
-from tablelens.workspace import scratch_folder, ship_package
+from tablelens.workspace import materialize, scratch_folder, ship_package
 
 _SCAN_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 # By default a stream ignores files that are a week older than the newest it has seen.
@@ -31,7 +32,7 @@ _OPENING_BYTES = 32 << 10
 
 @dataclass(frozen=True)
 class Folder:
-    """The files at or below ``path`` whose names end in ``.<extension>``, in any case.
+    """The file ``path``, or the files below it whose names end in ``.<extension>``, in any case.
 
     As everywhere in Spark, names that start with ``_`` or ``.`` count as hidden, which suits unfinished uploads.
     """
@@ -44,18 +45,41 @@ class Folder:
         """The files as they are now. Spark's scan skips those of zero bytes; ``include_empty`` adds them."""
         scan = self.spark.read.load(self.path, "binaryFile", **self._options())
         if include_empty:
-            # Spark has listed these names already in order to plan the scan.
-            listed = small_table(self.spark, [(_hadoop_path(uri),) for uri in scan.inputFiles()], "path string")
-            empty = listed.join(listing(scan), "path", "left_anti")
+            listed = input_files(scan).select(_hadoop_path(F.col("uri")).alias("path"))
+            empty = materialize(listed.join(listing(scan), "path", "left_anti"))
             scan = scan.union(empty.select("path", F.to_timestamp(F.lit(_UNKNOWN_AGE)), F.lit(0), F.lit(b"")))
         return self._named(scan)
 
+    def blocks(self, files: DataFrame, lines: int) -> DataFrame:
+        """Some of the folder's ``files`` as ``(source_file, length, position, text)``, in blocks of whole ``lines``.
+
+        Spark's text source splits the files. It drops a byte-order mark, and here every line ends in a line feed.
+        Where blocks are cut differs from one scan to the next, so store them before using them twice.
+        """
+        wanted, file = materialize(listing(files)), F.col("_metadata")
+        smallest, oldest = wanted.agg(F.min("length"), F.unix_micros(F.min("modified_at"))).first()
+        scan = self.spark.read.load(self.path, "text", lineSep="\n", **self._options()).where(
+            (file.file_size >= smallest) & (file.file_modification_time >= F.timestamp_micros(F.lit(oldest)))
+        )
+        position = F.struct("split", F.expr(f"arrival div {lines:d}").alias("block")).alias("position")
+        return (
+            scan.select(file.file_path, file.file_block_start, F.monotonically_increasing_id(), "value")
+            .toDF("uri", "split", "arrival", "line")
+            .groupBy("uri", position)
+            .agg(joined_in_order(F.concat("line", F.lit("\n")), "arrival").alias("text"))
+            .withColumn("uri", _hadoop_path(F.col("uri")))
+            .join(as_lookup(wanted), "uri")
+            .select("source_file", "length", "position", "text")
+        )
+
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The non-empty files as they arrive."""
         options = self._options() | stream_options(files_per_batch)
         return self._named(self.spark.readStream.load(self.path, "binaryFile", _SCAN_SCHEMA, **options))
 
     def _options(self) -> dict[str, object]:
+        if FileSystem(self.spark, self.path).is_file(self.path):
+            return {}
         any_case = "".join(f"[{letter.lower()}{letter.upper()}]" for letter in self.extension)
         return {"recursiveFileLookup": True, "pathGlobFilter": f"*.{any_case}"}
 
@@ -149,40 +173,9 @@ def unpack_files(files: DataFrame) -> str:
     return folder
 
 
-def read_lines(ranges: DataFrame) -> DataFrame:
-    """Add as ``content`` the lines of the file ``uri`` that begin in the byte range ``start`` to ``end``.
-
-    ``start`` moves up to the first of those lines, so neighbouring ranges share none and miss none.
-    """
-    ship_package(ranges.sparkSession)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            start_column = batch.schema.get_field_index("start")
-            for place, wanted in enumerate(batch.select(["uri", "start", "end"]).to_pylist()):
-                file_system, path = _arrow_file_system(wanted["uri"])
-                with file_system.open_input_file(path) as file:
-                    start, end = (_line_start(file, wanted[bound]) for bound in ("start", "end"))
-                    content = file.read_at(end - start, start)
-                row = batch.slice(place, 1).set_column(start_column, "start", pa.array([start]))
-                yield row.append_column("content", pa.array([content], pa.binary()))
-
-    return ranges.mapInArrow(read, ranges.withColumn("content", F.lit(b"")).schema)
-
-
-def _line_start(file: pa.NativeFile, offset: int) -> int:
-    """The first position at or after ``offset`` where a line begins, or the end of the file."""
-    if offset == 0:
-        return 0
-    for position in range(offset - 1, file.size(), 1 << 16):
-        if (found := file.read_at(1 << 16, position).find(b"\n")) >= 0:
-            return position + found + 1
-    return file.size()
-
-
-def _hadoop_path(uri: str) -> str:
+def _hadoop_path(uri: Column) -> Column:
     """A URI in the unescaped spelling that the file scan reports."""
-    return unquote(uri).replace(":///", ":/", 1)
+    return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), "^([^:]+):///", "$1:/")
 
 
 def _arrow_file_system(hadoop_path: str) -> tuple[pyarrow.fs.FileSystem, str]:

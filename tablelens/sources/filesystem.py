@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class FileSystem:
@@ -22,6 +22,13 @@ class FileSystem:
         found = self._fs.globStatus(self._path(pattern)) or []
         return (found[place].getPath().toString() for place in reversed(range(len(found))))
 
+    def count(self, pattern: str) -> int:
+        """How many paths match, without fetching any of them from the JVM."""
+        return len(self._fs.globStatus(self._path(pattern)) or [])
+
+    def is_file(self, path: str) -> bool:
+        return self._fs.isFile(self._path(path))
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
@@ -43,3 +50,11 @@ class FileSystem:
             stream.write(content)
         finally:
             stream.close()
+
+
+def input_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that Spark has listed to plan a scan. The names stay in the JVM."""
+    spark = scan.sparkSession
+    names = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    encoder = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(names, encoder).toDF(), spark).toDF("uri")

@@ -8,8 +8,7 @@ from tablelens.models.simple_pdf import SimplePdfExtractor
 from tablelens.operators.model_calls import call_model
 from tablelens.sources.files import Folder, packed
 
-# A complete file has its end marker within this many bytes of its end.
-_TRAILER_BYTES = 1024
+_END_MARKER = b"%%EOF"
 
 
 def scan_pdfs(spark: SparkSession, folder: str, extractor: Loader[PdfExtractor] = SimplePdfExtractor) -> DataFrame:
@@ -36,7 +35,9 @@ def _extract(extractor: PdfExtractor, contents: list[bytes | None]) -> list[tupl
     [content] = contents
     if not content or not content.startswith(b"%PDF-"):
         raise ValueError("not a PDF file")
-    if b"%%EOF" not in content[-_TRAILER_BYTES:].split():
+    _, marker, padding = content.rpartition(_END_MARKER)
+    # An object after the last marker belongs to an update that wasn't written to its end.
+    if not marker or b" obj" in padding:
         raise ValueError("the file is cut off")
     pages = extractor(content)
     return [(len(pages), "".join(f"{page}\f" for page in pages))]

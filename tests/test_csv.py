@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tablelens.plans.loading import load_csv_folder
 from tablelens.plans.profiling import profile_csv_folder
 from tablelens.sources.csv import CSV_FILES, accepted, read_csv, rejected, validate_records
-from tablelens.sources.csv_records import read_pieces, records, whole_files
+from tablelens.sources.csv_records import PIECE_BYTES, read_pieces, records, whole_files
 from tablelens.sources.files import Folder, unpack_files
 from tablelens.sources.stored import StoredTable
 from tests import sessions
@@ -35,8 +35,8 @@ def test_any_text_is_split_as_pythons_reader_splits_it(table, contents):
     assert_same_rows(found, expected_records(dict(enumerate(contents))))
 
 
-@pytest.mark.parametrize("piece_bytes", [5, 97])
-def test_large_files_are_cut_without_changing_a_record(spark, tmp_path, piece_bytes):
+@pytest.mark.parametrize(("piece_bytes", "block_lines"), [(5, 1), (97, 7)])
+def test_large_files_are_cut_without_changing_a_record(spark, tmp_path, piece_bytes, block_lines):
     dice = random.Random(piece_bytes)
     contents = {f"in box/{number}.csv": "".join(dice.choices(SYMBOLS, k=dice.randrange(600))) for number in range(12)}
     contents["marked.CSV"] = '\N{ZERO WIDTH NO-BREAK SPACE}"é",b\r\n1,"' + "long field\n" * 40 + '"\n\n\n2,3'
@@ -44,11 +44,20 @@ def test_large_files_are_cut_without_changing_a_record(spark, tmp_path, piece_by
     (tmp_path / "in box").mkdir()
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content.encode())
-    pieces = read_pieces(Folder(spark, str(tmp_path), "csv").files(), piece_bytes)
+    with sessions.settings(spark, **{"spark.sql.files.maxPartitionBytes": "400"}):
+        pieces = read_pieces(Folder(spark, str(tmp_path), "csv"), piece_bytes=piece_bytes, block_lines=block_lines)
     assert pieces.count() > 2 * len(contents)
     assert_same_rows(records(pieces), expected_records(contents))
 
 
+def test_a_large_named_file_is_read_through_sparks_own_file_system(spark, tmp_path):
+    count = PIECE_BYTES // 1000 + 1
+    (tmp_path / "one.txt").write_text("n,note\n" + f'2,"{"x" * 500}\n{"y" * 500}"\n' * count)
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.uploads.link./in", tmp_path.as_uri())
+    found = read_csv(spark, "viewfs://uploads/in/one.txt", StructType.fromDDL("n long, note string"))
+    assert rows_of(found.selectExpr("sum(n)", "min(length(note))")) == [(2 * count, 1001)]
+
+
 def test_very_long_fields_and_records_dont_exhaust_the_stack(table):
     content = "a,b\n" + '"' + 'x""\n' * 200_000 + '"' + ',"y"' * 50_000
     [(fields,)] = rows_of(records(whole_files(table("content string", [(content,)]))), "fields")
@@ -134,11 +143,13 @@ def test_no_file_is_loaded_twice_across_stops_and_reruns(spark, tmp_path, output
     (folder / "late.csv").write_text("n\n2\n")
     os.utime(folder / "late.csv", (0, 0))
     (folder / "header.csv").write_text("n\n")
+    (folder / "é +.csv").touch()
     for _ in range(2):
         tables = load_csv_folder(spark, str(folder), schema, output)
     assert_same_rows(tables.read("records"), [("a.csv#0000000000001", 1), ("late.csv#0000000000001", 2)])
     assert rows_of(tables.read("rejected")) == [("a.csv", 2, "bad_value", "n", "x")]
-    assert_same_rows(tables.read("ledger"), [("a.csv", 1, 1), ("late.csv", 1, 0), ("header.csv", 0, 0)])
+    expected = [("a.csv", 1, 1), ("late.csv", 1, 0), ("header.csv", 0, 0), ("é +.csv", 0, 0)]
+    assert_same_rows(tables.read("ledger"), expected)
 
 
 def test_a_rerun_does_not_open_the_files_it_has_loaded(spark, tmp_path, output):
