@@ -10,17 +10,26 @@ from tablelens.operators.block_search import Search
 from tablelens.operators.cell_index import CellIndex
 from tablelens.operators.embedding import WORD_COUNTS, Encoder, embed
 from tablelens.operators.retrieval import build_index, chunk_text
-from tablelens.plans.merging import newer_versions
+from tablelens.plans.merging import newer_versions, store_versions
+from tablelens.sources.buckets import append_by_bucket
 from tablelens.sources.saved_models import save_model
 from tablelens.sources.stored import OutputFolder, StoredTable
 from tablelens.workspace import run_together
 
 
-def index_documents(documents: DataFrame, output: str, batch: str, encoder: Encoder = WORD_COUNTS) -> StoredTable:
-    """Chunk, embed and append ``(doc_id, text)`` rows. A ``batch`` that is stored already is skipped."""
-    index = StoredTable(documents.sparkSession, output)
+def index_documents(
+    documents: DataFrame, output: str, batch: str, encoder: Encoder = WORD_COUNTS, bucketed: bool = False
+) -> StoredTable:
+    """Chunk, embed and append ``(doc_id, text)`` rows. A ``batch`` that is stored already is skipped.
+
+    A ``bucketed`` table costs a shuffle to write, and lets a few questions skip most other documents.
+    """
+    index, chunks = StoredTable(documents.sparkSession, output), build_index(documents, encoder)
     require_dimension(index, encoder.dimension)
-    index.append(build_index(documents, encoder), batch)
+    if bucketed:
+        append_by_bucket(index, chunks, "doc_id", batch)
+    else:
+        index.append(chunks, batch)
     return index
 
 
@@ -28,12 +37,14 @@ def upsert_documents(uploads: DataFrame, output: str, encoder: Encoder = WORD_CO
     """Merge ``(doc_id, path, uploaded_at, text)`` rows, so that each path has the chunks of its latest upload.
 
     Only uploads that win are embedded. One without text leaves a row without a chunk, which keeps an
-    older upload from coming back; ``current_chunks`` reads the table without those rows.
+    older upload from coming back; ``current_chunks`` reads the table without those rows. The
+    table's ``folder()`` holds no chunk of a replaced version.
     """
-    index = StoredTable(uploads.sparkSession, output, key=["path"])
+    index = StoredTable(uploads.sparkSession, output)
     require_dimension(index, encoder.dimension)
-    winners = newer_versions(uploads, index, ["uploaded_at", "doc_id"]).select("path", "version", "doc_id", "text")
-    index.append(embed(chunk_text(winners, keep_empty=True), "chunk", encoder))
+    winners = newer_versions(uploads, index, ["path"], ["uploaded_at", "doc_id"])
+    chunks = chunk_text(winners.select("path", "version", "doc_id", "text"), keep_empty=True)
+    store_versions(embed(chunks, "chunk", encoder), index, ["path"])
     return index
 
 

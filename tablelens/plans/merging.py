@@ -6,33 +6,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.operators.cleaning import apply_formats
+from tablelens.operators.joins import as_lookup
 from tablelens.operators.ordering import best_per_group
 from tablelens.sources.stored import StoredTable
+from tablelens.workspace import materialize
 
 
-def newer_versions(changes: DataFrame, table: StoredTable, precedence: Sequence[str]) -> DataFrame:
-    """For each key of ``table``, the change that beats all others and what is stored, if there is one.
+def newer_versions(changes: DataFrame, table: StoredTable, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+    """For each ``key``, the change that beats all others and what is stored, if there is one.
 
     The greatest values of the ``precedence`` columns win, null being lowest. They are added as
     ``version``, which has to be stored with the row. Keys must not be null.
     """
-    key = list(table.key)
+    key = list(key)
     winners = best_per_group(changes.withColumn("version", F.struct(*precedence)), key, [F.desc("version")])
     if not table.exists():
         return winners
-    stored = table.read_matching(changes.select(key)).select(*key, F.col("version").alias("_stored")).distinct()
+    stored = table.read().select(*key, F.col("version").alias("_stored")).distinct()
     is_newer = F.isnull("_stored") | (F.col("version") > F.col("_stored"))
     return winners.join(stored, key, "left").where(is_newer).drop("_stored")
 
 
+def store_versions(rows: DataFrame, table: StoredTable, key: Sequence[str]) -> None:
+    """Write a complete new version of the table, in which ``rows`` take the place of all stored rows of their keys."""
+    if not table.exists():
+        table.replace(rows)
+    elif not (changed := materialize(rows)).isEmpty():
+        kept = table.read().join(as_lookup(changed.select(*key)), list(key), "left_anti")
+        table.replace(changed.unionByName(kept))
+
+
 def merge_latest(
     changes: DataFrame, output: str, key: Sequence[str], precedence: Sequence[str], formats: Mapping[str, str]
 ) -> StoredTable:
     """Merge one batch of changes, standardizing the columns of ``{column: label}`` in the winning rows.
 
-    Only winners are written, so a merge costs no rewrite of the table, and a batch that is applied
-    again or arrives late changes nothing.
+    A batch that is applied again or arrives late writes nothing. Any other rewrites the table, so that
+    its ``folder()`` holds exactly the current rows; gather small batches before merging into a large table.
     """
-    table = StoredTable(changes.sparkSession, output, key)
-    table.append(apply_formats(newer_versions(changes, table, precedence), formats))
+    table = StoredTable(changes.sparkSession, output)
+    store_versions(apply_formats(newer_versions(changes, table, key, precedence), formats), table, key)
     return table

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.functions.columns import column_types, finite, non_numeric_columns
+from tablelens.operators.filters import select_columns
 from tablelens.operators.requests import valid_trends
 from tablelens.plans.indexing import index_documents
 from tablelens.plans.loading import LEDGER_SCHEMA
@@ -23,14 +24,15 @@ ROWS_PER_STATE_PARTITION = 100_000
 
 def stream_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the exports as they arrive; gives each file's accepted and rejected records."""
-    uploads, output = read_table(spark, data_dir, "csv_files").select("file_id", "path"), _output(spark)
+    uploads, output = read_table(spark, data_dir, "csv_files"), _output(spark)
     folder, files_per_batch = lender.csv_folder(spark, data_dir), batch_size(uploads.count(), BATCHES)
     with session_setting(spark, LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism):
         tables.load_arriving_csv(spark, folder, lender.export_schema(), output.path, files_per_batch).awaitTermination()
     output.table("ledger").create_if_absent(LEDGER_SCHEMA)
     file_id = number_in_name(F.col("source_file")).alias("file_id")
     ledger = output.read("ledger").select(file_id, "accepted", "rejected")
-    return uploads.join(ledger, "file_id", "left").fillna(0, ["accepted", "rejected"])
+    empty = uploads.where(F.coalesce("content", F.lit("")) == "").select("file_id", F.lit(0), F.lit(0))
+    return uploads.select("file_id", "path").join(ledger.union(empty), "file_id", "left")
 
 
 def stream_clean_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,10 +54,13 @@ def stream_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the points of the standing trend requests as applications arrive; gives a summary of each."""
-    applicants, output = _arriving(spark, data_dir, "applicants"), _output(spark)
+    applicants, output = read_table(spark, data_dir, "applicants"), _output(spark)
     pages = valid_trends(read_table(spark, data_dir, "analysis_requests"), column_types(applicants))
     trends = {request_id: trend for page in pages for request_id, trend in page.items()}
-    tables.plot_arriving_rows(applicants, trends, ROW_KEY, output.path).awaitTermination()
+    needed = {ROW_KEY, *(name for trend in trends.values() for name in (trend.x, trend.y))}
+    needed |= {trend.condition.column for trend in trends.values() if trend.condition}
+    arriving = replay(select_columns(applicants, sorted(needed)), BATCHES)
+    tables.plot_arriving_rows(arriving, trends, ROW_KEY, output.path).awaitTermination()
 
     y = finite("y")
     figures = {"points": F.count("*"), "y_mean": F.avg(y), "y_min": F.min(y), "y_max": F.max(y)}
@@ -84,7 +89,7 @@ def stream_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_retrieve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up the three nearest stored chunks for each arriving question."""
     reports, output = read_table(spark, data_dir, "reports", spread=True), _output(spark)
-    index = index_documents(reports, f"{output.path}/vectors", "reports")
+    index = index_documents(reports, f"{output.path}/vectors", "reports", bucketed=True)
     questions = _arriving(spark, data_dir, "questions")
     documents.retrieve_for_arriving_questions(questions, index, output.path).awaitTermination()
     return output.read("hits").select("question_id", "hit_rank", "doc_id", "chunk_no", "distance")
@@ -94,7 +99,7 @@ def stream_chat_memory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each conversation's memory current from messages that arrive late, out of order or twice."""
     output = _output(spark)
     documents.remember_arriving_turns(_arriving(spark, data_dir, "chat_turns"), output.path).awaitTermination()
-    return output.read("memories")
+    return documents.current_memories(output)
 
 
 def _arriving(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

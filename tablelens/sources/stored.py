@@ -12,15 +12,11 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablelens.functions.columns import column
 from tablelens.sources.filesystem import FileSystem
 
-# A keyed table is rewritten as one batch when it has more than this many.
-MAX_KEYED_BATCHES = 16
-
 _BATCH_COLUMN = "stored_batch"
 _BATCH_NAME = re.compile(r"[A-Za-z0-9_-]+")
 _LAYOUT_FILE = "_layout.json"
@@ -39,7 +35,6 @@ class _Layout(NamedTuple):
     """How a batch was written. It is kept beside the data, so readers need nothing but the table's path."""
 
     schema: StructType
-    key: list[str]
     file_format: FileFormat
 
 
@@ -54,14 +49,10 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table at ``path``, written by one job at a time.
-
-    With a ``key``, the rows of an appended batch take the place of all stored rows with the same key.
-    """
+    """A table at ``path``, written by one job at a time."""
 
     spark: SparkSession
     path: str
-    key: Sequence[str] = ()
     file_format: FileFormat = PARQUET
 
     def batches(self) -> list[Batch]:
@@ -80,10 +71,7 @@ class StoredTable:
 
     def append(self, rows: DataFrame, batch: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add ``rows`` and return them as stored. A named batch is stored once, however often it is given."""
-        stored = self._write(rows, "append", batch, partition_by)
-        if self.key and len(self._current()) > MAX_KEYED_BATCHES:
-            self.compact()
-        return stored
+        return self._write(rows, "append", batch, partition_by)
 
     def replace(self, rows: DataFrame, batch: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored. Until then, readers see the old table."""
@@ -94,21 +82,18 @@ class StoredTable:
         if not self.exists():
             self.append(self.spark.createDataFrame([], schema))
 
-    def compact(self) -> None:
-        """Rewrite the table as one batch, without the rows that later batches have displaced."""
-        self.replace(self.read())
-
     def read(self) -> DataFrame:
         current = self._current()
         if not current:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
         return self._load(current)
 
-    def read_matching(self, keys: DataFrame) -> DataFrame:
-        """The rows that have one of the ``keys``. Row groups outside the keys' range are skipped."""
-        lead = column(keys.columns[0])
-        in_range = lead.between(keys.agg(F.min(lead)).scalar(), keys.agg(F.max(lead)).scalar())
-        return self.read().where(in_range).join(keys.distinct(), keys.columns, "left_semi")
+    def folder(self) -> str:
+        """The folder of plain files that holds all current rows and no others, for readers outside this library."""
+        current = self._current()
+        if len(current) != 1:
+            raise ValueError(f"{self.path} consists of {len(current)} batches, not of one")
+        return current[0].folder
 
     def read_batch(self, batch: Batch) -> DataFrame:
         return self._load([batch])
@@ -151,7 +136,7 @@ class StoredTable:
 
         number = previous.number + 1 if previous else 0
         folder = f"{self.path}/{_BATCH_COLUMN}={number:010d}.{mode}.{name}.{attempt}"
-        layout = {"schema": rows.schema.jsonValue(), "key": list(self.key), "format": self.file_format}
+        layout = {"schema": rows.schema.jsonValue(), "format": self.file_format}
         FileSystem(self.spark, folder).write_new(f"{folder}/{_LAYOUT_FILE}", json.dumps(layout).encode())
         (
             rows.write.format(self.file_format.name)
@@ -163,21 +148,12 @@ class StoredTable:
 
     def _layout(self, batch: Batch) -> _Layout:
         layout = json.loads(FileSystem(self.spark, self.path).read_bytes(f"{batch.folder}/{_LAYOUT_FILE}"))
-        return _Layout(StructType.fromJson(layout["schema"]), layout["key"], FileFormat(*layout["format"]))
+        return _Layout(StructType.fromJson(layout["schema"]), FileFormat(*layout["format"]))
 
     def _load(self, batches: Sequence[Batch]) -> DataFrame:
-        schema, key, (format_name, _, options) = self._layout(batches[-1])
-
-        def scan(part: Sequence[Batch]) -> DataFrame:
-            folders = [batch.folder for batch in part]
-            return self.spark.read.load(folders, format_name, schema, basePath=self.path, **options)
-
-        rows = scan(batches)
-        if key and len(batches) > 1:
-            # Only keys that changed since the first batch are looked up, so a large base needs no shuffle.
-            changed = scan(batches[1:]).groupBy(F.struct(*key).alias("_key")).agg(F.max(_BATCH_COLUMN).alias("_newest"))
-            is_newest = F.isnull("_newest") | (F.col("_newest") == F.col(_BATCH_COLUMN))
-            rows = rows.join(changed, F.struct(*key) == F.col("_key"), "left").where(is_newest)
+        schema, (format_name, _, options) = self._layout(batches[-1])
+        folders = [batch.folder for batch in batches]
+        rows = self.spark.read.load(folders, format_name, schema, basePath=self.path, **options)
         return rows.select([column(name) for name in schema.names])
 
 
@@ -188,15 +164,17 @@ class OutputFolder:
     spark: SparkSession
     path: str
 
-    def table(self, name: str, key: Sequence[str] = (), file_format: FileFormat = PARQUET) -> StoredTable:
-        return StoredTable(self.spark, f"{self.path}/{name}", key, file_format)
+    def table(self, name: str, file_format: FileFormat = PARQUET) -> StoredTable:
+        return StoredTable(self.spark, f"{self.path}/{name}", file_format)
 
     def read(self, name: str) -> DataFrame:
-        return self.table(name).read()
+        """A stored table, or the plain Parquet files that a stream has written in its place."""
+        table = self.table(name)
+        return table.read() if table.exists() else self.spark.read.parquet(table.path)
 
 
 def not_yet_in(table: StoredTable, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The ``rows`` whose key ``table`` doesn't hold: the work that is left after a restart."""
     if not table.exists():
         return rows
-    return rows.join(table.read().select(*key).distinct(), list(key), "left_anti")
+    return rows.join(table.read().select(*key).distinct(), list(key), "left_anti").select(*map(column, rows.columns))

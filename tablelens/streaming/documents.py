@@ -4,22 +4,26 @@
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablelens.operators.conversations import conversation_memory
 from tablelens.operators.embedding import WORD_COUNTS, Encoder
+from tablelens.operators.ordering import best_per_group
 from tablelens.operators.retrieval import build_index, retrieve_chunks
 from tablelens.plans.indexing import current_chunks, require_dimension
+from tablelens.sources.buckets import append_by_bucket, in_buckets_of
 from tablelens.sources.stored import OutputFolder, StoredTable
-from tablelens.streaming.sinks import start_batches, start_table
+from tablelens.streaming.sinks import start_batches
 
 
 def index_arriving_documents(
     stream: DataFrame, output: str, encoder: Encoder = WORD_COUNTS, every: str | None = None
 ) -> StreamingQuery:
     """Chunk and embed ``(doc_id, text)`` rows and append them to ``vectors``."""
-    require_dimension(OutputFolder(stream.sparkSession, output).table("vectors"), encoder.dimension)
-    return start_table(build_index(stream, encoder), output, "vectors", every)
+    vectors = OutputFolder(stream.sparkSession, output).table("vectors")
+    require_dimension(vectors, encoder.dimension)
+    return start_batches(build_index(stream, encoder), output, vectors.append, every)
 
 
 def retrieve_for_arriving_questions(
@@ -32,29 +36,37 @@ def retrieve_for_arriving_questions(
 ) -> StreamingQuery:
     """Append each question's nearest chunks to ``hits``, or the question to ``unmatched`` if there are none.
 
-    Every batch searches the index as it is stored by then.
+    Every batch searches the index as it is stored by then; of a bucketed index, only the buckets it needs.
     """
     require_dimension(index, encoder.dimension)
     tables = OutputFolder(stream.sparkSession, output)
 
     def look_up(questions: DataFrame, batch: str) -> None:
-        hits = tables.table("hits").append(retrieve_chunks(questions, current_chunks(index), encoder, k), batch)
+        chunks = in_buckets_of(current_chunks(index), questions, "doc_id")
+        hits = tables.table("hits").append(retrieve_chunks(questions, chunks, encoder, k), batch)
         tables.table("unmatched").append(questions.join(hits, "question_id", "left_anti"), batch)
 
     return start_batches(stream, output, look_up, every)
 
 
 def remember_arriving_turns(stream: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Keep ``memories`` current, one row per conversation, from messages that may be late or repeated.
+    """Keep ``current_memories`` up to date from messages that may be late or repeated.
 
     A turn can arrive any time later, so messages are kept in the table ``turns`` and not in streaming
-    state. A batch rebuilds and writes only the memories of the conversations it touches.
+    state. A batch reads only the buckets of the conversations it touches, and appends their rebuilt
+    memories to ``memories``.
     """
     tables = OutputFolder(stream.sparkSession, output)
-    log, memories = tables.table("turns"), tables.table("memories", key=["conv_id"])
+    log, memories = tables.table("turns"), tables.table("memories")
 
     def remember(turns: DataFrame, batch: str) -> None:
-        touched = log.append(turns.sortWithinPartitions("conv_id"), batch).select("conv_id")
-        memories.append(conversation_memory(log.read_matching(touched)), batch)
+        touched = append_by_bucket(log, turns, "conv_id", batch).select("conv_id").distinct()
+        said = in_buckets_of(log.read(), touched, "conv_id").join(touched, "conv_id", "left_semi")
+        memories.append(conversation_memory(said), batch)
 
     return start_batches(stream.select("conv_id", "turn", "role", "text"), output, remember, every)
+
+
+def current_memories(tables: OutputFolder) -> DataFrame:
+    """One row per conversation from the output of ``remember_arriving_turns``: the one that has seen most turns."""
+    return best_per_group(tables.read("memories"), ["conv_id"], [F.desc("turns")])

@@ -1,15 +1,18 @@
 """Running a stream into stored tables, exactly once."""
 
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tablelens.sources.stored import OutputFolder
 from tablelens.workspace import PARTITIONS_SETTING, session_setting
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 _starting = threading.Lock()
 
 
@@ -22,38 +25,44 @@ def start_batches(
     a name only once. With ``every``, such as "1 minute", the stream runs until it is stopped;
     without, it ends when it has caught up.
     """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(lambda rows, number: store(rows, f"stream-{number}"))
-        .option("checkpointLocation", f"{output}/checkpoint")
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.outputMode(mode).foreachBatch(lambda rows, number: store(rows, f"stream-{number}"))
+    return _start(writer, output, every)
 
 
-def start_table(
-    stream: DataFrame, output: str, name: str, every: str | None, key: Sequence[str] = ()
-) -> StreamingQuery:
-    """Append a stream to the table ``name``. With a ``key``, the stream's updates replace the stored rows."""
-    table = OutputFolder(stream.sparkSession, output).table(name, key)
+def start_files(stream: DataFrame, output: str, name: str, every: str | None) -> StreamingQuery:
+    """Append a stream to the Parquet folder ``name`` by Spark's own sink, whose cost doesn't grow with its age."""
+    return _start(stream.writeStream.format("parquet").option("path", f"{output}/{name}"), output, every)
+
+
+def start_snapshots(stream: DataFrame, output: str, name: str, every: str | None) -> StreamingQuery:
+    """Replace the table ``name`` by an aggregate's complete result after every batch."""
+    table = OutputFolder(stream.sparkSession, output).table(name)
 
     def store(rows: DataFrame, batch: str) -> None:
         if table.has(batch):
             # The rows were stored before the stop, but the stream's state only advances if they are computed.
             rows.write.format("noop").mode("append").save()
         else:
-            table.append(rows, batch)
+            table.replace(rows, batch)
 
-    return start_batches(stream, output, store, every, "update" if key else "append")
+    return start_batches(stream, output, store, every, "complete")
 
 
 @contextmanager
-def state_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
-    """Have a stream that first starts inside this block keep its state in ``count`` partitions.
+def state_on_disk(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Have a stream that first starts inside this block keep its state in RocksDB, in this many ``partitions``.
 
-    Spark takes that number from the session once and for all, and every partition costs several files
-    per batch however little it holds, so it should follow the stream's size and not the session's.
+    Spark takes both from the session once and for all. Every partition costs several files per batch
+    however little it holds, so their number should follow the stream's size and not the session's.
     """
-    with _starting, session_setting(spark, PARTITIONS_SETTING, count):
+    with (
+        _starting,
+        session_setting(spark, PARTITIONS_SETTING, partitions),
+        session_setting(spark, STATE_STORE_SETTING, ROCKSDB),
+    ):
         yield
+
+
+def _start(writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()

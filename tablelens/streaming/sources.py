@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tablelens.sources.files import stream_options
+from tablelens.sources.filesystem import FileSystem
 from tablelens.workspace import scratch_folder
 
 
@@ -21,7 +22,7 @@ def replay(table: DataFrame, batches: int = 3) -> DataFrame:
     spark = table.sparkSession
     folder = scratch_folder(spark, "replay")
     table.write.option("maxRecordsPerFile", batch_size(table.count(), batches)).parquet(folder)
-    files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
+    files = FileSystem(spark, folder).count(f"{folder}/*.parquet")
     return arriving_rows(spark, folder, table.schema, batch_size(files, batches))
 
 

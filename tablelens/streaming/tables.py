@@ -1,7 +1,7 @@
 """Loading, cleaning, counting, plotting and scoring rows as they arrive.
 
 ``every`` is the pause between batches, as in ``start_batches``, and ``partitions`` divides a stream's
-state, as in ``state_partitions``.
+state, as in ``state_on_disk``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -24,7 +24,7 @@ from tablelens.sources.csv_records import without_large_content
 from tablelens.sources.files import Folder
 from tablelens.sources.saved_models import load_model
 from tablelens.sources.stored import OutputFolder, StoredTable
-from tablelens.streaming.sinks import start_batches, start_table, state_partitions
+from tablelens.streaming.sinks import start_batches, start_files, start_snapshots, state_on_disk
 from tablelens.workspace import cached
 
 # JSON would otherwise cut times to milliseconds, and so give different rows the same digest.
@@ -43,14 +43,18 @@ def load_arriving_csv(
     every: str | None = None,
     missing: Sequence[str] = MISSING_TOKENS,
 ) -> StreamingQuery:
-    """Load CSV files as they arrive into ``records``, ``rejected`` and ``ledger``, as the batch load does."""
+    """Load CSV files as they arrive into ``records``, ``rejected`` and ``ledger``, as the batch load does.
+
+    Spark's file stream passes over files of zero bytes, so the ledger lacks these.
+    """
+    inbox = Folder(spark, folder, "csv")
 
     def store(arrived: DataFrame, batch: str) -> None:
         # Columns can't be pruned from a micro-batch, so each use of it would read the files again.
         with cached(arrived):
-            store_csv_batch(arrived, schema, missing, OutputFolder(spark, output), batch)
+            store_csv_batch(inbox, arrived, schema, missing, OutputFolder(spark, output), batch)
 
-    files = without_large_content(Folder(spark, folder, "csv").stream(files_per_batch))
+    files = without_large_content(inbox.stream(files_per_batch))
     return start_batches(files, output, store, every)
 
 
@@ -69,24 +73,24 @@ def clean_arriving_rows(
     digest = F.unhex(F.sha2(F.to_json(F.struct("*"), _EXACT_TIMES), 256))
     distinct = stream.withColumn("_digest", digest).dropDuplicates(["_digest"]).drop("_digest")
     cleaned = Spellings.resolve(variant_rules, string_columns(stream)).apply(apply_formats(distinct, formats))
-    with state_partitions(stream.sparkSession, partitions):
-        return start_table(cleaned, output, "cleaned", every)
+    with state_on_disk(stream.sparkSession, partitions):
+        return start_files(cleaned, output, "cleaned", every)
 
 
 def count_arriving_values(
     stream: DataFrame, key: str, output: str, every: str | None = None, partitions: int | None = None
 ) -> StreamingQuery:
-    """Keep ``value_counts`` of the non-numeric columns current. A batch writes only the counts it changes."""
+    """Keep ``value_counts`` of the non-numeric columns current. Each batch stores a complete version."""
     counts = text_value_counts(stream, key)
-    with state_partitions(stream.sparkSession, partitions):
-        return start_table(counts, output, "value_counts", every, key=["column_name", "value_text"])
+    with state_on_disk(stream.sparkSession, partitions):
+        return start_snapshots(counts, output, "value_counts", every)
 
 
 def plot_arriving_rows(
     stream: DataFrame, trends: Mapping[int, Trend], key: str, output: str, every: str | None = None
 ) -> StreamingQuery:
     """Append the ``points`` of standing trends, given by request id."""
-    return start_table(points_by_request(stream, trends, key), output, "points", every)
+    return start_files(points_by_request(stream, trends, key), output, "points", every)
 
 
 def score_arriving_rows(
@@ -95,4 +99,4 @@ def score_arriving_rows(
     """Append to ``scores`` the actual and predicted value of a saved regression's ``targets``, or of all."""
     regression = load_model(LinearModel, model)
     check_model_columns(column_types(stream), regression.features)
-    return start_table(regression.actual_vs_predicted(stream, key, targets), output, "scores", every)
+    return start_files(regression.actual_vs_predicted(stream, key, targets), output, "scores", every)

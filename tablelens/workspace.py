@@ -62,7 +62,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def session_setting(spark: SparkSession, name: str, value: int | None) -> Iterator[None]:
+def session_setting(spark: SparkSession, name: str, value: int | str | None) -> Iterator[None]:
     """Give one of Spark's own settings another value inside the block. None leaves it as it is."""
     usual = spark.conf.get(name)
     spark.conf.set(name, usual if value is None else value)

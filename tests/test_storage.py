@@ -1,3 +1,4 @@
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -6,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tablelens import workspace
 from tablelens.operators.joins import BROADCAST_SETTING, fits_broadcast
-from tablelens.sources import stored
+from tablelens.plans.merging import store_versions
+from tablelens.sources.buckets import BUCKET, append_by_bucket, in_buckets_of
 from tablelens.sources.stored import StoredTable
 from tablelens.sources.tables import open_table
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.sessions import settings
 
 
@@ -34,13 +36,21 @@ def test_a_write_that_fails_halfway_is_never_seen(spark, output):
     assert rows_of(spark.read.parquet(old)) == [(0,)]
 
 
-def test_a_keyed_batch_displaces_all_rows_of_its_keys_through_compaction(spark, table, output, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_KEYED_BATCHES", 2)
-    parts = StoredTable(spark, output, key=["name"])
-    for batch in ([("a", 1), ("a", 2), ("b", 1), (None, 1)], [("a", 3)], [("c", 1)], [("b", 4), ("b", 5), (None, 6)]):
-        parts.append(table("name string, part int", batch))
-    assert len(parts.superseded_folders()) == 3
-    assert_same_rows(open_table(spark, output), [("a", 3), ("b", 4), ("b", 5), ("c", 1), (None, 6)])
+def test_a_plain_reader_of_a_merged_table_sees_only_current_rows(spark, table, output):
+    parts = StoredTable(spark, output)
+    for batch in ([("a", 1), ("a", 2), ("b", 1)], [("a", 3), ("c", 1)], [], [("b", 4), ("b", 5)]):
+        store_versions(table("name string, part int", batch), parts, ["name"])
+    assert len(parts.superseded_folders()) == 2
+    for reader in (open_table(spark, output), spark.read.parquet(parts.folder())):
+        assert_same_rows(reader, [("a", 3), ("b", 4), ("b", 5), ("c", 1)])
+
+
+def test_looking_up_one_key_reads_one_bucket(spark, output):
+    numbers = StoredTable(spark, output)
+    append_by_bucket(numbers, spark.range(500), "id", "all")
+    part = in_buckets_of(numbers.read(), spark.range(7, 8), "id")
+    assert re.search(rf"PartitionFilters: .*{BUCKET}#\d+ = \d+", plan_of(part))
+    assert (7,) in rows_of(part) and part.count() < 40
 
 
 def test_tables_can_live_under_odd_folder_names(spark, tmp_path):
