@@ -2,6 +2,7 @@
 
 This is an inverted-file index (Jégou, Douze and Schmid, 2011). How many cells a query has to probe
 depends on the data, so that number is measured for the wanted recall instead of being fixed.
+There are about as many cells as vectors per cell, so ten billion vectors have 100,000 centers.
 Sorting costs one comparison per vector and cell, so it pays when it serves more queries than it has cells.
 """
 
@@ -17,15 +18,14 @@ from pyspark.sql import functions as F
 
 from tablelens.operators.block_search import VECTOR, Search
 from tablelens.operators.filters import sample_rows
-from tablelens.operators.geometry import as_matrix, nearest_center, row_slices, settle_centers, squared_distances
+from tablelens.operators.geometry import as_matrix, nearest_center, row_slices, squared_distances
 from tablelens.operators.neighbours import nearest, top_hits
 from tablelens.workspace import materialize, run_together, ship_package
 
-MAX_CELLS = 1024
-# The cells are placed, and the probes measured, on samples of a fixed size.
-ITEM_SAMPLE = 16 * MAX_CELLS
+# Cells are placed on a sample that grows with their number, and probes are measured for a sample of queries.
+POINTS_PER_CELL = 16
 QUERY_SAMPLE = 256
-SETTLING_STEPS = 8
+SETTLING_STEPS = 4
 
 
 @dataclass(frozen=True)
@@ -43,31 +43,38 @@ class CellIndex:
         if search.cosine or search.within or search.below or search.unlike:
             raise ValueError("the cell index serves plain Euclidean searches; scale vectors to unit length for cosine")
 
-        def sample(side: DataFrame, key: Sequence[str], count: int) -> np.ndarray:
-            drawn = sample_rows(side.select(*key, VECTOR), key, count).where(F.size(VECTOR) == search.dimension)
-            return as_matrix(drawn.toArrow()[VECTOR], search.dimension)[1]
-
-        asked, known, size = run_together(
-            items.sparkSession,
-            [
-                lambda: sample(queries, search.query_key, QUERY_SAMPLE),
-                lambda: sample(items, search.item_key, ITEM_SAMPLE),
-                items.count,
-            ],
+        items = items.select(*search.item_key, VECTOR)
+        asked = materialize(sample_rows(queries.select(*search.query_key, VECTOR), search.query_key, QUERY_SAMPLE))
+        centers, (askers, neighbours) = run_together(
+            items.sparkSession, [lambda: cls._place_cells(items, search), lambda: _true_pairs(asked, items, search)]
         )
-        if not len(asked) or len(known) <= search.k:
+        if not len(centers) or not len(askers):
             return cls([[0.0] * search.dimension], 1)
-
-        centers = settle_centers(known, np.unique(known[: min(MAX_CELLS, math.isqrt(size))], axis=0), SETTLING_STEPS)
-        # Cells that can't fill a result are dissolved, so even one probe finds k hits.
-        occupants = np.bincount(nearest_center(known, centers)[0], minlength=len(centers))
-        centers = centers[occupants >= search.k] if occupants.max() >= search.k else centers[:1]
-
-        neighbours = np.argsort(squared_distances(asked, known), axis=1, kind="stable")[:, : search.k]
-        probe_no = np.argsort(np.argsort(squared_distances(asked, centers), axis=1), axis=1) + 1
-        needed = np.take_along_axis(probe_no, nearest_center(known, centers)[0][neighbours], axis=1)
+        homes = nearest_center(neighbours, centers)[0]
+        distances = (squared_distances(asker[None], centers)[0] for asker in askers)
+        needed = [np.count_nonzero(found <= found[home]) for found, home in zip(distances, homes)]
         return cls(centers.tolist(), int(np.quantile(needed, recall, method="higher")))
 
+    @classmethod
+    def _place_cells(cls, items: DataFrame, search: Search) -> np.ndarray:
+        """As many centers as the square root of the number of items, settled by Lloyd's passes in Spark."""
+        size = items.count()
+        cells, ticket = math.isqrt(size), F.pmod(F.xxhash64(*search.item_key), F.lit(max(size, 1)))
+        training = materialize(items.where(ticket < POINTS_PER_CELL * cells))
+        seeds = sample_rows(training, search.item_key, cells).toArrow()[VECTOR]
+        centers = np.unique(as_matrix(seeds, search.dimension)[1], axis=0)
+        for _ in range(SETTLING_STEPS):
+            if not len(centers):
+                break
+            placed = cls(centers.tolist(), 1)._with_cells(training, 1)
+            means = placed.select("cell", F.posexplode(VECTOR)).groupBy("cell", "pos").agg(F.avg("col"), F.count("*"))
+            # Cells that can't fill a result are dissolved, so even one probe finds k hits.
+            filled = means.toDF("cell", "axis", "mean", "points").where(F.col("points") >= search.k).toArrow()
+            filled = filled.sort_by([("cell", "ascending"), ("axis", "ascending")])
+            settled = centers[np.unique(filled["cell"].to_numpy())]
+            centers = filled["mean"].to_numpy().astype(np.float32).astype(np.float64).reshape(-1, search.dimension)
+        return settled if len(centers) else centers
+
     def sort_items(self, items: DataFrame) -> DataFrame:
         """The searchable items, each with its ``cell``, laid out so that a stored copy can be read by cell."""
         return self._with_cells(items, 1).hint("rebalance", "cell").sortWithinPartitions("cell")
@@ -94,3 +101,10 @@ class CellIndex:
                     yield batch.take(positions[part].repeat(count)).append_column("cell", pa.array(cells.ravel()))
 
         return side.mapInArrow(place, side.withColumn("cell", F.lit(0).cast("long")).schema)
+
+
+def _true_pairs(asked: DataFrame, items: DataFrame, search: Search) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors of the sampled queries and of their exact nearest items, a row per pair."""
+    hits = nearest(asked, items, search).join(asked.withColumnRenamed(VECTOR, "asker"), list(search.query_key))
+    pairs = items.join(F.broadcast(materialize(hits)), list(search.item_key)).select("asker", VECTOR).toArrow()
+    return as_matrix(pairs["asker"], search.dimension)[1], as_matrix(pairs[VECTOR], search.dimension)[1]

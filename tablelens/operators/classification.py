@@ -10,16 +10,18 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelens.errors import InvalidRequest
 from tablelens.functions.columns import column, column_types, constant, finite, number
 from tablelens.operators.features import check_model_columns, is_usable
 from tablelens.operators.filters import select_columns
+from tablelens.operators.joins import BROADCAST_SETTING, fits_broadcast
 from tablelens.sources.tables import small_table
-from tablelens.workspace import cached
+from tablelens.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-# A target with more distinct values is an id or a measurement, and gets no model.
-MAX_CLASSES = 20_000
+# The optimizer keeps about this many vectors of the model's size, and broadcasts one in every pass.
+OPTIMIZER_VECTORS = 24
 # Tight enough that slow progress, as with a rare or separable class, isn't taken for the optimum.
 TOLERANCE = 1e-12
 MAX_ITERATIONS = 1000
@@ -83,28 +85,29 @@ def fit_logistic(rows: DataFrame, target: str, features: Sequence[str], multinom
     """Minimize the summed log loss plus half the squared weights, on unscaled features.
 
     Intercepts aren't penalized. Two classes give a binary model unless ``multinomial`` is set, and
-    fewer give an unfitted one. Unusable rows are skipped.
+    fewer give an unfitted one. Unusable rows are skipped. A model that would exceed the session's
+    broadcast budget, as one with an id for its target does, is refused.
     """
     check_model_columns(column_types(rows), features, labels=[target])
     needed = [target, *features]
-    # The rows are read three times before MLlib has cached them in its own form.
-    with cached(select_columns(rows, needed).where(is_usable(rows, needed))) as usable:
-        return _fit(usable, target, features, multinomial)
+    return _fit(select_columns(rows, needed).where(is_usable(rows, needed)), target, features, multinomial)
 
 
 def _fit(rows: DataFrame, target: str, features: Sequence[str], multinomial: bool) -> LogisticModel:
     class_type = rows.schema[target].dataType.simpleString()
-    sizes = rows.groupBy(column(target).alias("label")).count().orderBy("label")
-    sizes = dict(sizes.select(F.col("label").cast("string"), "count").take(MAX_CLASSES + 1))
-    if not 2 <= len(sizes) <= MAX_CLASSES:
-        log.warning("no model of %r is fitted: it needs from 2 to %d classes", target, MAX_CLASSES)
-        return LogisticModel(list(features), class_type, [], [], [], rows.count())
-
+    counted = materialize(rows.groupBy(column(target).alias("class")).count())
+    if not fits_broadcast(counted, extra_row_bytes=OPTIMIZER_VECTORS * 8 * (len(features) + 1), at_least=1 << 20):
+        raise InvalidRequest(f"a model of the {counted.count()} classes of {target!r} exceeds {BROADCAST_SETTING}")
+    sizes = dict(counted.orderBy("class").select(F.col("class").cast("string"), "count").collect())
     classes, fit_rows = list(sizes), sum(sizes.values())
+    if len(classes) < 2:
+        log.warning("no model of %r is fitted: it needs two classes", target)
+        return LogisticModel(list(features), class_type, [], [], [], fit_rows)
+
+    numbered = small_table(rows.sparkSession, enumerate(classes), "label int, class string")
     examples = rows.select(
-        (F.array_position(_class_array(classes, class_type), column(target)) - 1.0).alias("label"),
-        array_to_vector(F.array([number(name) for name in features])).alias("features"),
-    )
+        column(target).alias("class"), array_to_vector(F.array([number(name) for name in features])).alias("features")
+    ).join(F.broadcast(numbered.withColumn("class", F.col("class").cast(class_type))), "class")
     # MLlib averages the loss over the rows, so the penalty has to be divided by their number too.
     model = LogisticRegression(
         family="multinomial" if multinomial else "auto",

@@ -12,9 +12,12 @@ DEFAULT_BROADCAST_BYTES = 32 << 20
 _FIELD_BYTES = 16
 
 
-def fits_broadcast(rows: DataFrame, extra_row_bytes: int = 0) -> bool:
-    """Measure ``rows`` uncompressed, and say whether every executor can be given a copy."""
-    budget = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+def fits_broadcast(rows: DataFrame, extra_row_bytes: int = 0, at_least: int = -1) -> bool:
+    """Measure ``rows`` uncompressed, and say whether every executor can be given a copy.
+
+    ``at_least`` bytes are allowed even if the session's budget is lower.
+    """
+    budget = max(int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))), at_least)
     fixed_bytes = extra_row_bytes + _FIELD_BYTES * len(rows.columns)
     row_bytes = sum((_variable_bytes(field) for field in rows.schema), F.lit(fixed_bytes).cast("long"))
     # This many rows exceed the budget whatever they hold, so a large table isn't read to its end.

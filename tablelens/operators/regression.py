@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from tablelens.errors import InvalidRequest
 from tablelens.functions.columns import ColumnTypes, column, column_types, finite, number
 from tablelens.operators.features import check_model_columns, is_usable
+from tablelens.operators.joins import as_lookup
 from tablelens.operators.splits import SEED, is_test_row
 from tablelens.sources.tables import small_table
+from tablelens.workspace import materialize
 
 # Features are taken as linearly dependent below this relative size of an eigenvalue of their correlations.
 COLLINEAR = 1e-12
@@ -107,24 +109,25 @@ def fit_least_squares(rows: DataFrame, targets: Sequence[str], features: Sequenc
 def regression_by_group(table: DataFrame, group: str, x: str, y: str, key: str, seed: int = SEED) -> DataFrame:
     """A line of ``y`` on ``x`` for each group's training rows, with its error on the group's test rows.
 
-    The test error follows from the test rows' own moments, so no row is joined to its group's line
-    and a large group costs no more to shuffle than a small one.
+    The test rows are joined to their group's line, since an error derived from their variances would
+    drown in rounding where the line fits well. Both aggregates are summed in each task first.
     """
     check_model_columns(column_types(table), [x], [y], [group])
     rows = table.where(is_usable(table, [x, y])).select(
         column(group).alias("group"), number(x).alias("x"), number(y).alias("y"), is_test_row(key, seed).alias("test")
     )
-    train_x, train_y = (F.when(~F.col("test"), F.col(axis)) for axis in "xy")
-    test_x, test_y = (F.when(F.col("test"), F.col(axis)) for axis in "xy")
-
-    slope = F.when(F.min(train_x) < F.max(train_x), F.regr_slope(train_y, train_x))
-    intercept = F.avg(train_y) - slope * F.avg(train_x)
-    bias = F.avg(test_y) - intercept - slope * F.avg(test_x)
-    scatter = F.var_pop(test_y) - 2 * slope * F.covar_pop(test_x, test_y) + slope * slope * F.var_pop(test_x)
-    results = {"slope": slope, "intercept": intercept, "test_mse": F.abs(scatter) + bias * bias}
-    lines = rows.groupBy(F.col("group").alias(group)).agg(
-        F.count(train_x).alias("fit_rows"),
-        F.count(test_x).alias("scored_rows"),
-        *(value.alias(name) for name, value in results.items()),
+    slope = F.when(F.min("x") < F.max("x"), F.regr_slope("y", "x"))
+    line = F.count("*").alias("fit_rows"), slope.alias("slope"), (F.avg("y") - slope * F.avg("x")).alias("intercept")
+    lines = materialize(rows.where(~F.col("test")).groupBy(F.col("group").alias("fitted")).agg(*line))
+
+    residual = F.col("y") - F.col("intercept") - F.col("slope") * F.col("x")
+    tested = rows.where("test").join(as_lookup(lines), F.col("group").eqNullSafe(F.col("fitted")), "left")
+    parts = tested.select("group", "test", (residual * residual).alias("error")).unionByName(
+        lines.withColumnRenamed("fitted", "group"), allowMissingColumns=True
+    )
+    results = {"slope": F.max("slope"), "intercept": F.max("intercept"), "test_mse": F.avg("error")}
+    return parts.groupBy(F.col("group").alias(group)).agg(
+        F.zeroifnull(F.max("fit_rows")).alias("fit_rows"),
+        F.count("test").alias("scored_rows"),
+        *(F.when(F.abs(value) <= NOISE, 0.0).otherwise(value).alias(name) for name, value in results.items()),
     )
-    return lines.withColumns({name: F.when(F.abs(name) <= NOISE, 0.0).otherwise(F.col(name)) for name in results})

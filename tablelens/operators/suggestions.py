@@ -9,10 +9,12 @@ import unicodedata
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.functions.columns import column, string_columns
+from tablelens.functions.columns import column, let, string_columns
 from tablelens.functions.formats import FORMATS
+from tablelens.models.interfaces import ChatModel, Loader
 from tablelens.operators.ordering import best_per_group
 from tablelens.operators.profile import unpivot
+from tablelens.operators.routing import ask_for_arguments
 from tablelens.sources.tables import small_table
 from tablelens.workspace import materialize
 
@@ -20,8 +22,8 @@ from tablelens.workspace import materialize
 FORMAT_SHARE = 0.6
 # A name is taken for a slip of another only if that one is at least this many times as frequent.
 DOMINANCE = 3
-# Slips are looked for in names of these lengths; shorter ones are codes, and longer ones are prose.
-SHORTEST_NAME, LONGEST_NAME = 4, 64
+# Shorter names are codes, in which another letter is no slip.
+SHORTEST_NAME = 4
 ABBREVIATION_LENGTHS = (3, 4, 5)
 # Endings that don't tell companies apart.
 LEGAL_FORMS = ("ag", "co", "corp", "corporation", "gmbh", "inc", "incorporated", "limited", "llc", "ltd", "plc")
@@ -30,15 +32,21 @@ SUGGESTION_SCHEMA = (
     "kind string, column_name string, format_label string, target string, variant string, "
     "evidence string, affected_rows long"
 )
+SYNONYM_INSTRUCTIONS = """\
+Each message is a JSON object with a table's "column_name" and one "value" from that column. If the thing it names \
+has a more usual name, reply with a JSON object of the "column_name" and that name as "target"; else with {}."""
 
 _ACCENTED = [letter for letter in map(chr, range(0xC0, 0x180)) if len(unicodedata.normalize("NFD", letter)) > 1]
 
 
-def suggest_rules(table: DataFrame) -> DataFrame:
+def suggest_rules(table: DataFrame, model: Loader[ChatModel] | None = None) -> DataFrame:
     """One row per proposed rule, of ``kind`` "format" or "variant", with the rows it would change.
 
     Columns that already have their standard format get no rule. No target is itself a variant, so any
     subset of the proposals can be applied in any order.
+
+    A ``model`` is asked for the synonyms that spelling can't reveal, once per value that is no variant
+    already. Its unusable proposals are listed with the ``kind`` "refused" and the reason as ``evidence``.
     """
     values = materialize(
         unpivot(table, {name: column(name) for name in string_columns(table)})
@@ -54,7 +62,8 @@ def suggest_rules(table: DataFrame) -> DataFrame:
     ]
     names = values.where(~F.col("column_name").isin([found.column_name for found in formats]))
     proposals = small_table(table.sparkSession, format_rules, SUGGESTION_SCHEMA)
-    return proposals.unionByName(_variants(names), allowMissingColumns=True)
+    variants = _with_synonyms(materialize(_variants(names)), names, model) if model else _variants(names)
+    return proposals.unionByName(variants, allowMissingColumns=True)
 
 
 def as_rule_tables(suggestions: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -94,7 +103,7 @@ def _variants(values: DataFrame) -> DataFrame:
         .select(
             F.lit("variant").alias("kind"),
             "column_name",
-            F.coalesce("parent.usual", "usual").alias("target"),
+            F.coalesce("parent", "usual").alias("target"),
             F.col("value").alias("variant"),
             F.coalesce("evidence", F.lit("case, punctuation or legal form")).alias("evidence"),
             F.col("rows").alias("affected_rows"),
@@ -103,6 +112,28 @@ def _variants(values: DataFrame) -> DataFrame:
     )
 
 
+def _with_synonyms(variants: DataFrame, values: DataFrame, model: Loader[ChatModel]) -> DataFrame:
+    spelling = ["column_name", "variant"]
+    usual = values.toDF(*spelling, "affected_rows").join(variants, spelling, "left_anti")
+    prompt = F.to_json(F.struct("column_name", F.col("variant").alias("value")))
+    prompts = usual.withColumn("prompt", prompt).withColumnRenamed("column_name", "asked_about")
+    is_astray = F.isnotnull("target") & ~F.col("column_name").eqNullSafe(F.col("asked_about"))
+    flaw, schema = F.when(is_astray, "the proposal is for another column"), "column_name string, target string"
+    replies = ask_for_arguments(prompts, values.count(), SYNONYM_INSTRUCTIONS, model, schema, flaw)
+
+    proposed = replies.where(F.isnotnull("error") | (F.col("target") != F.col("variant")))
+    replaced = variants.select(spelling).union(proposed.where(F.isnull("error")).select(spelling))
+    chained = replaced.toDF("column_name", "target").withColumn("chain", F.lit("the target is a variant itself"))
+    objection = F.coalesce("error", "chain")
+    synonyms = proposed.join(chained, ["column_name", "target"], "left").withColumns(
+        {"kind": F.nvl2(objection, F.lit("refused"), F.lit("variant")), "evidence": F.nvl(objection, F.lit("synonym"))}
+    )
+    synonyms = materialize(synonyms.select(variants.columns))
+    moves = synonyms.where(F.col("kind") == "variant").select(*spelling, "target").toDF("column_name", "target", "new")
+    moved = variants.join(moves, ["column_name", "target"], "left").withColumn("target", F.coalesce("new", "target"))
+    return synonyms.unionByName(moved.drop("new"))
+
+
 def _plain_name(value: Column) -> Column:
     """Lower-case words without accents, punctuation or legal form. Values with digits keep their punctuation."""
     unaccented = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
@@ -115,25 +146,38 @@ def _plain_name(value: Column) -> Column:
 def _links(names: DataFrame) -> DataFrame:
     """For each name that seems to stand for a much more frequent one: that ``parent``, and the ``evidence``."""
     name, length, words = F.col("name"), F.length("name"), F.split("name", " ")
-    without_letter = F.transform(F.sequence(F.lit(1), length + 1), lambda place: F.overlay(name, F.lit(""), place, 1))
+    places = F.sequence(F.lit(1), length + 1)
+    without_letter = F.transform(places, lambda place: _signature(F.overlay(name, F.lit(""), place, 1)))
     slips = F.when(length >= SHORTEST_NAME, without_letter)
-    last_words = F.transform(words, lambda _, place: F.array_join(F.slice(words, place + 2, F.size(words)), " "))
+    last_words = F.transform(
+        words, lambda _, place: _signature(F.array_join(F.slice(words, place + 2, F.size(words)), " "))
+    )
     initials = F.when(F.size(words) > 1, F.regexp_replace(name, r"(?:of|and|the|&) |(\S)\S* ?", "$1"))
     beginnings = [F.when(length > size + 1, F.left(name, F.lit(size))) for size in ABBREVIATION_LENGTHS]
     is_abbreviated = F.col("usual").rlike(r"\A(?:\p{Lu}+|\p{L}+\.)\z")
 
     # Numbers that differ in one digit are different numbers.
-    names = names.where((length <= LONGEST_NAME) & ~name.rlike(r"\p{N}"))
-    offers = _signatures(names, slips, whole_names=F.array(name), abbreviations=F.array(initials, *beginnings))
-    searches = _signatures(names, slips, whole_names=last_words, abbreviations=F.when(is_abbreviated, F.array(name)))
+    names = names.where(~name.rlike(r"\p{N}")).withColumn("name_id", F.xxhash64("column_name", "name"))
+    itself, short_forms = F.array(_signature(name)), F.array(*map(_signature, [initials, *beginnings]))
+    offers = _signatures(names, slips, whole_names=itself, abbreviations=short_forms)
+    searches = _signatures(names, slips, whole_names=last_words, abbreviations=F.when(is_abbreviated, itself))
 
-    signature = ["column_name", "evidence", "signature"]
-    parents = offers.groupBy(signature).agg(F.max(F.struct("weight", "name", "usual")).alias("parent"))
+    signature = ["evidence", "signature"]
+    parents = offers.groupBy(signature).agg(F.max(F.struct("weight", "name_id")).alias("parent"))
     links = searches.join(parents, signature).where(F.col("parent.weight") >= DOMINANCE * F.col("weight"))
-    links = materialize(best_per_group(links, ["column_name", "name"], [F.desc("parent"), "evidence"]))
-    linked = links.select("column_name", name.alias("parent_name"))
-    direct = links.withColumn("parent_name", F.col("parent.name")).join(linked, linked.columns, "left_anti")
-    return direct.select("column_name", "name", "parent", "evidence")
+    best = best_per_group(links, ["name_id"], [F.desc("parent"), "evidence"])
+    links = materialize(best.select("name_id", F.col("parent.name_id").alias("parent_id"), "evidence"))
+    return (
+        links.join(links.select(F.col("name_id").alias("parent_id")), "parent_id", "left_anti")
+        .join(names.select("name_id", "column_name", "name"), "name_id")
+        .join(names.select(F.col("name_id").alias("parent_id"), F.col("usual").alias("parent")), "parent_id")
+        .select("column_name", "name", "parent", "evidence")
+    )
+
+
+def _signature(text: Column) -> Column:
+    """A hash, so that what a name emits grows with its length and not with the square of it."""
+    return let(text, lambda found: F.when(found != "", F.xxhash64("column_name", found)))
 
 
 def _signatures(names: DataFrame, slips: Column, whole_names: Column, abbreviations: Column) -> DataFrame:
@@ -141,7 +185,7 @@ def _signatures(names: DataFrame, slips: Column, whole_names: Column, abbreviati
     by_evidence = {"one letter": slips, "leading words": whole_names, "abbreviation": abbreviations}
     entries = [part for evidence, signatures in by_evidence.items() for part in (F.lit(evidence), signatures)]
     return (
-        names.select("*", F.stack(F.lit(len(by_evidence)), *entries).alias("evidence", "signature"))
+        names.select("name_id", "weight", F.stack(F.lit(len(by_evidence)), *entries).alias("evidence", "signature"))
         .withColumn("signature", F.explode(F.array_distinct("signature")))
-        .where(F.col("signature") != "")
+        .dropna(subset="signature")
     )

@@ -17,7 +17,7 @@ RESULT_SCHEMA = "request_id long, status string, fit_rows long, scored_rows long
 
 
 class ModelOutcome(NamedTuple):
-    """``status`` is "ok" or "invalid"; ``reason`` explains the latter."""
+    """``status`` is "ok" or "invalid"; ``reason`` explains the latter, and a missing metric."""
 
     request_id: int
     status: str
@@ -49,7 +49,9 @@ def answer_model_request(table: DataFrame, request: Row, output: str, key: str)
         report = run_model(table, request.task, request.targets or [], request.features or [], folder, key)
     except InvalidRequest as error:
         return ModelOutcome(request.request_id, "invalid", reason=str(error))
-    return ModelOutcome(request.request_id, "ok", report.fit_rows, report.scored_rows, report.metric)
+    is_untested = report.metric is None and request.task != CLUSTERING
+    reason = "there are too few usable rows or classes to fit and test a model" if is_untested else None
+    return ModelOutcome(request.request_id, "ok", report.fit_rows, report.scored_rows, report.metric, reason)
 
 
 def answer_model_requests(table: DataFrame, requests: DataFrame, output: str, key: str) -> OutputFolder:

@@ -1,5 +1,6 @@
 """Filling, deduplicating, rules and rule proposals. All names and contact details are made up."""
 
+import json
 import random
 from datetime import date
 from decimal import Decimal
@@ -130,3 +131,17 @@ def test_proposals_merge_slips_but_keep_different_things_apart(table, output):
     assert dict(rows_of(variants, "variant", "target")) == slips
     cleaned = clean_by_rules(data, formats, variants, output).read("cleaned")
     assert {name for name, in rows_of(cleaned, "name")} == set(counts) - set(slips)
+
+
+def test_a_model_adds_synonyms_and_long_names_get_their_slips(table):
+    # The model's proposals are made up for the test.
+    proposals = {"chef": {"column_name": "job", "target": "cook"}, "pilot": {"column_name": "work", "target": "flyer"}}
+
+    def load():
+        return lambda _, prompts: [json.dumps(proposals.get(json.loads(prompt)["value"], {})) for prompt in prompts]
+
+    long_name = "keeper of " * 7 + "bees"
+    jobs = ["cook", "chef", "chef", "Chef.", "pilot", *[long_name] * 3, long_name[:-1]]
+    found = rows_of(suggest_rules(table("job string", zip(jobs)), load), "kind", "variant", "target")
+    rules = [("variant", "chef", "cook"), ("variant", "Chef.", "cook"), ("variant", long_name[:-1], long_name)]
+    assert_same_rows(found, [*rules, ("refused", "pilot", "flyer")])

@@ -6,7 +6,7 @@ from tablelens.errors import InvalidRequest
 from tablelens.operators import splits
 from tablelens.operators.classification import LogisticModel, fit_logistic
 from tablelens.operators.clustering import Clusters, fit_kmeans
-from tablelens.operators.regression import LinearModel, fit_least_squares
+from tablelens.operators.regression import LinearModel, fit_least_squares, regression_by_group
 from tablelens.operators.requests import REQUEST_SCHEMA
 from tablelens.operators.silhouette import select_k, silhouette_by_group
 from tablelens.operators.variants import variant_rules
@@ -198,3 +198,14 @@ def test_a_restarted_session_finds_its_table_as_it_was(spark, table, output, sto
     assert len(tables.table("session-1/cleaned").batches()) == len(
         tables.table("session-1/trends-1/points").batches()
     ) == 1
+
+
+def test_a_target_too_diverse_for_a_model_is_refused(spark):
+    with pytest.raises(InvalidRequest, match="200000 classes"):
+        fit_logistic(spark.range(200_000).withColumn("x", F.col("id") / 2), "id", ["x"])
+
+
+def test_exact_lines_have_no_error(spark):
+    rows = spark.range(600).selectExpr("id", "id % 6 AS branch", "double(id * 7919 % 1000 * 1e3) AS x")
+    lines = regression_by_group(rows.withColumn("y", F.expr("x * (branch + 0.7) + 11")), "branch", "x", "y", "id")
+    assert rows_of(lines, "test_mse") == [(0.0,)] * 6
