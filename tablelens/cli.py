@@ -37,6 +37,7 @@ from tablelens.plans import (
     sessions,
     trends,
 )
+from tablelens.plans.questions import chat_about_table, run_question_sessions
 from tablelens.session import start_session
 from tablelens.sources.stored import OutputFolder, StoredTable
 from tablelens.sources.tables import open_table
@@ -97,10 +98,10 @@ def trend_requests(table: DataFrame, key: str, requests: DataFrame, output: str)
 
 
 @_command
-def suggest_rules(table: DataFrame, output: str) -> None:
-    """Propose format and variant rules from a table's own values."""
+def suggest_rules(table: DataFrame, output: str, model: Callable = None) -> None:
+    """Propose format and variant rules from a table's own values, and synonyms if a chat model is given."""
     tables = OutputFolder(table.sparkSession, output)
-    proposed = tables.table("suggestions").replace(suggestions.suggest_rules(table))
+    proposed = tables.table("suggestions").replace(suggestions.suggest_rules(table, model))
     for name, rules in zip(("format_rules", "variant_rules"), suggestions.as_rule_tables(proposed)):
         tables.table(name).replace(rules)
 
@@ -119,15 +120,17 @@ def clean_csv(
     variant_rules: DataFrame,
     output: str,
     missing: list = MISSING_TOKENS,
-) -> None:
-    """Turn a folder of dirty CSV files into cleaned ones."""
-    cleaning.export_clean_csv(SparkSession.active(), folder, schema, format_rules, variant_rules, output, missing)
+) -> str:
+    """Turn a folder of dirty CSV files into cleaned ones, and print the folder that holds these."""
+    spark = SparkSession.active()
+    tables = cleaning.export_clean_csv(spark, folder, schema, format_rules, variant_rules, output, missing)
+    return tables.table("cleaned").folder()
 
 
 @_command
-def merge(changes: DataFrame, key: list, precedence: list, format_rules: DataFrame, output: str) -> None:
-    """Merge a batch of changes into a table of each key's latest, standardized version."""
-    merging.merge_latest(changes, output, key, precedence, formats_for(changes, format_rules))
+def merge(changes: DataFrame, key: list, precedence: list, format_rules: DataFrame, output: str) -> str:
+    """Merge a batch of changes into a table of each key's latest, standardized version, and print its folder."""
+    return merging.merge_latest(changes, output, key, precedence, formats_for(changes, format_rules)).folder()
 
 
 @_command
@@ -188,6 +191,37 @@ def ask_table(table: DataFrame, questions: DataFrame, model: Callable, output: s
     StoredTable(table.sparkSession, output).replace(table_answers.compute_answers(questions, table, model))
 
 
+@_command
+def chat_table(
+    table: DataFrame,
+    key: str,
+    questions: DataFrame,
+    model: Callable,
+    output: str,
+    encoder: Encoder = WORD_COUNTS,
+    retry_failed: bool = False,
+) -> None:
+    """Compute the answers to questions about a table and put them into words, remembering each session."""
+    chat_about_table(table, questions, output, key, model, encoder, retry_failed=retry_failed)
+
+
+@_command
+def run_questions(
+    table: DataFrame,
+    key: str,
+    questions: DataFrame,
+    format_rules: DataFrame,
+    variant_rules: DataFrame,
+    model: Callable,
+    output: str,
+    encoder: Encoder = WORD_COUNTS,
+    retry_failed: bool = False,
+) -> None:
+    """Route each session's typed questions, and plot, clean, fit or answer in their order."""
+    rules = format_rules, variant_rules
+    run_question_sessions(table, questions, *rules, output, key, model, encoder, retry_failed=retry_failed)
+
+
 @_command
 def index(documents: DataFrame, batch: str, output: str, encoder: Encoder = WORD_COUNTS) -> None:
     """Chunk and embed one named batch of documents, and append it to a vector table."""
@@ -195,9 +229,9 @@ def index(documents: DataFrame, batch: str, output: str, encoder: Encoder = WORD
 
 
 @_command
-def reindex(uploads: DataFrame, output: str, encoder: Encoder = WORD_COUNTS) -> None:
-    """Merge uploads into a vector table that holds only each path's latest version."""
-    indexing.upsert_documents(uploads, output, encoder)
+def reindex(uploads: DataFrame, output: str, encoder: Encoder = WORD_COUNTS) -> str:
+    """Merge uploads into a vector table that holds only each path's latest version, and print its folder."""
+    return indexing.upsert_documents(uploads, output, encoder).folder()
 
 
 @_command
@@ -215,9 +249,13 @@ def ask_pdfs(
     generate: bool = False,
     extractor: Callable = SimplePdfExtractor,
     encoder: Encoder = WORD_COUNTS,
+    retry_failed: bool = False,
 ) -> None:
     """Answer questions whose doc_id is a PDF's path, with a reader or (--generate) a language model."""
-    question_answering.answer_from_pdfs(folder, questions, output, _answering(model, generate), extractor, encoder)
+    answering = _answering(model, generate)
+    question_answering.answer_from_pdfs(
+        folder, questions, output, answering, extractor, encoder, retry_failed=retry_failed
+    )
 
 
 @_command
@@ -228,16 +266,21 @@ def ask_library(
     output: str,
     generate: bool = False,
     encoder: Encoder = WORD_COUNTS,
+    retry_failed: bool = False,
 ) -> None:
     """Answer questions from all indexed documents, with a reader or (--generate) a language model."""
     answering = _answering(model, generate)
-    question_answering.answer_questions(index, questions, output, answering, encoder, whole_library=True)
+    question_answering.answer_questions(
+        index, questions, output, answering, encoder, whole_library=True, retry_failed=retry_failed
+    )
 
 
 @_command
-def complete(prompts: DataFrame, key: str, column: str, model: Callable, output: str, seed: int = 42) -> None:
+def complete(
+    prompts: DataFrame, key: str, column: str, model: Callable, output: str, seed: int = 42, retry_failed: bool = False
+) -> None:
     """Sample one completion for every prompt."""
-    question_answering.complete_prompts(prompts, column, key, output, model, seed)
+    question_answering.complete_prompts(prompts, column, key, output, model, seed, retry_failed=retry_failed)
 
 
 @_command
@@ -249,10 +292,12 @@ def explain(
     output: str,
     feedback: bool = False,
     encoder: Encoder = WORD_COUNTS,
+    retry_failed: bool = False,
 ) -> None:
     """Explain computed answers about a table in prose. With --feedback, replies become later context."""
     job = chat.replay_conversations if feedback else chat.explain_answers
-    job(partial(profile_text, table, order_by=[key], hidden=[key]), conversations, output, model, encoder)
+    profile = partial(profile_text, table, order_by=[key], hidden=[key])
+    job(profile, conversations, output, model, encoder, retry_failed=retry_failed)
 
 
 def _answering(model: Callable, generate: bool) -> question_answering.Answering:

@@ -20,6 +20,11 @@ def chunks_of(text: Column, size: int = CHUNK_SIZE) -> Column:
     return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{size}}}"), 0)
 
 
+def words_in(text: Column) -> Column:
+    """The runs of letters and numbers in the lower-cased text."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
 def joined_in_order(text: Column | str, order: Column | str, separator: str = "") -> Column:
     """Aggregate a group's non-null texts into one, in the given order. The group must be bounded."""
     text, order = (F.col(value) if isinstance(value, str) else value for value in (text, order))

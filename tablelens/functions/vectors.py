@@ -5,7 +5,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablelens.functions.columns import is_finite
+from tablelens.functions.columns import is_finite, let
+from tablelens.functions.text import words_in
 
 DIMENSION = 384
 
@@ -34,3 +35,30 @@ def squared_distance(left: Column, right: Column) -> Column:
 
 def nonzero_count(vector: Column) -> Column:
     return F.size(F.array_remove(vector, F.lit(0).cast("float")))
+
+
+def word_count_weights(text: Column, dimension: int = DIMENSION) -> Column:
+    """The non-zero ``(slot, weight)`` of the vector that ``WordCountEncoder`` gives a text; null for null."""
+
+    def slot(word: Column) -> Column:
+        return (F.conv(F.left(F.md5(word), F.lit(8)), 16, 10).cast("long") % dimension).cast("int")
+
+    def counted(slots: Column) -> Column:
+        """Equal slots are neighbours, so each count is the distance from one run's end to the next."""
+
+        def run(ends: Column, end: Column, place: Column) -> Column:
+            count = (end - F.coalesce(F.get(ends, place - 1), F.lit(0))).cast("double")
+            return F.struct(slots[end - 1].alias("slot"), count.alias("count"))
+
+        ends = F.filter(F.sequence(F.lit(1), F.size(slots)), lambda end: ~slots[end - 1].eqNullSafe(F.get(slots, end)))
+        return let(ends, lambda found: F.transform(found, lambda end, place: run(found, end, place)))
+
+    def scaled(runs: Column) -> Column:
+        def element(run: Column, length: Column) -> Column:
+            return F.struct(run["slot"].alias("slot"), (run["count"] / length).cast("float").alias("weight"))
+
+        squares = F.aggregate(runs, F.lit(0.0), lambda total, run: total + run["count"] * run["count"])
+        return let(F.sqrt(squares), lambda length: F.transform(runs, lambda run: element(run, length)))
+
+    words = let(words_in(text), lambda found: F.when(F.size(found) > 0, found).otherwise(F.array(F.lit(""))))
+    return F.when(text.isNotNull(), let(let(F.sort_array(F.transform(words, slot)), counted), scaled))

@@ -4,10 +4,10 @@ Within a conversation this is sequential by nature, so it advances in *waves* of
 exchanges. Spark searches everything said before the wave; a task only adds what the wave itself says.
 """
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, field
 from functools import partial
-from itertools import batched, groupby
+from itertools import batched, groupby, takewhile, zip_longest
 from operator import itemgetter
 
 import numpy as np
@@ -22,7 +22,7 @@ from tablelens.models.interfaces import ChatModel, Loader, TextEncoder, once_per
 from tablelens.operators.chat_retrieval import TURN_KEY, search_full_chunks
 from tablelens.operators.embedding import WORD_COUNTS, Encoder
 from tablelens.operators.generation import NARRATION_INSTRUCTIONS, replies
-from tablelens.operators.model_calls import call_isolated
+from tablelens.operators.model_calls import BATCH_SIZE, call_isolated
 from tablelens.operators.ordering import first_per_group
 from tablelens.operators.retrieval import DISTANCE_DECIMALS, HITS
 from tablelens.workspace import task_count
@@ -53,12 +53,13 @@ def next_wave(
     found = candidates.groupBy(*TURN_KEY).agg(F.collect_list(F.struct("distance", "chunk_no", "chunk")).alias("hits"))
     prepared = wave.select(*TURN_KEY, "answer").join(tails, list(TURN_KEY)).join(found, list(TURN_KEY), "left")
 
-    talker = _Talker(once_per_worker(model), once_per_worker(encoder.load), size)
+    talker = _Talker(once_per_worker(model), once_per_worker(encoder.load), encoder.batch_size, size)
     schema = to_arrow_schema(StructType.fromDDL(REPLY_SCHEMA))
 
     def reply_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         conversations = groupby(_exchanges(batches), itemgetter("conv_id"))
-        results = (result for _, conversation in conversations for result in talker.talk(conversation))
+        waves = (_unbroken(conversation) for _, conversation in conversations)
+        results = (result for together in batched(waves, BATCH_SIZE) for result in talker.talk(together))
         for part in batched(results, _EXCHANGES_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(part), schema)
 
@@ -73,43 +74,64 @@ def _exchanges(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield exchange | {"embedding": vector.values.to_numpy().astype(np.float64)}
 
 
+def _unbroken(exchanges: Iterator[dict]) -> list[dict]:
+    """A conversation's exchanges until a finished one lies in between. The next wave starts after that."""
+    first = next(exchanges)
+    return [first, *takewhile(lambda exchange: exchange["history_chars"] == first["history_chars"], exchanges)]
+
+
+@dataclass
+class _Memory:
+    """The end of a conversation's history: the chunk that was open when the wave began, and those added since."""
+
+    first_chunk_no: int
+    history_chars: int
+    chunks: list[str] = field(default_factory=list)
+    vectors: list[np.ndarray] = field(default_factory=list)
+
+    def context(self, exchange: dict) -> str:
+        hits = [(hit["distance"], hit["chunk_no"], hit["chunk"]) for hit in exchange["hits"] or []]
+        if self.chunks:
+            distances = np.square(np.array(self.vectors) - exchange["embedding"]).sum(axis=1).round(DISTANCE_DECIMALS)
+            best = np.argsort(distances, kind="stable")[:HITS]
+            hits += [(distances[place], self.first_chunk_no + place, self.chunks[place]) for place in best]
+        return ",".join(chunk for _, _, chunk in sorted(hits)[:HITS])
+
+
 @dataclass(frozen=True)
 class _Talker:
     model: Loader[ChatModel]
     encoder: Loader[TextEncoder]
+    encoder_batch: int
     size: int
 
-    def talk(self, exchanges: Iterable[dict]) -> Iterator[dict]:
-        """Reply to one conversation's wave, in turn order."""
-        first, chunks, vectors, added = None, [], [], 0
-        for exchange in exchanges:
-            if first is None:
-                first = exchange
-                self._remember(first["chunk"], chunks, vectors)
-            elif exchange["history_chars"] != first["history_chars"]:
-                # A finished exchange lies in between. The next wave starts after it.
-                return
-            context = self._context(exchange, first["chunk_no"], chunks, vectors)
-            prompt = NARRATION_PROMPT % (context, exchange["answer"])
-            [(reply, error)] = call_isolated(self.model(), partial(replies, NARRATION_INSTRUCTIONS), [(prompt,)], 1)
-            history_chars = first["history_chars"] + added
-            yield exchange | {"history_chars": history_chars, "prompt": prompt, "reply": reply, "error": error}
-            said = exchange["answer"] + (reply or "")
-            added += len(said)
-            self._remember(said, chunks, vectors)
-
-    def _remember(self, text: str, chunks: list[str], vectors: list[np.ndarray]) -> None:
-        """Continue the last chunk with ``text``, and embed the chunks that this changes or adds."""
-        if text:
-            text = "".join(chunks[-1:]) + text
-            changed = [text[start : start + self.size] for start in range(0, len(text), self.size)]
-            chunks[-1:], vectors[-1:] = changed, np.asarray(self.encoder()(changed), dtype=np.float32)
-
-    @staticmethod
-    def _context(exchange: dict, first_chunk_no: int, chunks: list[str], vectors: list[np.ndarray]) -> str:
-        hits = [(hit["distance"], hit["chunk_no"], hit["chunk"]) for hit in exchange["hits"] or []]
-        if chunks:
-            distances = np.square(np.array(vectors) - exchange["embedding"]).sum(axis=1).round(DISTANCE_DECIMALS)
-            best = np.argsort(distances, kind="stable")[:HITS]
-            hits += [(distances[place], first_chunk_no + place, chunks[place]) for place in best]
-        return ",".join(chunk for _, _, chunk in sorted(hits)[:HITS])
+    def talk(self, waves: Sequence[list[dict]]) -> Iterator[dict]:
+        """Advance several conversations together, one exchange each per call of the model."""
+        memories = [_Memory(wave[0]["chunk_no"], wave[0]["history_chars"]) for wave in waves]
+        self._remember((memory, wave[0]["chunk"]) for memory, wave in zip(memories, waves))
+        for step in zip_longest(*waves):
+            active = [(memory, exchange) for memory, exchange in zip(memories, step) if exchange]
+            prompts = [NARRATION_PROMPT % (memory.context(exchange), exchange["answer"]) for memory, exchange in active]
+            outcomes = call_isolated(self.model(), partial(replies, NARRATION_INSTRUCTIONS), list(zip(prompts)), 1)
+            said = []
+            for (memory, exchange), prompt, (reply, error) in zip(active, prompts, outcomes):
+                outcome = {"history_chars": memory.history_chars, "prompt": prompt, "reply": reply, "error": error}
+                yield exchange | outcome
+                text = exchange["answer"] + (reply or "")
+                memory.history_chars += len(text)
+                said.append((memory, text))
+            self._remember(said)
+
+    def _remember(self, said: Iterable[tuple[_Memory, str | None]]) -> None:
+        """Continue each memory's last chunk with its text, and embed all chunks that this changes or adds."""
+        changed = []
+        for memory, text in said:
+            if text:
+                continued = "".join(memory.chunks[-1:]) + text
+                chunks = [continued[start : start + self.size] for start in range(0, len(continued), self.size)]
+                memory.chunks[-1:], memory.vectors[-1:] = chunks, []
+                changed += [(memory, chunk) for chunk in chunks]
+        for part in batched(changed, self.encoder_batch):
+            vectors = np.asarray(self.encoder()([chunk for _, chunk in part]), dtype=np.float32)
+            for (memory, _), vector in zip(part, vectors, strict=True):
+                memory.vectors.append(vector)

@@ -5,7 +5,7 @@ conversation's memory is all its answers and replies in turn order, without sepa
 be logged more than once; copies count once.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.functions.text import joined_in_order
@@ -33,19 +33,29 @@ def with_answers(turns: DataFrame) -> DataFrame:
 def running_context(turns: DataFrame, block_turns: int = BLOCK_TURNS) -> DataFrame:
     """For each user turn, its ``history``: the memory of all lower turns, never shortened.
 
-    The result grows with the square of a conversation's length, so its blocks are dealt out to all
-    tasks before their histories are written out.
+    The result grows with the square of a conversation's length. So its blocks are dealt out to all tasks,
+    and each puts together only its own past, from the texts that the earlier blocks send it.
     """
-    earlier_blocks = Window.partitionBy("conv_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     entries = F.col("entries")
     asked = F.filter(entries, lambda entry: entry["role"] == "user")["turn"]
     earlier_entries = F.filter(entries, lambda entry: entry["turn"] < F.col("turn"))
+    blocks, block_key = _blocks(turns, block_turns), ["conv_id", "block"]
+    routes = (
+        turns.groupBy("conv_id")
+        .agg(F.collect_set(F.floor(F.col("turn") / block_turns)).alias("numbers"))
+        .where(F.size("numbers") > 1)
+        .withColumn("block", F.explode("numbers"))
+    )
+    pasts = (
+        blocks.join(routes, block_key)
+        .withColumn("later", F.explode(F.filter("numbers", lambda number: number > F.col("block"))))
+        .groupBy("conv_id", "later")
+        .agg(joined_in_order(_memory(entries), "block"))
+    )
     return (
-        _blocks(turns, block_turns)
-        .withColumn("before", F.array_join(F.collect_list(_memory(entries)).over(earlier_blocks), ""))
-        .repartition("conv_id", "block")
+        blocks.join(pasts.toDF(*block_key, "before"), block_key, "left")
         .withColumn("turn", F.explode(asked))
-        .select("conv_id", "turn", F.concat("before", _memory(earlier_entries)).alias("history"))
+        .select("conv_id", "turn", F.concat_ws("", "before", _memory(earlier_entries)).alias("history"))
     )
 
 

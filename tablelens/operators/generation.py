@@ -5,6 +5,7 @@ Where a model fails on a row, that row's results are null and ``error`` says why
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,7 +22,7 @@ from tablelens.models.interfaces import (
     once_per_worker,
 )
 from tablelens.models.vocabulary import load_tokenizer
-from tablelens.operators.model_calls import call_model
+from tablelens.operators.model_calls import BATCH_SIZE, call_model
 from tablelens.workspace import ship_package
 
 # Token budgets: a model's context, a generated answer, and a sampled completion with its prompt.
@@ -46,10 +47,11 @@ def truncate_tokens(
     def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             counts, kept = [], []
-            for value in texts.to_pylist():
-                ids = None if value is None else load().encode_batch_fast([value], add_special_tokens=False)[0].ids
-                counts.append(None if ids is None else len(ids))
-                kept.append(None if ids is None else ids[:limit])
+            for part in batched(texts.to_pylist(), BATCH_SIZE):
+                encodings = load().encode_batch_fast([value or "" for value in part], add_special_tokens=False)
+                for value, encoding in zip(part, encodings):
+                    counts.append(None if value is None else len(encoding))
+                    kept.append(None if value is None else encoding.ids[:limit])
             columns = [pa.array(counts, pa.int32()), pa.array(kept, pa.list_(pa.int32()))]
             yield pa.StructArray.from_arrays(columns, ["token_count", "kept_ids"])
 

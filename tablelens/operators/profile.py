@@ -105,6 +105,13 @@ def column_cardinality(table: DataFrame) -> DataFrame:
     return facts.select("column_name", "column_no", "data_type", "missing", "distinct_count", "categorical")
 
 
+def categorical_columns(table: DataFrame) -> DataFrame:
+    """``column_cardinality`` of just the categorical columns, without shuffling the values of ids and amounts."""
+    strings = string_columns(table)
+    possible = strings + _maybe_few_values(table, [name for name in table.columns if name not in strings])
+    return column_cardinality(table.select(*map(column, possible))).where("categorical").drop("column_no")
+
+
 def categorical_values(table: DataFrame, key: str | None = None) -> DataFrame:
     """Every value of every categorical column, the missing one included, with its frequency and first ``key``."""
     strings = string_columns(table)

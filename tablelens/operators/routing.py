@@ -6,30 +6,32 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.functions.columns import numeric_columns
+from tablelens.functions.columns import constant, let, numeric_columns
+from tablelens.functions.text import words_in
 from tablelens.models.interfaces import ChatModel, Loader
 from tablelens.operators.filters import COMPARISONS
 from tablelens.operators.generation import chat
 from tablelens.operators.joins import as_lookup
-from tablelens.operators.ordering import first_per_group
 from tablelens.operators.profile import categorical_values
 from tablelens.operators.requests import ANALYSES, ARGUMENT_SCHEMA, MACHINE_LEARNING, TASKS, TREND_ANALYSIS
 from tablelens.workspace import materialize, task_count
 
-# The model is shown each categorical column's most frequent values, apart from free text.
-EXAMPLE_VALUES = 30
-LONGEST_EXAMPLE = 60
 QUESTIONS_PER_TASK = 1000
 
-INSTRUCTIONS = """\
+INSTRUCTIONS = f"""\
 Decide how a question about the table below should be answered. Reply with one JSON object and nothing \
 else. Leave out the keys that don't apply.
-"analysis": one of {analyses}, for a plot, a clean-up, a model, or anything else.
+"analysis": one of {json.dumps(ANALYSES)}, for a plot, a clean-up, a model, or anything else, such as a figure.
 "x_column", "y_column": the axes of the plot; Y must be numeric.
-"filter_column", "filter_op", "filter_value": one condition on the rows, by one of {comparisons}.
-"task": one of {tasks}.
-"targets", "features": lists of columns. To cluster, list the columns as targets.
-Table: {table}"""
+"filter_column", "filter_op", "filter_value": one condition on its rows, by one of {json.dumps(list(COMPARISONS))}.
+"task": one of {json.dumps(TASKS)}.
+"targets", "features": lists of columns. To cluster, list the columns as targets."""
+# What stands between any instructions and the table's columns, and between a question and the values it mentions.
+TABLE_MARK = """
+"problem": in place of all other keys, if you can't tell which rows are meant.
+A question may be followed by the [column, value] pairs whose words it contains.
+Table: """
+MENTION_MARK = "\nMentioned: "
 
 
 def route_questions(questions: DataFrame, table: DataFrame, model: Loader[ChatModel]) -> DataFrame:
@@ -37,44 +39,72 @@ def route_questions(questions: DataFrame, table: DataFrame, model: Loader[ChatMo
 
     If the questions have a ``request_id`` and a ``session_id``, the result is a table of requests.
     """
-    choices = {"analyses": ANALYSES, "comparisons": list(COMPARISONS), "tasks": TASKS}
-    listed = {name: json.dumps(values) for name, values in choices.items()}
-    instructions = INSTRUCTIONS.format(table=describe_columns(table), **listed)
-    return with_arguments(questions, ask_for_arguments(questions, instructions, model, ARGUMENT_SCHEMA, _flaw(table)))
+    return with_arguments(questions, interpret(questions, table, INSTRUCTIONS, model, ARGUMENT_SCHEMA, _flaw(table)))
 
 
-def describe_columns(table: DataFrame) -> str:
-    """The table's columns with their types and usual values, as JSON for a model's instructions."""
-    values = categorical_values(table).where(F.length("value_text").between(1, LONGEST_EXAMPLE))
-    usual = first_per_group(values, ["column_name"], [F.desc("row_count"), "value_text"], EXAMPLE_VALUES, "place")
-    columns = {name: {"type": data_type} for name, data_type in table.dtypes}
-    for _, name, value in sorted(usual.select("place", "column_name", "value_text").collect()):
-        columns[name].setdefault("values", []).append(value)
-    return json.dumps(columns, ensure_ascii=False)
+def interpret(
+    questions: DataFrame, table: DataFrame, instructions: str, model: Loader[ChatModel], schema: str, flaw: Column
+) -> DataFrame:
+    """``ask_for_arguments`` once per distinct ``question`` about a table.
+
+    The model is told the table's columns and, with each question, all categorical values that it mentions, however
+    rare or long they are.
+    """
+    words = words_in(F.col("value_text"))
+    values = categorical_values(table).withColumns({"n_words": F.size(words), "phrase": F.xxhash64(words)})
+    values = materialize(values)
+    categorical, lengths = values.agg(F.collect_set("column_name"), F.collect_set("n_words")).first()
+    columns = {name: {"type": data_type, "categorical": name in categorical} for name, data_type in table.dtypes}
+
+    distinct = questions.select("question").dropna().distinct()
+    listed = F.to_json(F.sort_array(F.collect_list(F.array("column_name", "value_text"))))
+    mentions = (
+        distinct.withColumn("phrase", F.explode(_phrases(F.col("question"), sorted(set(lengths) - {0}))))
+        .join(as_lookup(values), "phrase")
+        .groupBy("question")
+        .agg(listed.alias("mentioned"))
+    )
+    prompt = F.concat_ws(MENTION_MARK, "question", "mentioned").alias("prompt")
+    prompts = distinct.join(mentions, "question", "left").select("question", prompt)
+    described = instructions + TABLE_MARK + json.dumps(columns, ensure_ascii=False)
+    return ask_for_arguments(prompts, questions.count(), described, model, schema, flaw)
+
+
+def _phrases(text: Column, lengths: list[int]) -> Column:
+    """The distinct hashes of a text's runs of words that have one of the ``lengths``."""
+
+    def runs(words: Column) -> Column:
+        def of_length(length: Column) -> Column:
+            starts = F.sequence(F.lit(1), F.size(words) - length + 1)
+            return F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, length)))
+
+        return F.transform(F.filter(constant(lengths, "array<int>"), lambda length: length <= F.size(words)), of_length)
+
+    return F.array_distinct(F.flatten(let(words_in(text), runs)))
 
 
 def ask_for_arguments(
-    questions: DataFrame, instructions: str, model: Loader[ChatModel], schema: str, flaw: Column
+    prompts: DataFrame, rows: int, instructions: str, model: Loader[ChatModel], schema: str, flaw: Column
 ) -> DataFrame:
-    """Ask the model once per distinct ``question``, and store the fields of its JSON reply with an ``error``.
+    """Store about this many ``rows``, each with the fields of the model's JSON reply and ``error`` for its ``prompt``.
 
     Replies are only ever read as data. ``flaw`` says why a reply's fields are unusable, if they are.
     """
-    distinct = questions.select(F.col("question").alias("prompt")).dropna().distinct()
-    distinct = distinct.repartition(task_count(questions.sparkSession, questions.count(), QUESTIONS_PER_TASK))
+    spread = prompts.repartition(task_count(prompts.sparkSession, rows, QUESTIONS_PER_TASK))
     # Models like to wrap their JSON in prose or code fences.
     reply = F.regexp_extract("reply", r"(?s)\{.*\}", 0)
-    error = F.coalesce("error", F.when(F.isnull(F.json_object_keys(reply)), "the reply holds no JSON object"))
+    unreadable = F.when(F.isnull(F.json_object_keys(reply)), "the reply holds no JSON object")
+    error = F.coalesce("error", unreadable, F.get_json_object(reply, "$.problem"))
     fields = F.inline_outer(F.array(F.from_json(reply, schema)))
     return materialize(
-        chat(distinct, instructions, model)
-        .select(F.col("prompt").alias("question"), fields, error.alias("error"))
+        chat(spread, instructions, model)
+        .select(*prompts.drop("prompt").columns, fields, error.alias("error"))
         .withColumn("error", F.coalesce("error", flaw))
     )
 
 
 def with_arguments(questions: DataFrame, arguments: DataFrame) -> DataFrame:
-    """Give every asking of a question the row that was stored for its text."""
+    """Give every asking of a question the rows that were stored for its text."""
     joined = questions.join(as_lookup(arguments), "question", "left")
     return joined.select(*questions.columns, *arguments.drop("question").columns)
 

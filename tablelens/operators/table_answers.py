@@ -1,96 +1,221 @@
-"""Computing the answers to questions about a table, such as "what is the median debt of a cook?".
+"""Computing the answers to questions about a table, such as "what is the median debt for each branch?".
 
 A chat model only says which figure a question asks for; it writes no code. Spark then computes the
 figures of all questions together, so the table's scans don't grow with the number of questions.
 """
 
 import json
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from tablelens.functions.columns import as_text, column, finite, numeric_columns
+from tablelens.functions.columns import as_text, column, column_types, finite, is_number_like, nan_as_null, number
+from tablelens.functions.literals import parse_as
 from tablelens.functions.text import joined_in_order
 from tablelens.models.interfaces import ChatModel, Loader
+from tablelens.operators.filters import COMPARISONS
 from tablelens.operators.joins import as_lookup
-from tablelens.operators.ordering import first_per_group
-from tablelens.operators.profile import printed_value, total_counts, value_counts
-from tablelens.operators.quantiles import STATISTICS, summarize_counted_values
-from tablelens.operators.routing import ask_for_arguments, describe_columns, unknown_columns, with_arguments
+from tablelens.operators.quantiles import QUARTILES, STATISTICS, summarize_values
+from tablelens.operators.routing import interpret, unknown_columns, with_arguments
 from tablelens.workspace import materialize
 
-COUNTS = ("present", "missing", "distinct_count")
-FIGURES = ("data_type", "frequent_values", *COUNTS, *STATISTICS)
-FREQUENT_VALUES = 10
+COUNTS = ("rows", "present", "missing", "distinct_count")
+AMOUNTS = ("total", *STATISTICS)
+FIGURES = ("data_type", *COUNTS, *AMOUNTS)
 
-LOOKUP_SCHEMA = "figure string, column_name string, filter_column string, filter_value string"
-INSTRUCTIONS = """\
+ARGUMENTS = ("figure", "column_name", "group_column", "filter_column", "filter_op", "filter_value")
+INSTRUCTIONS = f"""\
 Say which figure of the table below answers the question. Reply with one JSON object and nothing else; an \
-empty one if no single figure does.
-"figure": one of {figures}. q50 is the median.
-"column_name": the column that the figure describes.
-"filter_column", "filter_value": only if the question is about the rows that hold exactly this value.
-Table: {table}"""
+empty one if no figure does.
+"figure": one of {json.dumps(FIGURES)}. q50 is the median.
+"column_name": the column that the figure describes; not needed to count rows.
+"group_column": only if the figure is wanted for each value of this column. To list values, count rows this way.
+"filter_column", "filter_op", "filter_value": one condition on the rows, by one of {json.dumps(list(COMPARISONS))}."""
 
-# A figure describes one column within one segment: the rows that a filter picks, or all rows.
-_SUBJECT = ["segment", "column_name"]
+# An *ask* stands for all questions with the same arguments.
+_SUBJECT = ["ask", "figure", "group_value"]
 
 
 def compute_answers(questions: DataFrame, table: DataFrame, model: Loader[ChatModel]) -> DataFrame:
-    """Add to each ``question`` the figure it asks for and that figure's exact value as ``answer``.
+    """Add to each ``question`` its ``ARGUMENTS`` and the exact figure, as a number ``value`` and as text ``answer``.
 
-    ``figure`` is null if the question asks for none, and ``error`` is set if the model's reply is unusable.
+    A grouped question gets a row for every ``group_value``, null included; if no row meets its condition, it keeps
+    one row without an answer. ``figure`` is null if the question asks for none. ``error`` is set if the model's reply
+    is unusable, or the condition is; no condition is ever ignored. Conditions compare as ``Condition`` does.
     """
-    instructions = INSTRUCTIONS.format(figures=json.dumps(FIGURES), table=describe_columns(table))
-    lookups = ask_for_arguments(questions, instructions, model, LOOKUP_SCHEMA, _flaw(table))
-    filter_value = F.when(F.isnotnull("filter_column"), F.col("filter_value"))
-    lookups = lookups.withColumn("segment", F.array("filter_column", filter_value))
+    lookups, figures = _look_up(questions, table, model)
+    value = F.col("value")
+    printed = F.when(F.col("figure").isin(*COUNTS), value.cast("long").cast("string"))
+    answer = F.coalesce("type_name", printed, as_text(value, DoubleType())).alias("answer")
+    answered = lookups.join(as_lookup(figures), "ask", "left")
+    results = answered.select("question", *ARGUMENTS, "group_value", "value", answer, "error")
+    return with_arguments(questions, materialize(results))
+
+
+def written_answers(questions: DataFrame, table: DataFrame, model: Loader[ChatModel]) -> DataFrame:
+    """``compute_answers`` in one row per question: the number of ``figures``, the ``answer`` and the ``error``.
+
+    The answer has a line per figure, in the order of the groups and led by the group's value. Figures have four
+    decimals, and nulls read "nan". It is null if the question can't be answered.
+    """
+    lookups, figures = _look_up(questions, table, model)
+    label = F.when(F.col("is_grouped"), F.coalesce("group_value", F.lit("nan")))
+    line = F.concat_ws(": ", label, F.coalesce("type_name", as_text(F.col("value"), DoubleType()), F.lit("nan")))
+    texts = figures.groupBy("ask").agg(F.count("*").alias("lines"), joined_in_order(line, "group_value", "\n"))
+    answered = lookups.join(as_lookup(materialize(texts.toDF("ask", "lines", "text"))), "ask", "left").select(
+        "question",
+        F.when(F.isnotnull("ask"), F.zeroifnull("lines")).alias("figures"),
+        F.when(F.isnotnull("ask"), F.coalesce("text", F.lit(""))).alias("answer"),
+        "error",
+    )
+    return with_arguments(questions, materialize(answered))
+
+
+def _look_up(questions: DataFrame, table: DataFrame, model: Loader[ChatModel]) -> tuple[DataFrame, DataFrame]:
+    """Each distinct question's arguments, with an ``ask`` if they are usable; and the figures of all asks."""
+    schema = ", ".join(f"{name} string" for name in ARGUMENTS)
+    lookups = interpret(questions, table, INSTRUCTIONS, model, schema, _flaw(table))
+    lookups = lookups.withColumn("filter_op", F.when(F.isnotnull("filter_column"), _comparison()))
     is_usable = F.isnotnull("figure") & F.isnull("error")
+    lookups = lookups.withColumn("ask", F.when(is_usable, F.xxhash64(F.to_json(F.struct(*ARGUMENTS)))))
+    asks = materialize(lookups.where(is_usable).select("ask", *ARGUMENTS).distinct())
+
+    [wanted] = asks.agg(F.collect_set("figure")).first()
+    ways = {_running_figures: []}
+    for figure in sorted(set(wanted) - {"data_type"}):
+        way = _quartiles if figure in QUARTILES else _distinct_counts if figure == "distinct_count" else None
+        ways.setdefault(way or _running_figures, []).append(figure)
+    parts = (way(_matching_rows(table, asks.where(F.col("figure").isin(names)))) for way, names in ways.items())
+    found = reduce(DataFrame.union, parts).withColumnRenamed("figure", "found")
 
     types = F.create_map([F.lit(text) for entry in table.dtypes for text in entry])
-    texts = {"data_type": F.try_element_at(types, "column_name"), "frequent_values": F.col("frequent_values")}
-    texts |= {name: F.zeroifnull(name).cast("string") for name in COUNTS}
-    texts |= {name: as_text(F.col(name), DoubleType()) for name in STATISTICS}
-    answer = F.coalesce(*(F.when(is_usable & (F.col("figure") == name), text) for name, text in texts.items()))
-
-    answered = lookups.join(_figures(table, lookups.where(is_usable)), _SUBJECT, "left")
-    arguments = lookups.drop("segment", "error").columns
-    return with_arguments(questions, materialize(answered.select(*arguments, answer.alias("answer"), "error")))
-
-
-def _figures(table: DataFrame, lookups: DataFrame) -> DataFrame:
-    """All figures of the subjects asked about, from one scan per column that is filtered by."""
-
-    def counted(filter_column: str | None, names: list[str]) -> DataFrame:
-        rows, filter_value = table, F.lit(None)
-        if filter_column is not None:
-            filter_value = column(filter_column).cast("string")
-            wanted = lookups.where(F.col("filter_column") == filter_column).select("filter_value").distinct()
-            rows = table.join(as_lookup(wanted.toDF("_wanted")), filter_value == F.col("_wanted"), "left_semi")
-        return value_counts(rows, names, segment=F.array(F.lit(filter_column), filter_value).cast("array<string>"))
-
-    scans = lookups.groupBy("filter_column").agg(F.collect_set("column_name")).collect()
-    counts = materialize(reduce(DataFrame.union, (counted(*scan) for scan in scans or [(None, [])])))
-
-    numbers = counts.select(*_SUBJECT, finite("value_number").alias("value"), F.col("row_count").alias("size"))
-    by_frequency = [F.desc("row_count"), "value_number", "value_text"]
-    frequent = (
-        first_per_group(counts.where(~F.col("is_missing")), _SUBJECT, by_frequency, FREQUENT_VALUES, "place")
-        .groupBy(_SUBJECT)
-        .agg(joined_in_order(printed_value(), "place", ", ").alias("frequent_values"))
+    figures = (
+        asks.join(found, "ask", "left")
+        .where(F.isnull("group_column") | F.isnotnull("found"))
+        .select(
+            "ask",
+            F.isnotnull("group_column").alias("is_grouped"),
+            "group_value",
+            F.coalesce("value", F.when(F.col("figure").isin(*COUNTS), 0.0)).alias("value"),
+            F.when(F.col("figure") == "data_type", F.try_element_at(types, "column_name")).alias("type_name"),
+        )
+    )
+    return lookups, materialize(figures)
+
+
+def _matching_rows(table: DataFrame, asks: DataFrame) -> DataFrame:
+    """For each ask and row that meets its condition: the row's group, and its cell as ``number`` and as ``text``.
+
+    A row offers one key per kind of condition: its value for equalities, so that an equi-join finds the few asks among
+    thousands that want it, and a constant for ranges. The result is aggregated in the task that makes it.
+    """
+    types = column_types(table)
+    is_equality = F.col("filter_op") == "="
+    asks = asks.withColumns(
+        {
+            "counted": F.when(F.col("figure").isin(*COUNTS[1:]), F.col("column_name")),
+            "measured": F.when(F.col("figure").isin(*AMOUNTS), F.col("column_name")),
+            "equated": F.when(is_equality, F.col("filter_column")),
+            "bounded": F.when(~is_equality, F.col("filter_column")),
+        }
+    )
+    roles = ("group_column", "counted", "measured", "equated", "bounded")
+    used = asks.agg(*(F.sort_array(F.collect_set(role)).alias(role) for role in roles)).first()
+
+    def cells(role: str, value: Callable[[str], Column], data_type: str) -> Column:
+        return F.array(*map(value, used[role])).cast(f"array<{data_type}>")
+
+    def place(role: str) -> Column:
+        return F.array_position(cells(role, F.lit, "string"), F.col(role)).cast("int") - 1
+
+    def comparable(name: str) -> Column:
+        return nan_as_null(number(name), DoubleType())
+
+    def equated(name: str) -> Column:
+        return _number_key(comparable(name)) if is_number_like(types[name]) else column(name).cast("string")
+
+    rows = table.select(
+        cells("group_column", lambda name: as_text(column(name), types[name]), "string").alias("groups"),
+        cells("counted", lambda name: nan_as_null(column(name), types[name]).cast("string"), "string").alias("texts"),
+        cells("measured", finite, "double").alias("numbers"),
+        cells("bounded", comparable, "double").alias("compared"),
+        F.array(F.lit(""), *map(equated, used["equated"]), *[F.lit("")] * len(used["bounded"])).alias("keys"),
     )
-    statistics = summarize_counted_values(numbers, _SUBJECT).select(*_SUBJECT, *STATISTICS)
-    return total_counts(counts, _SUBJECT).join(statistics, _SUBJECT).join(frequent, _SUBJECT, "left")
+    literal = parse_as(F.col("filter_value"), DoubleType())
+    equal_to = F.when(_filters_numbers(table), _number_key(literal)).otherwise(F.col("filter_value"))
+    wishes = asks.select(
+        *("ask", "figure", "filter_op", literal.alias("literal")),
+        *(place(role).alias(role) for role in roles),
+        F.coalesce(1 + place("equated"), 1 + len(used["equated"]) + place("bounded"), F.lit(0)).alias("key_no"),
+        F.when(is_equality, equal_to).otherwise("").alias("key"),
+    )
+    compared = F.get("compared", F.col("bounded"))
+    holds = _by_name("filter_op", {op: compare(compared, F.col("literal")) for op, compare in COMPARISONS.items()})
+    return (
+        rows.select("*", F.posexplode("keys").alias("key_no", "key"))
+        .join(as_lookup(wishes), ["key_no", "key"])
+        .where(F.isnull("bounded") | holds)
+        .select(
+            "ask",
+            "figure",
+            F.get("groups", F.col("group_column")).alias("group_value"),
+            F.get("numbers", F.col("measured")).alias("number"),
+            F.get("texts", F.col("counted")).alias("text"),
+        )
+    )
+
+
+def _running_figures(rows: DataFrame) -> DataFrame:
+    figures = {"rows": F.count("*"), "present": F.count("text"), "missing": F.count("*") - F.count("text")}
+    reductions = {"total": F.sum, "mean": F.avg, "std": F.stddev_samp, "min_value": F.min, "max_value": F.max}
+    figures |= {name: reduction("number") for name, reduction in reductions.items()}
+    return rows.groupBy(_SUBJECT).agg(_by_name("figure", figures).cast("double").alias("value"))
+
+
+def _distinct_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(_SUBJECT).agg(F.count_distinct("text").cast("double").alias("value"))
+
+
+def _quartiles(rows: DataFrame) -> DataFrame:
+    summary = summarize_values(rows.select(*_SUBJECT, F.col("number").alias("value")), _SUBJECT)
+    return summary.select(*_SUBJECT, _by_name("figure", {name: F.col(name) for name in QUARTILES}).alias("value"))
+
+
+def _by_name(name: str, choices: Mapping[str, Column]) -> Column:
+    return F.coalesce(*(F.when(F.col(name) == choice, value) for choice, value in choices.items()))
+
+
+def _number_key(value: Column) -> Column:
+    """One text for equal numbers. Adding zero takes the sign off a negative zero."""
+    return (value + 0.0).cast("string")
+
+
+def _comparison() -> Column:
+    return F.coalesce("filter_op", F.lit("="))
+
+
+def _number_columns(table: DataFrame) -> list[str]:
+    return [name for name, data_type in column_types(table).items() if is_number_like(data_type)]
+
+
+def _filters_numbers(table: DataFrame) -> Column:
+    return F.col("filter_column").isin(_number_columns(table))
 
 
 def _flaw(table: DataFrame) -> Column:
-    figure = F.col("figure")
-    is_misapplied = figure.isin(*STATISTICS) & ~F.col("column_name").isin(numeric_columns(table))
+    figure, is_filtered = F.col("figure"), F.isnotnull("filter_column")
+    is_misapplied = figure.isin(*AMOUNTS) & ~F.col("column_name").isin(_number_columns(table))
+    lacks_number = _filters_numbers(table) & parse_as(F.col("filter_value"), DoubleType()).isNull()
     return F.coalesce(
         F.when(~figure.isin(*FIGURES), "the reply names no known figure"),
-        F.when(figure.isNotNull() & F.isnull("column_name"), "the reply names no column"),
-        unknown_columns(F.array("column_name", "filter_column"), table),
+        F.when((figure != "rows") & F.isnull("column_name"), "the reply names no column"),
+        unknown_columns(F.array("column_name", "group_column", "filter_column"), table),
         F.when(is_misapplied, "the figure needs a numeric column"),
+        F.when(is_filtered & ~_comparison().isin(*COMPARISONS), "unknown comparison"),
+        F.when(is_filtered & F.isnull("filter_value"), "the condition has no value"),
+        F.when(lacks_number, "the condition needs a number"),
+        F.when(is_filtered & ~_filters_numbers(table) & (_comparison() != "="), "text can only be compared with '='"),
     )

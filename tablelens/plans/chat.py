@@ -16,9 +16,10 @@ from tablelens.operators.chat_retrieval import TURN_KEY, profile_retrieval
 from tablelens.operators.conversations import with_answers
 from tablelens.operators.embedding import WORD_COUNTS, Encoder
 from tablelens.operators.generation import narrate_answers
+from tablelens.operators.joins import as_lookup
 from tablelens.operators.retrieval import assemble_context
 from tablelens.plans.resumable import complete_table
-from tablelens.sources.stored import OutputFolder, not_yet_in
+from tablelens.sources.stored import OutputFolder, StoredTable, not_yet_in
 from tablelens.sources.tables import small_table
 from tablelens.workspace import materialize, run_together
 
@@ -29,6 +30,7 @@ def explain_answers(
     output: str,
     model: Loader[ChatModel],
     encoder: Encoder = WORD_COUNTS,
+    retry_failed: bool = False,
 ) -> OutputFolder:
     """Reply to every exchange, with context from the profile and the conversation as it was logged."""
     tables = OutputFolder(turns.sparkSession, output)
@@ -38,7 +40,7 @@ def explain_answers(
         hits = profile_retrieval(pending, turns, profile_text, encoder)
         return narrate_answers(assemble_context(pending, hits, TURN_KEY).drop("question", "chunks"), model)
 
-    complete_table(tables.table("replies"), exchanges, TURN_KEY, reply)
+    complete_table(tables.table("replies"), exchanges, TURN_KEY, reply, retry_failed=retry_failed)
     return tables
 
 
@@ -49,6 +51,7 @@ def replay_conversations(
     model: Loader[ChatModel],
     encoder: Encoder = WORD_COUNTS,
     wave_exchanges: int = WAVE_EXCHANGES,
+    retry_failed: bool = False,
 ) -> OutputFolder:
     """Reply to every exchange, with context from the profile and the replies generated before it.
 
@@ -57,23 +60,46 @@ def replay_conversations(
     tables = OutputFolder(turns.sparkSession, output)
     profile_text, exchanges = _prepare(profile, turns, tables)
     replies = tables.table("replies")
+    continue_conversations(exchanges, profile_text, replies, model, encoder, wave_exchanges, retry_failed)
+    return tables
+
+
+def continue_conversations(
+    exchanges: DataFrame,
+    profile: str,
+    replies: StoredTable,
+    model: Loader[ChatModel],
+    encoder: Encoder,
+    wave_exchanges: int = WAVE_EXCHANGES,
+    retry_failed: bool = False,
+) -> None:
+    """Append a reply for each of the ``exchanges (conv_id, turn, question, answer)`` that has none yet.
+
+    Later prompts depend on every reply, so ``retry_failed`` takes a conversation up again at its first failure.
+    """
+    if retry_failed and replies.exists() and not (failed := replies.read().dropna(subset="error")).isEmpty():
+        stored, firsts = replies.read(), failed.groupBy("conv_id").agg(F.min("turn").alias("failed_turn"))
+        marked = stored.join(as_lookup(materialize(firsts)), "conv_id", "left")
+        is_sound = F.isnull("failed_turn") | (F.col("turn") < F.col("failed_turn"))
+        replies.replace(marked.where(is_sound).select(stored.columns))
     while not (pending := not_yet_in(replies, exchanges, TURN_KEY)).isEmpty():
-        finished = replies.read() if replies.exists() else small_table(tables.spark, [], REPLY_SCHEMA)
-        replies.append(next_wave(pending, finished, profile_text, model, encoder, wave_exchanges))
+        finished = replies.read() if replies.exists() else small_table(replies.spark, [], REPLY_SCHEMA)
+        replies.append(next_wave(pending, finished, profile, model, encoder, wave_exchanges))
     replies.create_if_absent(REPLY_SCHEMA)
-    return tables
 
 
-def _prepare(profile: Callable[[], str], turns: DataFrame, tables: OutputFolder) -> tuple[str, DataFrame]:
-    def profile_text() -> str:
-        stored = tables.table("profile")
-        if not stored.exists():
-            stored.replace(small_table(tables.spark, [(profile(),)], "text string"))
-        return stored.read().first().text
+def stored_profile(profile: Callable[[], str], tables: OutputFolder) -> str:
+    """The text in the table ``profile``, which the first run writes."""
+    stored = tables.table("profile")
+    if not stored.exists():
+        stored.replace(small_table(tables.spark, [(profile(),)], "text string"))
+    return stored.read().first().text
 
+
+def _prepare(profile: Callable[[], str], turns: DataFrame, tables: OutputFolder) -> tuple[str, DataFrame]:
     def exchanges() -> DataFrame:
         questions = materialize(with_answers(turns))
         tables.table("unanswered").replace(questions.where(F.isnull("answer")).drop("answer"))
         return questions.dropna(subset="answer")
 
-    return tuple(run_together(tables.spark, [profile_text, exchanges]))
+    return tuple(run_together(tables.spark, [lambda: stored_profile(profile, tables), exchanges]))

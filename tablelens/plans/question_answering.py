@@ -54,10 +54,11 @@ def answer_from_pdfs(
     extractor: Loader[PdfExtractor] = SimplePdfExtractor,
     encoder: Encoder = WORD_COUNTS,
     doc_id: Callable[[Column], Column] | None = None,
+    retry_failed: bool = False,
 ) -> OutputFolder:
     """``index_pdfs``, then ``answer_questions``, into one output folder."""
     tables = index_pdfs(questions.sparkSession, folder, output, extractor, encoder, doc_id)
-    return answer_questions(tables.table("vectors"), questions, output, answering, encoder)
+    return answer_questions(tables.table("vectors"), questions, output, answering, encoder, retry_failed=retry_failed)
 
 
 def answer_questions(
@@ -67,17 +68,23 @@ def answer_questions(
     answering: Answering,
     encoder: Encoder = WORD_COUNTS,
     whole_library: bool = False,
+    retry_failed: bool = False,
 ) -> OutputFolder:
     """Answer each question from the five nearest chunks of its document, or of the ``whole_library``.
 
     Tables: ``answers``, one per question and chunk, and ``unanswered``, the questions for which no
-    chunk was found. Questions that have stored answers aren't answered again.
+    chunk was found. Questions that have stored answers aren't answered again, unless one of
+    these has an error and ``retry_failed`` is set.
     """
     require_dimension(index, encoder.dimension)
     tables = OutputFolder(questions.sparkSession, output)
     answers, chunks = tables.table("answers"), current_chunks(index)
     retrieve = search_library if whole_library else retrieve_chunks
-    complete_table(answers, questions, ["question_id"], lambda asked: answering(retrieve(asked, chunks, encoder)))
+
+    def answer(asked: DataFrame) -> DataFrame:
+        return answering(retrieve(asked, chunks, encoder))
+
+    complete_table(answers, questions, ["question_id"], answer, retry_failed=retry_failed)
     tables.table("unanswered").replace(not_yet_in(answers, questions, ["question_id"]))
     return tables
 
@@ -90,9 +97,14 @@ def complete_prompts(
     model: Loader[LanguageModel],
     seed: int = 42,
     sampling: Sampling = Sampling(),
+    retry_failed: bool = False,
 ) -> StoredTable:
-    """Sample and store a completion for every non-empty ``prompt`` that has none yet."""
+    """Sample and store a completion for every non-empty ``prompt`` that has none yet, or only a failed one to retry."""
     completions = StoredTable(prompts.sparkSession, output)
     work = prompts.where(F.col(prompt) != "")
-    complete_table(completions, work, [key], lambda rows: generate_text(rows, prompt, key, model, seed, sampling))
+
+    def complete(rows: DataFrame) -> DataFrame:
+        return generate_text(rows, prompt, key, model, seed, sampling)
+
+    complete_table(completions, work, [key], complete, retry_failed=retry_failed)
     return completions

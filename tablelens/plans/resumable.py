@@ -3,9 +3,10 @@
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelens.functions.columns import column
 from tablelens.sources.stored import StoredTable, not_yet_in
 from tablelens.workspace import materialize
 
@@ -20,8 +21,14 @@ def complete_table(
     key: Sequence[str],
     compute: Callable[[DataFrame], DataFrame],
     rows_per_commit: int = ROWS_PER_COMMIT,
+    retry_failed: bool = False,
 ) -> None:
-    """Append ``compute`` of all the ``work`` whose key the table lacks, in parts that each survive a stop."""
+    """Append ``compute`` of all the ``work`` whose key the table lacks, in parts that each survive a stop.
+
+    With ``retry_failed``, work that has a stored row with an ``error`` is done again.
+    """
+    if retry_failed:
+        forget_rows(table, F.isnotnull("error"), key)
     pending = not_yet_in(table, work, key)
     rows = pending.count()
     if rows <= rows_per_commit:
@@ -32,3 +39,10 @@ def complete_table(
     parts = materialize(pending.withColumn("_commit", F.pmod(F.xxhash64(F.lit(commits), *key), F.lit(commits))))
     for commit in range(commits):
         table.append(compute(parts.where(F.col("_commit") == commit).drop("_commit")))
+
+
+def forget_rows(table: StoredTable, failed: Column, key: Sequence[str]) -> None:
+    """Store a new version of the table, without the keys that have a ``failed`` row, if there are any."""
+    if table.exists() and not (failures := table.read().where(failed).select(*key)).isEmpty():
+        stored = table.read()
+        table.replace(stored.join(failures, list(key), "left_anti").select(*map(column, stored.columns)))

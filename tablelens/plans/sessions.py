@@ -75,7 +75,8 @@ class _Session:
 
     def _table_before(self, request: Row) -> DataFrame:
         versions = [version for version in self.cleaned.batches() if int(version.name) < request.request_id]
-        return self.cleaned.read_batch(versions[-1]) if versions else self.original
+        latest = max(versions, key=lambda version: int(version.name), default=None)
+        return self.cleaned.read_batch(latest) if latest else self.original
 
     def _clean(self, request: Row) -> None:
         table = self._table_before(request)

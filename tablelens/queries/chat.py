@@ -5,13 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens.models.keyword_router import KeywordFigures, KeywordRouter
+from tablelens.models.keyword_router import KeywordAssistant, KeywordFigures, KeywordRouter
 from tablelens.models.standins import TemplateChatModel
-from tablelens.operators import chat_retrieval, conversations, generation, routing, table_answers
+from tablelens.operators import chat_retrieval, conversations, generation, retrieval, routing, table_answers
 from tablelens.plans.chat import explain_answers, replay_conversations
-from tablelens.queries.lender import ID_COLUMNS, applicant_profile
+from tablelens.plans.questions import chat_about_table, run_question_sessions
+from tablelens.queries.lender import ID_COLUMNS, ROW_KEY, applicant_profile, cleaning_rules
 from tablelens.sources.tables import read_table
-from tablelens.workspace import scratch_folder
+from tablelens.workspace import materialize, scratch_folder
 
 
 def running_context(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,9 +27,12 @@ def profile_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def narrate_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each computed answer put into words, with just its question as the context."""
-    exchanges = conversations.with_answers(read_table(spark, data_dir, "chat_turns")).dropna(subset="answer")
-    return generation.narrate_answers(exchanges.withColumn("context", F.col("question")), TemplateChatModel)
+    """Each computed answer put into words, with context from its own conversation and no table; nothing is stored."""
+    turns = read_table(spark, data_dir, "chat_turns")
+    exchanges = materialize(conversations.with_answers(turns).dropna(subset="answer"))
+    hits = chat_retrieval.profile_retrieval(exchanges, turns, "")
+    in_context = retrieval.assemble_context(exchanges, hits, chat_retrieval.TURN_KEY).drop("chunks")
+    return generation.narrate_answers(in_context, TemplateChatModel)
 
 
 def table_chat_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,14 +48,42 @@ def chat_feedback_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every logged question as an analysis request: its kind, axes, condition, task, targets and features."""
-    questions = conversations.questions_of(read_table(spark, data_dir, "chat_turns"))
+    """The questions of both logs as analysis requests: their kind, axes, condition, task, targets and features."""
+    chats = conversations.questions_of(read_table(spark, data_dir, "chat_turns"))
+    typed = read_table(spark, data_dir, "analyst_questions").select("session_id", "question_id", "question")
+    both = chats.select(F.lit("chat_turns"), "*").union(typed.select(F.lit("analyst_questions"), "*"))
+    questions = both.toDF("log", "session_id", "request_id", "question").dropna(subset="question")
     applicants = read_table(spark, data_dir, "applicants").drop(*ID_COLUMNS)
     return routing.route_questions(questions, applicants, KeywordRouter)
 
 
 def compute_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every logged question that asks for one figure of the applications, that figure's true value."""
+    """For every logged question that asks for a figure of the applications, its true value, overall or per group."""
     questions = conversations.questions_of(read_table(spark, data_dir, "chat_turns"))
     applicants = read_table(spark, data_dir, "applicants").drop(*ID_COLUMNS)
     return table_answers.compute_answers(questions, applicants, KeywordFigures)
+
+
+def compute_analyst_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``compute_answers`` for the questions that analysts typed, with their thousands of different conditions."""
+    questions = read_table(spark, data_dir, "analyst_questions").select("question_id", "question")
+    applicants = read_table(spark, data_dir, "applicants", spread=True)
+    return table_answers.compute_answers(questions, applicants, KeywordFigures)
+
+
+def chat_answer_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each analyst's question that asks for a figure: the true answer, the prompt with context, and the reply."""
+    applicants, output = read_table(spark, data_dir, "applicants", spread=True), scratch_folder(spark, "chat")
+    questions = read_table(spark, data_dir, "analyst_questions")
+    tables = chat_about_table(applicants, questions, output, ROW_KEY, KeywordAssistant, hidden=ID_COLUMNS)
+    replies = tables.read("replies").withColumnRenamed("turn", "question_id").drop("conv_id")
+    return tables.read("answers").select("question_id", "session_id", "figures").join(replies, "question_id")
+
+
+def question_session_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run whole working sessions from their typed questions; gives each question's request and outcome."""
+    applicants, questions = (read_table(spark, data_dir, name) for name in ("applicants", "session_questions"))
+    rules, output = cleaning_rules(spark, data_dir), scratch_folder(spark, "sessions")
+    tables = run_question_sessions(applicants, questions, *rules, output, ROW_KEY, KeywordAssistant, hidden=ID_COLUMNS)
+    listed = {name: F.array_join(name, ",") for name in ("targets", "features")}
+    return tables.read("report").withColumns(listed).drop("question", "reason")

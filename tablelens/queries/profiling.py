@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelens.functions.columns import numeric_columns
 from tablelens.operators import profile, sketches
 from tablelens.plans.profiling import refresh_profile
 from tablelens.queries.lender import ROW_KEY, applicant_profile
 from tablelens.sources.tables import read_table, small_table
-from tablelens.workspace import scratch_folder
-
-# The stored profile is refreshed when these months begin, and once more at the end.
-REFRESH_MONTHS = ("2024-05", "2024-09")
+from tablelens.workspace import materialize, scratch_folder
 
 
 def column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +18,7 @@ def column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def categorical_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that hold text, or fewer than ten distinct values."""
-    categorical = column_cardinality(spark, data_dir).where("categorical")
+    categorical = profile.categorical_columns(read_table(spark, data_dir, "applicants"))
     return categorical.select("column_name", "data_type", "distinct_count")
 
 
@@ -52,12 +50,13 @@ def profile_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the stored numeric profile moves as the applications are added month by month."""
-    remaining, output = read_table(spark, data_dir, "applicants"), scratch_folder(spark, "profile")
-    month = F.coalesce(F.substring("submitted_on", 1, 7), F.lit("unknown"))
-    for next_month in REFRESH_MONTHS:
-        refresh_profile(remaining.where(month < next_month), month, output)
-        remaining = remaining.where(month >= next_month)
-    stored = refresh_profile(remaining, month, output).read()
+    applicants, output = read_table(spark, data_dir, "applicants"), scratch_folder(spark, "profile")
+    month = F.coalesce(F.substring("submitted_on", 1, 7), F.lit("unknown")).alias("month")
+    # Sorted by month, the stored rows let each refresh skip those of the other months.
+    arrivals = materialize(applicants.select(*numeric_columns(applicants), month).sortWithinPartitions("month"))
+    [months] = arrivals.agg(F.sort_array(F.collect_set("month"))).first()
+    for name in months or ["unknown"]:
+        stored = refresh_profile(arrivals.where(F.col("month") == name), F.lit(name), output).read()
     return stored.select("batch", "column_name", "present", "missing", "mean", "std", "min_value", "max_value")
 
 

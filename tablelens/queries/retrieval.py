@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.functions.text import qa_prompt
+from tablelens.functions.vectors import word_count_weights
 from tablelens.models.pretrained import OnnxSentenceEncoder
 from tablelens.operators import retrieval
 from tablelens.operators.embedding import WORD_COUNTS, Encoder, embed
@@ -31,10 +32,9 @@ def chunk_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embed_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The non-zero elements of each question's word-count vector."""
-    vectors = embed(read_table(spark, data_dir, "questions"), "question")
-    elements = vectors.select("question_id", F.posexplode_outer("embedding").alias("slot", "weight"))
-    return elements.where(F.col("weight") != 0)
+    """The non-zero elements of each question's word-count vector. ``embed`` gives the same as one array."""
+    questions = read_table(spark, data_dir, "questions").dropna(subset="question")
+    return questions.select("question_id", F.inline_outer(word_count_weights(F.col("question"))))
 
 
 def embed_text_pretrained(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,6 +66,13 @@ _APPLICANTS = _cycled(
     note=[None, 'said "no",\nthen left', ""],
 )
 
+_TYPED_QUESTIONS = _cycled(
+    8,
+    question_id=range(-3, 5),
+    session_id=[1],
+    asked_at=_TIMES[:1],
+    question=["What is the median debt for each branch?", None, " ", "Plot debt against savings.", "😀 %s", "Quit"],
+)
 ODD_TABLES = {
     "applicants": {"row_id": list(range(194, -4, -3))}
     | {
@@ -192,6 +199,8 @@ ODD_TABLES = {
         ],
     )
     | _cycled(11, sent_at=_TIMES[:1]),
+    "analyst_questions": _TYPED_QUESTIONS,
+    "session_questions": _TYPED_QUESTIONS,
     "passage_vectors": _cycled(
         22,
         vec_id=range(22, 0, -1),

@@ -1,17 +1,90 @@
 """The queries that propose rules and interpret questions, on the whole tables."""
 
-from collections import Counter
+import re
+from collections import defaultdict
 from functools import cache
 
 import numpy as np
 import pytest
 
+from tablelens.operators.filters import COMPARISONS
 from tablelens.operators.suggestions import as_rule_tables
 from tablelens.queries import chat, cleaning, cleaning_sql
+from tablelens.queries.lender import applicant_profile
 from tablelens.queries.lender_sql import APPLICANT_TYPES
-from tests.brute_force import usable
+from tablelens.workspace import run_together
+from tests.brute_force import narration_prompt, usable
 from tests.compare import assert_same_rows, read_records, records_of, rows_of, run_sql
 
+# What the logged questions ask for, and what their wording shows of a plot, a model or a cleaning.
+STATISTICS = {"mean": np.mean, "median": np.median, "lowest": min, "highest": max, "total": sum}
+CUES = {
+    "Trend Analysis": "plot|graph|chart|trend",
+    "Machine Learning tasks": "cluster|segment|class|fit a|model",
+    "Data Cleaning": "clean the|duplicate|spellings|standardize|tidy",
+}
+
+
+@pytest.fixture(scope="module")
+def results(spark, data_dir):
+    queries = chat.question_session_job, chat.chat_answer_job, chat.compute_analyst_answers, chat.compute_answers
+    jobs = {query: lambda query=query: records_of(query(spark, data_dir)) for query in (*queries, chat.route_questions)}
+    return dict(zip(jobs, run_together(spark, jobs.values())))
+
+
+@pytest.fixture(scope="module")
+def true_figures(data_dir):
+    """A question's figures by group, worked out from its text alone; None if it has none."""
+    applicants = read_records(data_dir, "applicants")
+
+    @cache
+    def rows_where(name, op, value):
+        if APPLICANT_TYPES[name] == "string":
+            return [row for row in applicants if row[name] == value]
+        return [row for row in usable(applicants, [name]) if COMPARISONS[op](row[name], float(value))]
+
+    def figure(statistic, name, rows):
+        values = [row[name] for row in usable(rows, [name])] if name else []
+        if statistic not in STATISTICS:
+            return len(rows) - len(values)
+        return float(STATISTICS[statistic](values)) if values else None
+
+    @cache
+    def figures(question):
+        text = re.sub(" of a (.*)", r' where occupation = "\1"', (question or "").strip().removesuffix("?"))
+        head, *condition = re.split(r'(?i) where (\w+) (\S+) "?(.*?)"?\Z', text)[:4]
+        head = re.sub(r"how does (\w+) differ by", r"what is the mean \1 for each", head.lower())
+        head = re.sub(r"which values does (\w+) have", r"how many rows are there for each \1", head)
+        wording = r"(?:what is the|show the|how many rows) (are there|\w+) ?(\w*?)(?: for each (\w+))?\.?"
+        if not (asked := re.fullmatch(wording, head)):
+            return None
+        statistic, name, group = asked.groups()
+        unknown = {name, group} - {*APPLICANT_TYPES, "", None}
+        if unknown or (statistic in STATISTICS and APPLICANT_TYPES[name] == "string"):
+            return None
+        try:
+            rows = rows_where(condition[0].lower(), *condition[1:]) if condition else applicants
+        except (KeyError, ValueError):
+            return None
+        groups = defaultdict(list, {} if group else {None: []})
+        for row in rows:
+            value = row.get(group)
+            groups[value if value is None or isinstance(value, str) else str(value).lower()].append(row)
+        return {value: figure(statistic, name, members) for value, members in groups.items()}
+
+    return figures
+
+
+def figures_in(answer, count):
+    lines = re.findall(r"(?:(.*): )?(nan|-?\d+\.\d{4})(?:\n|\Z)", answer)
+    assert len(lines) == count
+    return [None if figure == "nan" else float(figure) for _, figure in lines]
+
+
+def in_group_order(figures):
+    ordered = sorted(figures, key=lambda group: (group is not None, group))
+    return pytest.approx([figures[group] for group in ordered], abs=1e-4, rel=1e-9)
+
 
 def test_proposed_rules_agree_with_the_analysts_own(spark, data_dir):
     found = records_of(cleaning.suggest_cleaning_rules(spark, data_dir))
@@ -33,41 +106,72 @@ def test_proposed_rules_agree_with_the_analysts_own(spark, data_dir):
     assert sum(agreed) >= 0.5 * len(rewritten)
 
 
-def test_every_logged_question_gets_a_usable_request(spark, data_dir):
-    turns = read_records(data_dir, "chat_turns")
+def kind_of(question):
+    unquoted = re.sub('".*"', "", question or "").lower()
+    return next((kind for kind, cues in CUES.items() if re.search(rf"\b({cues})", unquoted)), "GPT Analysis")
+
+
+def test_every_logged_question_gets_a_request(results, data_dir):
+    turns, found = read_records(data_dir, "chat_turns"), results[chat.route_questions]
     asked = {(row["conv_id"], row["turn"]) for row in turns if row["role"] == "user" and row["text"] is not None}
-    found = records_of(chat.route_questions(spark, data_dir))
-    assert sorted((row["conv_id"], row["turn"]) for row in found) == sorted(asked)
-    assert {row["error"] for row in found} == {None}
+    chats = [row for row in found if row["log"] == "chat_turns"]
+    assert sorted((row["session_id"], row["request_id"]) for row in chats) == sorted(asked)
+    assert {(row["analysis"], row["error"]) for row in chats} == {("GPT Analysis", None)}
     for row in found:
-        if row["question"].startswith("How does"):
-            assert row["question"] == f"How does {row['y_column']} differ by {row['x_column']}?"
-        is_plot = row["question"].startswith(("How does", "Show the"))
-        assert row["analysis"] == ("Trend Analysis" if is_plot else "GPT Analysis")
+        assert row["log"] == "chat_turns" or row["analysis"] == kind_of(row["question"])
+        if plot := re.fullmatch(r'Plot (\w+) against (\w+) where (\w+) = "(.*)"\.', row["question"]):
+            arguments = row["y_column"], row["x_column"], row["filter_column"], row["filter_value"]
+            assert arguments == (*map(str.lower, plot.groups()[:3]), plot[4])
 
 
-def test_computed_answers_are_the_tables_true_figures(spark, data_dir):
-    applicants = read_records(data_dir, "applicants")
+@pytest.mark.parametrize("query", [chat.compute_answers, chat.compute_analyst_answers])
+def test_computed_answers_are_the_tables_true_figures(results, true_figures, query):
+    by_question = defaultdict(list)
+    for row in results[query]:
+        by_question[row["question"]].append(row)
+    for question, rows in by_question.items():
+        if asks_for_type := re.match(r"is (\w+) a double", question or ""):
+            assert rows[0]["answer"] == APPLICANT_TYPES[asks_for_type[1]]
+        elif (expected := true_figures(question)) is None:
+            assert rows[0]["answer"] is None and (rows[0]["figure"] is None or rows[0]["error"]), question
+        else:
+            assert rows[0]["error"] is None, question
+            assert {row["group_value"]: row["value"] for row in rows} == pytest.approx(expected or {None: None})
 
-    @cache
-    def figure(name, column, filter_column, filter_value):
-        rows = [row for row in applicants if filter_column is None or row[filter_column] == filter_value]
-        values = [row[column] for row in usable(rows, [column])]
-        if name == "frequent_values":
-            counts = Counter(str(value).lower() if isinstance(value, bool) else value for value in values)
-            return ", ".join(sorted(counts, key=lambda value: (-counts[value], value))[:10])
-        if name in ("data_type", "missing"):
-            return APPLICANT_TYPES[column] if name == "data_type" else str(len(rows) - len(values))
-        return {"mean": np.mean, "q50": np.median, "min_value": min, "max_value": max}[name](values)
-
-    for row in records_of(chat.compute_answers(spark, data_dir)):
-        asks_for_a_figure = row["question"].startswith(("How many", "Which values", "is ", "What is"))
-        assert (row["figure"] is not None, row["error"]) == (asks_for_a_figure, None)
-        if asks_for_a_figure:
-            expected = figure(row["figure"], row["column_name"], row["filter_column"], row["filter_value"])
-            assert row["answer"] == expected or float(row["answer"]) == pytest.approx(expected, abs=1e-4)
-        if row["question"].startswith("What is"):
-            assert row["question"].endswith(f"{row['column_name']} of a {row['filter_value']}?")
+
+def test_chats_narrate_true_answers_and_remember_them(spark, results, true_figures, data_dir):
+    questions = {row["question_id"]: row["question"] for row in read_records(data_dir, "analyst_questions")}
+    found = sorted(results[chat.chat_answer_job], key=lambda row: row["question_id"])
+    answerable = sorted(number for number, question in questions.items() if true_figures(question) is not None)
+    assert [row["question_id"] for row in found] == answerable
+    profile, histories = applicant_profile(spark, data_dir), defaultdict(str)
+    for row in found:
+        question, history = questions[row["question_id"]], histories[row["session_id"]]
+        assert figures_in(row["answer"], row["figures"]) == in_group_order(true_figures(question))
+        assert row["prompt"] == narration_prompt(question, profile + history, row["answer"])
+        assert (row["history_chars"], row["error"]) == (len(history), None)
+        histories[row["session_id"]] += row["answer"] + row["reply"]
+
+
+def test_sessions_run_until_they_are_ended(results, true_figures, data_dir):
+    found, ended = {row["request_id"]: row for row in results[chat.question_session_job]}, set()
+    sizes = defaultdict(lambda: len(read_records(data_dir, "applicants")))
+    for asked in sorted(read_records(data_dir, "session_questions"), key=lambda row: row["question_id"]):
+        row, question, session = found.pop(asked["question_id"]), asked["question"] or "", asked["session_id"]
+        if question.lower() == "quit" or session in ended:
+            ended.add(session)
+            assert [value for value in row.values() if value is not None][2:] == ["ended"]
+            continue
+        assert (row["analysis"], row["input_rows"]) == (kind_of(question), sizes[session])
+        if row["analysis"] == "Data Cleaning":
+            sizes[session] = row["output_rows"]
+        if (expected := true_figures(question)) is not None:
+            assert row["status"] == "ok" and figures_in(row["answer"], row["output_rows"]) == in_group_order(expected)
+        elif row["analysis"] == "GPT Analysis":
+            assert row["status"] == "unanswered"
+        else:
+            assert row["status"] == ("invalid" if re.search("height|churn|and occupation", question) else "ok")
+    assert not found
 
 
 def test_cleaning_by_proposals_equals_cleaning_by_the_same_rules_in_sql(spark, data_dir):

@@ -2,11 +2,11 @@
 
 import json
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
-from tablelens.models.keyword_router import KeywordRouter
+from tablelens.models.keyword_router import KeywordFigures, KeywordRouter
 from tablelens.models.standins import TemplateChatModel
 from tablelens.operators.chat_retrieval import profile_retrieval
 from tablelens.operators.conversations import conversation_memory, questions_of, running_context
@@ -180,7 +180,11 @@ def test_figures_cover_filters_without_rows_and_unusable_replies(table, people):
         reply("mean", "debt", filter_column="income", filter_value="3.0"): ("6.0000", None),
         reply("present", "job", filter_value="ignored without a column"): ("12", None),
         reply("present", "debt", filter_column="job", filter_value="pilot"): ("0", None),
-        reply("mean", "debt", filter_column="job"): (None, None),
+        reply("mean", "debt", filter_column="job"): (None, "the condition has no value"),
+        reply("rows", None, filter_column="debt", filter_value="0"): ("1", None),
+        reply("total", "debt", filter_column="income", filter_op="<", filter_value="2.5"): ("6.0000", None),
+        reply("distinct_count", "debt", filter_column="debt", filter_op=">=", filter_value="2e1"): ("2", None),
+        reply("rows", None, filter_column="debt", filter_value="high"): (None, "the condition needs a number"),
         "{}": (None, None),
         reply("mean", "job"): (None, "the figure needs a numeric column"),
         reply("mode", "job"): (None, "the reply names no known figure"),
@@ -189,3 +193,29 @@ def test_figures_cover_filters_without_rows_and_unusable_replies(table, people):
     }
     found = compute_answers(table("question string", zip(expected)), people, lambda: lambda _, prompts: prompts)
     assert {row["question"]: (row["answer"], row["error"]) for row in records_of(found)} == expected
+
+
+def test_rare_long_and_exactly_spelled_values_are_found(table):
+    long_name = " ".join(["Very Long"] * 8)
+    firms = [f"Firm {number}" for number in range(40)] * 2 + ["Rare Foods", "RARE FOODS", long_name, None]
+    people = table("firm string, children long", [(firm, number) for number, firm in enumerate(firms)])
+    expected = {
+        "What is the mean children at Rare Foods?": ("80.0000", None),
+        "What is the mean children at RARE FOODS?": ("81.0000", None),
+        f"What is the mean children at {long_name.lower()}?": ("82.0000", None),
+        "What is the mean children at rare foods?": (None, "can't tell which rows are meant by 'at rare foods'"),
+        "What is the mean children at Nowhere?": (None, "can't tell which rows are meant by 'at Nowhere'"),
+        "How many rows are there where children = 2.0?": ("1", None),
+    }
+    questions = table("question string", zip([*expected, "Which values does firm have?"]))
+    found = records_of(compute_answers(questions, people, KeywordFigures))
+    assert {row["question"]: (row["answer"], row["error"]) for row in found if not row["group_column"]} == expected
+    assert {row["group_value"]: row["value"] for row in found if row["group_column"]} == Counter(firms)
+
+
+def test_conversations_share_their_calls_of_the_model(table, output):
+    log = [(conv_id, turn, "agent" if turn % 2 else "user", "text") for conv_id in range(5) for turn in range(4)]
+    tables = replay_conversations(
+        lambda: "", table(TURNS, log), output, lambda: lambda _, prompts: [f"one of {len(prompts)}"] * len(prompts)
+    )
+    assert rows_of(tables.read("replies"), "reply") == [("one of 5",)] * 10

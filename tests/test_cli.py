@@ -16,6 +16,7 @@ REQUESTS = "--requests {data}/analysis_requests.parquet"
 QUESTIONS = "--questions {data}/questions.parquet"
 ENCODER = "--encoder tablelens.operators.embedding:WORD_COUNTS"
 ROUTER = "--model tablelens.models.keyword_router:KeywordRouter"
+TYPED = "--questions {data}/session_questions.parquet " + ROUTER.replace("Router", "Assistant")
 READER, WRITER, CHAT = (
     f"--model tablelens.models.standins:{name}" for name in ("OverlapReader", "EchoLanguageModel", "TemplateChatModel")
 )
@@ -49,6 +50,8 @@ CHAINS = [
     {f"run-sessions {PEOPLE} {REQUESTS} {RULES}": "status"},
     {f"route --table {{data}}/applicants.parquet {QUESTIONS} {ROUTER}": ""},
     {f"ask-table --table {{data}}/applicants.parquet {QUESTIONS} {ROUTER.replace('Router', 'Figures')}": ""},
+    {f"chat-table {PEOPLE} {TYPED}": "replies"},
+    {f"run-questions {PEOPLE} {TYPED} {RULES} --retry-failed": "report"},
     {"reindex --uploads {data}/reports.parquet": ""},
     {"append-vectors --vectors {data}/passage_vectors.parquet --batch first": "quarantine"},
     {f"ask-pdfs --folder {{data}} --questions {{data}}/by_path {READER}": "answers"},

@@ -223,3 +223,18 @@ def test_a_rerun_indexes_new_pdfs_and_answers_only_open_questions(table, tmp_pat
     assert_same_rows(tables.read("answers").select("question_id", "answer"), [(1, "Foxes are red."), (2, "own")])
     assert rows_of(tables.read("unreadable"), "doc_id") == [("empty.pdf",)]
     assert tables.read("vectors").count() == 2 and tables.read("unanswered").isEmpty()
+
+
+def test_padding_after_the_end_marker_leaves_a_pdf_readable(spark, tmp_path):
+    (tmp_path / "padded.pdf").write_bytes(pdf(b"(Fox) Tj") + b"\n" * 5000)
+    assert rows_of(scan_pdfs(spark, str(tmp_path)), "text") == [("Fox\n\f",)]
+
+
+def test_failed_rows_are_done_again_only_on_request(spark, output):
+    def attempt(number):
+        return lambda rows: rows.selectExpr("id", f"if(id = {number}, 'failed', NULL) AS error", f"{number} AS attempt")
+
+    results = StoredTable(spark, output)
+    for number in (1, 2, 3):
+        complete_table(results, spark.range(2), ["id"], attempt(number), retry_failed=number == 3)
+    assert_same_rows(results.read(), [(0, None, 1), (1, None, 3)])

@@ -38,6 +38,7 @@ def test_conditions_and_columns_reach_the_scan(spark, data_dir, query, pushed):
         (modelling.train_test_split_exact, 0),
         (modelling.regression_by_branch, 1),
         (retrieval.chunk_text, 0),
+        (retrieval.embed_text, 0),
     ],
 )
 def test_table_operators_stay_in_the_jvm_and_shuffle_only_to_group(spark, data_dir, query, shuffles):
