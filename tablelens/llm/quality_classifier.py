@@ -148,7 +148,7 @@ def _sparse_row(
     scaled = ((statistics - means) / deviations).clip(-_MOST_DEVIATIONS, _MOST_DEVIATIONS)
     features = [np.arange(_FIRST_METADATA), _FIRST_METADATA + np.array(metadata, int), _FIRST_WORD + words]
     values = [[1.0], scaled, np.ones(len(metadata)), np.sqrt(counts / max(counts.sum(), 1))]
-    return np.concatenate(features), np.concatenate(values)
+    return np.concatenate(features, dtype=np.int32), np.concatenate(values, dtype=np.float32)
 
 
 def _metadata_buckets(documents: DataFrame, names: Sequence[str]) -> Column:

@@ -31,7 +31,8 @@ WARC_ROUND_TRIP = """
 WITH payloads AS (
     SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha1(coalesce(html, '')) AS payload_digest FROM pages
 ), originals AS (
-    SELECT *, nullif(max(page_id) FILTER (payload_bytes >= 1000) OVER (PARTITION BY payload_digest), page_id) AS original
+    SELECT *,
+           nullif(max(page_id) FILTER (payload_bytes >= 1000) OVER (PARTITION BY payload_digest), page_id) AS original
     FROM payloads
 )
 SELECT page_id, payload_bytes, payload_digest, if(original IS NULL, 'response', 'revisit') AS record_type,

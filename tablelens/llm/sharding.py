@@ -30,7 +30,7 @@ _BEFORE_ALL_TIES = -(1 << 63)
 Splitter = tuple[int | str | None, int]
 
 
-def assign_shards(documents: DataFrame, shards: int, key: Column | None = None) -> DataFrame:
+def assign_shards(documents: DataFrame, shards: int, key: Column | None = None, scatter: bool = False) -> DataFrame:
     """Every row, plus its ``shard`` from 0 and its gapless ``slot`` from 0 in that shard, both rising with ``key``.
 
     ``key`` is an integer or string, null first. By default it is a hash of the text, which mixes the corpus and makes
@@ -38,15 +38,22 @@ def assign_shards(documents: DataFrame, shards: int, key: Column | None = None)
     hash of their id and text. Only rows that agree in all three are never parted; each still gets a slot of its own.
     A row weighs ``stored_size``. With too few rows, some shards stay empty.
 
+    With ``scatter``, the repeats of a row are numbered and the key becomes a hash of row and number. That costs a
+    shuffle, and keeps the copies of an upsampled corpus apart.
+
     The result doesn't depend on how the input is stored. What is collected depends on ``shards``, not on the data.
     """
-    if shards < 1:
-        raise ValueError("there must be a shard")
-    position, key_range, task = spare_names(documents, 3)
-    key = F.xxhash64("text") if key is None else key
-    keyed = documents.withColumn(position, F.struct(key.alias("key"), F.xxhash64("doc_id", "text").alias("tie")))
+    if shards < 1 or (scatter and key is not None):
+        raise ValueError("there must be a shard, and scattered rows follow no key")
+    tie, size, position, key_range, task = spare_names(documents, 5)
+    if scatter:
+        key = F.xxhash64(tie, F.row_number().over(Window.partitionBy(tie).orderBy(size)))
+    elif key is None:
+        key = F.xxhash64("text")
+    measured = documents.withColumns({tie: F.xxhash64("doc_id", "text"), size: stored_size()})
+    keyed = measured.withColumn(position, F.struct(key.alias("key"), F.col(tie).alias("tie")))
     weights = keyed.groupBy(F.col(position).alias("position")).agg(
-        F.sum(stored_size()).alias("bytes"), F.count("*").alias("rows")
+        F.sum(size).alias("bytes"), F.count("*").alias("rows")
     )
     ranges_per_shard = min(max(USUAL_RANGES // shards, FEWEST_RANGES_PER_SHARD), MOST_RANGES_PER_SHARD)
     splitters, sizes, rows = _split(materialize(weights), shards * ranges_per_shard)
@@ -64,7 +71,7 @@ def assign_shards(documents: DataFrame, shards: int, key: Column | None = None)
                 "slot": constant(first_slot, "array<long>")[F.col(key_range)] + place - 1,
             }
         )
-        .drop(position, key_range, task)
+        .drop(tie, size, position, key_range, task)
     )
 
 

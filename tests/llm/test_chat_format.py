@@ -33,7 +33,7 @@ def made_up_conversations():
 
 
 CONVERSATIONS = made_up_conversations()
-TIED_ROWS = [(None, "user", "last"), (1, "user", "b"), (1, "user", "a"), (1, "user", "a"), (1, None, None), (-3, "z", "")]
+TIED_ROWS = [(None, "user", "last"), (1, "user", "b"), *[(1, "user", "a")] * 2, (1, None, None), (-3, "z", "")]
 EXPECTED = CONVERSATIONS | {4: [("z", ""), ("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")]}
 
 

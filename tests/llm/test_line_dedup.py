@@ -87,7 +87,7 @@ def test_the_banded_distance_equals_the_full_table(table):
     chance, bounds = random.Random(4), (0, 1, 2, 5, 30)
     texts = ["".join(chance.choices("ab😀", k=chance.randint(0, 40))) for _ in range(1500)]
     pairs = [(text, mistyped(chance, text, chance.randint(0, 7))) for text in texts] + list(zip(texts, texts[1:200]))
-    distances = (bounded_edit_distance(F.col("left"), F.col("right"), bound).alias(f"up_to_{bound}") for bound in bounds)
+    distances = (bounded_edit_distance(F.col("left"), F.col("right"), bound).alias(str(bound)) for bound in bounds)
     found = rows_of(table("left string, right string", pairs).select(*distances))
     exact = [levenshtein(*pair) for pair in pairs]
     assert found == [tuple(edits if edits <= bound else None for bound in bounds) for edits in exact]

@@ -70,7 +70,7 @@ def test_light_groups_stay_together(results):
 
 
 def test_the_layout_of_the_input_does_not_matter(results):
-    first, second = ({row["doc_id"]: (row["shard"], row["slot"]) for row in results[n]} for n in ("stored", "reordered"))
+    first, second = ({row["doc_id"]: row for row in results[name]} for name in ("stored", "reordered"))
     assert first == second
 
 
