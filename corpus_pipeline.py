@@ -8,11 +8,10 @@ before it kept, and its result is stored in the cluster's shared folder before t
 
 import argparse
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.llm.decontamination import drop_contaminated
-from tablelens.llm.documents import spare_names, text_digest
 from tablelens.llm.queries import PASSING_SCORE, SHARDS, even_out_sources, score_quality
 from tablelens.llm.sharding import assign_shards
 from tablelens.llm.simhash import drop_near_duplicates
@@ -45,12 +44,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row, plus ``shard`` and ``slot``, which replace columns of these names.
 
-    Repeated rows are numbered and get a key each, so that the copies made by the mix stay scattered.
+    Repeated rows get a key each, so that the copies made by the mix stay apart.
     """
-    [copy] = spare_names(docs, 1)
-    copies = Window.partitionBy("doc_id", text_digest()).orderBy("source")
-    numbered = docs.withColumn(copy, F.row_number().over(copies))
-    return assign_shards(numbered, SHARDS, key=F.xxhash64("doc_id", copy)).drop(copy)
+    return assign_shards(docs, SHARDS, scatter=True)
 
 
 STAGES = [
