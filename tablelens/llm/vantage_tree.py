@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablelens.operators.joins import as_lookup, fits_broadcast
+from tablelens.operators.joins import as_lookup
 from tablelens.workspace import materialize, ship_package
 
 SHARD_SIZE = 50_000
@@ -48,7 +48,7 @@ def _search_shards(
         for left, right in search(values.view(np.uint64), radius):
             yield pa.record_batch({"left": values[left], "right": values[right]})
 
-    leaves = _leaves(materialize(fingerprints.select("fingerprint").dropna().distinct()), radius, shard_size)
+    leaves = _leaves(fingerprints.select("fingerprint").dropna().distinct(), radius, shard_size)
     # A leaf too dense to cut is dealt into blocks, and any two blocks form a shard.
     blocks = F.ceil(F.col("size") / shard_size)
     own, other = F.pmod(F.xxhash64("fingerprint"), blocks), F.col("other")
@@ -60,21 +60,22 @@ def _search_shards(
 
 def _leaves(fingerprints: DataFrame, radius: int, shard_size: int) -> DataFrame:
     """``(node, size, fingerprint)`` after cutting all nodes, level by level, until they are small or can't be cut."""
-    members, leaves = fingerprints.withColumn("node", F.lit(0).cast("long")), []
-    while True:
-        vantage = F.min_by("fingerprint", F.xxhash64("node", "fingerprint"))
-        nodes = materialize(members.groupBy("node").agg(F.count("*").alias("size"), vantage.alias("vantage")))
-        small, overfull = fits_broadcast(nodes), nodes.where(F.col("size") > shard_size)
-        if overfull.isEmpty():
-            leaves.append(members.join(as_lookup(nodes, small), "node"))
-            return reduce(DataFrame.union, (leaf.select("node", "size", "fingerprint") for leaf in leaves))
-        cuts = materialize(_best_cuts(members.join(as_lookup(overfull, small), "node"), radius))
-        placed = members.join(as_lookup(nodes, small), "node").join(as_lookup(cuts, small), "node", "left")
-        leaves.append(placed.where(F.col("cut").isNull()))
-        inner, outer = _distance() <= F.col("cut") + radius, _distance() > F.col("cut")
-        sides = F.array_compact(F.array(F.when(inner, 0), F.when(outer, 1)))
-        children = placed.select("fingerprint", "node", F.explode(sides).alias("side"))
-        members = materialize(children.select("fingerprint", F.xxhash64("node", "side").alias("node")))
+    members = materialize(fingerprints.withColumn("node", F.lit(0).cast("long")))
+    size, vantage = members.agg(F.count("*"), F.min_by("fingerprint", F.xxhash64("fingerprint"))).first()
+    members = members.withColumns({"size": F.lit(size).cast("long"), "vantage": F.lit(vantage).cast("long")})
+    is_open = (F.col("size") > shard_size) & F.col("vantage").isNotNull()
+    uncut = F.struct("node", "size", F.lit(None).cast("long").alias("vantage"))
+    children = F.array(
+        F.when(_distance() <= F.col("cut") + radius, F.col("inner")),
+        F.when(_distance() > F.col("cut"), F.col("outer")),
+        F.when(F.col("cut").isNull(), uncut),
+    )
+    leaves = [members.where(~is_open)]
+    while not (members := members.where(is_open)).isEmpty():
+        placed = members.join(as_lookup(materialize(_best_cuts(members, radius))), "node", "left")
+        members = materialize(placed.select("fingerprint", F.inline(F.array_compact(children))))
+        leaves.append(members.where(~is_open))
+    return reduce(DataFrame.union, leaves)
 
 
 def _distance() -> Column:
@@ -82,13 +83,26 @@ def _distance() -> Column:
 
 
 def _best_cuts(members: DataFrame, radius: int) -> DataFrame:
-    """Each node's cut near the median that leaves the fewest pairs, from a histogram of at most 65 rows."""
-    histogram = members.groupBy("node", "size", _distance().alias("distance")).count()
-    outwards = Window.partitionBy("node").orderBy("distance")
-    inner = F.sum("count").over(outwards.rangeBetween(Window.unboundedPreceding, radius)) / F.col("size")
-    outer = 1 - F.sum("count").over(outwards) / F.col("size")
-    useful = histogram.withColumn("pairs", inner**2 + outer**2).where(F.col("pairs") <= USEFUL_CUT)
-    return useful.groupBy("node").agg(F.min_by("distance", "pairs").alias("cut"))
+    """Each node's ``cut`` near the median that leaves the fewest pairs, from a histogram of at most 65 rows.
+
+    The histogram also yields the size and a random vantage point of the ``inner`` and ``outer`` child.
+    """
+    ticket, outwards = F.xxhash64("node", "fingerprint"), Window.partitionBy("node").orderBy("distance")
+    histogram = members.groupBy("node", "size", _distance().alias("distance")).agg(
+        F.count("*").alias("count"), F.min(ticket).alias("ticket"), F.min_by("fingerprint", ticket).alias("drawn")
+    )
+
+    def child(side: int, first: int, last: int) -> Column:
+        span = outwards.rangeBetween(first, last)
+        size, vantage = F.sum("count").over(span), F.min_by("drawn", "ticket").over(span)
+        return F.struct(F.xxhash64("node", F.lit(side)).alias("node"), size.alias("size"), vantage.alias("vantage"))
+
+    inner, outer = child(0, Window.unboundedPreceding, radius), child(1, 1, Window.unboundedFollowing)
+    cuts = histogram.select("node", "size", F.col("distance").alias("cut"), inner.alias("inner"), outer.alias("outer"))
+    pairs = (F.col("inner.size") ** 2 + F.col("outer.size") ** 2) / F.col("size") ** 2
+    best = F.min(F.struct(pairs, "cut", "inner", "outer")).alias("best")
+    chosen = cuts.where(pairs <= USEFUL_CUT).groupBy("node").agg(best)
+    return chosen.select("node", "best.cut", "best.inner", "best.outer")
 
 
 def _pairs(values: np.ndarray, radius: int) -> Pairs:
