@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, NumericType, StringType, StructType
 
 from tablelens.functions.columns import column
 
@@ -19,7 +19,8 @@ def fits_broadcast(rows: DataFrame, extra_row_bytes: int = 0, at_least: int = -1
     """
     budget = max(int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))), at_least)
     fixed_bytes = extra_row_bytes + _FIELD_BYTES * len(rows.columns)
-    row_bytes = sum((_variable_bytes(field) for field in rows.schema), F.lit(fixed_bytes).cast("long"))
+    variable_bytes = (_variable_bytes(column(field.name), field.dataType) for field in rows.schema)
+    row_bytes = sum(variable_bytes, F.lit(fixed_bytes).cast("long"))
     # This many rows exceed the budget whatever they hold, so a large table isn't read to its end.
     too_many = max(budget, 0) // fixed_bytes + 1
     [total] = rows.select(row_bytes.alias("bytes")).limit(too_many).agg(F.sum("bytes")).first()
@@ -37,9 +38,13 @@ def as_lookup(rows: DataFrame, small: bool | None = None) -> DataFrame:
     return F.broadcast(rows) if small else rows.hint("merge")
 
 
-def _variable_bytes(field: StructField) -> Column | int:
-    if isinstance(field.dataType, (StringType, BinaryType)):
-        return F.coalesce(F.octet_length(column(field.name)), F.lit(0))
-    if isinstance(field.dataType, AtomicType):
+def _variable_bytes(value: Column, data_type: DataType) -> Column | int:
+    if isinstance(data_type, (StringType, BinaryType)):
+        return F.zeroifnull(F.octet_length(value)).cast("long")
+    if isinstance(data_type, AtomicType):
         return 0
-    return F.coalesce(F.octet_length(column(field.name).cast("string")), F.lit(0)).cast("long") * _FIELD_BYTES
+    if isinstance(data_type, StructType):
+        return sum(_FIELD_BYTES + _variable_bytes(value[field.name], field.dataType) for field in data_type)
+    if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
+        return (F.zeroifnull(F.array_size(value)).cast("long") + 1) * _FIELD_BYTES
+    return F.zeroifnull(F.octet_length(value.cast("string"))).cast("long") * _FIELD_BYTES
