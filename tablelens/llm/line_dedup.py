@@ -68,7 +68,7 @@ def similar_lines(
 class _SegmentJoin:
     """The stored steps of the join.
 
-    * ``occurrences (line_id, place, keys)``: every line of the corpus.
+    * ``occurrences (line_id, place, is_long, keys)``: every line of the corpus.
     * ``lines (line_id, first, line, bigrams)``: the distinct lines that share a key with another.
     * ``entries (key, indexed, line_id, first, bigrams)``: their shared keys, as a segment (indexed) or as a probe.
     """
@@ -79,12 +79,14 @@ class _SegmentJoin:
             F.xxhash64("line").alias("line_id"),
             F.struct(*IDENTITY, "line_no").alias("place"),
             "line",
-            F.length("line").alias("length"),
+            # In a fixed-width encoding, a substring is found without walking through the text before it.
+            F.encode("line", "UTF-32").alias("wide"),
         )
-        keys = F.when(F.col("length") >= min_chars, _keys(F.col("line"), F.col("length"), max_edits))
-        self.occurrences = materialize(corpus.select("line_id", "place", keys.alias("keys")))
+        length = F.shiftright(F.length("wide"), 2)
+        keys, is_long = _keys(F.col("wide"), length, max_edits).alias("keys"), (length >= min_chars).alias("is_long")
+        self.occurrences = materialize(corpus.select("line_id", "place", is_long, keys))
 
-        keyed = self.occurrences.select("line_id", F.posexplode("keys").alias("slot", "key"))
+        keyed = self.occurrences.where("is_long").select("line_id", F.posexplode("keys").alias("slot", "key"))
         keyed = keyed.select("key", (F.col("slot") <= max_edits).alias("indexed"), "line_id")
         meeting = F.bool_or("indexed") & (F.min("line_id") != F.max("line_id"))
         shared_keys = materialize(keyed.groupBy("key").agg(meeting.alias("met")).where("met").select("key"))
@@ -154,16 +156,17 @@ class _SegmentJoin:
 
 
 def _keys(line: Column, length: Column, max_edits: int) -> Column:
-    """Hashes of (indexed length, segment number, text): the line's own segments, and then its probes.
+    """Distinct hashes of (segment number, text): the line's own segments, and then its probes. ``line`` is in UTF-32.
 
     Some intact segment number i has at most i edits before it and k - i after it, which bounds how far it has moved.
+    A segment's length tells that of its line to within k, so neighbouring lengths share an index, and their probes.
     """
     segments = range(max_edits + 1)
 
     def key(shorter: int, segment: int, shift: int) -> Column:
         indexed_length = (length - shorter).cast("long")
         start, end = (F.floor(indexed_length * cut / len(segments)).cast("int") for cut in (segment, segment + 1))
-        return F.xxhash64(indexed_length, F.lit(segment), F.substring(line, start + shift + 1, end - start))
+        return F.xxhash64(F.lit(segment), F.substring(line, 4 * (start + shift) + 1, 4 * (end - start)))
 
     probes = [
         key(shorter, segment, shift)
@@ -172,7 +175,7 @@ def _keys(line: Column, length: Column, max_edits: int) -> Column:
         for shift in range(-segment, segment + 1)
         if (shorter or shift) and abs(shorter - shift) <= max_edits - segment
     ]
-    return F.array(*(key(0, segment, 0) for segment in segments), *probes)
+    return F.array_distinct(F.array(*(key(0, segment, 0) for segment in segments), *probes))
 
 
 def _bigram_parities(line: Column) -> Column:
