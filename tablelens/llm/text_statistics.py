@@ -1,5 +1,7 @@
 """Counts over a whole text that basic quality rules rest on, as column expressions that need no shuffle."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from tablelens.llm.documents import WORD
 
 SYMBOL = "[#*$%&|<>]"
 WINDOW_WORDS = 3
+_POSITION_BITS = 31
 
 
 def text_statistics(text: Column) -> Column:
@@ -35,20 +38,35 @@ def text_statistics(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting by hash makes equal windows neighbours, so that no window is searched for."""
+    """Sorting makes equal windows neighbours, so that no window is searched for.
+
+    All windows are sorted as longs, which hold a short hash above their position. Only the few that find a twin
+    there are sorted by their words.
+    """
     offsets = range(WINDOW_WORDS)
 
-    def window(start: Column) -> Column:
-        return F.struct(F.xxhash64(*(words[start + offset] for offset in offsets)).alias("hash"), start.alias("start"))
+    def packed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*(words[start + offset] for offset in offsets)), _POSITION_BITS).bitwiseOR(start)
 
-    def repeated(ordered: Column) -> Column:
-        return F.filter(
-            ordered,
-            lambda one, place: (one["hash"] == F.get(ordered, place - 1)["hash"])
-            | (one["hash"] == F.get(ordered, place + 1)["hash"]),
-        )
+    def spelled_out(window: Column) -> Column:
+        start = window.bitwiseAND((1 << _POSITION_BITS) - 1).cast("int")
+        text = F.concat_ws(" ", *(words[start + offset] for offset in offsets))
+        return F.struct(text.alias("text"), start.alias("start"))
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS), window)
-    starts = let(F.sort_array(windows), repeated)["start"]
+    windows = F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS), packed)
+    suspects = _with_twins(windows, lambda window: F.shiftright(window, _POSITION_BITS))
+    starts = _with_twins(F.transform(suspects, spelled_out), lambda window: window["text"])["start"]
     covered = F.transform(starts, lambda start: F.array(*(start + offset for offset in offsets)))
     return F.size(F.array_distinct(F.flatten(covered)))
+
+
+def _with_twins(items: Column, lead: Callable[[Column], Column]) -> Column:
+    """The items whose ``lead``, the part by which they sort first, occurs more than once."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(item: Column, place: Column) -> Column:
+            return (lead(item) == lead(F.get(ordered, place - 1))) | (lead(item) == lead(F.get(ordered, place + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(items), among)
