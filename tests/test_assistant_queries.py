@@ -40,6 +40,8 @@ def true_figures(data_dir):
     @cache
     def rows_where(name, op, value):
         if APPLICANT_TYPES[name] == "string":
+            if op != "=":
+                raise ValueError("text has no order")
             return [row for row in applicants if row[name] == value]
         return [row for row in usable(applicants, [name]) if COMPARISONS[op](row[name], float(value))]
 
@@ -78,12 +80,13 @@ def true_figures(data_dir):
 def figures_in(answer, count):
     lines = re.findall(r"(?:(.*): )?(nan|-?\d+\.\d{4})(?:\n|\Z)", answer)
     assert len(lines) == count
-    return [None if figure == "nan" else float(figure) for _, figure in lines]
+    return [float(figure) for _, figure in lines]
 
 
 def in_group_order(figures):
     ordered = sorted(figures, key=lambda group: (group is not None, group))
-    return pytest.approx([figures[group] for group in ordered], abs=1e-4, rel=1e-9)
+    values = [np.nan if figures[group] is None else figures[group] for group in ordered]
+    return pytest.approx(values, abs=1e-4, rel=1e-9, nan_ok=True)
 
 
 def test_proposed_rules_agree_with_the_analysts_own(spark, data_dir):
