@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablelens.functions.columns import constant
 from tablelens.functions.text import CHUNK_SIZE, chunks_of, joined_in_order
 from tablelens.functions.vectors import squared_distance
 from tablelens.operators.block_search import Search
@@ -52,8 +53,12 @@ def profile_retrieval(
     distance = F.round(squared_distance(F.col("embedding"), F.col("tail_embedding")), DISTANCE_DECIMALS)
     tails = embed(tails.where(F.col("chunk") != ""), "chunk", encoder, "tail_embedding")
     tail_hits = tails.withColumn("distance", distance).select(*_HIT_COLUMNS)
-    hits = top_hits(candidates.union(tail_hits), _search(encoder, k))
-    return hits.select(*TURN_KEY, "hit_rank", "chunk_no", "distance", "chunk")
+    # All questions share the profile's full chunks, so these are ranked by number and only the winners get their text.
+    shared = [profile[end - size : end] for end in range(size, len(profile) + 1, size)]
+    own_text = F.when(F.col("chunk_no") >= len(shared), F.col("chunk"))
+    hits = top_hits(candidates.withColumn("chunk", own_text).union(tail_hits), _search(encoder, k))
+    text = F.coalesce("chunk", F.get(constant(shared, "array<string>"), "chunk_no"))
+    return hits.select(*TURN_KEY, "hit_rank", "chunk_no", "distance", text.alias("chunk"))
 
 
 def search_full_chunks(
