@@ -8,6 +8,7 @@ from tablelens.operators.joins import BROADCAST_SETTING
 from tablelens.session import start_session
 from tablelens.sources.stored import StoredTable
 from tablelens.sources.tables import small_table
+from tests.samples import ODD_TABLES, write_tables
 from tests.sessions import settings
 
 SMALL_DATA_SETTINGS = {
@@ -32,10 +33,26 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_dir(request):
+def given_tables(request):
     return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables", "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def data_dir(given_tables):
+    """The folder that queries read. A module overrides this to repeat its tests on each of ``folders``."""
+    return given_tables
+
+
+@pytest.fixture(scope="session")
+def folders(given_tables, tmp_path_factory):
+    """The given tables, and hand-made odd ones and empty ones with the same columns."""
+    return {
+        "given": given_tables,
+        "odd": write_tables(tmp_path_factory.mktemp("odd"), given_tables, ODD_TABLES),
+        "empty": write_tables(tmp_path_factory.mktemp("empty"), given_tables, dict.fromkeys(ODD_TABLES)),
+    }
+
+
 @pytest.fixture(scope="session")
 def table(spark):
     """Build a DataFrame from a schema and rows."""

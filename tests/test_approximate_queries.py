@@ -1,4 +1,4 @@
-"""The queries that estimate or sample, against the exact answers on the whole tables."""
+"""The queries that estimate or sample, against the exact answers on the given, odd and empty tables."""
 
 from collections import Counter
 
@@ -11,6 +11,11 @@ from tests.brute_force import matrix, usable
 from tests.compare import read_records, rows_of, run_sql
 
 
+@pytest.fixture(scope="module", params=["given", "odd", "empty"])
+def data_dir(folders, request):
+    return folders[request.param]
+
+
 @pytest.fixture(scope="module")
 def applicants(data_dir):
     return read_records(data_dir, "applicants")
@@ -71,4 +76,4 @@ def test_approximate_neighbours_have_true_distances_and_high_recall(spark, data_
     for query, _, item, distance in found:
         assert distance == pytest.approx(np.square(np.subtract(asked[query], stored[item])).sum())
     farthest = {query: distance for query, _, _, distance in sorted(exact)}
-    assert np.mean([distance <= farthest[query] + 1e-12 for query, _, _, distance in found]) >= 0.9
+    assert sum(distance <= farthest[query] + 1e-12 for query, _, _, distance in found) >= 0.9 * len(exact)

@@ -9,7 +9,6 @@ import pytest
 
 import tablelens.queries
 from tests.compare import assert_same_rows, run_sql
-from tests.samples import ODD_TABLES, write_tables
 
 
 def cases():
@@ -27,15 +26,6 @@ def cases():
                     yield pytest.param(query, sql, tables, id=f"{name}-{tables}")
 
 
-@pytest.fixture(scope="module")
-def folders(data_dir, tmp_path_factory):
-    return {
-        "given": data_dir,
-        "odd": write_tables(tmp_path_factory.mktemp("odd"), data_dir, ODD_TABLES),
-        "empty": write_tables(tmp_path_factory.mktemp("empty"), data_dir, dict.fromkeys(ODD_TABLES)),
-    }
-
-
 @pytest.fixture(scope="module")
 def results(spark, folders, request):
     """The selected cases' results. On small tables a query mostly waits for planning, so they run side by side."""

@@ -1,4 +1,4 @@
-"""The queries on files, tokens and stand-in models, against plain Python on the whole tables."""
+"""The queries on files, tokens and stand-in models, against plain Python on the given, odd and empty tables."""
 
 import re
 import zlib
@@ -13,6 +13,12 @@ from tests import brute_force
 from tests.compare import assert_same_rows, read_records, records_of, rows_of, run_sql
 
 HIT = ("question_id", "hit_rank", "doc_id", "chunk_no")
+PAGE_STREAM = re.compile(rb"(\d+) 0 obj\s<< /Length (\d+) (/Filter /FlateDecode )?>>\nstream\n")
+
+
+@pytest.fixture(scope="module", params=["given", "odd", "empty"])
+def data_dir(folders, request):
+    return folders[request.param]
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +39,7 @@ def report_texts(data_dir):
 
 @pytest.fixture(scope="module")
 def pdf_texts(data_dir):
-    """The uploads have one stream per page, in page order, and one shown string per line."""
+    """The uploads have one stream per page, numbered in page order, and one shown string per line."""
     texts = {}
     for row in read_records(data_dir, "pdf_files"):
         content = row["content"] or b""
@@ -41,9 +47,9 @@ def pdf_texts(data_dir):
             continue
         pages = []
         try:
-            for start in re.finditer(rb"<< /Length (\d+) (/Filter /FlateDecode )?>>\nstream\n", content):
-                raw = content[start.end() : start.end() + int(start[1])]
-                lines = re.findall(rb"(?m)^\((.*)\) Tj", zlib.decompress(raw) if start[2] else raw)
+            for start in sorted(PAGE_STREAM.finditer(content), key=lambda stream: int(stream[1])):
+                raw = content[start.end() : start.end() + int(start[2])]
+                lines = re.findall(rb"(?m)^\((.*)\) Tj", zlib.decompress(raw) if start[3] else raw)
                 pages.append("".join(f"{unescaped(line)}\n" for line in lines) + "\f")
         except zlib.error:
             content = b""
