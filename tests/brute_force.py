@@ -50,7 +50,9 @@ def first_of_equal_rows(records):
 
 
 def least_squares(records, target, features):
-    """The weights, then the intercept."""
+    """The weights, then the intercept. All are NaN without records."""
+    if not records:
+        return np.full(len(features) + 1, np.nan)
     return np.linalg.lstsq(with_ones(matrix(records, features)), matrix(records, [target])[:, 0])[0]
 
 
