@@ -3,9 +3,15 @@
 A node measures its fingerprints against one of them, the vantage point. By the triangle inequality, two
 fingerprints within ``r`` of each other differ by at most ``r`` in that measure. So if the outer child takes those
 beyond a cut, and the inner child those up to ``r`` past the cut, every close pair lies together in one child and
-the two never have to be compared. Spark splits the top levels; each shard that results is split on inside a task.
+the two never have to be compared.
+
+The tree has three tiers. The top levels have random vantage points, so a fingerprint descends them all in one
+expression. Nodes that are still overfull are cut level by level, on their own members. Each shard that results is
+split on inside a task. At a distance of 2 every level copies a fifth of its rows, so that n fingerprints become
+about ``n * (n / shard_size) ** 0.35`` shard rows.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from functools import reduce
 
@@ -17,6 +23,7 @@ from pyspark.sql import functions as F
 from tablelens.operators.joins import as_lookup
 from tablelens.workspace import materialize, ship_package
 
+BITS = 64
 SHARD_SIZE = 50_000
 LEAF_SIZE = 384
 # A cut pays only if the two children together hold at most this share of their parent's pairs.
@@ -50,7 +57,7 @@ def _search_shards(
 
     leaves = _leaves(fingerprints.select("fingerprint").dropna().distinct(), radius, shard_size)
     # A leaf too dense to cut is dealt into blocks, and any two blocks form a shard.
-    blocks = F.ceil(F.col("size") / shard_size)
+    blocks = F.col("blocks")
     own, other = F.pmod(F.xxhash64("fingerprint"), blocks), F.col("other")
     shards = leaves.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
         F.xxhash64("node", F.least(own, other), F.greatest(own, other)).alias("shard"), "fingerprint"
@@ -59,18 +66,53 @@ def _search_shards(
 
 
 def _leaves(fingerprints: DataFrame, radius: int, shard_size: int) -> DataFrame:
-    """``(node, size, fingerprint)`` after cutting all nodes, level by level, until they are small or can't be cut."""
-    members = materialize(fingerprints.withColumn("node", F.lit(0).cast("long")))
-    size, vantage = members.agg(F.count("*"), F.min_by("fingerprint", F.xxhash64("fingerprint"))).first()
-    members = members.withColumns({"size": F.lit(size).cast("long"), "vantage": F.lit(vantage).cast("long")})
+    """``(fingerprint, node, blocks)`` for each leaf that holds a fingerprint. A leaf fills ``blocks`` shards."""
+    placed = top_nodes(materialize(fingerprints), radius, shard_size)
+    nodes = placed.groupBy("node").agg(
+        F.count("*").alias("size"), F.min_by("fingerprint", F.xxhash64("fingerprint")).alias("vantage")
+    )
+    overfull = materialize(nodes.where(F.col("size") > shard_size))
+    lookup = as_lookup(overfull)
+    leaves = placed.join(lookup, "node", "left_anti").select("fingerprint", "node", F.lit(1).alias("blocks"))
+    if overfull.isEmpty():
+        return leaves
+    deeper = _cut_overfull(materialize(placed.join(lookup, "node")), radius, shard_size)
+    return leaves.union(deeper.select("fingerprint", "node", F.ceil(F.col("size") / shard_size)))
+
+
+def top_nodes(fingerprints: DataFrame, radius: int, shard_size: int) -> DataFrame:
+    """``(fingerprint, node)`` at the depth where the mean node fits a shard, without a join or a shuffle.
+
+    A node's id is a hash and serves as its vantage point. Distances to a random point are binomial whatever the
+    fingerprints are, so the median and the overlap are known beforehand and the tree needs no fitting or storing.
+    """
+    cut = (BITS - radius) // 2
+    overlap = sum(math.comb(BITS, distance) for distance in range(max(cut + 1, 0), cut + radius + 1)) / 2**BITS
+    child_share, size, depth = (1 + overlap) / 2, fingerprints.count(), 0
+    while size > shard_size and 2 * child_share**2 <= USEFUL_CUT:
+        size, depth = size * child_share, depth + 1
+
+    def children(node: Column) -> Column:
+        inner, outer, distance = _child(node, 0), _child(node, 1), _distance(node)
+        one_side = F.when(distance <= cut, F.array(inner)).when(distance > cut + radius, F.array(outer))
+        return one_side.otherwise(F.array(inner, outer))
+
+    root = F.array(F.xxhash64(F.lit("root")))
+    reached = F.aggregate(F.array_repeat(F.lit(0), depth), root, lambda at, _: F.flatten(F.transform(at, children)))
+    return fingerprints.select("fingerprint", F.explode(reached).alias("node"))
+
+
+def _cut_overfull(members: DataFrame, radius: int, shard_size: int) -> DataFrame:
+    """Cut the nodes of ``(fingerprint, node, size, vantage)``, level by level, until they are small or can't be cut."""
+    distance = _distance(F.col("vantage"))
     is_open = (F.col("size") > shard_size) & F.col("vantage").isNotNull()
     uncut = F.struct("node", "size", F.lit(None).cast("long").alias("vantage"))
     children = F.array(
-        F.when(_distance() <= F.col("cut") + radius, F.col("inner")),
-        F.when(_distance() > F.col("cut"), F.col("outer")),
+        F.when(distance <= F.col("cut") + radius, F.col("inner")),
+        F.when(distance > F.col("cut"), F.col("outer")),
         F.when(F.col("cut").isNull(), uncut),
     )
-    leaves = [members.where(~is_open)]
+    leaves = []
     while not (members := members.where(is_open)).isEmpty():
         placed = members.join(as_lookup(materialize(_best_cuts(members, radius))), "node", "left")
         members = materialize(placed.select("fingerprint", F.inline(F.array_compact(children))))
@@ -78,8 +120,12 @@ def _leaves(fingerprints: DataFrame, radius: int, shard_size: int) -> DataFrame:
     return reduce(DataFrame.union, leaves)
 
 
-def _distance() -> Column:
-    return F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("vantage")))
+def _distance(vantage: Column) -> Column:
+    return F.bit_count(F.col("fingerprint").bitwiseXOR(vantage))
+
+
+def _child(node: Column, side: int) -> Column:
+    return F.xxhash64(node, F.lit(side))
 
 
 def _best_cuts(members: DataFrame, radius: int) -> DataFrame:
@@ -88,14 +134,14 @@ def _best_cuts(members: DataFrame, radius: int) -> DataFrame:
     The histogram also yields the size and a random vantage point of the ``inner`` and ``outer`` child.
     """
     ticket, outwards = F.xxhash64("node", "fingerprint"), Window.partitionBy("node").orderBy("distance")
-    histogram = members.groupBy("node", "size", _distance().alias("distance")).agg(
+    histogram = members.groupBy("node", "size", _distance(F.col("vantage")).alias("distance")).agg(
         F.count("*").alias("count"), F.min(ticket).alias("ticket"), F.min_by("fingerprint", ticket).alias("drawn")
     )
 
     def child(side: int, first: int, last: int) -> Column:
         span = outwards.rangeBetween(first, last)
         size, vantage = F.sum("count").over(span), F.min_by("drawn", "ticket").over(span)
-        return F.struct(F.xxhash64("node", F.lit(side)).alias("node"), size.alias("size"), vantage.alias("vantage"))
+        return F.struct(_child(F.col("node"), side).alias("node"), size.alias("size"), vantage.alias("vantage"))
 
     inner, outer = child(0, Window.unboundedPreceding, radius), child(1, 1, Window.unboundedFollowing)
     cuts = histogram.select("node", "size", F.col("distance").alias("cut"), inner.alias("inner"), outer.alias("outer"))

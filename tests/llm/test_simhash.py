@@ -1,4 +1,5 @@
 import random
+from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -7,7 +8,7 @@ from xxhash import xxh64_intdigest
 
 from tablelens.llm.components import connected_components
 from tablelens.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
-from tablelens.llm.vantage_tree import close_pairs
+from tablelens.llm.vantage_tree import close_pairs, top_nodes
 from tests.llm.corpora import DOCUMENTS, ODD_DOCUMENTS, document, prose, side_by_side, words_of
 
 BASE = prose("base", 3000)
@@ -72,6 +73,24 @@ def test_the_tree_finds_exactly_the_close_pairs(results):
     assert sorted((pair["left"], pair["right"]) for pair in results["pairs"]) == list(zip(values[left], values[right]))
 
 
+@pytest.mark.parametrize("radius", [0, 1, 2, 3])
+def test_close_fingerprints_share_a_top_node(table, radius):
+    values = made_up_fingerprints()
+    placed = top_nodes(table("fingerprint long", [(value,) for value in values.tolist()]), radius, 100).collect()
+    nodes = defaultdict(set)
+    for value, node in placed:
+        nodes[value].add(node)
+    bits = values.view(np.uint64)
+    left, right = np.nonzero(np.bitwise_count(bits[:, None] ^ bits) <= radius)
+    assert all(nodes[one] & nodes[other] for one, other in zip(values[left], values[right]))
+    assert len(placed) / len({node for _, node in placed}) < 150
+
+
+def test_a_distance_that_no_cut_helps_leaves_one_top_node(table):
+    prints = table("fingerprint long", [(value,) for value in made_up_fingerprints().tolist()])
+    assert top_nodes(prints, 70, 100).select("node").distinct().count() == 1
+
+
 def test_components_follow_long_chains_and_stars(results):
     links = made_up_links()
     expected = smallest_reachable({node for link in links for node in link}, links)
