@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,7 @@ OPTIMIZER_VECTORS = 24
 # Tight enough that slow progress, as with a rare or separable class, isn't taken for the optimum.
 TOLERANCE = 1e-12
 MAX_ITERATIONS = 1000
+MAX_NEWTON_STEPS = 10
 
 
 @dataclass(frozen=True)
@@ -117,8 +119,54 @@ def _fit(rows: DataFrame, target: str, features: Sequence[str], multinomial: boo
         maxIter=MAX_ITERATIONS,
     ).fit(examples)
     weights, intercepts = model.coefficientMatrix.toArray().tolist(), model.interceptVector.toArray().tolist()
+    if len(weights) == 1:
+        positive = column(target) == _class_array(classes, class_type)[1]
+        terms = _refine(rows, positive, features, np.array([*weights[0], *intercepts])).tolist()
+        weights, intercepts = [terms[:-1]], terms[-1:]
     return LogisticModel(list(features), class_type, classes, weights, intercepts, fit_rows)
 
 
+def _refine(rows: DataFrame, positive: Column, features: Sequence[str], terms: np.ndarray) -> np.ndarray:
+    """Finish a binary model by Newton's method, usually in one pass. A step that raises the loss is taken back.
+
+    MLlib stops once the loss has settled, which leaves a weight that hardly moves the loss a few digits short.
+    """
+    best, lowest = terms, np.inf
+    for _ in range(MAX_NEWTON_STEPS):
+        loss, gradient, hessian = _derivatives(rows, positive, features, terms)
+        if not (loss <= lowest and np.isfinite(hessian).all() and hessian.diagonal().all()):
+            break
+        scale = np.sqrt(hessian.diagonal())
+        step = np.linalg.lstsq(hessian / np.outer(scale, scale), gradient / scale)[0] / scale
+        best, lowest, terms = terms, loss, terms - step
+        if step @ gradient <= TOLERANCE * loss:
+            return terms
+    return best
+
+
+def _derivatives(
+    rows: DataFrame, positive: Column, features: Sequence[str], terms: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The penalized loss at ``terms``, which end with the intercept, with its gradient and Hessian."""
+    inputs = [F.col(f"x{place}") for place in range(len(terms))]
+    examples = rows.select(positive.cast("double"), *map(number, features), F.lit(1.0))
+    examples = examples.toDF("label", *(f"x{place}" for place in range(len(terms))))
+    label, margin, chance = F.col("label"), F.col("margin"), F.col("chance")
+    upper = np.triu_indices(len(terms))
+    loss, *sums = (
+        examples.withColumn("margin", sum(x * term for x, term in zip(inputs, terms.tolist())))
+        .withColumn("chance", 1 / (1 + F.exp(-margin)))
+        .agg(
+            F.sum(F.log1p(F.exp(-F.abs(margin))) + (F.greatest(margin, F.lit(0.0)) - label * margin)),
+            *(F.sum((chance - label) * x) for x in inputs),
+            *(F.sum(chance * (1 - chance) * inputs[one] * inputs[other]) for one, other in zip(*upper)),
+        )
+        .first()
+    )
+    penalty, hessian = np.append(np.ones(len(features)), 0), np.zeros((len(terms), len(terms)))
+    hessian[upper] = hessian.T[upper] = sums[len(terms) :]
+    return loss + penalty @ terms**2 / 2, penalty * terms + sums[: len(terms)], hessian + np.diag(penalty)
+
+
 def _class_array(classes: list[str], class_type: str) -> Column:
     return constant(classes, "array<string>").cast(f"array<{class_type}>")

@@ -62,10 +62,7 @@ def test_cleaning_first_lets_filled_rows_take_part(spark, data_dir):
     assert_same_rows(modelling.clean_then_classify(spark, data_dir), expected, rel=1e-5)
 
 
-def test_logistic_coefficients(spark, data_dir, decided, folders, request):
-    if data_dir == folders["odd"]:
-        reason = "on so few rows the optimizer stops a relative 1.1e-5 short of the weight of income"
-        request.applymarker(pytest.mark.xfail(reason=reason, raises=AssertionError))
+def test_logistic_coefficients(spark, data_dir, decided):
     rows = usable(decided, CREDIT_FEATURES)
     expected = dict(zip([*CREDIT_FEATURES, "intercept"], Logistic(rows, "approved", CREDIT_FEATURES).terms[1]))
     found = rows_of(modelling.logistic_coefficients(spark, data_dir))
@@ -202,3 +199,32 @@ def test_sessions_carry_cleaning_over_to_their_own_later_requests(spark, data_di
             status = {"Trend Analysis": "invalid", "GPT Analysis": "chat"}.get(request["analysis"], "ignored")
         expected.append((number, session, status, len(table), output_rows))
     assert_same_rows(modelling.analysis_session_job(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        modelling.classification_job,
+        modelling.logistic_classify,
+        modelling.clean_then_classify,
+        modelling.logistic_coefficients,
+        modelling.score_undecided,
+        modelling.multiclass_classify,
+        modelling.regression_job,
+        modelling.actual_vs_predicted,
+        modelling.linear_regression,
+        modelling.kmeans_cluster,
+        modelling.clustering_job,
+        modelling.cluster_profile,
+        modelling.silhouette_select_k,
+        modelling.model_requests_job,
+        modelling.analysis_session_job,
+        streams.stream_score,
+    ],
+)
+def test_empty_tables_give_no_models_and_no_predictions(spark, folders, query):
+    assert query(spark, folders["empty"]).collect() == []
+
+
+def test_a_model_of_empty_tables_reports_no_rows_and_no_metric(spark, folders):
+    assert_same_rows(modelling.model_job(spark, folders["empty"]), [(0, 0, 0, None)])
