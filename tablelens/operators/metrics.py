@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.functions.columns import column, finite
+from tablelens.workspace import materialize, task_count
+
+CLASSES_PER_BLOCK = 1024
+CELLS_PER_TASK = 1 << 20
 
 
 def accuracy(predictions: DataFrame, actual: str = "actual", predicted: str = "predicted") -> DataFrame:
@@ -17,21 +21,28 @@ def accuracy(predictions: DataFrame, actual: str = "actual", predicted: str = "p
     )
 
 
-def confusion_matrix(predictions: DataFrame, actual: str = "actual", predicted: str = "predicted") -> DataFrame:
-    """``row_count`` for every ordered pair of the classes seen on either side, empty cells included."""
-    counts = (
+def confusion_matrix(
+    predictions: DataFrame, actual: str = "actual", predicted: str = "predicted", block_classes: int = CLASSES_PER_BLOCK
+) -> DataFrame:
+    """``row_count`` for every ordered pair of the classes seen on either side, empty cells included.
+
+    The empty cells are laid out in blocks of about ``block_classes`` columns, so no task gathers all classes.
+    """
+    counts = materialize(
         predictions.where(column(actual).isNotNull() & column(predicted).isNotNull())
         .groupBy(column(actual).alias("actual"), column(predicted).alias("predicted"))
         .agg(F.count("*").alias("row_count"))
     )
-    # The list of classes is one axis of the result, so it is as large as the result's square root.
-    classes = counts.select(F.explode(F.array("actual", "predicted")).alias("label")).agg(
-        F.collect_set("label").alias("classes")
-    )
+    classes = counts.select(F.explode(F.array("actual", "predicted")).alias("label")).distinct()
+    size = classes.count()
+    blocks = size // block_classes + 1
+    block = F.pmod(F.hash("label"), F.lit(blocks)).alias("block")
+    columns = classes.groupBy(block).agg(F.collect_list("label").alias("labels"))
     empty_cells = (
-        classes.select(F.explode("classes").alias("actual"), "classes")
-        .repartition("actual")
-        .select("actual", F.explode("classes").alias("predicted"), F.lit(0).cast("long"))
+        classes.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .join(columns.hint("merge"), "block")
+        .repartition(task_count(counts.sparkSession, size * size, CELLS_PER_TASK), "label", "block")
+        .select("label", F.explode("labels"), F.lit(0).cast("long"))
     )
     return counts.union(empty_cells).groupBy("actual", "predicted").agg(F.sum("row_count").alias("row_count"))
 
