@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tablelens.operators.block_search import VECTOR, Search
 from tablelens.operators.filters import sample_rows
-from tablelens.operators.geometry import as_matrix, nearest_center, row_slices, squared_distances
+from tablelens.operators.geometry import as_matrix, as_vectors, nearest_center, row_slices, squared_distances
+from tablelens.operators.joins import as_lookup, broadcast_budget
 from tablelens.operators.neighbours import nearest, top_hits
 from tablelens.workspace import materialize, run_together, ship_package
 
@@ -89,8 +90,11 @@ class CellIndex:
 
     def _with_cells(self, side: DataFrame, count: int) -> DataFrame:
         """One row for each of a searchable vector's ``count`` nearest cells."""
-        ship_package(side.sparkSession)
-        shared = side.sparkSession.sparkContext.broadcast(np.array(self.centers))
+        spark, matrix = side.sparkSession, np.array(self.centers)
+        if matrix.nbytes > broadcast_budget(spark):
+            return _with_cells_by_search(side, matrix, count)
+        ship_package(spark)
+        shared = spark.sparkContext.broadcast(matrix)
 
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             centers = shared.value
@@ -103,6 +107,15 @@ class CellIndex:
         return side.mapInArrow(place, side.withColumn("cell", F.lit(0).cast("long")).schema)
 
 
+def _with_cells_by_search(side: DataFrame, centers: np.ndarray, count: int) -> DataFrame:
+    """The nearest cells among centers that are too large to broadcast, from an exact search per distinct vector."""
+    cells = side.sparkSession.createDataFrame(pa.table({"cell": np.arange(len(centers)), VECTOR: as_vectors(centers)}))
+    search = Search(k=count, query_key=["_digest"], item_key=["cell"], dimension=centers.shape[1])
+    keyed = side.withColumn("_digest", F.xxhash64(F.size(VECTOR), VECTOR))
+    hits = nearest(keyed.select("_digest", VECTOR).dropDuplicates(["_digest"]), materialize(cells), search)
+    return keyed.join(as_lookup(materialize(hits.select("_digest", "cell"))), "_digest").drop("_digest")
+
+
 def _true_pairs(asked: DataFrame, items: DataFrame, search: Search) -> tuple[np.ndarray, np.ndarray]:
     """The vectors of the sampled queries and of their exact nearest items, a row per pair."""
     hits = nearest(asked, items, search).join(asked.withColumnRenamed(VECTOR, "asker"), list(search.query_key))

@@ -1,6 +1,6 @@
 """The size check that stands before every broadcast."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, NumericType, StringType, StructType
 
@@ -12,12 +12,17 @@ DEFAULT_BROADCAST_BYTES = 32 << 20
 _FIELD_BYTES = 16
 
 
+def broadcast_budget(spark: SparkSession) -> int:
+    """The most bytes that every executor may be given a copy of."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def fits_broadcast(rows: DataFrame, extra_row_bytes: int = 0, at_least: int = -1) -> bool:
     """Measure ``rows`` uncompressed, and say whether every executor can be given a copy.
 
     ``at_least`` bytes are allowed even if the session's budget is lower.
     """
-    budget = max(int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))), at_least)
+    budget = max(broadcast_budget(rows.sparkSession), at_least)
     fixed_bytes = extra_row_bytes + _FIELD_BYTES * len(rows.columns)
     variable_bytes = (_variable_bytes(column(field.name), field.dataType) for field in rows.schema)
     row_bytes = sum(variable_bytes, F.lit(fixed_bytes).cast("long"))

@@ -95,3 +95,11 @@ def test_probing_all_cells_is_exact_also_when_the_items_are_the_small_side(spark
     with settings(spark, **{BROADCAST_SETTING: "5000"}):
         hits = index.nearest(asking, index.sort_items(offered), PLAIN)
     assert_same_rows(rows_of(hits, "query", "hit_rank", "item", "distance"), all_pairs(queries, items, PLAIN))
+
+
+def test_centers_beyond_the_broadcast_budget_give_the_same_cells(spark, table):
+    index = CellIndex(np.random.default_rng(0).normal(size=(40, 3)).tolist(), 1)
+    offered = table("item long, shelf long, embedding array<float>", made_up_rows(200, 1) * 2)
+    expected = rows_of(index.sort_items(offered), "item", "shelf", "cell")
+    with settings(spark, **{BROADCAST_SETTING: "500"}):
+        assert_same_rows(rows_of(index.sort_items(offered), "item", "shelf", "cell"), expected)
