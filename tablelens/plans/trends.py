@@ -4,7 +4,8 @@ import logging
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from tablelens.functions.columns import column_types
 from tablelens.operators.requests import refusal, trend_pages
@@ -45,15 +46,17 @@ def answer_trends(
     reasons = {request_id: refusal(trend, types) for request_id, trend in trends.items()}
     valid = {request_id: trend for request_id, trend in trends.items() if not reasons[request_id]}
 
-    points = store(tables.table("points"), points_by_request(table, valid, key), partition_by=["request_id"])
-    counts = dict(points.groupBy("request_id").count().collect())
+    points, written = points_by_request(table, valid, key), Observation()
+    counters = [F.count_if(F.col("request_id") == request_id).alias(str(request_id)) for request_id in valid]
+    store(tables.table("points"), points.observe(written, *counters) if valid else points, partition_by=["request_id"])
+    counts = written.get if valid else {}
 
     outcomes = [TrendOutcome(request_id, "invalid", reason=reason) for request_id, reason in reasons.items() if reason]
     for request_id, trend in valid.items():
         warning = trend.condition.warning(types) if trend.condition else None
         if warning:
             log.warning("request %d: %s", request_id, warning)
-        status = "ok" if request_id in counts else "no_points"
-        outcomes.append(TrendOutcome(request_id, status, counts.get(request_id, 0), warning=warning))
+        found = counts[str(request_id)]
+        outcomes.append(TrendOutcome(request_id, "ok" if found else "no_points", found, warning=warning))
     store(tables.table("report"), small_table(tables.spark, outcomes, REPORT_SCHEMA))
     return sorted(outcomes)
