@@ -1,4 +1,4 @@
-"""The queries that propose rules and interpret questions, on the whole tables."""
+"""The queries that propose rules and interpret questions, on the given tables and on odd and empty ones."""
 
 import re
 from collections import defaultdict
@@ -25,6 +25,11 @@ CUES = {
 }
 
 
+@pytest.fixture(scope="module", params=["given", "odd", "empty"])
+def data_dir(folders, request):
+    return folders[request.param]
+
+
 @pytest.fixture(scope="module")
 def results(spark, data_dir):
     queries = chat.question_session_job, chat.chat_answer_job, chat.compute_analyst_answers, chat.compute_answers
@@ -89,8 +94,8 @@ def in_group_order(figures):
     return pytest.approx(values, abs=1e-4, rel=1e-9, nan_ok=True)
 
 
-def test_proposed_rules_agree_with_the_analysts_own(spark, data_dir):
-    found = records_of(cleaning.suggest_cleaning_rules(spark, data_dir))
+def test_proposed_rules_agree_with_the_analysts_own(spark, given_tables):
+    found = records_of(cleaning.suggest_cleaning_rules(spark, given_tables))
     assert {row["column_name"]: row["format_label"] for row in found if row["kind"] == "format"} == {
         "phone": "phone number format",
         "email": "email format",
@@ -99,9 +104,9 @@ def test_proposed_rules_agree_with_the_analysts_own(spark, data_dir):
     }
 
     # The hand-written rules play no part in the proposals, so they serve as held-out answers.
-    known = {row[:2]: row[2] for row in rows_of(run_sql(data_dir, cleaning_sql.RESOLVE_VARIANT_RULES))}
+    known = {row[:2]: row[2] for row in rows_of(run_sql(given_tables, cleaning_sql.RESOLVE_VARIANT_RULES))}
     proposed = {(row["column_name"], row["variant"]): row["target"] for row in found if row["kind"] == "variant"}
-    in_use = {(name, value) for row in read_records(data_dir, "contacts") for name, value in row.items()}
+    in_use = {(name, value) for row in read_records(given_tables, "contacts") for name, value in row.items()}
     rewritten = {variant for variant in in_use & set(known) if known[variant] != variant[1]}
     # A proposal agrees if its target is the analysts' own, or a spelling that they send there too.
     agreed = [known[key] in (proposed[key], known.get((key[0], proposed[key]))) for key in rewritten & set(proposed)]
@@ -119,7 +124,7 @@ def test_every_logged_question_gets_a_request(results, data_dir):
     asked = {(row["conv_id"], row["turn"]) for row in turns if row["role"] == "user" and row["text"] is not None}
     chats = [row for row in found if row["log"] == "chat_turns"]
     assert sorted((row["session_id"], row["request_id"]) for row in chats) == sorted(asked)
-    assert {(row["analysis"], row["error"]) for row in chats} == {("GPT Analysis", None)}
+    assert [(row["analysis"], row["error"]) for row in chats] == [("GPT Analysis", None)] * len(asked)
     for row in found:
         assert row["log"] == "chat_turns" or row["analysis"] == kind_of(row["question"])
         if plot := re.fullmatch(r'Plot (\w+) against (\w+) where (\w+) = "(.*)"\.', row["question"]):
