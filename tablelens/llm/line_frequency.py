@@ -15,13 +15,14 @@ from tablelens.workspace import materialize
 class LineLimits:
     """When a line is boilerplate, and when a document has lost too much.
 
-    A line goes if more than ``max_documents`` of a host's documents have it and these are more than ``max_share``
-    of them: the count protects small hosts, the share large ones. A document is depleted if it is left with
-    fewer than ``min_words`` words, or with less than ``min_word_share`` of its words.
+    A line goes if more than ``max_documents`` of a host's documents have it, however large the host is. A caller who
+    wants only host-wide templates gone can set ``max_share``, which spares lines in up to that share of a host's
+    documents. A document is depleted if it is left with fewer than ``min_words`` words, or with less than
+    ``min_word_share`` of its words.
     """
 
     max_documents: int = 5
-    max_share: float = 0.01
+    max_share: float | None = None
     min_words: int = 20
     min_word_share: float = 0.5
 
@@ -52,9 +53,8 @@ def remove_frequent_lines(documents: DataFrame, host: str = "source", limits: Li
             (F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "))) + 1).alias("words"),
         )
     )
-    hosts = documents.select(F.xxhash64(column(host)).alias("host"), "doc_id").distinct()
-    host_sizes = materialize(hosts.groupBy("host").agg(F.count("*").alias("host_documents")))
-    frequent = materialize(_frequent_lines(lines, host_sizes, limits))
+    hosts = documents.select(F.xxhash64(column(host)).alias("host"), "doc_id")
+    frequent = materialize(_frequent_lines(lines, hosts, limits))
     losses = materialize(
         lines.join(as_lookup(frequent), "line_hash", "left")
         .select(*IDENTITY, "line_no", "words", "frequent")
@@ -79,11 +79,11 @@ def remove_frequent_lines(documents: DataFrame, host: str = "source", limits: Li
     return with_facts(documents, losses, verdict, digest)
 
 
-def _frequent_lines(lines: DataFrame, host_sizes: DataFrame, limits: LineLimits) -> DataFrame:
+def _frequent_lines(lines: DataFrame, hosts: DataFrame, limits: LineLimits) -> DataFrame:
     spread = lines.select("host", "line_hash", "doc_id").distinct().groupBy("host", "line_hash").count()
-    return (
-        spread.where(F.col("count") > limits.max_documents)
-        .join(as_lookup(host_sizes), "host")
-        .where(F.col("count") > F.col("host_documents") * limits.max_share)
-        .select("line_hash", F.lit(True).alias("frequent"))
-    )
+    frequent = spread.where(F.col("count") > limits.max_documents)
+    if limits.max_share is not None:
+        host_sizes = materialize(hosts.distinct().groupBy("host").agg(F.count("*").alias("host_documents")))
+        widespread = F.col("count") > F.col("host_documents") * limits.max_share
+        frequent = frequent.join(as_lookup(host_sizes), "host").where(widespread)
+    return frequent.select("line_hash", F.lit(True).alias("frequent"))

@@ -45,6 +45,17 @@ def test_a_line_must_exceed_the_share_too(cleaned):
     assert cleaned[100]["removed_lines"] == 0
 
 
+def test_the_default_limit_does_not_grow_with_the_host(table):
+    spread = {prose(5_000, 60): 10, FOOTER: 6, "menu": 6, "a line that only five documents share": 5}
+
+    def text(n, shared):
+        return "\n".join([prose(n, 30), *(line for line in shared if n < spread[line])])
+
+    rows = [document(n, text(n, spread), "hot" if n < 1_000 else f"site {n % 20}") for n in range(3_000)]
+    found = dict(rows_of(remove_frequent_lines(table(DOCUMENTS, rows)), "doc_id", "text"))
+    assert found == {n: text(n, [line for line, count in spread.items() if count <= 5]) for n in range(3_000)}
+
+
 def test_null_is_a_host(cleaned):
     assert cleaned[200]["text"] == prose(200, 30)
 
