@@ -7,6 +7,8 @@ that could be such a segment (Li et al., "Pass-Join", 2011). Only lines that mee
 Until then a line is a 64-bit hash. The text of the many lines that meet no other is never shuffled to compare it.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +28,11 @@ def dedup_lines(
     """Every row, with repeated lines gone from ``text``, plus the counts ``n_exact_removed`` and ``n_near_removed``.
 
     A line goes if any earlier line, removed or not, is within ``max_edits`` of it. Lines are ordered by ``doc_id``
-    (null first, ties by text digest) and then by position. Lines shorter than ``min_chars`` match only their equals,
-    since a few edits turn any of them into any other. Blank lines stay, as do null texts. Repeated rows are one
+    (null first, ties by text digest) and then by position. Blank lines stay, as do null texts. Repeated rows are one
     document and don't remove each other's lines.
+
+    A few edits turn any tiny line into any other. So where both lines are shorter than ``min_chars``, the edits allowed
+    shrink in proportion to the longer one: by default one edit from 5 to 9 characters, and none below.
     """
     join = _SegmentJoin(documents, max_edits, min_chars, tile_lines)
     spans = join.occurrences.groupBy("line_id").agg(F.min("place").alias("first"), F.max("place").alias("last"))
@@ -68,13 +72,13 @@ def similar_lines(
 class _SegmentJoin:
     """The stored steps of the join.
 
-    * ``occurrences (line_id, place, is_long, keys)``: every line of the corpus.
+    * ``occurrences (line_id, place, keys_1, keys_2, ...)``: every line, with its keys for each number of edits.
     * ``lines (line_id, first, line, bigrams)``: the distinct lines that share a key with another.
     * ``entries (key, indexed, line_id, first, bigrams)``: their shared keys, as a segment (indexed) or as a probe.
     """
 
     def __init__(self, documents: DataFrame, max_edits: int, min_chars: int, tile_lines: int):
-        self._max_edits, self._tile_lines = max_edits, tile_lines
+        self._max_edits, self._min_chars, self._tile_lines = max_edits, max(min_chars, 1), tile_lines
         corpus = numbered_lines(documents, "doc_id", text_digest()).select(
             F.xxhash64("line").alias("line_id"),
             F.struct(*IDENTITY, "line_no").alias("place"),
@@ -82,12 +86,15 @@ class _SegmentJoin:
             # In a fixed-width encoding, a substring is found without walking through the text before it.
             F.encode("line", "UTF-32").alias("wide"),
         )
-        length = F.shiftright(F.length("wide"), 2)
-        keys, is_long = _keys(F.col("wide"), length, max_edits).alias("keys"), (length >= min_chars).alias("is_long")
-        self.occurrences = materialize(corpus.select("line_id", "place", is_long, keys))
+        budgets = {f"keys_{edits}": edits for edits in range(min(1, max_edits), max_edits + 1)}
+        keys = (self._keys_for(F.col("wide"), edits).alias(name) for name, edits in budgets.items())
+        self.occurrences = materialize(corpus.select("line_id", "place", *keys))
+
+        def listed(name: str, edits: int) -> DataFrame:
+            slots = self.occurrences.select("line_id", F.posexplode(name).alias("slot", "key"))
+            return slots.select("key", (F.col("slot") <= edits).alias("indexed"), "line_id")
 
-        keyed = self.occurrences.where("is_long").select("line_id", F.posexplode("keys").alias("slot", "key"))
-        keyed = keyed.select("key", (F.col("slot") <= max_edits).alias("indexed"), "line_id")
+        keyed = reduce(DataFrame.union, [listed(name, edits) for name, edits in budgets.items()])
         meeting = F.bool_or("indexed") & (F.min("line_id") != F.max("line_id"))
         shared_keys = materialize(keyed.groupBy("key").agg(meeting.alias("met")).where("met").select("key"))
         shared = materialize(keyed.join(as_lookup(shared_keys), "key", "left_semi").distinct())
@@ -118,14 +125,25 @@ class _SegmentJoin:
         """The verified pairs of a line from the entries ``later`` and an earlier one from ``earlier``."""
         texts = self.lines.select("line_id", "line")
         edits = bounded_edit_distance(F.col("line"), F.col("earlier_line"), self._max_edits)
+        longer = F.greatest(F.length("line"), F.length("earlier_line"))
         return (
             self._candidates(later, earlier)
             .join(as_lookup(texts, self._few_lines), "line_id")
             .join(as_lookup(texts.toDF("earlier_id", "earlier_line"), self._few_lines), "earlier_id")
             .withColumn("edits", edits)
-            .where(F.col("edits").isNotNull())
+            .where(F.col("edits") <= self._allowed_edits(longer))
         )
 
+    def _allowed_edits(self, longer: Column) -> Column:
+        """How far apart two lines may be, given the length of the longer one."""
+        return F.least(F.floor(longer.cast("long") * self._max_edits / self._min_chars), F.lit(self._max_edits))
+
+    def _keys_for(self, line: Column, edits: int) -> Column:
+        """The keys of a UTF-32 line for pairs that are allowed just ``edits``; null if it can be in no such pair."""
+        length = F.shiftright(F.length(line), 2)
+        takes_part = (self._allowed_edits(length) <= edits) & (self._allowed_edits(length + edits) >= edits)
+        return F.when(takes_part, _keys(line, length, edits))
+
     def _candidates(self, later: DataFrame, earlier: DataFrame) -> DataFrame:
         """Join entries by key, with a crowded key cut into a grid of tiles, and rule pairs out inside the join."""
         sides = later.select("key", F.lit(True).alias("late")).union(earlier.select("key", F.lit(False)))
@@ -156,7 +174,7 @@ class _SegmentJoin:
 
 
 def _keys(line: Column, length: Column, max_edits: int) -> Column:
-    """Distinct hashes of (segment number, text): the line's own segments, and then its probes. ``line`` is in UTF-32.
+    """Distinct hashes of (edits, segment number, text): the line's segments, then its probes. ``line`` is in UTF-32.
 
     Some intact segment number i has at most i edits before it and k - i after it, which bounds how far it has moved.
     A segment's length tells that of its line to within k, so neighbouring lengths share an index, and their probes.
@@ -166,7 +184,8 @@ def _keys(line: Column, length: Column, max_edits: int) -> Column:
     def key(shorter: int, segment: int, shift: int) -> Column:
         indexed_length = (length - shorter).cast("long")
         start, end = (F.floor(indexed_length * cut / len(segments)).cast("int") for cut in (segment, segment + 1))
-        return F.xxhash64(F.lit(segment), F.substring(line, 4 * (start + shift) + 1, 4 * (end - start)))
+        text = F.substring(line, 4 * (start + shift) + 1, 4 * (end - start))
+        return F.xxhash64(F.lit(max_edits), F.lit(segment), text)
 
     probes = [
         key(shorter, segment, shift)

@@ -62,7 +62,7 @@ def test_lines_near_an_earlier_one_are_removed(results):
         for line in text.split("\n"):
             if line.strip() and line in seen:
                 exact += 1
-            elif any(min(len(line), len(other)) >= 10 and levenshtein(line, other) <= 2 for other in seen):
+            elif any(0 < levenshtein(line, other) <= min(max(len(line), len(other)) // 5, 2) for other in seen):
                 near += 1
             else:
                 kept.append(line)
@@ -71,6 +71,14 @@ def test_lines_near_an_earlier_one_are_removed(results):
         assert (found["text"], found["n_exact_removed"], found["n_near_removed"]) == ("\n".join(kept), exact, near)
 
 
+def test_short_lines_find_their_variants(table):
+    variants = {"Contacts": "Contacts >", "Read more..": "Read more", "And, with.": "And with.", "Home": "Home:"}
+    others = ["Next up", "Text us", "a)", "b)"]
+    rows = [document(1, "\n".join(variants)), document(2, "\n".join([*variants.values(), *others]))]
+    found = sorted(rows_of(dedup_lines(table(DOCUMENTS, rows)), "doc_id", "text", "n_near_removed"))
+    assert found == [(1, "\n".join(variants), 0), (2, "\n".join(others), 4)]
+
+
 def test_odd_rows_stay_and_long_lines_are_compared_whole(results):
     found = [(row["doc_id"], row["text"]) for row in results["cleaned"] if row["doc_id"] not in range(len(TEXTS))]
     assert sorted(found, key=repr) == sorted([*(row[:2] for row in ODD_DOCUMENTS), (9999, "")], key=repr)
