@@ -21,6 +21,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
 from tablelens.llm.documents import IDENTITY, raw_texts, stored_size, text_digest, with_facts, without_documents
@@ -29,13 +31,14 @@ from tablelens.workspace import materialize, ship_package
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 BLOCK_BYTES = 32 << 20
-# What an item costs in the index besides its text.
+# What an item costs in the index besides its text and its sketch.
 ITEM_BYTES = 128
 # Sketches are this much longer than they must be, so that one stock phrase doesn't make a candidate.
 SPARE_HASHES = 2
 
 _PUNCTUATION_AS_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_SKETCH = pa.schema({"width": pa.int32(), "size": pa.int64(), "size_bound": pa.int64(), "sketch": pa.list_(pa.int64())})
 
 
 def find_benchmark_items(
@@ -50,14 +53,15 @@ def find_benchmark_items(
     ``benchmark`` has ``(item_id, text)``. Case and ASCII punctuation are ignored. An item shorter than a shingle must
     occur as a whole. Null and wordless texts match nothing, on either side. Repeated rows give one pair.
 
-    The benchmark is indexed in blocks measured to stay within ``block_bytes``; each takes one scan of the corpus.
+    Spark's tasks sketch the items into a stored table. That is broadcast in blocks measured to stay within
+    ``block_bytes``; each takes one scan of the corpus.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("the threshold must lie above 0 and up to 1, and a shingle needs a word")
     ship_package(documents.sparkSession)
     corpus = documents.select("doc_id", text_digest(), "text")
-    blocks = _blocks(benchmark.select("item_id", "text").distinct(), block_bytes)
-    return reduce(DataFrame.union, [_search(corpus, block, threshold, shingle_words) for block in blocks])
+    items = _sketched(benchmark.select("item_id", "text").distinct(), threshold, shingle_words)
+    return reduce(DataFrame.union, [_search(corpus, block, threshold) for block in _blocks(items, block_bytes)])
 
 
 def flag_contaminated(documents: DataFrame, matches: DataFrame) -> DataFrame:
@@ -88,9 +92,33 @@ def drop_contaminated(
     return without_documents(documents, find_benchmark_items(documents, benchmark, threshold, shingle_words))
 
 
+def with_sketches(items: pa.RecordBatch, threshold: float, shingle_words: int) -> pa.RecordBatch:
+    """Add each text's shingle ``width``, its ``size`` in shingles, its partition's ``size_bound`` and ``sketch``."""
+    rows = []
+    for words in map(_words, raw_texts(items["text"])):
+        width = max(min(shingle_words, len(words)), 1)
+        hashes = _shingle_hashes(_word_hashes(words), width)
+        size_bound = 1 << (len(hashes) - 1).bit_length()
+        length = size_bound - _required(size_bound, threshold) + 1 + SPARE_HASHES
+        rows.append((width, len(hashes), size_bound, hashes[:length].astype(np.int64)))
+    for place, field in enumerate(_SKETCH):
+        items = items.append_column(field, pa.array([row[place] for row in rows], field.type))
+    return items
+
+
+def _sketched(items: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
+    """A stored table of the items that have a word, with the columns of ``with_sketches``."""
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (with_sketches(batch, threshold, shingle_words) for batch in batches)
+
+    schema = StructType([*items.schema, *from_arrow_schema(_SKETCH)])
+    return materialize(items.mapInArrow(sketch, schema).where(F.col("size") > 0))
+
+
 def _blocks(items: DataFrame, block_bytes: int, depth: int = 0) -> Iterator[DataFrame]:
     """Halve the items by hash until each part is within the budget or is a single item."""
-    size, count = items.agg(F.sum(stored_size() + ITEM_BYTES), F.count("*")).first()
+    size, count = items.agg(F.sum(stored_size() + 8 * F.size("sketch") + ITEM_BYTES), F.count("*")).first()
     if count > 1 and size > block_bytes:
         upper = F.xxhash64(F.lit(depth), "item_id", F.isnull("item_id"), "text") >= 0
         for half in (upper, ~upper):
@@ -99,9 +127,9 @@ def _blocks(items: DataFrame, block_bytes: int, depth: int = 0) -> Iterator[Data
         yield items
 
 
-def _search(corpus: DataFrame, block: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
+def _search(corpus: DataFrame, block: DataFrame, threshold: float) -> DataFrame:
     items = block.toArrow()
-    index = ContainmentIndex(raw_texts(items["text"].combine_chunks()), threshold, shingle_words)
+    index = ContainmentIndex(items, threshold)
     shared = corpus.sparkSession.sparkContext.broadcast((index, items["item_id"].combine_chunks()))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,17 +151,14 @@ def _search(corpus: DataFrame, block: DataFrame, threshold: float, shingle_words
 class ContainmentIndex:
     """The sketches of one block of items, partitioned by shingle width and size."""
 
-    def __init__(self, texts: Iterator[bytes], threshold: float, shingle_words: int):
-        self._threshold, self._shingle_words, self._texts = threshold, shingle_words, list(texts)
-        members = defaultdict(dict)
-        for place, text in enumerate(self._texts):
-            if words := _words(text):
-                width = min(shingle_words, len(words))
-                hashes = _shingle_hashes(_word_hashes(words), width)
-                members[width, 1 << (len(hashes) - 1).bit_length()][place] = hashes
+    def __init__(self, items: pa.Table, threshold: float):
+        self._threshold, self._texts = threshold, items["text"].cast(pa.large_binary()).combine_chunks()
+        widths, sizes, size_bounds = (items[name].to_numpy() for name in ("width", "size", "size_bound"))
         self._partitions = defaultdict(list)
-        for (width, size_bound), items in members.items():
-            self._partitions[width].append(_Partition.of(items, size_bound, threshold))
+        for width, size_bound in np.unique(np.column_stack([widths, size_bounds]), axis=0).tolist():
+            places = np.flatnonzero((widths == width) & (size_bounds == size_bound))
+            sketches = items["sketch"].take(places).combine_chunks()
+            self._partitions[width].append(_Partition.of(places, sizes[places], sketches, threshold))
 
     def search(self, text: bytes) -> Iterator[tuple[int, float]]:
         """The place and exact containment of each item that ``text`` contains."""
@@ -144,7 +169,7 @@ class ContainmentIndex:
             candidates = [place for partition in partitions for place in partition.candidates(hashes)]
             present = _shingles(words, width) if candidates else set()
             for place in candidates:
-                wanted = _shingles(_words(self._texts[place]), width)
+                wanted = _shingles(_words(self._texts[place].as_py()), width)
                 if (found := len(wanted & present)) >= _required(len(wanted), self._threshold):
                     yield place, found / len(wanted)
 
@@ -159,14 +184,13 @@ class _Partition:
     smallest_document: int
 
     @classmethod
-    def of(cls, items: dict[int, np.ndarray], size_bound: int, threshold: float) -> "_Partition":
-        length = size_bound - _required(size_bound, threshold) + 1 + SPARE_HASHES
-        sizes = np.array([len(hashes) for hashes in items.values()])
-        required, kept = np.array([_required(size, threshold) for size in sizes]), np.minimum(sizes, length)
-        sketches = np.concatenate([hashes[:length] for hashes in items.values()])
-        order = sketches.argsort()
-        owners, hits_needed = np.repeat(list(items), kept), np.repeat(kept - (sizes - required), kept)
-        return cls(sketches[order], owners[order], hits_needed[order], int(required.min()))
+    def of(cls, places: np.ndarray, sizes: np.ndarray, sketches: pa.ListArray, threshold: float) -> "_Partition":
+        distinct_sizes, size_numbers = np.unique(sizes, return_inverse=True)
+        required = np.array([_required(size, threshold) for size in distinct_sizes])[size_numbers]
+        hashes, kept = sketches.flatten().to_numpy().view(np.uint64), sketches.value_lengths().to_numpy()
+        order = hashes.argsort()
+        owners, hits_needed = np.repeat(places, kept), np.repeat(kept - (sizes - required), kept)
+        return cls(hashes[order], owners[order], hits_needed[order], int(required.min()))
 
     def candidates(self, document: np.ndarray) -> list[int]:
         if len(document) < self.smallest_document:

@@ -1,8 +1,11 @@
 import random
 
+import pyarrow as pa
 import pytest
 
+from tablelens.llm import decontamination
 from tablelens.llm.decontamination import ContainmentIndex, drop_contaminated, find_benchmark_items, flag_contaminated
+from tests.compare import rows_of
 from tests.llm.corpora import DOCUMENTS, ODD_DOCUMENTS, document, prose, side_by_side
 
 ITEM = prose("item", 24)
@@ -48,6 +51,13 @@ def test_clean_rows_stay_unchanged(results):
     assert sorted(kept, key=repr) == sorted([ROWS[3], ROWS[5], *ODD_DOCUMENTS], key=repr)
 
 
+def test_items_are_sketched_in_tasks(table, monkeypatch):
+    # Workers import their own copy of the module, so only this process loses the function.
+    monkeypatch.delattr(decontamination, "_shingle_hashes")
+    found = find_benchmark_items(table(DOCUMENTS, ROWS[1:4]), table("item_id long, text string", ITEMS[:6]))
+    assert sorted(rows_of(found, "doc_id", "item_id", "containment")) == [(2, 1, 1), (3, 1, 0.8)]
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.8, 1.0])
 def test_sketches_lose_no_item(threshold):
     def shingles(words):
@@ -55,7 +65,8 @@ def test_sketches_lose_no_item(threshold):
 
     chance = random.Random(threshold)
     items = [chance.choices("abcd", k=chance.randint(5, 140)) for _ in range(80)]
-    index = ContainmentIndex((" ".join(item).encode() for item in items), threshold, 5)
+    texts = pa.record_batch({"text": [" ".join(item) for item in items]})
+    index = ContainmentIndex(pa.table(decontamination.with_sketches(texts, threshold, 5)), threshold)
     for _ in range(200):
         words = [word if chance.random() > 0.03 else "x" for item in chance.sample(items, 3) for word in item]
         shares = [len(shingles(item) & shingles(words)) / len(shingles(item)) for item in items]
