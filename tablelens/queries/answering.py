@@ -65,9 +65,8 @@ def pdf_generative_qa_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generate_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A sampled completion of every non-empty question, without storing anything."""
-    prompts = read_table(spark, data_dir, "questions", spread=True).where(F.col("question") != "")
-    return generation.generate_text(prompts, "question", "question_id", EchoLanguageModel)
+    """A sampled completion of every non-empty question, stored so that reading it again calls no model."""
+    return text_generation_job(spark, data_dir)
 
 
 def text_generation_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -160,6 +160,11 @@ def test_completions_keep_their_prompt_and_budget(spark, data_dir, questions, to
     assert_same_rows(answering.generate_text(spark, data_dir), found)
 
 
+def test_generated_texts_are_read_from_storage(spark, data_dir):
+    plan = answering.generate_text(spark, data_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" not in plan and "parquet" in plan
+
+
 def test_without_a_sentence_model_the_stand_in_is_declared(spark, data_dir, questions, report_texts):
     texts = {("question", row["question_id"], 0): row["question"] for row in questions}
     for doc_id, text in report_texts.items():
