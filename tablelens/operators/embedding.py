@@ -13,7 +13,8 @@ from tablelens.functions.vectors import DIMENSION
 from tablelens.models.interfaces import Loader, TextEncoder, once_per_worker
 from tablelens.models.word_counts import WordCountEncoder
 from tablelens.operators.geometry import as_vectors
-from tablelens.workspace import ship_package
+from tablelens.operators.joins import as_lookup
+from tablelens.workspace import materialize, ship_package
 
 
 @dataclass(frozen=True)
@@ -49,6 +50,14 @@ def embed(rows: DataFrame, text: str, encoder: Encoder = WORD_COUNTS, output: st
     return rows.withColumn(output, encode(text))
 
 
+def embed_distinct(rows: DataFrame, text: str, encoder: Encoder = WORD_COUNTS, output: str = "embedding") -> DataFrame:
+    """``embed`` for costly encoders: each distinct text of the table is encoded once, stored, and joined back."""
+    texts = rows.select(F.col(text).alias("_text")).dropna().distinct()
+    vectors = materialize(embed(texts, "_text", encoder, "_vector"))
+    joined = rows.join(as_lookup(vectors), F.col(text) == F.col("_text"), "left")
+    return joined.withColumn(output, F.col("_vector")).drop("_text", "_vector")
+
+
 def _checked(vectors: np.ndarray, count: int, dimension: int) -> np.ndarray:
     vectors = np.asarray(vectors, dtype=np.float32)
     if vectors.shape != (count, dimension):

@@ -43,20 +43,19 @@ def truncate_tokens(
     ship_package(rows.sparkSession)
     load = once_per_worker(tokenizer)
 
-    @F.arrow_udf("token_count int, kept_ids array<int>")
+    @F.arrow_udf("array<int>")
     def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            counts, kept = [], []
+            blocks = [pa.array([], pa.list_(pa.int32()))]
             for part in batched(texts.to_pylist(), BATCH_SIZE):
                 encodings = load().encode_batch_fast([value or "" for value in part], add_special_tokens=False)
-                for value, encoding in zip(part, encodings):
-                    counts.append(None if value is None else len(encoding))
-                    kept.append(None if value is None else encoding.ids[:limit])
-            columns = [pa.array(counts, pa.int32()), pa.array(kept, pa.list_(pa.int32()))]
-            yield pa.StructArray.from_arrays(columns, ["token_count", "kept_ids"])
-
-    tokenized = rows.withColumn("_tokens", tokenize(text)).select("*", "_tokens.*").drop("_tokens")
-    return tokenized.withColumn("truncated", F.col("token_count") > limit)
+                ids = [None if value is None else encoding.ids for value, encoding in zip(part, encodings)]
+                blocks.append(pa.array(ids, pa.list_(pa.int32())))
+            yield pa.concat_arrays(blocks)
+
+    count = F.array_size("_tokens")
+    results = {"token_count": count, "kept_ids": F.slice("_tokens", 1, limit), "truncated": count > limit}
+    return rows.withColumn("_tokens", tokenize(text)).withColumns(results).drop("_tokens")
 
 
 def extract_answers(hits: DataFrame, reader: Loader[Reader]) -> DataFrame:

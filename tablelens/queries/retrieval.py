@@ -10,7 +10,7 @@ from tablelens.functions.text import qa_prompt
 from tablelens.functions.vectors import word_count_weights
 from tablelens.models.pretrained import OnnxSentenceEncoder
 from tablelens.operators import retrieval
-from tablelens.operators.embedding import WORD_COUNTS, Encoder, embed
+from tablelens.operators.embedding import WORD_COUNTS, Encoder, embed_distinct
 from tablelens.plans.indexing import current_chunks, index_documents, upsert_documents
 from tablelens.queries.lender import describe_vectors, open_questions, report_hits
 from tablelens.sources.tables import read_table
@@ -52,7 +52,8 @@ def embed_text_pretrained(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     questions = read_table(spark, data_dir, "questions").dropna(subset="question")
     texts = chunks.union(questions.select(F.lit("question"), "question_id", F.lit(0), "question"))
-    return embed(texts, "text", encoder).drop("text").withColumn("encoder", F.lit(folder or "word-count stand-in"))
+    embedded = embed_distinct(texts, "text", encoder)
+    return embedded.drop("text").withColumn("encoder", F.lit(folder or "word-count stand-in"))
 
 
 def vector_index_job(spark: SparkSession, data_dir: str) -> DataFrame:

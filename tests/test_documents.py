@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from tablelens.models.interfaces import Sampling, Span
 from tablelens.models.simple_pdf import SimplePdfExtractor
 from tablelens.models.standins import EchoLanguageModel, OverlapReader
-from tablelens.operators.embedding import Encoder, embed
+from tablelens.operators.embedding import Encoder, embed, embed_distinct
 from tablelens.operators.generation import extract_answers, generate_answers, generate_text, truncate_tokens
 from tablelens.operators.retrieval import chunk_text, retrieve_from_documents
 from tablelens.plans.indexing import append_vectors, current_chunks, index_documents, upsert_documents
@@ -70,6 +70,15 @@ def test_word_vectors(table):
     assert found["Red fox, RED!"] == found["red_red-fox"] and found[""] == found["?!"]
 
 
+def test_equal_texts_in_different_partitions_are_encoded_once(table):
+    noisy = Encoder(lambda: lambda texts: np.random.default_rng().random((len(texts), 4)), dimension=4)
+    rows = table(DOCUMENTS, enumerate(["one", "two", "", None] * 6)).repartition(3)
+    found = rows_of(embed_distinct(rows, "text", noisy))
+    assert sorted(doc_id for doc_id, _, _ in found) == list(range(24))
+    assert all((text is None) == (vector is None) for _, text, vector in found)
+    assert len({(text, str(vector)) for _, text, vector in found}) == len({str(row[2]) for row in found}) == 4
+
+
 def test_retrieval_without_broadcasts_embeds_only_the_documents_asked_about(table, no_broadcast):
     def load():
         from tablelens.models.word_counts import WordCountEncoder
@@ -150,6 +159,12 @@ def test_the_end_of_text_mark_is_one_token(table):
     assert rows_of(found.drop("text")) == [(3, [15496, 50256], True), (0, [], False), (None, None, None)]
 
 
+def test_tokens_are_counted_and_cut_by_spark_after_one_tokenizer_call(table, capsys):
+    truncate_tokens(table("text string", [("a b c",)]), "text", limit=2).explain()
+    plan = capsys.readouterr().out
+    assert "size(" in plan and "slice(" in plan and plan.count("tokenize(") == 1
+
+
 def test_the_language_model_gets_a_prompt_that_leaves_room_for_its_answer(table):
     def load():
         def generate(requests):
