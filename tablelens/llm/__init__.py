@@ -1,9 +1,11 @@
 """Preparing text corpora for language-model training.
 
 * Filtering: ``line_frequency``, ``quality_classifier``, ``decontamination``, ``secret_scan``.
-* Deduplication: ``simhash`` for documents, ``line_dedup`` for lines.
+* Deduplication: ``simhash`` and ``minhash`` for documents, ``line_dedup`` for lines.
+* Repair: ``spelling_variants`` for words, ``conversation_repair`` for chats.
 * Delivery: ``mixing``, ``sharding``, ``chat_format``, ``warc_writer`` and ``warc_reader``.
 
 A table of documents has the columns ``doc_id`` and ``text``; ``documents`` says how odd rows are treated.
-``queries`` applies each operator with its production parameters. Nothing else in the library needs this package.
+``queries`` applies each operator with its production parameters; there, documents also need a ``source`` and, as the
+quality classifier's metadata, ``n_chars``. Nothing else in the library needs this package.
 """

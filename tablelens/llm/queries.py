@@ -7,6 +7,7 @@ from tablelens.llm.decontamination import find_benchmark_items, flag_contaminate
 from tablelens.llm.documents import stored_size
 from tablelens.llm.line_dedup import dedup_lines
 from tablelens.llm.line_frequency import remove_frequent_lines
+from tablelens.llm.minhash import Similarity, near_duplicate_components
 from tablelens.llm.mixing import mix_sources, temperature_weights
 from tablelens.llm.quality_classifier import fit_quality_model
 from tablelens.llm.secret_scan import BASE_RULES, scan_secrets
@@ -43,6 +44,12 @@ def simhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     return groups.select("doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id")
 
 
+def minhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's number of distinct word pairs, and the smallest id that chains of 80% similarity reach."""
+    documents = read_table(spark, sf_dir, "documents", spread=True)
+    return near_duplicate_components(documents, Similarity(shingle_words=2)).drop("digest")
+
+
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each document contains benchmark items, how many, and the best match."""
     documents = read_table(spark, sf_dir, "documents", spread=True)
