@@ -5,9 +5,11 @@ than shards. The ranges are then measured exactly, and overfull ones are sampled
 make up a shard. Records are numbered within their range, so that no task has to sort a whole shard.
 """
 
+from bisect import bisect
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, count, groupby
+from heapq import heapreplace
+from itertools import accumulate, count, groupby, pairwise
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -24,8 +26,11 @@ USUAL_RANGES = 1 << 15
 SAMPLES_PER_RANGE = 16
 # A range is overfull if, its largest record aside, it holds this many times its share.
 OVERFULL = 2
+# A group with more than this share of a shard would unbalance it, if it had to stay between its neighbours.
+BULKY_SHARE = 1 / 32
 
 _BEFORE_ALL_TIES = -(1 << 63)
+_KEY_EDGES = (_BEFORE_ALL_TIES, (1 << 63) - 1)
 
 Splitter = tuple[int | str | None, int]
 
@@ -34,9 +39,10 @@ def assign_shards(documents: DataFrame, shards: int, key: Column | None = None,
     """Every row, plus its ``shard`` from 0 and its gapless ``slot`` from 0 in that shard, both rising with ``key``.
 
     ``key`` is an integer or string, null first. By default it is a hash of the text, which mixes the corpus and makes
-    equal texts neighbours. Rows with one key share a shard unless they outweigh a range; then they are parted by a
-    hash of their id and text. Only rows that agree in all three are never parted; each still gets a slot of its own.
-    A row weighs ``stored_size``. With too few rows, some shards stay empty.
+    equal texts a group; as that order means nothing, bulky groups then go to whichever shard has room. Rows with one
+    key share a shard unless they outweigh a whole shard; then they are parted by a hash of their id and text. Only
+    rows that agree in all three are never parted; each still gets a slot of its own. A row weighs ``stored_size``,
+    however long it is. With too few rows some shards stay empty, and an empty table gives no rows.
 
     With ``scatter``, the repeats of a row are numbered and the key becomes a hash of row and number. That costs a
     shuffle, and keeps the copies of an upsampled corpus apart.
@@ -46,6 +52,7 @@ def assign_shards(documents: DataFrame, shards: int, key: Column | None = None,
     if shards < 1 or (scatter and key is not None):
         raise ValueError("there must be a shard, and scattered rows follow no key")
     tie, size, position, key_range, task = spare_names(documents, 5)
+    in_order = key is not None
     if scatter:
         key = F.xxhash64(tie, F.row_number().over(Window.partitionBy(tie).orderBy(size)))
     elif key is None:
@@ -57,7 +64,8 @@ def assign_shards(documents: DataFrame, shards: int, key: Column | None = None,
     )
     ranges_per_shard = min(max(USUAL_RANGES // shards, FEWEST_RANGES_PER_SHARD), MOST_RANGES_PER_SHARD)
     splitters, sizes, rows = _split(materialize(weights), shards * ranges_per_shard)
-    shard_of, first_slot = _pack(sizes, rows, shards)
+    shard_of = _pack(splitters, sizes, shards, in_order)
+    first_slot = _first_slots(shard_of, rows)
 
     tasks = min(int(documents.sparkSession.conf.get(PARTITIONS_SETTING)), len(sizes))
     place = F.row_number().over(Window.partitionBy(task, key_range).orderBy(position))
@@ -106,7 +114,7 @@ def _split(weights: DataFrame, wanted_ranges: int) -> tuple[list[Splitter], list
 
 
 def _quantiles(sample: Sequence[Row], share: float) -> Iterator[Splitter]:
-    """A splitter after each ``share`` of sampled bytes, moved to the start of its key unless that key is too heavy."""
+    """A splitter after each ``share`` of sampled bytes, at the start of its key. A heavy key gets ranges of its own."""
     key_weights = Counter()
     for row in sample:
         key_weights[row.key] += row.weight
@@ -114,7 +122,8 @@ def _quantiles(sample: Sequence[Row], share: float) -> Iterator[Splitter]:
         filled = 0.0
         for row in members:
             if filled >= share:
-                yield row.key, row.tie if key_weights[row.key] > share else _BEFORE_ALL_TIES
+                ties = (row.tie, *_KEY_EDGES) if key_weights[row.key] > share else (_BEFORE_ALL_TIES,)
+                yield from ((row.key, tie) for tie in ties)
                 filled = 0.0
             filled += row.weight
 
@@ -130,12 +139,35 @@ def _range_of(table: DataFrame, position: str, splitters: Sequence[Splitter]) ->
     return F.explode(F.array(count_at_most(ascending, F.col(position))))
 
 
-def _pack(sizes: Sequence[int], rows: Sequence[int], shards: int) -> tuple[list[int], list[int]]:
-    """Each range's shard, which is the one that its middle byte falls into, and its first slot there."""
-    total = max(sum(sizes), 1)
-    shard_of = [min((end - size // 2) * shards // total, shards - 1) for size, end in zip(sizes, accumulate(sizes))]
+def _pack(splitters: Sequence[Splitter], sizes: Sequence[int], shards: int, in_order: bool) -> list[int]:
+    """Each range's shard. The ranges of one key form a *unit* that stays together, if a shard can hold it.
+
+    Unless they must stay ``in_order``, bulky units are placed first. The others fill the remaining room in key
+    order, each going where its middle byte falls.
+    """
+    capacity = max(sum(sizes), 1) / shards
+    key_starts = (number for number, (_, tie) in enumerate(splitters, 1) if tie in _KEY_EDGES)
+    weights = {}
+    for start, end in pairwise([0, *key_starts, len(sizes)]):
+        edges = (start, end) if sum(sizes[start:end]) <= capacity else range(start, end + 1)
+        weights |= {(first, last): sum(sizes[first:last]) for first, last in pairwise(edges)}
+
+    homes, room = {}, [capacity] * shards
+    bulky = [] if in_order else [unit for unit, weight in weights.items() if weight > BULKY_SHARE * capacity]
+    emptiest = [(0, shard) for shard in range(shards)]
+    for unit in sorted(bulky, key=weights.get, reverse=True):
+        filled, homes[unit] = emptiest[0]
+        room[homes[unit]] -= weights[unit]
+        heapreplace(emptiest, (filled + weights.pop(unit), homes[unit]))
+    shard_ends = list(accumulate(max(free, 0) for free in room))
+    for (unit, weight), end in zip(weights.items(), accumulate(weights.values())):
+        homes[unit] = min(bisect(shard_ends, end - weight / 2), shards - 1)
+    return [shard for unit, shard in sorted(homes.items()) for _ in range(*unit)]
+
+
+def _first_slots(shard_of: Sequence[int], rows: Sequence[int]) -> list[int]:
     first_slot, filled = [], Counter()
     for shard, records in zip(shard_of, rows):
         first_slot.append(filled[shard])
         filled[shard] += records
-    return shard_of, first_slot
+    return first_slot

@@ -1,4 +1,5 @@
 from collections import Counter, defaultdict
+from itertools import accumulate
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -78,3 +79,22 @@ def test_files_hold_the_slots_in_order(results, folder):
     for shard, count in Counter(row["shard"] for row in results["stored"]).items():
         files = sorted(Path(folder).glob(f"shard={shard}/*.parquet"))
         assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == list(range(count))
+
+
+def test_no_group_that_fits_a_shard_is_parted_and_shards_stay_equal(table):
+    copies = [900, 700, 500, 300, 100, *[20] * 100, *[1] * 4000]
+    texts = [f"{group:05d}" for group, size in enumerate(copies) for _ in range(size)]
+    rows = records_of(assign_shards(table(DOCUMENTS, map(document, range(len(texts)), texts)), 8))
+    assert len({(row["text"], row["shard"]) for row in rows}) == len(copies)
+    assert_balanced(rows, 8)
+
+
+def test_boundaries_lie_at_the_exact_weighted_quantiles(results):
+    rows = sorted(results["by_text"], key=lambda row: (row["text"], row["shard"]))
+    ends = list(accumulate(len(row["text"]) + 1 for row in rows))
+    for row, end in zip(rows, ends):
+        assert row["shard"] - 0.03 <= 5 * end / ends[-1] <= row["shard"] + 1.03
+
+
+def test_an_empty_table_is_stored_as_no_rows(table, output):
+    assert records_of(write_shards(table(DOCUMENTS, []), output, 8)) == []
