@@ -1,6 +1,6 @@
 """Counts, means and deviations that can be merged, so a profile can grow without rereading old rows."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablelens.functions.columns import finite, numeric_columns
@@ -26,8 +26,6 @@ def accumulate_moments(batches: DataFrame, earlier: DataFrame | None = None) ->
     """Merge each batch's moments with those of all lower batches, and add ``mean`` and ``std``.
 
     ``earlier`` is a previous result to continue from; ``step`` numbers the batches across such calls.
-    Deviations merge by the pairwise formula of Chan, Golub and LeVeque (1979), which stays accurate
-    where a sum of squared values would cancel.
     """
     parts = batches.withColumns({"step": F.lit(1).cast("long"), "is_new": F.lit(True)})
     if earlier is not None:
@@ -35,17 +33,26 @@ def accumulate_moments(batches: DataFrame, earlier: DataFrame | None = None) ->
         parts = parts.union(latest.select(parts.columns))
 
     in_order = Window.partitionBy("column_name").orderBy("is_new", "batch")
-    before, so_far = (in_order.rowsBetween(Window.unboundedPreceding, last) for last in (-1, 0))
-    present, present_before = F.col("present"), F.sum("present").over(before)
-    gap = F.try_divide("total", present) - F.try_divide(F.sum("total").over(before), present_before)
-    between = gap * gap * present * F.try_divide(present_before, present_before + present)
+    so_far, present = in_order.rowsBetween(Window.unboundedPreceding, 0), F.col("present")
     sums = {name: F.sum(name).over(so_far) for name in ("present", "missing", "total", "squares", "step")}
     extremes = {"min_value": F.min("min_value").over(so_far), "max_value": F.max("max_value").over(so_far)}
     return (
-        parts.withColumn("squares", F.col("squares") + F.zeroifnull(between))
+        parts.withColumn("squares", merged_squares(in_order, "present"))
         .withColumns(sums | extremes)
         .withColumn("mean", F.try_divide("total", present))
         .withColumn("std", F.sqrt(F.try_divide("squares", present - 1)))
         .where("is_new")
         .drop("is_new")
     )
+
+
+def merged_squares(in_order: WindowSpec, count: str) -> Column:
+    """What a part with a ``count``, a ``total`` and ``squares`` adds to the squares of all parts before it.
+
+    This is the pairwise formula of Chan, Golub and LeVeque (1979), which stays accurate where a sum of squared values
+    would cancel.
+    """
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    own, earlier = F.col(count), F.sum(count).over(before)
+    gap = F.try_divide("total", own) - F.try_divide(F.sum("total").over(before), earlier)
+    return F.col("squares") + F.zeroifnull(gap * gap * own * F.try_divide(earlier, earlier + own))

@@ -45,9 +45,9 @@ def summarize_counted_values(counts: DataFrame, keys: Sequence[str], max_sorted:
         located = _locate(counts, keys, _narrow_ranges(counts, keys, large, max_sorted), "left")
 
     quartiles = (
-        _wanted_cells(located, keys, "value")
+        wanted_cells(located, keys, "value")
         .groupBy(F.struct(*keys).alias("group"))
-        .agg(*(_interpolate(share).alias(name) for name, share in QUARTILES.items()))
+        .agg(*(interpolated(share).alias(name) for name, share in QUARTILES.items()))
     )
     described = summary.join(quartiles, F.struct(*keys) == F.col("group"), "left")
     return described.select(*keys, "row_count", "present", *STATISTICS)
@@ -84,7 +84,7 @@ def _narrow_ranges(counts: DataFrame, keys: Sequence[str], large: DataFrame, max
             .groupBy(*keys, "below", "present", cell.alias("cell"))
             .agg(*(figure.alias(name) for name, figure in figures.items()))
         )
-        ranges = materialize(_wanted_cells(histogram, keys, "low"))
+        ranges = materialize(wanted_cells(histogram, keys, "low"))
         if ranges.where(F.col("distinct") > max_sorted).isEmpty():
             return ranges
 
@@ -98,7 +98,7 @@ def _locate(counts: DataFrame, keys: Sequence[str], ranges: DataFrame, how: str)
     return counts.join(lookup, same_group, how).where(inside)
 
 
-def _wanted_cells(cells: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+def wanted_cells(cells: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Place the cells of each range, or of each whole small group, and keep those that a quartile needs."""
     siblings = Window.partitionBy(*keys, "below").orderBy(order)
     so_far = F.sum("size").over(siblings.rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -122,7 +122,8 @@ def _borders(share: float) -> Column:
     return (position > below - 1) & (position < below + F.col("size"))
 
 
-def _interpolate(share: float) -> Column:
+def interpolated(share: float) -> Column:
+    """Aggregate ``wanted_cells`` of single values to a quantile."""
     neighbour = F.when(_borders(share), F.col("value"))
     lower, upper, weight = F.min(neighbour), F.max(neighbour), F.max(_position(share) % 1)
     return lower + (upper - lower) * weight

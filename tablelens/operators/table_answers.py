@@ -5,28 +5,23 @@ figures of all questions together, so the table's scans don't grow with the numb
 """
 
 import json
-from collections.abc import Callable, Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from tablelens.functions.columns import as_text, column, column_types, finite, is_number_like, nan_as_null, number
+from tablelens.functions.columns import as_text
 from tablelens.functions.literals import parse_as
 from tablelens.functions.text import joined_in_order
 from tablelens.models.interfaces import ChatModel, Loader
+from tablelens.operators.figures import AMOUNTS, ARGUMENTS, COUNTS, compute_figures, number_columns
 from tablelens.operators.filters import COMPARISONS
 from tablelens.operators.joins import as_lookup
-from tablelens.operators.quantiles import QUARTILES, STATISTICS, summarize_values
 from tablelens.operators.routing import interpret, unknown_columns, with_arguments
 from tablelens.workspace import materialize
 
-COUNTS = ("rows", "present", "missing", "distinct_count")
-AMOUNTS = ("total", *STATISTICS)
 FIGURES = ("data_type", *COUNTS, *AMOUNTS)
 
-ARGUMENTS = ("figure", "column_name", "group_column", "filter_column", "filter_op", "filter_value")
 INSTRUCTIONS = f"""\
 Say which figure of the table below answers the question. Reply with one JSON object and nothing else; an \
 empty one if no figure does.
@@ -35,9 +30,6 @@ empty one if no figure does.
 "group_column": only if the figure is wanted for each value of this column. To list values, count rows this way.
 "filter_column", "filter_op", "filter_value": one condition on the rows, by one of {json.dumps(list(COMPARISONS))}."""
 
-# An *ask* stands for all questions with the same arguments.
-_SUBJECT = ["ask", "figure", "group_value"]
-
 
 def compute_answers(questions: DataFrame, table: DataFrame, model: Loader[ChatModel]) -> DataFrame:
     """Add to each ``question`` its ``ARGUMENTS`` and the exact figure, as a number ``value`` and as text ``answer``.
@@ -75,7 +67,7 @@ def written_answers(questions: DataFrame, table: DataFrame, model: Loader[ChatMo
 
 
 def _look_up(questions: DataFrame, table: DataFrame, model: Loader[ChatModel]) -> tuple[DataFrame, DataFrame]:
-    """Each distinct question's arguments, with an ``ask`` if they are usable; and the figures of all asks."""
+    """Each distinct question's arguments, with an ``ask`` that equal, usable ones share; and the asks' figures."""
     schema = ", ".join(f"{name} string" for name in ARGUMENTS)
     lookups = interpret(questions, table, INSTRUCTIONS, model, schema, _flaw(table))
     lookups = lookups.withColumn("filter_op", F.when(F.isnotnull("filter_column"), _comparison()))
@@ -83,131 +75,28 @@ def _look_up(questions: DataFrame, table: DataFrame, model: Loader[ChatModel]) -
     lookups = lookups.withColumn("ask", F.when(is_usable, F.xxhash64(F.to_json(F.struct(*ARGUMENTS)))))
     asks = materialize(lookups.where(is_usable).select("ask", *ARGUMENTS).distinct())
 
-    [wanted] = asks.agg(F.collect_set("figure")).first()
-    ways = {_running_figures: []}
-    for figure in sorted(set(wanted) - {"data_type"}):
-        way = _quartiles if figure in QUARTILES else _distinct_counts if figure == "distinct_count" else None
-        ways.setdefault(way or _running_figures, []).append(figure)
-    parts = (way(_matching_rows(table, asks.where(F.col("figure").isin(names)))) for way, names in ways.items())
-    found = reduce(DataFrame.union, parts).withColumnRenamed("figure", "found")
-
     types = F.create_map([F.lit(text) for entry in table.dtypes for text in entry])
-    figures = (
-        asks.join(found, "ask", "left")
-        .where(F.isnull("group_column") | F.isnotnull("found"))
-        .select(
-            "ask",
-            F.isnotnull("group_column").alias("is_grouped"),
-            "group_value",
-            F.coalesce("value", F.when(F.col("figure").isin(*COUNTS), 0.0)).alias("value"),
-            F.when(F.col("figure") == "data_type", F.try_element_at(types, "column_name")).alias("type_name"),
-        )
+    figures = compute_figures(table, asks).select(
+        "ask",
+        F.isnotnull("group_column").alias("is_grouped"),
+        "group_value",
+        "value",
+        F.when(F.col("figure") == "data_type", F.try_element_at(types, "column_name")).alias("type_name"),
     )
     return lookups, materialize(figures)
 
 
-def _matching_rows(table: DataFrame, asks: DataFrame) -> DataFrame:
-    """For each ask and row that meets its condition: the row's group, and its cell as ``number`` and as ``text``.
-
-    A row offers one key per kind of condition: its value for equalities, so that an equi-join finds the few asks among
-    thousands that want it, and a constant for ranges. The result is aggregated in the task that makes it.
-    """
-    types = column_types(table)
-    is_equality = F.col("filter_op") == "="
-    asks = asks.withColumns(
-        {
-            "counted": F.when(F.col("figure").isin(*COUNTS[1:]), F.col("column_name")),
-            "measured": F.when(F.col("figure").isin(*AMOUNTS), F.col("column_name")),
-            "equated": F.when(is_equality, F.col("filter_column")),
-            "bounded": F.when(~is_equality, F.col("filter_column")),
-        }
-    )
-    roles = ("group_column", "counted", "measured", "equated", "bounded")
-    used = asks.agg(*(F.sort_array(F.collect_set(role)).alias(role) for role in roles)).first()
-
-    def cells(role: str, value: Callable[[str], Column], data_type: str) -> Column:
-        return F.array(*map(value, used[role])).cast(f"array<{data_type}>")
-
-    def place(role: str) -> Column:
-        return F.array_position(cells(role, F.lit, "string"), F.col(role)).cast("int") - 1
-
-    def comparable(name: str) -> Column:
-        return nan_as_null(number(name), DoubleType())
-
-    def equated(name: str) -> Column:
-        return _number_key(comparable(name)) if is_number_like(types[name]) else column(name).cast("string")
-
-    rows = table.select(
-        cells("group_column", lambda name: as_text(column(name), types[name]), "string").alias("groups"),
-        cells("counted", lambda name: nan_as_null(column(name), types[name]).cast("string"), "string").alias("texts"),
-        cells("measured", finite, "double").alias("numbers"),
-        cells("bounded", comparable, "double").alias("compared"),
-        F.array(F.lit(""), *map(equated, used["equated"]), *[F.lit("")] * len(used["bounded"])).alias("keys"),
-    )
-    literal = parse_as(F.col("filter_value"), DoubleType())
-    equal_to = F.when(_filters_numbers(table), _number_key(literal)).otherwise(F.col("filter_value"))
-    wishes = asks.select(
-        *("ask", "figure", "filter_op", literal.alias("literal")),
-        *(place(role).alias(role) for role in roles),
-        F.coalesce(1 + place("equated"), 1 + len(used["equated"]) + place("bounded"), F.lit(0)).alias("key_no"),
-        F.when(is_equality, equal_to).otherwise("").alias("key"),
-    )
-    compared = F.get("compared", F.col("bounded"))
-    holds = _by_name("filter_op", {op: compare(compared, F.col("literal")) for op, compare in COMPARISONS.items()})
-    return (
-        rows.select("*", F.posexplode("keys").alias("key_no", "key"))
-        .join(as_lookup(wishes), ["key_no", "key"])
-        .where(F.isnull("bounded") | holds)
-        .select(
-            "ask",
-            "figure",
-            F.get("groups", F.col("group_column")).alias("group_value"),
-            F.get("numbers", F.col("measured")).alias("number"),
-            F.get("texts", F.col("counted")).alias("text"),
-        )
-    )
-
-
-def _running_figures(rows: DataFrame) -> DataFrame:
-    figures = {"rows": F.count("*"), "present": F.count("text"), "missing": F.count("*") - F.count("text")}
-    reductions = {"total": F.sum, "mean": F.avg, "std": F.stddev_samp, "min_value": F.min, "max_value": F.max}
-    figures |= {name: reduction("number") for name, reduction in reductions.items()}
-    return rows.groupBy(_SUBJECT).agg(_by_name("figure", figures).cast("double").alias("value"))
-
-
-def _distinct_counts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(_SUBJECT).agg(F.count_distinct("text").cast("double").alias("value"))
-
-
-def _quartiles(rows: DataFrame) -> DataFrame:
-    summary = summarize_values(rows.select(*_SUBJECT, F.col("number").alias("value")), _SUBJECT)
-    return summary.select(*_SUBJECT, _by_name("figure", {name: F.col(name) for name in QUARTILES}).alias("value"))
-
-
-def _by_name(name: str, choices: Mapping[str, Column]) -> Column:
-    return F.coalesce(*(F.when(F.col(name) == choice, value) for choice, value in choices.items()))
-
-
-def _number_key(value: Column) -> Column:
-    """One text for equal numbers. Adding zero takes the sign off a negative zero."""
-    return (value + 0.0).cast("string")
-
-
 def _comparison() -> Column:
     return F.coalesce("filter_op", F.lit("="))
 
 
-def _number_columns(table: DataFrame) -> list[str]:
-    return [name for name, data_type in column_types(table).items() if is_number_like(data_type)]
-
-
 def _filters_numbers(table: DataFrame) -> Column:
-    return F.col("filter_column").isin(_number_columns(table))
+    return F.col("filter_column").isin(number_columns(table))
 
 
 def _flaw(table: DataFrame) -> Column:
     figure, is_filtered = F.col("figure"), F.isnotnull("filter_column")
-    is_misapplied = figure.isin(*AMOUNTS) & ~F.col("column_name").isin(_number_columns(table))
+    is_misapplied = figure.isin(*AMOUNTS) & ~F.col("column_name").isin(number_columns(table))
     lacks_number = _filters_numbers(table) & parse_as(F.col("filter_value"), DoubleType()).isNull()
     return F.coalesce(
         F.when(~figure.isin(*FIGURES), "the reply names no known figure"),
