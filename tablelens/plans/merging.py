@@ -1,4 +1,7 @@
-"""Keeping the latest version of each record in a stored table, whatever order changes arrive in."""
+"""Keeping the latest version of each record in a stored table, whatever order changes arrive in.
+
+The table is bucketed by its key, and a merge reads and rewrites only the buckets of the keys that it changes.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -8,9 +11,15 @@ from pyspark.sql import functions as F
 from tablelens.operators.cleaning import apply_formats
 from tablelens.operators.joins import as_lookup
 from tablelens.operators.ordering import best_per_group
+from tablelens.sources.buckets import BUCKET_ROWS, Buckets
 from tablelens.sources.stored import StoredTable
 from tablelens.workspace import materialize
 
+# The whole table is laid out anew once it has this many times the rows that its buckets were made for, or once it
+# has seen this many merges and more of them than it has buckets. Spread over the merges, that adds a bucket to each.
+OUTGROWN = 2
+MANY_MERGES = 64
+
 
 def newer_versions(changes: DataFrame, table: StoredTable, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """For each ``key``, the change that beats all others and what is stored, if there is one.
@@ -22,18 +31,25 @@ def newer_versions(changes: DataFrame, table: StoredTable, key: Sequence[str], p
     winners = best_per_group(changes.withColumn("version", F.struct(*precedence)), key, [F.desc("version")])
     if not table.exists():
         return winners
-    stored = table.read().select(*key, F.col("version").alias("_stored")).distinct()
+    stored = table.read_for(changes).select(*key, F.col("version").alias("_stored")).distinct()
     is_newer = F.isnull("_stored") | (F.col("version") > F.col("_stored"))
     return winners.join(stored, key, "left").where(is_newer).drop("_stored")
 
 
-def store_versions(rows: DataFrame, table: StoredTable, key: Sequence[str]) -> None:
-    """Write a complete new version of the table, in which ``rows`` take the place of all stored rows of their keys."""
+def store_versions(
+    rows: DataFrame, table: StoredTable, key: Sequence[str], bucket_rows: int = BUCKET_ROWS, batch: str | None = None
+) -> None:
+    """Let ``rows`` take the place of all stored rows of their keys. Readers see all of the change or none of it."""
+    changed = materialize(rows)
+    added = changed.count()
     if not table.exists():
-        table.replace(rows)
-    elif not (changed := materialize(rows)).isEmpty():
-        kept = table.read().join(as_lookup(changed.select(*key)), list(key), "left_anti")
-        table.replace(changed.unionByName(kept))
+        table.replace(changed, batch, buckets=Buckets.for_rows(key, added, bucket_rows))
+    elif added:
+        buckets = _touched_buckets(changed, added, table, key)
+        stored = table.read_buckets(buckets) if buckets else table.read()
+        kept = stored.join(as_lookup(changed.select(*key)), list(key), "left_anti")
+        buckets = buckets or Buckets.for_rows(key, stored.count() + added, bucket_rows)
+        table.replace(changed.unionByName(kept), batch, buckets=buckets)
 
 
 def merge_latest(
@@ -41,9 +57,21 @@ def merge_latest(
 ) -> StoredTable:
     """Merge one batch of changes, standardizing the columns of ``{column: label}`` in the winning rows.
 
-    A batch that is applied again or arrives late writes nothing. Any other rewrites the table, so that
-    its ``folder()`` holds exactly the current rows; gather small batches before merging into a large table.
+    A batch that is applied again or arrives late writes nothing. The table's ``folders()`` hold exactly the
+    current rows.
     """
     table = StoredTable(changes.sparkSession, output)
     store_versions(apply_formats(newer_versions(changes, table, key, precedence), formats), table, key)
     return table
+
+
+def _touched_buckets(changed: DataFrame, added: int, table: StoredTable, key: Sequence[str]) -> Buckets | None:
+    """The buckets to rewrite; None if it is time to lay out the whole table anew."""
+    first, *later = table.bucketings()
+    if first is None or first.key != list(key) or any(buckets.only is None for buckets in later):
+        return None
+    if len(later) >= max(first.total, MANY_MERGES) or changed.schema.simpleString() != table.schema().simpleString():
+        return None
+    touched, room = first.holding(changed), OUTGROWN * first.rows_each
+    is_crowded = table.read_buckets(touched).count() + added > room * len(touched.numbers())
+    return None if is_crowded and table.read().count() + added > room * first.total else touched

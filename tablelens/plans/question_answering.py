@@ -78,11 +78,12 @@ def answer_questions(
     """
     require_dimension(index, encoder.dimension)
     tables = OutputFolder(questions.sparkSession, output)
-    answers, chunks = tables.table("answers"), current_chunks(index)
-    retrieve = search_library if whole_library else retrieve_chunks
+    answers = tables.table("answers")
 
     def answer(asked: DataFrame) -> DataFrame:
-        return answering(retrieve(asked, chunks, encoder))
+        if whole_library:
+            return answering(search_library(asked, current_chunks(index), encoder))
+        return answering(retrieve_chunks(asked, current_chunks(index, asked), encoder))
 
     complete_table(answers, questions, ["question_id"], answer, retry_failed=retry_failed)
     tables.table("unanswered").replace(not_yet_in(answers, questions, ["question_id"]))

@@ -77,7 +77,7 @@ def text_generation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _answer_from_reports(spark: SparkSession, data_dir: str, questions: DataFrame, whole_library: bool) -> DataFrame:
     reports, output = read_table(spark, data_dir, "reports", spread=True), scratch_folder(spark, "answers")
-    index = index_documents(reports, f"{output}/vectors", "reports")
+    index = index_documents(reports, f"{output}/vectors", "reports", bucketed=not whole_library)
     tables = answer_questions(index, questions, output, PICK_SPANS, whole_library=whole_library)
     return tables.read("answers").select(*SPAN_COLUMNS)
 

@@ -1,28 +1,83 @@
-"""Storing a table in folders by the hash of a key, so that looking up a few keys reads only their folders."""
+"""Laying a table out by its key, so that reading or rewriting a few keys costs the same at any table size.
+
+The leading bits of a hash of its key name a row's folder, and a larger table has more of these *buckets*, not larger
+ones. Buckets that serve lookups are *paged*: their files hold the hash as one more column, are sorted by it and have
+short Parquet pages, so a filter on a few hashes skips all pages but theirs.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.sources.stored import StoredTable
+from tablelens.functions.columns import column
 
 BUCKET = "key_bucket"
-# Stored tables depend on this number.
-BUCKETS = 32
+KEY_HASH = "key_hash"
+BUCKET_ROWS = 1 << 19
+PAGES_PER_BUCKET = 1024
+FEWEST_PAGE_ROWS = 16
+# Up to this many keys are pushed into the scan one by one. More are narrowed down by their buckets only.
+PUSHED_KEYS = 256
+
+
+class Buckets(NamedTuple):
+    """``total`` buckets by ``key``, of at most about ``rows_each`` rows; or ``only`` some of them."""
+
+    key: Sequence[str]
+    total: int
+    rows_each: int
+    paged: bool = False
+    only: Sequence[int] | None = None
+
+    @classmethod
+    def for_rows(cls, key: Sequence[str], rows: int, rows_each: int = BUCKET_ROWS, paged: bool = False) -> Self:
+        """Enough buckets for this many rows. Their number is a power of two."""
+        return cls(list(key), 1 << (max(rows - 1, 0) // rows_each).bit_length(), rows_each, paged)
+
+    def holding(self, rows: DataFrame) -> Self:
+        """Only the buckets of these rows, whose keys must have the stored types."""
+        if self.total == 1:
+            return self
+        [numbers] = rows.agg(F.sort_array(F.collect_set(self._number()))).first()
+        return self._replace(only=numbers if len(numbers) < self.total else None)
+
+    def numbers(self) -> set[int]:
+        return set(range(self.total) if self.only is None else self.only)
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """The rows with their ``BUCKET``, ready to be written. A hot bucket is written by several tasks."""
+        placed = rows.withColumn(BUCKET, self._number()).hint("rebalance", BUCKET)
+        if not self.paged:
+            return placed
+        return placed.withColumn(KEY_HASH, self._hash()).sortWithinPartitions(BUCKET, KEY_HASH)
 
-def append_by_bucket(table: StoredTable, rows: DataFrame, key: str, batch: str) -> DataFrame:
-    """Append ``rows`` and return them as stored. A hot bucket is written by several tasks."""
-    placed = rows.withColumn(BUCKET, _bucket(key)).hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, key)
-    return table.append(placed, batch, partition_by=[BUCKET]).drop(BUCKET)
+    def write_options(self) -> dict[str, object]:
+        """A dictionary is read along with any page of its column, so paged files use stronger compression instead."""
+        if not self.paged:
+            return {}
+        return {
+            "parquet.page.row.count.limit": max(self.rows_each // PAGES_PER_BUCKET, FEWEST_PAGE_ROWS),
+            "parquet.page.size.row.check.min": FEWEST_PAGE_ROWS,
+            "parquet.enable.dictionary": False,
+            "compression": "zstd",
+        }
 
+    def page_filter(self, wanted: DataFrame) -> Column | None:
+        """A condition that the stored rows of all ``wanted`` keys meet, if one can make Parquet skip other pages.
 
-def in_buckets_of(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The part of a stored table that can hold the keys of ``wanted``; all of it if it has no buckets."""
-    if BUCKET not in stored.columns:
-        return stored
-    [touched] = wanted.agg(F.collect_set(_bucket(key))).first()
-    return stored.where(F.col(BUCKET).isin(touched)).drop(BUCKET)
+        Parquet reduces an IN list to its range, so this is a balanced tree of equalities.
+        """
+        if not self.paged or len(hashes := wanted.select(self._hash()).distinct().take(PUSHED_KEYS + 1)) > PUSHED_KEYS:
+            return None
+        conditions = [f"{KEY_HASH} = {value}L" for (value,) in hashes] or ["false"]
+        while len(conditions) > 1:
+            conditions = [*conditions[2:], f"({conditions[0]} OR {conditions[1]})"]
+        return F.expr(conditions[0])
 
+    def _hash(self) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(*map(column, self.key)), 1)
 
-def _bucket(key: str) -> Column:
-    return F.pmod(F.hash(F.col(key).cast("string")), F.lit(BUCKETS))
+    def _number(self) -> Column:
+        return F.shiftright(self._hash(), 64 - self.total.bit_length()).cast("int")

@@ -26,6 +26,9 @@ class FileSystem:
         """How many paths match, without fetching any of them from the JVM."""
         return len(self._fs.globStatus(self._path(pattern)) or [])
 
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))
 

@@ -2,19 +2,22 @@
 
 Each write is an ordinary Spark write into a folder of its own. It counts once Spark has put its
 ``_SUCCESS`` marker there, so readers never see half a batch. Nothing is overwritten or deleted.
+A batch is appended, or replaces the table, or replaces some of the table's ``buckets``.
 """
 
 import json
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tablelens.functions.columns import column
+from tablelens.sources.buckets import BUCKET, KEY_HASH, Buckets
 from tablelens.sources.filesystem import FileSystem
 
 _BATCH_COLUMN = "stored_batch"
@@ -36,6 +39,7 @@ class _Layout(NamedTuple):
 
     schema: StructType
     file_format: FileFormat
+    buckets: Buckets | None
 
 
 class Batch(NamedTuple):
@@ -69,39 +73,88 @@ class StoredTable:
     def has(self, batch: str) -> bool:
         return self.newest(batch) is not None
 
-    def append(self, rows: DataFrame, batch: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+    def append(
+        self,
+        rows: DataFrame,
+        batch: str | None = None,
+        partition_by: Sequence[str] = (),
+        buckets: Buckets | None = None,
+    ) -> DataFrame:
         """Add ``rows`` and return them as stored. A named batch is stored once, however often it is given."""
-        return self._write(rows, "append", batch, partition_by)
-
-    def replace(self, rows: DataFrame, batch: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the whole table and return them as stored. Until then, readers see the old table."""
-        return self._write(rows, "replace", batch, partition_by)
+        return self._write(rows, "append", batch, partition_by, buckets)
+
+    def replace(
+        self,
+        rows: DataFrame,
+        batch: str | None = None,
+        partition_by: Sequence[str] = (),
+        buckets: Buckets | None = None,
+    ) -> DataFrame:
+        """Make ``rows`` the whole table, or all of the given ``buckets``, and return them as stored.
+
+        Until then, readers see the old table.
+        """
+        mode = "replace" if buckets is None or buckets.only is None else "patch"
+        return self._write(rows, mode, batch, partition_by, buckets)
 
     def create_if_absent(self, schema: str) -> None:
         """Store an empty table, so that a job that had nothing to do still leaves one to read."""
         if not self.exists():
             self.append(self.spark.createDataFrame([], schema))
 
+    def schema(self) -> StructType:
+        return self._layout(self._current()[-1]).schema
+
+    def bucketings(self) -> list[Buckets | None]:
+        """How each current batch is laid out, oldest first."""
+        return [self._layout(batch).buckets for batch in self._current()]
+
     def read(self) -> DataFrame:
         current = self._current()
-        if not current:
-            raise FileNotFoundError(f"no table has been stored at {self.path}")
-        return self._load(current)
+        is_patched = any(batch.mode == "patch" for batch in current)
+        return self._load(current, self.folders() if is_patched else None)
 
-    def folder(self) -> str:
-        """The folder of plain files that holds all current rows and no others, for readers outside this library."""
+    def read_buckets(self, buckets: Buckets) -> DataFrame:
+        """The current rows of some buckets, in a table whose batches all have the same number of them."""
+        current, numbers = self._current(), buckets.numbers()
+        return self._load(current, self._bucket_folders(current, lambda _: numbers))
+
+    def read_for(self, wanted: DataFrame) -> DataFrame:
+        """All current rows whose key occurs in ``wanted``, and perhaps others.
+
+        Of a bucketed table, this reads no more than the buckets of these keys, and for a few keys only their pages.
+        """
         current = self._current()
-        if len(current) != 1:
-            raise ValueError(f"{self.path} consists of {len(current)} batches, not of one")
-        return current[0].folder
+        schema, _, newest = self._layout(current[-1])
+        if newest is None or not set(newest.key) <= set(wanted.columns):
+            return self.read()
+        keys = wanted.select(*(column(name).try_cast(schema[name].dataType).alias(name) for name in newest.key))
+        holding = cache(lambda total: newest._replace(total=total, only=None).holding(keys).numbers())
+        return self._load(current, self._bucket_folders(current, holding), newest.page_filter(keys))
+
+    def folders(self) -> list[str]:
+        """The folders of plain files that hold all current rows and no others, for readers outside this library."""
+        current = self._current()
+        if self._layout(current[-1]).buckets is None:
+            return [batch.folder for batch in current]
+        return self._bucket_folders(current, cache(lambda total: set(range(total))))
+
+    def folder(self) -> str:
+        """The only one of the ``folders``."""
+        folders = self.folders()
+        if len(folders) != 1:
+            raise ValueError(f"{self.path} consists of {len(folders)} folders, not of one")
+        return folders[0]
 
     def read_batch(self, batch: Batch) -> DataFrame:
         return self._load([batch])
 
     def superseded_folders(self) -> list[str]:
         """Folders that no longer take part in reads, for the owner's retention policy."""
-        current = self._current()
-        return [batch.folder for batch in self.batches() if batch.number < current[0].number]
+        current, in_use, files = self._current(), set(self.folders()), FileSystem(self.spark, self.path)
+        buckets = (folder for batch in current for folder in files.glob_descending(f"{batch.folder}/{BUCKET}=*"))
+        earlier = [batch.folder for batch in self.batches() if batch.number < current[0].number]
+        return earlier + [folder for folder in buckets if folder not in in_use]
 
     def _newest_first(self, name: str = "*") -> Iterator[Batch]:
         markers = f"{self.path}/{_BATCH_COLUMN}=*.*.{name}.*/_SUCCESS"
@@ -117,9 +170,23 @@ class StoredTable:
             current.append(batch)
             if batch.mode == "replace":
                 break
+        if not current:
+            raise FileNotFoundError(f"no table has been stored at {self.path}")
         return current[::-1]
 
-    def _write(self, rows: DataFrame, mode: str, name: str | None, partition_by: Sequence[str]) -> DataFrame:
+    def _bucket_folders(self, batches: Sequence[Batch], wanted: Callable[[int], set[int]]) -> list[str]:
+        """The current folders of the buckets that are ``wanted`` out of each batch's total."""
+        files, folders, replaced = FileSystem(self.spark, self.path), [], set()
+        for batch in reversed(batches):
+            buckets = self._layout(batch).buckets
+            numbers = wanted(buckets.total) if buckets.only is None else wanted(buckets.total) & buckets.numbers()
+            folders += (f"{batch.folder}/{BUCKET}={number}" for number in sorted(numbers - replaced))
+            replaced.update(buckets.only or ())
+        return list(filter(files.exists, folders))
+
+    def _write(
+        self, rows: DataFrame, mode: str, name: str | None, partition_by: Sequence[str], buckets: Buckets | None
+    ) -> DataFrame:
         attempt = uuid.uuid4().hex[:12]
         if name is None:
             name = attempt
@@ -129,18 +196,23 @@ class StoredTable:
             return self._load([stored])
 
         previous = self.newest()
-        if previous and mode == "append":
-            columns = self._layout(previous).schema.simpleString()
-            if rows.schema.simpleString() != columns:
-                raise ValueError(f"{self.path} has the columns {columns}, not {rows.schema.simpleString()}")
+        if previous and mode != "replace":
+            schema, _, earlier = self._layout(previous)
+            if (columns := rows.schema.simpleString()) != schema.simpleString():
+                raise ValueError(f"{self.path} has the columns {schema.simpleString()}, not {columns}")
+            if (earlier and earlier.key) != (buckets and buckets.key):
+                raise ValueError(f"all batches of {self.path} must be bucketed by the same key, or none")
 
         number = previous.number + 1 if previous else 0
         folder = f"{self.path}/{_BATCH_COLUMN}={number:010d}.{mode}.{name}.{attempt}"
-        layout = {"schema": rows.schema.jsonValue(), "format": self.file_format}
+        layout = {"schema": rows.schema.jsonValue(), "format": self.file_format, "buckets": buckets}
         FileSystem(self.spark, folder).write_new(f"{folder}/{_LAYOUT_FILE}", json.dumps(layout).encode())
+        options = dict(self.file_format.write_options)
+        if buckets:
+            rows, partition_by, options = buckets.arrange(rows), [BUCKET], options | buckets.write_options()
         (
             rows.write.format(self.file_format.name)
-            .options(**self.file_format.write_options)
+            .options(**options)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .save(folder, mode="append", partitionBy=list(partition_by) or None)
         )
@@ -148,13 +220,19 @@ class StoredTable:
 
     def _layout(self, batch: Batch) -> _Layout:
         layout = json.loads(FileSystem(self.spark, self.path).read_bytes(f"{batch.folder}/{_LAYOUT_FILE}"))
-        return _Layout(StructType.fromJson(layout["schema"]), FileFormat(*layout["format"]))
-
-    def _load(self, batches: Sequence[Batch]) -> DataFrame:
-        schema, (format_name, _, options) = self._layout(batches[-1])
-        folders = [batch.folder for batch in batches]
-        rows = self.spark.read.load(folders, format_name, schema, basePath=self.path, **options)
-        return rows.select([column(name) for name in schema.names])
+        buckets = layout.get("buckets") and Buckets(*layout["buckets"])
+        return _Layout(StructType.fromJson(layout["schema"]), FileFormat(*layout["format"]), buckets)
+
+    def _load(
+        self, batches: Sequence[Batch], folders: list[str] | None = None, hashes: Column | None = None
+    ) -> DataFrame:
+        """The rows of some batches, or of some ``folders`` in them, perhaps only those with certain key ``hashes``."""
+        schema, (format_name, _, options), _ = self._layout(batches[-1])
+        if folders is None:
+            folders = [batch.folder for batch in batches]
+        stored = schema if hashes is None else StructType([*schema]).add(KEY_HASH, "long")
+        rows = self.spark.read.load(folders, format_name, stored, basePath=self.path, **options)
+        return (rows if hashes is None else rows.where(hashes)).select([column(name) for name in schema.names])
 
 
 @dataclass(frozen=True)

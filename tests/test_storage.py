@@ -1,4 +1,3 @@
-import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,10 +7,10 @@ from pyspark.sql import functions as F
 from tablelens import workspace
 from tablelens.operators.joins import BROADCAST_SETTING, fits_broadcast
 from tablelens.plans.merging import store_versions
-from tablelens.sources.buckets import BUCKET, append_by_bucket, in_buckets_of
+from tablelens.sources.buckets import Buckets
 from tablelens.sources.stored import StoredTable
 from tablelens.sources.tables import open_table
-from tests.compare import assert_same_rows, plan_of, rows_of
+from tests.compare import assert_same_rows, rows_of
 from tests.sessions import settings
 
 
@@ -47,10 +46,9 @@ def test_a_plain_reader_of_a_merged_table_sees_only_current_rows(spark, table, o
 
 def test_looking_up_one_key_reads_one_bucket(spark, output):
     numbers = StoredTable(spark, output)
-    append_by_bucket(numbers, spark.range(500), "id", "all")
-    part = in_buckets_of(numbers.read(), spark.range(7, 8), "id")
-    assert re.search(rf"PartitionFilters: .*{BUCKET}#\d+ = \d+", plan_of(part))
-    assert (7,) in rows_of(part) and part.count() < 40
+    numbers.append(spark.range(500), "all", buckets=Buckets.for_rows(["id"], 500, rows_each=20, paged=True))
+    part = numbers.read_for(spark.range(7, 8))
+    assert len(part.inputFiles()) == 1 and rows_of(part) == [(7,)]
 
 
 def test_tables_can_live_under_odd_folder_names(spark, tmp_path):
