@@ -29,6 +29,8 @@ class Search:
         decimals: Round scores to this many decimals before ranking.
         below: A query column; the query sees only items whose first key column is lower.
         unlike: A query column; the query sees only items whose key differs from it.
+        radii: A query column and an item column. In place of the best k, find all items whose plain
+            distance is within the sum of both, unranked. Rounding may add an item, but never loses one.
     """
 
     k: int
@@ -40,6 +42,7 @@ class Search:
     decimals: int | None = None
     below: str | None = None
     unlike: str | None = None
+    radii: tuple[str, str] | None = None
 
     def __post_init__(self) -> None:
         if self.k < 1 or (self.below and self.unlike):
@@ -74,12 +77,18 @@ def search_block(queries: Block, items: Block, search: Search) -> pa.Table:
     none = np.empty(0, dtype=np.int64)
     found = [(none, none, np.empty(0), none)]
     for label in queries.members.keys() & items.members.keys():
-        offered = _without_surplus_copies(items.vectors, np.array(items.members[label]), search.k + 1)
+        offered = np.array(items.members[label])
+        if not search.radii:
+            offered = _without_surplus_copies(items.vectors, offered, search.k + 1)
         candidates, all_asking = _Candidates(items.vectors[offered], search), np.array(queries.members[label])
         for part in row_slices(len(all_asking), len(offered)):
             asking = all_asking[part]
-            hidden = _hidden(queries.rows, asking, items.rows, offered, search)
-            query, item, score, rank = candidates.best(queries.vectors[asking], hidden)
+            if search.radii:
+                own, other = queries.rows[search.radii[0]].take(asking), items.rows[search.radii[1]].take(offered)
+                query, item, score, rank = candidates.within(queries.vectors[asking], np.add.outer(own, other))
+            else:
+                hidden = _hidden(queries.rows, asking, items.rows, offered, search)
+                query, item, score, rank = candidates.best(queries.vectors[asking], hidden)
             found.append((asking[query], offered[item], score, rank))
 
     query, item, score, rank = map(np.concatenate, zip(*found))
@@ -118,6 +127,14 @@ class _Candidates:
         self.vectors, self.search = vectors, search
         self.compared = _unit(vectors) if search.cosine else vectors
         self.norms = squared_norms(self.compared)
+        self.error = 8 * (search.dimension + 1) * np.finfo(np.float64).eps
+
+    def within(self, queries: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Like ``best``, for the pairs that may be no farther apart than their entry of ``reach``."""
+        lengths = squared_norms(queries)[:, None] + self.norms
+        distances = lengths - 2 * queries @ self.vectors.T
+        query, item = np.nonzero(distances - self.error * lengths <= reach**2 * (1 + self.error))
+        return query, item, distances[query, item], np.zeros_like(query)
 
     def best(self, queries: np.ndarray, hidden: np.ndarray | None) -> tuple[np.ndarray, ...]:
         """The arrays ``(query, item, score, rank)``, with one entry per hit."""
@@ -125,7 +142,7 @@ class _Candidates:
         query, item = self._shortlist(_unit(queries) if search.cosine else queries, hidden)
         score = np.empty(len(query))
         for pairs in row_slices(len(query), search.dimension):
-            score[pairs] = _score(queries[query[pairs]], self.vectors[item[pairs]], search)
+            score[pairs] = pair_scores(queries[query[pairs]], self.vectors[item[pairs]], search)
 
         order = np.lexsort((item, -score if search.cosine else score, query))
         rank = np.arange(1, len(query) + 1) - np.searchsorted(query, query)
@@ -133,7 +150,7 @@ class _Candidates:
         return query[kept], item[kept], score[kept], rank[rank <= search.k]
 
     def _shortlist(self, queries: np.ndarray, hidden: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-        error = 8 * (self.search.dimension + 1) * np.finfo(np.float64).eps
+        error = self.error
         rounding = 0 if self.search.decimals is None else 2 * 10.0**-self.search.decimals
         last = min(self.search.k, len(self.vectors)) - 1
 
@@ -147,7 +164,8 @@ class _Candidates:
         return np.nonzero(bounds <= np.minimum(cutoff, np.finfo(np.float64).max)[:, None])
 
 
-def _score(queries: np.ndarray, items: np.ndarray, search: Search) -> np.ndarray:
+def pair_scores(queries: np.ndarray, items: np.ndarray, search: Search) -> np.ndarray:
+    """The final score of each query with the item in the same row."""
     if search.cosine:
         score = (_unit(queries) * _unit(items)).sum(axis=1)
     else:

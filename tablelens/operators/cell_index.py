@@ -1,123 +1,191 @@
-"""Approximate nearest neighbours: vectors are sorted into cells, and a query searches only nearby cells.
+"""Nearest neighbours from an index: a two-level tree of *branches* and their *cells*, which is itself a table.
 
-This is an inverted-file index (Jégou, Douze and Schmid, 2011). How many cells a query has to probe
-depends on the data, so that number is measured for the wanted recall instead of being fixed.
-There are about as many cells as vectors per cell, so ten billion vectors have 100,000 centers.
-Sorting costs one comparison per vector and cell, so it pays when it serves more queries than it has cells.
+A table of n vectors gets about ∛n branches, as many cells in each, and as many vectors in each cell. A vector is
+compared with the branches and then only with the cells of the nearest, so ten billion vectors meet some 4,000 centers
+each, out of five million. Every step is a search by ``nearest``, which broadcasts only what measures small.
+
+Each node knows the ``radius`` within which its vectors lie. An exact search skips the nodes that the triangle
+inequality rules out. An approximate one probes only the nearest nodes; how many is measured for the wanted recall.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from typing import ClassVar, Self
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.operators.block_search import VECTOR, Search
+from tablelens.functions.vectors import vector_defect
+from tablelens.operators.block_search import RANK, VECTOR, Search
 from tablelens.operators.filters import sample_rows
-from tablelens.operators.geometry import as_matrix, as_vectors, nearest_center, row_slices, squared_distances
-from tablelens.operators.joins import as_lookup, broadcast_budget
+from tablelens.operators.geometry import as_matrix, as_vectors, settle_centers
 from tablelens.operators.neighbours import nearest, top_hits
+from tablelens.sources.buckets import Buckets
+from tablelens.sources.stored import StoredTable
 from tablelens.workspace import materialize, run_together, ship_package
 
-# Cells are placed on a sample that grows with their number, and probes are measured for a sample of queries.
-POINTS_PER_CELL = 16
+# Centers are fitted on a sample with this many distinct vectors for each, and probes on a sample of queries.
+POINTS_PER_CENTER = 16
 QUERY_SAMPLE = 256
-SETTLING_STEPS = 4
+SETTLING_STEPS = 5
+SMALLEST_CELL = 32
+# A search that would need more probes than this is made exact instead.
+MOST_PROBES = 1000
+BUCKET_VECTORS = 1 << 15
+
+_CARRIED = "_vector"
+# The ticket of a vector is a hash of it below this number.
+_TICKETS = 1 << 53
 
 
 @dataclass(frozen=True)
-class CellIndex:
-    """The cells' centers, and how many of the nearest cells a query probes."""
+class Probes:
+    """How many of the nearest branches a query opens, and how many of the nearest cells in them."""
+
+    branches: int
+    cells: int
+
+    SCHEMA: ClassVar[str] = "branches int, cells int"
 
-    centers: list[list[float]]
-    probes: int
 
-    SCHEMA: ClassVar[str] = "centers array<array<double>>, probes int"
+@dataclass(frozen=True)
+class CellTree:
+    """``nodes`` are ``(branch, cell, embedding, radius)``, with a null cell for a branch. None of them is empty."""
+
+    nodes: DataFrame
+    vectors: StoredTable
 
     @classmethod
-    def fit(cls, queries: DataFrame, items: DataFrame, search: Search, recall: float = 0.97) -> Self:
-        """Place cells among ``items``, and probe enough of them for typical ``queries`` to reach ``recall``."""
+    def build(cls, items: DataFrame, search: Search, nodes: StoredTable, vectors: StoredTable) -> "CellTree":
+        """Store every searchable item, bucketed by its ``cell``, and then the nodes."""
         if search.cosine or search.within or search.below or search.unlike:
-            raise ValueError("the cell index serves plain Euclidean searches; scale vectors to unit length for cosine")
-
-        items = items.select(*search.item_key, VECTOR)
-        asked = materialize(sample_rows(queries.select(*search.query_key, VECTOR), search.query_key, QUERY_SAMPLE))
-        centers, (askers, neighbours) = run_together(
-            items.sparkSession, [lambda: cls._place_cells(items, search), lambda: _true_pairs(asked, items, search)]
+            raise ValueError("the cell tree serves plain Euclidean searches; scale vectors to unit length for cosine")
+        ship_package(items.sparkSession)
+        size, branches, cells = _fit_centers(items, search.dimension)
+        descent = Search(1, search.item_key, ["branch"], dimension=search.dimension)
+        placed = _descend(items, branches, descent).withColumnRenamed("distance", "_from_branch")
+        placed = _descend(placed, cells, replace(descent, item_key=["cell"], within=["branch"]))
+        buckets = Buckets.for_rows(["cell"], size, BUCKET_VECTORS, paged=True)
+        placed = vectors.replace(placed.withColumnRenamed("distance", "_from_cell"), buckets=buckets)
+
+        farthest = F.when(F.isnull("cell"), F.max("_from_branch")).otherwise(F.max("_from_cell"))
+        node = F.struct("branch", "cell").alias("node")
+        radii = placed.groupingSets([["branch"], ["branch", "cell"]], "branch", "cell").agg(farthest.alias("farthest"))
+        centers = cells.unionByName(branches, allowMissingColumns=True).select(node, VECTOR)
+        measured = radii.select(node, F.sqrt("farthest").alias("radius")).join(centers.hint("merge"), "node")
+        return cls(nodes.replace(measured.select("node.*", VECTOR, "radius")), vectors)
+
+    def tune(self, queries: DataFrame, search: Search, recall: float = 0.98) -> Probes | None:
+        """The fewest probes with which typical ``queries`` reach ``recall``; None if only an exact search is safe."""
+        key = list(search.query_key)
+        asked = materialize(sample_rows(queries.select(*key, VECTOR), key, QUERY_SAMPLE))
+        branch_search, cell_search = _node_searches(search, Probes(MOST_PROBES, MOST_PROBES))
+        items = self.vectors.read().select(*search.item_key, "branch", "cell", VECTOR)
+        true_hits, ranked_branches = run_together(
+            queries.sparkSession,
+            [
+                lambda: materialize(nearest(asked, items, search).drop(RANK)),
+                lambda: nearest(asked, self._branches, branch_search, few_items=True),
+            ],
         )
-        if not len(centers) or not len(askers):
-            return cls([[0.0] * search.dimension], 1)
-        homes = nearest_center(neighbours, centers)[0]
-        distances = (squared_distances(asker[None], centers)[0] for asker in askers)
-        needed = [np.count_nonzero(found <= found[home]) for found, home in zip(distances, homes)]
-        return cls(centers.tolist(), int(np.quantile(needed, recall, method="higher")))
 
-    @classmethod
-    def _place_cells(cls, items: DataFrame, search: Search) -> np.ndarray:
-        """As many centers as the square root of the number of items, settled by Lloyd's passes in Spark."""
-        size = items.count()
-        cells, ticket = math.isqrt(size), F.pmod(F.xxhash64(*search.item_key), F.lit(max(size, 1)))
-        training = materialize(items.where(ticket < POINTS_PER_CELL * cells))
-        seeds = sample_rows(training, search.item_key, cells).toArrow()[VECTOR]
-        centers = np.unique(as_matrix(seeds, search.dimension)[1], axis=0)
-        for _ in range(SETTLING_STEPS):
-            if not len(centers):
-                break
-            placed = cls(centers.tolist(), 1)._with_cells(training, 1)
-            means = placed.select("cell", F.posexplode(VECTOR)).groupBy("cell", "pos").agg(F.avg("col"), F.count("*"))
-            # Cells that can't fill a result are dissolved, so even one probe finds k hits.
-            filled = means.toDF("cell", "axis", "mean", "points").where(F.col("points") >= search.k).toArrow()
-            filled = filled.sort_by([("cell", "ascending"), ("axis", "ascending")])
-            settled = centers[np.unique(filled["cell"].to_numpy())]
-            centers = filled["mean"].to_numpy().astype(np.float32).astype(np.float64).reshape(-1, search.dimension)
-        return settled if len(centers) else centers
-
-    def sort_items(self, items: DataFrame) -> DataFrame:
-        """The searchable items, each with its ``cell``, laid out so that a stored copy can be read by cell."""
-        return self._with_cells(items, 1).hint("rebalance", "cell").sortWithinPartitions("cell")
-
-    def nearest(self, queries: DataFrame, sorted_items: DataFrame, search: Search) -> DataFrame:
-        """Search the stored result of ``sort_items``. Distances are true ones; only candidates can be missed."""
-        probing = materialize(self._with_cells(queries, self.probes))
-        [probed] = probing.agg(F.collect_set("cell")).first()
-        nearby = sorted_items.where(F.col("cell").isin(probed))
-        hits_by_cell = nearest(probing, nearby, replace(search, within=["cell"]))
-        return top_hits(hits_by_cell.drop("cell"), search)
-
-    def _with_cells(self, side: DataFrame, count: int) -> DataFrame:
-        """One row for each of a searchable vector's ``count`` nearest cells."""
-        spark, matrix = side.sparkSession, np.array(self.centers)
-        if matrix.nbytes > broadcast_budget(spark):
-            return _with_cells_by_search(side, matrix, count)
-        ship_package(spark)
-        shared = spark.sparkContext.broadcast(matrix)
-
-        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            centers = shared.value
-            for batch in batches:
-                positions, block = as_matrix(batch[VECTOR], centers.shape[1])
-                for part in row_slices(len(block), len(centers) * count):
-                    cells = np.argpartition(squared_distances(block[part], centers), count - 1, axis=1)[:, :count]
-                    yield batch.take(positions[part].repeat(count)).append_column("cell", pa.array(cells.ravel()))
-
-        return side.mapInArrow(place, side.withColumn("cell", F.lit(0).cast("long")).schema)
-
-
-def _with_cells_by_search(side: DataFrame, centers: np.ndarray, count: int) -> DataFrame:
-    """The nearest cells among centers that are too large to broadcast, from an exact search per distinct vector."""
-    cells = side.sparkSession.createDataFrame(pa.table({"cell": np.arange(len(centers)), VECTOR: as_vectors(centers)}))
-    search = Search(k=count, query_key=["_digest"], item_key=["cell"], dimension=centers.shape[1])
-    keyed = side.withColumn("_digest", F.xxhash64(F.size(VECTOR), VECTOR))
-    hits = nearest(keyed.select("_digest", VECTOR).dropDuplicates(["_digest"]), materialize(cells), search)
-    return keyed.join(as_lookup(materialize(hits.select("_digest", "cell"))), "_digest").drop("_digest")
-
-
-def _true_pairs(asked: DataFrame, items: DataFrame, search: Search) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors of the sampled queries and of their exact nearest items, a row per pair."""
-    hits = nearest(asked, items, search).join(asked.withColumnRenamed(VECTOR, "asker"), list(search.query_key))
-    pairs = items.join(F.broadcast(materialize(hits)), list(search.item_key)).select("asker", VECTOR).toArrow()
-    return as_matrix(pairs["asker"], search.dimension)[1], as_matrix(pairs[VECTOR], search.dimension)[1]
+        def needed(ranked: DataFrame, level: str, share: float) -> float:
+            found = true_hits.join(ranked.select(*key, level, RANK), [*key, level], "left")
+            ranks = sorted(rank or math.inf for (rank,) in found.select(RANK).collect())
+            return max(ranks[int(share * len(ranks) - 1e-9)], search.k) if ranks else math.inf
+
+        # Half of the allowed misses may happen at the branches.
+        branches = needed(ranked_branches, "branch", (1 + recall) / 2)
+        if branches == math.inf:
+            return None
+        opened = _descend(asked, self._branches.drop("radius"), replace(branch_search, k=branches)).drop("distance")
+        cells = needed(top_hits(nearest(opened, self._cells, cell_search, few_items=True), cell_search), "cell", recall)
+        return None if cells == math.inf else Probes(branches, cells)
+
+    def nearest(self, queries: DataFrame, search: Search, probes: Probes | None = None) -> DataFrame:
+        """The rows of ``nearest``; with ``probes`` only nearly, though every distance is a true one."""
+        if probes:
+            return self._search_cells(self._nearest_cells(queries, search, probes), search)
+        # The k-th of any k hits bounds how far a query has to look.
+        key = list(search.query_key)
+        first_hits = self.nearest(queries.select(*key, VECTOR), replace(search, decimals=None), Probes(1, 1))
+        rounding = 0 if search.decimals is None else 10.0**-search.decimals
+        reach = materialize(first_hits.groupBy(key).agg(F.sqrt(F.max("distance") + rounding).alias("_reach")))
+        probing = queries.join(reach.hint("merge"), key)
+        for nodes, node_search in zip((self._branches, self._cells), _node_searches(search, Probes(1, 1))):
+            probing = _descend(probing, nodes, replace(node_search, radii=("_reach", "radius")))
+            probing = probing.drop("distance", "radius")
+        return self._search_cells(probing.drop("_reach"), search)
+
+    @property
+    def _branches(self) -> DataFrame:
+        return self.nodes.where(F.isnull("cell")).drop("cell")
+
+    @property
+    def _cells(self) -> DataFrame:
+        return self.nodes.where(F.isnotnull("cell"))
+
+    def _nearest_cells(self, queries: DataFrame, search: Search, probes: Probes) -> DataFrame:
+        branch_search, cell_search = _node_searches(search, probes)
+        opened = _descend(queries, self._branches.drop("radius"), branch_search).drop("distance")
+        ranked = nearest(opened.select(*search.query_key, "branch", VECTOR), self._cells, cell_search, few_items=True)
+        chosen = top_hits(ranked, cell_search).select(*search.query_key, "cell")
+        return queries.join(chosen.hint("merge"), list(search.query_key))
+
+    def _search_cells(self, probing: DataFrame, search: Search) -> DataFrame:
+        probing = materialize(probing.drop("branch"))
+        items = self.vectors.read_for(probing).drop("branch", "_from_branch", "_from_cell")
+        return top_hits(nearest(probing, items, replace(search, within=["cell"])).drop("cell"), search)
+
+
+def _node_searches(search: Search, probes: Probes) -> tuple[Search, Search]:
+    """The searches among branches and cells. At least k nodes are opened, so that k hits are found if there are k."""
+    return (
+        Search(max(probes.branches, search.k), search.query_key, ["branch"], (), search.dimension),
+        Search(max(probes.cells, search.k), search.query_key, ["cell"], ["branch"], search.dimension),
+    )
+
+
+def _descend(rows: DataFrame, nodes: DataFrame, search: Search) -> DataFrame:
+    """``nearest`` among nodes, in which the rows keep their vectors for the next level."""
+    hits = nearest(rows.withColumn(_CARRIED, F.col(VECTOR)), nodes, search, few_items=True)
+    return hits.withColumnRenamed(_CARRIED, VECTOR).drop(RANK)
+
+
+def _fit_centers(items: DataFrame, dimension: int) -> tuple[int, DataFrame, DataFrame]:
+    """The number of searchable items, and the centers of the branches and of their cells.
+
+    Vectors are sampled by their own hash, so that any number of copies counts as one.
+    """
+    ticket = F.pmod(F.xxhash64(VECTOR), F.lit(_TICKETS)).alias("ticket")
+    sound = items.where(F.isnull(vector_defect(F.col(VECTOR), dimension))).select(ticket, VECTOR)
+    size, distinct = sound.agg(F.count("*"), F.approx_count_distinct("ticket")).first()
+    branch_count = max(math.ceil(math.cbrt(distinct)), 1)
+
+    def drawn(rows: DataFrame, vectors_per_center: float) -> DataFrame:
+        return rows.where(F.col("ticket") * float(vectors_per_center) < POINTS_PER_CENTER * _TICKETS)
+
+    branch_size = distinct / branch_count
+    sample = materialize(drawn(sound, min(max(branch_count, SMALLEST_CELL), branch_size)).dropDuplicates(["ticket"]))
+    top_sample = drawn(sample, branch_size).withColumn("tree", F.lit("whole"))
+    branches = _k_means(top_sample, ["tree"], "branch", dimension).drop("tree")
+    routed = _descend(sample, branches, Search(1, ["ticket"], ["branch"], dimension=dimension))
+    cells = _k_means(routed, ["branch"], "cell", dimension)
+    return size, branches.join(cells.select("branch").distinct(), "branch", "left_semi"), cells
+
+
+def _k_means(sample: DataFrame, groups: Sequence[str], name: str, dimension: int) -> DataFrame:
+    """A center for every ``POINTS_PER_CENTER`` points of each group, named by the ticket of the point it began at."""
+
+    def fit(points: pa.Table) -> pa.Table:
+        points = points.sort_by("ticket")
+        matrix, count = as_matrix(points[VECTOR], dimension)[1], math.ceil(len(points) / POINTS_PER_CENTER)
+        centers = as_vectors(settle_centers(matrix, matrix[:count], SETTLING_STEPS))
+        return points[:count].select([*groups, "ticket"]).append_column(VECTOR, centers.cast(points[VECTOR].type))
+
+    points = sample.select(*groups, "ticket", VECTOR)
+    fitted = points.groupBy(*groups).applyInArrow(fit, points.schema.toNullable())
+    return materialize(fitted.withColumnRenamed("ticket", name))

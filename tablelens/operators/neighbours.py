@@ -42,6 +42,8 @@ def nearest(
 
 def top_hits(candidates: DataFrame, search: Search) -> DataFrame:
     """Rank each query's candidates, from wherever they came, and keep the best k."""
+    if search.radii:
+        return candidates
     score = F.desc(search.score) if search.cosine else F.asc(search.score)
     return first_per_group(candidates, search.query_key, [score, *search.item_key], search.k, RANK)
 

@@ -1,55 +1,76 @@
 """Building and maintaining stored, searchable tables of vectors."""
 
 import uuid
+from dataclasses import astuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.functions.vectors import DIMENSION, vector_defect
 from tablelens.operators.block_search import Search
-from tablelens.operators.cell_index import CellIndex
+from tablelens.operators.cell_index import CellTree, Probes
 from tablelens.operators.embedding import WORD_COUNTS, Encoder, embed
 from tablelens.operators.retrieval import build_index, chunk_text
+from tablelens.operators.slot_index import build_slot_index
 from tablelens.plans.merging import newer_versions, store_versions
-from tablelens.sources.buckets import append_by_bucket
-from tablelens.sources.saved_models import save_model
+from tablelens.sources.buckets import Buckets
 from tablelens.sources.stored import OutputFolder, StoredTable
+from tablelens.sources.tables import small_table
 from tablelens.workspace import run_together
 
+# With its vector a chunk takes about 2 KB, so a bucket has some 64 MB.
+BUCKET_CHUNKS = 1 << 15
+
 
 def index_documents(
-    documents: DataFrame, output: str, batch: str, encoder: Encoder = WORD_COUNTS, bucketed: bool = False
+    documents: DataFrame,
+    output: str,
+    batch: str,
+    encoder: Encoder = WORD_COUNTS,
+    bucketed: bool = False,
+    bucket_chunks: int = BUCKET_CHUNKS,
 ) -> StoredTable:
     """Chunk, embed and append ``(doc_id, text)`` rows. A ``batch`` that is stored already is skipped.
 
-    A ``bucketed`` table costs a shuffle to write, and lets a few questions skip most other documents.
+    A ``bucketed`` table costs a shuffle to write. In return, questions about some of its documents read about the
+    same number of bytes however large it grows.
     """
-    index, chunks = StoredTable(documents.sparkSession, output), build_index(documents, encoder)
+    index, buckets = StoredTable(documents.sparkSession, output), None
     require_dimension(index, encoder.dimension)
-    if bucketed:
-        append_by_bucket(index, chunks, "doc_id", batch)
-    else:
-        index.append(chunks, batch)
+    if bucketed and not index.has(batch):
+        buckets = Buckets.for_rows(["doc_id"], chunk_text(documents.select("text")).count(), bucket_chunks, paged=True)
+    index.append(build_index(documents, encoder), batch, buckets=buckets)
+    return index
+
+
+def index_words(documents: DataFrame, output: str, batch: str, encoder: Encoder = WORD_COUNTS) -> StoredTable:
+    """Append a batch of documents to an inverted index for ``search_slot_index``. Vectors must not be negative."""
+    index = StoredTable(documents.sparkSession, output)
+    index.append(build_slot_index(build_index(documents, encoder), encoder.dimension), batch)
     return index
 
 
-def upsert_documents(uploads: DataFrame, output: str, encoder: Encoder = WORD_COUNTS) -> StoredTable:
+def upsert_documents(
+    uploads: DataFrame, output: str, encoder: Encoder = WORD_COUNTS, bucket_chunks: int = BUCKET_CHUNKS
+) -> StoredTable:
     """Merge ``(doc_id, path, uploaded_at, text)`` rows, so that each path has the chunks of its latest upload.
 
-    Only uploads that win are embedded. One without text leaves a row without a chunk, which keeps an
-    older upload from coming back; ``current_chunks`` reads the table without those rows. The
-    table's ``folder()`` holds no chunk of a replaced version.
+    Only uploads that win are embedded, and only the buckets of their paths are rewritten. One without text leaves a
+    row without a chunk, which keeps an older upload from coming back; ``current_chunks`` reads the table without
+    those rows. The table's ``folders()`` hold no chunk of a replaced version.
     """
     index = StoredTable(uploads.sparkSession, output)
     require_dimension(index, encoder.dimension)
     winners = newer_versions(uploads, index, ["path"], ["uploaded_at", "doc_id"])
     chunks = chunk_text(winners.select("path", "version", "doc_id", "text"), keep_empty=True)
-    store_versions(embed(chunks, "chunk", encoder), index, ["path"])
+    store_versions(embed(chunks, "chunk", encoder), index, ["path"], bucket_chunks)
     return index
 
 
-def current_chunks(index: StoredTable) -> DataFrame:
-    return index.read().where(F.isnotnull("chunk_no")).drop("version")
+def current_chunks(index: StoredTable, questions: DataFrame | None = None) -> DataFrame:
+    """The stored chunks; with ``questions``, no more than it takes to cover the documents that these name."""
+    rows = index.read() if questions is None else index.read_for(questions.select("doc_id"))
+    return rows.where(F.isnotnull("chunk_no")).drop("version")
 
 
 def append_vectors(vectors: DataFrame, output: str, batch: str, dimension: int = DIMENSION) -> OutputFolder:
@@ -66,22 +87,25 @@ def append_vectors(vectors: DataFrame, output: str, batch: str, dimension: int =
     return tables
 
 
-def store_cell_index(items: DataFrame, typical_queries: DataFrame, search: Search, output: str) -> OutputFolder:
-    """Prepare vectors for approximate searches. Tables: the ``index``, and the ``vectors`` sorted by cell."""
-    tables, index = OutputFolder(items.sparkSession, output), CellIndex.fit(typical_queries, items, search)
-    # Both get one name, so a search that overlaps a rebuild can't pair new cells with old centers.
-    build = uuid.uuid4().hex
-    tables.table("vectors").replace(index.sort_items(items), build)
-    save_model(index, tables.table("index"), build)
+def store_cell_index(items: DataFrame, typical_queries: DataFrame | None, search: Search, output: str) -> OutputFolder:
+    """Index vectors in a ``CellTree``. With ``typical_queries``, it is tuned for approximate searches too.
+
+    Each build has a folder of its own with the tables ``nodes`` and ``vectors``. The table ``index`` names the last
+    finished build, so a search that overlaps a rebuild can't pair new cells with old centers.
+    """
+    tables, build = OutputFolder(items.sparkSession, output), f"build-{uuid.uuid4().hex}"
+    tree = CellTree.build(items, search, tables.table(f"{build}/nodes"), tables.table(f"{build}/vectors"))
+    probes = None if typical_queries is None else tree.tune(typical_queries, search)
+    row = build, probes and astuple(probes)
+    tables.table("index").replace(small_table(tables.spark, [row], f"build string, probes struct<{Probes.SCHEMA}>"))
     return tables
 
 
-def search_cell_index(tables: OutputFolder, queries: DataFrame, search: Search) -> DataFrame:
-    """Nearly all of each query's nearest stored vectors, reading only the cells that the queries probe."""
-    indexes, vectors = tables.table("index"), tables.table("vectors")
-    build = indexes.newest()
-    index = CellIndex(*indexes.read_batch(build).first())
-    return index.nearest(queries, vectors.read_batch(vectors.newest(build.name)), search)
+def search_cell_index(tables: OutputFolder, queries: DataFrame, search: Search, exact: bool = False) -> DataFrame:
+    """Each query's nearest stored vectors: nearly all of them, or all if ``exact`` is set or the index isn't tuned."""
+    build, probes = tables.read("index").first()
+    tree = CellTree(tables.read(f"{build}/nodes"), tables.table(f"{build}/vectors"))
+    return tree.nearest(queries, search, None if exact or probes is None else Probes(*probes))
 
 
 def require_dimension(index: StoredTable, dimension: int) -> None:

@@ -11,7 +11,8 @@ from tablelens.functions.vectors import word_count_weights
 from tablelens.models.pretrained import OnnxSentenceEncoder
 from tablelens.operators import retrieval
 from tablelens.operators.embedding import WORD_COUNTS, Encoder, embed_distinct
-from tablelens.plans.indexing import current_chunks, index_documents, upsert_documents
+from tablelens.operators.slot_index import search_slot_index
+from tablelens.plans.indexing import current_chunks, index_documents, index_words, upsert_documents
 from tablelens.queries.lender import describe_vectors, open_questions, report_hits
 from tablelens.sources.tables import read_table
 from tablelens.workspace import scratch_folder
@@ -80,12 +81,26 @@ def retrieve_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_hits(spark, data_dir).select(*HIT_COLUMNS)
 
 
+def retrieve_from_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hits of ``retrieve_chunks`` from a stored index, of which only the asked reports' parts are read."""
+    reports, questions = read_table(spark, data_dir, "reports", spread=True), read_table(spark, data_dir, "questions")
+    index = index_documents(reports, scratch_folder(spark, "index"), "reports", bucketed=True)
+    return retrieval.retrieve_chunks(questions, current_chunks(index, questions)).select(*HIT_COLUMNS)
+
+
 def library_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the questions that name no document, the five nearest chunks of all reports."""
     index = retrieval.build_index(read_table(spark, data_dir, "reports", spread=True))
     return retrieval.search_library(open_questions(spark, data_dir), index).select(*HIT_COLUMNS)
 
 
+def library_search_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hits of ``library_search`` from a stored inverted index, which leaves most chunks unscored."""
+    reports = read_table(spark, data_dir, "reports", spread=True)
+    index = index_words(reports, scratch_folder(spark, "words"), "reports").read()
+    return search_slot_index(open_questions(spark, data_dir), index, reports).select(*HIT_COLUMNS)
+
+
 def assemble_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every question about a known report, its retrieved chunks as one text."""
     questions = read_table(spark, data_dir, "questions").dropna(subset="question")

@@ -76,3 +76,6 @@ QA_PROMPTS = f"""
 SELECT question_id, hit_rank, 'Context: ' || chunk || ' Question: ' || question || ' Answer:' AS prompt
 FROM ({_REPORT_HITS})
 """
+
+RETRIEVE_FROM_INDEX = RETRIEVE_CHUNKS
+LIBRARY_SEARCH_INDEXED = LIBRARY_SEARCH

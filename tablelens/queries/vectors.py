@@ -42,6 +42,13 @@ def knn_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_cell_index(index, queries, FIVE_NEAREST).select(*_HIT, "distance")
 
 
+def knn_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly the five nearest passages, from only those cells of an index that their radii don't rule out."""
+    queries, passages = _sides(spark, data_dir)
+    index = store_cell_index(passages, None, FIVE_NEAREST, scratch_folder(spark, "cells"))
+    return search_cell_index(index, queries, FIVE_NEAREST, exact=True).select(*_HIT, "distance")
+
+
 def vector_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the passages quarter by quarter, and say of each whether it was stored or quarantined."""
     vectors, output = read_table(spark, data_dir, "passage_vectors"), scratch_folder(spark, "vectors")

@@ -36,3 +36,5 @@ SELECT vec_id, collection_id,
         AS squared_length
 FROM passage_vectors
 """
+
+KNN_INDEXED = KNN_L2

@@ -4,7 +4,6 @@ import numpy as np
 import pytest
 
 from tablelens.operators.block_search import Search
-from tablelens.operators.cell_index import CellIndex
 from tablelens.operators.joins import BROADCAST_SETTING
 from tablelens.operators.neighbours import nearest
 from tests.compare import assert_same_rows, plan_of, rows_of
@@ -66,40 +65,3 @@ def test_every_strategy_finds_what_comparing_all_pairs_finds(
         hits = nearest(asking, offered.coalesce(2), search, block_rows=16)
     assert operator in plan_of(hits)
     assert_same_rows(rows_of(hits, "query", "hit_rank", "item", search.score), all_pairs(queries, items, search))
-
-
-def test_the_cell_index_reaches_its_recall_from_a_few_cells(table):
-    dice = np.random.default_rng(4)
-    topics = dice.normal(size=(60, 24))
-    items, queries = (
-        topics[dice.integers(60, size=count)] + dice.normal(0, 0.4, (count, 24)) for count in (20_000, 600)
-    )
-    offered = table("item long, embedding array<float>", enumerate(items.tolist()))
-    asking = table("query long, embedding array<float>", enumerate(queries.tolist()))
-    search = replace(PLAIN, dimension=24)
-
-    index = CellIndex.fit(asking.where("query < 200"), offered, search)
-    held_out = asking.where("query >= 200")
-    found = set(rows_of(index.nearest(held_out, index.sort_items(offered), search), "query", "item"))
-    exact = set(rows_of(nearest(held_out, offered, search), "query", "item"))
-    assert index.probes <= len(index.centers) / 10
-    assert len(found) == len(exact) and len(found & exact) >= 0.93 * len(exact)
-    assert index == CellIndex.fit(asking.where("query < 200"), offered.repartition(3), search)
-
-
-def test_probing_all_cells_is_exact_also_when_the_items_are_the_small_side(spark, table):
-    queries, items = made_up_rows(200, 0), made_up_rows(10, 1)
-    asking = table("query long, shelf long, embedding array<float>", queries)
-    offered = table("item long, shelf long, embedding array<float>", items).drop("shelf")
-    index = CellIndex([[-1.0, 0.0, 0.0], [1.0, 0.0, 0.0]], probes=2)
-    with settings(spark, **{BROADCAST_SETTING: "5000"}):
-        hits = index.nearest(asking, index.sort_items(offered), PLAIN)
-    assert_same_rows(rows_of(hits, "query", "hit_rank", "item", "distance"), all_pairs(queries, items, PLAIN))
-
-
-def test_centers_beyond_the_broadcast_budget_give_the_same_cells(spark, table):
-    index = CellIndex(np.random.default_rng(0).normal(size=(40, 3)).tolist(), 1)
-    offered = table("item long, shelf long, embedding array<float>", made_up_rows(200, 1) * 2)
-    expected = rows_of(index.sort_items(offered), "item", "shelf", "cell")
-    with settings(spark, **{BROADCAST_SETTING: "500"}):
-        assert_same_rows(rows_of(index.sort_items(offered), "item", "shelf", "cell"), expected)
