@@ -61,14 +61,26 @@ def running_context(turns: DataFrame, block_turns: int = BLOCK_TURNS) -> DataFra
 
 def conversation_memory(turns: DataFrame, block_turns: int = BLOCK_TURNS) -> DataFrame:
     """One row per conversation: its number of distinct ``turns``, its ``last_turn`` and its ``memory``."""
-    return (
-        _blocks(turns, block_turns)
-        .groupBy("conv_id")
-        .agg(
-            F.sum(F.size("entries")).alias("turns"),
-            F.max(F.array_max("entries.turn")).alias("last_turn"),
-            joined_in_order(_memory(F.col("entries")), "block").alias("memory"),
-        )
+    return joined_memories(block_memories(turns, block_turns))
+
+
+def block_memories(turns: DataFrame, block_turns: int = BLOCK_TURNS) -> DataFrame:
+    """``conversation_memory`` for each ``block`` of turns on its own. Works on streams too."""
+    return _blocks(turns, block_turns).select(
+        "conv_id",
+        "block",
+        F.size("entries").alias("turns"),
+        F.array_max("entries.turn").alias("last_turn"),
+        _memory(F.col("entries")).alias("memory"),
+    )
+
+
+def joined_memories(blocks: DataFrame) -> DataFrame:
+    """Put the ``block_memories`` of each conversation together."""
+    return blocks.groupBy("conv_id").agg(
+        F.sum("turns").alias("turns"),
+        F.max("last_turn").alias("last_turn"),
+        joined_in_order("memory", "block").alias("memory"),
     )
 
 

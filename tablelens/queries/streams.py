@@ -97,8 +97,9 @@ def stream_retrieve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_chat_memory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each conversation's memory current from messages that arrive late, out of order or twice."""
-    output = _output(spark)
-    documents.remember_arriving_turns(_arriving(spark, data_dir, "chat_turns"), output.path).awaitTermination()
+    turns, output = read_table(spark, data_dir, "chat_turns"), _output(spark)
+    arriving, partitions = replay(turns, BATCHES), _state_partitions(turns)
+    documents.remember_arriving_turns(arriving, output.path, partitions=partitions).awaitTermination()
     return documents.current_memories(output)
 
 

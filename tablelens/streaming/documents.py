@@ -1,20 +1,20 @@
 """Indexing documents, looking up questions and remembering conversations as they arrive.
 
-``every`` is the pause between batches, as in ``start_batches``.
+``every`` is the pause between batches, as in ``start_batches``, and ``partitions`` divides a stream's
+state, as in ``state_on_disk``.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablelens.operators.conversations import conversation_memory
+from tablelens.operators.conversations import block_memories, joined_memories
 from tablelens.operators.embedding import WORD_COUNTS, Encoder
 from tablelens.operators.ordering import best_per_group
 from tablelens.operators.retrieval import build_index, retrieve_chunks
 from tablelens.plans.indexing import current_chunks, require_dimension
-from tablelens.sources.buckets import append_by_bucket, in_buckets_of
 from tablelens.sources.stored import OutputFolder, StoredTable
-from tablelens.streaming.sinks import start_batches
+from tablelens.streaming.sinks import start_batches, start_updates, state_on_disk
 
 
 def index_arriving_documents(
@@ -36,37 +36,42 @@ def retrieve_for_arriving_questions(
 ) -> StreamingQuery:
     """Append each question's nearest chunks to ``hits``, or the question to ``unmatched`` if there are none.
 
-    Every batch searches the index as it is stored by then; of a bucketed index, only the buckets it needs.
+    Every batch searches the index as it is stored by then; of a bucketed index, only the parts it needs.
     """
     require_dimension(index, encoder.dimension)
     tables = OutputFolder(stream.sparkSession, output)
 
     def look_up(questions: DataFrame, batch: str) -> None:
-        chunks = in_buckets_of(current_chunks(index), questions, "doc_id")
+        chunks = current_chunks(index, questions)
         hits = tables.table("hits").append(retrieve_chunks(questions, chunks, encoder, k), batch)
         tables.table("unmatched").append(questions.join(hits, "question_id", "left_anti"), batch)
 
     return start_batches(stream, output, look_up, every)
 
 
-def remember_arriving_turns(stream: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+def remember_arriving_turns(
+    stream: DataFrame, output: str, every: str | None = None, partitions: int | None = None
+) -> StreamingQuery:
     """Keep ``current_memories`` up to date from messages that may be late or repeated.
 
-    A turn can arrive any time later, so messages are kept in the table ``turns`` and not in streaming
-    state. A batch reads only the buckets of the conversations it touches, and appends their rebuilt
-    memories to ``memories``.
+    A turn can arrive any time later, so there is no watermark. The stream's state holds the turns of each block of
+    each conversation. A batch reads nothing that was stored, and appends to ``memories`` only the blocks that it
+    changes, however long their conversations are.
     """
-    tables = OutputFolder(stream.sparkSession, output)
-    log, memories = tables.table("turns"), tables.table("memories")
+    memories = OutputFolder(stream.sparkSession, output).table("memories")
+    with state_on_disk(stream.sparkSession, partitions):
+        return start_updates(block_memories(stream), output, memories, memories.append, every)
+
 
-    def remember(turns: DataFrame, batch: str) -> None:
-        touched = append_by_bucket(log, turns, "conv_id", batch).select("conv_id").distinct()
-        said = in_buckets_of(log.read(), touched, "conv_id").join(touched, "conv_id", "left_semi")
-        memories.append(conversation_memory(said), batch)
+def current_memories(tables: OutputFolder) -> DataFrame:
+    """One row per conversation from the output of ``remember_arriving_turns``."""
+    return joined_memories(_latest_blocks(tables))
 
-    return start_batches(stream.select("conv_id", "turn", "role", "text"), output, remember, every)
 
+def compact_memories(tables: OutputFolder) -> None:
+    """Store ``memories`` anew without the outdated versions of its blocks. The stream must be stopped meanwhile."""
+    tables.table("memories").replace(_latest_blocks(tables))
 
-def current_memories(tables: OutputFolder) -> DataFrame:
-    """One row per conversation from the output of ``remember_arriving_turns``: the one that has seen most turns."""
-    return best_per_group(tables.read("memories"), ["conv_id"], [F.desc("turns")])
+
+def _latest_blocks(tables: OutputFolder) -> DataFrame:
+    return best_per_group(tables.read("memories"), ["conv_id", "block"], [F.desc("turns")])

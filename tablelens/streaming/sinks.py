@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tablelens.sources.stored import OutputFolder
+from tablelens.sources.stored import StoredTable
 from tablelens.workspace import PARTITIONS_SETTING, session_setting
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -34,18 +34,19 @@ def start_files(stream: DataFrame, output: str, name: str, every: str | None) ->
     return _start(stream.writeStream.format("parquet").option("path", f"{output}/{name}"), output, every)
 
 
-def start_snapshots(stream: DataFrame, output: str, name: str, every: str | None) -> StreamingQuery:
-    """Replace the table ``name`` by an aggregate's complete result after every batch."""
-    table = OutputFolder(stream.sparkSession, output).table(name)
+def start_updates(
+    aggregate: DataFrame, output: str, table: StoredTable, store: Callable[[DataFrame, str], object], every: str | None
+) -> StreamingQuery:
+    """Have ``store`` write the groups that each batch changes to ``table``, in one action, under the batch's name."""
 
-    def store(rows: DataFrame, batch: str) -> None:
+    def store_once(changed: DataFrame, batch: str) -> None:
         if table.has(batch):
             # The rows were stored before the stop, but the stream's state only advances if they are computed.
-            rows.write.format("noop").mode("append").save()
+            changed.write.format("noop").mode("append").save()
         else:
-            table.replace(rows, batch)
+            store(changed, batch)
 
-    return start_batches(stream, output, store, every, "complete")
+    return start_batches(aggregate, output, store_once, every, "update")
 
 
 @contextmanager

@@ -20,13 +20,16 @@ from tablelens.operators.regression import LinearModel
 from tablelens.operators.trends import Trend, points_by_request
 from tablelens.operators.variants import Spellings
 from tablelens.plans.loading import store_csv_batch
+from tablelens.plans.merging import store_versions
 from tablelens.sources.csv_records import without_large_content
 from tablelens.sources.files import Folder
 from tablelens.sources.saved_models import load_model
 from tablelens.sources.stored import OutputFolder, StoredTable
-from tablelens.streaming.sinks import start_batches, start_files, start_snapshots, state_on_disk
+from tablelens.streaming.sinks import start_batches, start_files, start_updates, state_on_disk
 from tablelens.workspace import cached
 
+BUCKET_VALUES = 1 << 15
+
 # JSON would otherwise cut times to milliseconds, and so give different rows the same digest.
 _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
@@ -80,10 +83,14 @@ def clean_arriving_rows(
 def count_arriving_values(
     stream: DataFrame, key: str, output: str, every: str | None = None, partitions: int | None = None
 ) -> StreamingQuery:
-    """Keep ``value_counts`` of the non-numeric columns current. Each batch stores a complete version."""
-    counts = text_value_counts(stream, key)
+    """Keep ``value_counts`` of the non-numeric columns current. A batch rewrites only the buckets of its values."""
+    table = OutputFolder(stream.sparkSession, output).table("value_counts")
+
+    def store(changed: DataFrame, batch: str) -> None:
+        store_versions(changed, table, ["column_name", "value_text"], BUCKET_VALUES, batch)
+
     with state_on_disk(stream.sparkSession, partitions):
-        return start_snapshots(counts, output, "value_counts", every)
+        return start_updates(text_value_counts(stream, key), output, table, store, every)
 
 
 def plot_arriving_rows(
