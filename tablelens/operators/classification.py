@@ -1,4 +1,4 @@
-"""Logistic regression: fitted by MLlib, and applied as a plain column expression."""
+"""Logistic regression: fitted by Newton's method or, if it is large, by MLlib, and applied as a column expression."""
 
 import logging
 from collections.abc import Sequence
@@ -11,11 +11,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens.errors import InvalidRequest
 from tablelens.functions.columns import column, column_types, constant, finite, number
+from tablelens.operators.class_table import ClassTable, fit_class_table
 from tablelens.operators.features import check_model_columns, is_usable
 from tablelens.operators.filters import select_columns
-from tablelens.operators.joins import BROADCAST_SETTING, fits_broadcast
+from tablelens.operators.joins import fits_broadcast
+from tablelens.operators.newton import fit_by_newton
 from tablelens.sources.tables import small_table
 from tablelens.workspace import materialize
 
@@ -23,10 +24,13 @@ log = logging.getLogger(__name__)
 
 # The optimizer keeps about this many vectors of the model's size, and broadcasts one in every pass.
 OPTIMIZER_VECTORS = 24
+# A model of this size is broadcast even if the session's budget is lower.
+SMALL_MODEL_BYTES = 1 << 20
 # Tight enough that slow progress, as with a rare or separable class, isn't taken for the optimum.
 TOLERANCE = 1e-12
 MAX_ITERATIONS = 1000
-MAX_NEWTON_STEPS = 10
+# Up to this many coefficients, a scan that also sums the Hessian costs less than the many scans that it saves.
+NEWTON_COEFFICIENTS = 256
 
 
 @dataclass(frozen=True)
@@ -83,89 +87,58 @@ class LogisticModel:
         return sum(products, F.lit(terms[len(self.features)]))
 
 
-def fit_logistic(rows: DataFrame, target: str, features: Sequence[str], multinomial: bool = False) -> LogisticModel:
+type Classifier = LogisticModel | ClassTable
+
+
+def fit_logistic(rows: DataFrame, target: str, features: Sequence[str], multinomial: bool = False) -> Classifier:
     """Minimize the summed log loss plus half the squared weights, on unscaled features.
 
     Intercepts aren't penalized. Two classes give a binary model unless ``multinomial`` is set, and
     fewer give an unfitted one. Unusable rows are skipped. A model that would exceed the session's
-    broadcast budget, as one with an id for its target does, is refused.
+    broadcast budget, as one with an id for its target does, is fitted and kept as a table.
     """
     check_model_columns(column_types(rows), features, labels=[target])
     needed = [target, *features]
     return _fit(select_columns(rows, needed).where(is_usable(rows, needed)), target, features, multinomial)
 
 
-def _fit(rows: DataFrame, target: str, features: Sequence[str], multinomial: bool) -> LogisticModel:
+def _fit(rows: DataFrame, target: str, features: Sequence[str], multinomial: bool) -> Classifier:
     class_type = rows.schema[target].dataType.simpleString()
-    counted = materialize(rows.groupBy(column(target).alias("class")).count())
-    if not fits_broadcast(counted, extra_row_bytes=OPTIMIZER_VECTORS * 8 * (len(features) + 1), at_least=1 << 20):
-        raise InvalidRequest(f"a model of the {counted.count()} classes of {target!r} exceeds {BROADCAST_SETTING}")
-    sizes = dict(counted.orderBy("class").select(F.col("class").cast("string"), "count").collect())
-    classes, fit_rows = list(sizes), sum(sizes.values())
+    means = F.array([F.avg(number(name)) for name in features]).alias("means")
+    counted = materialize(rows.groupBy(column(target).alias("class")).agg(F.count("*").alias("size"), means))
+    labelled = rows.select(column(target).alias("class"), F.array(*map(number, features)).alias("features"))
+    class_bytes = OPTIMIZER_VECTORS * 8 * (len(features) + 1)
+    if not fits_broadcast(counted, class_bytes, at_least=SMALL_MODEL_BYTES) and counted.count() > 2:
+        return fit_class_table(counted, labelled, features)
+    found = counted.orderBy("class").withColumn("class", F.col("class").cast("string")).toArrow().to_pydict()
+    classes, sizes, fit_rows = found["class"], np.array(found["size"]), sum(found["size"])
     if len(classes) < 2:
         log.warning("no model of %r is fitted: it needs two classes", target)
         return LogisticModel(list(features), class_type, [], [], [], fit_rows)
 
     numbered = small_table(rows.sparkSession, enumerate(classes), "label int, class string")
-    examples = rows.select(
-        column(target).alias("class"), array_to_vector(F.array([number(name) for name in features])).alias("features")
-    ).join(F.broadcast(numbered.withColumn("class", F.col("class").cast(class_type))), "class")
+    numbered = F.broadcast(numbered.withColumn("class", F.col("class").cast(class_type)))
+    examples = labelled.join(numbered, "class").drop("class")
+    binary = len(classes) == 2 and not multinomial
+    if (len(classes) - 1) * (len(features) + 1) <= NEWTON_COEFFICIENTS:
+        terms = fit_by_newton(examples, sizes, np.average(found["means"], axis=0, weights=sizes), binary)
+    else:
+        terms = _fit_by_mllib(examples, fit_rows, binary)
+    return LogisticModel(list(features), class_type, classes, terms[:, :-1].tolist(), terms[:, -1].tolist(), fit_rows)
+
+
+def _fit_by_mllib(examples: DataFrame, fit_rows: int, binary: bool) -> np.ndarray:
     # MLlib averages the loss over the rows, so the penalty has to be divided by their number too.
     model = LogisticRegression(
-        family="multinomial" if multinomial else "auto",
+        family="binomial" if binary else "multinomial",
         regParam=1 / fit_rows,
         standardization=False,
         tol=TOLERANCE,
         maxIter=MAX_ITERATIONS,
-    ).fit(examples)
-    weights, intercepts = model.coefficientMatrix.toArray().tolist(), model.interceptVector.toArray().tolist()
-    if len(weights) == 1:
-        positive = column(target) == _class_array(classes, class_type)[1]
-        terms = _refine(rows, positive, features, np.array([*weights[0], *intercepts])).tolist()
-        weights, intercepts = [terms[:-1]], terms[-1:]
-    return LogisticModel(list(features), class_type, classes, weights, intercepts, fit_rows)
-
-
-def _refine(rows: DataFrame, positive: Column, features: Sequence[str], terms: np.ndarray) -> np.ndarray:
-    """Finish a binary model by Newton's method, usually in one pass. A step that raises the loss is taken back.
-
-    MLlib stops once the loss has settled, which leaves a weight that hardly moves the loss a few digits short.
-    """
-    best, lowest = terms, np.inf
-    for _ in range(MAX_NEWTON_STEPS):
-        loss, gradient, hessian = _derivatives(rows, positive, features, terms)
-        if not (loss <= lowest and np.isfinite(hessian).all() and hessian.diagonal().all()):
-            break
-        scale = np.sqrt(hessian.diagonal())
-        step = np.linalg.lstsq(hessian / np.outer(scale, scale), gradient / scale)[0] / scale
-        best, lowest, terms = terms, loss, terms - step
-        if step @ gradient <= TOLERANCE * loss:
-            return terms
-    return best
-
-
-def _derivatives(
-    rows: DataFrame, positive: Column, features: Sequence[str], terms: np.ndarray
-) -> tuple[float, np.ndarray, np.ndarray]:
-    """The penalized loss at ``terms``, which end with the intercept, with its gradient and Hessian."""
-    inputs = [F.col(f"x{place}") for place in range(len(terms))]
-    examples = rows.select(positive.cast("double"), *map(number, features), F.lit(1.0))
-    examples = examples.toDF("label", *(f"x{place}" for place in range(len(terms))))
-    label, margin, chance = F.col("label"), F.col("margin"), F.col("chance")
-    upper = np.triu_indices(len(terms))
-    loss, *sums = (
-        examples.withColumn("margin", sum(x * term for x, term in zip(inputs, terms.tolist())))
-        .withColumn("chance", 1 / (1 + F.exp(-margin)))
-        .agg(
-            F.sum(F.log1p(F.exp(-F.abs(margin))) + (F.greatest(margin, F.lit(0.0)) - label * margin)),
-            *(F.sum((chance - label) * x) for x in inputs),
-            *(F.sum(chance * (1 - chance) * inputs[one] * inputs[other]) for one, other in zip(*upper)),
-        )
-        .first()
-    )
-    penalty, hessian = np.append(np.ones(len(features)), 0), np.zeros((len(terms), len(terms)))
-    hessian[upper] = hessian.T[upper] = sums[len(terms) :]
-    return loss + penalty @ terms**2 / 2, penalty * terms + sums[: len(terms)], hessian + np.diag(penalty)
+    ).fit(examples.withColumn("features", array_to_vector("features")))
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        log.warning("the logistic fit has not converged in %d scans", MAX_ITERATIONS)
+    return np.column_stack([model.coefficientMatrix.toArray(), model.interceptVector.toArray()])
 
 
 def _class_array(classes: list[str], class_type: str) -> Column:

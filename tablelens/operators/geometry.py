@@ -31,6 +31,11 @@ def squared_norms(matrix: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", matrix, matrix)
 
 
+def row_products(matrix: np.ndarray) -> np.ndarray:
+    """Each row's outer product with itself, as a row."""
+    return (matrix[:, :, None] * matrix[:, None, :]).reshape(len(matrix), -1)
+
+
 def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     """The matrix of squared Euclidean distances, with a row per point."""
     if points.shape[1] > _FEW_DIMENSIONS:

@@ -1,6 +1,6 @@
 """Ordinary least squares with an intercept, from covariances that Spark aggregates in a single scan.
 
-One scan serves any number of targets or groups, and nothing has to be cached.
+One scan serves any number of models, targets or groups, and nothing has to be cached.
 """
 
 from collections.abc import Sequence
@@ -8,11 +8,12 @@ from dataclasses import dataclass
 from typing import ClassVar
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.errors import InvalidRequest
 from tablelens.functions.columns import ColumnTypes, column, column_types, finite, number
+from tablelens.operators.covariances import moment_matrices
 from tablelens.operators.features import check_model_columns, is_usable
 from tablelens.operators.joins import as_lookup
 from tablelens.operators.splits import SEED, is_test_row
@@ -78,32 +79,35 @@ def check_regression(types: ColumnTypes, targets: Sequence[str], features: Seque
 
 def fit_least_squares(rows: DataFrame, targets: Sequence[str], features: Sequence[str]) -> LinearModel:
     """Fit each target on the rows that are usable for all of them. Dependent features give one best fit."""
-    check_regression(column_types(rows), targets, features)
-    names, width = [*features, *targets], len(features)
-    values = [number(name) for name in names]
-    pairs = [(i, j) for i in range(width) for j in range(i, len(names))]
-    fit_rows, means, covariances, varies = (
-        rows.where(is_usable(rows, names))
-        .agg(
-            F.count("*"),
-            F.array([F.avg(value) for value in values]),
-            F.array([F.covar_pop(values[i], values[j]) for i, j in pairs]),
-            F.array([F.min(value) < F.max(value) for value in values[:width]]),
-        )
-        .first()
-    )
-    if not fit_rows:
-        return LinearModel(list(features), list(targets), [], [], 0)
+    [model] = fit_regressions(rows, [(targets, features)])
+    return model
+
+
+def fit_regressions(rows: DataFrame, problems: Sequence[tuple[Sequence[str], Sequence[str]]]) -> list[LinearModel]:
+    """``fit_least_squares`` for each ``(targets, features)``, all from one scan.
 
-    covariance = np.zeros((len(names), len(names)))
-    for (i, j), value in zip(pairs, covariances):
-        covariance[i, j] = covariance[j, i] = value
+    Problems that need the same columns have the same usable rows, so they share one matrix of moments.
+    """
+    for targets, features in problems:
+        check_regression(column_types(rows), targets, features)
+    needs = [tuple(sorted([*targets, *features])) for targets, features in problems]
+    column_sets = sorted(set(needs))
+    moments = {column_sets[found.set_no]: found for found in moment_matrices(rows, column_sets).collect()}
+    return [_solve(moments.get(names), names, *problem) for names, problem in zip(needs, problems)]
+
+
+def _solve(moments: Row | None, names: Sequence[str], targets: Sequence[str], features: Sequence[str]) -> LinearModel:
+    if moments is None:
+        return LinearModel(list(features), list(targets), [], [], 0)
+    places, width = [names.index(name) for name in [*features, *targets]], len(features)
+    means, varies = np.array(moments.means, float)[places], np.array(moments.varies, bool)[places[:width]]
+    covariance = np.array(moments.covariances, float)[np.ix_(places, places)]
     # Solving for correlations keeps features of very different sizes well conditioned. Constant ones get weight 0.
     scale = np.divide(1, np.sqrt(np.diag(covariance)[:width]), out=np.zeros(width), where=varies)[:, None]
     correlation = scale * covariance[:width, :width] * scale.T
     weights = scale * np.linalg.lstsq(correlation, scale * covariance[:width, width:], rcond=COLLINEAR)[0]
     intercepts = means[width:] - means[:width] @ weights
-    return LinearModel(list(features), list(targets), weights.T.tolist(), intercepts.tolist(), fit_rows)
+    return LinearModel(list(features), list(targets), weights.T.tolist(), intercepts.tolist(), moments.row_count)
 
 
 def regression_by_group(table: DataFrame, group: str, x: str, y: str, key: str, seed: int = SEED) -> DataFrame:

@@ -1,13 +1,20 @@
 """Running model requests, each of which names a task, its targets and its features."""
 
-from collections.abc import Sequence
+import threading
+from collections.abc import Callable, Hashable, Iterable, Sequence
+from contextlib import suppress
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 
 from tablelens.errors import InvalidRequest
+from tablelens.functions.columns import column_types
+from tablelens.operators.classification import fit_logistic
+from tablelens.operators.clustering import fit_kmeans
+from tablelens.operators.regression import LinearModel, check_regression, fit_regressions
 from tablelens.operators.requests import CLASSIFICATION, CLUSTERING, MACHINE_LEARNING, REGRESSION, request_pages
+from tablelens.operators.splits import is_test_row
 from tablelens.plans.modelling import ModelReport, cluster_rows, train_classifier, train_regression
 from tablelens.sources.stored import OutputFolder, not_yet_in
 from tablelens.sources.tables import small_table
@@ -27,26 +34,69 @@ class ModelOutcome(NamedTuple):
     reason: str | None = None
 
 
+class SharedFits:
+    """The models of some requests about one table. All regressions take one scan, and equal requests one fit.
+
+    Each is fitted when it is first needed, by whichever thread gets there first.
+    """
+
+    def __init__(self, table: DataFrame, requests: Iterable[Row], key: str):
+        self.table, self.key = table, key
+        self._regressions = {_columns_of(request) for request in requests if request.task == REGRESSION}
+        self._fitted, self._locks = {}, {}
+
+    def model(self, request: Row) -> object:
+        targets, features = _columns_of(request)
+        if request.task == REGRESSION:
+            return self._once(REGRESSION, self._fit_regressions)[targets, features]
+        if request.task == CLASSIFICATION:
+            return self._once((targets, features), lambda: fit_logistic(self._training_rows(), *targets, features))
+        return self._once(targets, lambda: fit_kmeans(self.table, targets, self.key))
+
+    def _once[T](self, name: Hashable, fit: Callable[[], T]) -> T:
+        with self._locks.setdefault(name, threading.Lock()):
+            if name not in self._fitted:
+                self._fitted[name] = fit()
+            return self._fitted[name]
+
+    def _fit_regressions(self) -> dict[tuple, LinearModel]:
+        valid = []
+        for problem in self._regressions:
+            with suppress(InvalidRequest):
+                check_regression(column_types(self.table), *problem)
+                valid.append(problem)
+        return dict(zip(valid, fit_regressions(self._training_rows(), valid)))
+
+    def _training_rows(self) -> DataFrame:
+        return self.table.where(~is_test_row(self.key))
+
+
 def run_model(
-    table: DataFrame, task: str | None, targets: Sequence[str], features: Sequence[str], output: str, key: str
+    table: DataFrame,
+    task: str | None,
+    targets: Sequence[str],
+    features: Sequence[str],
+    output: str,
+    key: str,
+    fit: Callable[[], object] | None = None,
 ) -> ModelReport:
     """Run the job that ``task`` names. Clustering works on the targets and ignores the features."""
     if task == CLASSIFICATION:
         if len(targets) != 1:
             raise InvalidRequest(f"a classification needs exactly one target, not {len(targets)}")
-        return train_classifier(table, targets[0], features, output, key)
+        return train_classifier(table, targets[0], features, output, key, fit=fit)
     if task == REGRESSION:
-        return train_regression(table, targets, features, output, key)
+        return train_regression(table, targets, features, output, key, fit=fit)
     if task == CLUSTERING:
-        return cluster_rows(table, targets, output, key)
+        return cluster_rows(table, targets, output, key, fit=fit)
     raise InvalidRequest(f"unknown task {task!r}")
 
 
-def answer_model_request(table: DataFrame, request: Row, output: str, key: str) -> ModelOutcome:
-    """Run one request into the folder ``request-<id>``, or say why it is refused."""
-    folder = f"{output}/request-{request.request_id}"
+def answer_model_request(fits: SharedFits, request: Row, output: str) -> ModelOutcome:
+    """Run one of the requests that share ``fits`` into the folder ``request-<id>``, or say why it is refused."""
+    folder, fit = f"{output}/request-{request.request_id}", partial(fits.model, request)
     try:
-        report = run_model(table, request.task, request.targets or [], request.features or [], folder, key)
+        report = run_model(fits.table, request.task, *_columns_of(request), folder, fits.key, fit)
     except InvalidRequest as error:
         return ModelOutcome(request.request_id, "invalid", reason=str(error))
     is_untested = report.metric is None and request.task != CLUSTERING
@@ -59,11 +109,15 @@ def answer_model_requests(table: DataFrame, requests: DataFrame, output: str, ke
     tables = OutputFolder(table.sparkSession, output)
     results = tables.table("results")
 
-    def answer(request: Row) -> None:
-        outcome = answer_model_request(table, request, output, key)
-        results.append(small_table(tables.spark, [outcome], RESULT_SCHEMA))
+    def answer(fits: SharedFits, request: Row) -> None:
+        results.append(small_table(tables.spark, [answer_model_request(fits, request, output)], RESULT_SCHEMA))
 
     for page in request_pages(not_yet_in(results, requests, ["request_id"]), MACHINE_LEARNING):
-        run_together(tables.spark, [partial(answer, request) for request in page])
+        fits = SharedFits(table, page, key)
+        run_together(tables.spark, [partial(answer, fits, request) for request in page])
     results.create_if_absent(RESULT_SCHEMA)
     return tables
+
+
+def _columns_of(request: Row) -> tuple[tuple[str, ...], tuple[str, ...]]:
+    return tuple(request.targets or ()), tuple(request.features or ())

@@ -1,10 +1,12 @@
 """Training, evaluating and saving one model, and scoring with a saved one.
 
 Every job refuses unfit columns before it writes anything. It stores its ``model``, sets the rows
-that it can't use aside in ``unusable``, and writes a one-row ``report`` last.
+that it can't use aside in ``unusable``, and writes a one-row ``report`` last. A caller that
+shares the fitting among several jobs passes ``fit``, which gives the job's model.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from statistics import fmean
 from typing import NamedTuple
 
@@ -12,12 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.functions.columns import column, column_types
-from tablelens.operators.classification import LogisticModel, fit_logistic
-from tablelens.operators.clustering import fit_kmeans
+from tablelens.operators.class_table import ClassTable
+from tablelens.operators.classification import Classifier, LogisticModel, fit_logistic
+from tablelens.operators.clustering import Clusters, fit_kmeans
 from tablelens.operators.features import check_model_columns, is_usable
 from tablelens.operators.filters import select_columns
 from tablelens.operators.metrics import accuracy, confusion_matrix, mean_squared_error
-from tablelens.operators.regression import check_regression, fit_least_squares
+from tablelens.operators.regression import LinearModel, check_regression, fit_least_squares
 from tablelens.operators.splits import SEED, split_usable
 from tablelens.sources.saved_models import load_model, save_model
 from tablelens.sources.stored import OutputFolder, StoredTable
@@ -45,6 +48,7 @@ def train_classifier(
     classes: Sequence | None = None,
     multinomial: bool = False,
     seed: int = SEED,
+    fit: Callable[[], Classifier] | None = None,
 ) -> ModelReport:
     """Fit a logistic regression on 80% of the rows and predict the others.
 
@@ -55,10 +59,8 @@ def train_classifier(
     tables, needed = OutputFolder(table.sparkSession, output), [target, *features]
     admitted = None if classes is None else column(target).isin(list(classes))
     split = split_usable(_project(table, key, needed), needed, key, seed, admitted)
-    model, unusable_rows = run_together(
-        tables.spark,
-        [lambda: fit_logistic(split.train, target, features, multinomial), lambda: _set_aside(split.unusable, tables)],
-    )
+    fit = fit or partial(fit_logistic, split.train, target, features, multinomial)
+    model, unusable_rows = run_together(tables.spark, [fit, lambda: _set_aside(split.unusable, tables)])
 
     scored = model.predict(split.test.withColumn("_actual", column(target))).where(F.lit(model.fitted))
     predictions = tables.table("predictions").replace(
@@ -69,7 +71,7 @@ def train_classifier(
         [
             lambda: tables.table("accuracy").replace(accuracy(predictions)).first(),
             lambda: tables.table("confusion_matrix").replace(confusion_matrix(predictions)),
-            lambda: save_model(model, tables.table("model")),
+            lambda: _save_classifier(model, tables.table("model")),
         ],
     )
     test_rows = measured.scored_rows if model.fitted else split.test.count()
@@ -77,7 +79,13 @@ def train_classifier(
 
 
 def train_regression(
-    table: DataFrame, targets: Sequence[str], features: Sequence[str], output: str, key: str, seed: int = SEED
+    table: DataFrame,
+    targets: Sequence[str],
+    features: Sequence[str],
+    output: str,
+    key: str,
+    seed: int = SEED,
+    fit: Callable[[], LinearModel] | None = None,
 ) -> ModelReport:
     """Fit least squares for each target on 80% of the rows and predict the others.
 
@@ -86,10 +94,8 @@ def train_regression(
     check_regression(column_types(table), targets, features)
     tables, needed = OutputFolder(table.sparkSession, output), [*targets, *features]
     split = split_usable(_project(table, key, needed), needed, key, seed)
-    model, unusable_rows = run_together(
-        tables.spark,
-        [lambda: fit_least_squares(split.train, targets, features), lambda: _set_aside(split.unusable, tables)],
-    )
+    fit = fit or partial(fit_least_squares, split.train, targets, features)
+    model, unusable_rows = run_together(tables.spark, [fit, lambda: _set_aside(split.unusable, tables)])
 
     scored = model.actual_vs_predicted(split.test, key).where(F.lit(model.fitted))
     predictions = tables.table("predictions").replace(scored)
@@ -106,15 +112,20 @@ def train_regression(
 
 
 def cluster_rows(
-    table: DataFrame, columns: Sequence[str], output: str, key: str, k: int = 2, seed: int = SEED
+    table: DataFrame,
+    columns: Sequence[str],
+    output: str,
+    key: str,
+    k: int = 2,
+    seed: int = SEED,
+    fit: Callable[[], Clusters] | None = None,
 ) -> ModelReport:
     """Split all usable rows into ``k`` clusters. Further tables: ``labels`` and ``centers``."""
     check_model_columns(column_types(table), columns)
     tables, rows = OutputFolder(table.sparkSession, output), _project(table, key, columns)
     unusable = rows.where(~is_usable(rows, columns))
-    clusters, unusable_rows = run_together(
-        tables.spark, [lambda: fit_kmeans(rows, columns, key, k, seed), lambda: _set_aside(unusable, tables)]
-    )
+    fit = fit or partial(fit_kmeans, rows, columns, key, k, seed)
+    clusters, unusable_rows = run_together(tables.spark, [fit, lambda: _set_aside(unusable, tables)])
     run_together(
         tables.spark,
         [
@@ -128,12 +139,24 @@ def cluster_rows(
 
 def score_with_classifier(table: DataFrame, model: StoredTable, output: str, key: str) -> DataFrame:
     """Store and return ``probability`` and ``predicted`` for every row; null where a feature is missing."""
-    classifier = load_model(LogisticModel, model)
+    classifier = load_classifier(model)
     check_model_columns(column_types(table), classifier.features)
     scores = classifier.predict(table).select(column(key), "probability", "predicted")
     return StoredTable(table.sparkSession, output).replace(scores)
 
 
+def load_classifier(stored: StoredTable) -> Classifier:
+    """A saved classifier, whether it is one row or a row per class."""
+    return load_model(LogisticModel, stored) if "classes" in stored.schema().names else ClassTable(stored.read())
+
+
+def _save_classifier(model: Classifier, stored: StoredTable) -> None:
+    if isinstance(model, ClassTable):
+        stored.replace(model.table)
+    else:
+        save_model(model, stored)
+
+
 def _project(table: DataFrame, key: str, needed: Sequence[str]) -> DataFrame:
     return select_columns(table, list(dict.fromkeys([key, *needed])))
 

@@ -1,23 +1,32 @@
-"""Replaying analysts' sessions: each request in order, with cleaning carried over to the later ones."""
+"""Replaying analysts' sessions: each request in order, with cleaning carried over to the later ones.
+
+All sessions start from one table and clean by the same rules, so the table that a request sees depends only on its
+``version``: the number of cleanings before it in its session. Each version is made and stored once, and the requests
+of all sessions that see it share their scans and fits.
+"""
 
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from tablelens.operators.cleaning import Cleaner
+from tablelens.operators.ordering import with_offset
 from tablelens.operators.requests import CHAT, DATA_CLEANING, MACHINE_LEARNING, TREND_ANALYSIS, request_pages, trend_of
-from tablelens.plans.model_requests import answer_model_request
+from tablelens.plans.model_requests import SharedFits, answer_model_request
 from tablelens.plans.trends import answer_trends
 from tablelens.sources.stored import OutputFolder, StoredTable, not_yet_in
 from tablelens.sources.tables import small_table
-from tablelens.workspace import run_together
+from tablelens.workspace import materialize, run_together
 
-STATUS_SCHEMA = "request_id long, session_id long, status string, input_rows long, output_rows long, reason string"
+STATUS_SCHEMA = (
+    "request_id long, session_id long, status string, input_rows long, output_rows long, reason string, "
+    "version long, cleans boolean"
+)
 
 
 def replay_sessions(
@@ -25,91 +34,90 @@ def replay_sessions(
 ) -> OutputFolder:
     """Run the requests that the table ``status`` doesn't list yet. Every session starts from ``table``.
 
-    A request's status is "ok", "invalid", "chat" (left to the chat jobs) or "ignored". Results go to
-    ``session-<id>``: the ``cleaned`` table, ``trends-<first request id>`` and ``request-<id>``.
+    A request's status is "ok", "invalid", "chat" (left to the chat jobs) or "ignored". A request that ``cleans``
+    leaves the table ``cleaned-<its version + 1>``. Models go to ``session-<id>/request-<id>``, and the points of
+    plots that were drawn together to ``trends-<first request id>``.
     """
     tables = OutputFolder(table.sparkSession, output)
-    status = tables.table("status")
-    session = partial(_Session, table, format_rules, variant_rules, key, tables)
-    for page in request_pages(not_yet_in(status, requests, ["request_id"])):
-        by_session = defaultdict(list)
-        for request in page:
-            by_session[request.session_id].append(request)
-        run_together(tables.spark, [partial(session(number).run, asked) for number, asked in by_session.items()])
+    status, versions = tables.table("status"), _Versions(table, format_rules, variant_rules, key, tables)
+    for page in request_pages(materialize(_pending(requests, status))):
+        for version in sorted({request.version for request in page}):
+            versions.run([request for request in page if request.version == version], version)
     status.create_if_absent(STATUS_SCHEMA)
     return tables
 
 
+def _pending(requests: DataFrame, status: StoredTable) -> DataFrame:
+    """The unfinished requests with their ``version``, to which the cleanings of earlier runs count too."""
+    cleans = F.col("analysis").eqNullSafe(DATA_CLEANING)
+    history = not_yet_in(status, requests, ["request_id"]).withColumns({"cleans": cleans, "_pending": F.lit(True)})
+    if status.exists():
+        finished = status.read().where("cleans").select("request_id", "session_id", "cleans")
+        history = history.unionByName(finished, allowMissingColumns=True)
+    return with_offset(history, "version", F.col("cleans").cast("long"), ["session_id"], "request_id").where("_pending")
+
+
 class _Outcome(NamedTuple):
-    request_id: int
+    request: Row
     status: str
     output_rows: int | None = None
     reason: str | None = None
 
 
 @dataclass(frozen=True)
-class _Session:
+class _Versions:
     original: DataFrame
     format_rules: DataFrame
     variant_rules: DataFrame
     key: str
     tables: OutputFolder
-    session_id: int
-
-    @property
-    def folder(self) -> str:
-        return f"{self.tables.path}/session-{self.session_id}"
-
-    @property
-    def cleaned(self) -> StoredTable:
-        """One version per cleaning request, named by its id."""
-        return StoredTable(self.tables.spark, f"{self.folder}/cleaned")
-
-    def run(self, requests: Sequence[Row]) -> None:
-        for is_cleaning, stretch in groupby(requests, lambda request: request.analysis == DATA_CLEANING):
-            if is_cleaning:
-                for request in stretch:
-                    self._clean(request)
-            else:
-                self._analyse(list(stretch))
-
-    def _table_before(self, request: Row) -> DataFrame:
-        versions = [version for version in self.cleaned.batches() if int(version.name) < request.request_id]
-        latest = max(versions, key=lambda version: int(version.name), default=None)
-        return self.cleaned.read_batch(latest) if latest else self.original
-
-    def _clean(self, request: Row) -> None:
-        table = self._table_before(request)
-        cleaner = Cleaner.prepare(table, self.format_rules, self.variant_rules)
-        cleaned = self.cleaned.replace(cleaner.clean(table, self.key), batch=str(request.request_id))
-        self._record([_Outcome(request.request_id, "ok", cleaned.count())], table.count())
-
-    def _analyse(self, requests: Sequence[Row]) -> None:
-        """Requests between two cleanings see the same table, so they run side by side and trends share a scan."""
-        table = self._table_before(requests[0])
+
+    def table(self, version: int) -> DataFrame:
+        """The table after this many cleanings, which is made the first time that it is asked for."""
+        if not version:
+            return self.original
+        stored = self.tables.table(f"cleaned-{version}")
+        if not stored.exists():
+            before = self.table(version - 1)
+            stored.replace(Cleaner.prepare(before, self.format_rules, self.variant_rules).clean(before, self.key))
+        return stored.read()
+
+    def run(self, requests: Sequence[Row], version: int) -> None:
+        """Run requests that all see one version, side by side. Cleanings are recorded last, as they come last."""
+        table, asked = self.table(version), defaultdict(dict)
         record = partial(self._record, input_rows=table.count())
-        trends = {request.request_id: trend_of(request) for request in requests if request.analysis == TREND_ANALYSIS}
-        others = [request for request in requests if request.analysis not in (TREND_ANALYSIS, MACHINE_LEARNING)]
+        for request in requests:
+            is_run = request.analysis in (TREND_ANALYSIS, DATA_CLEANING, MACHINE_LEARNING)
+            asked[request.analysis if is_run else None][request.request_id] = request
+        trends, cleanings, models, others = (
+            asked[analysis] for analysis in (TREND_ANALYSIS, DATA_CLEANING, MACHINE_LEARNING, None)
+        )
+        fits = SharedFits(table, models.values(), self.key)
 
         def draw() -> None:
+            wanted = {request_id: trend_of(request) for request_id, request in trends.items()}
             record(
-                _Outcome(drawn.request_id, "invalid" if drawn.reason else "ok", drawn.points, drawn.reason)
-                for drawn in answer_trends(table, trends, f"{self.folder}/trends-{min(trends)}", self.key)
+                _Outcome(trends[drawn.request_id], "invalid" if drawn.reason else "ok", drawn.points, drawn.reason)
+                for drawn in answer_trends(table, wanted, f"{self.tables.path}/trends-{min(trends)}", self.key)
             )
 
         def fit(request: Row) -> None:
-            fitted = answer_model_request(table, request, self.folder, self.key)
-            record([_Outcome(fitted.request_id, fitted.status, fitted.scored_rows, fitted.reason)])
+            fitted = answer_model_request(fits, request, f"{self.tables.path}/session-{request.session_id}")
+            record([_Outcome(request, fitted.status, fitted.scored_rows, fitted.reason)])
 
         def skip() -> None:
-            record(_Outcome(other.request_id, "chat" if other.analysis == CHAT else "ignored") for other in others)
+            record(_Outcome(other, "chat" if other.analysis == CHAT else "ignored") for other in others.values())
 
-        steps = [partial(fit, request) for request in requests if request.analysis == MACHINE_LEARNING]
-        run_together(self.tables.spark, steps + [step for step, work in ((draw, trends), (skip, others)) if work])
+        shared = {partial(self.table, version + 1): cleanings, draw: trends, skip: others}
+        steps = [step for step, work in shared.items() if work] + [partial(fit, model) for model in models.values()]
+        run_together(self.tables.spark, steps)
+        if cleanings:
+            rows_left = self.table(version + 1).count()
+            record(_Outcome(request, "ok", rows_left) for request in cleanings.values())
 
     def _record(self, outcomes: Iterable[_Outcome], input_rows: int) -> None:
         rows = [
-            (outcome.request_id, self.session_id, outcome.status, input_rows, outcome.output_rows, outcome.reason)
-            for outcome in outcomes
+            (request.request_id, request.session_id, status, input_rows, *results, request.version, request.cleans)
+            for request, status, *results in outcomes
         ]
         self.tables.table("status").append(small_table(self.tables.spark, rows, STATUS_SCHEMA))

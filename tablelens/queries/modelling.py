@@ -156,7 +156,7 @@ def analysis_session_job(spark: SparkSession, data_dir: str) -> DataFrame:
     requests, output = read_table(spark, data_dir, "analysis_requests"), scratch_folder(spark, "sessions")
     rules = cleaning_rules(spark, data_dir)
     tables = replay_sessions(_applicants(spark, data_dir), requests, *rules, output, ROW_KEY)
-    return tables.read("status").drop("reason")
+    return tables.read("status").drop("reason", "version", "cleans")
 
 
 def _applicants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -195,14 +195,7 @@ def test_a_restarted_session_finds_its_table_as_it_was(spark, table, output, sto
     tables = replay_sessions(data, requests.union(table(REQUEST_SCHEMA, [(4, 2, *cooks)])), *rules, output, "row_id")
     found = sorted(rows_of(tables.read("status"), "request_id", "input_rows", "output_rows"))
     assert found == [(1, 3, 1), (2, 3, 2), (3, 2, 2), (4, 3, 1)]
-    assert len(tables.table("session-1/cleaned").batches()) == len(
-        tables.table("session-1/trends-1/points").batches()
-    ) == 1
-
-
-def test_a_target_too_diverse_for_a_model_is_refused(spark):
-    with pytest.raises(InvalidRequest, match="200000 classes"):
-        fit_logistic(spark.range(200_000).withColumn("x", F.col("id") / 2), "id", ["x"])
+    assert len(tables.table("cleaned-1").batches()) == len(tables.table("trends-1/points").batches()) == 1
 
 
 def test_exact_lines_have_no_error(spark):
