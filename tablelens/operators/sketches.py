@@ -1,16 +1,19 @@
 """Approximate profiles from one scan. Tasks shuffle a fixed-size sketch per column and no values."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.functions.columns import column, finite, numeric_columns, string_columns
+from tablelens.functions.columns import column, column_types, finite, is_floating, numeric_columns, string_columns
 from tablelens.operators.profile import CATEGORY_LIMIT, for_every_column, unpivot, value_hashes
 from tablelens.operators.quantiles import QUARTILES
+from tablelens.sources.tables import small_table
 
 # A theta sketch of 2**14 entries is exact up to that many values, and has a standard error of 0.8% beyond.
 DISTINCT_SKETCH_BITS = 14
 # The tasks' sketches of one column are merged in this many parts before the final merge.
 MERGE_PARTS = 64
+# A KLL sketch of this size keeps at most three times as many values, and ranks within 0.0002 with 99% confidence.
+RANK_SKETCH_SIZE = 16384
 
 
 def approx_cardinality(table: DataFrame) -> DataFrame:
@@ -67,3 +70,44 @@ def approx_top_values(table: DataFrame, share: float = 0.01) -> DataFrame:
         .select("column_name", F.inline("top").alias("value_text", "count_estimate"), "present")
         .where(F.col("count_estimate") >= 0.75 * share * F.col("present"))
     )
+
+
+def distribution_sketches(table: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Each column's distribution over ``table`` and the rows that an ``earlier`` result describes.
+
+    Gives the exact count of values that are ``present``, their ``distinct_estimate``, whether the column is
+    ``categorical`` and, for numbers, values near the quartiles. Null, NaN and infinities are skipped. The columns
+    ``distinct_sketch`` and ``rank_sketch`` carry all that the next call needs, in at most 0.6 MB per column.
+    """
+    floats = {name: finite(name) + 0.0 for name, data_type in column_types(table).items() if is_floating(data_type)}
+    numbers, no_sketch = numeric_columns(table), F.lit(None).cast("binary")
+
+    def sketch(name: str, hashed: Column) -> Column:
+        ranks = F.kll_sketch_agg_double(finite(name), RANK_SKETCH_SIZE) if name in numbers else no_sketch
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(hashed).alias("present"),
+            F.theta_sketch_agg(hashed, DISTINCT_SKETCH_BITS).alias("distinct_sketch"),
+            ranks.alias("rank_sketch"),
+        )
+
+    sketches = F.array(*map(sketch, table.columns, value_hashes(table))).alias("sketches")
+    parts = table.withColumns(floats).groupBy(F.spark_partition_id() % MERGE_PARTS).agg(sketches)
+    kinds = [(name, name in string_columns(table)) for name in table.columns]
+    parts = parts.select(F.inline("sketches")).unionByName(
+        small_table(table.sparkSession, kinds, "column_name string, is_text boolean"), allowMissingColumns=True
+    )
+    if earlier is not None:
+        parts = parts.union(earlier.select(parts.columns))
+
+    has_numbers = F.bool_or(F.isnotnull("rank_sketch") & (F.col("present") > 0))
+    merged = parts.groupBy("column_name").agg(
+        F.bool_or("is_text").alias("is_text"),
+        F.zeroifnull(F.sum("present")).alias("present"),
+        F.theta_union_agg("distinct_sketch", DISTINCT_SKETCH_BITS).alias("distinct_sketch"),
+        F.when(has_numbers, F.kll_merge_agg_double("rank_sketch", RANK_SKETCH_SIZE)).alias("rank_sketch"),
+    )
+    estimate = F.theta_sketch_estimate("distinct_sketch")
+    figures = {"distinct_estimate": estimate, "categorical": F.col("is_text") | (estimate < CATEGORY_LIMIT)}
+    quartiles = {name: F.kll_sketch_get_quantile_double("rank_sketch", F.lit(at)) for name, at in QUARTILES.items()}
+    return merged.withColumns(figures | quartiles)

@@ -1,13 +1,16 @@
 """Storing profiles: of CSV files that have no schema yet, and of a table that grows in batches."""
 
 from collections.abc import Sequence
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablelens.functions.literals import MISSING_TOKENS
 from tablelens.operators.filters import head_rows
 from tablelens.operators.moments import accumulate_moments, batch_moments
 from tablelens.operators.profile import categorical_values, profile_columns
+from tablelens.operators.sketches import distribution_sketches
 from tablelens.sources.csv import ROW_KEY, accepted, infer_schema, validate_records
 from tablelens.sources.csv_records import read_pieces
 from tablelens.sources.files import Folder
@@ -56,3 +59,17 @@ def refresh_profile(rows: DataFrame, batch: Column, output: str) -> StoredTable:
     elif not (fresh := materialize(not_yet_in(profile, batch_moments(rows, batch), ["batch"]))).isEmpty():
         profile.append(accumulate_moments(fresh, profile.read()))
     return profile
+
+
+def refresh_distributions(rows: DataFrame, batch: str, output: str) -> StoredTable:
+    """Add one batch to every column's stored distinct count and quartiles. A known ``batch`` is ignored.
+
+    The table gets the ``distribution_sketches`` of this batch together with all that were added before it. A refresh
+    reads the new rows and the last batch's sketches, whose size doesn't grow with the rows.
+    """
+    summary, name = StoredTable(rows.sparkSession, output), sha256(batch.encode()).hexdigest()
+    if not summary.has(name):
+        last = summary.newest()
+        sketches = distribution_sketches(rows, last and summary.read_batch(last))
+        summary.append(sketches.select(F.lit(batch).alias("batch"), "*"), name)
+    return summary

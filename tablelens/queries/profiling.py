@@ -1,15 +1,21 @@
 """Profiles of the applications."""
 
+from collections.abc import Iterator, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.functions.columns import numeric_columns
 from tablelens.operators import profile, sketches
-from tablelens.plans.profiling import refresh_profile
+from tablelens.operators.quantiles import QUARTILES
+from tablelens.plans.profiling import refresh_distributions, refresh_profile
 from tablelens.queries.lender import ROW_KEY, applicant_profile
 from tablelens.sources.tables import read_table, small_table
 from tablelens.workspace import materialize, scratch_folder
 
+# Names the one, empty batch of a table without rows. It is longer than the name of any month.
+_NO_MONTH = "no applications"
+
 
 def column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column's type, missing and distinct counts, and whether it is categorical."""
@@ -51,15 +57,20 @@ def profile_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the stored numeric profile moves as the applications are added month by month."""
     applicants, output = read_table(spark, data_dir, "applicants"), scratch_folder(spark, "profile")
-    month = F.coalesce(F.substring("submitted_on", 1, 7), F.lit("unknown")).alias("month")
-    # Sorted by month, the stored rows let each refresh skip those of the other months.
-    arrivals = materialize(applicants.select(*numeric_columns(applicants), month).sortWithinPartitions("month"))
-    [months] = arrivals.agg(F.sort_array(F.collect_set("month"))).first()
-    for name in months or ["unknown"]:
-        stored = refresh_profile(arrivals.where(F.col("month") == name), F.lit(name), output).read()
+    for month, rows in _by_month(applicants, numeric_columns(applicants)):
+        stored = refresh_profile(rows, F.lit(month), output).read()
     return stored.select("batch", "column_name", "present", "missing", "mean", "std", "min_value", "max_value")
 
 
+def distribution_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every column's distinct count and quartiles move as the applications are added month by month."""
+    applicants, output = read_table(spark, data_dir, "applicants"), scratch_folder(spark, "distributions")
+    for month, rows in _by_month(applicants, applicants.columns):
+        stored = refresh_distributions(rows, month, output)
+    added = stored.read().where(F.col("batch") != _NO_MONTH)
+    return added.select("batch", "column_name", "present", "distinct_estimate", "categorical", *QUARTILES)
+
+
 def approx_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of every column's distinct count."""
     return sketches.approx_cardinality(read_table(spark, data_dir, "applicants", spread=True))
@@ -73,3 +84,12 @@ def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that make up at least 1% of a string column."""
     return sketches.approx_top_values(read_table(spark, data_dir, "applicants"))
+
+
+def _by_month(applicants: DataFrame, names: Sequence[str]) -> Iterator[tuple[str, DataFrame]]:
+    """Each month's name and the named columns of its applications, in order."""
+    month = F.coalesce(F.substring("submitted_on", 1, 7), F.lit("unknown")).alias("month")
+    # Sorted by month, the stored rows let each refresh skip those of the other months.
+    arrivals = materialize(applicants.select(*names, month).sortWithinPartitions("month"))
+    [months] = arrivals.agg(F.sort_array(F.collect_set("month"))).first()
+    return ((name, arrivals.where(F.col("month") == name).drop("month")) for name in months or [_NO_MONTH])

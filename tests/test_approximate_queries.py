@@ -1,13 +1,15 @@
 """The queries that estimate or sample, against the exact answers on the given, odd and empty tables."""
 
+from bisect import bisect_left, bisect_right
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
 
 from tablelens.queries import profiling, profiling_sql, trends, vectors, vectors_sql
-from tablelens.queries.lender_sql import applicant_columns
-from tests.brute_force import matrix, usable
+from tablelens.queries.lender_sql import APPLICANT_TYPES, applicant_columns
+from tests.brute_force import has_value, matrix, usable
 from tests.compare import read_records, rows_of, run_sql
 
 
@@ -31,6 +33,24 @@ def test_distinct_estimates_are_within_five_percent(spark, data_dir, applicants)
         assert categorical == exact[name]["categorical"]
 
 
+def test_refreshed_distributions_describe_all_months_so_far(spark, data_dir, applicants):
+    def month(row):
+        return "unknown" if row["submitted_on"] is None else row["submitted_on"][:7]
+
+    found = rows_of(profiling.distribution_refresh(spark, data_dir))
+    assert sorted(row[:2] for row in found) == sorted(product(set(map(month, applicants)), APPLICANT_TYPES))
+    for batch, name, present, estimate, categorical, *quartiles in found:
+        values = sorted(row[name] for row in applicants if month(row) <= batch and has_value(row[name]))
+        assert present == len(values) and estimate == pytest.approx(len(set(values)), rel=0.05)
+        assert categorical == (APPLICANT_TYPES[name] == "string" or len(set(values)) < 10)
+        if not values or name not in applicant_columns("bigint", "double"):
+            assert quartiles == [None] * 3
+            continue
+        for share, quartile in zip((0.25, 0.5, 0.75), quartiles):
+            first, last = bisect_left(values, quartile, key=float) + 1, bisect_right(values, quartile, key=float)
+            assert first <= last and first - 0.001 * present - 1 <= share * present <= last + 0.001 * present + 1
+
+
 def test_estimated_quartiles_occur_near_their_rank(spark, data_dir, applicants):
     found = rows_of(profiling.approx_quartiles(spark, data_dir))
     assert sorted(row[0] for row in found) == sorted(applicant_columns("bigint", "double"))

@@ -9,7 +9,7 @@ from tablelens.operators import profile, sketches
 from tablelens.operators.ordering import with_offset
 from tablelens.operators.profile_text import profile_text
 from tablelens.operators.quantiles import summarize_values
-from tablelens.plans.profiling import refresh_profile
+from tablelens.plans.profiling import refresh_distributions, refresh_profile
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import NAN
 
@@ -101,3 +101,15 @@ def test_offsets_carry_across_blocks(table):
     )
     expected = [(*row, sum(size or 0 for g, p, size in rows if g == row[0] and p < row[1])) for row in rows]
     assert_same_rows(found, expected)
+
+
+def test_refreshed_sketches_stay_small_and_accurate_and_take_a_batch_once(spark, output):
+    for batch in (0, 1, 2, 1):
+        numbers = spark.range(batch * 500_000, batch * 500_000 + 1_000_000).selectExpr("id", "double(null) AS no")
+        summary = refresh_distributions(numbers, f"part {batch}", output)
+    assert len(summary.batches()) == 3
+    found, nothing = summary.read().where("batch = 'part 2'").orderBy("column_name").collect()
+    assert (found.present, found.distinct_estimate) == (3_000_000, pytest.approx(2_000_000, rel=0.05))
+    assert (found.q25, found.q50, found.q75) == pytest.approx((625_000, 1_000_000, 1_375_000), abs=1500)
+    assert len(found.distinct_sketch) + len(found.rank_sketch) < 600_000
+    assert (nothing.present, nothing.distinct_estimate, nothing.categorical, nothing.q50) == (0, 0, True, None)
