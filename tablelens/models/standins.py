@@ -32,6 +32,16 @@ class OverlapReader:
         return max(spans, key=lambda span: span.score, default=Span(0, len(chunk), 0.0))
 
 
+class OverlapChatModel:
+    """Answers a prompt of context and question with the sentence that ``OverlapReader`` picks."""
+
+    def __call__(self, instructions: str, prompts: Sequence[str]) -> list[str]:
+        bare = (prompt.removeprefix("Context: ").removesuffix(" Answer:") for prompt in prompts)
+        contexts, _, questions = zip(*(prompt.rpartition(" Question: ") for prompt in bare))
+        spans = OverlapReader()(questions, contexts)
+        return [f"[stand-in] {context[span.start : span.end]}" for context, span in zip(contexts, spans)]
+
+
 class EchoLanguageModel:
     """Continues a prompt with its own tokens: the middle of it when greedy, drawn by frequency when sampling."""
 

@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tablelens.functions.text import CHUNK_SIZE, NARRATION_PROMPT
+from tablelens.functions.text import CHUNK_SIZE, NARRATION_PROMPT, QA_PROMPT
 from tablelens.models.interfaces import ChatModel, Loader, TextEncoder, once_per_worker
 from tablelens.operators.chat_retrieval import TURN_KEY, search_full_chunks
 from tablelens.operators.embedding import WORD_COUNTS, Encoder
-from tablelens.operators.generation import NARRATION_INSTRUCTIONS, replies
+from tablelens.operators.generation import NARRATION_INSTRUCTIONS, OPEN_INSTRUCTIONS, replies
 from tablelens.operators.model_calls import BATCH_SIZE, call_isolated
 from tablelens.operators.ordering import first_per_group
 from tablelens.operators.retrieval import DISTANCE_DECIMALS, HITS
@@ -45,13 +45,16 @@ def next_wave(
     """Reply to each conversation's next ``pending`` exchanges: at least one, and at most ``exchanges``.
 
     ``pending`` holds ``(conv_id, turn, question, answer)``. ``finished`` and the result have ``REPLY_SCHEMA``.
+    Where the answer is null, the model first makes one from the question's context. If that fails, the exchange has
+    only an ``error``, and adds nothing to the history.
     """
     wave = first_per_group(pending, ["conv_id"], ["turn"], exchanges, "place")
     said = finished.select(*TURN_KEY, F.concat_ws("", "answer", "reply").alias("text"))
     said = said.join(pending.select("conv_id").distinct(), "conv_id", "left_semi")
     candidates, tails = search_full_chunks(wave, said, profile, encoder, HITS, size)
     found = candidates.groupBy(*TURN_KEY).agg(F.collect_list(F.struct("distance", "chunk_no", "chunk")).alias("hits"))
-    prepared = wave.select(*TURN_KEY, "answer").join(tails, list(TURN_KEY)).join(found, list(TURN_KEY), "left")
+    asked = wave.select(*TURN_KEY, "answer", F.when(F.isnull("answer"), F.col("question")).alias("question"))
+    prepared = asked.join(tails, list(TURN_KEY)).join(found, list(TURN_KEY), "left")
 
     talker = _Talker(once_per_worker(model), once_per_worker(encoder.load), encoder.batch_size, size)
     schema = to_arrow_schema(StructType.fromDDL(REPLY_SCHEMA))
@@ -110,18 +113,33 @@ class _Talker:
         memories = [_Memory(wave[0]["chunk_no"], wave[0]["history_chars"]) for wave in waves]
         self._remember((memory, wave[0]["chunk"]) for memory, wave in zip(memories, waves))
         for step in zip_longest(*waves):
-            active = [(memory, exchange) for memory, exchange in zip(memories, step) if exchange]
-            prompts = [NARRATION_PROMPT % (memory.context(exchange), exchange["answer"]) for memory, exchange in active]
-            outcomes = call_isolated(self.model(), partial(replies, NARRATION_INSTRUCTIONS), list(zip(prompts)), 1)
+            active = [(memory, dict(exchange)) for memory, exchange in zip(memories, step) if exchange]
+            for memory, exchange in active:
+                exchange.update(history_chars=memory.history_chars, context=memory.context(exchange))
+            open_ones = [exchange for _, exchange in active if exchange["answer"] is None]
+            prompts = [QA_PROMPT % (exchange["context"], exchange["question"]) for exchange in open_ones]
+            self._ask(OPEN_INSTRUCTIONS, prompts, open_ones, "answer")
+
+            answered = [exchange for _, exchange in active if exchange["answer"] is not None]
+            for exchange in answered:
+                exchange["prompt"] = NARRATION_PROMPT % (exchange["context"], exchange["answer"])
+            self._ask(NARRATION_INSTRUCTIONS, [exchange["prompt"] for exchange in answered], answered, "reply")
+
             said = []
-            for (memory, exchange), prompt, (reply, error) in zip(active, prompts, outcomes):
-                outcome = {"history_chars": memory.history_chars, "prompt": prompt, "reply": reply, "error": error}
-                yield exchange | outcome
-                text = exchange["answer"] + (reply or "")
+            for memory, exchange in active:
+                yield exchange
+                text = (exchange["answer"] or "") + (exchange.get("reply") or "")
                 memory.history_chars += len(text)
                 said.append((memory, text))
             self._remember(said)
 
+    def _ask(self, instructions: str, prompts: Sequence[str], exchanges: Sequence[dict], result: str) -> None:
+        """Give each exchange the model's ``result`` for its prompt, or an ``error``."""
+        if prompts:
+            outcomes = call_isolated(self.model(), partial(replies, instructions), list(zip(prompts)), 1)
+            for exchange, outcome in zip(exchanges, outcomes):
+                exchange[result], exchange["error"] = outcome
+
     def _remember(self, said: Iterable[tuple[_Memory, str | None]]) -> None:
         """Continue each memory's last chunk with its text, and embed all chunks that this changes or adds."""
         changed = []

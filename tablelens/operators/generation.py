@@ -34,6 +34,10 @@ NARRATION_INSTRUCTIONS = (
     "You explain results to the people who asked for them. Each message holds passages that describe a "
     "table and an answer that a tool has computed from it. Put that answer into plain words."
 )
+OPEN_INSTRUCTIONS = (
+    "Each message holds passages from a table's profile and from a conversation about it, and then a question. "
+    "Answer it briefly from these passages alone, and say so if they don't hold the answer."
+)
 
 
 def truncate_tokens(

@@ -14,7 +14,7 @@ from tablelens.models.interfaces import ChatModel, Loader
 from tablelens.operators.embedding import WORD_COUNTS, Encoder
 from tablelens.operators.joins import as_lookup
 from tablelens.operators.profile_text import profile_text
-from tablelens.operators.requests import CHAT, TREND_ANALYSIS
+from tablelens.operators.requests import CHAT, DATA_CLEANING, MACHINE_LEARNING, TREND_ANALYSIS
 from tablelens.operators.routing import route_questions
 from tablelens.operators.table_answers import written_answers
 from tablelens.plans.chat import continue_conversations, stored_profile
@@ -24,6 +24,7 @@ from tablelens.sources.stored import OutputFolder
 from tablelens.workspace import materialize, run_together
 
 QUIT = "quit"
+_ASKED = ("question_id", "session_id", "question")
 _PLOT_CONDITION = ("filter_column", "filter_op", "filter_value")
 
 
@@ -44,19 +45,40 @@ def chat_about_table(
     ``conv_id`` is the session and ``turn`` the question.
     """
     tables = OutputFolder(table.sparkSession, output)
-    answers, compute = tables.table("answers"), partial(written_answers, table=table, model=model)
-    asked = questions.select("question_id", "session_id", "question")
-    profile, _ = run_together(
-        tables.spark,
-        [
-            lambda: stored_profile(partial(profile_text, table, order_by=[key], hidden=[key, *hidden]), tables),
-            lambda: complete_table(answers, asked, ["question_id"], compute, retry_failed=retry_failed),
-        ],
-    )
-    stored, reason = answers.read(), F.coalesce("error", F.lit("it asks for no figure of the table")).alias("reason")
-    tables.table("unanswered").replace(stored.where(F.isnull("answer")).select(*asked.columns, reason))
-    exchanges = stored.dropna(subset="answer").select("session_id", "question_id", "question", "answer")
-    exchanges = exchanges.toDF("conv_id", "turn", "question", "answer")
+    profile, answers = _profile_and_answers(table, questions, tables, key, model, hidden, retry_failed)
+    reason = F.coalesce("error", F.lit("it asks for no figure of the table")).alias("reason")
+    tables.table("unanswered").replace(answers.where(F.isnull("answer")).select(*_ASKED, reason))
+    exchanges = _as_exchanges(answers.dropna(subset="answer"))
+    continue_conversations(exchanges, profile, tables.table("replies"), model, encoder, retry_failed=retry_failed)
+    return tables
+
+
+def reply_to_all_questions(
+    table: DataFrame,
+    questions: DataFrame,
+    output: str,
+    key: str,
+    model: Loader[ChatModel],
+    encoder: Encoder = WORD_COUNTS,
+    hidden: Sequence[str] = (),
+    retry_failed: bool = False,
+) -> OutputFolder:
+    """``chat_about_table``, in which the model answers from the context where no figure can be computed.
+
+    The table ``kinds`` says of each question whether it asks for a "figure", is "open", or is "skipped": blank, a
+    request to plot, clean or fit, or at or after its session's "quit". ``requests`` holds how each was routed.
+    """
+    tables, asked = OutputFolder(table.sparkSession, output), questions.select(*_ASKED)
+    live = _with_liveness(asked, "question_id").where(F.col("is_live") & F.col("question").rlike(r"(?U)\S"))
+    route = partial(route_questions, table=table, model=model)
+    complete_table(tables.table("requests"), live.drop("is_live"), ["question_id"], route, retry_failed=retry_failed)
+    is_task = F.col("analysis").isin(TREND_ANALYSIS, DATA_CLEANING, MACHINE_LEARNING).eqNullSafe(True)
+    chats = tables.read("requests").where(~is_task)
+
+    profile, answers = _profile_and_answers(table, chats, tables, key, model, hidden, retry_failed)
+    kinds = answers.select("question_id", F.when(F.isnull("answer"), "open").otherwise("figure").alias("kind"))
+    tables.table("kinds").replace(asked.drop("question").join(kinds, "question_id", "left").fillna("skipped", "kind"))
+    exchanges = _as_exchanges(answers)
     continue_conversations(exchanges, profile, tables.table("replies"), model, encoder, retry_failed=retry_failed)
     return tables
 
@@ -81,16 +103,14 @@ def run_question_sessions(
     """
     tables, asked = OutputFolder(table.sparkSession, output), questions.withColumnRenamed("question_id", "request_id")
     asked = asked.select("request_id", "session_id", "question")
-    quits = asked.where(F.lower("question") == QUIT).groupBy("session_id").agg(F.min("request_id").alias("end"))
-    marked = asked.join(as_lookup(materialize(quits)), "session_id", "left")
-    is_live = F.isnull("end") | (F.col("request_id") < F.col("end"))
+    marked, is_live = _with_liveness(asked, "request_id"), F.col("is_live")
 
     def route(pending: DataFrame) -> DataFrame:
         routed = route_questions(pending.fillna("", "question"), table, model)
         is_plot = F.col("analysis") == TREND_ANALYSIS
         return routed.withColumns({name: F.when(is_plot, F.col(name)) for name in _PLOT_CONDITION})
 
-    live = marked.where(is_live).drop("end")
+    live = marked.where(is_live).drop("is_live")
     complete_table(tables.table("requests"), live, ["request_id"], route, retry_failed=retry_failed)
     if retry_failed:
         forget_rows(tables.table("status"), F.col("status") == "ignored", ["request_id"])
@@ -109,6 +129,39 @@ def run_question_sessions(
     return tables
 
 
+def _profile_and_answers(
+    table: DataFrame,
+    questions: DataFrame,
+    tables: OutputFolder,
+    key: str,
+    model: Loader[ChatModel],
+    hidden: Sequence[str],
+    retry_failed: bool,
+) -> tuple[str, DataFrame]:
+    """Store the table's ``profile`` and the questions' computed ``answers``, as far as they aren't stored yet."""
+    answers, compute = tables.table("answers"), partial(written_answers, table=table, model=model)
+    asked = questions.select(*_ASKED)
+    profile, _ = run_together(
+        tables.spark,
+        [
+            lambda: stored_profile(partial(profile_text, table, order_by=[key], hidden=[key, *hidden]), tables),
+            lambda: complete_table(answers, asked, ["question_id"], compute, retry_failed=retry_failed),
+        ],
+    )
+    return profile, answers.read()
+
+
+def _as_exchanges(answers: DataFrame) -> DataFrame:
+    return answers.selectExpr("session_id AS conv_id", "question_id AS turn", "question", "answer")
+
+
+def _with_liveness(asked: DataFrame, order: str) -> DataFrame:
+    """Add ``is_live``, which is false from a session's first "quit" on."""
+    quits = asked.where(F.lower("question") == QUIT).groupBy("session_id").agg(F.min(order).alias("end"))
+    marked = asked.join(as_lookup(materialize(quits)), "session_id", "left")
+    return marked.withColumn("is_live", F.isnull("end") | (F.col(order) < F.col("end"))).drop("end")
+
+
 def _report(requests: DataFrame, statuses: DataFrame, answers: DataFrame) -> DataFrame:
     answers = answers.select(F.col("question_id").alias("request_id"), "figures", "answer", F.col("error").alias("why"))
     chat_status = F.when(F.isnull("answer"), "unanswered").otherwise("ok")
@@ -117,5 +170,6 @@ def _report(requests: DataFrame, statuses: DataFrame, answers: DataFrame) -> Dat
         "output_rows": F.coalesce("output_rows", "figures"),
         "reason": F.coalesce("reason", "error", "why"),
     }
-    joined = requests.join(statuses.drop("session_id"), "request_id").join(answers, "request_id", "left")
+    statuses = statuses.drop("session_id", "version", "cleans")
+    joined = requests.join(statuses, "request_id").join(answers, "request_id", "left")
     return joined.withColumns(outcome).drop("figures", "error", "why")

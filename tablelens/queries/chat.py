@@ -9,7 +9,7 @@ from tablelens.models.keyword_router import KeywordAssistant, KeywordFigures, Ke
 from tablelens.models.standins import TemplateChatModel
 from tablelens.operators import chat_retrieval, conversations, generation, retrieval, routing, table_answers
 from tablelens.plans.chat import explain_answers, replay_conversations
-from tablelens.plans.questions import chat_about_table, run_question_sessions
+from tablelens.plans.questions import chat_about_table, reply_to_all_questions, run_question_sessions
 from tablelens.queries.lender import ID_COLUMNS, ROW_KEY, applicant_profile, cleaning_rules
 from tablelens.sources.tables import read_table
 from tablelens.workspace import materialize, scratch_folder
@@ -80,6 +80,15 @@ def chat_answer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read("answers").select("question_id", "session_id", "figures").join(replies, "question_id")
 
 
+def open_chat_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reply to every chat question of the analysts: with a computed figure, or else from profile and conversation."""
+    applicants, output = read_table(spark, data_dir, "applicants", spread=True), scratch_folder(spark, "chat")
+    questions = read_table(spark, data_dir, "analyst_questions")
+    tables = reply_to_all_questions(applicants, questions, output, ROW_KEY, KeywordAssistant, hidden=ID_COLUMNS)
+    replies = tables.read("replies").withColumnRenamed("turn", "question_id").drop("conv_id")
+    return tables.read("kinds").join(replies, "question_id", "left")
+
+
 def question_session_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run whole working sessions from their typed questions; gives each question's request and outcome."""
     applicants, questions = (read_table(spark, data_dir, name) for name in ("applicants", "session_questions"))

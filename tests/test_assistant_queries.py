@@ -161,6 +161,26 @@ def test_chats_narrate_true_answers_and_remember_them(spark, results, true_figur
         histories[row["session_id"]] += row["answer"] + row["reply"]
 
 
+def test_open_questions_are_answered_from_the_context_too(spark, true_figures, data_dir):
+    found = {row["question_id"]: row for row in records_of(chat.open_chat_job(spark, data_dir))}
+    profile, histories, ended = applicant_profile(spark, data_dir), defaultdict(str), set()
+    for asked in sorted(read_records(data_dir, "analyst_questions"), key=lambda row: row["question_id"]):
+        row, question, session = found.pop(asked["question_id"]), asked["question"] or "", asked["session_id"]
+        if question.lower() == "quit":
+            ended.add(session)
+        if session in ended or not question.strip() or kind_of(question) != "GPT Analysis":
+            assert [value for value in row.values() if value is not None][1:] == [session, "skipped"]
+            continue
+        if (expected := true_figures(question)) is None:
+            assert row["kind"] == "open" and row["answer"]
+        else:
+            assert row["kind"] == "figure" and figures_in(row["answer"], len(expected)) == in_group_order(expected)
+        assert row["prompt"] == narration_prompt(question, profile + histories[session], row["answer"])
+        assert (row["history_chars"], row["error"]) == (len(histories[session]), None)
+        histories[session] += row["answer"] + row["reply"]
+    assert not found
+
+
 def test_sessions_run_until_they_are_ended(results, true_figures, data_dir):
     found, ended = {row["request_id"]: row for row in results[chat.question_session_job]}, set()
     sizes = defaultdict(lambda: len(read_records(data_dir, "applicants")))
