@@ -1,6 +1,7 @@
 """Loading a folder of CSV files into one typed table."""
 
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +11,12 @@ from tablelens.functions.literals import MISSING_TOKENS
 from tablelens.sources.csv import ROW_KEY, accepted, rejected, source_file_of, validate_records
 from tablelens.sources.csv_records import read_pieces
 from tablelens.sources.files import Folder, listing, unfinished_claims
-from tablelens.sources.stored import OutputFolder
+from tablelens.sources.stored import OutputFolder, not_yet_in
+from tablelens.sources.tables import small_table
 from tablelens.workspace import cached
 
 LEDGER_SCHEMA = "source_file string, accepted long, rejected long"
+SKIPPED_PER_WRITE = 100_000
 
 
 def load_csv_folder(
@@ -22,13 +25,17 @@ def load_csv_folder(
     """Load the files that no earlier run has loaded.
 
     Tables: ``records`` (with ``row_key``), ``rejected`` (with place and reason), ``ledger`` (both
-    counts per file, empty ones included) and ``claims`` (the files of each run).
+    counts per file, empty ones included) and ``claims`` (the files of each run). Files whose names
+    start with ``_`` or ``.`` count as unfinished uploads; the ledger lists them without counts.
     """
     tables = OutputFolder(spark, output)
     inbox = Folder(spark, folder, "csv")
     files = inbox.files(include_empty=True)
     for batch, claimed in unfinished_claims(files, tables.table("claims"), done=tables.table("ledger")):
         store_csv_batch(inbox, claimed, schema, missing, tables, batch)
+    for names in batched(inbox.hidden_files(), SKIPPED_PER_WRITE):
+        skipped = small_table(spark, [(name, None, None) for name in names], LEDGER_SCHEMA)
+        tables.table("ledger").append(not_yet_in(tables.table("ledger"), skipped, ["source_file"]))
     return tables
 
 

@@ -45,6 +45,9 @@ def read_pieces(
 ) -> DataFrame:
     """The pieces of some or all of a folder's files, with ``source_file``. Sizes change the plan, never the records."""
     files, largest = packed(folder.files() if files is None else files)
+    if folder.is_compressed:
+        # Only the text source decompresses, and the file's size says nothing about that of its text.
+        piece_bytes = 0
     is_large = F.col("length") > piece_bytes
     pieces = whole_files(files.where(~is_large).select("source_file", "content"))
     if largest <= piece_bytes:
@@ -132,7 +135,7 @@ def _settle(measured: DataFrame) -> DataFrame:
     flips = F.count_if("plain.ends_quoted").over(Window.partitionBy("source_file", "stretch").orderBy("position"))
     records, earlier = F.col("records"), in_order.rowsBetween(Window.unboundedPreceding, -1)
     # The blocks lack the three bytes of a byte-order mark, and have one more if the file's last line had no end.
-    has_surplus = F.pmod(F.sum("bytes").over(in_order) - F.col("length"), F.lit(3)) == 1
+    has_surplus = F.pmod(F.sum("bytes").over(in_order) - F.col("length"), F.lit(3)).eqNullSafe(1)
     return (
         measured.withColumn("stretch", fresh_starts)
         .withColumn("flips", flips)

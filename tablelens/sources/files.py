@@ -8,14 +8,16 @@ import posixpath
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens.functions.text import joined_in_order
 from tablelens.operators.joins import as_lookup
 from tablelens.sources.filesystem import FileSystem, input_files
 from tablelens.sources.stored import StoredTable, not_yet_in
@@ -26,6 +28,8 @@ _SCAN_SCHEMA = "path string, modificationTime timestamp, length long, content bi
 _ANY_AGE = "36500d"
 # Empty files are known by name only. They count as the newest, so that no filter on age loses them.
 _UNKNOWN_AGE = "9000-01-01"
+# The endings by which Spark's text source knows to decompress a file.
+_COMPRESSED = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
 _TASK_BYTES = 32 << 20
 _OPENING_BYTES = 32 << 10
 
@@ -41,6 +45,19 @@ class Folder:
     path: str
     extension: str
 
+    @property
+    def is_compressed(self) -> bool:
+        return self.path.lower().endswith(_COMPRESSED) and FileSystem(self.spark, self.path).is_file(self.path)
+
+    def hidden_files(self) -> Iterator[str]:
+        """The paths below the folder of the files that have its extension, but a hidden name."""
+        file_system = FileSystem(self.spark, self.path)
+        level = root = file_system.qualified(self.path).rstrip("/")
+        while file_system.count(f"{level}/*"):
+            found = file_system.glob_descending(f"{level}/[._]{self._name_pattern()}")
+            yield from (path.removeprefix(f"{root}/") for path in found)
+            level += "/*"
+
     def files(self, include_empty: bool = False) -> DataFrame:
         """The files as they are now. Spark's scan skips those of zero bytes; ``include_empty`` adds them."""
         scan = self.spark.read.load(self.path, "binaryFile", **self._options())
@@ -53,23 +70,24 @@ class Folder:
     def blocks(self, files: DataFrame, lines: int) -> DataFrame:
         """Some of the folder's ``files`` as ``(source_file, length, position, text)``, in blocks of whole ``lines``.
 
-        Spark's text source splits the files. It drops a byte-order mark, and here every line ends in a line feed.
+        Spark's text source splits the files, and each task joins its own lines, so no text is shuffled. The source
+        drops a byte-order mark, and here every line ends in a line feed. ``length`` is null for a compressed file.
         Where blocks are cut differs from one scan to the next, so store them before using them twice.
         """
+        ship_package(self.spark)
         wanted, file = materialize(listing(files)), F.col("_metadata")
         smallest, oldest = wanted.agg(F.min("length"), F.unix_micros(F.min("modified_at"))).first()
         scan = self.spark.read.load(self.path, "text", lineSep="\n", **self._options()).where(
             (file.file_size >= smallest) & (file.file_modification_time >= F.timestamp_micros(F.lit(oldest)))
         )
-        position = F.struct("split", F.expr(f"arrival div {lines:d}").alias("block")).alias("position")
+        line = F.concat("value", F.lit("\n")).cast("binary").alias("line")
+        length = F.lit(None).cast("long") if self.is_compressed else F.col("length")
         return (
-            scan.select(file.file_path, file.file_block_start, F.monotonically_increasing_id(), "value")
-            .toDF("uri", "split", "arrival", "line")
-            .groupBy("uri", position)
-            .agg(joined_in_order(F.concat("line", F.lit("\n")), "arrival").alias("text"))
-            .withColumn("uri", _hadoop_path(F.col("uri")))
+            scan.select(file.file_path.alias("uri"), file.file_block_start.alias("split"), line)
+            .mapInArrow(partial(_joined_lines, lines), "uri string, split long, block long, text binary")
+            .withColumns({"uri": _hadoop_path(F.col("uri")), "position": F.struct("split", "block")})
             .join(as_lookup(wanted), "uri")
-            .select("source_file", "length", "position", "text")
+            .select("source_file", length.alias("length"), "position", F.col("text").cast("string"))
         )
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
@@ -80,8 +98,10 @@ class Folder:
     def _options(self) -> dict[str, object]:
         if FileSystem(self.spark, self.path).is_file(self.path):
             return {}
-        any_case = "".join(f"[{letter.lower()}{letter.upper()}]" for letter in self.extension)
-        return {"recursiveFileLookup": True, "pathGlobFilter": f"*.{any_case}"}
+        return {"recursiveFileLookup": True, "pathGlobFilter": self._name_pattern()}
+
+    def _name_pattern(self) -> str:
+        return "*." + "".join(f"[{letter.lower()}{letter.upper()}]" for letter in self.extension)
 
     def _named(self, scan: DataFrame) -> DataFrame:
         root = FileSystem(self.spark, self.path).qualified(self.path).rstrip("/") + "/"
@@ -173,6 +193,19 @@ def unpack_files(files: DataFrame) -> str:
     return folder
 
 
+def _joined_lines(lines: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join runs of at most this many ``lines`` of one split, and number them in the order of reading."""
+    blocks_before = 0
+    for batch in filter(len, batches):
+        uri, split, line = batch.columns
+        changes = pc.or_(pc.not_equal(uri[1:], uri[:-1]), pc.not_equal(split[1:], split[:-1]))
+        starts = np.union1d(np.flatnonzero(changes.to_numpy(zero_copy_only=False)) + 1, range(0, len(batch), lines))
+        text = pc.binary_join(pa.ListArray.from_arrays([*starts, len(batch)], line), pa.scalar(b"", line.type))
+        numbers = blocks_before + np.arange(len(starts))
+        yield pa.record_batch({"uri": uri.take(starts), "split": split.take(starts), "block": numbers, "text": text})
+        blocks_before += len(starts)
+
+
 def _hadoop_path(uri: Column) -> Column:
     """A URI in the unescaped spelling that the file scan reports."""
     return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), "^([^:]+):///", "$1:/")

@@ -1,6 +1,7 @@
 """Reading, validating, loading and exporting CSV files. The malformed files are made up for the tests."""
 
 import csv
+import gzip
 import io
 import os
 import random
@@ -18,7 +19,7 @@ from tablelens.sources.files import Folder, unpack_files
 from tablelens.sources.stored import StoredTable
 from tests import sessions
 from tests.brute_force import csv_records
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, plan_of, rows_of
 
 SYMBOLS = ["a", "é", "😀", " ", "\\", ",", ",", '"', '""', "\n", "\r\n"]
 
@@ -166,3 +167,27 @@ def test_a_rerun_does_not_open_the_files_it_has_loaded(spark, tmp_path, output):
 def test_unpacking_stays_inside_its_folder(table):
     with pytest.raises(Exception, match="not a path below the folder"):
         unpack_files(table("source_file string, content string", [("../escaped.csv", "")]))
+
+
+@pytest.mark.parametrize("rows", [498, 499, 500])
+def test_a_small_compressed_file_gives_the_records_of_its_text(spark, tmp_path, rows):
+    content = "n,note\r\n" + "".join(f'{number},"two\nlines"\r\n' for number in range(rows))
+    (tmp_path / "one.csv.gz").write_bytes(gzip.compress(content.encode()))
+    pieces = read_pieces(Folder(spark, f"{tmp_path}/one.csv.gz", "csv"))
+    assert_same_rows(records(pieces), expected_records({"one.csv.gz": content}))
+
+
+def test_the_text_of_a_large_file_is_never_shuffled(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("n\n" + "1\n" * 1000)
+    folder = Folder(spark, str(tmp_path), "csv")
+    for step in (folder.blocks(folder.files(), 100), read_pieces(folder, piece_bytes=10, block_lines=100)):
+        assert ") Exchange" not in plan_of(step)
+
+
+def test_hidden_files_are_in_the_ledger_once_without_counts(spark, tmp_path, output):
+    (tmp_path / "in box/sub").mkdir(parents=True)
+    for name in ("a.csv", "_b.csv", "sub/.c.CSV", "_notes.txt"):
+        (tmp_path / "in box" / name).write_text("n\n1\n")
+    for _ in range(2):
+        tables = load_csv_folder(spark, f"{tmp_path}/in box", StructType.fromDDL("n long"), output)
+    assert_same_rows(tables.read("ledger"), [("a.csv", 1, 0), ("_b.csv", None, None), ("sub/.c.CSV", None, None)])
