@@ -18,15 +18,18 @@ from pyspark.sql.types import StructType
 from tablelens.errors import InvalidRequest
 from tablelens.functions.literals import MISSING_TOKENS
 from tablelens.models.simple_pdf import SimplePdfExtractor
-from tablelens.operators import generation, routing, suggestions, table_answers
+from tablelens.operators import covariances, figures, generation, routing, suggestions, table_answers
+from tablelens.operators.block_search import Search
 from tablelens.operators.cleaning import formats_for
 from tablelens.operators.embedding import WORD_COUNTS, Encoder
 from tablelens.operators.filters import Condition
 from tablelens.operators.profile_text import profile_text
+from tablelens.operators.slot_index import search_slot_index
 from tablelens.operators.trends import Trend
 from tablelens.plans import (
     chat,
     cleaning,
+    compound,
     indexing,
     loading,
     merging,
@@ -37,7 +40,7 @@ from tablelens.plans import (
     sessions,
     trends,
 )
-from tablelens.plans.questions import chat_about_table, run_question_sessions
+from tablelens.plans.questions import chat_about_table, reply_to_all_questions, run_question_sessions
 from tablelens.session import start_session
 from tablelens.sources.stored import OutputFolder, StoredTable
 from tablelens.sources.tables import open_table
@@ -79,6 +82,32 @@ def refresh_profile(table: DataFrame, batch: str, output: str) -> None:
     profiling.refresh_profile(table, F.lit(batch), output)
 
 
+@_command
+def refresh_distributions(table: DataFrame, batch: str, output: str) -> None:
+    """Add one named batch of rows to every column's stored distinct count and quartiles."""
+    profiling.refresh_distributions(table, batch, output)
+
+
+@_command
+def correlate(table: DataFrame, output: str, columns: list = ()) -> None:
+    """Store the correlation of every pair of the named columns, or of all numeric ones."""
+    matrix = covariances.correlation_matrix(table, columns or figures.number_columns(table))
+    StoredTable(table.sparkSession, output).replace(matrix)
+
+
+@_command
+def sweep(table: DataFrame, column: str, op: str, thresholds: DataFrame, figure: str, of: str, output: str) -> None:
+    """Store a figure of one column under each threshold of another, with the number of rows that pass."""
+    wanted = {"rows": ("rows", None), figure: (figure, of)}
+    StoredTable(table.sparkSession, output).replace(figures.sweep_thresholds(table, column, op, thresholds, wanted))
+
+
+@_command
+def answer_requests(table: DataFrame, requests: DataFrame, output: str) -> None:
+    """Answer requests with several conditions or grouping columns, a top N or a correlation."""
+    compound.answer_compound_requests(table, requests, output)
+
+
 @_command
 def trend(
     table: DataFrame, key: str, x: str, y: str, output: str, column: str = "", op: str = "=", value: str = ""
@@ -129,8 +158,9 @@ def clean_csv(
 
 @_command
 def merge(changes: DataFrame, key: list, precedence: list, format_rules: DataFrame, output: str) -> str:
-    """Merge a batch of changes into a table of each key's latest, standardized version, and print its folder."""
-    return merging.merge_latest(changes, output, key, precedence, formats_for(changes, format_rules)).folder()
+    """Merge a batch of changes into a table of each key's latest, standardized version, and print its folders."""
+    merged = merging.merge_latest(changes, output, key, precedence, formats_for(changes, format_rules))
+    return "\n".join(merged.folders())
 
 
 @_command
@@ -198,11 +228,13 @@ def chat_table(
     questions: DataFrame,
     model: Callable,
     output: str,
+    open_questions: bool = False,
     encoder: Encoder = WORD_COUNTS,
     retry_failed: bool = False,
 ) -> None:
-    """Compute the answers to questions about a table and put them into words, remembering each session."""
-    chat_about_table(table, questions, output, key, model, encoder, retry_failed=retry_failed)
+    """Compute and narrate the answers to questions about a table; with --open-questions, reply to the others too."""
+    job = reply_to_all_questions if open_questions else chat_about_table
+    job(table, questions, output, key, model, encoder, retry_failed=retry_failed)
 
 
 @_command
@@ -223,15 +255,47 @@ def run_questions(
 
 
 @_command
-def index(documents: DataFrame, batch: str, output: str, encoder: Encoder = WORD_COUNTS) -> None:
-    """Chunk and embed one named batch of documents, and append it to a vector table."""
-    indexing.index_documents(documents, output, batch, encoder)
+def index(
+    documents: DataFrame, batch: str, output: str, bucketed: bool = False, encoder: Encoder = WORD_COUNTS
+) -> None:
+    """Chunk and embed one named batch of documents, and append it to a vector table, --bucketed for fast lookups."""
+    indexing.index_documents(documents, output, batch, encoder, bucketed)
+
+
+@_command
+def index_words(documents: DataFrame, batch: str, output: str) -> None:
+    """Append one named batch of documents to an inverted index of their chunks' word counts."""
+    indexing.index_words(documents, output, batch)
+
+
+@_command
+def search_words(index: DataFrame, documents: DataFrame, questions: DataFrame, output: str, k: int = 5) -> None:
+    """Store each question's nearest chunks among all documents of an inverted index."""
+    StoredTable(index.sparkSession, output).replace(search_slot_index(questions, index, documents, k=k))
+
+
+@_command
+def index_vectors(
+    vectors: DataFrame, output: str, queries: DataFrame = None, k: int = 5, dimension: int = WORD_COUNTS.dimension
+) -> None:
+    """Index rows (vec_id, embedding). With typical --queries, searches are approximate and faster."""
+    indexing.store_cell_index(vectors.select("vec_id", "embedding"), queries, _vector_search(k, dimension), output)
+
+
+@_command
+def search_vectors(
+    index: str, queries: DataFrame, output: str, exact: bool = False, k: int = 5, dimension: int = WORD_COUNTS.dimension
+) -> None:
+    """Store the nearest indexed vectors of rows (query_id, embedding)."""
+    spark, asked = queries.sparkSession, queries.select("query_id", "embedding")
+    hits = indexing.search_cell_index(OutputFolder(spark, index), asked, _vector_search(k, dimension), exact)
+    StoredTable(spark, output).replace(hits)
 
 
 @_command
 def reindex(uploads: DataFrame, output: str, encoder: Encoder = WORD_COUNTS) -> str:
-    """Merge uploads into a vector table that holds only each path's latest version, and print its folder."""
-    return indexing.upsert_documents(uploads, output, encoder).folder()
+    """Merge uploads into a vector table that holds only each path's latest version, and print its folders."""
+    return "\n".join(indexing.upsert_documents(uploads, output, encoder).folders())
 
 
 @_command
@@ -265,13 +329,14 @@ def ask_library(
     model: Callable,
     output: str,
     generate: bool = False,
+    by_document: bool = False,
     encoder: Encoder = WORD_COUNTS,
     retry_failed: bool = False,
 ) -> None:
-    """Answer questions from all indexed documents, with a reader or (--generate) a language model."""
+    """Answer from all indexed documents, or --by-document, with a reader or (--generate) a language model."""
     answering = _answering(model, generate)
     question_answering.answer_questions(
-        index, questions, output, answering, encoder, whole_library=True, retry_failed=retry_failed
+        index, questions, output, answering, encoder, whole_library=not by_document, retry_failed=retry_failed
     )
 
 
@@ -300,6 +365,10 @@ def explain(
     job(profile, conversations, output, model, encoder, retry_failed=retry_failed)
 
 
+def _vector_search(k: int, dimension: int) -> Search:
+    return Search(k, ["query_id"], ["vec_id"], dimension=dimension)
+
+
 def _answering(model: Callable, generate: bool) -> question_answering.Answering:
     return lambda hits: (generation.generate_answers if generate else generation.extract_answers)(hits, model)
 

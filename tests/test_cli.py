@@ -6,6 +6,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tablelens import cli
+from tablelens.operators.compound import CompoundRequest
+from tablelens.plans.compound import request_table
 from tablelens.sources.tables import open_table
 from tests.samples import ODD_TABLES, pdf, write_tables
 
@@ -37,7 +39,22 @@ CHAINS = [
         f"index --documents {{data}}/reports.parquet --batch first {ENCODER}": "",
         f"ask-library --index {{out}}/index {QUESTIONS} {WRITER} --generate": "answers",
     },
+    {
+        "index-words --documents {data}/reports.parquet --batch first": "",
+        f"search-words --index {{out}}/index-words --documents {{data}}/reports.parquet {QUESTIONS}": "",
+    },
+    {
+        "index-vectors --vectors {data}/passage_vectors.parquet --queries {data}/query_vectors.parquet": "index",
+        "search-vectors --index {out}/index-vectors --queries {data}/query_vectors.parquet --k 2": "",
+    },
     {"profile-csv --folder {data}": "profile"},
+    {"refresh-distributions --table {data}/applicants.parquet --batch 'January 2024'": ""},
+    {"correlate --table {data}/applicants.parquet --columns debt,income": ""},
+    {
+        "sweep --table {data}/applicants.parquet --column debt --op '<' --thresholds {data}/limits"
+        " --figure mean --of income": "",
+    },
+    {"answer-requests --table {data}/applicants.parquet --requests {data}/compound": "answers"},
     {f"clean-csv --folder {{data}} --schema 'n long, phone string' {RULES}": "cleaned"},
     {"refresh-profile --table {data}/applicants.parquet --batch 2024-01": ""},
     {f"trend {PEOPLE} --x branch --y income --column days_birth --op '<' --value -3000": "points"},
@@ -69,6 +86,9 @@ def data(table, data_dir, tmp_path_factory):
     table(
         "question_id long, doc_id string, question string", [(1, "a.pdf", "Foxes?")]
     ).write.parquet(f"{folder}/by_path")
+    limits = table("threshold long", [(0,), (5000,)])
+    limits.write.parquet(f"{folder}/limits")
+    request_table(limits.sparkSession, {1: CompoundRequest("rows")}).write.parquet(f"{folder}/compound")
     return write_tables(folder, data_dir, ODD_TABLES)
 
 
