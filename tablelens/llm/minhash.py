@@ -3,6 +3,7 @@
 Equal sets become one *node*. The ``signature_join`` proposes pairs of nodes, those whose signatures collide in enough
 coordinates are retained, and the full sets confirm each link. This runs twice: first for the leaders of crowded lists,
 which joins a large group of near copies in linear time, and then for all pairs that this has left in different groups.
+Texts that only just miss a large group must still be compared with all its members; that happens in bounded tiles.
 """
 
 import math
@@ -19,15 +20,20 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tablelens.llm.components import connected_components
 from tablelens.llm.documents import raw_texts, text_digest
-from tablelens.llm.signature_join import CROWDED_LIST, PIECE_NODES, colliding_pairs, leader_pairs, prefix_postings
+from tablelens.llm.signature_join import (
+    CROWDED_LIST,
+    PIECE_NODES,
+    TILE_NODES,
+    USUAL_SHINGLES,
+    colliding_tiles,
+    leader_tiles,
+    prefix_postings,
+)
 from tablelens.llm.sorted_groups import map_sorted_groups
 from tablelens.operators.joins import as_lookup
 from tablelens.workspace import materialize, ship_package
 
 PREFIX_HITS = 4
-# Pairs are confirmed in tiles with about this many nodes on either side; fewer if their sets are larger than usual.
-TILE_NODES = 512
-USUAL_SHINGLES = 4096
 
 _MIXER = np.uint64(0xD6E8FEB86659FD93)
 
@@ -83,10 +89,6 @@ class Similarity:
         firsts = [(factors[at : at + at_once] * keys).argmin(axis=1) for at in range(0, self.coordinates, at_once)]
         return (shingles[np.concatenate(firsts)] ^ self._salts).view(np.int64)
 
-    def links(self, one: np.ndarray, other: np.ndarray) -> bool:
-        common = np.count_nonzero(one.take(one.searchsorted(other), mode="clip") == other)
-        return 100 * common >= self.percent * (len(one) + len(other) - common)
-
 
 def near_duplicate_components(
     documents: DataFrame,
@@ -111,9 +113,9 @@ def near_duplicate_components(
 
     hits = min(PREFIX_HITS, similarity.matches)
     postings = prefix_postings(rows.where(F.col("node") == F.col("original")), similarity.matches, hits)
-    confirm = partial(_confirm, documents=documents, sketches=sketches, similarity=similarity, tile_nodes=tile_nodes)
-    roots = connected_components(confirm(leader_pairs(postings, hits, crowded), None))
-    further = confirm(colliding_pairs(_with_group(postings, roots), hits, piece_nodes), roots)
+    confirm = partial(_confirm, documents=documents, sketches=sketches, similarity=similarity)
+    roots = connected_components(confirm(leader_tiles(postings, hits, crowded, tile_nodes), None))
+    further = confirm(colliding_tiles(_with_group(postings, roots), hits, piece_nodes, tile_nodes), roots)
     roots = connected_components(further.union(roots))
 
     rooted = _with_root(rows.withColumn("node", F.col("original")), roots)
@@ -151,67 +153,37 @@ def _with_group(postings: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _confirm(
-    candidates: DataFrame,
-    roots: DataFrame | None,
-    documents: DataFrame,
-    sketches: DataFrame,
-    similarity: Similarity,
-    tile_nodes: int,
+    tiles: DataFrame, roots: DataFrame | None, documents: DataFrame, sketches: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """Links ``(left, right)`` between the components of ``roots`` that connect all true pairs among the candidates."""
-    candidates = materialize(candidates).where(F.size("partners") > 0)
-    if candidates.isEmpty():
-        return candidates.select(F.col("node").alias("left"), F.col("node").alias("right")).limit(0)
-    members = _with_root(_tile_members(candidates, tile_nodes), roots)
-    members = materialize(members.join(sketches.select("node", F.col("doc_id").alias("own_id"), "digest"), "node"))
+    """Links ``(left, right)`` between the components of ``roots`` that connect all true pairs within the tiles."""
+    identities = sketches.select("node", F.col("doc_id").alias("own_id"), "digest")
+    members = materialize(_with_root(tiles, roots).join(identities.hint("merge"), "node"))
+    if members.isEmpty():
+        return members.select(F.col("node").alias("left"), F.col("root").alias("right"))
     texts = documents.select("doc_id", text_digest().alias("text_digest"), F.col("text").cast("binary"))
     same = F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.col("text_digest") == F.col("digest"))
-    tiles = texts.join(as_lookup(members), same).select("tile", "node", "root", "partners", "text")
-    in_order = tiles.repartition("tile").sortWithinPartitions("tile")
+    filled = texts.join(as_lookup(members), same).select(*tiles.columns, "root", "text")
+    in_order = filled.repartition("tile").sortWithinPartitions("tile")
     return map_sorted_groups(in_order, ["tile"], partial(_link_tile, similarity), "left long, right long")
 
 
-def _tile_members(candidates: DataFrame, tile_nodes: int) -> DataFrame:
-    """``(tile, node, partners)``, so that a text travels once per tile and not once per pair.
-
-    Nodes with the same smallest partner tend to have the same partners, so they share a ``home``. A home with many
-    nodes on either side is cut into a grid.
-    """
-    homed = candidates.withColumn("home", F.array_min("partners"))
-    pairs = homed.select("home", "node", "n_shingles", F.explode("partners").alias("partner"))
-    capacity = tile_nodes / F.greatest(F.max("n_shingles") / USUAL_SHINGLES, F.lit(1))
-    sides = ("node", "partner")
-    grids = pairs.groupBy("home").agg(*(F.ceil(F.count_distinct(side) / capacity).alias(f"{side}s") for side in sides))
-    large = materialize(grids.where(F.greatest("nodes", "partners") > 1))
-    tile = F.xxhash64("home", *(F.pmod(F.xxhash64(side), F.col(f"{side}s")) for side in sides)).alias("tile")
-    ends = F.stack(F.lit(2), "node", "partner", "partner", F.lit(None).cast("long")).alias("member", "asked")
-    return (
-        pairs.join(as_lookup(large), "home", "left")
-        .select(tile, ends)
-        .groupBy("tile", F.col("member").alias("node"))
-        .agg(F.collect_list("asked").alias("partners"))
-    )
-
-
-def _link_tile(similarity: Similarity, members: Iterator[dict]) -> Iterator[dict]:
-    """A spanning forest of a tile's true pairs. Pairs that are connected already aren't compared."""
-    sets, signatures, roots, asked, parents = {}, {}, {}, {}, {}
-    for member in members:
-        if (node := member["node"]) not in sets:
-            roots[node], asked[node] = member["root"], member["partners"]
-            sets[node] = similarity.shingles(member["text"])
-            signatures[node] = similarity.signature(sets[node])
-
-    def component(node: int) -> int:
-        while roots[node] in parents:
-            roots[node] = parents[roots[node]]
-        return roots[node]
-
-    for node, partners in asked.items():
-        for partner in partners:
-            left, right = sorted((component(node), component(partner)))
-            if left == right or np.count_nonzero(signatures[node] == signatures[partner]) < similarity.matches:
-                continue
-            if similarity.links(sets[node], sets[partner]):
-                parents[right] = left
-                yield {"left": left, "right": right}
+def _link_tile(similarity: Similarity, rows: Iterator[dict]) -> Iterator[dict]:
+    """A spanning forest of the tile's pairs that reach the match threshold and that their full sets confirm."""
+    members = {row["node"]: (row["root"], row["asks"], row["offered"], row["text"]) for row in rows}
+    *facts, texts = zip(*members.values())
+    roots, asks, offered = map(np.array, facts)
+    sets = list(map(similarity.shingles, texts))
+    signatures, sizes = np.array(list(map(similarity.signature, sets))), np.array(list(map(len, sets)))
+    distinct, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+    starts = np.cumsum(sizes) - sizes
+    for own in np.flatnonzero(asks):
+        collisions = np.count_nonzero(signatures == signatures[own], axis=1)
+        retained = offered & (roots != roots[own]) & (collisions >= similarity.matches)
+        if not retained.any():
+            continue
+        is_own = np.zeros(len(distinct), np.int32)
+        is_own[numbers[starts[own] : starts[own] + sizes[own]]] = 1
+        common = np.add.reduceat(is_own[numbers], starts)
+        linked = np.unique(roots[retained & (100 * common >= similarity.percent * (sizes + sizes[own] - common))])
+        yield from ({"left": roots[own], "right": root} for root in linked)
+        roots[np.isin(roots, linked)] = roots[own]

@@ -4,31 +4,41 @@ A *token* is one coordinate together with its value, and its *list* holds the no
 tokens in one order, rarest first, two signatures with ``matches`` common tokens have ``hits`` of them among the first
 ``len(signature) - matches + hits`` of each (Wang, Li and Feng, 2012). So only these *prefixes* are posted and merged,
 and the long lists of everyday phrases are never read.
+
+Pairs never leave a task. Candidates come as *tiles* ``(tile, node, asks, offered)`` of bounded size, in which each node
+that asks is to be compared with those that are offered.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tablelens.operators.joins import as_lookup
 from tablelens.operators.ordering import first_per_group
-from tablelens.workspace import materialize
+from tablelens.workspace import materialize, ship_package
 
 # The members of a longer list first try its leader, and each node tries this many leaders.
 CROWDED_LIST = 32
 LEADERS = 2
 # Lists are cut into pieces of about this many nodes.
-PIECE_NODES = 1024
+PIECE_NODES = 512
+# A tile has about this many nodes on either side; fewer if their sets are larger than usual.
+TILE_NODES = 512
+USUAL_SHINGLES = 4096
+
+_MEMBERS = pa.schema({"tile": pa.int64(), "node": pa.int64(), "asks": pa.bool_(), "offered": pa.bool_()})
 
 
 def prefix_postings(signatures: DataFrame, matches: int, hits: int) -> DataFrame:
-    """``(node, token, length, longest, centrality, n_shingles)`` for the prefixes of ``(node, n_shingles, tokens)``.
+    """``(node, token, length, centrality, n_shingles)`` for the prefixes of ``(node, n_shingles, tokens)``.
 
-    ``length`` counts all signatures with the token, and ``longest`` is the node's greatest posted length. Tokens of
-    one node only fill the start of its prefix, but aren't posted. ``centrality`` is high if its tokens are common.
+    ``length`` counts all signatures with the token. Tokens that only one node has fill the start of its prefix, but
+    aren't posted. ``centrality`` is high if the node's tokens are common.
     """
     postings = signatures.select("node", F.explode("tokens").alias("token"))
     lengths = postings.groupBy("token").agg(F.count("*").alias("length")).where(F.col("length") > 1)
@@ -39,64 +49,67 @@ def prefix_postings(signatures: DataFrame, matches: int, hits: int) -> DataFrame
         .where(F.size("shared") >= matches)
         .withColumn("prefix", F.slice(F.sort_array("shared"), 1, F.size("shared") - matches + hits))
         .join(signatures.select("node", "n_shingles").hint("merge"), "node")
-        .withColumn("longest", F.array_max("prefix.length"))
     )
-    return materialize(prefixes.select("node", F.inline("prefix"), "longest", "centrality", "n_shingles"))
+    return materialize(prefixes.select("node", F.inline("prefix"), "centrality", "n_shingles"))
 
 
-def leader_pairs(postings: DataFrame, hits: int, crowded: int = CROWDED_LIST) -> DataFrame:
-    """``(node, n_shingles, partners)``: a few likely pairs per node, which tie a large group of near copies together.
+def leader_tiles(postings: DataFrame, hits: int, crowded: int, tile_nodes: int) -> DataFrame:
+    """A few likely partners per node, which tie a large group of near copies together.
 
-    A crowded list is led by its most central node. These pairs are among those of ``colliding_pairs``.
+    A crowded list is led by its most central node, which is offered to those whose lists it leads ``hits`` times.
     """
     members = postings.where(F.col("length") > crowded)
     leaders = materialize(members.groupBy("token").agg(F.max(F.struct("centrality", "node")).alias("leader")))
     followed = members.join(as_lookup(leaders), "token").groupBy("node", "n_shingles", "leader").count()
     likely = followed.where((F.col("count") >= hits) & (F.col("leader.node") != F.col("node")))
     best = first_per_group(likely, ["node"], [F.desc("leader")], LEADERS, "choice")
-    return best.groupBy("node", "n_shingles").agg(F.collect_list("leader.node").alias("partners"))
+    followers = _in_blocks(best.withColumn("home", F.col("leader.node")), tile_nodes)
+    asking = followers.selectExpr("block AS tile", "node", "true AS asks", "false AS offered")
+    return asking.union(followers.selectExpr("block", "home", "false", "true").distinct())
 
 
-def colliding_pairs(postings: DataFrame, hits: int, piece_nodes: int = PIECE_NODES) -> DataFrame:
-    """``(node, n_shingles, partners)``: every pair with ``hits`` common tokens whose postings differ in ``group``.
+def colliding_tiles(postings: DataFrame, hits: int, piece_nodes: int, tile_nodes: int) -> DataFrame:
+    """Tiles that cover every pair with ``hits`` common tokens whose postings differ in ``group (order, root)``.
 
-    A node looks only for members of lower groups, so it skips a list in which its own is the lowest. Long lists are
-    cut by the hash of their members, and a node merges one such ``slice`` of all its lists at a time.
+    A node looks only for members of lower groups, so it skips a list in which its own is the lowest. Nodes whose lists
+    mostly have the same lowest group share a ``home``, and a block of them fetches each list once. Long lists are cut
+    by the hash of their members, and a block merges one such ``slice`` of all its lists at a time.
     """
 
-    @F.arrow_udf("array<long>")
-    def merged(rows: pa.Array) -> pa.Array:
-        lists = rows.flatten()
-        nodes, edges, firsts = lists.values.to_numpy(), lists.offsets.to_pylist(), rows.offsets.to_numpy()
-        spans = zip(firsts[:-1] - firsts[0], firsts[1:] - firsts[0])
-        found = [skip_merge([nodes[edges[at] : edges[at + 1]] for at in range(*span)], hits) for span in spans]
-        return pa.array(found, pa.list_(pa.int64()))
-
-    def cuts(length: str) -> Column:
+    def cuts(length: Column) -> Column:
         """A power of two, so that each slice lies within one piece of any shorter list."""
-        return F.pow(2.0, F.greatest(F.ceil(F.log2(F.col(length) / piece_nodes)), F.lit(0))).cast("long")
+        return F.pow(2.0, F.greatest(F.ceil(F.log2(length / piece_nodes)), F.lit(0))).cast("long")
 
-    def is_wanted(member: Column) -> Column:
-        in_slice = F.pmod(F.xxhash64(member["node"]), F.col("slices")) == F.col("slice")
-        return (member["group"] < F.col("group")) & in_slice
+    def sliced(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
 
+    def is_in_slice(member: Column) -> Column:
+        return F.pmod(F.xxhash64(member["node"]), F.col("slices")) == F.col("slice")
+
+    ship_package(postings.sparkSession)
     extremes = postings.groupBy("token").agg(F.min("group").alias("lowest"), F.max("group").alias("highest"))
     mixed = materialize(extremes.where(F.col("lowest") < F.col("highest")).drop("highest"))
-    unsettled = materialize(postings.join(as_lookup(mixed), "token"))
-    pieces = unsettled.groupBy("token", F.pmod(F.xxhash64("node"), cuts("length")).alias("piece")).agg(
-        F.sort_array(F.collect_list(F.struct("node", "group"))).alias("members")
+    unsettled = materialize(postings.join(as_lookup(mixed), "token").withColumn("pieces", cuts(F.col("length"))))
+    pieces = unsettled.groupBy("token", F.pmod(F.xxhash64("node"), "pieces").alias("piece")).agg(
+        F.sort_array(F.collect_list(F.struct("node", "group.order", "group.root"))).alias("members")
     )
-    return (
+    askers = (
         unsettled.where(F.col("group") > F.col("lowest"))
-        .withColumn("slices", cuts("longest"))
-        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-        .withColumn("piece", F.col("slice") % cuts("length"))
-        .join(pieces.hint("merge"), ["token", "piece"])
-        .groupBy("node", "n_shingles", "slice")
-        .agg(F.collect_list(F.filter("members", is_wanted)["node"]).alias("lists"))
+        .groupBy("node", "group", "n_shingles")
+        .agg(F.mode("lowest.root", True).alias("home"), F.collect_list(F.struct("token", "pieces")).alias("lists"))
         .where(F.size("lists") >= hits)
-        .select("node", "n_shingles", merged("lists").alias("partners"))
     )
+    slices = F.max(F.array_max("lists.pieces")).over(Window.partitionBy("block"))
+    askers, merge = materialize(_in_blocks(askers, tile_nodes).withColumn("slices", slices)), ("block", "slice")
+    lists = (
+        sliced(askers.select("block", "slices", F.inline("lists")).distinct())
+        .withColumn("piece", F.col("slice") % F.col("pieces"))
+        .join(pieces.hint("merge"), ["token", "piece"])
+        .select(F.xxhash64(*merge).alias("merge"), "token", F.filter("members", is_in_slice).alias("members"))
+    )
+    asking = sliced(askers).select(F.xxhash64(*merge).alias("merge"), "node", "group.*", "n_shingles", "lists.token")
+    merging = asking.groupBy("merge").cogroup(lists.groupBy("merge"))
+    return merging.applyInArrow(partial(_merge_block, hits, tile_nodes), from_arrow_schema(_MEMBERS))
 
 
 def skip_merge(lists: Sequence[np.ndarray], hits: int) -> np.ndarray:
@@ -114,3 +127,36 @@ def skip_merge(lists: Sequence[np.ndarray], hits: int) -> np.ndarray:
         counts += members.take(members.searchsorted(nodes), mode="clip") == nodes
         nodes, counts = nodes[counts >= needed], counts[counts >= needed]
     return nodes
+
+
+def _in_blocks(askers: DataFrame, tile_nodes: int) -> DataFrame:
+    """Deal the nodes of each ``home`` out to as many blocks as they need."""
+    askers = materialize(askers)
+    weight = F.greatest(F.col("n_shingles") / USUAL_SHINGLES, F.lit(1))
+    large = askers.groupBy("home").agg(F.ceil(F.sum(weight) / tile_nodes).alias("blocks")).where(F.col("blocks") > 1)
+    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "blocks"))
+    return askers.join(as_lookup(large), "home", "left").withColumn("block", block)
+
+
+def _merge_block(hits: int, tile_nodes: int, askers: pa.Table, lists: pa.Table) -> pa.Table:
+    """Merge each asking node's lists, and cut the partners that any of them finds into tiles."""
+    if not len(lists):
+        return _MEMBERS.empty_table()
+    members = lists["members"].combine_chunks()
+    listed, orders, roots = (field.to_numpy() for field in members.flatten().flatten())
+    nodes, firsts, places = np.unique(listed, return_index=True, return_inverse=True)
+    by_token = dict(zip(lists["token"].to_pylist(), np.split(places, np.cumsum(members.value_lengths()))))
+
+    partners, is_offered = {}, np.zeros(len(nodes), bool)
+    for asker in askers.to_pylist():
+        found = skip_merge([by_token[token] for token in asker["token"] if token in by_token], hits)
+        order, root = orders[firsts[found]], roots[firsts[found]]
+        partners[asker["node"]] = found[np.where(order == asker["order"], root < asker["root"], order < asker["order"])]
+        is_offered[partners[asker["node"]]] = True
+
+    capacity = max(tile_nodes * USUAL_SHINGLES // max(*askers["n_shingles"].to_pylist(), USUAL_SHINGLES), 1)
+    tiles = (np.cumsum(is_offered) - 1) // capacity ^ askers["merge"][0].as_py()
+    asking = {(tile, node) for node, found in partners.items() for tile in np.unique(tiles[found]).tolist()}
+    offered = set(zip(tiles[is_offered].tolist(), nodes[is_offered].tolist()))
+    rows = [(*member, member in asking, member in offered) for member in asking | offered]
+    return pa.Table.from_struct_array(pa.array(rows, pa.struct(_MEMBERS)))

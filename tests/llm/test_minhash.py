@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tablelens.llm import minhash
 from tablelens.llm.minhash import Similarity, near_duplicate_components
 from tablelens.llm.queries import minhash_components
-from tablelens.llm.signature_join import colliding_pairs, prefix_postings, skip_merge
-from tablelens.workspace import materialize, ship_package
+from tablelens.llm.signature_join import colliding_tiles, prefix_postings, skip_merge
+from tablelens.workspace import materialize
 from tests.compare import assert_same_rows, read_records, rows_of
 from tests.llm.corpora import DOCUMENTS, ODD_DOCUMENTS, document, prose
 
@@ -45,6 +45,12 @@ def edited(text, seed, changes):
     return " ".join(words)
 
 
+def pairs_in(tiles):
+    """Each offered node with each node that asks in the same tile."""
+    offered = tiles.where("offered").selectExpr("tile", "node AS other")
+    return rows_of(offered.join(tiles.where("asks"), "tile"), "other", "node")
+
+
 @pytest.fixture(scope="module")
 def corpus():
     texts = [edited(prose("hot", 120), seed, seed % 16) for seed in range(150)]
@@ -73,10 +79,10 @@ def test_cut_lists_and_tiles_lose_no_link(table, corpus, no_broadcast):
 def test_a_large_group_of_near_copies_takes_few_pairs(table, monkeypatch):
     pairs, confirm = [], minhash._confirm
 
-    def counting(candidates, *arguments, **options):
-        candidates = materialize(candidates)
-        pairs.append(candidates.select(F.explode("partners")).count())
-        return confirm(candidates, *arguments, **options)
+    def counting(tiles, *arguments, **options):
+        tiles = materialize(tiles)
+        pairs.append(len(pairs_in(tiles)))
+        return confirm(tiles, *arguments, **options)
 
     monkeypatch.setattr(minhash, "_confirm", counting)
     copies = [document(seed, edited(prose("hot", 200), seed, 3)) for seed in range(2000)]
@@ -94,15 +100,15 @@ def test_the_query_equals_all_pairs_on_the_given_documents(spark, data_dir):
     assert_same_rows(minhash_components(spark, data_dir), all_pairs_components(documents))
 
 
-def test_the_join_proposes_every_pair_above_the_match_threshold(spark, table):
+def test_the_join_proposes_every_pair_above_the_match_threshold(table):
     chance = random.Random(2)
     tokens = [[10 * place + chance.choice([0, 0, 0, 1, 2, 3]) for place in range(12)] for _ in range(200)]
     signatures = table("node long, tokens array<long>", enumerate(tokens)).withColumn("n_shingles", F.lit(1))
-    ship_package(spark)
-    postings = prefix_postings(signatures, matches=8, hits=3).withColumn("group", F.col("node"))
-    found = rows_of(colliding_pairs(postings, hits=3, piece_nodes=16).select(F.explode("partners"), "node"))
+    postings = prefix_postings(signatures, matches=8, hits=3).withColumn("group", F.expr("(0 AS order, node AS root)"))
     wanted = {(one, other) for one, other in combinations(range(200), 2) if len({*tokens[one]} & {*tokens[other]}) >= 8}
-    assert wanted and wanted <= set(found)
+    for tile_nodes in (30, 1):
+        found = pairs_in(materialize(colliding_tiles(postings, hits=3, piece_nodes=16, tile_nodes=tile_nodes)))
+        assert wanted and wanted <= set(found)
     assert len(set(found)) == len(found) < 200 * 199 / 4
 
 
