@@ -8,7 +8,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.functions.columns import column_types, constant, finite
+from tablelens.functions.columns import column_types, constant, finite, number
 from tablelens.operators.features import check_model_columns, is_usable
 from tablelens.sources.tables import small_table
 
@@ -25,21 +25,25 @@ def moment_matrices(table: DataFrame, column_sets: Sequence[Sequence[str]]) -> D
     places = [[names.index(name) for name in columns] for columns in column_sets]
     slots = [f"x{slot}" for slot in range(max(map(len, places)))]
     needed_by_all = [name for name in names if all(name in columns for columns in column_sets)]
-    cells = {slot: F.get("cells", F.get("places", number)) for number, slot in enumerate(slots)}
-    is_complete = reduce(and_, (F.isnotnull(slot) | (F.size("places") <= number) for number, slot in enumerate(slots)))
+    cells = {slot: F.get("cells", F.get("places", at)) for at, slot in enumerate(slots)}
+    is_complete = reduce(and_, (F.isnotnull(slot) | (F.size("places") <= at) for at, slot in enumerate(slots)))
+    usable = table.where(is_usable(table, needed_by_all))
+    moments = (
+        F.count("*").alias("row_count"),
+        F.array(*map(F.avg, slots)).alias("means"),
+        F.array(*(F.array(*(F.covar_pop(*sorted([x, y])) for y in slots)) for x in slots)).alias("covariances"),
+        F.array(*(F.min(slot) < F.max(slot) for slot in slots)).alias("varies"),
+    )
+    if len(column_sets) == 1:
+        only = usable.select(*map(number, *column_sets)).toDF(*slots).agg(F.lit(0).alias("set_no"), *moments)
+        return only.where(F.col("row_count") > 0)
     return (
-        table.where(is_usable(table, needed_by_all))
-        .select(F.array(*map(finite, names)).alias("cells"))
+        usable.select(F.array(*map(finite, names)).alias("cells"))
         .select("cells", F.posexplode(constant(places, "array<array<int>>")).alias("set_no", "places"))
         .withColumns(cells)
         .where(is_complete)
         .groupBy("set_no")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.array(*map(F.avg, slots)).alias("means"),
-            F.array(*(F.array(*(F.covar_pop(*sorted([x, y])) for y in slots)) for x in slots)).alias("covariances"),
-            F.array(*(F.min(slot) < F.max(slot) for slot in slots)).alias("varies"),
-        )
+        .agg(*moments)
     )
 
 
