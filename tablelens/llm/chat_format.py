@@ -32,7 +32,7 @@ def format_conversations(turns: DataFrame, trained_role: str = TRAINED_ROLE, par
 
     ``loss_spans`` has a ``(start, length)`` in code points, from 0, for each text of ``trained_role``. Null texts and
     roles count as empty. Turns are ordered by number, null last, then by role and text. Repeated rows are repeated
-    turns. Rows with a null id form one conversation. Other columns are ignored.
+    turns. Rows with a null id form one conversation. Other columns are ignored, and an empty table gives no rows.
 
     A long conversation is sorted and rendered in parts of ``part_turns`` turn numbers, on many tasks. Only its
     finished parts meet, as they must to become one value; ``format_parts`` leaves them apart.

@@ -10,6 +10,7 @@ only the partitions that it is large enough for, with its own smallest hashes. C
 shingles themselves. The corpus is scanned in place and never shuffled.
 """
 
+import logging
 import math
 import string
 from collections import defaultdict
@@ -28,6 +29,8 @@ from xxhash import xxh3_64_intdigest
 from tablelens.llm.documents import IDENTITY, raw_texts, stored_size, text_digest, with_facts, without_documents
 from tablelens.workspace import materialize, ship_package
 
+log = logging.getLogger(__name__)
+
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 BLOCK_BYTES = 32 << 20
@@ -37,6 +40,7 @@ ITEM_BYTES = 128
 SPARE_HASHES = 2
 
 _PUNCTUATION_AS_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
+_WORD_PATTERN = r"[^\s\p{Punct}]+"
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SKETCH = pa.schema({"width": pa.int32(), "size": pa.int64(), "size_bound": pa.int64(), "sketch": pa.list_(pa.int64())})
 
@@ -52,6 +56,7 @@ def find_benchmark_items(
 
     ``benchmark`` has ``(item_id, text)``. Case and ASCII punctuation are ignored. An item shorter than a shingle must
     occur as a whole. Null and wordless texts match nothing, on either side. Repeated rows give one pair.
+    Texts of any length are read whole, and if either table is empty, so is the result.
 
     Spark's tasks sketch the items into a stored table. That is broadcast in blocks measured to stay within
     ``block_bytes``; each takes one scan of the corpus.
@@ -67,7 +72,8 @@ def find_benchmark_items(
 def flag_contaminated(documents: DataFrame, matches: DataFrame) -> DataFrame:
     """Every row, plus ``contaminated``, ``n_items``, and the ``item_id`` and ``containment`` of its best match.
 
-    ``matches`` come from ``find_benchmark_items``. Ties go to the smaller id. Clean rows get null and 0.
+    ``matches`` come from ``find_benchmark_items``. Ties go to the smaller id. Clean rows get null and 0,
+    and an empty table gives no rows.
     """
     best = F.min_by("item_id", F.struct(-F.col("containment"), "item_id"))
     summary = matches.groupBy(IDENTITY).agg(
@@ -85,11 +91,28 @@ def flag_contaminated(documents: DataFrame, matches: DataFrame) -> DataFrame:
     return with_facts(documents, materialize(summary), flags)
 
 
+def matches_by_item(benchmark: DataFrame, matches: DataFrame) -> DataFrame:
+    """``(item_id, n_words, n_documents)`` for each item among the ``matches`` of ``find_benchmark_items``.
+
+    An item of a word or two, such as "A.", is in a great many clean documents. Look here before dropping any.
+    """
+    words = F.min(F.regexp_count("text", F.lit(_WORD_PATTERN))).alias("n_words")
+    items = benchmark.groupBy(F.col("item_id").alias("listed_id")).agg(words)
+    counts = matches.groupBy("item_id").agg(F.count_distinct(F.struct(*IDENTITY)).alias("n_documents"))
+    is_same = F.col("item_id").eqNullSafe(F.col("listed_id"))
+    return counts.join(items, is_same).select("item_id", "n_words", "n_documents")
+
+
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
 ) -> DataFrame:
-    """The rows, unchanged, in which ``find_benchmark_items`` finds nothing."""
-    return without_documents(documents, find_benchmark_items(documents, benchmark, threshold, shingle_words))
+    """The rows, unchanged, in which ``find_benchmark_items`` finds nothing. Matches of tiny items cause a warning."""
+    matches = find_benchmark_items(documents, benchmark, threshold, shingle_words)
+    tiny = matches_by_item(benchmark, matches).where(F.col("n_words") < shingle_words)
+    items, matched = tiny.agg(F.count("*"), F.sum("n_documents")).first()
+    if items:
+        log.warning("%d items shorter than a shingle have %d matches; see matches_by_item", items, matched)
+    return without_documents(documents, matches)
 
 
 def with_sketches(items: pa.RecordBatch, threshold: float, shingle_words: int) -> pa.RecordBatch:

@@ -29,7 +29,8 @@ def dedup_lines(
 
     A line goes if any earlier line, removed or not, is within ``max_edits`` of it. Lines are ordered by ``doc_id``
     (null first, ties by text digest) and then by position. Blank lines stay, as do null texts. Repeated rows are one
-    document and don't remove each other's lines.
+    document and don't remove each other's lines. Lines of any length are compared whole, and an empty table
+    gives no rows.
 
     A few edits turn any tiny line into any other. So where both lines are shorter than ``min_chars``, the edits allowed
     shrink in proportion to the longer one: by default one edit from 5 to 9 characters, and none below.

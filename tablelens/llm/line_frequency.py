@@ -38,6 +38,7 @@ def remove_frequent_lines(documents: DataFrame, host: str = "source", limits: Li
 
     Documents are counted by distinct ``doc_id``, so repeated rows and lines count once, as do all null ids. Null
     is a host like any other. Blank lines stay. A null or blank text stays as it is and has no words remaining.
+    Texts of any length are read whole, and an empty table gives no rows.
 
     Only hashes of lines are shuffled to count them. The counts of a hot host or line are summed in each task first.
     """

@@ -67,12 +67,14 @@ def mix_sources(
     source: str = "source",
     size: Column | None = None,
     seed: int = 42,
+    shuffle: bool = True,
 ) -> DataFrame:
     """The copies of all rows, plus ``copy``, counted from 0, and ``shuffle_key``, in whose order they are returned.
 
     See ``repetition_rates`` for the arguments. Shares are met in expectation. Draws and order follow from ``seed``,
     ``doc_id`` and the text, null or not; so repeated rows each get the same number of copies, and neither the layout
-    of the input nor a repeated task changes the result. No step groups documents by source.
+    of the input nor a repeated task changes the result. No step groups documents by source. Texts of any length are
+    copied whole, and an empty table gives no rows. Leave out the ``shuffle`` if the next step makes one of its own.
     """
     rates = materialize(_with_distribution(repetition_rates(documents, weights, budget, source, size)))
     tasks = int(documents.sparkSession.conf.get(PARTITIONS_SETTING))
@@ -92,13 +94,12 @@ def mix_sources(
     numbers = F.sequence(batch, F.least(F.col(batch) + COPIES_PER_BATCH, F.col(copies)) - 1)
     # The keys are uniform, so equal slices of their range balance the tasks without the sampling pass of a sort.
     task = F.shiftright(F.shiftright("shuffle_key", 32) * tasks, 31).cast("int")
-    return (
+    mixed = (
         batches.withColumn(copy, F.explode(numbers))
         .withColumns({"copy": F.col(copy), "shuffle_key": F.shiftrightunsigned(F.xxhash64(identity, copy), 1)})
         .drop(identity, copies, batch, copy)
-        .repartitionById(tasks, task)
-        .sortWithinPartitions("shuffle_key")
     )
+    return mixed.repartitionById(tasks, task).sortWithinPartitions("shuffle_key") if shuffle else mixed
 
 
 def _source_sizes(documents: DataFrame, source: str, size: Column | None) -> DataFrame:

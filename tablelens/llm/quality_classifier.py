@@ -60,7 +60,7 @@ class QualityModel:
         """Every row, plus ``score``: the probability of label 1, from the whole text and the model's metadata.
 
         Null text counts as empty, and null metadata is a value of its own. The model's size is fixed, at a few
-        megabytes, and nothing is shuffled.
+        megabytes, and nothing is shuffled. Repeated rows get equal scores, and an empty table gives no rows.
         """
         ship_package(documents.sparkSession)
         shared = documents.sparkSession.sparkContext.broadcast(self)

@@ -135,9 +135,9 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return fit_quality_model(documents, labels.where(~_held_out()), metadata=["n_chars"]).score(documents)
 
 
-def even_out_sources(documents: DataFrame) -> DataFrame:
+def even_out_sources(documents: DataFrame, shuffle: bool = True) -> DataFrame:
     """A mix as large as the input, in which each source's share of bytes follows the square root of its size."""
-    return mix_sources(documents, temperature_weights(documents, MIX_TEMPERATURE))
+    return mix_sources(documents, temperature_weights(documents, MIX_TEMPERATURE), shuffle=shuffle)
 
 
 def _held_out() -> Column:

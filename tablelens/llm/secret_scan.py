@@ -50,6 +50,7 @@ def scan_secrets(
 
     Positions count code points from 0, and the end is exclusive. Each rule takes its leftmost matches that don't
     overlap; those of different rules may. Null and empty texts give an empty array, and repeated rows the same one.
+    Texts of any length are scanned whole, and an empty table gives no rows.
 
     A rule without mandatory trigrams reads every text. ``postings`` is a stored ``trigram_postings`` of these
     documents, for trying new rules; without it, just the trigrams that ``rules`` ask for are indexed.

@@ -48,7 +48,8 @@ def near_duplicate_groups(
     Fingerprints within ``max_distance`` bits are linked. ``component_id`` is the smallest ``doc_id`` that chains of
     links reach; it is null only if all these ids are. That document is the ``representative``, in all its rows; if
     several texts share its id, their digests decide. Null and wordless texts have fingerprint 0 and link like any
-    other. Copies are reduced to one fingerprint before the search, however many there are.
+    other. Copies are reduced to one fingerprint before the search, however many there are. Texts of any length are
+    read whole, and an empty table gives no rows.
     """
     if shingle_words < 1:
         raise ValueError("a shingle needs a word")

@@ -29,7 +29,8 @@ def write_warc(
     Among equal payloads of at least ``revisit_bytes``, the largest ``page_id`` is the response and the others are
     revisits, which keep only the HTTP headers. Rows that tie for it are all responses; a null id ranks lowest. Null
     html is an empty payload. A null url is written as ``about:blank``; spaces and line breaks in one are
-    percent-encoded. Other columns are ignored.
+    percent-encoded. Other columns are ignored. Pages of any length are stored whole, and an empty table gives archives
+    without records.
 
     Spark's text sink commits the archives, so they are named ``part-*.txt`` and a repeated task leaves no second
     copy. With ``compression="gzip"`` they are smaller, but each can be read by one task only.

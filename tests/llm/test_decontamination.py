@@ -72,3 +72,18 @@ def test_sketches_lose_no_item(threshold):
         shares = [len(shingles(item) & shingles(words)) / len(shingles(item)) for item in items]
         expected = {place: share for place, share in enumerate(shares) if share >= threshold}
         assert dict(index.search(" ".join(words).encode())) == expected
+
+
+def test_tiny_items_are_reported_with_their_matches(table, caplog):
+    documents = table(DOCUMENTS, [document(1, "Just a word."), document(2, f"A {ITEM}"), document(3, "Clean")])
+    benchmark = table("item_id long, text string", [(1, ITEM), (2, "A."), (3, "unseen")])
+    found = decontamination.matches_by_item(benchmark, find_benchmark_items(documents, benchmark))
+    assert sorted(rows_of(found)) == [(1, 24, 1), (2, 1, 2)]
+    assert rows_of(drop_contaminated(documents, benchmark), "doc_id") == [(3,)]
+    assert "1 items shorter than a shingle have 2 matches" in caplog.text
+
+
+def test_an_empty_benchmark_flags_nothing_and_replaces_clashing_columns(table):
+    documents = table(DOCUMENTS, [document(1, ITEM)]).selectExpr("*", "'mine' AS n_items", "'mine' AS digest")
+    flagged = flag_contaminated(documents, find_benchmark_items(documents, table("item_id long, text string", [])))
+    assert rows_of(flagged, "contaminated", "n_items", "digest") == [(False, 0, "mine")]

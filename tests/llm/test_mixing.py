@@ -4,8 +4,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tablelens.llm.documents import uniform
 from tablelens.llm.mixing import mix_sources, repetition_rates, temperature_weights
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import DOCUMENTS, document, side_by_side
 
 SIZES = {"hot": 12_000, "small": 3_000, None: 1_000, "single": 1, "unwanted": 99}
@@ -66,3 +67,20 @@ def test_temperature_flattens_the_shares(results):
 def test_impossible_weights_are_refused(table, weight):
     with pytest.raises(ValueError, match="weights"):
         repetition_rates(table(DOCUMENTS, ROWS[:3]), {"hot": weight})
+
+
+def test_each_count_is_the_plain_poisson_quantile_of_its_draw(table):
+    def quantile(rate, draw):
+        count, chance = 0, math.exp(-rate)
+        while (draw := draw - chance) >= 0:
+            count += 1
+            chance *= rate / count
+        return count
+
+    rates = {"thinned": 0.3, "even": 1.0, "repeated": 7.5}
+    documents = table(DOCUMENTS, [document(n, "text", source) for n, source in enumerate([*rates] * 500)])
+    draws = rows_of(documents.select("doc_id", "source", uniform(F.xxhash64(F.lit(42), "doc_id", "text"))))
+    expected = Counter({doc_id: quantile(rates[source], draw) for doc_id, source, draw in draws})
+    for shuffle in (True, False):
+        mixed = mix_sources(documents, rates, 500 * sum(rates.values()), size=F.lit(1), shuffle=shuffle)
+        assert Counter(doc_id for (doc_id,) in rows_of(mixed, "doc_id")) == expected
