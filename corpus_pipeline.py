@@ -3,7 +3,8 @@
     spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 
 The data folder holds the Parquet tables ``documents``, ``labels`` and ``benchmark``. Each stage takes all that the one
-before it kept, and its result is stored in the cluster's shared folder before the next one reads it.
+before it kept, and its result is stored in the cluster's shared folder before the next one reads it. With
+``--stages FOLDER`` the results are kept there instead, and a run that was stopped skips the stages that it finished.
 """
 
 import argparse
@@ -16,12 +17,16 @@ from tablelens.llm.queries import PASSING_SCORE, SHARDS, even_out_sources, score
 from tablelens.llm.sharding import assign_shards
 from tablelens.llm.simhash import drop_near_duplicates
 from tablelens.session import start_session
+from tablelens.sources.stored import OutputFolder
 from tablelens.sources.tables import read_table
-from tablelens.workspace import materialize
+from tablelens.workspace import scratch_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The rows that the quality classifier accepts. Null text is scored as empty; without labels, all rows stay."""
+    """The rows that the quality classifier accepts. Null text is scored as empty; without labels, all rows stay.
+
+    A score that ties with the passing score passes, and repeated rows stay or go together.
+    """
     scored = score_quality(_with_whole_row(docs, "n_chars"), read_table(spark, sf_dir, "labels"))
     return scored.where(F.col("score") >= PASSING_SCORE).select("row.*")
 
@@ -32,13 +37,16 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The rows that contain no benchmark item, null and empty texts among them."""
+    """The rows that contain no benchmark item, null and empty texts among them. Repeated rows go together."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row as often as the mix draws it, which may be never. Copies keep their id; null is a source too."""
-    return even_out_sources(_with_whole_row(docs, "source")).select("row.*")
+    """Each row as often as the mix draws it, which may be never. Copies keep their id; null is a source too.
+
+    The copies stay where they are made, since the next stage shuffles all rows anyway.
+    """
+    return even_out_sources(_with_whole_row(docs, "source"), shuffle=False).select("row.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,11 +66,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. An empty table gives an empty result."""
+def run(spark: SparkSession, sf_dir: str, stages_folder: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents, but for those whose results ``stages_folder`` holds already.
+
+    Every stage reads texts of any length whole, and makes an empty table of an empty one.
+    """
     docs = read_table(spark, sf_dir, "documents", spread=True)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    results = OutputFolder(spark, stages_folder or scratch_folder(spark, "stages"))
+    for name, stage in STAGES:
+        result = results.table(name)
+        docs = result.read() if result.exists() else result.replace(stage(spark, docs, sf_dir))
     return docs
 
 
@@ -75,8 +88,9 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate, mix and shard a corpus.")
     parser.add_argument("data", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder, which gets a subfolder per shard")
+    parser.add_argument("--stages", help="a shared folder for the stages' results, from which a rerun continues")
     arguments = parser.parse_args()
-    shards = run(start_session(), arguments.data)
+    shards = run(start_session(), arguments.data, arguments.stages)
     shards.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(arguments.output)
 
 
