@@ -34,11 +34,15 @@ def load_csv_folder(
     for batch, claimed in unfinished_claims(files, tables.table("claims"), done=tables.table("ledger")):
         store_csv_batch(inbox, claimed, schema, missing, tables, batch)
     for names in batched(inbox.hidden_files(), SKIPPED_PER_WRITE):
-        skipped = small_table(spark, [(name, None, None) for name in names], LEDGER_SCHEMA)
-        tables.table("ledger").append(not_yet_in(tables.table("ledger"), skipped, ["source_file"]))
+        _add_to_ledger(small_table(spark, zip(names), "source_file string"), None, tables)
     return tables
 
 
+def record_empty_files(folder: Folder, tables: OutputFolder) -> None:
+    """List the files of zero bytes in the ledger, for a load that is never offered them."""
+    _add_to_ledger(folder.empty_files(), 0, tables)
+
+
 def store_csv_batch(
     folder: Folder, files: DataFrame, schema: StructType, missing: Sequence[str], tables: OutputFolder, batch: str
 ) -> None:
@@ -54,3 +58,9 @@ def store_csv_batch(
     )
     counts = F.count_if("is_fit").alias("accepted"), F.count_if(~F.col("is_fit")).alias("rejected")
     tables.table("ledger").append(outcomes.groupBy("source_file").agg(*counts), batch)
+
+
+def _add_to_ledger(files: DataFrame, count: int | None, tables: OutputFolder) -> None:
+    ledger, counts = tables.table("ledger"), dict.fromkeys(("accepted", "rejected"), F.lit(count).cast("long"))
+    if not (unlisted := not_yet_in(ledger, files.select("source_file"), ["source_file"])).isEmpty():
+        ledger.append(unlisted.withColumns(counts))

@@ -31,8 +31,7 @@ def stream_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     output.table("ledger").create_if_absent(LEDGER_SCHEMA)
     file_id = number_in_name(F.col("source_file")).alias("file_id")
     ledger = output.read("ledger").select(file_id, "accepted", "rejected")
-    empty = uploads.where(F.coalesce("content", F.lit("")) == "").select("file_id", F.lit(0), F.lit(0))
-    return uploads.select("file_id", "path").join(ledger.union(empty), "file_id", "left")
+    return uploads.select("file_id", "path").join(ledger, "file_id", "left")
 
 
 def stream_clean_contacts(spark: SparkSession, data_dir: str) -> DataFrame:

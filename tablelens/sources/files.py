@@ -61,11 +61,10 @@ class Folder:
     def files(self, include_empty: bool = False) -> DataFrame:
         """The files as they are now. Spark's scan skips those of zero bytes; ``include_empty`` adds them."""
         scan = self.spark.read.load(self.path, "binaryFile", **self._options())
-        if include_empty:
-            listed = input_files(scan).select(_hadoop_path(F.col("uri")).alias("path"))
-            empty = materialize(listed.join(listing(scan), "path", "left_anti"))
-            scan = scan.union(empty.select("path", F.to_timestamp(F.lit(_UNKNOWN_AGE)), F.lit(0), F.lit(b"")))
-        return self._named(scan)
+        return self._named(scan.union(_empty_files(scan)) if include_empty else scan)
+
+    def empty_files(self) -> DataFrame:
+        return self._named(_empty_files(self.spark.read.load(self.path, "binaryFile", **self._options())))
 
     def blocks(self, files: DataFrame, lines: int) -> DataFrame:
         """Some of the folder's ``files`` as ``(source_file, length, position, text)``, in blocks of whole ``lines``.
@@ -193,6 +192,13 @@ def unpack_files(files: DataFrame) -> str:
     return folder
 
 
+def _empty_files(scan: DataFrame) -> DataFrame:
+    """Rows for the files that a scan has listed but passes over."""
+    listed = input_files(scan).select(_hadoop_path(F.col("uri")).alias("path"))
+    empty = materialize(listed.join(listing(scan), "path", "left_anti"))
+    return empty.select("path", F.to_timestamp(F.lit(_UNKNOWN_AGE)), F.lit(0), F.lit(b"")).toDF(*scan.columns)
+
+
 def _joined_lines(lines: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join runs of at most this many ``lines`` of one split, and number them in the order of reading."""
     blocks_before = 0

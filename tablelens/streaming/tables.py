@@ -19,7 +19,7 @@ from tablelens.operators.profile import text_value_counts
 from tablelens.operators.regression import LinearModel
 from tablelens.operators.trends import Trend, points_by_request
 from tablelens.operators.variants import Spellings
-from tablelens.plans.loading import store_csv_batch
+from tablelens.plans.loading import record_empty_files, store_csv_batch
 from tablelens.plans.merging import store_versions
 from tablelens.sources.csv_records import without_large_content
 from tablelens.sources.files import Folder
@@ -48,14 +48,18 @@ def load_arriving_csv(
 ) -> StreamingQuery:
     """Load CSV files as they arrive into ``records``, ``rejected`` and ``ledger``, as the batch load does.
 
-    Spark's file stream passes over files of zero bytes, so the ledger lacks these.
+    Spark's file stream passes over files of zero bytes, so these are looked for at the start and, while the stream
+    keeps running, after each batch.
     """
-    inbox = Folder(spark, folder, "csv")
+    inbox, tables = Folder(spark, folder, "csv"), OutputFolder(spark, output)
+    record_empty_files(inbox, tables)
 
     def store(arrived: DataFrame, batch: str) -> None:
         # Columns can't be pruned from a micro-batch, so each use of it would read the files again.
         with cached(arrived):
-            store_csv_batch(inbox, arrived, schema, missing, OutputFolder(spark, output), batch)
+            store_csv_batch(inbox, arrived, schema, missing, tables, batch)
+        if every:
+            record_empty_files(inbox, tables)
 
     files = without_large_content(inbox.stream(files_per_batch))
     return start_batches(files, output, store, every)
