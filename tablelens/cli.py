@@ -103,9 +103,12 @@ def sweep(table: DataFrame, column: str, op: str, thresholds: DataFrame, figure:
 
 
 @_command
-def answer_requests(table: DataFrame, requests: DataFrame, output: str) -> None:
-    """Answer requests with several conditions or grouping columns, a top N or a correlation."""
-    compound.answer_compound_requests(table, requests, output)
+def answer_requests(table: DataFrame, requests: DataFrame, output: str, model: Callable = None) -> None:
+    """Answer requests with several conditions or groups, a top N or a correlation; with a --model, typed questions."""
+    if model:
+        compound.answer_compound_questions(table, requests, output, model)
+    else:
+        compound.answer_compound_requests(table, requests, output)
 
 
 @_command
@@ -128,9 +131,9 @@ def trend_requests(table: DataFrame, key: str, requests: DataFrame, output: str)
 
 @_command
 def suggest_rules(table: DataFrame, output: str, model: Callable = None) -> None:
-    """Propose format and variant rules from a table's own values, and synonyms if a chat model is given."""
+    """Propose format and variant rules from a table's own values; a chat model adds synonyms and formats."""
     tables = OutputFolder(table.sparkSession, output)
-    proposed = tables.table("suggestions").replace(suggestions.suggest_rules(table, model))
+    proposed = tables.table("suggestions").replace(suggestions.suggest_rules(table, model, format_model=model))
     for name, rules in zip(("format_rules", "variant_rules"), suggestions.as_rule_tables(proposed)):
         tables.table(name).replace(rules)
 

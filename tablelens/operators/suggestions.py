@@ -4,15 +4,16 @@ Spellings are never compared in pairs. Each emits a few *signatures*, such as it
 left out, and is linked only to the most frequent spelling that shares one.
 """
 
+import json
 import unicodedata
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tablelens.functions.columns import column, let, string_columns
 from tablelens.functions.formats import FORMATS
 from tablelens.models.interfaces import ChatModel, Loader
-from tablelens.operators.ordering import best_per_group
+from tablelens.operators.ordering import best_per_group, first_per_group
 from tablelens.operators.profile import unpivot
 from tablelens.operators.routing import ask_for_arguments
 from tablelens.sources.tables import small_table
@@ -35,18 +36,28 @@ SUGGESTION_SCHEMA = (
 SYNONYM_INSTRUCTIONS = """\
 Each message is a JSON object with a table's "column_name" and one "value" from that column. If the thing it names \
 has a more usual name, reply with a JSON object of the "column_name" and that name as "target"; else with {}."""
+# A model judges a column's format by this many of its most frequent values.
+SHOWN_VALUES = 20
+FORMAT_INSTRUCTIONS = f"""\
+Each message is a JSON object with a table's "column_name" and the most frequent "values" in that column. If they \
+should be rewritten in one of {json.dumps(list(FORMATS))}, reply with a JSON object with that as "format_label"; \
+else with {{}}."""
 
 _ACCENTED = [letter for letter in map(chr, range(0xC0, 0x180)) if len(unicodedata.normalize("NFD", letter)) > 1]
 
 
-def suggest_rules(table: DataFrame, model: Loader[ChatModel] | None = None) -> DataFrame:
+def suggest_rules(
+    table: DataFrame, model: Loader[ChatModel] | None = None, format_model: Loader[ChatModel] | None = None
+) -> DataFrame:
     """One row per proposed rule, of ``kind`` "format" or "variant", with the rows it would change.
 
     Columns that already have their standard format get no rule. No target is itself a variant, so any
     subset of the proposals can be applied in any order.
 
     A ``model`` is asked for the synonyms that spelling can't reveal, once per value that is no variant
-    already. Its unusable proposals are listed with the ``kind`` "refused" and the reason as ``evidence``.
+    already. A ``format_model`` is asked once about each column in which too few cells fit any format, and
+    its choice is tried on all cells. Unusable proposals are listed with the ``kind`` "refused" and the
+    reason as ``evidence``.
     """
     values = materialize(
         unpivot(table, {name: column(name) for name in string_columns(table)})
@@ -54,13 +65,21 @@ def suggest_rules(table: DataFrame, model: Loader[ChatModel] | None = None) -> D
         .groupBy("column_name", F.col("value").cast("string").alias("value"))
         .agg(F.count("*").alias("rows"))
     )
-    formats = _column_formats(values).collect()
-    format_rules = [
-        ("format", found.column_name, found.label, None, None, f"{found.share:.0%} of the cells fit", found.changed)
-        for found in formats
+    trials = _format_trials(values).collect()
+    formats = {}
+    for trial in sorted(trials, key=lambda trial: (-trial.share, trial.label)):
+        if trial.share >= FORMAT_SHARE:
+            formats.setdefault(trial.column_name, trial)
+    refusals = []
+    if format_model:
+        chosen, refusals = _formats_by_model(values.where(~F.col("column_name").isin(*formats)), trials, format_model)
+        formats |= chosen
+    format_rules = refusals + [
+        ("format", name, found.label, None, None, f"{found.share:.0%} of the cells fit", found.changed)
+        for name, found in formats.items()
         if found.changed
     ]
-    names = values.where(~F.col("column_name").isin([found.column_name for found in formats]))
+    names = values.where(~F.col("column_name").isin(*formats))
     proposals = small_table(table.sparkSession, format_rules, SUGGESTION_SCHEMA)
     variants = _with_synonyms(materialize(_variants(names)), names, model) if model else _variants(names)
     return proposals.unionByName(variants, allowMissingColumns=True)
@@ -73,21 +92,39 @@ def as_rule_tables(suggestions: DataFrame) -> tuple[DataFrame, DataFrame]:
     return formats, suggestions.where(F.col("kind") == "variant").select(any_order, "column_name", "target", "variant")
 
 
-def _column_formats(values: DataFrame) -> DataFrame:
-    """Per column, the ``label`` that most cells fit, if any: their ``share``, and how many would be ``changed``."""
+def _format_trials(values: DataFrame) -> DataFrame:
+    """Per column and format ``label``: the ``share`` of the cells that fit, and how many would be ``changed``."""
     value, rows = F.col("value"), F.col("rows")
     trials = []
     for label, kind in FORMATS.items():
         trials += [F.lit(label), F.when(kind.fits(value), value != kind.standardize(value))]
-    shares = (
+    return (
         values.select("column_name", "rows", F.stack(F.lit(len(FORMATS)), *trials).alias("label", "changes"))
         .groupBy("column_name", "label")
         .agg(
-            (F.sum(F.when(F.isnotnull("changes"), rows)) / F.sum(rows)).alias("share"),
+            (F.sum(F.when(F.isnotnull("changes"), rows).otherwise(0)) / F.sum(rows)).alias("share"),
             F.sum(F.when(F.col("changes"), rows)).alias("changed"),
         )
     )
-    return best_per_group(shares.where(F.col("share") >= FORMAT_SHARE), ["column_name"], [F.desc("share"), "label"])
+
+
+def _formats_by_model(
+    values: DataFrame, trials: list[Row], model: Loader[ChatModel]
+) -> tuple[dict[str, Row], list[tuple]]:
+    """The trials of the formats that a model chooses, by column, and a refusal for each choice that can't be used."""
+    frequent = first_per_group(values, ["column_name"], [F.desc("rows"), "value"], SHOWN_VALUES, "place")
+    shown = F.sort_array(F.collect_list(F.struct("place", "value")))["value"].alias("values")
+    prompts = frequent.groupBy("column_name").agg(F.to_json(F.struct("column_name", shown)).alias("prompt"))
+    flaw = F.when(~F.col("format_label").isin(*FORMATS), "unknown format")
+    replies = ask_for_arguments(prompts, len(trials), FORMAT_INSTRUCTIONS, model, "format_label string", flaw)
+
+    tried, chosen, refusals = {(trial.column_name, trial.label): trial for trial in trials}, {}, []
+    for name, label, error in replies.dropna("all", subset=["format_label", "error"]).collect():
+        if error or not tried[name, label].share:
+            refusals.append(("refused", name, label, None, None, error or "no cell fits", None))
+        else:
+            chosen[name] = tried[name, label]
+    return chosen, refusals
 
 
 def _variants(values: DataFrame) -> DataFrame:

@@ -1,24 +1,38 @@
 """Answering a table of compound requests, such as "the ten companies with most debt among well-off house owners"."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from tablelens.errors import InvalidRequest
 from tablelens.functions.columns import column_types
-from tablelens.operators.compound import ANSWER_SCHEMA, CompoundRequest, compound_answers
-from tablelens.operators.filters import Condition
+from tablelens.models.interfaces import ChatModel, Loader
+from tablelens.operators.compound import ANSWER_SCHEMA, FIGURES, CompoundRequest, compound_answers
+from tablelens.operators.filters import COMPARISONS, Condition
 from tablelens.operators.requests import PAGE_REQUESTS
+from tablelens.operators.routing import interpret, with_arguments
+from tablelens.plans.resumable import complete_table
 from tablelens.sources.stored import OutputFolder, not_yet_in
 from tablelens.sources.tables import pages, small_table
 
-REQUEST_SCHEMA = (
-    "request_no long, figure string, columns array<string>, group_by array<string>, "
+ARGUMENT_SCHEMA = (
+    "figure string, columns array<string>, group_by array<string>, "
     "conditions array<struct<column string, op string, value string>>, top int"
 )
+REQUEST_SCHEMA = f"request_no long, {ARGUMENT_SCHEMA}"
 REPORT_SCHEMA = "request_no long, status string, reason string"
 
+INSTRUCTIONS = f"""\
+Say how to compute the answer to a question from the table below. Reply with one JSON object and nothing else.
+"figure": one of {json.dumps(list(FIGURES))}. q50 is the median.
+"columns": the list of columns that the figure describes: two for a correlation, none to count rows.
+"group_by": the list of columns for whose values the figure is wanted, if any.
+"conditions": a list of objects with a "column", an "op" out of {json.dumps(list(COMPARISONS))} and a "value".
+"top": only if just this many groups with the greatest figures are wanted."""
+
 
 def request_table(spark: SparkSession, requests: Mapping[int, CompoundRequest]) -> DataFrame:
     """Requests, given by their numbers, as a table with ``REQUEST_SCHEMA``."""
@@ -59,7 +73,22 @@ def answer_compound_requests(table: DataFrame, requests: DataFrame, output: str)
     return tables
 
 
+def answer_compound_questions(
+    table: DataFrame, questions: DataFrame, output: str, model: Loader[ChatModel]
+) -> OutputFolder:
+    """Have a chat model turn ``(question_id, question)`` into stored ``requests`` of that number, and answer these."""
+    requests = OutputFolder(table.sparkSession, output).table("requests")
+
+    def with_request(asked: DataFrame) -> DataFrame:
+        return with_arguments(asked, interpret(asked, table, INSTRUCTIONS, model, ARGUMENT_SCHEMA, F.lit(None)))
+
+    complete_table(requests, questions.selectExpr("question_id request_no", "question"), ["request_no"], with_request)
+    return answer_compound_requests(table, requests.read(), output)
+
+
 def _request_of(row: Row) -> CompoundRequest:
+    if error := row.asDict().get("error"):
+        raise InvalidRequest(error)
     if None in (conditions := row.conditions or []):
         raise InvalidRequest("a condition is empty")
     conditions = [Condition(**condition.asDict()) for condition in conditions]

@@ -145,3 +145,23 @@ def test_a_model_adds_synonyms_and_long_names_get_their_slips(table):
     found = rows_of(suggest_rules(table("job string", zip(jobs)), load), "kind", "variant", "target")
     rules = [("variant", "chef", "cook"), ("variant", "Chef.", "cook"), ("variant", long_name[:-1], long_name)]
     assert_same_rows(found, [*rules, ("refused", "pilot", "flyer")])
+
+
+def test_a_model_proposes_formats_that_few_cells_have_and_is_held_to_the_cells(table):
+    # The numbers and the model's choices are made up for the test.
+    choices = {"phone": "phone number format", "job": "date format", "town": "postal format"}
+
+    def load():
+        def choose(column):
+            assert column["values"][0] in ("none", "cook", "Ayr", "?")
+            return json.dumps({"format_label": choices.get(column["column_name"])})
+
+        return lambda _, prompts: [choose(json.loads(prompt)) for prompt in prompts]
+
+    rows = [(phone, "cook", "Ayr", "?") for phone in ("555-0100", "none", "none", "ask me")]
+    proposed = suggest_rules(table("phone string, job string, town string, note string", rows), format_model=load)
+    assert sorted(rows_of(proposed, "kind", "column_name", "evidence", "affected_rows")) == [
+        ("format", "phone", "25% of the cells fit", 1),
+        ("refused", "job", "no cell fits", None),
+        ("refused", "town", "unknown format", None),
+    ]

@@ -1,12 +1,12 @@
 """Figures under many conditions, compound answers and correlations, against NumPy. All rows are made up."""
 
+import json
 import random
 from collections import defaultdict
 from itertools import product
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tablelens.errors import InvalidRequest
 from tablelens.operators import figures
@@ -15,7 +15,7 @@ from tablelens.operators.covariances import correlation_matrix
 from tablelens.operators.figures import AMOUNTS, ARGUMENTS, COUNTS, compute_figures, sweep_thresholds
 from tablelens.operators.filters import COMPARISONS, Condition
 from tablelens.operators.thresholds import as_intervals, running_moments
-from tablelens.plans.compound import answer_compound_requests, request_table
+from tablelens.plans.compound import answer_compound_questions, answer_compound_requests, request_table
 from tablelens.workspace import materialize
 from tests.brute_force import has_value, usable
 from tests.compare import assert_same_rows, plan_of, rows_of
@@ -145,6 +145,20 @@ def test_compound_requests_are_answered_once_and_bad_ones_reported(spark, table,
     assert report == [("ok", None)] * len(valid) + [("invalid", reason) for reason in invalid]
 
 
+def test_a_model_turns_typed_questions_into_compound_requests(table, records, output):
+    conditions = [{"column": "x", "op": ">", "value": 0}, {"column": "n", "op": "=", "value": 2}]
+    reply = json.dumps({"figure": "total", "columns": ["y"], "group_by": ["tag"], "conditions": conditions, "top": 2})
+
+    def load():
+        return lambda _, prompts: [reply if prompt.startswith("Which") else "Hello!" for prompt in prompts]
+
+    questions = table("question_id long, question string", [(1, "Which two tags lead where x > 0, n = 2?"), (2, "Hi")])
+    tables = answer_compound_questions(table(SCHEMA, map(dict.values, records)), questions, output, load)
+    meant = CompoundRequest("total", ["y"], ["tag"], [Condition(**condition) for condition in conditions], 2)
+    assert_same_rows(tables.read("answers"), [(1, *answer) for answer in plain_answers(records, meant)])
+    assert sorted(rows_of(tables.read("report"))) == [(1, "ok", None), (2, "invalid", "the reply holds no JSON object")]
+
+
 def test_each_pair_of_columns_is_correlated_over_its_own_rows(table):
     rows = [(1e9 + 1, 0.1, True), (1e9 + 2, 0.1, False), (1e9 + 4, 0.1, False), (NAN, 7.0, True), (1e15, None, None)]
     data = table("far double, flat double, flag boolean", rows).repartition(3)
