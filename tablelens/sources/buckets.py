@@ -54,7 +54,7 @@ class Buckets(NamedTuple):
         return placed.withColumn(KEY_HASH, self._hash()).sortWithinPartitions(BUCKET, KEY_HASH)
 
     def write_options(self) -> dict[str, object]:
-        """A dictionary is read along with any page of its column, so paged files use stronger compression instead."""
+        """Dictionaries and page statistics are read along with any page, so paged files keep only what lookups use."""
         if not self.paged:
             return {}
         return {
@@ -62,6 +62,9 @@ class Buckets(NamedTuple):
             "parquet.page.size.row.check.min": FEWEST_PAGE_ROWS,
             "parquet.enable.dictionary": False,
             "compression": "zstd",
+            "parquet.size.statistics.enabled": False,
+            "parquet.column.statistics.enabled": False,
+            f"parquet.column.statistics.enabled#{KEY_HASH}": True,
         }
 
     def page_filter(self, wanted: DataFrame) -> Column | None:

@@ -15,10 +15,11 @@ from tests.compare import assert_same_rows, rows_of
 from tests.sessions import settings
 
 UPLOADS = "doc_id long, path string, uploaded_at long, text string"
-# Hadoop doesn't count vectored reads, and it rounds others up to its buffer, which dwarfs the pages of a small table.
+# To count exactly what Parquet asks for: Hadoop leaves out vectored reads, and rounds others up to buffer and checksum.
 COUNTED_READS = {
     "parquet.hadoop.vectored.io.enabled": "false",
-    "io.file.buffer.size": "512",
+    "io.file.buffer.size": "1",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
 
