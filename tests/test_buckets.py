@@ -50,7 +50,6 @@ def test_two_hundred_questions_read_about_as_much_of_a_tenfold_index(spark, tmp_
             hits = rows_of(retrieve_chunks(questions, current_chunks(index, questions)))
             read[count] = bytes_read(spark) - before
         assert_same_rows(hits, retrieve_from_documents(questions, library))
-    print("READ", read, sum(files_of(index.path).values()))
     assert 200_000 < read[40_000] < 1.5 * read[4_000]
     assert read[40_000] < sum(files_of(index.path).values()) / 10
 
