@@ -35,6 +35,9 @@ REMEMBERED_STEPS = 10
 TOLERANCE = 1e-13
 MAX_SCANS = 1000
 
+# This many margins stay in the processor's cache.
+_MARGINS_AT_ONCE = 1 << 16
+
 # A block is a few named arrays with a row per class or point.
 type Block = dict[str, np.ndarray]
 
@@ -107,6 +110,7 @@ def fit_class_table(
     state, length = scan(_Blocks.of(described, class_rows).map(partial(_start, center, usual_log_size))), 1.0
     for _ in range(MAX_SCANS):
         mixture, promise = state.direction()
+        log.info("the loss is %.10g, and the next step promises to take off %.3g", state.loss, length * promise)
         if promise <= TOLERANCE * state.loss / length:
             break
         trial = scan(state.blocks.map(partial(_step, length * mixture, length * mixture @ state.vector_means)))
@@ -223,7 +227,7 @@ def _normalize(center: np.ndarray, points: Block, classes: Iterator[Block]) -> B
     counts, features = np.split(points["rows"], [1], axis=1)
     inputs, log_totals = np.column_stack([features - center, np.ones(len(counts))]), np.full(len(counts), -np.inf)
     for block in classes:
-        for part in row_slices(len(inputs), len(block["terms"])):
+        for part in row_slices(len(inputs), len(block["terms"]), _MARGINS_AT_ONCE):
             log_totals[part] = np.logaddexp(log_totals[part], _log_sum_exp(inputs[part] @ block["terms"].T))
     return {"counts": counts, "inputs": inputs, "log_totals": log_totals[:, None]}
 
@@ -235,9 +239,10 @@ def _differentiate(block: Block, points: Iterator[Block]) -> Block:
     for visitor in points:
         counts, inputs, log_totals = visitor["counts"], visitor["inputs"], visitor["log_totals"]
         normalizers, rows = normalizers + (counts * log_totals).sum(), rows + counts.sum()
-        for part in row_slices(len(inputs), len(terms)):
-            chances = np.exp(inputs[part] @ terms.T - log_totals[part])
-            hessians += chances.T @ (counts[part] * row_products(inputs[part]))
+        for part in row_slices(len(inputs), len(terms), _MARGINS_AT_ONCE):
+            margins = inputs[part] @ terms.T
+            margins -= log_totals[part]
+            hessians += np.exp(margins, out=margins).T @ (counts[part] * row_products(inputs[part]))
     hessians, penalized = hessians.reshape(*terms.shape, -1), np.append(np.ones(terms.shape[1] - 1), 0)
     gradient = hessians[:, -1] - sums + penalized * terms
     return block | {
@@ -276,7 +281,7 @@ def _best_classes(points: Block, classes: Iterator[Block]) -> Block:
     inputs = np.column_stack([points["rows"], np.ones(len(points["rows"]))])
     numbers, highest, log_totals = np.full((3, len(inputs)), -np.inf)
     for block in classes:
-        for part in row_slices(len(inputs), len(block["rows"])):
+        for part in row_slices(len(inputs), len(block["rows"]), _MARGINS_AT_ONCE):
             margins = inputs[part] @ block["rows"][:, 1:].T
             number, margin = block["rows"][margins.argmax(axis=1), 0], margins.max(axis=1)
             wins = (margin > highest[part]) | ((margin == highest[part]) & (number < numbers[part]))
@@ -286,8 +291,10 @@ def _best_classes(points: Block, classes: Iterator[Block]) -> Block:
 
 
 def _log_sum_exp(margins: np.ndarray) -> np.ndarray:
+    """The logarithm of each row's summed exponentials. This uses up ``margins``."""
     highest = margins.max(axis=1)
-    return highest + np.log(np.exp(margins - highest[:, None]).sum(axis=1))
+    margins -= highest[:, None]
+    return highest + np.log(np.exp(margins, out=margins).sum(axis=1))
 
 
 def _pushed(history: np.ndarray, latest: np.ndarray) -> np.ndarray:

@@ -3,7 +3,7 @@
 import uuid
 from dataclasses import astuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tablelens.functions.vectors import DIMENSION, vector_defect
@@ -110,6 +110,13 @@ def search_cell_index(tables: OutputFolder, queries: DataFrame, search: Search,
 
 def require_dimension(index: StoredTable, dimension: int) -> None:
     """Refuse to mix vectors of different lengths in one table, or to search it with another length."""
-    stored = current_chunks(index).select(F.size("embedding")).first() if index.exists() else None
+
+
+    def length_in(chunks: DataFrame) -> Row | None:
+        return chunks.dropna(subset="chunk_no").select(F.size("embedding")).first()
+
+    # The last batch nearly always tells, which spares listing the whole table.
+    newest = index.newest()
+    stored = newest and (length_in(index.read_batch(newest)) or length_in(index.read()))
     if stored and stored[0] != dimension:
         raise ValueError(f"{index.path} holds vectors of dimension {stored[0]}, not {dimension}")
