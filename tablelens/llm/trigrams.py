@@ -3,6 +3,8 @@
 A pattern implies a Boolean query over trigrams: whatever matches ``token|secret`` has (tok, oke and ken) or (sec, ecr,
 cre and ret). The query may let too many documents through but never too few (Cox, "Regular Expression Matching with
 a Trigram Index", 2012). Index and queries are in lower case, so they serve patterns of either case.
+
+Patterns are read by Python's own parser, ``re._parser``. That module is private; this one is tested on Python 3.13.
 """
 
 import re
