@@ -19,6 +19,12 @@ def bounded_edit_distance(left: Column, right: Column, max_edits: int) -> Column
     return F.when(F.abs(F.length(left) - F.length(right)) <= max_edits, bounded)
 
 
+def common_start(left: Column, right: Column) -> Column:
+    """The number of leading characters in which two strings agree."""
+    shorter = F.least(F.length(left), F.length(right))
+    return largest_where(shorter, lambda size: F.startswith(left, F.left(right, size)))
+
+
 def _differing_middles(left: Column, right: Column) -> Column:
     """Both strings as arrays of characters, without their common start and end, which cost no edit."""
     shorter = F.least(F.length(left), F.length(right))
@@ -34,7 +40,7 @@ def _differing_middles(left: Column, right: Column) -> Column:
         tail = largest_where(shorter - head, lambda size: F.endswith(left, F.right(right, size)))
         return let(tail, lambda found: middles(head, found))
 
-    return let(largest_where(shorter, lambda size: F.startswith(left, F.left(right, size))), after)
+    return let(common_start(left, right), after)
 
 
 def _scan_band(rows: Column, columns: Column, max_edits: int) -> Column:

@@ -5,15 +5,20 @@ under its segments, and probes the index of each length that a shorter partner c
 that could be such a segment (Li et al., "Pass-Join", 2011). Only lines that meet there are compared.
 
 Until then a line is a 64-bit hash. The text of the many lines that meet no other is never shuffled to compare it.
+
+Addresses and log lines crowd under the segment that their template fills. Take an intact segment out of two near
+lines, and their *rests* are as near as they were. So a crowded key is replaced by the keys of its lines' rests, again
+and again, which loses no pair.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.llm.documents import IDENTITY, numbered_lines, text_digest, with_facts, without_lines
-from tablelens.llm.edit_distance import bounded_edit_distance
+from tablelens.llm.edit_distance import bounded_edit_distance, common_start
 from tablelens.operators.joins import as_lookup, fits_broadcast
 from tablelens.workspace import materialize
 
@@ -67,7 +72,7 @@ def similar_lines(
 ) -> DataFrame:
     """``(line, earlier_line, edits)`` once for any two different lines that ``dedup_lines`` takes as near."""
     join = _SegmentJoin(documents, max_edits, min_chars, tile_lines)
-    return join.links(join.entries, join.entries).select("line", "earlier_line", "edits")
+    return join.links().select("line", "earlier_line", "edits")
 
 
 class _SegmentJoin:
@@ -75,7 +80,8 @@ class _SegmentJoin:
 
     * ``occurrences (line_id, place, keys_1, keys_2, ...)``: every line, with its keys for each number of edits.
     * ``lines (line_id, first, line, bigrams)``: the distinct lines that share a key with another.
-    * ``entries (key, indexed, line_id, first, bigrams)``: their shared keys, as a segment (indexed) or as a probe.
+    * ``entries (key, indexed, line_id, first, bigrams, asks)``: their shared keys, as a segment (indexed) or as a
+      probe. A line asks for as long as earlier partners are wanted for it.
     """
 
     def __init__(self, documents: DataFrame, max_edits: int, min_chars: int, tile_lines: int):
@@ -87,7 +93,8 @@ class _SegmentJoin:
             # In a fixed-width encoding, a substring is found without walking through the text before it.
             F.encode("line", "UTF-32").alias("wide"),
         )
-        budgets = {f"keys_{edits}": edits for edits in range(min(1, max_edits), max_edits + 1)}
+        self._budgets = range(min(1, max_edits), max_edits + 1)
+        budgets = {f"keys_{edits}": edits for edits in self._budgets}
         keys = (self._keys_for(F.col("wide"), edits).alias(name) for name, edits in budgets.items())
         self.occurrences = materialize(corpus.select("line_id", "place", *keys))
 
@@ -95,11 +102,7 @@ class _SegmentJoin:
             slots = self.occurrences.select("line_id", F.posexplode(name).alias("slot", "key"))
             return slots.select("key", (F.col("slot") <= edits).alias("indexed"), "line_id")
 
-        keyed = reduce(DataFrame.union, [listed(name, edits) for name, edits in budgets.items()])
-        meeting = F.bool_or("indexed") & (F.min("line_id") != F.max("line_id"))
-        shared_keys = materialize(keyed.groupBy("key").agg(meeting.alias("met")).where("met").select("key"))
-        shared = materialize(keyed.join(as_lookup(shared_keys), "key", "left_semi").distinct())
-
+        shared = _shared(reduce(DataFrame.union, [listed(name, edits) for name, edits in budgets.items()]))
         self.lines = materialize(
             corpus.join(as_lookup(materialize(shared.select("line_id").distinct())), "line_id", "left_semi")
             .groupBy("line_id", "line")
@@ -107,23 +110,62 @@ class _SegmentJoin:
             .withColumn("bigrams", _bigram_parities(F.col("line")))
         )
         self._few_lines = fits_broadcast(self.lines)
-        self.entries = materialize(shared.join(as_lookup(self.lines.drop("line"), self._few_lines), "line_id"))
+        entries = materialize(shared.join(as_lookup(self.lines.drop("line"), self._few_lines), "line_id"))
+        self.entries = entries.withColumn("asks", F.lit(True))
 
     def lines_with_earlier_partner(self) -> DataFrame:
         """The ``line_id`` of each line that is near a different, earlier one.
 
         One partner is enough. So lines first try the earliest line under each of their keys, which settles a crowd
-        of look-alikes in linear time. Only those left over are compared with the rest.
+        of look-alikes in linear time. Only those left over go on asking.
         """
-        earliest = F.min(F.struct("first", "line_id", "bigrams")).alias("earliest")
-        leaders = self.entries.groupBy("key", "indexed").agg(earliest)
-        leaders = materialize(leaders.select("key", "indexed", "earliest.*"))
-        settled = materialize(self.links(self.entries, leaders).select("line_id").distinct())
-        left_over = materialize(self.entries.join(settled, "line_id", "left_anti"))
-        return settled.union(self.links(left_over, self.entries).select("line_id").distinct())
-
-    def links(self, later: DataFrame, earlier: DataFrame) -> DataFrame:
-        """The verified pairs of a line from the entries ``later`` and an earlier one from ``earlier``."""
+        settled = []
+
+        def try_leaders(entries: DataFrame) -> DataFrame:
+            earliest = F.min(F.struct("first", "line_id", "bigrams")).alias("earliest")
+            leaders = entries.groupBy("key", "indexed").agg(earliest)
+            leaders = materialize(leaders.select("key", "indexed", "earliest.*"))
+            settled.append(materialize(self._verified(entries.where("asks"), leaders).select("line_id").distinct()))
+            marked = entries.join(settled[-1].withColumn("settled", F.lit(True)), "line_id", "left")
+            return materialize(marked.withColumn("asks", F.col("asks") & F.isnull("settled")).drop("settled"))
+
+        others = self.links(try_leaders).select("line_id")
+        return reduce(DataFrame.union, settled, others).distinct()
+
+    def links(self, settle: Callable[[DataFrame], DataFrame] = lambda entries: entries) -> DataFrame:
+        """The pairs of a line that asks and an earlier, near one. ``settle`` may stop entries from asking."""
+        entries, rests, compared = self.entries, self._whole_lines(), []
+        while not (compared and entries.isEmpty()):
+            entries = settle(entries)
+            crowded = self._crowded_keys(entries)
+            if crowded.isEmpty():
+                break
+            rests, cut_keys = _rests_under(crowded, rests)
+            compared.append(entries.join(cut_keys, "key", "left_anti"))
+            members = entries.join(cut_keys, "key", "left_semi").drop("key", "indexed").distinct()
+            shared = _shared(_segmented(rests).select("key", "indexed", "line_id"))
+            entries = materialize(shared.join(members.hint("merge"), "line_id"))
+        entries = reduce(DataFrame.unionByName, compared, entries)
+        return self._verified(entries.where("asks"), entries)
+
+    def _whole_lines(self) -> DataFrame:
+        """The lines as rests from which nothing is taken yet, once for each number of edits that they may need."""
+        edits = F.col("edits")
+        budgeted = self.lines.withColumn("edits", F.explode(F.lit(list(self._budgets))))
+        taking_part = budgeted.where(self._takes_part(F.length("line"), edits))
+        cuts = F.array(*(F.lit(_cuts(budget)) for budget in range(self._max_edits + 1)))[edits]
+        roots = {"key": edits.cast("long"), "indexed": F.lit(True), "cuts": cuts, "rest": F.col("line")}
+        return taking_part.withColumns(roots).select("line_id", *roots)
+
+    def _crowded_keys(self, entries: DataFrame) -> DataFrame:
+        """The keys under which an entry would be compared with more than a tile of others, on average."""
+        asks, indexed = F.col("asks"), F.col("indexed")
+        pairs = F.count_if(asks & indexed) + F.count_if(asks & ~indexed) * F.avg(indexed.cast("int"))
+        loads = entries.groupBy("key").agg(pairs.alias("pairs"))
+        return materialize(loads.where(F.col("pairs") > self._tile_lines).select("key"))
+
+    def _verified(self, later: DataFrame, earlier: DataFrame) -> DataFrame:
+        """The near pairs of a line from the entries ``later`` and an earlier one from ``earlier``."""
         texts = self.lines.select("line_id", "line")
         edits = bounded_edit_distance(F.col("line"), F.col("earlier_line"), self._max_edits)
         longer = F.greatest(F.length("line"), F.length("earlier_line"))
@@ -139,14 +181,22 @@ class _SegmentJoin:
         """How far apart two lines may be, given the length of the longer one."""
         return F.least(F.floor(longer.cast("long") * self._max_edits / self._min_chars), F.lit(self._max_edits))
 
+    def _takes_part(self, length: Column, edits: Column | int) -> Column:
+        """Whether a line of this length can be in a pair that is allowed just ``edits``."""
+        return (self._allowed_edits(length) <= edits) & (self._allowed_edits(length + edits) >= edits)
+
     def _keys_for(self, line: Column, edits: int) -> Column:
-        """The keys of a UTF-32 line for pairs that are allowed just ``edits``; null if it can be in no such pair."""
-        length = F.shiftright(F.length(line), 2)
-        takes_part = (self._allowed_edits(length) <= edits) & (self._allowed_edits(length + edits) >= edits)
-        return F.when(takes_part, _keys(line, length, edits))
+        """The distinct keys of a UTF-32 line for pairs that are allowed just ``edits``, segments first; else null."""
+        root = F.lit(edits).cast("long")
+        keys = (_piece(line, root, *map(F.lit, cut))["key"] for cut in _cuts(edits))
+        return F.when(self._takes_part(_characters(line), edits), F.array_distinct(F.array(*keys)))
 
     def _candidates(self, later: DataFrame, earlier: DataFrame) -> DataFrame:
-        """Join entries by key, with a crowded key cut into a grid of tiles, and rule pairs out inside the join."""
+        """Join entries by key, with a long list cut into a grid of tiles, and rule pairs out inside the join."""
+        # Segments and probes are listed apart, so that two probes never meet.
+        partners = F.when(F.col("indexed"), F.lit([True, False])).otherwise(F.lit([True]))
+        later = later.withColumn("indexed", F.explode(partners))
+        later, earlier = (side.withColumn("key", F.xxhash64("key", "indexed")) for side in (later, earlier))
         sides = later.select("key", F.lit(True).alias("late")).union(earlier.select("key", F.lit(False)))
         grids = sides.groupBy("key").agg(
             F.ceil(F.count_if("late") / self._tile_lines).alias("rows"),
@@ -167,35 +217,77 @@ class _SegmentJoin:
             tiled(later, "rows", "columns")
             .alias("late")
             .join(tiled(earlier, "columns", "rows").alias("early"), ["key", "rows", "columns"])
-            .where(alike & (F.col("late.indexed") | F.col("early.indexed")))
-            .where(F.col("early.first") < F.col("late.first"))
+            .where(alike & (F.col("early.first") < F.col("late.first")))
             .select("late.line_id", F.col("early.line_id").alias("earlier_id"))
             .distinct()
         )
 
 
-def _keys(line: Column, length: Column, max_edits: int) -> Column:
-    """Distinct hashes of (edits, segment number, text): the line's segments, then its probes. ``line`` is in UTF-32.
+def _cuts(edits: int) -> list[list[int]]:
+    """``[segments, segment, shorter, shift]`` for a line's own segments, then for those of ``shorter`` partners.
 
     Some intact segment number i has at most i edits before it and k - i after it, which bounds how far it has moved.
-    A segment's length tells that of its line to within k, so neighbouring lengths share an index, and their probes.
     """
-    segments = range(max_edits + 1)
-
-    def key(shorter: int, segment: int, shift: int) -> Column:
-        indexed_length = (length - shorter).cast("long")
-        start, end = (F.floor(indexed_length * cut / len(segments)).cast("int") for cut in (segment, segment + 1))
-        text = F.substring(line, 4 * (start + shift) + 1, 4 * (end - start))
-        return F.xxhash64(F.lit(max_edits), F.lit(segment), text)
-
+    numbers = range(edits + 1)
     probes = [
-        key(shorter, segment, shift)
-        for shorter in segments
-        for segment in segments
+        [len(numbers), segment, shorter, shift]
+        for shorter in numbers
+        for segment in numbers
         for shift in range(-segment, segment + 1)
-        if (shorter or shift) and abs(shorter - shift) <= max_edits - segment
+        if (shorter or shift) and abs(shorter - shift) <= edits - segment
     ]
-    return F.array_distinct(F.array(*(key(0, segment, 0) for segment in segments), *probes))
+    return [*([len(numbers), segment, 0, 0] for segment in numbers), *probes]
+
+
+def _piece(
+    wide: Column, parent: Column, segments: Column, segment: Column, shorter: Column, shift: Column
+) -> dict[str, Column]:
+    """The ``start`` and ``size`` of one cut of a UTF-32 text, and its ``key`` below the key ``parent``.
+
+    A segment's length tells that of its line to within k, so neighbouring lengths share an index, and their probes.
+    """
+    indexed_length = (_characters(wide) - shorter).cast("long")
+    start, end = (F.floor(indexed_length * cut / segments).cast("int") for cut in (segment, segment + 1))
+    text = F.substring(wide, 4 * (start + shift) + 1, 4 * (end - start))
+    return {"key": F.xxhash64(parent, segment, text), "start": start + shift, "size": _characters(text)}
+
+
+def _characters(wide: Column) -> Column:
+    return F.shiftright(F.length(wide), 2)
+
+
+def _shared(keyed: DataFrame) -> DataFrame:
+    """Store those rows of ``(key, indexed, line_id)`` whose key is the segment of one line and occurs in another."""
+    meeting = F.bool_or("indexed") & (F.min("line_id") != F.max("line_id"))
+    shared_keys = materialize(keyed.groupBy("key").agg(meeting.alias("met")).where("met").select("key"))
+    return materialize(keyed.join(as_lookup(shared_keys), "key", "left_semi").distinct())
+
+
+def _segmented(rests: DataFrame) -> DataFrame:
+    """A row for each ``_piece`` of ``(line_id, key, indexed, cuts, rest)``. The rest of a probe can only probe."""
+    segments, segment, shorter, shift = (F.col("cut")[field] for field in range(4))
+    cut = rests.withColumn("wide", F.encode("rest", "UTF-32")).withColumn("cut", F.explode("cuts"))
+    piece = _piece(F.col("wide"), F.col("key"), segments, segment, shorter, shift)
+    return cut.withColumns(piece | {"indexed": F.col("indexed") & (shorter == 0) & (shift == 0)})
+
+
+def _rests_under(crowded: DataFrame, rests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What remains of ``rests`` without the pieces that have a ``crowded`` key, and a lookup of the keys so replaced.
+
+    The start and end that all rests of a key have in common go too, as they cost no edit. That removes a long template
+    at once. An empty piece is never replaced: its segments belong to rests so short that the alphabet bounds them.
+    """
+    rest, start, size = F.col("rest"), F.col("start"), F.col("size")
+    pieces = _segmented(rests).join(as_lookup(crowded), "key", "left_semi").where(size > 0)
+    shortened = pieces.withColumn("rest", F.concat(F.left(rest, start), F.substr(rest, start + size + 1)))
+    rests = materialize(shortened.groupBy("line_id", "key", "cuts", "rest").agg(F.bool_or("indexed").alias("indexed")))
+
+    head, tail = (common_start(F.min(text), F.max(text)) for text in (rest, F.reverse(rest)))
+    margins = rests.groupBy("key").agg(head.alias("head"), tail.alias("tail"), F.min(F.length(rest)).alias("shortest"))
+    margins = as_lookup(materialize(margins))
+    common = F.least(F.col("head") + F.col("tail"), F.col("shortest"))
+    middle = F.substring(rest, F.col("head") + 1, F.length(rest) - common)
+    return rests.join(margins, "key").withColumn("rest", middle).select(rests.columns), margins
 
 
 def _bigram_parities(line: Column) -> Column:

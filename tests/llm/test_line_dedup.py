@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablelens.llm.edit_distance import bounded_edit_distance
-from tablelens.llm.line_dedup import dedup_lines, similar_lines
+from tablelens.llm.line_dedup import _SegmentJoin, dedup_lines, similar_lines
 from tests.compare import rows_of
 from tests.llm.corpora import DOCUMENTS, ODD_DOCUMENTS, document, side_by_side
 
@@ -91,6 +91,24 @@ def test_the_join_loses_no_pair(results, name, max_edits):
     assert sorted(tuple(row.values()) for row in results[name]) == sorted(one for one in pairs if one[2] <= max_edits)
 
 
+def test_lines_of_one_template_are_not_all_compared(table, monkeypatch):
+    chance, compared, candidates = random.Random(5), [], _SegmentJoin._candidates
+
+    def counting(join, later, earlier):
+        counts = later.groupBy("key").count().toDF("key", "late").join(earlier.groupBy("key").count(), "key")
+        compared.append(counts.agg(F.sum(F.col("late") * F.col("count"))).first()[0] or 0)
+        return candidates(join, later, earlier)
+
+    # Made-up addresses. Each variant has an edit in both segments that aren't the template's.
+    lines = [f"https://example.org/a/{chance.getrandbits(160):040x}" for _ in range(3000)]
+    variants = [f"{line[:30]}{chance.choice(['', 'z', line[30] + 'z'])}{line[31:-1]}z" for line in lines[1::30]]
+    rows = [document(doc_id, line) for doc_id, line in enumerate(lines + variants)]
+    monkeypatch.setattr(_SegmentJoin, "_candidates", counting)
+    cleaned = sorted(rows_of(dedup_lines(table(DOCUMENTS, rows)), "doc_id", "text"))
+    assert [text for _, text in cleaned] == lines + [""] * len(variants)
+    assert sum(compared) < 10 * len(rows)
+
+
 def test_the_banded_distance_equals_the_full_table(table):
     chance, bounds = random.Random(4), (0, 1, 2, 5, 30)
     texts = ["".join(chance.choices("ab😀", k=chance.randint(0, 40))) for _ in range(1500)]
