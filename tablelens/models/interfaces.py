@@ -63,8 +63,8 @@ class ChatModel(Protocol):
 
 
 class PdfExtractor(Protocol):
-    def __call__(self, content: bytes) -> Sequence[str]:
-        """The text of each page of one file. Raises if the file can't be read."""
+    def __call__(self, content: bytes) -> Sequence[str | bytes]:
+        """Each page's text, or as bytes its commands for ``shown_text``. Raises if the file can't be read."""
 
 
 def once_per_worker[Model](load: Loader[Model]) -> Loader[Model]:

@@ -1,6 +1,7 @@
 """A fallback extractor for plain PDFs: uncompressed objects, and literal strings in WinAnsi encoding.
 
-It refuses what it can't read rather than guess. For other files, pass a full PDF library's extractor.
+It only finds and inflates the pages; Spark reads their text, by ``shown_text``. It refuses what it can't read rather
+than guess. For other files, pass a full PDF library's extractor.
 """
 
 import re
@@ -11,19 +12,15 @@ _OBJECT = re.compile(rb"(?<!\d)(\d+)\s+\d+\s+obj\b(.*?)(?:\bendobj\b|\b(stream)\
 _DIRECT_LENGTH = re.compile(rb"/Length\s+(\d++)(?!\s+\d+\s+R)")
 _UNSUPPORTED = re.compile(rb"/(Encrypt|ObjStm|Type0)\b")
 _STRING_MARK = re.compile(rb"\\.|[()]", re.DOTALL)
-_SHOW_OPERATOR = re.compile(rb"""\s*(?:Tj|'|")|[-+.\d\s]*\]\s*TJ""")
-_KERNING = re.compile(rb"[-+.\d\s]*\(")
-_ESCAPE = re.compile(rb"\\(?:([0-7]{1,3})|(\r\n|.))", re.DOTALL)
-# What a backslash and these characters stand for in a PDF string.
-_ESCAPED = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b"", b"\r": b"", b"\r\n": b""}
+_NESTING = re.compile(rb"\((?<![^\\]\\\()(?:[^()\\]++|\\.)*+\(", re.DOTALL)
 
 type _Objects = dict[int, tuple[bytes, bytes]]
 
 
 class SimplePdfExtractor:
-    """Gives each page's shown strings, one per line."""
+    """Gives each page's drawing commands."""
 
-    def __call__(self, content: bytes) -> list[str]:
+    def __call__(self, content: bytes) -> list[bytes]:
         objects = _objects(content)
         trailer = content[content.rfind(b"trailer") :]
         if feature := _UNSUPPORTED.search(b" ".join([trailer, *(entries for entries, _ in objects.values())])):
@@ -34,7 +31,7 @@ class SimplePdfExtractor:
             drawings = [b"\n".join(_stream(*objects[link]) for link in _links(page, b"Contents")) for page in pages]
         except LookupError as error:
             raise ValueError("the page tree is broken") from error
-        return ["".join(f"{line}\n" for line in _shown_strings(drawing)) for drawing in drawings]
+        return [_unnested(drawing) if _NESTING.search(drawing) else drawing for drawing in drawings]
 
 
 def _objects(content: bytes) -> _Objects:
@@ -74,22 +71,13 @@ def _stream(entries: bytes, raw: bytes) -> bytes:
     return raw
 
 
-def _shown_strings(drawing: bytes) -> Iterator[str]:
-    depth, start, line = 0, 0, b""
-    for mark in _STRING_MARK.finditer(drawing):
-        if mark[0] == b"(":
-            start = start if depth else mark.end()
-            depth += 1
-        elif mark[0] == b")" and depth:
-            depth -= 1
-            if depth == 0:
-                line += _ESCAPE.sub(_unescape, drawing[start : mark.start()])
-                if _SHOW_OPERATOR.match(drawing, mark.end()):
-                    yield line.decode("cp1252", errors="replace")
-                if not _KERNING.match(drawing, mark.end()):
-                    line = b""
-
-
-def _unescape(escape: re.Match[bytes]) -> bytes:
-    octal, character = escape.groups()
-    return bytes([int(octal, 8) % 256]) if octal else _ESCAPED.get(character, character)
+def _unnested(drawing: bytes) -> bytes:
+    """Escape the parentheses inside strings, since no regular expression can balance them."""
+    depth = 0
+
+    def escaped(mark: re.Match[bytes]) -> bytes:
+        nonlocal depth
+        before, depth = depth, max(depth + (mark[0] == b"(") - (mark[0] == b")"), 0)
+        return b"\\" + mark[0] if before != depth and min(before, depth) else mark[0]
+
+    return _STRING_MARK.sub(escaped, drawing)

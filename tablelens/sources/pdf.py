@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelens.functions.pdf_text import shown_text
 from tablelens.models.interfaces import Loader, PdfExtractor
 from tablelens.models.simple_pdf import SimplePdfExtractor
 from tablelens.operators.model_calls import call_model
 from tablelens.sources.files import Folder, packed
 
 _END_MARKER = b"%%EOF"
+_PAGES = "pages array<struct<text string, drawing binary>>"
 
 
 def scan_pdfs(spark: SparkSession, folder: str, extractor: Loader[PdfExtractor] = SimplePdfExtractor) -> DataFrame:
@@ -26,12 +28,18 @@ def extract_text(files: DataFrame, extractor: Loader[PdfExtractor] = SimplePdfEx
 
     A file that is empty, cut off or otherwise unreadable keeps its row, and never stops the job.
     """
-    extracted = call_model(files, extractor, _extract, ["content"], "pages int, text string", ["content"], batch_size=1)
-    readable = F.isnull("error").alias("readable")
-    return extracted.select(*files.drop("content").columns, readable, "pages", "text", "error")
-
-
-def _extract(extractor: PdfExtractor, contents: list[bytes | None]) -> list[tuple[int, str]]:
+    extracted = call_model(files, extractor, _extract, ["content"], _PAGES, ["content"], batch_size=1)
+    texts = F.transform("pages", lambda page: F.concat(F.coalesce(page.text, shown_text(page.drawing)), F.lit("\f")))
+    return extracted.select(
+        *files.drop("content").columns,
+        F.isnull("error").alias("readable"),
+        F.array_size("pages").alias("pages"),
+        F.array_join(texts, "").alias("text"),
+        "error",
+    )
+
+
+def _extract(extractor: PdfExtractor, contents: list[bytes | None]) -> list[tuple[list[dict]]]:
     [content] = contents
     if not content or not content.startswith(b"%PDF-"):
         raise ValueError("not a PDF file")
@@ -40,4 +48,4 @@ def _extract(extractor: PdfExtractor, contents: list[bytes | None]) -> list[tupl
     if not marker or b" obj" in padding:
         raise ValueError("the file is cut off")
     pages = extractor(content)
-    return [(len(pages), "".join(f"{page}\f" for page in pages))]
+    return [([{"drawing": page} if isinstance(page, bytes) else {"text": str(page or "")} for page in pages],)]

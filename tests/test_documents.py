@@ -11,7 +11,6 @@ from hypothesis import strategies as st
 from pyspark import TaskContext
 
 from tablelens.models.interfaces import Sampling, Span
-from tablelens.models.simple_pdf import SimplePdfExtractor
 from tablelens.models.standins import EchoLanguageModel, OverlapReader
 from tablelens.operators.embedding import Encoder, embed, embed_distinct
 from tablelens.operators.generation import extract_answers, generate_answers, generate_text, truncate_tokens
@@ -19,7 +18,7 @@ from tablelens.operators.retrieval import chunk_text, retrieve_from_documents
 from tablelens.plans.indexing import append_vectors, current_chunks, index_documents, upsert_documents
 from tablelens.plans.question_answering import answer_from_pdfs, complete_prompts
 from tablelens.plans.resumable import complete_table
-from tablelens.sources.pdf import scan_pdfs
+from tablelens.sources.pdf import extract_text, scan_pdfs
 from tablelens.sources.stored import StoredTable
 from tests import brute_force
 from tests.compare import assert_same_rows, rows_of
@@ -28,14 +27,31 @@ from tests.samples import pdf
 DOCUMENTS = "doc_id long, text string"
 
 
+def pages_of(table, content):
+    [(count, text)] = rows_of(extract_text(table("content binary", [(content,)])), "pages", "text")
+    return text.removesuffix("\f").split("\f", count - 1)
+
+
 @pytest.mark.parametrize("compress", [False, True])
-def test_pages_come_in_tree_order_with_escapes_resolved(compress):
+def test_pages_come_in_tree_order_with_escapes_resolved(table, compress):
     first = rb"BT (a \(b\) (c) \\) Tj T* (caf\351 \200\1015\n) Tj () Tj (endstream endobj) ' ET"
     last = b"/P << /Alt (not shown) >> BDC [(ker) -20 (ning)] TJ (split\\\n line) Tj"
-    pages = SimplePdfExtractor()(pdf(first, b"0 0 9 9 re f", last, compress=compress))
+    pages = pages_of(table, pdf(first, b"0 0 9 9 re f", last, compress=compress))
     assert pages == ["a (b) (c) \\\ncafé €A5\n\n\nendstream endobj\n", "", "kerning\nsplit line\n"]
 
 
+def test_long_pages_deep_nesting_and_every_code_are_read_whole(table):
+    nested, every_code = "(" * 3000 + ")" * 3000, bytes(range(256))
+    pages = {
+        b"(line) Tj " * 50_000: "line\n" * 50_000,
+        b"(%s) Tj" % (rb"a\(" * 50_000): "a(" * 50_000 + "\n",
+        b") (%s) Tj (never closed (x) Tj" % nested.encode(): f"{nested}\n",
+        rb"[(\1)(2) 5 (\))] TJ (3) Tj (\\) Tj": "\x012)\n3\n\\\n",
+        b"(%s) Tj" % b"".join(b"\\%o" % code for code in every_code): every_code.decode("cp1252", "replace") + "\n",
+    }
+    assert pages_of(table, pdf(*pages)) == list(pages.values())
+
+
 def test_unreadable_files_are_reported_and_other_files_skipped(spark, tmp_path):
     good = pdf(b"(hello) Tj", b"")
     unreadable = {
