@@ -16,7 +16,7 @@ from tablelens.sources.stored import OutputFolder
 from tablelens.sources.tables import read_table, small_table
 from tablelens.streaming import documents, tables
 from tablelens.streaming.sources import batch_size, replay
-from tablelens.workspace import LISTING_TASKS_SETTING, scratch_folder, session_setting, task_count
+from tablelens.workspace import LISTING_TASKS_SETTING, scratch_folder, session_with, task_count
 
 BATCHES = 3
 ROWS_PER_STATE_PARTITION = 100_000
@@ -26,8 +26,8 @@ def stream_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the exports as they arrive; gives each file's accepted and rejected records."""
     uploads, output = read_table(spark, data_dir, "csv_files"), _output(spark)
     folder, files_per_batch = lender.csv_folder(spark, data_dir), batch_size(uploads.count(), BATCHES)
-    with session_setting(spark, LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism):
-        tables.load_arriving_csv(spark, folder, lender.export_schema(), output.path, files_per_batch).awaitTermination()
+    session = session_with(spark, {LISTING_TASKS_SETTING: spark.sparkContext.defaultParallelism})
+    tables.load_arriving_csv(session, folder, lender.export_schema(), output.path, files_per_batch).awaitTermination()
     output.table("ledger").create_if_absent(LEDGER_SCHEMA)
     file_id = number_in_name(F.col("source_file")).alias("file_id")
     ledger = output.read("ledger").select(file_id, "accepted", "rejected")

@@ -59,8 +59,8 @@ def remember_arriving_turns(
     changes, however long their conversations are.
     """
     memories = OutputFolder(stream.sparkSession, output).table("memories")
-    with state_on_disk(stream.sparkSession, partitions):
-        return start_updates(block_memories(stream), output, memories, memories.append, every)
+    blocks = state_on_disk(block_memories(stream), partitions)
+    return start_updates(blocks, output, memories, memories.append, every)
 
 
 def current_memories(tables: OutputFolder) -> DataFrame:

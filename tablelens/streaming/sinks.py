@@ -1,20 +1,17 @@
 """Running a stream into stored tables, exactly once."""
 
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tablelens.sources.stored import StoredTable
-from tablelens.workspace import PARTITIONS_SETTING, session_setting
+from tablelens.workspace import PARTITIONS_SETTING, session_with
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-_starting = threading.Lock()
-
 
 def start_batches(
     stream: DataFrame, output: str, store: Callable[[DataFrame, str], object], every: str | None, mode: str = "append"
@@ -49,19 +46,20 @@ def start_updates(
     return start_batches(aggregate, output, store_once, every, "update")
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Have a stream that first starts inside this block keep its state in RocksDB, in this many ``partitions``.
+def state_on_disk(stream: DataFrame, partitions: int | None) -> DataFrame:
+    """The same stream, set to keep its state in RocksDB, in this many ``partitions``.
 
     Spark takes both from the session once and for all. Every partition costs several files per batch
     however little it holds, so their number should follow the stream's size and not the session's.
+    The stream therefore moves to a copy of its session. Await or stop it by its own handle, since the
+    original's ``streams`` don't list it.
     """
-    with (
-        _starting,
-        session_setting(spark, PARTITIONS_SETTING, partitions),
-        session_setting(spark, STATE_STORE_SETTING, ROCKSDB),
-    ):
-        yield
+    spark, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
+    stream.createTempView(view)
+    try:
+        return session_with(spark, {PARTITIONS_SETTING: partitions, STATE_STORE_SETTING: ROCKSDB}).table(view)
+    finally:
+        spark.catalog.dropTempView(view)
 
 
 def _start(writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:

@@ -80,8 +80,7 @@ def clean_arriving_rows(
     digest = F.unhex(F.sha2(F.to_json(F.struct("*"), _EXACT_TIMES), 256))
     distinct = stream.withColumn("_digest", digest).dropDuplicates(["_digest"]).drop("_digest")
     cleaned = Spellings.resolve(variant_rules, string_columns(stream)).apply(apply_formats(distinct, formats))
-    with state_on_disk(stream.sparkSession, partitions):
-        return start_files(cleaned, output, "cleaned", every)
+    return start_files(state_on_disk(cleaned, partitions), output, "cleaned", every)
 
 
 def count_arriving_values(
@@ -93,8 +92,7 @@ def count_arriving_values(
     def store(changed: DataFrame, batch: str) -> None:
         store_versions(changed, table, ["column_name", "value_text"], BUCKET_VALUES, batch)
 
-    with state_on_disk(stream.sparkSession, partitions):
-        return start_updates(text_value_counts(stream, key), output, table, store, every)
+    return start_updates(state_on_disk(text_value_counts(stream, key), partitions), output, table, store, every)
 
 
 def plot_arriving_rows(

@@ -5,7 +5,7 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from importlib.resources import files
@@ -61,15 +61,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@contextmanager
-def session_setting(spark: SparkSession, name: str, value: int | str | None) -> Iterator[None]:
-    """Give one of Spark's own settings another value inside the block. None leaves it as it is."""
-    usual = spark.conf.get(name)
-    spark.conf.set(name, usual if value is None else value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, usual)
+def session_with(spark: SparkSession, settings: Mapping[str, int | str | None]) -> SparkSession:
+    """A copy of the session with other settings, which queries in the original never see. None keeps a setting."""
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        if value is not None:
+            session.conf.set(name, value)
+    return session
 
 
 def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
