@@ -25,6 +25,7 @@ from tablelens.operators.generation import NARRATION_INSTRUCTIONS, OPEN_INSTRUCT
 from tablelens.operators.model_calls import BATCH_SIZE, call_isolated
 from tablelens.operators.ordering import first_per_group
 from tablelens.operators.retrieval import DISTANCE_DECIMALS, HITS
+from tablelens.sources.stored import StoredTable
 from tablelens.workspace import task_count
 
 WAVE_EXCHANGES = 1000
@@ -41,17 +42,18 @@ def next_wave(
     encoder: Encoder = WORD_COUNTS,
     exchanges: int = WAVE_EXCHANGES,
     size: int = CHUNK_SIZE,
+    known: StoredTable | None = None,
 ) -> DataFrame:
     """Reply to each conversation's next ``pending`` exchanges: at least one, and at most ``exchanges``.
 
     ``pending`` holds ``(conv_id, turn, question, answer)``. ``finished`` and the result have ``REPLY_SCHEMA``.
     Where the answer is null, the model first makes one from the question's context. If that fails, the exchange has
-    only an ``error``, and adds nothing to the history.
+    only an ``error``, and adds nothing to the history. ``known`` keeps the finished chunks' vectors for later waves.
     """
     wave = first_per_group(pending, ["conv_id"], ["turn"], exchanges, "place")
     said = finished.select(*TURN_KEY, F.concat_ws("", "answer", "reply").alias("text"))
     said = said.join(pending.select("conv_id").distinct(), "conv_id", "left_semi")
-    candidates, tails = search_full_chunks(wave, said, profile, encoder, HITS, size)
+    candidates, tails = search_full_chunks(wave, said, profile, encoder, HITS, size, known)
     found = candidates.groupBy(*TURN_KEY).agg(F.collect_list(F.struct("distance", "chunk_no", "chunk")).alias("hits"))
     asked = wave.select(*TURN_KEY, "answer", F.when(F.isnull("answer"), F.col("question")).alias("question"))
     prepared = asked.join(tails, list(TURN_KEY)).join(found, list(TURN_KEY), "left")

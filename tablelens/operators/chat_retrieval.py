@@ -21,10 +21,11 @@ from tablelens.functions.text import CHUNK_SIZE, chunks_of, joined_in_order
 from tablelens.functions.vectors import squared_distance
 from tablelens.operators.block_search import Search
 from tablelens.operators.conversations import REMEMBERED_ROLES, messages
-from tablelens.operators.embedding import WORD_COUNTS, Encoder, embed
+from tablelens.operators.embedding import WORD_COUNTS, Encoder, embed, embed_remembered
 from tablelens.operators.neighbours import nearest, top_hits
 from tablelens.operators.ordering import with_offset
 from tablelens.operators.retrieval import DISTANCE_DECIMALS, HITS, chunk_text
+from tablelens.sources.stored import StoredTable
 from tablelens.sources.tables import small_table
 from tablelens.workspace import materialize, run_together
 
@@ -62,9 +63,18 @@ def profile_retrieval(
 
 
 def search_full_chunks(
-    questions: DataFrame, said: DataFrame, profile: str, encoder: Encoder, k: int, size: int
+    questions: DataFrame,
+    said: DataFrame,
+    profile: str,
+    encoder: Encoder,
+    k: int,
+    size: int,
+    known: StoredTable | None = None,
 ) -> SourceSearch:
-    """Search the full chunks of each question's source. ``said`` holds the memory as ``(conv_id, turn, text)``."""
+    """Search the full chunks of each question's source. ``said`` holds the memory as ``(conv_id, turn, text)``.
+
+    ``known`` keeps the vectors of the conversations' chunks from one search to the next.
+    """
     spark = questions.sparkSession
     shared_chunks = len(profile) // size
     shared, rest = profile[: shared_chunks * size], profile[shared_chunks * size :]
@@ -86,17 +96,16 @@ def search_full_chunks(
     queries = asked.select(*TURN_KEY, F.col("chunk_no").alias("tail_no"), "embedding")
     search = _search(encoder, k)
 
-    def among(full_chunks: DataFrame, how: Search) -> DataFrame:
-        return nearest(queries, embed(full_chunks, "chunk", encoder), how, few_items=True).select(*_HIT_COLUMNS)
+    def among_shared() -> DataFrame:
+        vectors = embed(chunk_text(small_table(spark, [(shared,)], "text string"), size), "chunk", encoder)
+        return nearest(queries, vectors, search, few_items=True)
 
-    own_chunks = chunks.withColumn("chunk", whole).where(F.length("chunk") == size)
-    from_profile, from_history = run_together(
-        spark,
-        [
-            lambda: among(chunk_text(small_table(spark, [(shared,)], "text string"), size), search),
-            lambda: among(own_chunks, replace(search, within=["conv_id"], below="tail_no")),
-        ],
-    )
+    def among_own() -> DataFrame:
+        own = chunks.withColumn("chunk", whole).where(F.length("chunk") == size)
+        vectors = embed(own, "chunk", encoder) if known is None else embed_remembered(own, "chunk", encoder, known)
+        return nearest(queries, vectors, replace(search, within=["conv_id"], below="tail_no"), few_items=True)
+
+    from_profile, from_history = (hits.select(*_HIT_COLUMNS) for hits in run_together(spark, [among_shared, among_own]))
     return SourceSearch(from_profile.union(from_history), tails)
 
 

@@ -14,6 +14,7 @@ from tablelens.models.interfaces import Loader, TextEncoder, once_per_worker
 from tablelens.models.word_counts import WordCountEncoder
 from tablelens.operators.geometry import as_vectors
 from tablelens.operators.joins import as_lookup
+from tablelens.sources.stored import StoredTable, not_yet_in
 from tablelens.workspace import materialize, ship_package
 
 
@@ -58,6 +59,17 @@ def embed_distinct(rows: DataFrame, text: str, encoder: Encoder = WORD_COUNTS, o
     return joined.withColumn(output, F.col("_vector")).drop("_text", "_vector")
 
 
+def embed_remembered(rows: DataFrame, text: str, encoder: Encoder, known: StoredTable) -> DataFrame:
+    """``embed`` for texts that come up again in later calls: only those that ``known`` lacks are encoded.
+
+    That table keeps the vectors by the digests of their texts, and must serve one encoder only.
+    """
+    rows = materialize(rows.withColumn("_digest", F.unhex(F.sha2(text, 256))))
+    unknown = not_yet_in(known, rows.select("_digest", text).dropna(), ["_digest"]).distinct()
+    known.append(embed(unknown, text, encoder).drop(text))
+    return rows.join(as_lookup(known.read()), "_digest", "left").drop("_digest")
+
+
 def _checked(vectors: np.ndarray, count: int, dimension: int) -> np.ndarray:
     vectors = np.asarray(vectors, dtype=np.float32)
     if vectors.shape != (count, dimension):

@@ -21,7 +21,7 @@ from tablelens.operators.retrieval import assemble_context
 from tablelens.plans.resumable import complete_table
 from tablelens.sources.stored import OutputFolder, StoredTable, not_yet_in
 from tablelens.sources.tables import small_table
-from tablelens.workspace import materialize, run_together
+from tablelens.workspace import materialize, run_together, scratch_folder
 
 
 def explain_answers(
@@ -82,9 +82,11 @@ def continue_conversations(
         marked = stored.join(as_lookup(materialize(firsts)), "conv_id", "left")
         is_sound = F.isnull("failed_turn") | (F.col("turn") < F.col("failed_turn"))
         replies.replace(marked.where(is_sound).select(stored.columns))
+    nothing_said = small_table(replies.spark, [], REPLY_SCHEMA)
+    vectors = StoredTable(replies.spark, scratch_folder(replies.spark, "chunk-vectors"))
     while not (pending := not_yet_in(replies, exchanges, TURN_KEY)).isEmpty():
-        finished = replies.read() if replies.exists() else small_table(replies.spark, [], REPLY_SCHEMA)
-        replies.append(next_wave(pending, finished, profile, model, encoder, wave_exchanges))
+        finished, known = (replies.read(), vectors) if replies.exists() else (nothing_said, None)
+        replies.append(next_wave(pending, finished, profile, model, encoder, wave_exchanges, known=known))
     replies.create_if_absent(REPLY_SCHEMA)
 
 

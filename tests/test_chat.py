@@ -10,9 +10,11 @@ from tablelens.models.keyword_router import KeywordFigures, KeywordRouter
 from tablelens.models.standins import TemplateChatModel
 from tablelens.operators.chat_retrieval import profile_retrieval
 from tablelens.operators.conversations import conversation_memory, questions_of, running_context
+from tablelens.operators.embedding import WORD_COUNTS, embed, embed_remembered
 from tablelens.operators.routing import route_questions
 from tablelens.operators.table_answers import compute_answers
 from tablelens.plans.chat import explain_answers, replay_conversations
+from tablelens.sources.stored import StoredTable
 from tests import brute_force
 from tests.compare import assert_same_rows, records_of, rows_of
 
@@ -105,6 +107,15 @@ def test_replies_feed_back_across_waves_failures_and_a_restart(table, output, st
     assert {row[-1] for row in found} == {None, "TimeoutError: no reply"}
 
 
+def test_remembered_chunks_are_encoded_once(spark, table, output):
+    known = StoredTable(spark, output)
+    for texts in (["income", "debt", "debt", None], ["debt", "", "branch", "income"]):
+        chunks = table("chunk_no int, chunk string", list(enumerate(texts)))
+        found = embed_remembered(chunks, "chunk", WORD_COUNTS, known)
+        assert sorted(rows_of(found)) == sorted(rows_of(embed(chunks, "chunk")))
+    assert [known.read_batch(batch).count() for batch in known.batches()] == [2, 2]
+
+
 def test_late_exchanges_see_the_stored_ones_between_them(table, output):
     log = [(1, turn, "agent" if turn % 2 else "user", f"text {turn}") for turn in range(6)]
     for arrived in (log[2:4], log):
