@@ -7,7 +7,10 @@ Items are partitioned by size, in powers of two, and each keeps a bottom-k MinHa
 hashes. A partition's k exceeds the number of shingles that its largest item could lack while still reaching the
 threshold, so a document that contains an item always holds part of its sketch and none is missed. A document probes
 only the partitions that it is large enough for, with its own smallest hashes. Candidates are then verified on the
-shingles themselves. The corpus is scanned in place and never shuffled.
+shingles themselves.
+
+A benchmark that fits a broadcast is searched for in place, and the corpus is never shuffled. The sketches of a larger
+one stay a table, which is joined with those of the documents' hashes that pass a Bloom filter of fixed size.
 """
 
 import logging
@@ -16,17 +19,19 @@ import string
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
 from tablelens.llm.documents import IDENTITY, raw_texts, stored_size, text_digest, with_facts, without_documents
+from tablelens.llm.sorted_groups import map_sorted_groups
+from tablelens.operators.joins import as_lookup
 from tablelens.workspace import materialize, ship_package
 
 log = logging.getLogger(__name__)
@@ -38,10 +43,15 @@ BLOCK_BYTES = 32 << 20
 ITEM_BYTES = 128
 # Sketches are this much longer than they must be, so that one stock phrase doesn't make a candidate.
 SPARE_HASHES = 2
+# A document is verified against this many joined items at a time.
+ITEMS_AT_ONCE = 256
 
 _PUNCTUATION_AS_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _WORD_PATTERN = r"[^\s\p{Punct}]+"
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# A hash names its cell of the Bloom filter by its low half, and three bits in it from these places on.
+_LOW_HALF = (1 << 32) - 1
+_FILTER_SHIFTS = (32, 38, 44)
 _SKETCH = pa.schema({"width": pa.int32(), "size": pa.int64(), "size_bound": pa.int64(), "sketch": pa.list_(pa.int64())})
 
 
@@ -58,15 +68,20 @@ def find_benchmark_items(
     occur as a whole. Null and wordless texts match nothing, on either side. Repeated rows give one pair.
     Texts of any length are read whole, and if either table is empty, so is the result.
 
-    Spark's tasks sketch the items into a stored table. That is broadcast in blocks measured to stay within
-    ``block_bytes``; each takes one scan of the corpus.
+    Spark's tasks sketch the items into a stored table. That is broadcast if it measures at most ``block_bytes``, and
+    is joined otherwise, with the same result. Either way the corpus is searched once; the join then fetches the texts
+    of its candidates.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("the threshold must lie above 0 and up to 1, and a shingle needs a word")
     ship_package(documents.sparkSession)
     corpus = documents.select("doc_id", text_digest(), "text")
     items = _sketched(benchmark.select("item_id", "text").distinct(), threshold, shingle_words)
-    return reduce(DataFrame.union, [_search(corpus, block, threshold) for block in _blocks(items, block_bytes)])
+    [size] = items.agg(F.sum(stored_size() + 8 * F.size("sketch") + ITEM_BYTES)).first()
+    if (size or 0) <= block_bytes:
+        return _search(corpus, items, threshold)
+    items = materialize(items.withColumn("item", F.monotonically_increasing_id()))
+    return _verify(corpus, items, _joined_candidates(corpus, items, threshold, block_bytes), threshold)
 
 
 def flag_contaminated(documents: DataFrame, matches: DataFrame) -> DataFrame:
@@ -139,17 +154,6 @@ def _sketched(items: DataFrame, threshold: float, shingle_words: int) -> DataFra
     return materialize(items.mapInArrow(sketch, schema).where(F.col("size") > 0))
 
 
-def _blocks(items: DataFrame, block_bytes: int, depth: int = 0) -> Iterator[DataFrame]:
-    """Halve the items by hash until each part is within the budget or is a single item."""
-    size, count = items.agg(F.sum(stored_size() + 8 * F.size("sketch") + ITEM_BYTES), F.count("*")).first()
-    if count > 1 and size > block_bytes:
-        upper = F.xxhash64(F.lit(depth), "item_id", F.isnull("item_id"), "text") >= 0
-        for half in (upper, ~upper):
-            yield from _blocks(items.where(half), block_bytes, depth + 1)
-    elif count or not depth:
-        yield items
-
-
 def _search(corpus: DataFrame, block: DataFrame, threshold: float) -> DataFrame:
     items = block.toArrow()
     index = ContainmentIndex(items, threshold)
@@ -164,15 +168,84 @@ def _search(corpus: DataFrame, block: DataFrame, threshold: float) -> DataFrame:
                 named = batch.select(IDENTITY).take(rows).append_column("item_id", item_ids.take(places))
                 yield named.append_column("containment", containments)
 
-    types = dict(corpus.dtypes) | dict(block.dtypes)
-    schema = f"doc_id {types['doc_id']}, digest long, item_id {types['item_id']}, containment double"
-    matches = materialize(corpus.mapInArrow(search, schema).distinct())
+    matches = materialize(corpus.mapInArrow(search, _match_schema(corpus, block)).distinct())
     shared.unpersist()
     return matches
 
 
+def _match_schema(corpus: DataFrame, items: DataFrame) -> str:
+    types = dict(corpus.dtypes) | dict(items.dtypes)
+    return f"doc_id {types['doc_id']}, digest long, item_id {types['item_id']}, containment double"
+
+
+def _joined_candidates(corpus: DataFrame, items: DataFrame, threshold: float, filter_bytes: int) -> DataFrame:
+    """Store ``(digest, item)`` wherever a text is large enough for an item and holds enough of its sketch."""
+    required = F.greatest(F.ceil(F.round(F.col("size") * threshold, 9)), F.lit(1))
+    hits_needed = (F.size("sketch") - F.col("size") + required).alias("hits_needed")
+    postings = items.select("item", "width", required.alias("required"), hits_needed, F.explode("sketch").alias("hash"))
+    [widths] = items.agg(F.collect_set("width")).first()
+    bloom = corpus.sparkSession.sparkContext.broadcast(_bloom_filter(postings, filter_bytes))
+
+    def probe(rows: Iterator[dict]) -> Iterator[dict]:
+        for row in rows:
+            word_hashes = _word_hashes(_words(row["text"]))
+            for width in widths:
+                hashes = _shingle_hashes(word_hashes, width)
+                if len(passing := hashes[_passes(bloom.value, hashes)]):
+                    yield {"width": width, "shingles": len(hashes), "hashes": passing.view(np.int64)}
+
+    texts = corpus.select("digest", F.col("text").cast("binary")).dropna()
+    probes = map_sorted_groups(texts, ["digest"], probe, "digest long, width int, shingles long, hashes array<long>")
+    hits = probes.withColumn("hash", F.explode("hashes")).join(postings.hint("merge"), ["width", "hash"])
+    counted = hits.where(F.col("shingles") >= F.col("required")).groupBy("digest", "item", "hits_needed").count()
+    candidates = materialize(counted.where(F.col("count") >= F.col("hits_needed")).select("digest", "item"))
+    bloom.unpersist()
+    return candidates
+
+
+def _bloom_filter(postings: DataFrame, most_bytes: int) -> np.ndarray:
+    """64-bit cells that know every ``hash``. A crowded filter lets more strangers pass, but never loses a hash."""
+    cells, one = np.zeros(max(most_bytes // 16, 1), np.uint64), F.lit(1).cast("long")
+    places = (F.shiftright("hash", shift).bitwiseAND(63).cast("int") for shift in _FILTER_SHIFTS)
+    bits = reduce(lambda low, high: low.bitwiseOR(high), (F.call_function("shiftleft", one, at) for at in places))
+    cell = (F.col("hash").bitwiseAND(_LOW_HALF) % len(cells)).alias("cell")
+    filled = postings.groupBy(cell).agg(F.bit_or(bits).alias("bits")).toArrow()
+    cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
+    return cells
+
+
+def _passes(bloom: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    cells = bloom[(hashes & _LOW_HALF) % len(bloom)]
+    return reduce(np.bitwise_and, (cells >> (hashes >> shift & 63) for shift in _FILTER_SHIFTS)) & 1 == 1
+
+
+def _verify(corpus: DataFrame, items: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
+    """Store the matches among the candidates. Items travel to their texts in bunches of bounded length."""
+    place = F.row_number().over(Window.partitionBy("digest").orderBy("item"))
+    bunches = materialize(
+        candidates.join(items.hint("merge"), "item")
+        .withColumn("bunch", F.ceil(place / ITEMS_AT_ONCE))
+        .groupBy("digest", "bunch")
+        .agg(F.collect_list(F.struct("item_id", "width", F.col("text").cast("binary").alias("text"))).alias("items"))
+    )
+    suspects = corpus.join(as_lookup(bunches.where(F.col("bunch") == 1).select("digest")), "digest", "left_semi")
+    paired = suspects.withColumn("text", F.col("text").cast("binary")).join(as_lookup(bunches), "digest")
+    matches = map_sorted_groups(paired, IDENTITY, partial(_contained_items, threshold), _match_schema(corpus, items))
+    return materialize(matches.distinct())
+
+
+def _contained_items(threshold: float, rows: Iterator[dict]) -> Iterator[dict]:
+    for row in rows:
+        words = _words(row["text"])
+        present = {width: _shingles(words, width) for width in {item["width"] for item in row["items"]}}
+        for item in row["items"]:
+            wanted = _shingles(_words(item["text"]), item["width"])
+            if (found := len(wanted & present[item["width"]])) >= _required(len(wanted), threshold):
+                yield {"item_id": item["item_id"], "containment": found / len(wanted)}
+
+
 class ContainmentIndex:
-    """The sketches of one block of items, partitioned by shingle width and size."""
+    """The sketches of a broadcast benchmark, partitioned by shingle width and size."""
 
     def __init__(self, items: pa.Table, threshold: float):
         self._threshold, self._texts = threshold, items["text"].cast(pa.large_binary()).combine_chunks()

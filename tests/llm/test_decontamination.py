@@ -74,6 +74,25 @@ def test_sketches_lose_no_item(threshold):
         assert dict(index.search(" ".join(words).encode())) == expected
 
 
+def test_a_benchmark_of_many_blocks_gives_the_same_matches_from_two_reads(spark, table, monkeypatch):
+    chance, reads = random.Random(1), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    items = [prose(item_id, chance.randint(2, 90)) for item_id in range(400)]
+    quoted = (" ".join(chance.sample(items, 7)).split() for _ in range(60))
+    texts = [" ".join(word for word in words if chance.random() > 0.03) for words in quoted]
+    documents = table("doc_id long, text string", list(enumerate(texts + texts[:5])))
+    benchmark = table("item_id long, text string", list(enumerate(items)))
+    monkeypatch.setattr(decontamination, "ITEMS_AT_ONCE", 2)
+    joined = find_benchmark_items(documents.mapInArrow(counted, documents.schema), benchmark, block_bytes=8192)
+    assert sorted(rows_of(joined)) == sorted(rows_of(find_benchmark_items(documents, benchmark)))
+    assert joined.count() > 200 and reads.value == 2 * documents.count()
+
+
 def test_tiny_items_are_reported_with_their_matches(table, caplog):
     documents = table(DOCUMENTS, [document(1, "Just a word."), document(2, f"A {ITEM}"), document(3, "Clean")])
     benchmark = table("item_id long, text string", [(1, ITEM), (2, "A."), (3, "unseen")])
