@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tablelens.functions.columns import let
 from tablelens.operators.joins import as_lookup
+from tablelens.operators.ordering import with_offset
+from tablelens.workspace import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 IDENTITY = ["doc_id", "digest"]
@@ -83,6 +85,22 @@ def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     return documents.join(as_lookup(unwanted.select(IDENTITY)).toDF(unwanted_id, unwanted_digest), same, "left_anti")
 
 
+def told_apart(rows: DataFrame, identity: str, repeated: DataFrame) -> DataFrame:
+    """Give a hash of its own to each row whose hash ``identity`` is in the stored, one-column table ``repeated``.
+
+    Identical rows are numbered in blocks, so any number of them is fine, and the layout of the input doesn't show.
+    """
+    if repeated.isEmpty():
+        return rows
+    wrapped, lookup = rows.select(F.struct("*").alias("row")), as_lookup(repeated.toDF("repeated"))
+    is_listed = F.col("row")[identity] == F.col("repeated")
+    marks = {"kind": F.xxhash64(F.col("row").cast("string")), "place": F.monotonically_increasing_id()}
+    repeats = materialize(wrapped.join(lookup, is_listed, "left_semi").withColumns(marks))
+    numbered = with_offset(repeats, "number", F.lit(1), ["kind"], "place")
+    parted = numbered.select(F.col("row").withField(identity, F.xxhash64("kind", "number")))
+    return wrapped.join(lookup, is_listed, "left_anti").union(parted).select("row.*")
+
+
 def raw_texts(texts: pa.Array) -> Iterator[bytes]:
     """A batch's texts as bytes, one at a time so that the batch isn't held twice. Null gives empty."""
     return (text.as_py() or b"" for text in texts.cast(pa.large_binary()))

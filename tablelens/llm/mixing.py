@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablelens.functions.columns import column, is_finite, let
 from tablelens.llm.arrays import count_at_most, running_sums
-from tablelens.llm.documents import spare_names, stored_size, uniform
+from tablelens.llm.documents import spare_names, stored_size, told_apart, uniform
 from tablelens.operators.joins import as_lookup
 from tablelens.sources.tables import small_table
 from tablelens.workspace import PARTITIONS_SETTING, materialize
@@ -72,7 +72,7 @@ def mix_sources(
     """The copies of all rows, plus ``copy``, counted from 0, and ``shuffle_key``, in whose order they are returned.
 
     See ``repetition_rates`` for the arguments. Shares are met in expectation. Draws and order follow from ``seed``,
-    ``doc_id`` and the text, null or not; so repeated rows each get the same number of copies, and neither the layout
+    ``doc_id`` and the text, null or not; repeated rows are numbered and each draws for itself. Neither the layout
     of the input nor a repeated task changes the result. No step groups documents by source. Texts of any length are
     copied whole, and an empty table gives no rows. Leave out the ``shuffle`` if the next step makes one of its own.
     """
@@ -81,9 +81,11 @@ def mix_sources(
     law, identity, copies, batch, copy = spare_names(documents, 5)
     drawn = F.col(law)["fewest"] + let(uniform(identity), lambda chance: count_at_most(F.col(law)["cdf"], chance))
     laws = as_lookup(rates).select(F.struct("*").alias(law))
+    named = documents.withColumn(identity, F.xxhash64(F.lit(seed), "doc_id", "text"))
+    repeated = materialize(named.groupBy(identity).count().where(F.col("count") > 1).select(identity))
     batches = (
-        documents.join(laws, column(source).eqNullSafe(F.col(law)["source"]))
-        .withColumn(identity, F.xxhash64(F.lit(seed), "doc_id", "text"))
+        told_apart(named, identity, repeated)
+        .join(laws, column(source).eqNullSafe(F.col(law)["source"]))
         .withColumn(copies, drawn)
         .where(F.col(copies) > 0)
         .withColumn(batch, F.explode(F.sequence(F.lit(0), F.col(copies) - 1, F.lit(COPIES_PER_BATCH))))

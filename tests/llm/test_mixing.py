@@ -84,3 +84,12 @@ def test_each_count_is_the_plain_poisson_quantile_of_its_draw(table):
     for shuffle in (True, False):
         mixed = mix_sources(documents, rates, 500 * sum(rates.values()), size=F.lit(1), shuffle=shuffle)
         assert Counter(doc_id for (doc_id,) in rows_of(mixed, "doc_id")) == expected
+
+
+def test_repeated_rows_draw_for_themselves_and_are_shuffled_apart(table):
+    rows = [document(0, "again")] * 3000 + [document(doc_id, "other") for doc_id in range(1, 3001)]
+    layouts = table(DOCUMENTS, rows), table(DOCUMENTS, rows[::-1]).repartition(5)
+    mixed, again = (rows_of(mix_sources(documents, {"web": 1}), "doc_id", "shuffle_key") for documents in layouts)
+    assert mixed == again and len(set(mixed)) == len(mixed)
+    assert sum(doc_id == 0 for doc_id, _ in mixed) == pytest.approx(3000, abs=4 * math.sqrt(3000))
+    assert sum(doc_id == 0 for doc_id, _ in mixed[:1000]) == pytest.approx(500, abs=70)
