@@ -11,9 +11,12 @@ from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelens.functions.columns import let
+from tablelens.llm.arrays import count_at_most
+from tablelens.llm.documents import IDENTITY, text_digest, with_facts
 from tablelens.llm.fm_index import WordIndex
 from tablelens.operators.joins import as_lookup
 from tablelens.workspace import materialize, ship_package, task_count
@@ -72,6 +75,47 @@ def group_spelling_variants(
     return rooted.select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 
+def respell(documents: DataFrame, groups: DataFrame, pattern: str = LATIN_RUN) -> DataFrame:
+    """Every row, with each ``word`` of ``groups`` replaced in ``text`` by its ``root``, the smallest if it has several.
+
+    A rare word one edit from a common one needn't be a mistake, so review or filter the groups first. A replacement
+    keeps a capital first letter, or capitals throughout. Null and empty texts, everything between words and other
+    columns stay as they are. Texts of any length are rewritten whole, repeated rows alike, and no rows give no rows.
+    """
+
+    def lowered(text: Column | str) -> Column:
+        return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+    def respelled(own: Column) -> dict[str, Column]:
+        def replaced(piece: Column, word: Column) -> Column:
+            def at(place: Column) -> Column:
+                return F.when(F.get(own["words"], place) == word, _cased_like(piece, F.get(own["roots"], place)))
+
+            return F.coalesce(let(count_at_most(own["words"], word) - 1, at), piece)
+
+        pieces = F.regexp_extract_all("text", F.lit(f"{pattern}|(?:(?!{pattern})(?s:.))++"), 0)
+        spelled = F.transform(pieces, lambda piece: let(lowered(piece), lambda word: replaced(piece, word)))
+        return {"text": F.when(own.isNull(), F.col("text")).otherwise(F.array_join(spelled, ""))}
+
+    variants = materialize(groups.where("word != root").groupBy("word").agg(F.min("root").alias("root")))
+    words = F.array_distinct(F.regexp_extract_all(lowered("text"), F.lit(pattern), 0))
+    by_document = (
+        documents.select("doc_id", text_digest(), words.alias("words"))
+        .select(*IDENTITY, F.explode("words").alias("word"))
+        .join(as_lookup(variants), "word")
+        .groupBy(IDENTITY)
+        .agg(F.sort_array(F.collect_set(F.struct("word", "root"))).alias("rules"))
+        .select(*IDENTITY, F.col("rules.word").alias("words"), F.col("rules.root").alias("roots"))
+    )
+    return with_facts(documents, materialize(by_document), respelled)
+
+
+def _cased_like(model: Column, word: Column) -> Column:
+    capitals = F.translate(word, ascii_lowercase, ascii_uppercase)
+    capitalized = F.overlay(word, F.left(capitals, F.lit(1)), 1)
+    return F.when(~model.rlike("^[A-Z]"), word).when(model.rlike("[a-z]"), capitalized).otherwise(capitals)
+
+
 def _search_shards(vocabulary: DataFrame, shard_letters: int, key_words: int) -> DataFrame:
     """Per shard and word: how many near words were found there, and the best of them."""
     spark = vocabulary.sparkSession

@@ -10,9 +10,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tablelens.llm.fm_index import WordIndex
-from tablelens.llm.spelling_variants import _probes, group_spelling_variants, word_occurrences
+from tablelens.llm.spelling_variants import _probes, group_spelling_variants, respell, word_occurrences
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpora import DOCUMENTS, document
+from tests.llm.corpora import DOCUMENTS, ODD_DOCUMENTS, document
 from tests.llm.plain_spelling import near_words, variant_groups
 
 
@@ -72,3 +72,17 @@ def test_an_empty_table_gives_no_rows(table):
 def test_forms_that_could_loop_are_refused(table):
     with pytest.raises(ValueError, match="more frequent"):
         group_spelling_variants(table("word string", []), form_ratio=1)
+
+
+def test_variants_are_rewritten_as_whole_words_in_their_own_case(table):
+    rules = [("recive", "receive"), ("recive", "recipe"), ("cafés", "cafes"), ("so", "so"), (None, "x"), ("a", None)]
+    texts = {
+        "Recive, RECIVE\n😀recive2 recives so": "Receive, RECEIVE\n😀receive2 recives so",
+        "Cafés; " * 20_000: "Cafes; " * 20_000,
+    }
+    rows = [document(doc_id, text) for text in texts for doc_id in (1, 1, None)] + ODD_DOCUMENTS
+    documents = table(DOCUMENTS, rows).selectExpr("*", "'mine' AS word", "'mine' AS digest")
+    groups = table("word string, root string", rules)
+    expected = [(doc_id, texts.get(text, text), *others, "mine", "mine") for doc_id, text, *others in rows]
+    assert_same_rows(respell(documents, groups), expected)
+    assert respell(documents.limit(0), groups).isEmpty()
