@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tablelens.llm.components import connected_components
-from tablelens.llm.documents import raw_texts, text_digest
+from tablelens.llm.documents import raw_texts, text_digest, without_documents
 from tablelens.llm.signature_join import (
     CROWDED_LIST,
     PIECE_NODES,
@@ -125,6 +125,12 @@ def near_duplicate_components(
     return rooted.join(as_lookup(components), "root").drop("root").withColumn("kept", kept)
 
 
+def kept_documents(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The rows that ``near_duplicate_components`` keeps, with their columns unchanged and as often as they occur."""
+    surplus = near_duplicate_components(documents, similarity).where(~F.col("kept"))
+    return without_documents(documents, materialize(surplus))
+
+
 def _sketch(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """Store each row's identity, a unique ``node`` number, and its set's size, digest and signature."""
 

@@ -129,3 +129,11 @@ def test_collisions_are_binomial_as_the_match_threshold_assumes():
     assert counts.mean() == pytest.approx(64 * 0.8, rel=0.01)
     assert counts.var() == pytest.approx(64 * 0.8 * 0.2, rel=0.1)
     assert counts.min() >= PAIRS.matches == 34
+
+
+def test_kept_documents_are_the_whole_rows_with_the_smallest_ids(table):
+    text = prose("copied", 200)
+    kept = [document(1, text), document(4, prose("other", 200)), *ODD_DOCUMENTS]
+    documents = table(DOCUMENTS, [*kept, document(2, text.upper()), document(3, f"{text} and more")])
+    found = minhash.kept_documents(documents.withColumn("kept", F.lit("mine")))
+    assert_same_rows(found, [(*row, "mine") for row in kept])
