@@ -92,13 +92,13 @@ def told_apart(rows: DataFrame, identity: str, repeated: DataFrame) -> DataFrame
     """
     if repeated.isEmpty():
         return rows
-    wrapped, lookup = rows.select(F.struct("*").alias("row")), as_lookup(repeated.toDF("repeated"))
-    is_listed = F.col("row")[identity] == F.col("repeated")
+    [spare] = spare_names(rows, 1)
+    lookup, is_listed = as_lookup(repeated.toDF(spare)), F.col(identity) == F.col(spare)
     marks = {"kind": F.xxhash64(F.col("row").cast("string")), "place": F.monotonically_increasing_id()}
-    repeats = materialize(wrapped.join(lookup, is_listed, "left_semi").withColumns(marks))
-    numbered = with_offset(repeats, "number", F.lit(1), ["kind"], "place")
-    parted = numbered.select(F.col("row").withField(identity, F.xxhash64("kind", "number")))
-    return wrapped.join(lookup, is_listed, "left_anti").union(parted).select("row.*")
+    repeats = rows.join(lookup, is_listed, "left_semi").select(F.struct("*").alias("row")).withColumns(marks)
+    numbered = with_offset(materialize(repeats), "number", F.lit(1), ["kind"], "place")
+    parted = numbered.select("row.*", F.xxhash64("kind", "number").alias(spare)).withColumn(identity, F.col(spare))
+    return rows.join(lookup, is_listed, "left_anti").union(parted.drop(spare))
 
 
 def raw_texts(texts: pa.Array) -> Iterator[bytes]:

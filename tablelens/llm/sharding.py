@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tablelens.functions.columns import constant
 from tablelens.llm.arrays import count_at_most
-from tablelens.llm.documents import spare_names, stored_size, uniform
+from tablelens.llm.documents import spare_names, stored_size, told_apart, uniform
 from tablelens.workspace import PARTITIONS_SETTING, materialize
 
 # Ranges per shard: as many as ``USUAL_RANGES`` allows, between these bounds. A shard is off by about one range.
@@ -40,9 +40,9 @@ def assign_shards(documents: DataFrame, shards: int, key: Column | None = None,
 
     ``key`` is an integer or string, null first. By default it is a hash of the text, which mixes the corpus and makes
     equal texts a group; as that order means nothing, bulky groups then go to whichever shard has room. Rows with one
-    key share a shard unless they outweigh a whole shard; then they are parted by a hash of their id and text. Only
-    rows that agree in all three are never parted; each still gets a slot of its own. A row weighs ``stored_size``,
-    however long it is. With too few rows some shards stay empty, and an empty table gives no rows.
+    key share a shard unless they outweigh a whole shard; then they are parted by a hash of their id and text. The
+    repeats of a row are numbered for this once they outweigh a range, so they too spread. A row weighs
+    ``stored_size``, however long it is. With too few rows some shards stay empty, and an empty table gives no rows.
 
     With ``scatter``, the repeats of a row are numbered and the key becomes a hash of row and number. That costs a
     shuffle, and keeps the copies of an upsampled corpus apart.
@@ -57,13 +57,18 @@ def assign_shards(documents: DataFrame, shards: int, key: Column | None = None,
         key = F.xxhash64(tie, F.row_number().over(Window.partitionBy(tie).orderBy(size)))
     elif key is None:
         key = F.xxhash64("text")
-    measured = documents.withColumns({tie: F.xxhash64("doc_id", "text"), size: stored_size()})
-    keyed = measured.withColumn(position, F.struct(key.alias("key"), F.col(tie).alias("tie")))
-    weights = keyed.groupBy(F.col(position).alias("position")).agg(
-        F.sum(size).alias("bytes"), F.count("*").alias("rows")
-    )
-    ranges_per_shard = min(max(USUAL_RANGES // shards, FEWEST_RANGES_PER_SHARD), MOST_RANGES_PER_SHARD)
-    splitters, sizes, rows = _split(materialize(weights), shards * ranges_per_shard)
+    measured = documents.withColumns({tie: F.xxhash64("doc_id", "text"), size: stored_size()}).withColumn(position, key)
+    ranges = shards * min(max(USUAL_RANGES // shards, FEWEST_RANGES_PER_SHARD), MOST_RANGES_PER_SHARD)
+
+    def weighed(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+        placed = records.withColumn(position, F.struct(F.col(position).alias("key"), F.col(tie).alias("tie")))
+        by_position = placed.groupBy(F.col(position).alias("position"))
+        return placed, materialize(by_position.agg(F.sum(size).alias("bytes"), F.count("*").alias("rows")))
+
+    keyed, weights = weighed(measured)
+    if not scatter and not (heavy := _heavy_repeats(weights, ranges)).isEmpty():
+        keyed, weights = weighed(told_apart(measured, tie, materialize(heavy)))
+    splitters, sizes, rows = _split(weights, ranges)
     shard_of = _pack(splitters, sizes, shards, in_order)
     first_slot = _first_slots(shard_of, rows)
 
@@ -93,6 +98,12 @@ def write_shards(documents: DataFrame, folder: str, shards: int, key: Column | N
     return documents.sparkSession.read.schema(assigned.schema).parquet(folder)
 
 
+def _heavy_repeats(weights: DataFrame, ranges: int) -> DataFrame:
+    """The ``tie`` of each repeated row that outweighs a range."""
+    outweighs = F.col("bytes") > weights.agg(F.sum("bytes")).scalar() / ranges
+    return weights.where((F.col("rows") > 1) & outweighs).select("position.tie")
+
+
 def _split(weights: DataFrame, wanted_ranges: int) -> tuple[list[Splitter], list[int], list[int]]:
     """Splitters that leave no range overfull, with the exact bytes and rows of each range."""
     splitters = []

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablelens.llm import sharding
 from tablelens.llm.sharding import assign_shards, write_shards
-from tests.compare import assert_same_rows, records_of
+from tests.compare import assert_same_rows, records_of, rows_of
 from tests.llm.corpora import DOCUMENTS, ODD_DOCUMENTS, document, prose, side_by_side
 
 # A third of the rows are copies of one text; the others come in pairs of very different lengths.
@@ -98,3 +98,12 @@ def test_boundaries_lie_at_the_exact_weighted_quantiles(results):
 
 def test_an_empty_table_is_stored_as_no_rows(table, output):
     assert records_of(write_shards(table(DOCUMENTS, []), output, 8)) == []
+
+
+def test_the_copies_of_one_row_fill_several_shards(table):
+    rows = [document(0, prose("again", 20))] * 3000 + [document(n, prose(n, 20)) for n in range(1, 2991)]
+    assigned = rows_of(assign_shards(table(DOCUMENTS, rows), 8), "shard", "slot", "text")
+    shards = [[row for row in assigned if row[0] == shard] for shard in range(8)]
+    sizes = [sum(len(text) + 1 for *_, text in shard) for shard in shards]
+    assert len(assigned) == len(rows) and max(sizes) < 1.05 * min(sizes)
+    assert all(sorted(slot for _, slot, _ in shard) == list(range(len(shard))) for shard in shards)
