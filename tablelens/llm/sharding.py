@@ -28,6 +28,8 @@ SAMPLES_PER_RANGE = 16
 OVERFULL = 2
 # A group with more than this share of a shard would unbalance it, if it had to stay between its neighbours.
 BULKY_SHARE = 1 / 32
+# One task numbers up to this many scattered repeats of a row. More are numbered in blocks.
+REPEATS_PER_TASK = 1 << 16
 
 _BEFORE_ALL_TIES = -(1 << 63)
 _KEY_EDGES = (_BEFORE_ALL_TIES, (1 << 63) - 1)
@@ -45,7 +47,7 @@ def assign_shards(documents: DataFrame, shards: int, key: Column | None = None,
     ``stored_size``, however long it is. With too few rows some shards stay empty, and an empty table gives no rows.
 
     With ``scatter``, the repeats of a row are numbered and the key becomes a hash of row and number. That costs a
-    shuffle, and keeps the copies of an upsampled corpus apart.
+    shuffle, and keeps the copies of an upsampled corpus apart. Many or heavy repeats are numbered in blocks.
 
     The result doesn't depend on how the input is stored. What is collected depends on ``shards``, not on the data.
     """
@@ -53,10 +55,8 @@ def assign_shards(documents: DataFrame, shards: int, key: Column | None = None,
         raise ValueError("there must be a shard, and scattered rows follow no key")
     tie, size, position, key_range, task = spare_names(documents, 5)
     in_order = key is not None
-    if scatter:
-        key = F.xxhash64(tie, F.row_number().over(Window.partitionBy(tie).orderBy(size)))
-    elif key is None:
-        key = F.xxhash64("text")
+    if key is None:
+        key = F.col(tie) if scatter else F.xxhash64("text")
     measured = documents.withColumns({tie: F.xxhash64("doc_id", "text"), size: stored_size()}).withColumn(position, key)
     ranges = shards * min(max(USUAL_RANGES // shards, FEWEST_RANGES_PER_SHARD), MOST_RANGES_PER_SHARD)
 
@@ -66,8 +66,11 @@ def assign_shards(documents: DataFrame, shards: int, key: Column | None = None,
         return placed, materialize(by_position.agg(F.sum(size).alias("bytes"), F.count("*").alias("rows")))
 
     keyed, weights = weighed(measured)
-    if not scatter and not (heavy := _heavy_repeats(weights, ranges)).isEmpty():
+    if not (heavy := _heavy_repeats(weights, ranges, scatter)).isEmpty():
         keyed, weights = weighed(told_apart(measured, tie, materialize(heavy)))
+    if scatter:
+        repeat = F.row_number().over(Window.partitionBy(tie).orderBy(size))
+        keyed, weights = keyed.withColumn(position, _scattered(F.col(tie), repeat)), _scattered_weights(weights)
     splitters, sizes, rows = _split(weights, ranges)
     shard_of = _pack(splitters, sizes, shards, in_order)
     first_slot = _first_slots(shard_of, rows)
@@ -98,10 +101,26 @@ def write_shards(documents: DataFrame, folder: str, shards: int, key: Column | N
     return documents.sparkSession.read.schema(assigned.schema).parquet(folder)
 
 
-def _heavy_repeats(weights: DataFrame, ranges: int) -> DataFrame:
-    """The ``tie`` of each repeated row that outweighs a range."""
-    outweighs = F.col("bytes") > weights.agg(F.sum("bytes")).scalar() / ranges
-    return weights.where((F.col("rows") > 1) & outweighs).select("position.tie")
+def _heavy_repeats(weights: DataFrame, ranges: int, scatter: bool) -> DataFrame:
+    """The ``tie`` of each repeated row that outweighs a range, or has too many repeats to ``scatter`` in one task."""
+    is_heavy = F.col("bytes") > weights.agg(F.sum("bytes")).scalar() / ranges
+    if scatter:
+        is_heavy |= F.col("rows") > REPEATS_PER_TASK
+    return weights.where((F.col("rows") > 1) & is_heavy).select("position.tie")
+
+
+def _scattered(tie: Column, repeat: Column) -> Column:
+    return F.struct(F.xxhash64(tie, repeat).alias("key"), tie.alias("tie"))
+
+
+def _scattered_weights(weights: DataFrame) -> DataFrame:
+    """The position of every single repeat. It follows from their number, so the texts aren't read again."""
+    repeats = weights.withColumn("repeat", F.explode(F.sequence(F.lit(1), F.col("rows").cast("int"))))
+    return repeats.select(
+        _scattered(F.col("position.tie"), F.col("repeat")).alias("position"),
+        F.expr("bytes div rows").alias("bytes"),
+        F.lit(1).alias("rows"),
+    )
 
 
 def _split(weights: DataFrame, wanted_ranges: int) -> tuple[list[Splitter], list[int], list[int]]:

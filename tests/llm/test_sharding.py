@@ -107,3 +107,19 @@ def test_the_copies_of_one_row_fill_several_shards(table):
     sizes = [sum(len(text) + 1 for *_, text in shard) for shard in shards]
     assert len(assigned) == len(rows) and max(sizes) < 1.05 * min(sizes)
     assert all(sorted(slot for _, slot, _ in shard) == list(range(len(shard))) for shard in shards)
+
+
+def test_scattered_repeats_spread_alike_from_any_layout_however_many_they_are(table, monkeypatch):
+    monkeypatch.setattr(sharding, "REPEATS_PER_TASK", 50)
+    heavy, numerous = [document(0, prose("again", 20))] * 2000, [document(1, "")] * 200
+    rows = heavy + numerous + [document(n, prose(n, 20)) for n in range(2, 2000) for _ in range(1 + n % 3)]
+    first, second = (
+        records_of(assign_shards(documents, 8, scatter=True))
+        for documents in (table(DOCUMENTS, rows), table(DOCUMENTS, rows[::-1]).repartition(5))
+    )
+    assert_balanced(first, 8)
+    assert_same_rows([tuple(row.values())[:5] for row in first], rows)
+    assert_same_rows(*([tuple(row.values()) for row in result] for result in (first, second)))
+    counts = Counter(row["shard"] for row in first)
+    assert {(row["shard"], row["slot"]) for row in first} == {(n, slot) for n in counts for slot in range(counts[n])}
+    assert [len({row["shard"] for row in first if row["doc_id"] == doc_id}) for doc_id in (0, 1)] == [8, 8]
