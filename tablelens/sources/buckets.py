@@ -6,6 +6,7 @@ short Parquet pages, so a filter on a few hashes skips all pages but theirs.
 """
 
 from collections.abc import Sequence
+from itertools import batched
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
@@ -18,8 +19,27 @@ KEY_HASH = "key_hash"
 BUCKET_ROWS = 1 << 19
 PAGES_PER_BUCKET = 1024
 FEWEST_PAGE_ROWS = 16
-# Up to this many keys are pushed into the scan one by one. More are narrowed down by their buckets only.
+# A scan takes up to this many keys one by one. With more for each bucket, hardly a page could be skipped.
 PUSHED_KEYS = 256
+# Keys that need more scans than this are narrowed down by their buckets only, which keeps the plan small.
+MOST_SCANS = 32
+
+
+class Lookup(NamedTuple):
+    """The ``hashes`` of the keys that one scan looks for."""
+
+    hashes: Sequence[int]
+
+    def numbers(self, total: int) -> set[int]:
+        """Their buckets, out of ``total``."""
+        return {value >> (64 - total.bit_length()) for value in self.hashes}
+
+    def page_filter(self) -> Column:
+        """Parquet reduces an IN list to its range, so this is a balanced tree of equalities."""
+        conditions = [f"{KEY_HASH} = {value}L" for value in self.hashes] or ["false"]
+        while len(conditions) > 1:
+            conditions = [*conditions[2:], f"({conditions[0]} OR {conditions[1]})"]
+        return F.expr(conditions[0])
 
 
 class Buckets(NamedTuple):
@@ -67,17 +87,15 @@ class Buckets(NamedTuple):
             f"parquet.column.statistics.enabled#{KEY_HASH}": True,
         }
 
-    def page_filter(self, wanted: DataFrame) -> Column | None:
-        """A condition that the stored rows of all ``wanted`` keys meet, if one can make Parquet skip other pages.
+    def lookups(self, wanted: DataFrame) -> list[Lookup] | None:
+        """Scans that together find each ``wanted`` key once; None unless they would let Parquet skip pages.
 
-        Parquet reduces an IN list to its range, so this is a balanced tree of equalities.
+        Each takes a run of neighbouring hashes, so it shares only its first and last bucket with the others.
         """
-        if not self.paged or len(hashes := wanted.select(self._hash()).distinct().take(PUSHED_KEYS + 1)) > PUSHED_KEYS:
+        most = PUSHED_KEYS * min(self.total, MOST_SCANS)
+        if not self.paged or len(hashes := wanted.select(self._hash()).distinct().take(most + 1)) > most:
             return None
-        conditions = [f"{KEY_HASH} = {value}L" for (value,) in hashes] or ["false"]
-        while len(conditions) > 1:
-            conditions = [*conditions[2:], f"({conditions[0]} OR {conditions[1]})"]
-        return F.expr(conditions[0])
+        return list(map(Lookup, batched(sorted(value for (value,) in hashes), PUSHED_KEYS))) or [Lookup(())]
 
     def _hash(self) -> Column:
         return F.shiftrightunsigned(F.xxhash64(*map(column, self.key)), 1)

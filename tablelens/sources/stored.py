@@ -10,7 +10,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -107,7 +107,7 @@ class StoredTable:
 
     def bucketings(self) -> list[Buckets | None]:
         """How each current batch is laid out, oldest first."""
-        return [self._layout(batch).buckets for batch in self._current()]
+        return list(self._bucketings(self._current()).values())
 
     def read(self) -> DataFrame:
         current = self._current()
@@ -117,27 +117,32 @@ class StoredTable:
     def read_buckets(self, buckets: Buckets) -> DataFrame:
         """The current rows of some buckets, in a table whose batches all have the same number of them."""
         current, numbers = self._current(), buckets.numbers()
-        return self._load(current, self._bucket_folders(current, lambda _: numbers))
+        return self._load(current, self._bucket_folders(self._bucketings(current), lambda _: numbers))
 
     def read_for(self, wanted: DataFrame) -> DataFrame:
         """All current rows whose key occurs in ``wanted``, and perhaps others.
 
-        Of a bucketed table, this reads no more than the buckets of these keys, and for a few keys only their pages.
+        Of a bucketed table, this reads at most the buckets of these keys, and only their pages where that pays.
         """
         current = self._current()
         schema, _, newest = self._layout(current[-1])
         if newest is None or not set(newest.key) <= set(wanted.columns):
             return self.read()
         keys = wanted.select(*(column(name).try_cast(schema[name].dataType).alias(name) for name in newest.key))
+        layouts = self._bucketings(current)
+        folders_of = partial(self._bucket_folders, layouts)
+        if lookups := max(layouts.values(), key=lambda buckets: buckets.total).lookups(keys):
+            scans = (self._load(current, folders_of(lookup.numbers), lookup.page_filter()) for lookup in lookups)
+            return reduce(DataFrame.union, scans)
         holding = cache(lambda total: newest._replace(total=total, only=None).holding(keys).numbers())
-        return self._load(current, self._bucket_folders(current, holding), newest.page_filter(keys))
+        return self._load(current, folders_of(holding))
 
     def folders(self) -> list[str]:
         """The folders of plain files that hold all current rows and no others, for readers outside this library."""
         current = self._current()
         if self._layout(current[-1]).buckets is None:
             return [batch.folder for batch in current]
-        return self._bucket_folders(current, cache(lambda total: set(range(total))))
+        return self._bucket_folders(self._bucketings(current), cache(lambda total: set(range(total))))
 
     def folder(self) -> str:
         """The only one of the ``folders``."""
@@ -174,11 +179,13 @@ class StoredTable:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
         return current[::-1]
 
-    def _bucket_folders(self, batches: Sequence[Batch], wanted: Callable[[int], set[int]]) -> list[str]:
+    def _bucketings(self, batches: Sequence[Batch]) -> dict[Batch, Buckets | None]:
+        return {batch: self._layout(batch).buckets for batch in batches}
+
+    def _bucket_folders(self, batches: Mapping[Batch, Buckets], wanted: Callable[[int], set[int]]) -> list[str]:
         """The current folders of the buckets that are ``wanted`` out of each batch's total."""
         files, folders, replaced = FileSystem(self.spark, self.path), [], set()
-        for batch in reversed(batches):
-            buckets = self._layout(batch).buckets
+        for batch, buckets in reversed(batches.items()):
             numbers = wanted(buckets.total) if buckets.only is None else wanted(buckets.total) & buckets.numbers()
             folders += (f"{batch.folder}/{BUCKET}={number}" for number in sorted(numbers - replaced))
             replaced.update(buckets.only or ())

@@ -96,3 +96,17 @@ def test_a_growing_table_gets_more_buckets_and_keeps_every_latest_row(spark, tab
     assert_same_rows(latest.read(), list(expected.items()))
     assert (11, 7) in (bucket := rows_of(latest.read_for(spark.range(11, 12)))) and len(bucket) < 20
     assert len({re.sub(".*=", "", folder) for folder in latest.folders()}) == len(latest.folders())
+
+
+def test_more_keys_than_one_scan_takes_still_skip_most_pages(spark, output):
+    rows = spark.range(1 << 18).selectExpr("id", "concat(sha2(string(id), 512), sha2(string(-id), 512)) AS payload")
+    stored, keys = StoredTable(spark, output), spark.range(0, 1 << 18, 300)
+    stored.append(rows, buckets=Buckets.for_rows(["id"], 1 << 18, rows_each=1 << 15, paged=True))
+    stored.append(rows.where("id < 700"), buckets=Buckets.for_rows(["id"], 700, rows_each=1 << 15, paged=True))
+    assert keys.count() > 3 * PUSHED_KEYS
+    with settings(spark, **COUNTED_READS):
+        before = bytes_read(spark)
+        found = rows_of(stored.read_for(keys))
+        read = bytes_read(spark) - before
+    assert_same_rows(found, stored.read().join(keys, "id"))
+    assert 0 < read < sum(files_of(output).values()) / 5
