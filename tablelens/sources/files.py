@@ -30,6 +30,8 @@ _ANY_AGE = "36500d"
 _UNKNOWN_AGE = "9000-01-01"
 # The endings by which Spark's text source knows to decompress a file.
 _COMPRESSED = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
+# A name with an equals sign may be that of a partition, so Spark reads it even if it starts with an underscore.
+_HIDDEN_PATH = re.compile(r"(^|/)(\.[^/]*|_[^/=]*)(/|$)")
 _TASK_BYTES = 32 << 20
 _OPENING_BYTES = 32 << 10
 
@@ -50,13 +52,17 @@ class Folder:
         return self.path.lower().endswith(_COMPRESSED) and FileSystem(self.spark, self.path).is_file(self.path)
 
     def hidden_files(self) -> Iterator[str]:
-        """The paths below the folder of the files that have its extension, but a hidden name."""
-        file_system = FileSystem(self.spark, self.path)
-        level = root = file_system.qualified(self.path).rstrip("/")
-        while file_system.count(f"{level}/*"):
-            found = file_system.glob_descending(f"{level}/[._]{self._name_pattern()}")
-            yield from (path.removeprefix(f"{root}/") for path in found)
-            level += "/*"
+        """The paths below the folder of the files with its extension whose own name, or a subfolder's, is hidden."""
+        file_system, name = FileSystem(self.spark, self.path), self._name_pattern()
+        plain = root = file_system.qualified(self.path).rstrip("/")
+        # Patterns for the folders of one depth: those with plain names only, and the others by their first odd name.
+        odd: list[str] = []
+        while odd or file_system.count(f"{plain}/*"):
+            for pattern in (f"{plain}/[._]{name}", *(f"{folders}/{name}" for folders in odd)):
+                found = (path.removeprefix(f"{root}/") for path in file_system.glob_descending(pattern))
+                yield from filter(_HIDDEN_PATH.search, found)
+            odd = list(filter(file_system.count, [f"{plain}/[._]*", *(f"{folders}/*" for folders in odd)]))
+            plain += "/[^._]*"
 
     def files(self, include_empty: bool = False) -> DataFrame:
         """The files as they are now. Spark's scan skips those of zero bytes; ``include_empty`` adds them."""

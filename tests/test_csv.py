@@ -191,3 +191,12 @@ def test_hidden_files_are_in_the_ledger_once_without_counts(spark, tmp_path, out
     for _ in range(2):
         tables = load_csv_folder(spark, f"{tmp_path}/in box", StructType.fromDDL("n long"), output)
     assert_same_rows(tables.read("ledger"), [("a.csv", 1, 0), ("_b.csv", None, None), ("sub/.c.CSV", None, None)])
+
+
+def test_files_in_hidden_folders_are_in_the_ledger_too(spark, tmp_path, output):
+    loaded, skipped = ["a/b/c.csv", "_day=1/d.csv"], ["_old/e.csv", "_old/x/y/z/_f.csv", "a/.sync/g.csv"]
+    for name in (*loaded, *skipped, "_old/notes.txt"):
+        (file := tmp_path / "inbox" / name).parent.mkdir(parents=True, exist_ok=True)
+        file.write_text("n\n1\n")
+    ledger = load_csv_folder(spark, f"{tmp_path}/inbox", StructType.fromDDL("n long"), output).read("ledger")
+    assert_same_rows(ledger, [(name, 1, 0) for name in loaded] + [(name, None, None) for name in skipped])
