@@ -88,9 +88,7 @@ def running_quartiles(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     counted = rows.groupBy(*keys, "top", "step", F.col("number").alias("value")).agg(F.count("number").alias("size"))
     entries = materialize(counted.select(F.struct(*keys).alias("series"), "top", "step", "value", "size"))
-    size = entries.count()
-    is_drawn = F.xxhash64("series", "step", "value") % max(math.isqrt(size), size // THRESHOLDS_PER_SCAN, 1) == 0
-    [cuts] = entries.where(is_drawn).agg(F.sort_array(F.collect_set("value"))).first()
+    cuts = sampled_cuts(entries, ["series", "step"])
     placed = as_intervals(entries.dropna(subset="value").withColumn("cell", F.col("value")), {"cell": cuts})
 
     subject, unplaced = ["series", "step"], dict.fromkeys(("below", "present"), F.lit(None).cast("long"))
@@ -113,6 +111,13 @@ def running_quartiles(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def sampled_cuts(entries: DataFrame, place: Sequence[str]) -> list[float]:
+    """About √n ascending values that cut n stored entries, one per ``place`` and ``value``, into cells of like size."""
+    size = entries.count()
+    is_drawn = F.xxhash64(*place, "value") % max(math.isqrt(size), size // THRESHOLDS_PER_SCAN, 1) == 0
+    return entries.where(is_drawn).agg(F.sort_array(F.collect_set("value"))).first()[0]
+
+
 def _climb(steps: DataFrame, keys: Sequence[str], merges: Mapping[str, Callable[[str], Column]]) -> DataFrame:
     """Merge each step's figures with the earlier ones, and repeat them for the following steps that add no row."""
     in_order = Window.partitionBy(*keys).orderBy("step")

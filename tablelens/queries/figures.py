@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelens.functions.columns import finite
 from tablelens.operators import covariances
 from tablelens.operators.compound import CORRELATION, CompoundRequest
 from tablelens.operators.figures import number_columns, sweep_thresholds
 from tablelens.operators.filters import Condition
+from tablelens.operators.rule_sweep import Criterion, sweep_rules
 from tablelens.plans.compound import answer_compound_requests, request_table
 from tablelens.queries.lender import ID_COLUMNS
 from tablelens.sources.tables import read_table
@@ -31,6 +33,12 @@ CUTOFF_FIGURES = {
     "median_debt": ("q50", "debt"),
     "companies": ("distinct_count", "company"),
 }
+RULE_STEP = 5000
+LENDING_CRITERIA = [
+    Criterion("bureau_grade", "=", "bureau_grade"),
+    Criterion("income", ">=", "min_income"),
+    Criterion("debt", "<", "debt_below"),
+]
 
 
 def compound_answers_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,3 +61,17 @@ def income_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     thresholds = applicants.select((income - income % INCOME_STEP).alias("threshold"))
     cutoffs = sweep_thresholds(applicants, "income", ">=", thresholds, CUTOFF_FIGURES)
     return cutoffs.withColumnRenamed("threshold", "min_income")
+
+
+def lending_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What business a minimum income together with a ceiling on debt would leave in a bureau grade.
+
+    The rules are, in steps of five thousand, the strictest that each applicant meets.
+    """
+    applicants, income, debt = read_table(spark, data_dir, "applicants"), finite("income"), finite("debt")
+    rules = applicants.select(
+        "bureau_grade",
+        (income - income % RULE_STEP).alias("min_income"),
+        (debt - debt % RULE_STEP + RULE_STEP).alias("debt_below"),
+    )
+    return sweep_rules(applicants, LENDING_CRITERIA, rules.dropna(), CUTOFF_FIGURES)

@@ -1,4 +1,4 @@
-"""The compound answers, correlations and income cut-offs in DuckDB SQL."""
+"""The compound answers, correlations, income cut-offs and lending rules in DuckDB SQL."""
 
 from tablelens.queries.lender_sql import applicant_columns, finite
 
@@ -46,3 +46,16 @@ SELECT min_income, count(*) AS applications, avg(approved) AS approval_rate,
 FROM (SELECT DISTINCT income - income % 1000 AS min_income FROM applicants WHERE isfinite(income))
 JOIN applicants ON NOT isnan(income) AND income >= min_income GROUP BY min_income
 """
+
+LENDING_RULES = f"""
+WITH rules AS (
+    SELECT DISTINCT bureau_grade AS grade, income - income % 5000 AS min_income, debt - debt % 5000 + 5000 AS debt_below
+    FROM applicants WHERE bureau_grade IS NOT NULL AND isfinite(income) AND isfinite(debt)
+)
+SELECT grade AS bureau_grade, min_income, debt_below, count(row_id) AS applications, avg(approved) AS approval_rate,
+    sum({finite("credit_limit")}) AS total_limit, quantile_cont({finite("debt")}, 0.5) AS median_debt,
+    count(DISTINCT company) AS companies
+FROM rules LEFT JOIN (FROM applicants WHERE NOT isnan(income))
+    ON bureau_grade = grade AND income >= min_income AND debt < debt_below
+GROUP BY grade, min_income, debt_below
+"""

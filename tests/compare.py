@@ -61,4 +61,5 @@ def _close_to(value, rel):
 def _order(row):
     """Sort by the exact values first, so that rounding noise in floats can't reorder rows."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [math.inf if math.isnan(value) else value for value in row if isinstance(value, float)]
+    floats = [math.inf if math.isnan(value) else value for value in row if isinstance(value, float)]
+    return exact, floats, [value is None for value in row]

@@ -35,6 +35,10 @@ REDUCTIONS = {
 
 @pytest.fixture(scope="module")
 def records():
+    return made_up_records()
+
+
+def made_up_records():
     dice = random.Random(0)
     return [
         {
