@@ -23,6 +23,7 @@ from tablelens.operators.filters import sample_rows
 from tablelens.operators.geometry import as_matrix, as_vectors, settle_centers
 from tablelens.operators.neighbours import nearest, top_hits
 from tablelens.sources.buckets import Buckets
+from tablelens.sources.filesystem import FileSystem
 from tablelens.sources.stored import StoredTable
 from tablelens.workspace import materialize, run_together, ship_package
 
@@ -34,6 +35,8 @@ SMALLEST_CELL = 32
 # A search that would need more probes than this is made exact instead.
 MOST_PROBES = 1000
 BUCKET_VECTORS = 1 << 15
+# At this many times its first size, a tree's cells are four times as large as those of a new one.
+MOST_GROWTH = 8
 
 _CARRIED = "_vector"
 # The ticket of a vector is a hash of it below this number.
@@ -64,18 +67,32 @@ class CellTree:
             raise ValueError("the cell tree serves plain Euclidean searches; scale vectors to unit length for cosine")
         ship_package(items.sparkSession)
         size, branches, cells = _fit_centers(items, search.dimension)
-        descent = Search(1, search.item_key, ["branch"], dimension=search.dimension)
-        placed = _descend(items, branches, descent).withColumnRenamed("distance", "_from_branch")
-        placed = _descend(placed, cells, replace(descent, item_key=["cell"], within=["branch"]))
         buckets = Buckets.for_rows(["cell"], size, BUCKET_VECTORS, paged=True)
-        placed = vectors.replace(placed.withColumnRenamed("distance", "_from_cell"), buckets=buckets)
+        placed = vectors.replace(_place(items, branches, cells, search), buckets=buckets)
+        centers = cells.unionByName(branches, allowMissingColumns=True).withColumn("radius", F.lit(None))
+        return cls(nodes.replace(_widened(centers, placed)), vectors)
 
-        farthest = F.when(F.isnull("cell"), F.max("_from_branch")).otherwise(F.max("_from_cell"))
-        node = F.struct("branch", "cell").alias("node")
-        radii = placed.groupingSets([["branch"], ["branch", "cell"]], "branch", "cell").agg(farthest.alias("farthest"))
-        centers = cells.unionByName(branches, allowMissingColumns=True).select(node, VECTOR)
-        measured = radii.select(node, F.sqrt("farthest").alias("radius")).join(centers.hint("merge"), "node")
-        return cls(nodes.replace(measured.select("node.*", VECTOR, "radius")), vectors)
+    def add(self, items: DataFrame, search: Search, nodes: StoredTable, batch: str) -> "CellTree":
+        """Append a named batch of items to their nearest cells, without reading or rewriting a stored vector.
+
+        The radii are widened first, so exact searches stay exact wherever this is stopped.
+        """
+        ship_package(items.sparkSession)
+        placed = materialize(_place(items, self._branches.drop("radius"), self._cells.drop("radius"), search))
+        widened = nodes.replace(_widened(self.nodes, placed))
+        buckets = Buckets.for_rows(["cell"], placed.count(), BUCKET_VECTORS, paged=True)
+        self.vectors.append(placed, batch, buckets=buckets)
+        return replace(self, nodes=widened)
+
+    def items(self) -> DataFrame:
+        """All stored items, as they were given."""
+        return self.vectors.read().drop("branch", "cell", "_from_branch", "_from_cell")
+
+    def is_outgrown(self) -> bool:
+        """Whether so much was added that the centers should be fitted anew. This opens no data file."""
+        files = FileSystem(self.vectors.spark, self.vectors.path)
+        built, *added = (files.size(batch.folder) for batch in self.vectors.batches())
+        return built + sum(added) > MOST_GROWTH * built
 
     def tune(self, queries: DataFrame, search: Search, recall: float = 0.98) -> Probes | None:
         """The fewest probes with which typical ``queries`` reach ``recall``; None if only an exact search is safe."""
@@ -154,6 +171,27 @@ def _descend(rows: DataFrame, nodes: DataFrame, search: Search) -> DataFrame:
     return hits.withColumnRenamed(_CARRIED, VECTOR).drop(RANK)
 
 
+def _place(items: DataFrame, branches: DataFrame, cells: DataFrame, search: Search) -> DataFrame:
+    """The searchable items, each with its nearest branch, the nearest cell in that, and its squared distances."""
+    descent = Search(1, search.item_key, ["branch"], dimension=search.dimension)
+    placed = _descend(items, branches, descent).withColumnRenamed("distance", "_from_branch")
+    placed = _descend(placed, cells, replace(descent, item_key=["cell"], within=["branch"]))
+    return placed.withColumnRenamed("distance", "_from_cell")
+
+
+def _widened(nodes: DataFrame, placed: DataFrame) -> DataFrame:
+    """The nodes with radii that also cover the ``placed`` items. Those that had none and get no item go."""
+    node = F.struct("branch", "cell").alias("node")
+    farthest = F.when(F.isnull("cell"), F.max("_from_branch")).otherwise(F.max("_from_cell"))
+    reached = placed.groupingSets([["branch"], ["branch", "cell"]], "branch", "cell").agg(farthest.alias("farthest"))
+    return (
+        nodes.select(node, VECTOR, "radius")
+        .join(reached.select(node, "farthest").hint("merge"), "node", "left")
+        .select("node.*", VECTOR, F.greatest("radius", F.sqrt("farthest")).alias("radius"))
+        .where(F.isnotnull("radius"))
+    )
+
+
 def _fit_centers(items: DataFrame, dimension: int) -> tuple[int, DataFrame, DataFrame]:
     """The number of searchable items, and the centers of the branches and of their cells.
 

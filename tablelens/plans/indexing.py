@@ -87,7 +87,9 @@ def append_vectors(vectors: DataFrame, output: str, batch: str, dimension: int =
     return tables
 
 
-def store_cell_index(items: DataFrame, typical_queries: DataFrame | None, search: Search, output: str) -> OutputFolder:
+def store_cell_index(
+    items: DataFrame, typical_queries: DataFrame | None, search: Search, output: str, batch: str | None = None
+) -> OutputFolder:
     """Index vectors in a ``CellTree``. With ``typical_queries``, it is tuned for approximate searches too.
 
     Each build has a folder of its own with the tables ``nodes`` and ``vectors``. The table ``index`` names the last
@@ -96,22 +98,43 @@ def store_cell_index(items: DataFrame, typical_queries: DataFrame | None, search
     tables, build = OutputFolder(items.sparkSession, output), f"build-{uuid.uuid4().hex}"
     tree = CellTree.build(items, search, tables.table(f"{build}/nodes"), tables.table(f"{build}/vectors"))
     probes = None if typical_queries is None else tree.tune(typical_queries, search)
-    row = build, probes and astuple(probes)
-    tables.table("index").replace(small_table(tables.spark, [row], f"build string, probes struct<{Probes.SCHEMA}>"))
+    row, schema = (build, probes and astuple(probes)), f"build string, probes struct<{Probes.SCHEMA}>"
+    tables.table("index").replace(small_table(tables.spark, [row], schema), batch)
     return tables
 
 
+def extend_cell_index(
+    items: DataFrame, typical_queries: DataFrame | None, search: Search, output: str, batch: str
+) -> OutputFolder:
+    """Add a named batch of vectors to a cell index, or begin one with it. A ``batch`` that it has is skipped.
+
+    A batch costs what it holds, plus a new table of nodes. Only when the tree is outgrown is it built and tuned again
+    from all vectors, so over its life a vector is indexed about twice.
+    """
+    tables = OutputFolder(items.sparkSession, output)
+    index = tables.table("index")
+    if index.has(batch) or tables.table("build-*/vectors").has(batch):
+        return tables
+    build = index.exists() and index.read().first().build
+    if not build or (tree := _cell_tree(tables, build)).nodes.isEmpty():
+        return store_cell_index(items, typical_queries, search, output, batch)
+    tree = tree.add(items, search, tables.table(f"{build}/nodes"), batch)
+    return store_cell_index(tree.items(), typical_queries, search, output) if tree.is_outgrown() else tables
+
+
 def search_cell_index(tables: OutputFolder, queries: DataFrame, search: Search, exact: bool = False) -> DataFrame:
     """Each query's nearest stored vectors: nearly all of them, or all if ``exact`` is set or the index isn't tuned."""
     build, probes = tables.read("index").first()
-    tree = CellTree(tables.read(f"{build}/nodes"), tables.table(f"{build}/vectors"))
-    return tree.nearest(queries, search, None if exact or probes is None else Probes(*probes))
+    return _cell_tree(tables, build).nearest(queries, search, None if exact or probes is None else Probes(*probes))
+
+
+def _cell_tree(tables: OutputFolder, build: str) -> CellTree:
+    return CellTree(tables.read(f"{build}/nodes"), tables.table(f"{build}/vectors"))
 
 
 def require_dimension(index: StoredTable, dimension: int) -> None:
     """Refuse to mix vectors of different lengths in one table, or to search it with another length."""
 
-
     def length_in(chunks: DataFrame) -> Row | None:
         return chunks.dropna(subset="chunk_no").select(F.size("embedding")).first()
 

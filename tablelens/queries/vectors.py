@@ -1,5 +1,6 @@
 """Storing and searching the vectors that an outside encoder has made."""
 
+from collections.abc import Iterator
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tablelens.functions.vectors import squared_length
 from tablelens.operators.block_search import Search
 from tablelens.operators.neighbours import nearest
-from tablelens.plans.indexing import append_vectors, search_cell_index, store_cell_index
+from tablelens.plans.indexing import append_vectors, extend_cell_index, search_cell_index, store_cell_index
 from tablelens.sources.tables import read_table
 from tablelens.workspace import scratch_folder
 
@@ -49,18 +50,33 @@ def knn_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_cell_index(index, queries, FIVE_NEAREST, exact=True).select(*_HIT, "distance")
 
 
+def knn_appended(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly the five nearest passages, from an index that took them in quarter by quarter."""
+    queries, output = _sides(spark, data_dir)[0], scratch_folder(spark, "cells")
+    for batch, vectors in _quarters(spark, data_dir):
+        index = extend_cell_index(vectors.select("vec_id", "embedding"), None, FIVE_NEAREST, output, batch)
+    return search_cell_index(index, queries, FIVE_NEAREST, exact=True).select(*_HIT, "distance")
+
+
 def vector_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the passages quarter by quarter, and say of each whether it was stored or quarantined."""
-    vectors, output = read_table(spark, data_dir, "passage_vectors"), scratch_folder(spark, "vectors")
-    quarter = F.format_string("%d-Q%d", F.year("added_at"), F.quarter("added_at"))
-    for batch in vectors.agg(F.sort_array(F.collect_set(quarter))).first()[0] or ["none"]:
-        tables = append_vectors(vectors.where(quarter == batch), output, batch)
+    output = scratch_folder(spark, "vectors")
+    for batch, vectors in _quarters(spark, data_dir):
+        tables = append_vectors(vectors, output, batch)
 
     length = squared_length(F.col("embedding")).alias("squared_length")
     stored = tables.read("vectors").select("vec_id", "collection_id", F.lit("stored").alias("status"), length)
     return stored.union(tables.read("quarantine").select("vec_id", "collection_id", "reason", F.lit(None)))
 
 
+def _quarters(spark: SparkSession, data_dir: str) -> Iterator[tuple[str, DataFrame]]:
+    """The passages in named batches by the quarter of their arrival; one empty batch if there are none."""
+    vectors = read_table(spark, data_dir, "passage_vectors")
+    quarter = F.format_string("%d-Q%d", F.year("added_at"), F.quarter("added_at"))
+    for batch in vectors.agg(F.sort_array(F.collect_set(quarter))).first()[0] or ["none"]:
+        yield batch, vectors.where(quarter == batch)
+
+
 def _sides(spark: SparkSession, data_dir: str, *shared: str) -> tuple[DataFrame, DataFrame]:
     return (
         read_table(spark, data_dir, "query_vectors").select("query_id", *shared, "embedding"),

@@ -38,3 +38,5 @@ FROM passage_vectors
 """
 
 KNN_INDEXED = KNN_L2
+
+KNN_APPENDED = KNN_L2

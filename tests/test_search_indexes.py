@@ -7,11 +7,12 @@ import numpy as np
 import pytest
 
 from tablelens.models.word_counts import WordCountEncoder
-from tablelens.operators import slot_index
+from tablelens.operators import cell_index, slot_index
 from tablelens.operators.cell_index import CellTree, Probes
 from tablelens.operators.neighbours import nearest
 from tablelens.operators.retrieval import build_index, search_library
 from tablelens.operators.slot_index import Segment, build_slot_index, invert, search_slot_index
+from tablelens.plans.indexing import extend_cell_index, search_cell_index
 from tablelens.sources.stored import OutputFolder
 from tablelens.workspace import materialize
 from tests.compare import assert_same_rows, rows_of
@@ -70,6 +71,37 @@ def test_odd_vectors_and_copies_are_searched_exactly_without_any_broadcast(table
         assert_same_rows(rows_of(tree.nearest(asking, PLAIN, probes), *HIT), all_pairs(queries, items, PLAIN))
 
 
+def test_batches_are_added_once_and_found_exactly_across_a_stop_and_a_rebuild(table, output, stop_at, monkeypatch):
+    def batch(name, rows):
+        return extend_cell_index(table("item long, embedding array<float>", rows), None, SEARCH, output, name)
+
+    def assert_finds(index, rows):
+        exact = nearest(asking, table("item long, embedding array<float>", rows), SEARCH)
+        assert_same_rows(search_cell_index(index, asking, SEARCH).select(*HIT), exact.select(*HIT))
+
+    # The later vectors lie far outside the radii that the first ones gave the cells.
+    dice = np.random.default_rng(7)
+    centers = dice.normal(size=(30, 24))
+    early = centers[dice.integers(30, size=1500)] + dice.normal(0, 0.05, (1500, 24))
+    rows = list(enumerate(np.vstack([early, dice.normal(0, 0.4, (600, 24))]).tolist()))
+    asking = table("query long, embedding array<float>", enumerate(dice.normal(0, 0.4, (50, 24)).tolist()))
+    batch("unfit", [(-1, None)])
+    batch("first", rows[:1500])
+    with stop_at("vectors"):
+        batch("second", rows[1500:1800])
+    index = batch("second", rows[1500:1800])
+    vectors = index.table(f"{index.read('index').first().build}/vectors")
+    assert [vectors.read_batch(stored).count() for stored in vectors.batches()] == [1500, 300]
+    assert_finds(index, rows[:1800])
+
+    monkeypatch.setattr(cell_index, "MOST_GROWTH", 1.3)
+    for name, repeated in [("third", rows[1800:]), ("first", rows[:1500]), ("second", rows[1500:1800])] * 2:
+        batch(name, repeated)
+    vectors = index.table(f"{index.read('index').first().build}/vectors")
+    assert [vectors.read_batch(stored).count() for stored in vectors.batches()] == [2100]
+    assert_finds(index, rows)
+
+
 def words(seed, count):
     return " ".join(f"w{int(2000 ** share)}" for share in np.random.default_rng(seed).random(count))
 
