@@ -24,6 +24,7 @@ from tablelens.operators.cleaning import formats_for
 from tablelens.operators.embedding import WORD_COUNTS, Encoder
 from tablelens.operators.filters import Condition
 from tablelens.operators.profile_text import profile_text
+from tablelens.operators.rule_sweep import Criterion, sweep_rules
 from tablelens.operators.slot_index import search_slot_index
 from tablelens.operators.trends import Trend
 from tablelens.plans import (
@@ -102,6 +103,17 @@ def sweep(table: DataFrame, column: str, op: str, thresholds: DataFrame, figure:
     StoredTable(table.sparkSession, output).replace(figures.sweep_thresholds(table, column, op, thresholds, wanted))
 
 
+@_command
+def try_rules(
+    table: DataFrame, columns: list, ops: list, rules: DataFrame, limits: list, figure: str, of: str, output: str
+) -> None:
+    """Like sweep, for rules of several conditions. Each of the --limits is the rules' column for one of --columns."""
+    if not len(columns) == len(ops) == len(limits):
+        raise InvalidRequest("every column needs one comparison and one limit")
+    criteria, wanted = list(map(Criterion, columns, ops, limits)), {"rows": ("rows", None), figure: (figure, of)}
+    StoredTable(table.sparkSession, output).replace(sweep_rules(table, criteria, rules, wanted))
+
+
 @_command
 def answer_requests(table: DataFrame, requests: DataFrame, output: str, model: Callable = None) -> None:
     """Answer requests with several conditions or groups, a top N or a correlation; with a --model, typed questions."""
@@ -279,10 +291,16 @@ def search_words(index: DataFrame, documents: DataFrame, questions: DataFrame, o
 
 @_command
 def index_vectors(
-    vectors: DataFrame, output: str, queries: DataFrame = None, k: int = 5, dimension: int = WORD_COUNTS.dimension
+    vectors: DataFrame,
+    output: str,
+    batch: str = None,
+    queries: DataFrame = None,
+    k: int = 5,
+    dimension: int = WORD_COUNTS.dimension,
 ) -> None:
-    """Index rows (vec_id, embedding). With typical --queries, searches are approximate and faster."""
-    indexing.store_cell_index(vectors.select("vec_id", "embedding"), queries, _vector_search(k, dimension), output)
+    """Index rows (vec_id, embedding), or add them as a named --batch. Typical --queries allow approximate searches."""
+    job = indexing.extend_cell_index if batch else indexing.store_cell_index
+    job(vectors.select("vec_id", "embedding"), queries, _vector_search(k, dimension), output, batch)
 
 
 @_command

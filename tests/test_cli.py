@@ -47,6 +47,10 @@ CHAINS = [
         "index-vectors --vectors {data}/passage_vectors.parquet --queries {data}/query_vectors.parquet": "index",
         "search-vectors --index {out}/index-vectors --queries {data}/query_vectors.parquet --k 2": "",
     },
+    {
+        "try-rules --table {data}/applicants.parquet --columns income,debt --ops '>=,<'"
+        " --rules {data}/applicants.parquet --limits income,savings --figure mean --of income": "",
+    },
     {"profile-csv --folder {data}": "profile"},
     {"refresh-distributions --table {data}/applicants.parquet --batch 'January 2024'": ""},
     {"correlate --table {data}/applicants.parquet --columns debt,income": ""},
