@@ -112,7 +112,7 @@ def running_quartiles(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def sampled_cuts(entries: DataFrame, place: Sequence[str]) -> list[float]:
-    """About √n ascending values that cut n stored entries, one per ``place`` and ``value``, into cells of like size."""
+    """About √n ascending values that cut n stored entries, one per ``place`` and ``value``, into even cells."""
     size = entries.count()
     is_drawn = F.xxhash64(*place, "value") % max(math.isqrt(size), size // THRESHOLDS_PER_SCAN, 1) == 0
     return entries.where(is_drawn).agg(F.sort_array(F.collect_set("value"))).first()[0]
