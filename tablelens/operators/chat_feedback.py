@@ -56,7 +56,8 @@ def next_wave(
     candidates, tails = search_full_chunks(wave, said, profile, encoder, HITS, size, known)
     found = candidates.groupBy(*TURN_KEY).agg(F.collect_list(F.struct("distance", "chunk_no", "chunk")).alias("hits"))
     asked = wave.select(*TURN_KEY, "answer", F.when(F.isnull("answer"), F.col("question")).alias("question"))
-    prepared = asked.join(tails, list(TURN_KEY)).join(found, list(TURN_KEY), "left")
+    # Chunks and vectors compress so well that Spark would take gigabytes of them for a table to broadcast.
+    prepared = asked.join(tails.hint("merge"), list(TURN_KEY)).join(found.hint("merge"), list(TURN_KEY), "left")
 
     talker = _Talker(once_per_worker(model), once_per_worker(encoder.load), encoder.batch_size, size)
     schema = to_arrow_schema(StructType.fromDDL(REPLY_SCHEMA))

@@ -89,7 +89,7 @@ def search_full_chunks(
     chunks = _conversation_chunks(placed.where(F.col("text") != ""), size)
     # What is left of the profile opens every conversation's first chunk, even if nothing follows it.
     whole = F.concat_ws("", F.when(F.col("chunk_no") == shared_chunks, F.lit(rest)), "chunk")
-    tails = asked.join(chunks, ["conv_id", "chunk_no"], "left").select(
+    tails = asked.join(chunks.hint("merge"), ["conv_id", "chunk_no"], "left").select(
         *TURN_KEY, "history_chars", "embedding", "chunk_no", F.left(whole, F.col("filled")).alias("chunk")
     )
 

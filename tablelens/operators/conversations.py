@@ -27,7 +27,7 @@ def questions_of(turns: DataFrame) -> DataFrame:
 def with_answers(turns: DataFrame) -> DataFrame:
     """Each ``question`` with the ``answer`` computed in the very next turn, null if there is none."""
     answers = messages(turns, "agent").withColumn("turn", F.col("turn") - 1).withColumnRenamed("text", "answer")
-    return questions_of(turns).join(answers, ["conv_id", "turn"], "left")
+    return questions_of(turns).join(answers.hint("merge"), ["conv_id", "turn"], "left")
 
 
 def running_context(turns: DataFrame, block_turns: int = BLOCK_TURNS) -> DataFrame:
