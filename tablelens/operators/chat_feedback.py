@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from tablelens.functions.text import CHUNK_SIZE, NARRATION_PROMPT, QA_PROMPT
 from tablelens.models.interfaces import ChatModel, Loader, TextEncoder, once_per_worker
+from tablelens.operators.batches import in_slices
 from tablelens.operators.chat_retrieval import TURN_KEY, search_full_chunks
 from tablelens.operators.embedding import WORD_COUNTS, Encoder
 from tablelens.operators.generation import NARRATION_INSTRUCTIONS, OPEN_INSTRUCTIONS, replies
@@ -75,7 +76,7 @@ def next_wave(
 
 
 def _exchanges(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
+    for batch in in_slices(batches):
         for exchange, vector in zip(batch.drop_columns("embedding").to_pylist(), batch["embedding"]):
             yield exchange | {"embedding": vector.values.to_numpy().astype(np.float64)}
 

@@ -86,7 +86,7 @@ def open_chat_job(spark: SparkSession, data_dir: str) -> DataFrame:
     questions = read_table(spark, data_dir, "analyst_questions")
     tables = reply_to_all_questions(applicants, questions, output, ROW_KEY, KeywordAssistant, hidden=ID_COLUMNS)
     replies = tables.read("replies").withColumnRenamed("turn", "question_id").drop("conv_id")
-    return tables.read("kinds").join(replies, "question_id", "left")
+    return tables.read("kinds").join(replies.hint("merge"), "question_id", "left")
 
 
 def question_session_job(spark: SparkSession, data_dir: str) -> DataFrame:

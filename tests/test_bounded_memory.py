@@ -47,6 +47,12 @@ def stored_chat(spark, table, output, monkeypatch):
         monkeypatch.setattr(chat_queries, name, lambda *_, **__: tables)
 
 
+def test_replies_are_not_broadcast_to_their_kinds(spark, stored_chat):
+    found = chat_queries.open_chat_job(spark, "")
+    assert "BroadcastExchange" not in plan_of(found)
+    assert_same_rows(found.select("kind", "reply"), [("figure", "five"), ("skipped", None)])
+
+
 @pytest.fixture
 def run_task(spark, monkeypatch):
     """Feed one batch to the function that Spark was given last. Returns its number of rows and its peak of bytes."""
