@@ -3,6 +3,7 @@
 An ask is a unique ``ask`` and the ``ARGUMENTS``: a figure of a column, perhaps per group, perhaps under a condition.
 Asks that differ only in their threshold share a ladder of the ``thresholds`` module; any other is a ladder of one
 step. A row looks up its ladders by its value or interval in each filtered column, and meets each at most once.
+Moments and quartiles without a filter, of which a row may count towards hundreds, are left to the ``tallies`` module.
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -29,6 +30,7 @@ from tablelens.functions.literals import parse_as
 from tablelens.operators.filters import Condition, require_columns
 from tablelens.operators.joins import as_lookup
 from tablelens.operators.quantiles import QUARTILES, STATISTICS
+from tablelens.operators.tallies import tallied_moments, tallied_quartiles
 from tablelens.operators.thresholds import (
     THRESHOLDS_PER_SCAN,
     as_intervals,
@@ -43,6 +45,7 @@ AMOUNTS = ("total", *STATISTICS)
 ARGUMENTS = ("figure", "column_name", "group_column", "filter_column", "filter_op", "filter_value")
 
 _AGGREGATES = {"moments": running_moments, "distinct": running_distinct_counts, "quartiles": running_quartiles}
+_TALLIES = {"moments": tallied_moments, "quartiles": tallied_quartiles}
 # What a column can be to an ask: the roles of those whose cells it takes, and of those that it filters by.
 _TAKEN = ("group_column", "counted", "measured")
 _FILTERED = ("equated", "bounded")
@@ -137,15 +140,21 @@ def _scan(table: DataFrame, asks: DataFrame) -> list[DataFrame]:
     thresholds = dict(steps.dropna(subset="bounded").groupBy("bounded").agg(sorted_sets.pop("threshold")).collect())
     # Without a condition, there is at most one ladder for every two columns.
     unfiltered = F.collect_set(F.when(F.isnull(F.coalesce(*_FILTERED)), F.struct("ladder", *_TAKEN)))
+    is_tallied = F.col("aggregate").isin(*_TALLIES) & F.isnull(F.coalesce(*_FILTERED))
 
     def aggregate(used: Row) -> DataFrame:
-        own = steps.where(F.col("aggregate") == used.aggregate)
-        figures = _AGGREGATES[used.aggregate](_rows_by_step(table, own, used, thresholds), ["ladder", "group_value"])
+        own = steps.where((F.col("aggregate") == used.aggregate) & (is_tallied == used.is_tallied))
+        if used.is_tallied:
+            figures = _TALLIES[used.aggregate](table, own).withColumn("step", F.lit(1))
+        else:
+            rows = _rows_by_step(table, own, used, thresholds)
+            figures = _AGGREGATES[used.aggregate](rows, ["ladder", "group_value"])
         value = named_figure(name for name in figures.columns if name in (*COUNTS, *AMOUNTS)).alias("value")
         asking = as_lookup(own.select("ladder", "step", "ask", "figure"))
         return materialize(figures.join(asking, ["ladder", "step"]).select("ask", "group_value", value))
 
-    needs = steps.groupBy("aggregate").agg(*sorted_sets.values(), unfiltered.alias("unfiltered")).collect()
+    kinds = steps.groupBy("aggregate", is_tallied.alias("is_tallied"))
+    needs = kinds.agg(*sorted_sets.values(), unfiltered.alias("unfiltered")).collect()
     return run_together(table.sparkSession, [partial(aggregate, used) for used in needs])
 
 

@@ -1,13 +1,15 @@
-"""The size check that stands before every broadcast."""
+"""The size check that stands before every broadcast, and a join whose result is far larger than its sides."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, NumericType, StringType, StructType
 
 from tablelens.functions.columns import column
+from tablelens.workspace import materialize, task_count
 
 BROADCAST_SETTING = "spark.tablelens.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
+TILE_ROWS = 512
 
 _FIELD_BYTES = 16
 
@@ -43,6 +45,34 @@ def as_lookup(rows: DataFrame, small: bool | None = None) -> DataFrame:
     return F.broadcast(rows) if small else rows.hint("merge")
 
 
+def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """A left join on a ``key`` that both sides repeat, with its pairs dealt out evenly.
+
+    Spark sizes tasks by what they read, which would leave all pairs of a key to one. Here a key's rows on either side
+    are cut into blocks of about ``tile_rows``, and each pair of blocks is a key of its own.
+    """
+    blocks = ("_left_block", "_right_block")
+    counts = [side.groupBy(key).agg(F.count("*").alias(name)) for side, name in zip((left, right), blocks)]
+    sizes = materialize(counts[0].join(counts[1].hint("merge"), key))
+    [pairs] = sizes.agg(F.zeroifnull(F.sum(F.col(blocks[0]) * F.col(blocks[1])))).first()
+    large = sizes.where(F.greatest(*blocks) > tile_rows)
+    split = as_lookup(large.withColumns({name: F.ceil(F.col(name) / tile_rows) for name in blocks}))
+    tasks = task_count(left.sparkSession, pairs, tile_rows**2)
+
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        row_hash = F.xxhash64(*(column(name).cast("string") for name in side.columns))
+        return (
+            side.join(split, key, "left")
+            .fillna(1, list(blocks))
+            .withColumn(own, F.pmod(row_hash, F.col(own)))
+            .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)))
+            .repartition(tasks, key, *blocks)
+        )
+
+    joined = tiled(left, *blocks).join(tiled(right, *reversed(blocks)).hint("merge"), [key, *blocks], "left")
+    return joined.select(*map(column, left.columns), *map(column, right.drop(key).columns))
+
+
 def _variable_bytes(value: Column, data_type: DataType) -> Column | int:
     if isinstance(data_type, (StringType, BinaryType)):
         return F.zeroifnull(F.octet_length(value)).cast("long")

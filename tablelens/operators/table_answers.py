@@ -16,7 +16,7 @@ from tablelens.functions.text import joined_in_order
 from tablelens.models.interfaces import ChatModel, Loader
 from tablelens.operators.figures import AMOUNTS, ARGUMENTS, COUNTS, compute_figures, number_columns
 from tablelens.operators.filters import COMPARISONS
-from tablelens.operators.joins import as_lookup
+from tablelens.operators.joins import as_lookup, tiled_join
 from tablelens.operators.routing import interpret, unknown_columns, with_arguments
 from tablelens.workspace import materialize
 
@@ -44,7 +44,7 @@ def compute_answers(questions: DataFrame, table: DataFrame, model: Loader[ChatMo
     answer = F.coalesce("type_name", printed, as_text(value, DoubleType())).alias("answer")
     answered = lookups.join(as_lookup(figures), "ask", "left")
     results = answered.select("question", *ARGUMENTS, "group_value", "value", answer, "error")
-    return with_arguments(questions, materialize(results))
+    return tiled_join(questions, materialize(results), "question")
 
 
 def written_answers(questions: DataFrame, table: DataFrame, model: Loader[ChatModel]) -> DataFrame:
