@@ -1,6 +1,6 @@
 """What one task of a nearest-neighbour search does: find the best items of a block for a block of queries."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,6 +8,7 @@ import pandas as pd
 import pyarrow as pa
 
 from tablelens.functions.vectors import DIMENSION
+from tablelens.operators.batches import SLICE_BYTES
 from tablelens.operators.geometry import as_matrix, row_slices, squared_norms
 
 VECTOR = "embedding"
@@ -31,6 +32,7 @@ class Search:
         unlike: A query column; the query sees only items whose key differs from it.
         radii: A query column and an item column. In place of the best k, find all items whose plain
             distance is within the sum of both, unranked. Rounding may add an item, but never loses one.
+        keep_vector: Each hit has the vector of its query.
     """
 
     k: int
@@ -43,6 +45,7 @@ class Search:
     below: str | None = None
     unlike: str | None = None
     radii: tuple[str, str] | None = None
+    keep_vector: bool = False
 
     def __post_init__(self) -> None:
         if self.k < 1 or (self.below and self.unlike):
@@ -56,14 +59,22 @@ class Search:
 class Block:
     """The searchable rows of one side: their other columns, their vectors, and their positions by group."""
 
-    def __init__(self, rows: pa.Table, search: Search, groups: Sequence[str], order: Sequence[str] = ()):
+    def __init__(
+        self,
+        rows: pa.Table,
+        search: Search,
+        groups: Sequence[str],
+        order: Sequence[str] = (),
+        keep_vector: bool = False,
+    ):
         if order:
             rows = rows.sort_by([(name, "ascending") for name in order])
         positions, self.vectors = as_matrix(rows[VECTOR], search.dimension)
         if search.cosine:
             nonzero = self.vectors.any(axis=1)
             positions, self.vectors = positions[nonzero], self.vectors[nonzero]
-        self.rows = rows.drop_columns(VECTOR).take(positions).combine_chunks()
+        self.rows = (rows if keep_vector else rows.drop_columns(VECTOR)).take(positions).combine_chunks()
+        self.row_bytes = self.rows.nbytes // max(len(positions), 1)
 
         labels = zip(*(self.rows[name].to_pylist() for name in groups)) if groups else [()] * len(positions)
         self.members: dict[tuple, list[int]] = {}
@@ -72,8 +83,11 @@ class Block:
                 self.members.setdefault(label, []).append(position)
 
 
-def search_block(queries: Block, items: Block, search: Search) -> pa.Table:
-    """Each query's best items: the columns of both, the score and the rank. Items must be in key order."""
+def search_block(queries: Block, items: Block, search: Search) -> Iterator[pa.Table]:
+    """Each query's best items: the columns of both, the score and the rank. Items must be in key order.
+
+    Hits repeat the columns of their rows, so they come in one or more tables of about ``SLICE_BYTES``.
+    """
     none = np.empty(0, dtype=np.int64)
     found = [(none, none, np.empty(0), none)]
     for label in queries.members.keys() & items.members.keys():
@@ -92,9 +106,10 @@ def search_block(queries: Block, items: Block, search: Search) -> pa.Table:
             found.append((asking[query], offered[item], score, rank))
 
     query, item, score, rank = map(np.concatenate, zip(*found))
-    columns = {name: items.rows[name].take(item) for name in items.rows.column_names}
-    columns |= {name: queries.rows[name].take(query) for name in queries.rows.column_names}
-    return pa.table(columns | {search.score: score, RANK: rank.astype(np.int32)})
+    for hits in row_slices(max(len(query), 1), queries.row_bytes + items.row_bytes, SLICE_BYTES):
+        columns = {name: items.rows[name].take(item[hits]) for name in items.rows.column_names}
+        columns |= {name: queries.rows[name].take(query[hits]) for name in queries.rows.column_names}
+        yield pa.table(columns | {search.score: score[hits], RANK: rank[hits].astype(np.int32)})
 
 
 def _hidden(

@@ -38,7 +38,6 @@ BUCKET_VECTORS = 1 << 15
 # At this many times its first size, a tree's cells are four times as large as those of a new one.
 MOST_GROWTH = 8
 
-_CARRIED = "_vector"
 # The ticket of a vector is a hash of it below this number.
 _TICKETS = 1 << 53
 
@@ -167,8 +166,7 @@ def _node_searches(search: Search, probes: Probes) -> tuple[Search, Search]:
 
 def _descend(rows: DataFrame, nodes: DataFrame, search: Search) -> DataFrame:
     """``nearest`` among nodes, in which the rows keep their vectors for the next level."""
-    hits = nearest(rows.withColumn(_CARRIED, F.col(VECTOR)), nodes, search, few_items=True)
-    return hits.withColumnRenamed(_CARRIED, VECTOR).drop(RANK)
+    return nearest(rows, nodes, replace(search, keep_vector=True), few_items=True).drop(RANK)
 
 
 def _place(items: DataFrame, branches: DataFrame, cells: DataFrame, search: Search) -> DataFrame:

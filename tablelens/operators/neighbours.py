@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from tablelens.functions.columns import column
+from tablelens.operators.batches import in_slices
 from tablelens.operators.block_search import RANK, VECTOR, Block, Search, search_block
 from tablelens.operators.joins import as_lookup, fits_broadcast
 from tablelens.operators.ordering import first_per_group
@@ -54,7 +55,8 @@ def _is_small(side: DataFrame, search: Search) -> bool:
 
 
 def _hit_schema(queries: DataFrame, items: DataFrame, search: Search) -> StructType:
-    fields = [*queries.drop(VECTOR).schema, *items.drop(VECTOR, *search.within).schema]
+    kept = [queries.schema[VECTOR]] if search.keep_vector else []
+    fields = [*queries.drop(VECTOR).schema, *kept, *items.drop(VECTOR, *search.within).schema]
     fields += [StructField(search.score, DoubleType()), StructField(RANK, IntegerType())]
     return StructType([StructField(field.name, field.dataType) for field in fields])
 
@@ -72,10 +74,11 @@ def _broadcast_queries(queries: DataFrame, items: DataFrame, search: Search, sch
         items = items.join(as_lookup(asked, small=True), list(search.within), "left_semi")
 
     def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asking = Block(shared.value, search, search.within)
+        asking = Block(shared.value, search, search.within, keep_vector=search.keep_vector)
         for batch in batches:
             offered = Block(pa.table(batch), search, search.within, search.item_key)
-            yield from search_block(asking, offered, search).select(schema.names).to_batches()
+            for hits in search_block(asking, offered, search):
+                yield from hits.select(schema.names).to_batches()
 
     return top_hits(items.mapInArrow(search_partition, schema), search)
 
@@ -85,9 +88,10 @@ def _broadcast_items(queries: DataFrame, items: DataFrame, search: Search, schem
 
     def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offered = Block(shared.value, search, search.within, search.item_key)
-        for batch in batches:
-            asking = Block(pa.table(batch), search, search.within)
-            yield from search_block(asking, offered, search).select(schema.names).to_batches()
+        for batch in in_slices(batches):
+            asking = Block(pa.table(batch), search, search.within, keep_vector=search.keep_vector)
+            for hits in search_block(asking, offered, search):
+                yield from hits.select(schema.names).to_batches()
 
     return queries.mapInArrow(search_partition, schema)
 
@@ -114,8 +118,9 @@ def _search_tiles(
         return rows.select([column(name).alias(name) for name in rows.columns]).groupBy("_bundle")
 
     def search_bundle(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        hits = search_block(Block(asking, search, tile), Block(offered, search, tile, search.item_key), search)
-        return hits.select(schema.names)
+        own = Block(asking, search, tile, keep_vector=search.keep_vector)
+        hits = search_block(own, Block(offered, search, tile, search.item_key), search)
+        return pa.concat_tables(hits).select(schema.names)
 
     query_bundles = bundled(queries, search.query_key, *_BLOCKS)
     item_bundles = bundled(items, search.item_key, *reversed(_BLOCKS))

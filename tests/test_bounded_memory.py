@@ -86,3 +86,10 @@ def vectors(key, count, dimension=384, **constants):
 
 def as_table(spark, batch):
     return spark.createDataFrame(pa.table(batch))
+
+
+def test_placing_a_full_batch_of_vectors_takes_little_memory(spark, run_task):
+    centers = as_table(spark, vectors("item", 70))
+    cell_index._descend(as_table(spark, vectors("query", 1)), centers, replace(FIVE_NEAREST, k=1))
+    rows, peak = run_task(vectors("query", 10_000))
+    assert rows == 10_000 and peak < 40 * MIB
