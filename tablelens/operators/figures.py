@@ -3,7 +3,7 @@
 An ask is a unique ``ask`` and the ``ARGUMENTS``: a figure of a column, perhaps per group, perhaps under a condition.
 Asks that differ only in their threshold share a ladder of the ``thresholds`` module; any other is a ladder of one
 step. A row looks up its ladders by its value or interval in each filtered column, and meets each at most once.
-Moments and quartiles without a filter, of which a row may count towards hundreds, are left to the ``tallies`` module.
+Moments and quartiles without a range, of which a row may count towards hundreds, are left to the ``tallies`` module.
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -140,7 +140,7 @@ def _scan(table: DataFrame, asks: DataFrame) -> list[DataFrame]:
     thresholds = dict(steps.dropna(subset="bounded").groupBy("bounded").agg(sorted_sets.pop("threshold")).collect())
     # Without a condition, there is at most one ladder for every two columns.
     unfiltered = F.collect_set(F.when(F.isnull(F.coalesce(*_FILTERED)), F.struct("ladder", *_TAKEN)))
-    is_tallied = F.col("aggregate").isin(*_TALLIES) & F.isnull(F.coalesce(*_FILTERED))
+    is_tallied = F.col("aggregate").isin(*_TALLIES) & F.isnull("bounded")
 
     def aggregate(used: Row) -> DataFrame:
         own = steps.where((F.col("aggregate") == used.aggregate) & (is_tallied == used.is_tallied))

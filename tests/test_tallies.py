@@ -65,3 +65,9 @@ def test_the_rows_of_an_often_asked_question_with_many_groups_are_dealt_out(spar
     found = compute_answers(questions, spark.range(3000), lambda: lambda _, prompts: prompts)
     sizes = [size for _, size in rows_of(found.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 6_000_000 and max(sizes) < 2_500_000
+
+
+def test_figures_under_equalities_repeat_no_row_however_many_scans_they_take(table, monkeypatch, no_broadcast):
+    monkeypatch.setattr("tablelens.operators.tallies._FEWEST_SCAN_BYTES", 2000)
+    conditions = [*product(["tag"], "=", ["", "a", "bare", "absent"]), *product(["x", "n"], "=", [-0.0, 2, 0.5])]
+    check_tallied_figures(table, monkeypatch, conditions)
