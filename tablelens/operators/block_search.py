@@ -83,7 +83,22 @@ class Block:
                 self.members.setdefault(label, []).append(position)
 
 
-def search_block(queries: Block, items: Block, search: Search) -> Iterator[pa.Table]:
+class Leaders:
+    """Each query's k best scores in the blocks of items so far. A later hit that is worse can't count any more."""
+
+    def __init__(self, queries: Block, search: Search):
+        self.costs, self.sign = np.full((len(queries.rows), search.k), np.inf), -1 if search.cosine else 1
+
+    def admit(self, asking: np.ndarray, query: np.ndarray, score: np.ndarray, rank: np.ndarray) -> np.ndarray:
+        """Enter the hits that the queries at ``asking`` have in one block, and say which of them lead or tie."""
+        earlier, cost = self.costs[asking], self.sign * score
+        new = np.full_like(earlier, np.inf)
+        new[query, rank - 1] = cost
+        self.costs[asking] = best = np.sort(np.hstack([earlier, new]))[:, : earlier.shape[1]]
+        return cost <= best[query, -1]
+
+
+def search_block(queries: Block, items: Block, search: Search, leaders: Leaders | None = None) -> Iterator[pa.Table]:
     """Each query's best items: the columns of both, the score and the rank. Items must be in key order.
 
     Hits repeat the columns of their rows, so they come in one or more tables of about ``SLICE_BYTES``.
@@ -103,7 +118,8 @@ def search_block(queries: Block, items: Block, search: Search) -> Iterator[pa.Ta
             else:
                 hidden = _hidden(queries.rows, asking, items.rows, offered, search)
                 query, item, score, rank = candidates.best(queries.vectors[asking], hidden)
-            found.append((asking[query], offered[item], score, rank))
+            kept = leaders.admit(asking, query, score, rank) if leaders else slice(None)
+            found.append((asking[query[kept]], offered[item[kept]], score[kept], rank[kept]))
 
     query, item, score, rank = map(np.concatenate, zip(*found))
     for hits in row_slices(max(len(query), 1), queries.row_bytes + items.row_bytes, SLICE_BYTES):

@@ -14,7 +14,8 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from tablelens.functions.columns import column
 from tablelens.operators.batches import in_slices
-from tablelens.operators.block_search import RANK, VECTOR, Block, Search, search_block
+from tablelens.operators.block_search import RANK, VECTOR, Block, Leaders, Search, search_block
+from tablelens.operators.geometry import MATRIX_ENTRIES
 from tablelens.operators.joins import as_lookup, fits_broadcast
 from tablelens.operators.ordering import first_per_group
 from tablelens.workspace import materialize, ship_package
@@ -75,9 +76,11 @@ def _broadcast_queries(queries: DataFrame, items: DataFrame, search: Search, sch
 
     def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asking = Block(shared.value, search, search.within, keep_vector=search.keep_vector)
-        for batch in batches:
+        is_tracked = not search.radii and len(asking.rows) * search.k <= MATRIX_ENTRIES
+        leaders = Leaders(asking, search) if is_tracked else None
+        for batch in in_slices(batches):
             offered = Block(pa.table(batch), search, search.within, search.item_key)
-            for hits in search_block(asking, offered, search):
+            for hits in search_block(asking, offered, search, leaders):
                 yield from hits.select(schema.names).to_batches()
 
     return top_hits(items.mapInArrow(search_partition, schema), search)

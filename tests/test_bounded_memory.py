@@ -93,3 +93,18 @@ def test_placing_a_full_batch_of_vectors_takes_little_memory(spark, run_task):
     cell_index._descend(as_table(spark, vectors("query", 1)), centers, replace(FIVE_NEAREST, k=1))
     rows, peak = run_task(vectors("query", 10_000))
     assert rows == 10_000 and peak < 40 * MIB
+
+
+def test_a_full_batch_of_items_is_searched_in_little_memory_and_gives_few_candidates(spark, run_task):
+    search = replace(FIVE_NEAREST, cosine=True, decimals=9)
+    nearest(as_table(spark, vectors("query", 100)), as_table(spark, vectors("item", 1)), search)
+    rows, peak = run_task(vectors("item", 10_000))
+    assert 500 <= rows < 2000 and peak < 40 * MIB
+
+
+def test_ties_go_to_the_lowest_key_even_if_it_comes_in_a_later_slice(spark):
+    distinct = vectors("item", 40)
+    copies = distinct.take(np.arange(6000) % 40).set_column(0, "item", pa.array(np.arange(6000)[::-1]))
+    queries = as_table(spark, distinct[39:]).withColumnRenamed("item", "query")
+    hits = nearest(queries, as_table(spark, copies).coalesce(1), replace(FIVE_NEAREST, cosine=True, decimals=9))
+    assert_same_rows(hits.select("hit_rank", "item"), [(rank + 1, 40 * rank) for rank in range(5)])
