@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +11,8 @@ from pyspark.sql import functions as F
 from tablelens.functions.vectors import DIMENSION
 from tablelens.models.interfaces import Loader, TextEncoder, once_per_worker
 from tablelens.models.word_counts import WordCountEncoder
-from tablelens.operators.geometry import as_vectors
+from tablelens.operators.batches import SLICE_BYTES
+from tablelens.operators.geometry import as_vectors, row_slices
 from tablelens.operators.joins import as_lookup
 from tablelens.sources.stored import StoredTable, not_yet_in
 from tablelens.workspace import materialize, ship_package
@@ -43,10 +43,13 @@ def embed(rows: DataFrame, text: str, encoder: Encoder = WORD_COUNTS, output: st
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             distinct = texts.dictionary_encode()
-            blocks = [np.empty((0, dimension), dtype=np.float32)]
-            for part in batched(distinct.dictionary.to_pylist(), batch_size):
-                blocks.append(_checked(load()(list(part)), len(part), dimension))
-            yield as_vectors(np.concatenate(blocks)).take(distinct.indices)
+            matrix = np.empty((len(distinct.dictionary), dimension), dtype=np.float32)
+            for start in range(0, len(matrix), batch_size):
+                part = distinct.dictionary[start : start + batch_size].to_pylist()
+                matrix[start : start + batch_size] = _checked(load()(part), len(part), dimension)
+            vectors = as_vectors(matrix)
+            for places in row_slices(len(texts), matrix.itemsize * dimension, SLICE_BYTES):
+                yield vectors.take(distinct.indices[places])
 
     return rows.withColumn(output, encode(text))
 

@@ -108,3 +108,14 @@ def test_ties_go_to_the_lowest_key_even_if_it_comes_in_a_later_slice(spark):
     queries = as_table(spark, distinct[39:]).withColumnRenamed("item", "query")
     hits = nearest(queries, as_table(spark, copies).coalesce(1), replace(FIVE_NEAREST, cosine=True, decimals=9))
     assert_same_rows(hits.select("hit_rank", "item"), [(rank + 1, 40 * rank) for rank in range(5)])
+
+
+def test_a_full_batch_of_questions_is_embedded_and_given_its_chunks_in_little_memory(spark, table, run_task):
+    embed(table("text string", []), "text")
+    rows, peak = run_task(pa.array([f"question {number}" for number in range(10_000)]))
+    assert rows == 10_000 and peak < 30 * MIB
+
+    chunks = as_table(spark, vectors("item", 9, chunk="text " * 200))
+    nearest(as_table(spark, vectors("query", 1)), chunks, FIVE_NEAREST, few_items=True)
+    rows, peak = run_task(vectors("query", 10_000))
+    assert rows == 50_000 and peak < 60 * MIB
