@@ -77,7 +77,8 @@ def chat_answer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     questions = read_table(spark, data_dir, "analyst_questions")
     tables = chat_about_table(applicants, questions, output, ROW_KEY, KeywordAssistant, hidden=ID_COLUMNS)
     replies = tables.read("replies").withColumnRenamed("turn", "question_id").drop("conv_id")
-    return tables.read("answers").select("question_id", "session_id", "figures").join(replies, "question_id")
+    answers = tables.read("answers").select("question_id", "session_id", "figures")
+    return answers.join(replies.hint("merge"), "question_id")
 
 
 def open_chat_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,6 +47,12 @@ def stored_chat(spark, table, output, monkeypatch):
         monkeypatch.setattr(chat_queries, name, lambda *_, **__: tables)
 
 
+def test_replies_are_not_broadcast_to_their_figures(spark, stored_chat):
+    found = chat_queries.chat_answer_job(spark, "")
+    assert "BroadcastExchange" not in plan_of(found)
+    assert rows_of(found, "question_id", "figures", "reply") == [(7, 1, "five")]
+
+
 def test_replies_are_not_broadcast_to_their_kinds(spark, stored_chat):
     found = chat_queries.open_chat_job(spark, "")
     assert "BroadcastExchange" not in plan_of(found)
