@@ -129,11 +129,13 @@ class CellTree:
         first_hits = self.nearest(queries.select(*key, VECTOR), replace(search, decimals=None), Probes(1, 1))
         rounding = 0 if search.decimals is None else 10.0**-search.decimals
         reach = materialize(first_hits.groupBy(key).agg(F.sqrt(F.max("distance") + rounding).alias("_reach")))
-        probing = queries.join(reach.hint("merge"), key)
-        for nodes, node_search in zip((self._branches, self._cells), _node_searches(search, Probes(1, 1))):
-            probing = _descend(probing, nodes, replace(node_search, radii=("_reach", "radius")))
-            probing = probing.drop("distance", "radius")
-        return self._search_cells(probing.drop("_reach"), search)
+        reaching = queries.select(*key, VECTOR).join(reach.hint("merge"), key)
+        levels = _node_searches(search, Probes(1, 1))
+        branch_search, cell_search = (replace(level, radii=("_reach", "radius")) for level in levels)
+        opened = _descend(reaching, self._branches, branch_search).drop("distance", "radius")
+        # A query may reach nearly every cell, so its vector is repeated by a join and not in a task's memory.
+        reached = nearest(opened, self._cells, cell_search, few_items=True).select(*key, "cell").distinct()
+        return self._search_cells(queries.join(reached.hint("merge"), key), search)
 
     @property
     def _branches(self) -> DataFrame:

@@ -116,6 +116,13 @@ def test_ties_go_to_the_lowest_key_even_if_it_comes_in_a_later_slice(spark):
     assert_same_rows(hits.select("hit_rank", "item"), [(rank + 1, 40 * rank) for rank in range(5)])
 
 
+def test_queries_that_reach_every_branch_take_little_memory(spark, run_task):
+    branches, queries = as_table(spark, vectors("item", 500, radius=99.0)), vectors("query", 100, reach=1.0)
+    cell_index._descend(as_table(spark, queries), branches, replace(FIVE_NEAREST, radii=("reach", "radius")))
+    rows, peak = run_task(queries)
+    assert rows == 50_000 and peak < 20 * MIB
+
+
 def test_a_full_batch_of_questions_is_embedded_and_given_its_chunks_in_little_memory(spark, table, run_task):
     embed(table("text string", []), "text")
     rows, peak = run_task(pa.array([f"question {number}" for number in range(10_000)]))
