@@ -116,6 +116,23 @@ def test_ties_go_to_the_lowest_key_even_if_it_comes_in_a_later_slice(spark):
     assert_same_rows(hits.select("hit_rank", "item"), [(rank + 1, 40 * rank) for rank in range(5)])
 
 
+def test_an_exact_search_of_added_batches_does_not_copy_the_query_for_each_cell(spark, output, monkeypatch):
+    def noted(queries, items, search, **options):
+        hits = nearest(queries, items, search, **options)
+        if search.radii and "cell" in hits.columns:
+            types.extend(data_type for _, data_type in hits.dtypes)
+        return hits
+
+    search, types = replace(FIVE_NEAREST, dimension=8), []
+    queries, items = as_table(spark, vectors("query", 5, 8)), as_table(spark, vectors("item", 300, 8))
+    for half in range(2):
+        index = extend_cell_index(items.where(f"item % 2 = {half}"), None, search, output, f"half{half}")
+    monkeypatch.setattr(cell_index, "nearest", noted)
+    found = search_cell_index(index, queries, search, exact=True)
+    assert types and "array<float>" not in types
+    assert_same_rows(found, nearest(queries, items, search).select(found.columns))
+
+
 def test_queries_that_reach_every_branch_take_little_memory(spark, run_task):
     branches, queries = as_table(spark, vectors("item", 500, radius=99.0)), vectors("query", 100, reach=1.0)
     cell_index._descend(as_table(spark, queries), branches, replace(FIVE_NEAREST, radii=("reach", "radius")))
