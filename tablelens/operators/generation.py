@@ -22,6 +22,7 @@ from tablelens.models.interfaces import (
     once_per_worker,
 )
 from tablelens.models.vocabulary import load_tokenizer
+from tablelens.operators.batches import in_slices
 from tablelens.operators.model_calls import BATCH_SIZE, call_model
 from tablelens.workspace import ship_package
 
@@ -29,6 +30,8 @@ from tablelens.workspace import ship_package
 CONTEXT_TOKENS = 1024
 ANSWER_TOKENS = 50
 COMPLETION_TOKENS = 200
+# A tokenizer holds many times the size of its texts, so it gets only this much at a time, or one whole text.
+TOKENIZED_BYTES = 256 << 10
 
 NARRATION_INSTRUCTIONS = (
     "You explain results to the people who asked for them. Each message holds passages that describe a "
@@ -49,7 +52,7 @@ def truncate_tokens(
 
     @F.arrow_udf("array<int>")
     def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in in_slices(batches, TOKENIZED_BYTES):
             blocks = [pa.array([], pa.list_(pa.int32()))]
             for part in batched(texts.to_pylist(), BATCH_SIZE):
                 encodings = load().encode_batch_fast([value or "" for value in part], add_special_tokens=False)

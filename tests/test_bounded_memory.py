@@ -149,3 +149,12 @@ def test_a_full_batch_of_questions_is_embedded_and_given_its_chunks_in_little_me
     nearest(as_table(spark, vectors("query", 1)), chunks, FIVE_NEAREST, few_items=True)
     rows, peak = run_task(vectors("query", 10_000))
     assert rows == 50_000 and peak < 60 * MIB
+
+
+def test_a_batch_of_long_texts_is_tokenized_in_little_memory(table, run_task):
+    def by_bytes(texts, add_special_tokens):
+        return [SimpleNamespace(ids=list(text.encode())) for text in texts]
+
+    truncate_tokens(table("text string", []), "text", tokenizer=lambda: SimpleNamespace(encode_batch_fast=by_bytes))
+    rows, peak = run_task(pa.array(["text " * 1000] * 2000))
+    assert rows == 2000 and peak < 20 * MIB
