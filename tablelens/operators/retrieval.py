@@ -61,7 +61,7 @@ def assemble_context(questions: DataFrame, hits: DataFrame, key: Sequence[str] =
     contexts = hits.groupBy(*key).agg(
         F.count("*").cast("int").alias("chunks"), joined_in_order("chunk", "hit_rank", ",").alias("context")
     )
-    return questions.join(contexts, list(key), "left").fillna({"chunks": 0, "context": ""})
+    return questions.join(contexts.hint("merge"), list(key), "left").fillna({"chunks": 0, "context": ""})
 
 
 def _about_documents(questions: DataFrame) -> DataFrame:

@@ -151,6 +151,15 @@ def test_a_full_batch_of_questions_is_embedded_and_given_its_chunks_in_little_me
     assert rows == 50_000 and peak < 60 * MIB
 
 
+def test_long_prompts_are_neither_broadcast_nor_unpacked_all_at_once(table, run_task):
+    chat(table("prompt string", []), "", TemplateChatModel)
+    rows, peak = run_task(pa.record_batch({"prompt": ["😀" + "text " * 1000] * 5000}))
+    assert rows == 5000 and peak < 20 * MIB
+
+    hits = table("question_id long, hit_rank int, chunk string", [(1, 1, "text")])
+    assert "BroadcastExchange" not in plan_of(assemble_context(table("question_id long", [(1,)]), hits))
+
+
 def test_a_batch_of_long_texts_is_tokenized_in_little_memory(table, run_task):
     def by_bytes(texts, add_special_tokens):
         return [SimpleNamespace(ids=list(text.encode())) for text in texts]
