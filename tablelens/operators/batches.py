@@ -7,7 +7,9 @@ import pyarrow as pa
 SLICE_BYTES = 2 << 20
 
 
-def in_slices[Rows: (pa.Array, pa.RecordBatch)](batches: Iterable[Rows], size: int = SLICE_BYTES) -> Iterator[Rows]:
+def in_slices[Rows: (pa.Array, pa.RecordBatch, pa.Table)](
+    batches: Iterable[Rows], size: int = SLICE_BYTES
+) -> Iterator[Rows]:
     """All rows in order, as views of at most ``size`` bytes or of a single row."""
     for batch in batches:
         if len(batch) > 1 and batch.nbytes > size:

@@ -21,7 +21,7 @@ from tablelens.functions.vectors import vector_defect
 from tablelens.operators.block_search import RANK, VECTOR, Search
 from tablelens.operators.filters import sample_rows
 from tablelens.operators.geometry import as_matrix, as_vectors, settle_centers
-from tablelens.operators.neighbours import nearest, top_hits
+from tablelens.operators.neighbours import GROUP_SCORE, nearest, nearest_via_groups, top_hits
 from tablelens.sources.buckets import Buckets
 from tablelens.sources.filesystem import FileSystem
 from tablelens.sources.stored import StoredTable
@@ -132,7 +132,8 @@ class CellTree:
         reaching = queries.select(*key, VECTOR).join(reach.hint("merge"), key)
         levels = _node_searches(search, Probes(1, 1))
         branch_search, cell_search = (replace(level, radii=("_reach", "radius")) for level in levels)
-        opened = _descend(reaching, self._branches, branch_search).drop("distance", "radius")
+        # Stored between the levels, which would otherwise run side by side in two Python workers for every task.
+        opened = materialize(_descend(reaching, self._branches, branch_search).drop("distance", "radius"))
         # A query may reach nearly every cell, so its vector is repeated by a join and not in a task's memory.
         reached = nearest(opened, self._cells, cell_search, few_items=True).select(*key, "cell").distinct()
         return self._search_cells(queries.join(reached.hint("merge"), key), search)
@@ -147,8 +148,8 @@ class CellTree:
 
     def _nearest_cells(self, queries: DataFrame, search: Search, probes: Probes) -> DataFrame:
         branch_search, cell_search = _node_searches(search, probes)
-        opened = _descend(queries, self._branches.drop("radius"), branch_search).drop("distance")
-        ranked = nearest(opened.select(*search.query_key, "branch", VECTOR), self._cells, cell_search, few_items=True)
+        asking = queries.select(*search.query_key, VECTOR)
+        ranked = nearest_via_groups(asking, self._branches, self._cells, branch_search, cell_search)
         chosen = top_hits(ranked, cell_search).select(*search.query_key, "cell")
         return queries.join(chosen.hint("merge"), list(search.query_key))
 
@@ -174,9 +175,9 @@ def _descend(rows: DataFrame, nodes: DataFrame, search: Search) -> DataFrame:
 def _place(items: DataFrame, branches: DataFrame, cells: DataFrame, search: Search) -> DataFrame:
     """The searchable items, each with its nearest branch, the nearest cell in that, and its squared distances."""
     descent = Search(1, search.item_key, ["branch"], dimension=search.dimension)
-    placed = _descend(items, branches, descent).withColumnRenamed("distance", "_from_branch")
-    placed = _descend(placed, cells, replace(descent, item_key=["cell"], within=["branch"]))
-    return placed.withColumnRenamed("distance", "_from_cell")
+    in_branch = replace(descent, item_key=["cell"], within=["branch"], keep_vector=True)
+    placed = nearest_via_groups(items, branches, cells, descent, in_branch).drop(RANK)
+    return placed.withColumnsRenamed({GROUP_SCORE: "_from_branch", "distance": "_from_cell"})
 
 
 def _widened(nodes: DataFrame, placed: DataFrame) -> DataFrame:

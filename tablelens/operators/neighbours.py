@@ -5,7 +5,8 @@ Otherwise both sides are cut into blocks, and each task gets one block of each:
 any size thus turns into many bounded tasks, and only each task's best k per query are shuffled.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from tablelens.functions.columns import column
-from tablelens.operators.batches import in_slices
+from tablelens.operators.batches import SLICE_BYTES, in_slices
 from tablelens.operators.block_search import RANK, VECTOR, Block, Leaders, Search, search_block
 from tablelens.operators.geometry import MATRIX_ENTRIES
 from tablelens.operators.joins import as_lookup, fits_broadcast
@@ -21,6 +22,7 @@ from tablelens.operators.ordering import first_per_group
 from tablelens.workspace import materialize, ship_package
 
 BLOCK_ROWS = 8192
+GROUP_SCORE = "_group_score"
 
 _BLOCKS = ("_query_block", "_item_block")
 
@@ -42,6 +44,38 @@ def nearest(
     return top_hits(_search_tiles(queries, items, search, schema, block_rows), search)
 
 
+def nearest_via_groups(
+    queries: DataFrame, groups: DataFrame, items: DataFrame, group_search: Search, search: Search
+) -> DataFrame:
+    """Search the ``groups``, and then the items of each group that a query found. ``search.within`` is their key.
+
+    The hits are those of ``nearest``, with their group's key and ``GROUP_SCORE``; ``top_hits`` ranks them across
+    groups. Small levels are searched in one pass, as two passes in a row keep two Python workers for every task.
+    """
+    group_search = replace(group_search, keep_vector=True)
+    carried = [*queries.columns, *search.within]
+    if not (_is_small(items, search) and _is_small(groups, group_search)):
+        found = nearest(queries, groups, group_search, few_items=True)
+        asking = found.select(*map(column, carried), F.col(group_search.score).alias(GROUP_SCORE))
+        return nearest(asking, items, search, few_items=True)
+
+    ship_package(queries.sparkSession)
+    of_group = [*groups.select(*search.within).schema, StructField(GROUP_SCORE, DoubleType())]
+    schema = _hit_schema(queries, items, search, of_group)
+    shared = queries.sparkSession.sparkContext.broadcast((_collected(groups, group_search), _collected(items, search)))
+
+    def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        all_groups, all_items = shared.value
+        opened = (
+            hits.select([*carried, group_search.score]).rename_columns([*carried, GROUP_SCORE])
+            for hits in _by_query_slices(map(pa.table, batches), all_groups, group_search, group_search.within)
+        )
+        for hits in _by_query_slices(opened, all_items, search, search.within):
+            yield from hits.select(schema.names).to_batches()
+
+    return queries.mapInArrow(search_partition, schema)
+
+
 def top_hits(candidates: DataFrame, search: Search) -> DataFrame:
     """Rank each query's candidates, from wherever they came, and keep the best k."""
     if search.radii:
@@ -55,9 +89,9 @@ def _is_small(side: DataFrame, search: Search) -> bool:
     return fits_broadcast(side.drop(VECTOR), extra_row_bytes=8 * search.dimension)
 
 
-def _hit_schema(queries: DataFrame, items: DataFrame, search: Search) -> StructType:
+def _hit_schema(queries: DataFrame, items: DataFrame, search: Search, added: Sequence[StructField] = ()) -> StructType:
     kept = [queries.schema[VECTOR]] if search.keep_vector else []
-    fields = [*queries.drop(VECTOR).schema, *kept, *items.drop(VECTOR, *search.within).schema]
+    fields = [*queries.drop(VECTOR).schema, *added, *kept, *items.drop(VECTOR, *search.within).schema]
     fields += [StructField(search.score, DoubleType()), StructField(RANK, IntegerType())]
     return StructType([StructField(field.name, field.dataType) for field in fields])
 
@@ -67,6 +101,26 @@ def _collected(side: DataFrame, search: Search) -> pa.Table:
     return side.withColumn(VECTOR, vector).toArrow()
 
 
+def _by_item_slices(
+    queries: pa.Table, items: Iterable[pa.Table], search: Search, groups: Sequence[str]
+) -> Iterator[pa.Table]:
+    """Hold the queries and unpack the items slice by slice. The hits of different slices are yet to be ranked."""
+    asking = Block(queries, search, groups, keep_vector=search.keep_vector)
+    is_tracked = not search.radii and len(asking.rows) * search.k <= MATRIX_ENTRIES
+    leaders = Leaders(asking, search) if is_tracked else None
+    for part in in_slices(items):
+        yield from search_block(asking, Block(part, search, groups, search.item_key), search, leaders)
+
+
+def _by_query_slices(
+    queries: Iterable[pa.Table], items: pa.Table, search: Search, groups: Sequence[str]
+) -> Iterator[pa.Table]:
+    """Hold the items and unpack the queries slice by slice."""
+    offered = Block(items, search, groups, search.item_key)
+    for part in in_slices(queries):
+        yield from search_block(Block(part, search, groups, keep_vector=search.keep_vector), offered, search)
+
+
 def _broadcast_queries(queries: DataFrame, items: DataFrame, search: Search, schema: StructType) -> DataFrame:
     spark, collected = queries.sparkSession, _collected(queries, search)
     shared = spark.sparkContext.broadcast(collected)
@@ -75,13 +129,8 @@ def _broadcast_queries(queries: DataFrame, items: DataFrame, search: Search, sch
         items = items.join(as_lookup(asked, small=True), list(search.within), "left_semi")
 
     def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asking = Block(shared.value, search, search.within, keep_vector=search.keep_vector)
-        is_tracked = not search.radii and len(asking.rows) * search.k <= MATRIX_ENTRIES
-        leaders = Leaders(asking, search) if is_tracked else None
-        for batch in in_slices(batches):
-            offered = Block(pa.table(batch), search, search.within, search.item_key)
-            for hits in search_block(asking, offered, search, leaders):
-                yield from hits.select(schema.names).to_batches()
+        for hits in _by_item_slices(shared.value, map(pa.table, batches), search, search.within):
+            yield from hits.select(schema.names).to_batches()
 
     return top_hits(items.mapInArrow(search_partition, schema), search)
 
@@ -90,11 +139,8 @@ def _broadcast_items(queries: DataFrame, items: DataFrame, search: Search, schem
     shared = queries.sparkSession.sparkContext.broadcast(_collected(items, search))
 
     def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        offered = Block(shared.value, search, search.within, search.item_key)
-        for batch in in_slices(batches):
-            asking = Block(pa.table(batch), search, search.within, keep_vector=search.keep_vector)
-            for hits in search_block(asking, offered, search):
-                yield from hits.select(schema.names).to_batches()
+        for hits in _by_query_slices(map(pa.table, batches), shared.value, search, search.within):
+            yield from hits.select(schema.names).to_batches()
 
     return queries.mapInArrow(search_partition, schema)
 
@@ -105,9 +151,11 @@ def _search_tiles(
     group = list(search.within)
     tile = [*group, *_BLOCKS]
     queries, items = (side.dropna(subset=group) for side in (queries, items))
-    with_block_counts, copies = _tiling(queries, items, group, block_rows)
-    # Small tiles share a bundle, so that a Python call has about a block's worth of work.
-    bundle = F.pmod(F.xxhash64(*(F.col(name).cast("string") for name in tile)), F.lit(copies // block_rows + 1))
+    # A Python call gets its bundle whole. Small tiles share one of about a slice of vectors; others have their own.
+    bundle_rows = min(block_rows, SLICE_BYTES // (4 * max(search.dimension, 1)) + 1)
+    with_block_counts, sharing_rows = _tiling(queries, items, group, block_rows, bundle_rows)
+    tile_hash = F.xxhash64(*(F.col(name).cast("string") for name in tile))
+    bundle = F.when(F.col("_alone"), tile_hash).otherwise(F.pmod(tile_hash, F.lit(sharing_rows // bundle_rows + 1)))
 
     def bundled(side: DataFrame, key: Sequence[str], own: str, other: str) -> GroupedData:
         """Put each row into one block of its own side, and copy it for every block of the other side."""
@@ -116,13 +164,17 @@ def _search_tiles(
             .withColumn(own, F.pmod(F.xxhash64(*key), F.col(own)))
             .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)))
             .withColumn("_bundle", bundle)
+            .drop("_alone")
         )
         # Both sides may stem from one table; naming the columns anew lets Spark tell them apart.
         return rows.select([column(name).alias(name) for name in rows.columns]).groupBy("_bundle")
 
     def search_bundle(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        own = Block(asking, search, tile, keep_vector=search.keep_vector)
-        hits = search_block(own, Block(offered, search, tile, search.item_key), search)
+        # Each slice of items may give k hits per query, so the items are sliced only for few queries.
+        if asking.nbytes <= SLICE_BYTES:
+            hits = _by_item_slices(asking, [offered], search, tile)
+        else:
+            hits = _by_query_slices([asking], offered, search, tile)
         return pa.concat_tables(hits).select(schema.names)
 
     query_bundles = bundled(queries, search.query_key, *_BLOCKS)
@@ -131,9 +183,12 @@ def _search_tiles(
 
 
 def _tiling(
-    queries: DataFrame, items: DataFrame, group: list[str], block_rows: int
+    queries: DataFrame, items: DataFrame, group: list[str], block_rows: int, bundle_rows: int
 ) -> tuple[Callable[[DataFrame], DataFrame], int]:
-    """A step that gives each row its group's number of blocks on either side, and the rows in all tiles."""
+    """A step that gives each row its group's number of blocks on either side, and the rows that share bundles.
+
+    The step also marks the groups of more than ``bundle_rows`` as ``_alone``.
+    """
     is_query = F.col("_is_query")
     rows = queries.select(*group, F.lit(True).alias("_is_query")).union(items.select(*group, F.lit(False)))
     query_rows, item_rows = F.count_if(is_query), F.count_if(~is_query)
@@ -141,14 +196,15 @@ def _tiling(
     tilings = rows.groupBy(*group).agg(
         query_blocks.alias(_BLOCKS[0]),
         item_blocks.alias(_BLOCKS[1]),
-        (query_rows * item_blocks + item_rows * query_blocks).alias("copies"),
+        (query_rows + item_rows).alias("_rows"),
     )
     if not group:
         only = tilings.first()
-        return lambda side: side.withColumns({name: F.lit(only[name]) for name in _BLOCKS}), only.copies
-
-    # Only groups that outgrow a block are looked up, so there is at most one for every block of rows.
-    tilings = materialize(tilings)
-    split = as_lookup(tilings.where(F.greatest(*_BLOCKS) > 1).select(*group, *_BLOCKS))
-    [copies] = tilings.agg(F.sum("copies")).first()
-    return lambda side: side.join(split, group, "left").fillna(1, list(_BLOCKS)), copies or 0
+        counts = {name: F.lit(only[name]) for name in _BLOCKS}
+        return lambda side: side.withColumns(counts | {"_alone": F.lit(True)}), 0
+
+    # Only groups that outgrow a bundle are looked up, so there is at most one for every bundle of rows.
+    tilings, is_large = materialize(tilings), F.col("_rows") > bundle_rows
+    large = as_lookup(tilings.where(is_large).select(*group, *_BLOCKS, F.lit(True).alias("_alone")))
+    [sharing_rows] = tilings.where(~is_large).agg(F.sum("_rows")).first()
+    return lambda side: side.join(large, group, "left").fillna(1, list(_BLOCKS)), sharing_rows or 0

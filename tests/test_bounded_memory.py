@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from tablelens.models.standins import TemplateChatModel
@@ -17,12 +18,14 @@ from tablelens.operators.conversations import with_answers
 from tablelens.operators.embedding import embed
 from tablelens.operators.generation import chat, truncate_tokens
 from tablelens.operators.geometry import as_vectors
-from tablelens.operators.neighbours import nearest
+from tablelens.operators.joins import BROADCAST_SETTING
+from tablelens.operators.neighbours import BLOCK_ROWS, nearest
 from tablelens.operators.retrieval import assemble_context
 from tablelens.plans.indexing import extend_cell_index, search_cell_index
 from tablelens.queries import chat as chat_queries
 from tablelens.sources.stored import OutputFolder
 from tests.compare import assert_same_rows, plan_of, rows_of
+from tests.sessions import settings
 
 MIB = 1 << 20
 FIVE_NEAREST = Search(5, ["query"], ["item"])
@@ -133,6 +136,79 @@ def test_an_exact_search_of_added_batches_does_not_copy_the_query_for_each_cell(
     assert_same_rows(found, nearest(queries, items, search).select(found.columns))
 
 
+def test_vectors_are_placed_by_one_python_worker_per_task_and_as_without_broadcasts(spark):
+    items, branches = as_table(spark, vectors("item", 3000)), as_table(spark, vectors("branch", 4))
+    cells = as_table(spark, vectors("cell", 30)).withColumn("branch", F.col("cell") % 4)
+    placed = cell_index._place(items.coalesce(1), branches, cells, FIVE_NEAREST)
+    assert plan_of(placed).count("MapInArrow (") == 1
+    assert placed.columns == ["item", "branch", "_from_branch", "embedding", "cell", "_from_cell"]
+
+    with settings(spark, **{BROADCAST_SETTING: "-1"}):
+        tiled = cell_index._place(items, branches, cells, FIVE_NEAREST)
+    assert placed.dtypes == tiled.dtypes and placed.count() == 3000
+    assert_same_rows(*(rows.withColumn("embedding", F.xxhash64("embedding")) for rows in (placed, tiled)), rel=0)
+
+
+@pytest.fixture
+def watch_tiles(monkeypatch, no_broadcast):
+    """Have every Python call of a tiled search go through ``watched(task, queries, items)``, in its worker."""
+    apply_in_arrow = PandasCogroupedOps.applyInArrow
+
+    def watch(watched):
+        def apply(groups, task, schema):
+            return apply_in_arrow(groups, lambda asking, offered: watched(task, asking, offered), schema)
+
+        monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", apply)
+
+    return watch
+
+
+@pytest.mark.parametrize(("query_count", "item_count"), [(100, BLOCK_ROWS), (BLOCK_ROWS, 100)])
+def test_a_full_tile_is_searched_in_little_memory(spark, watch_tiles, query_count, item_count):
+    def measured(task, asking, offered):
+        tracemalloc.start()
+        try:
+            return task(asking, offered)
+        finally:
+            peak.add(tracemalloc.get_traced_memory()[1])
+            tracemalloc.stop()
+
+    search, peak = replace(FIVE_NEAREST, k=1), spark.sparkContext.accumulator(0)
+    queries, items = vectors("query", query_count), vectors("item", item_count)
+    watch_tiles(measured)
+    hits = rows_of(nearest(as_table(spark, queries), as_table(spark, items), search), "query", "item")
+
+    own, other = (side["embedding"].values.to_numpy().reshape(len(side), -1).astype(float) for side in (queries, items))
+    closest = (np.square(other).sum(axis=1) - 2 * own @ other.T).argmin(axis=1)
+    assert sorted(hits) == list(enumerate(closest.tolist()))
+    assert 0 < peak.value < 25 * MIB
+
+
+def test_large_groups_never_meet_in_one_python_call_but_small_ones_do(spark, watch_tiles):
+    def counted(task, asking, offered):
+        shelves = set(offered["shelf"].to_pylist())
+        calls.add(1)
+        crowded.add(int(len(shelves) > 1 and min(shelves) < 20))
+        return task(asking, offered)
+
+    calls, crowded = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    queries = as_table(spark, vectors("query", 220, 8)).withColumn("shelf", F.col("query"))
+    shelf = F.expr("if(item < 2000, item % 20, item - 1980)")
+    items = as_table(spark, vectors("item", 2200, 8)).withColumn("shelf", shelf)
+    watch_tiles(counted)
+    hits = nearest(queries, items, replace(FIVE_NEAREST, within=["shelf"], dimension=8), block_rows=100)
+    assert len(hits.collect()) == 20 * 5 + 200
+    assert crowded.value == 0 and 20 < calls.value <= 25
+
+
+def test_ties_between_the_slices_of_a_tile_go_to_the_lowest_key(spark, no_broadcast):
+    distinct = vectors("item", 40)
+    copies = distinct.take(np.arange(6000) % 40).set_column(0, "item", pa.array(np.arange(6000)[::-1]))
+    queries = as_table(spark, distinct[39:]).withColumnRenamed("item", "query")
+    hits = nearest(queries, as_table(spark, copies), FIVE_NEAREST)
+    assert_same_rows(hits.select("hit_rank", "item"), [(rank + 1, 40 * rank) for rank in range(5)])
+
+
 def test_queries_that_reach_every_branch_take_little_memory(spark, run_task):
     branches, queries = as_table(spark, vectors("item", 500, radius=99.0)), vectors("query", 100, reach=1.0)
     cell_index._descend(as_table(spark, queries), branches, replace(FIVE_NEAREST, radii=("reach", "radius")))
