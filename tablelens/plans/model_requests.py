@@ -12,13 +12,15 @@ from tablelens.errors import InvalidRequest
 from tablelens.functions.columns import column_types
 from tablelens.operators.classification import fit_logistic
 from tablelens.operators.clustering import fit_kmeans
+from tablelens.operators.features import check_model_columns, is_usable
+from tablelens.operators.filters import select_columns
 from tablelens.operators.regression import LinearModel, check_regression, fit_regressions
 from tablelens.operators.requests import CLASSIFICATION, CLUSTERING, MACHINE_LEARNING, REGRESSION, request_pages
 from tablelens.operators.splits import is_test_row
 from tablelens.plans.modelling import ModelReport, cluster_rows, train_classifier, train_regression
 from tablelens.sources.stored import OutputFolder, not_yet_in
 from tablelens.sources.tables import small_table
-from tablelens.workspace import run_together
+from tablelens.workspace import materialize, run_together
 
 RESULT_SCHEMA = "request_id long, status string, fit_rows long, scored_rows long, metric double, reason string"
 
@@ -37,12 +39,13 @@ class ModelOutcome(NamedTuple):
 class SharedFits:
     """The models of some requests about one table. All regressions take one scan, and equal requests one fit.
 
-    Each is fitted when it is first needed, by whichever thread gets there first.
+    Each is fitted when it is first needed, by whichever thread gets there first. The rows that classifiers and
+    regressions score or set aside are picked out by one scan too.
     """
 
     def __init__(self, table: DataFrame, requests: Iterable[Row], key: str):
         self.table, self.key = table, key
-        self._regressions = {_columns_of(request) for request in requests if request.task == REGRESSION}
+        self._supervised = list(filter(self._is_supervised, requests))
         self._fitted, self._locks = {}, {}
 
     def model(self, request: Row) -> object:
@@ -53,6 +56,24 @@ class SharedFits:
             return self._once((targets, features), lambda: fit_logistic(self._training_rows(), *targets, features))
         return self._once(targets, lambda: fit_kmeans(self.table, targets, self.key))
 
+    def rows_for(self, request: Row) -> DataFrame:
+        """A table with all the rows that the request's job reads once it has its ``model``."""
+        if len(self._supervised) > 1 and request in self._supervised:
+            return self._once("held out", self._held_out_rows)
+        return self.table
+
+    def _is_supervised(self, request: Row) -> bool:
+        """Whether it asks for a classifier or a regression that the table's columns allow."""
+        types, (targets, features) = column_types(self.table), _columns_of(request)
+        with suppress(InvalidRequest):
+            if request.task == REGRESSION:
+                check_regression(types, targets, features)
+                return True
+            if request.task == CLASSIFICATION and len(targets) == 1:
+                check_model_columns(types, features, labels=targets)
+                return True
+        return False
+
     def _once[T](self, name: Hashable, fit: Callable[[], T]) -> T:
         with self._locks.setdefault(name, threading.Lock()):
             if name not in self._fitted:
@@ -60,16 +81,18 @@ class SharedFits:
             return self._fitted[name]
 
     def _fit_regressions(self) -> dict[tuple, LinearModel]:
-        valid = []
-        for problem in self._regressions:
-            with suppress(InvalidRequest):
-                check_regression(column_types(self.table), *problem)
-                valid.append(problem)
-        return dict(zip(valid, fit_regressions(self._training_rows(), valid)))
+        problems = list({_columns_of(request) for request in self._supervised if request.task == REGRESSION})
+        return dict(zip(problems, fit_regressions(self._training_rows(), problems)))
 
     def _training_rows(self) -> DataFrame:
         return self.table.where(~is_test_row(self.key))
 
+    def _held_out_rows(self) -> DataFrame:
+        """The test rows, and those that some request can't use."""
+        needed = sorted({name for request in self._supervised for name in (*request.targets, *request.features)})
+        rows = select_columns(self.table, list(dict.fromkeys([self.key, *needed])))
+        return materialize(rows.where(~is_usable(rows, needed) | is_test_row(self.key)))
+
 
 def run_model(
     table: DataFrame,
@@ -96,7 +119,7 @@ def answer_model_request(fits: SharedFits, request: Row, output: str) -> ModelOu
     """Run one of the requests that share ``fits`` into the folder ``request-<id>``, or say why it is refused."""
     folder, fit = f"{output}/request-{request.request_id}", partial(fits.model, request)
     try:
-        report = run_model(fits.table, request.task, *_columns_of(request), folder, fits.key, fit)
+        report = run_model(fits.rows_for(request), request.task, *_columns_of(request), folder, fits.key, fit)
     except InvalidRequest as error:
         return ModelOutcome(request.request_id, "invalid", reason=str(error))
     is_untested = report.metric is None and request.task != CLUSTERING

@@ -1,20 +1,20 @@
 """Replaying analysts' sessions: each request in order, with cleaning carried over to the later ones.
 
 All sessions start from one table and clean by the same rules, so the table that a request sees depends only on its
-``version``: the number of cleanings before it in its session. Each version is made and stored once, and the requests
-of all sessions that see it share their scans and fits.
+``version``: the number of cleanings before it in its session. Each version is made, counted and stored once, and the
+requests of all sessions that see it share their scans and fits.
 """
 
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
-from tablelens.operators.cleaning import Cleaner
+from tablelens.operators.cleaning import Cleaner, confirmed_formats, formats_for
 from tablelens.operators.ordering import with_offset
 from tablelens.operators.requests import CHAT, DATA_CLEANING, MACHINE_LEARNING, TREND_ANALYSIS, request_pages, trend_of
 from tablelens.plans.model_requests import SharedFits, answer_model_request
@@ -64,13 +64,15 @@ class _Outcome(NamedTuple):
     reason: str | None = None
 
 
-@dataclass(frozen=True)
+@dataclass
 class _Versions:
     original: DataFrame
     format_rules: DataFrame
     variant_rules: DataFrame
     key: str
     tables: OutputFolder
+    _sizes: dict[int, int] = field(default_factory=dict)
+    _cleaner: Cleaner | None = None
 
     def table(self, version: int) -> DataFrame:
         """The table after this many cleanings, which is made the first time that it is asked for."""
@@ -78,14 +80,23 @@ class _Versions:
             return self.original
         stored = self.tables.table(f"cleaned-{version}")
         if not stored.exists():
-            before = self.table(version - 1)
-            stored.replace(Cleaner.prepare(before, self.format_rules, self.variant_rules).clean(before, self.key))
+            before, written = self.table(version - 1), Observation()
+            cleaned = self._cleaner_for(before).clean(before, self.key)
+            stored.replace(cleaned.observe(written, F.count("*").alias("rows")))
+            self._sizes[version] = written.get["rows"]
         return stored.read()
 
+    def size(self, version: int) -> int:
+        """A version's rows. One that this run has written was counted on the way, and any other is counted once."""
+        table = self.table(version)
+        if version not in self._sizes:
+            self._sizes[version] = table.count()
+        return self._sizes[version]
+
     def run(self, requests: Sequence[Row], version: int) -> None:
         """Run requests that all see one version, side by side. Cleanings are recorded last, as they come last."""
         table, asked = self.table(version), defaultdict(dict)
-        record = partial(self._record, input_rows=table.count())
+        record = partial(self._record, input_rows=self.size(version))
         for request in requests:
             is_run = request.analysis in (TREND_ANALYSIS, DATA_CLEANING, MACHINE_LEARNING)
             asked[request.analysis if is_run else None][request.request_id] = request
@@ -112,9 +123,16 @@ class _Versions:
         steps = [step for step, work in shared.items() if work] + [partial(fit, model) for model in models.values()]
         run_together(self.tables.spark, steps)
         if cleanings:
-            rows_left = self.table(version + 1).count()
+            rows_left = self.size(version + 1)
             record(_Outcome(request, "ok", rows_left) for request in cleanings.values())
 
+    def _cleaner_for(self, table: DataFrame) -> Cleaner:
+        """All versions have the same columns, so spellings are resolved once. Formats depend on each one's cells."""
+        if self._cleaner is None:
+            self._cleaner = Cleaner.prepare(table, self.format_rules, self.variant_rules)
+            return self._cleaner
+        return replace(self._cleaner, formats=confirmed_formats(table, formats_for(table, self.format_rules)))
+
     def _record(self, outcomes: Iterable[_Outcome], input_rows: int) -> None:
         rows = [
             (request.request_id, request.session_id, status, input_rows, *results, request.version, request.cleans)

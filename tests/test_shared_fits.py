@@ -12,7 +12,7 @@ from tablelens.operators.class_table import ClassTable, fit_class_table
 from tablelens.operators.classification import fit_logistic
 from tablelens.operators.regression import LinearModel
 from tablelens.operators.requests import CLASSIFICATION, DATA_CLEANING, MACHINE_LEARNING, REGRESSION, REQUEST_SCHEMA
-from tablelens.operators.variants import variant_rules
+from tablelens.operators.variants import Spellings, variant_rules
 from tablelens.plans import model_requests
 from tablelens.plans.modelling import load_classifier, score_with_classifier, train_classifier
 from tablelens.plans.sessions import replay_sessions
@@ -20,7 +20,7 @@ from tablelens.sources.saved_models import load_model
 from tablelens.sources.stored import OutputFolder
 from tests import brute_force
 from tests.compare import assert_same_rows, rows_of
-from tests.samples import NAN
+from tests.samples import INF, NAN
 
 SCHEMA = "row_id long, a double, b double, c double, d double, grade string"
 
@@ -81,6 +81,38 @@ def test_sessions_that_clean_share_their_tables_also_across_runs(spark, table, o
     assert len(list(Path(output).glob("cleaned-*/*"))) == 2
 
 
+def test_sessions_count_each_table_and_resolve_their_spellings_once(spark, table, output, monkeypatch):
+    jobs = table("row_id long, job string", [(1, "Cook"), (2, "Cook"), (3, "cook"), (4, None), (None, None)])
+    rules = table("column_name string, format_label string", []), variant_rules(spark, {"job": {"cook": ["Cook"]}})
+    requests = table(REQUEST_SCHEMA, [request(number, DATA_CLEANING) for number in range(3)])
+    counts, resolutions = calls_of(monkeypatch, type(jobs), "count"), calls_of(monkeypatch, Spellings, "resolve")
+    status = replay_sessions(jobs, requests, *rules, output, "row_id").read("status")
+
+    assert sorted(rows_of(status, "request_id", "input_rows", "output_rows")) == [(0, 5, 3), (1, 3, 2), (2, 2, 2)]
+    assert len([rows for (rows,) in counts if rows.columns == jobs.columns]) == len(resolutions) == 1
+    status = replay_sessions(jobs.limit(0), requests, *rules, f"{output}-empty", "row_id").read("status")
+    assert rows_of(status, "input_rows", "output_rows") == [(0, 0)] * 3
+
+
+def test_requests_score_and_set_aside_the_same_rows_together_as_alone(table, data, output, monkeypatch):
+    odd = [(None, 1.0, 2.0, 3.0, 4.0, "g01"), (None, None, 2.0, 3.0, 4.0, None), (7, INF, None, 0.0, NAN, "g02")]
+    rows = data.union(table(SCHEMA, odd * 2))
+    asked = [(REGRESSION, ["a"], ["b"]), (REGRESSION, ["c", "d"], ["row_id"]), (CLASSIFICATION, ["grade"], ["a"])]
+    refused = [(CLASSIFICATION, ["grade"], ["e"]), (CLASSIFICATION, ["grade"], None), (REGRESSION, None, ["a"])]
+    requests = [request(number, MACHINE_LEARNING, *own) for number, own in enumerate(asked + refused)]
+    jobs = calls_of(monkeypatch, model_requests, "run_model")
+    together = model_requests.answer_model_requests(rows, table(REQUEST_SCHEMA, requests), output, "row_id")
+
+    [held_out] = {read for read, *_ in jobs} - {rows}
+    assert held_out.count() < rows.count() / 2
+    assert sorted(rows_of(together.read("results").where("status = 'invalid'"), "request_id")) == [(3,), (4,), (5,)]
+    for number, own in enumerate(asked):
+        alone = OutputFolder(rows.sparkSession, f"{output}-{number}")
+        model_requests.run_model(rows, *own, alone.path, "row_id")
+        for name in ("predictions", "unusable", "report"):
+            assert_same_rows(together.read(f"request-{number}/{name}"), alone.read(name))
+
+
 def test_newtons_method_takes_a_few_scans_and_agrees_with_mllib(spark, data, monkeypatch):
     scans = calls_of(monkeypatch, newton, "_derivatives")
     by_newton = fit_logistic(data, "grade", ["a", "d"]).coefficients(spark)
