clean_table: shuffle each float column once

Symptom: Dropping repeated rows shuffled six times as many bytes as it read.
Evidence: On 1,000,000 applicants (24 MB of Parquet) the one exchange wrote and read 144 MB. Each float column crossed it as three fields: the compared value, the kept value and another copy of the row's key.
Fix: Rebuild the kept value from the compared one. They differ only for NaN and -0.0, so just the lowest key with such a value goes along, which is nearly always null. Copies still collapse before the shuffle, and nothing is broadcast.
Effect: at 1 GB of input CPU 269 -> 209 s, shuffle 1.46 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 1109 -> 889 s, shuffle 8.74 -> 6.40 GB, spill 8.22 -> 6.09 GB, read 1.47 -> 1.47 GB, longest task 35 -> 24 s, peak JVM execution memory of a task 1074 -> 973 MB; with hot keys, at 1 GB of input CPU 278 -> 215 s, shuffle 1.49 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -41,12 +41,28 @@ def drop_duplicates(table: DataFrame, key: str | None = None) -> DataFrame:
         nan_as_null(column(name), data_type).alias(f"_compared_{name}") if name in floats else column(name)
         for name, data_type in types.items()
     ]
+    groups = table.groupBy(compared or [F.lit(True)])
     # Equal rows can still differ in their floats (null or NaN, 0.0 or -0.0), so those come from the kept row.
     if key is None:
-        kept = [F.max(column(name)).alias(name) for name in floats]
+        kept = groups.agg(*(F.max(column(name)).alias(name) for name in floats))
     else:
-        kept = [F.min(column(key)).alias(key), *(F.min_by(column(name), column(key)).alias(name) for name in floats)]
-    return table.groupBy(compared or [F.lit(True)]).agg(*kept).select([column(name) for name in table.columns])
+        # Only the lowest key with a NaN or -0.0 is shuffled beside each compared value, and it is nearly always null.
+        odd_keys = (F.min(F.when(_is_odd(column(name)), column(key))).alias(f"_odd_{name}") for name in floats)
+        kept = groups.agg(F.min(column(key)).alias(key), *odd_keys)
+        kept = kept.withColumns({name: _kept_float(name, key).cast(types[name]) for name in floats})
+    return kept.select([column(name) for name in table.columns])
+
+
+def _is_odd(value: Column) -> Column:
+    """Whether a float is NaN or -0.0, which are compared as null and 0.0. Only a zero's text shows its sign."""
+    return F.isnan(value) | ((value == 0) & value.cast("string").startswith("-"))
+
+
+def _kept_float(name: str, key: str) -> Column:
+    """The value in the row with the lowest key; null if no row of the group has a key."""
+    compared = column(f"_compared_{name}")
+    odd = F.when(compared.isNull(), float("nan")).otherwise(-compared)
+    return F.when(column(f"_odd_{name}") == column(key), odd).when(column(key).isNotNull(), compared)
 
 
 def clean_table(table: DataFrame, key: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 from datetime import date
 from decimal import Decimal
 
@@ -33,6 +34,36 @@ def test_the_kept_row_is_unchanged_and_nan_equals_null(table):
     assert rows_of(clean_table(clean_table(rows, "id"), "id")) == [(2, 0.0, 0.0)]
 
 
+def test_floats_come_from_the_row_with_the_lowest_key_in_any_layout(table):
+    chance, values = random.Random(0), [None, NAN, 0.0, -0.0, -1.5, INF]
+    ids = chance.sample(range(300), 300)
+    rows = [(row_id, chance.choice(values), chance.choice(values), chance.choice(["a", "b", None])) for row_id in ids]
+    firsts = {}
+    for row in sorted(rows):
+        firsts.setdefault(tuple(None if cell is NAN else cell for cell in row[1:]), row)
+    given = table("id long, `x.1` double, y float, text string", rows + rows[:50])
+
+    for partitions in (1, 5):
+        kept = drop_duplicates(given.repartition(partitions), "id")
+        assert kept.dtypes == given.dtypes
+        assert repr(sorted(rows_of(kept))) == repr(list(firsts.values()))
+
+
+def test_null_keys_lose_and_a_key_may_label_different_rows(table):
+    rows = [(None, -0.0, "a"), (1, 0.0, "a"), (1, -0.0, "b"), (1, NAN, None), (None, 2.5, "c")]
+    given = table("id long, x double, text string", rows)
+    expected = [*rows[1:4], (None, None, "c")]
+    assert sorted(map(repr, rows_of(drop_duplicates(given, "id")))) == sorted(map(repr, expected))
+    assert rows_of(clean_table(given.limit(0), "id")) == []
+
+
+def test_a_float_is_shuffled_once_and_copies_collapse_before_that(table):
+    plan = plan_of(clean_table(table("id long, x double, y double", [(1, 0.5, None), (2, 0.5, 0.0)]), "id"))
+    [shuffled] = re.findall(r"\) Exchange\nInput \[(\d+)\]", plan)
+    # Both floats, the key, and a mostly empty marker for each float.
+    assert int(shuffled) == 5 and "partial_min" in plan and "SortAggregate" not in plan
+
+
 @pytest.mark.parametrize(
     ("cells", "label", "expected"),
     [
