op13: drop MinHash postings that have no partner of like size

Symptom: The near-duplicate search shuffled 6.5 times as much for 5 times the documents.
Evidence: Shuffle was 137 MB on 0.10 GB and 885 MB on 0.51 GB. In a larger corpus more unrelated texts share a rare shingle, so the nodes searching for partners grew from 4,682 to 49,306, and their postings were shuffled twice just to find the unsettled lists.
Fix: Settle each short list in one window, bounded by the piece size, and drop the members that no other member is near enough in size to reach the similarity. No link can be lost that way. Long lists keep the aggregate and join, so a common token is no hot key.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 815 -> 748 s, shuffle 1.32 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 2.56 -> 2.53 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 6527 -> 4614 s, shuffle 32.31 -> 25.68 GB, spill 0.00 -> 0.00 GB, read 27.78 -> 27.18 GB, longest task 37 -> 34 s, peak JVM execution memory of a task 612 -> 612 MB; with hot keys, at 0.6 GB of input CPU 1006 -> 773 s, shuffle 1.48 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.11 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 273 -> 273 MB.

@@ -115,8 +115,8 @@ def near_duplicate_components(
     postings = prefix_postings(rows.where(F.col("node") == F.col("original")), similarity.matches, hits)
     confirm = partial(_confirm, documents=documents, sketches=sketches, similarity=similarity)
     roots = connected_components(confirm(leader_tiles(postings, hits, crowded, tile_nodes), None))
-    further = confirm(colliding_tiles(_with_group(postings, roots), hits, piece_nodes, tile_nodes), roots)
-    roots = connected_components(further.union(roots))
+    tiles = colliding_tiles(_with_group(postings, roots), hits, piece_nodes, tile_nodes, similarity.percent)
+    roots = connected_components(confirm(tiles, roots).union(roots))
 
     rooted = _with_root(rows.withColumn("node", F.col("original")), roots)
     rooted = materialize(rooted.select("doc_id", "digest", "n_shingles", "root"))

@@ -68,9 +68,11 @@ def leader_tiles(postings: DataFrame, hits: int, crowded: int, tile_nodes: int)
     return asking.union(followers.selectExpr("block", "home", "false", "true").distinct())
 
 
-def colliding_tiles(postings: DataFrame, hits: int, piece_nodes: int, tile_nodes: int) -> DataFrame:
+def colliding_tiles(postings: DataFrame, hits: int, piece_nodes: int, tile_nodes: int, percent: int = 0) -> DataFrame:
     """Tiles that cover every pair with ``hits`` common tokens whose postings differ in ``group (order, root)``.
 
+    A pair may be left out if its smaller set has less than ``percent`` of the larger one's shingles.
+
     A node looks only for members of lower groups, so it skips a list in which its own is the lowest. Nodes whose lists
     mostly have the same lowest group share a ``home``, and a block of them fetches each list once. Long lists are cut
     by the hash of their members, and a block merges one such ``slice`` of all its lists at a time.
@@ -87,9 +89,7 @@ def colliding_tiles(postings: DataFrame, hits: int, piece_nodes: int, tile_nodes
         return F.pmod(F.xxhash64(member["node"]), F.col("slices")) == F.col("slice")
 
     ship_package(postings.sparkSession)
-    extremes = postings.groupBy("token").agg(F.min("group").alias("lowest"), F.max("group").alias("highest"))
-    mixed = materialize(extremes.where(F.col("lowest") < F.col("highest")).drop("highest"))
-    unsettled = materialize(postings.join(as_lookup(mixed), "token").withColumn("pieces", cuts(F.col("length"))))
+    unsettled = materialize(_unsettled(postings, piece_nodes, percent).withColumn("pieces", cuts(F.col("length"))))
     pieces = unsettled.groupBy("token", F.pmod(F.xxhash64("node"), "pieces").alias("piece")).agg(
         F.sort_array(F.collect_list(F.struct("node", "group.order", "group.root"))).alias("members")
     )
@@ -129,6 +129,29 @@ def skip_merge(lists: Sequence[np.ndarray], hits: int) -> np.ndarray:
     return nodes
 
 
+def _unsettled(postings: DataFrame, piece_nodes: int, percent: int) -> DataFrame:
+    """The postings of the lists that hold several groups, each with its list's ``lowest`` group.
+
+    The larger a corpus, the more of its short lists are texts that share a rare shingle by chance. Such a list is
+    sorted by size, and loses the members that no other is near enough in size to be linked with. A long list is only
+    aggregated, so that no task has to hold it.
+    """
+    size, is_short, in_list = F.col("n_shingles"), F.col("length") <= piece_nodes, Window.partitionBy("token")
+    smaller, larger = (neighbour(size).over(in_list.orderBy(size)) for neighbour in (F.lag, F.lead))
+    short = (
+        postings.where(is_short)
+        .withColumn("has_peer", (100 * smaller >= percent * size) | (100 * size >= percent * larger))
+        .where("has_peer")
+        .withColumns({"lowest": F.min("group").over(in_list), "highest": F.max("group").over(in_list)})
+        .where(F.col("lowest") < F.col("highest"))
+        .drop("has_peer", "highest")
+    )
+    long = postings.where(~is_short)
+    extremes = long.groupBy("token").agg(F.min("group").alias("lowest"), F.max("group").alias("highest"))
+    mixed = materialize(extremes.where(F.col("lowest") < F.col("highest")).drop("highest"))
+    return short.unionByName(long.join(as_lookup(mixed), "token"))
+
+
 def _in_blocks(askers: DataFrame, tile_nodes: int) -> DataFrame:
     """Deal the nodes of each ``home`` out to as many blocks as they need."""
     askers = materialize(askers)

@@ -91,6 +91,24 @@ def test_a_large_group_of_near_copies_takes_few_pairs(table, monkeypatch):
     assert sum(pairs) < 5 * len(copies)
 
 
+def test_texts_too_unlike_in_size_are_not_fetched_for_comparison(table, monkeypatch):
+    pairs, confirm = [], minhash._confirm
+
+    def listing(tiles, *arguments, **options):
+        tiles = materialize(tiles)
+        pairs.extend(pairs_in(tiles))
+        return confirm(tiles, *arguments, **options)
+
+    monkeypatch.setattr(minhash, "_confirm", listing)
+    # Twenty texts with an excerpt of 79% each, and one with an excerpt of exactly 80%.
+    texts = [prose(seed, words) for seed in range(20) for words in (80, 101)] + [prose("edge", 81), prose("edge", 101)]
+    documents = [document(doc_id, text) for doc_id, text in enumerate(texts)]
+    documents += [documents[0], document(1, prose("same id", 50)), document(None, texts[-1]), document(50, None)]
+    found = near_duplicate_components(table(DOCUMENTS, documents), PAIRS)
+    assert_same_rows(rows_of(found, *RESULT), all_pairs_components(documents))
+    assert len(pairs) == 1
+
+
 def test_an_empty_table_gives_no_rows(table):
     assert rows_of(near_duplicate_components(table(DOCUMENTS, []))) == []
 
@@ -112,6 +130,18 @@ def test_the_join_proposes_every_pair_above_the_match_threshold(table):
     assert len(set(found)) == len(found) < 200 * 199 / 4
 
 
+def test_short_and_long_lists_keep_every_pair_of_like_sizes(table):
+    chance = random.Random(3)
+    tokens = [{10 * place + chance.choice([0, 0, 0, 1, 1, 2]) for place in range(12)} for _ in range(60)]
+    sizes = [chance.choice([1, 63, 64, 80, 100, 125, 126, 4000]) for _ in tokens]
+    signatures = table("node long, tokens array<long>, n_shingles long", zip(range(60), map(list, tokens), sizes))
+    postings = prefix_postings(signatures, matches=6, hits=2).withColumn("group", F.expr("(0 AS order, node AS root)"))
+    alike = [pair for pair in combinations(range(60), 2) if 0.8 <= sizes[pair[0]] / sizes[pair[1]] <= 1.25]
+    wanted = {(one, other) for one, other in alike if len(tokens[one] & tokens[other]) >= 6}
+    found = pairs_in(materialize(colliding_tiles(postings, hits=2, piece_nodes=20, tile_nodes=1, percent=80)))
+    assert wanted and wanted <= set(found)
+
+
 @given(st.lists(st.sets(st.integers(0, 15)), max_size=8), st.integers(1, 5))
 def test_skip_merging_equals_counting(lists, hits):
     counts = Counter(node for members in lists for node in members)
