op13: rank each signature's shared tokens with a window

Symptom: Choosing the rarest tokens of each signature was the largest shuffle of the near-duplicate search, and grew faster than the corpus.
Evidence: It wrote 209 MB on 0.51 GB of documents. A node's tokens lie in different partitions, so 8.2 million tokens were sent as 5.8 million partial lists, each with its own overhead.
Fix: Shuffle plain rows and rank them in a window per node, which never holds more than one signature. The join that follows uses the same partitioning.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 815 -> 748 s, shuffle 1.32 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 2.56 -> 2.53 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 6527 -> 4614 s, shuffle 32.31 -> 25.68 GB, spill 0.00 -> 0.00 GB, read 27.78 -> 27.18 GB, longest task 37 -> 34 s, peak JVM execution memory of a task 612 -> 612 MB; with hot keys, at 0.6 GB of input CPU 1006 -> 773 s, shuffle 1.48 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.11 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 273 -> 273 MB.

@@ -42,15 +42,18 @@ def prefix_postings(signatures: DataFrame, matches: int, hits: int) -> DataFrame
     """
     postings = signatures.select("node", F.explode("tokens").alias("token"))
     lengths = postings.groupBy("token").agg(F.count("*").alias("length")).where(F.col("length") > 1)
-    prefixes = (
-        postings.join(lengths.hint("merge"), "token")
-        .groupBy("node")
-        .agg(F.collect_list(F.struct("length", "token")).alias("shared"), F.sum(F.log("length")).alias("centrality"))
-        .where(F.size("shared") >= matches)
-        .withColumn("prefix", F.slice(F.sort_array("shared"), 1, F.size("shared") - matches + hits))
-        .join(signatures.select("node", "n_shingles").hint("merge"), "node")
+    # A node's tokens lie in different partitions, so collecting them before the shuffle would only add overhead.
+    rarest_first = Window.partitionBy("node").orderBy("length", "token")
+    whole = rarest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = postings.join(lengths.hint("merge"), "token").select(
+        *("node", "length", "token"),
+        F.row_number().over(rarest_first).alias("place"),
+        F.count("*").over(whole).alias("shared"),
+        F.sum(F.log("length")).over(whole).alias("centrality"),
     )
-    return materialize(prefixes.select("node", F.inline("prefix"), "centrality", "n_shingles"))
+    prefixes = ranked.where((F.col("shared") >= matches) & (F.col("place") <= F.col("shared") - matches + hits))
+    sized = prefixes.join(signatures.select("node", "n_shingles").hint("merge"), "node")
+    return materialize(sized.select("node", "length", "token", "centrality", "n_shingles"))
 
 
 def leader_tiles(postings: DataFrame, hits: int, crowded: int, tile_nodes: int) -> DataFrame:

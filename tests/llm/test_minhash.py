@@ -10,12 +10,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tablelens.llm import minhash
+from tablelens.llm import minhash, signature_join
 from tablelens.llm.minhash import Similarity, near_duplicate_components
 from tablelens.llm.queries import minhash_components
 from tablelens.llm.signature_join import colliding_tiles, prefix_postings, skip_merge
 from tablelens.workspace import materialize
-from tests.compare import assert_same_rows, read_records, rows_of
+from tests.compare import assert_same_rows, plan_of, read_records, rows_of
 from tests.llm.corpora import DOCUMENTS, ODD_DOCUMENTS, document, prose
 
 RESULT = ("doc_id", "n_shingles", "component_id", "kept")
@@ -130,6 +130,17 @@ def test_the_join_proposes_every_pair_above_the_match_threshold(table):
     assert len(set(found)) == len(found) < 200 * 199 / 4
 
 
+def test_prefixes_are_the_rarest_shared_tokens_and_are_shuffled_as_plain_rows(table, monkeypatch):
+    tokens = [[1, 2, 3, 4], [1, 2, 3, 5], [1, 2, 6, 4], [1, 7, 8, 9], [], None]
+    signatures = table("node long, tokens array<long>", enumerate(tokens)).withColumn("n_shingles", F.lit(1))
+    monkeypatch.setattr(signature_join, "materialize", lambda rows: rows)
+    postings = prefix_postings(signatures, matches=3, hits=1)
+
+    assert "collect_list" not in plan_of(postings)
+    expected = [(0, 3, 2, np.log(48)), (0, 4, 2, np.log(48)), (1, 3, 2, np.log(24)), (2, 4, 2, np.log(24))]
+    assert_same_rows(rows_of(postings, "node", "token", "length", "centrality"), expected)
+
+
 def test_short_and_long_lists_keep_every_pair_of_like_sizes(table):
     chance = random.Random(3)
     tokens = [{10 * place + chance.choice([0, 0, 0, 1, 1, 2]) for place in range(12)} for _ in range(60)]
